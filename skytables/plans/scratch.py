@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -15,7 +17,12 @@ from skytables.plans.stages import named
 from skytables.sources import files
 from skytables.sources.tables import write_table
 
-_RUN_FOLDER = f"skytables-{uuid.uuid4().hex}"
+
+def _new_run_folder() -> str:
+    return f"skytables-{uuid.uuid4().hex}"
+
+
+_run_folders = [_new_run_folder()]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,13 +38,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return files.join(_shared_folder(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex[:12]}")
+    return files.join(_shared_folder(spark), _run_folders[-1], f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this process made for itself. DataFrames that read from it stop working."""
-    file_system, own_folder = files.locate(spark, files.join(_shared_folder(spark), _RUN_FOLDER))
-    file_system.delete(own_folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder, and remove that folder at its end.
+
+    DataFrames built inside may read from the folder, so they must be saved or collected inside too.
+    """
+    name = _new_run_folder()
+    _run_folders.append(name)
+    try:
+        yield
+    finally:
+        _run_folders.remove(name)
+        file_system, own_folder = files.locate(spark, files.join(_shared_folder(spark), name))
+        file_system.delete(own_folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

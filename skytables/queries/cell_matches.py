@@ -11,7 +11,6 @@ from skytables.operators.index import with_degrees, with_pixel
 from skytables.plans.scratch import new_folder
 from skytables.queries import inputs
 from skytables.queries import plain_sql as sql
-from skytables.queries.text_files import raw_releases
 from skytables.sources import matches
 
 _CURRENT_PAIRS = f"{sql.SOURCES} a JOIN {sql.DETECTION_ROWS} b USING (pix)"
@@ -138,7 +137,7 @@ FROM {_OLD_PAIRS} WHERE sep_deg < {sql.RADIUS}"""
 
 def match_raw_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from both surveys' CSV files to saved matches in one restartable run."""
-    infrared, optical = raw_releases(spark, data_dir)
+    infrared, optical = inputs.raw_releases(spark, data_dir)
     found = matching.match_raw_catalogs(spark, infrared, optical, new_folder(spark, "matches")).rows
     return found.select("pix", "a_ra", "a_dec", "b_ra", "b_dec", "sep_deg")
 

@@ -6,11 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytables.jobs.ingest import RawRelease
 from skytables.operators.coverage import valid_cells
 from skytables.plans.scratch import new_folder
 from skytables.plans.tasks import side_by_side
 from skytables.sources.indexed_text import parse_indexed_lines
 from skytables.sources.lines import good_lines, unpack_lines
+from skytables.sources.raw_csv import LAYOUTS
 from skytables.sources.tables import load
 
 SURVEYS = ("infrared", "optical")
@@ -45,3 +47,9 @@ def text_folders(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
     """Tables of lines unpacked into text files, for the jobs that read such files."""
     unpackings = (partial(unpack_lines, load(spark, data_dir, name), new_folder(spark, name)) for name in tables)
     return side_by_side(spark, *unpackings)
+
+
+def raw_releases(spark: SparkSession, data_dir: str) -> list[RawRelease]:
+    """Both surveys' raw lines as CSV files."""
+    folders = text_folders(spark, data_dir, *(f"{survey}_lines" for survey in SURVEYS))
+    return [RawRelease(survey, folder, LAYOUTS[survey]) for survey, folder in zip(SURVEYS, folders)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.jobs import ingest
-from skytables.jobs.ingest import RawRelease, stack_surveys
+from skytables.jobs.ingest import stack_surveys
 from skytables.operators import index
 from skytables.plans.scratch import new_folder
 from skytables.queries import inputs
@@ -19,12 +19,6 @@ from skytables.sources.tables import load, write_table
 _BOTH_INDEXED = f"({sql.INFRARED_INDEXED} UNION ALL {sql.OPTICAL_INDEXED})"
 
 
-def raw_releases(spark: SparkSession, data_dir: str) -> list[RawRelease]:
-    """Both surveys' raw lines as CSV files."""
-    folders = inputs.text_folders(spark, data_dir, *(f"{survey}_lines" for survey in SURVEYS))
-    return [RawRelease(survey, folder, LAYOUTS[survey]) for survey, folder in zip(SURVEYS, folders)]
-
-
 def _parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_surveys({name: parse_csv_lines(load(spark, data_dir, f"{name}_lines"), LAYOUTS[name]) for name in SURVEYS})
 
@@ -35,7 +29,7 @@ def _old_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_raw_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index both surveys' CSV files into ``(pix,phi,theta)`` text, and return that text as read back."""
-    return ingest.index_raw_catalogs(spark, raw_releases(spark, data_dir), new_folder(spark, "indexed")).rows
+    return ingest.index_raw_catalogs(spark, inputs.raw_releases(spark, data_dir), new_folder(spark, "indexed")).rows
 
 
 INDEX_RAW_CATALOGS_SQL = f"""

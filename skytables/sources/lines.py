@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from skytables.plans.stages import named
 
@@ -24,11 +25,14 @@ class LineCounts:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of LF or CRLF text files.
+    """``file_name`` and ``raw_line`` of LF or CRLF text files."""
+    return lines_from(spark.read, path)
 
-    Only a line feed ends a line. A carriage return stays in the text, where it counts as white space.
-    """
-    return spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_name AS file_name", "value AS raw_line")
+
+def lines_from(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Read lines that only a line feed ends. A carriage return stays in the text, where it counts as white space."""
+    lines = reader.schema("raw_line string").text(path, lineSep="\n")
+    return lines.selectExpr("_metadata.file_name AS file_name", "raw_line")
 
 
 def unpack_lines(lines: DataFrame, path: str) -> str:

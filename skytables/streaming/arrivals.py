@@ -5,19 +5,30 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from skytables.plans.sizing import estimated_bytes
 from skytables.sources import files
+from skytables.sources.lines import lines_from
 
 _BYTES_PER_REPLAYED_FILE = 32 * 1024**2
 
 
-def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+def arriving_files(
+    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear in a folder."""
+    return _reader(spark, files_per_batch).schema(schema).parquet(inbox)
+
+
+def arriving_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of ``file_name`` and ``raw_line`` of the text files that appear in a folder."""
+    return lines_from(_reader(spark, files_per_batch), inbox)
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
 def replay(table: DataFrame, inbox: str, arrival_order: list[str], n_batches: int) -> DataFrame:
