@@ -126,7 +126,8 @@ def _gather_bits(value: str, order: int) -> str:
 
 def cell_number(face: str, x: str, y: str, order: int) -> str:
     """The cell at grid position (x, y) of a face."""
-    return f"(shiftleft(bigint({face}), {2 * order}) | {_spread_bits(x, order)} | shiftleft({_spread_bits(y, order)}, 1))"
+    interleaved = f"{_spread_bits(x, order)} | shiftleft({_spread_bits(y, order)}, 1)"
+    return f"({first_descendant(face, 0, order)} | {interleaved})"
 
 
 def cell_stages(phi: str, theta: str, order: int) -> Stages:
@@ -189,7 +190,8 @@ def corner_key(face: str, x: str, y: str, order: int) -> str:
     ring = f"({x} + {y} - {side} * shiftright({face}, 2))"
     ring_width = f"least({side}, {2 * side} - abs({ring}))"
     meridian = f"(2 * ({face} & 3) + int(shiftright({face}, 2) != 1))"
-    return f"struct({ring} AS ring, pmod({meridian} * {ring_width} + {x} - {y}, greatest(8 * {ring_width}, 1)) AS place)"
+    place = f"pmod({meridian} * {ring_width} + {x} - {y}, greatest(8 * {ring_width}, 1))"
+    return f"struct({ring} AS ring, {place} AS place)"
 
 
 def neighbour_stages(face: str, x: str, y: str, order: int) -> Stages:

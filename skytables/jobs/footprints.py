@@ -34,7 +34,12 @@ def write_footprint_levels(
 
 
 def coarse_footprint(
-    spark: SparkSession, path: str, output: str, leaf_order: int = 2, index_order: int = INDEX_ORDER, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    output: str,
+    leaf_order: int = 2,
+    index_order: int = INDEX_ORDER,
+    strict: bool = False,
 ) -> JobResult:
     """Save the footprint of indexed text as ``cells``, and report the number of sources per level.
 

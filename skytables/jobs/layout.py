@@ -59,7 +59,9 @@ class GrowingTree:
         """``like`` has the columns of a delivery."""
         self._output, self._tree = output, tree
         schema = self._placed(like).schema
-        self.table = StoredTable(like.sparkSession, files.join(output, "tree"), schema, list(tree.folder_orders), ["pix"])
+        self.table = StoredTable(
+            like.sparkSession, files.join(output, "tree"), schema, list(tree.folder_orders), ["pix"]
+        )
 
     def append(self, name: str, delivery: DataFrame) -> None:
         """Add the detections that the tree lacks. Those without a usable position go to ``rejected/<name>``."""

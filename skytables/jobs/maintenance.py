@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.jobs.common import REPLACE, JobResult, finish
+from skytables.operators.counterparts import detection_pairs
 from skytables.operators.index import index_catalog, with_pixel
-from skytables.operators.proximity import pairs_within, positions
+from skytables.operators.proximity import positions
 from skytables.operators.updates import MEASURED_COLUMNS, deciding_updates, match_changes
 from skytables.plans.scratch import materialize_if_large, materialize_with_total
 from skytables.plans.stages import add_columns
@@ -31,7 +32,10 @@ def apply_source_updates(sources: DataFrame, updates: DataFrame, output: str, fo
     """
     never_updated = add_columns(sources, issued_at="timestamp(NULL)", update_id="bigint(NULL)", withdrawn="false")
     original = _with_folder(never_updated, folder_order)
-    table = _opened(StoredTable(sources.sparkSession, files.join(output, "catalog"), original.schema, ["base_cell"], ["pix"]), original)
+    table = _opened(
+        StoredTable(sources.sparkSession, files.join(output, "catalog"), original.schema, ["base_cell"], ["pix"]),
+        original,
+    )
 
     kept_columns = [name for name in sources.columns if name not in MEASURED_COLUMNS]
     stored = table.read().selectExpr(
@@ -41,7 +45,9 @@ def apply_source_updates(sources: DataFrame, updates: DataFrame, output: str, fo
     newer = newer.where("old_version IS NULL OR old_version < struct(issued_at, update_id)").drop("old_version")
     changed, n_changed = materialize_with_total(_with_folder(newer, folder_order))
 
-    folders = table.folders_of(changed.selectExpr("explode(array(base_cell, coalesce(old_folder, base_cell))) AS base_cell"))
+    folders = table.folders_of(
+        changed.selectExpr("explode(array(base_cell, coalesce(old_folder, base_cell))) AS base_cell")
+    )
     unchanged = table.read(folders).join(changed, "source_id", "left_anti")
     table.replace_folders(folders, unchanged.unionByName(changed.drop("old_folder")))
     current = table.read().where("NOT withdrawn").select(*sources.columns, "pix", "update_id")
@@ -92,6 +98,6 @@ def _with_folder(sources: DataFrame, folder_order: int) -> DataFrame:
 
 def _located_matches(sources: DataFrame, detections: DataFrame, radius_deg: float, folder_order: int) -> DataFrame:
     """Each matching pair once, with its source's position and the folder of that position."""
-    pairs = pairs_within(positions(sources, "source_id"), positions(detections, "detection_id"), radius_deg)
-    matches = pairs.selectExpr("source_id", "detection_id", "sep_deg", "a_ra AS ra_deg", "a_dec AS dec_deg").distinct()
+    pairs = detection_pairs(positions(sources, "source_id"), detections, radius_deg)
+    matches = pairs.selectExpr("source_id", "detection_id", "sep_deg", "a_ra AS ra_deg", "a_dec AS dec_deg")
     return with_pixel(matches, folder_order, "base_cell")

@@ -33,7 +33,9 @@ def match_indexed_files(
     a, b, lines = _take_in_both(spark, a_path, b_path, output, strict)
     matches, stats = side_by_side(
         spark,
-        lambda: write_matches(same_cell.match_catalogs(a, b, radius_deg), files.join(output, "matches"), file_format, REPLACE),
+        lambda: write_matches(
+            same_cell.match_catalogs(a, b, radius_deg), files.join(output, "matches"), file_format, REPLACE
+        ),
         lambda: same_cell.match_stats(a, b, radius_deg).first(),
     )
     return finish(output, matches, lines=lines, **stats.asDict())
@@ -59,9 +61,13 @@ def match_raw_catalogs(
 
     A later run reuses a stored catalog if it was finished, and made from the same files in the same way.
     """
-    sides = (partial(_stored_index, spark, release, side, output, order, strict) for side, release in (("a", a), ("b", b)))
+    sides = (
+        partial(_stored_index, spark, release, side, output, order, strict) for side, release in (("a", a), ("b", b))
+    )
     (a_rows, a_report), (b_rows, b_report) = side_by_side(spark, *sides)
-    matches = write_matches(same_cell.match_catalogs(a_rows, b_rows, radius_deg), files.join(output, "matches"), mode=REPLACE)
+    matches = write_matches(
+        same_cell.match_catalogs(a_rows, b_rows, radius_deg), files.join(output, "matches"), mode=REPLACE
+    )
     return finish(output, matches, a=a_report, b=b_report)
 
 
@@ -80,7 +86,9 @@ def publish_merged_catalog(
     return finish(output, spark.read.schema(merged.schema).parquet(path), radius_deg=radius_deg)
 
 
-def _take_in_both(spark: SparkSession, a_path: str, b_path: str, output: str, strict: bool) -> tuple[DataFrame, DataFrame, Report]:
+def _take_in_both(
+    spark: SparkSession, a_path: str, b_path: str, output: str, strict: bool
+) -> tuple[DataFrame, DataFrame, Report]:
     def take_in(path: str, side: str) -> tuple[DataFrame, Report]:
         rows, counts = take_in_indexed(spark, path, output, side, strict)
         return with_degrees(materialize_if_large(rows)), counts

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG, double
 from skytables.operators.index import usable_rows, with_pixel
 from skytables.operators.proximity import pairs_in_circles, pairs_within
 from skytables.plans.scratch import materialize, materialize_with_total
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, derive, named
 
 _ARCSEC_PER_RADIAN = math.degrees(ARCSEC_PER_DEG)
@@ -30,6 +31,7 @@ _AXES = "xyz"
 
 # A measurement is never given to an object more than this many standard errors away.
 _REACH_IN_SIGMAS = 6
+_HOPELESS_GAIN = -(_REACH_IN_SIGMAS**2) / 2
 
 # What one measurement adds to its group's sums. Positions are vectors in arcseconds and times are years.
 _SUMS = {
@@ -54,7 +56,9 @@ class AssociationPrior:
     merge_reach: float = 1.0
 
 
-def joint_association(sources: DataFrame, detections: DataFrame, prior: AssociationPrior = AssociationPrior()) -> DataFrame:
+def joint_association(
+    sources: DataFrame, detections: DataFrame, prior: AssociationPrior = AssociationPrior()
+) -> DataFrame:
     """One row per usable source and per different usable detection, with the object it belongs to.
 
     ``probability`` weighs that object against all others in reach. ``is_spurious`` marks a detection that
@@ -62,17 +66,11 @@ def joint_association(sources: DataFrame, detections: DataFrame, prior: Associat
     and a motion in arcseconds per year.
     """
     measurements = materialize(_measurements(sources, detections, prior))
-    groups = materialize(_summed(measurements.withColumnRenamed("seed", "object_id"), _SUMS))
-    while True:
-        merges, n_merges = materialize_with_total(_merges(groups, prior))
-        if n_merges == 0:
-            break
-        moved = groups.join(_choose_merges(merges), "object_id", "left")
-        moved = moved.withColumn("object_id", F.coalesce("target_id", "object_id"))
-        groups = materialize(_summed(moved, {name: name for name in _SUMS}))
-    members = materialize(_memberships(measurements, _tracks(groups, prior), prior))
-    objects = _with_sky_motion(_tracks(_summed(members, _SUMS), prior))
-    return balanced_join(members.select("source_id", "detection_id", "object_id", "probability"), objects, ["object_id"], "left").selectExpr(
+    seeds = materialize(_summed(_with_vector(measurements).withColumnRenamed("seed", "object_id"), _SUMS))
+    tracks = materialize(_tracks(_merged(seeds, prior), prior))
+    members = materialize(_memberships(measurements, tracks, prior))
+    objects = _with_sky_motion(_tracks(_summed(_with_vector(members), _SUMS), prior))
+    return lookup_join(members.drop("ra_deg", "dec_deg"), objects, ["object_id"], "left").selectExpr(
         "source_id",
         "detection_id",
         "object_id",
@@ -91,7 +89,7 @@ def _measurements(sources: DataFrame, detections: DataFrame, prior: AssociationP
     detections = usable_rows(detections).selectExpr(
         "detection_id", "ra_deg", "dec_deg", "err_deg", f"{dates.julian_years('observed_at')} AS years"
     )
-    mean_years = round(detections.agg(F.avg("years")).first()[0] or 0.0, 3)
+    mean_years = detections.selectExpr("double(avg(cast(years AS decimal(12, 3))))").first()[0] or 0.0
     sources = usable_rows(sources).select("source_id", "ra_deg", "dec_deg", "err_deg")
     rows = sources.unionByName(detections.distinct(), allowMissingColumns=True)
     stated = f"if(err_deg > 0D AND err_deg < 180D, err_deg * {ARCSEC_PER_DEG}D, {double(prior.error_if_missing)})"
@@ -100,10 +98,14 @@ def _measurements(sources: DataFrame, detections: DataFrame, prior: AssociationP
         with_pixel(rows, seed_order, "seed"),
         weight=f"1D / (pow({stated}, 2D) + {double(prior.error_floor**2)})",
         t=f"coalesce(years - {double(mean_years)}, 0D)",
-        **{axis: f"{component} * {double(_ARCSEC_PER_RADIAN)}" for axis, component in sphere.unit_vector().items()},
     ).drop("err_deg", "years")
 
 
+def _with_vector(rows: DataFrame) -> DataFrame:
+    scale = double(_ARCSEC_PER_RADIAN)
+    return add_columns(rows, **{axis: f"{component} * {scale}" for axis, component in sphere.unit_vector().items()})
+
+
 def _summed(rows: DataFrame, terms: dict[str, str]) -> DataFrame:
     return rows.groupBy("object_id").agg(*named(**{name: f"sum({term})" for name, term in terms.items()}))
 
@@ -113,26 +115,43 @@ def _motion_stages(group: str, prior: AssociationPrior) -> list[dict[str, str]]:
     variance = double(prior.motion_per_year**2)
     drift_squared = " + ".join(f"pow({group}drift_{axis}, 2D)" for axis in _AXES)
     prior_log_odds = double(math.log(prior.moving_share / (1 - prior.moving_share)))
+    log_likelihood_ratio = f"({drift_squared}) / (2D * {group}leverage) - ln({variance} * {group}leverage)"
     return [
         {
             f"{group}leverage": f"greatest(0D, {group}wtt - pow({group}wt, 2D) / {group}w) + 1D / {variance}",
             **{f"{group}drift_{axis}": f"{group}wt{axis} - {group}wt * {group}w{axis} / {group}w" for axis in _AXES},
         },
-        {f"{group}moves": f"{prior_log_odds} + ({drift_squared}) / (2D * {group}leverage) - ln({variance} * {group}leverage)"},
+        {f"{group}moves": f"{prior_log_odds} + {log_likelihood_ratio}"},
     ]
 
 
 def _log_evidence(group: str, prior: AssociationPrior) -> str:
     """The terms of a group's log posterior that do not cancel in a merge, apart from its scatter."""
     size, moves = f"{group}n", f"{group}moves"
-    log_gamma_of_size = f"({size} - 0.5D) * ln({size}) - {size} + {double(math.log(2 * math.pi) / 2)} + 1D / (12D * {size})"
+    log_gamma_of_size = f"({size} - 0.5D) * ln({size}) - {size} + ln(2D * pi()) / 2D + 1D / (12D * {size})"
     still_or_moving = f"greatest({moves}, 0D) + log1p(exp(-abs({moves})))"
     constant = double(2 * math.pi * prior.new_objects_per_arcsec2 * (1 - prior.moving_share))
     return f"(ln({constant} / {group}w) + {log_gamma_of_size} + {still_or_moving})"
 
 
-def _merges(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
-    """Every merge of a group into a heavier neighbour that raises the posterior, with its ``gain``."""
+def _merged(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
+    """Merge until no merge gains. A group that is in no plausible merge is set aside, so later passes are small."""
+    settled = []
+    while True:
+        merges, n_gainful = materialize_with_total(_plausible_merges(groups, prior), "count_if(gain > 0D)")
+        if n_gainful == 0:
+            return reduce(DataFrame.unionByName, settled, groups)
+        involved = merges.selectExpr("explode(array(object_id, target_id)) AS object_id")
+        settled.append(groups.join(involved, "object_id", "left_anti"))
+        moved = groups.join(involved, "object_id", "left_semi").join(
+            _choose(merges.where("gain > 0D")), "object_id", "left"
+        )
+        moved = moved.withColumn("object_id", F.coalesce("target_id", "object_id"))
+        groups = materialize(_summed(moved, {name: name for name in _SUMS}))
+
+
+def _plausible_merges(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
+    """The merges of a group into a heavier neighbour that are not hopeless, with their ``gain`` in log posterior."""
     located = derive(groups, [], **sphere.direction("wx", "wy", "wz"))
     pairs = pairs_within(located, located, prior.merge_reach * ARCSEC)
     pairs = pairs.where("a_w < b_w OR a_w = b_w AND a_object_id < b_object_id")
@@ -141,10 +160,12 @@ def _merges(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
     added_scatter = f"a_w * b_w / both_w * pow(sep_deg * {ARCSEC_PER_DEG}D, 2D) / 2D"
     gain = " - ".join([*(_log_evidence(group, prior) for group in ("both_", "a_", "b_")), added_scatter])
     rated = derive(pairs, stages, gain=gain)
-    return rated.where("gain > 0D").selectExpr("a_object_id AS object_id", "b_object_id AS target_id", "gain")
+    return rated.where(f"gain > {double(_HOPELESS_GAIN)}").selectExpr(
+        "a_object_id AS object_id", "b_object_id AS target_id", "gain"
+    )
 
 
-def _choose_merges(merges: DataFrame) -> DataFrame:
+def _choose(merges: DataFrame) -> DataFrame:
     """Each group's best target among those that stay put. The heaviest always does, so every pass makes progress."""
     staying = merges.join(merges.selectExpr("object_id AS target_id"), "target_id", "left_anti")
     return staying.groupBy("object_id").agg(*named(target_id="max_by(target_id, struct(gain, target_id))"))
@@ -165,16 +186,28 @@ def _memberships(measurements: DataFrame, tracks: DataFrame, prior: AssociationP
     A measurement that no track comes near founds an object with the others of its tiny cell.
     """
     reach = f"({_REACH_IN_SIGMAS}D / sqrt(weight) + {double(prior.merge_reach)}) / {ARCSEC_PER_DEG}D"
-    pairs = pairs_in_circles(add_columns(measurements, radius_deg=reach), tracks)
+    usual_reach_deg = 2 * prior.merge_reach * ARCSEC
+    usual, vague = (measurements.where(f"{reach} {test} {double(usual_reach_deg)}") for test in ("<=", ">"))
+    usual_options = pairs_within(tracks, usual, usual_reach_deg, keep_unmatched_b=True)
+    vague_options = pairs_in_circles(add_columns(vague, radius_deg=reach), tracks)
+
     miss = " + ".join(f"pow({axis} - p_{axis} - v_{axis} * t, 2D)" for axis in _AXES)
     variance = "(1D / weight + 1D / w)"
-    own = ["source_id", "detection_id", "weight", "t", *_AXES]
-    options = pairs.selectExpr(*own, "object_id", f"n * exp(-({miss}) / (2D * {variance})) / (2D * pi() * {variance}) AS density")
-    unexplained = measurements.selectExpr(*own, "-1 - seed AS object_id", f"weight * exp({-_REACH_IN_SIGMAS**2 / 2}D) AS density")
-    return options.unionByName(unexplained).groupBy(*own).agg(
-        *named(object_id="max_by(object_id, struct(density, object_id))", probability="max(density) / sum(density)")
+    density = f"n * exp(-({miss}) / (2D * {variance})) / (2D * pi() * {variance})"
+    stray = f"weight * exp({double(_HOPELESS_GAIN)})"
+    choice = named(
+        object_id=f"if(max(density) > {stray}, max_by(object_id, density), -1 - seed)",
+        probability=f"greatest(max(density), {stray}) / (coalesce(sum(density), 0D) + {stray})",
     )
 
+    def chosen(options: DataFrame, *partitioned_by: str) -> DataFrame:
+        rated = add_columns(_with_vector(options), density=density)
+        return rated.groupBy(*partitioned_by, *measurements.columns).agg(*choice).drop(*partitioned_by)
+
+    usual_options = usual_options.withColumnsRenamed({"b_ra": "ra_deg", "b_dec": "dec_deg"})
+    vague_options = vague_options.withColumnsRenamed({"a_ra": "ra_deg", "a_dec": "dec_deg"})
+    return chosen(usual_options, "box").unionByName(chosen(vague_options.unionByName(vague, allowMissingColumns=True)))
+
 
 def _with_sky_motion(tracks: DataFrame) -> DataFrame:
     ra, dec = "radians(ra_deg)", "radians(dec_deg)"

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions import sphere
 from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG
-from skytables.operators.proximity import pairs_within, positions
+from skytables.operators.counterparts import detection_pairs
+from skytables.operators.proximity import positions
 from skytables.plans.scratch import materialize
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named
 from skytables.plans.tasks import side_by_side
 from skytables.sources import files
@@ -54,7 +55,9 @@ class MatchModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """The ids and ``sep_arcsec`` of :func:`close_pairs`, with their ``probability``."""
-        return pairs.selectExpr("source_id", "detection_id", "sep_arcsec", f"1D / (1D + exp(-{self.log_odds})) AS probability")
+        return pairs.selectExpr(
+            "source_id", "detection_id", "sep_arcsec", f"1D / (1D + exp(-{self.log_odds})) AS probability"
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a file."""
@@ -71,20 +74,19 @@ class MatchModel:
 
 def close_pairs(sources: DataFrame, detections: DataFrame, radius_deg: float = SEARCH_RADIUS_DEG) -> DataFrame:
     """Each pair within the radius, with its measurements and what other sources compete for its detection."""
-    pairs = pairs_within(
-        positions(sources, "source_id", "err_deg", "mag"), positions(detections, "detection_id", "err_deg", "mag"), radius_deg
-    )
+    pairs = detection_pairs(positions(sources, "source_id", "err_deg", "mag"), detections, radius_deg, "err_deg", "mag")
     error, colour = f"hypot(a_err_deg, b_err_deg) * {ARCSEC_PER_DEG}D", "b_mag - a_mag"
+    has_errors = f"a_err_deg > 0D AND b_err_deg > 0D AND {sphere.finite(error)}"
     measured = pairs.selectExpr(
         "source_id",
         "detection_id",
         f"sep_deg * {ARCSEC_PER_DEG}D AS sep_arcsec",
-        f"if(a_err_deg > 0D AND b_err_deg > 0D AND {sphere.finite(error)}, greatest({error}, 0.001D), NULL) AS err_arcsec",
+        f"if({has_errors}, greatest({error}, 0.001D), NULL) AS err_arcsec",
         f"if(abs({colour}) < {_MAX_COLOUR}D, {colour}, NULL) AS colour",
     )
-    measured = materialize(measured.distinct())
+    measured = materialize(measured)
     rivals = measured.groupBy("detection_id").agg(*named(n_near_sources="count(*)", nearest_arcsec="min(sep_arcsec)"))
-    return balanced_join(measured, rivals, ["detection_id"], "left")
+    return lookup_join(measured, rivals, ["detection_id"], "left")
 
 
 def train(pairs: DataFrame, vetted: DataFrame) -> tuple[MatchModel, dict]:
@@ -93,8 +95,10 @@ def train(pairs: DataFrame, vetted: DataFrame) -> tuple[MatchModel, dict]:
     Every label counts, also those that contradict each other. If the full model ranks the labelled pairs
     worse than closeness alone does, as can happen with very few labels, it falls back to closeness.
     """
-    labels = vetted.where("same_object IS NOT NULL").selectExpr("source_id", "detection_id", "double(same_object) AS label")
-    examples = balanced_join(labels, pairs, ["source_id", "detection_id"])
+    labels = vetted.where("same_object IS NOT NULL").selectExpr(
+        "source_id", "detection_id", "double(same_object) AS label"
+    )
+    examples = lookup_join(labels, pairs, ["source_id", "detection_id"])
     examples = materialize(add_columns(examples, held_out=f"pmod(xxhash64(source_id), {_HOLD_OUT_ONE_IN}) = 0"))
 
     def fit_and_measure(training: DataFrame, testing: DataFrame) -> tuple[MatchModel, dict]:

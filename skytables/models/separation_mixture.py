@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from skytables.functions import sphere
 from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG
-from skytables.operators.counterparts import site_matches
-from skytables.operators.proximity import positions
+from skytables.operators.counterparts import detection_pairs
+from skytables.operators.proximity import sites
 from skytables.plans.stages import named
 
 # Bins of the separation's logarithm are 0.2% wide, which makes a few thousand of them at most.
@@ -37,8 +37,10 @@ def separation_mixture(
     The lower limit leaves out positions that were copied from one catalog into the other. The pairs are
     read once, into a fine histogram that the fit then works on.
     """
-    pairs = site_matches(sources, positions(detections, "detection_id"), max_arcsec * ARCSEC, "copies", "sep_deg")
-    pairs = pairs.selectExpr("copies", f"sep_deg * {ARCSEC_PER_DEG}D AS sep").where(f"sep > {sphere.double(min_arcsec)}")
+    pairs = detection_pairs(sites(sources), detections, max_arcsec * ARCSEC)
+    pairs = pairs.selectExpr("copies", f"sep_deg * {ARCSEC_PER_DEG}D AS sep").where(
+        f"sep > {sphere.double(min_arcsec)}"
+    )
     bins = pairs.groupBy(*named(bin=f"floor(ln(sep) * {_BINS_PER_E_FOLD})"))
     histogram = bins.agg(*named(n="sum(copies)", square="sum(copies * sep * sep) / sum(copies)")).toArrow()
     counts, squares = histogram["n"].to_numpy(), histogram["square"].to_numpy()
@@ -51,7 +53,9 @@ def separation_mixture(
     return sources.sparkSession.sql(f"SELECT {counts.sum()}L AS n_pairs, {', '.join(columns)}")
 
 
-def fit_mixture(squares: np.ndarray, counts: np.ndarray, max_sep: float, sigma_range: tuple[float, float]) -> tuple[float, float]:
+def fit_mixture(
+    squares: np.ndarray, counts: np.ndarray, max_sep: float, sigma_range: tuple[float, float]
+) -> tuple[float, float]:
     """The true share and sigma of greatest likelihood for a histogram of squared separations.
 
     The likelihood can have several peaks in sigma, so sigma is searched on a grid that zooms in. For a

@@ -45,7 +45,10 @@ def sky_patches(
 
 def _with_patch(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre's ``patch_id`` and ``cost``, the squared chord to it."""
-    costs = (" + ".join(f"pow({axis} - {sphere.double(value)}, 2D)" for axis, value in zip(_AXES, centre)) for centre in centres)
+    costs = (
+        " + ".join(f"pow({axis} - {sphere.double(value)}, 2D)" for axis, value in zip(_AXES, centre))
+        for centre in centres
+    )
     stages = [{"_costs": f"array({', '.join(costs)})"}, {"_least": "array_min(_costs)"}]
     return derive(points, stages, patch_id="int(array_position(_costs, _least) - 1)", cost="_least")
 
@@ -72,7 +75,8 @@ def _improved(points: DataFrame, centres: np.ndarray, max_gain: float) -> np.nda
 def _first_centres(points: DataFrame, n_patches: int, seed: int) -> np.ndarray:
     """k-means++ (Arthur and Vassilvitskii 2007) and some warm-up steps on a draw of different places."""
     different = points.groupBy(*_AXES).count()
-    drawn = different.orderBy(F.xxhash64(F.lit(seed), *_AXES), *_AXES).limit(n_patches * _PLACES_PER_FIRST_CENTRE).toArrow()
+    shuffled = different.orderBy(F.xxhash64(F.lit(seed), *_AXES), *_AXES)
+    drawn = shuffled.limit(n_patches * _PLACES_PER_FIRST_CENTRE).toArrow()
     if drawn.num_rows == 0:
         return np.array([[0.0, 0.0, 1.0]])
     vectors, weights = np.column_stack([drawn[axis].to_numpy() for axis in _AXES]), drawn["count"].to_numpy()

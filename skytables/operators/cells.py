@@ -11,7 +11,7 @@ from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.operators.index import degrade_catalog, with_parent_quadrant
 from skytables.plans.numbering import with_row_number
 from skytables.plans.scratch import materialize_if_large, materialize_with_total
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, each_of, named, quoted
 
 QUADRANTS = range(4)
@@ -96,7 +96,7 @@ def cell_member_pages(
     members = indexed.selectExpr(f"{ancestor('pix', from_order, order)} AS cell", f"{quoted(id_col)} AS id")
     numbered = with_row_number(members, ["cell", "id"], "row_no")
     starts = materialize_if_large(numbered.groupBy("cell").agg(*named(first_row_no="min(row_no)")))
-    placed = balanced_join(numbered, starts, ["cell"])
+    placed = lookup_join(numbered, starts, ["cell"])
     pages = placed.groupBy("cell", *named(page_no=f"(row_no - first_row_no) DIV {page_size}"))
     return pages.agg(*named(ids="sort_array(collect_list(id))"))
 
@@ -106,13 +106,15 @@ def dense_cells(indexed: DataFrame, order: int = 14, more_than: int = 2, from_or
     return cell_counts(indexed, order, from_order=from_order).where(f"n_sources > {more_than}")
 
 
-def crowded_sources(indexed: DataFrame, order: int = 15, more_than: int = 3, from_order: int = INDEX_ORDER) -> DataFrame:
+def crowded_sources(
+    indexed: DataFrame, order: int = 15, more_than: int = 3, from_order: int = INDEX_ORDER
+) -> DataFrame:
     """The rows of dense cells, each with its ``cell`` and that cell's count ``n_in_cell``.
 
     The counts are joined back, since a window would put all rows of a hot cell into one task.
     """
     dense = dense_cells(indexed, order, more_than, from_order).withColumnRenamed("n_sources", "n_in_cell")
-    return balanced_join(degrade_catalog(indexed, order, from_order), materialize_if_large(dense), ["cell"])
+    return lookup_join(degrade_catalog(indexed, order, from_order), materialize_if_large(dense), ["cell"])
 
 
 def sources_in_cells(
@@ -121,7 +123,7 @@ def sources_in_cells(
     """The rows, with their ``cell``, inside the given cells of one order; the rest if not ``keep``."""
     wanted = materialize_if_large(cells.select("cell").distinct())
     rows = degrade_catalog(indexed, order, from_order)
-    return balanced_join(rows, wanted, ["cell"], "left_semi" if keep else "left_anti")
+    return lookup_join(rows, wanted, ["cell"], "left_semi" if keep else "left_anti")
 
 
 def hot_cells(indexed: DataFrame, order: int, min_share: float, from_order: int = INDEX_ORDER) -> DataFrame:

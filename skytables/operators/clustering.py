@@ -14,18 +14,22 @@ from skytables.operators.index import with_pixel
 from skytables.operators.proximity import join_to_sites, pairs_within, places, sites
 from skytables.plans.components import connected_components, with_component
 from skytables.plans.scratch import materialize, materialize_if_large
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import named, quoted
 
 
-def friends_of_friends(catalog: DataFrame, radius_deg: float = MATCH_RADIUS_DEG, id_col: str = "detection_id") -> DataFrame:
+def friends_of_friends(
+    catalog: DataFrame, radius_deg: float = MATCH_RADIUS_DEG, id_col: str = "detection_id"
+) -> DataFrame:
     """Each different usable row with ``group_id``, the smallest id linked to it by any chain, and ``group_size``."""
     points = with_pixel(places(catalog, id_col).distinct(), crowds.cell_order_for(radius_deg), "cell")
     grouped = _with_groups(materialize(points), radius_deg)
     return grouped.selectExpr(f"id AS {quoted(id_col)}", "group_id", "group_size")
 
 
-def density_clusters(catalog: DataFrame, radius_deg: float, min_neighbours: int, id_col: str = "source_id") -> DataFrame:
+def density_clusters(
+    catalog: DataFrame, radius_deg: float, min_neighbours: int, id_col: str = "source_id"
+) -> DataFrame:
     """DBSCAN (Ester et al. 1996): each usable row's ``kind`` and ``cluster_id``.
 
     A ``core`` has at least ``min_neighbours`` other rows strictly within the radius. Linked cores form
@@ -49,8 +53,8 @@ def _with_core_flag(all_sites: DataFrame, radius_deg: float, min_neighbours: int
     """Add ``is_core``. A cell with enough rows of its own is all cores, so only sparse cells count neighbours."""
     has_enough = f"sum(copies) > {min_neighbours}"
     cells = materialize_if_large(all_sites.groupBy("cell").agg(*named(is_core=has_enough)))
-    dense = balanced_join(all_sites, cells.where("is_core"), ["cell"], "left_semi").drop("copies")
-    sparse = materialize_if_large(balanced_join(all_sites, cells.where("is_core"), ["cell"], "left_anti").drop("copies"))
+    dense = lookup_join(all_sites, cells.where("is_core"), ["cell"], "left_semi").drop("copies")
+    sparse = materialize_if_large(lookup_join(all_sites, cells.where("is_core"), ["cell"], "left_anti").drop("copies"))
     neighbours = pairs_within(sparse, all_sites.select("ra_deg", "dec_deg", "copies"), radius_deg)
     counted = neighbours.groupBy("id", "cell", *named(ra_deg="a_ra", dec_deg="a_dec")).agg(*named(is_core=has_enough))
     return counted.unionByName(dense.selectExpr("*", "true AS is_core"))
@@ -61,4 +65,4 @@ def _with_groups(points: DataFrame, radius_deg: float) -> DataFrame:
     components = connected_components(crowds.cell_links(points, radius_deg))
     labelled = materialize(with_component(points, "cell", components).select("id", "ra_deg", "dec_deg", "component"))
     groups = labelled.groupBy("component").agg(*named(group_id="min(id)", group_size="count(*)"))
-    return balanced_join(labelled, groups, ["component"], "left")
+    return lookup_join(labelled, groups, ["component"], "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from skytables.functions import healpix, sphere
 from skytables.operators import coverage
 from skytables.operators.proximity import pairs_in_circles, positions
+from skytables.plans.sizing import spread
 from skytables.plans.stages import derive
 
 _ORDERS_PER_STEP = 2
@@ -35,7 +36,7 @@ def covering_cells(cones: DataFrame, finest_order: int) -> DataFrame:
     """The same cover as disjoint cells whose siblings are not merged, which needs no shuffle."""
     healpix.check_orders(finest_order)
     faces = ", ".join(f"struct({face}L AS cell, 0L AS x, 0L AS y)" for face in range(healpix.BASE_CELLS))
-    cells = _near_cone(valid_cones(cones).selectExpr("*", "0 AS cell_order", f"inline(array({faces}))"))
+    cells = _near_cone(spread(valid_cones(cones)).selectExpr("*", "0 AS cell_order", f"inline(array({faces}))"))
     for order in range(0, finest_order, _ORDERS_PER_STEP):
         cells = _near_cone(_split_rim(cells, min(_ORDERS_PER_STEP, finest_order - order)))
     return cells.select("cone_id", "cell_order", "cell")
@@ -61,7 +62,9 @@ def _split_rim(cells: DataFrame, levels: int) -> DataFrame:
     children = ", ".join(
         f"struct({levels} AS levels, {dx} AS dx, {dy} AS dy)" for dx in range(side) for dy in range(side)
     )
-    split = cells.selectExpr("*", f"inline(if(on_rim, array({children}), array(struct(0 AS levels, 0 AS dx, 0 AS dy))))")
+    split = cells.selectExpr(
+        "*", f"inline(if(on_rim, array({children}), array(struct(0 AS levels, 0 AS dx, 0 AS dy))))"
+    )
     return split.selectExpr(
         "cone_id",
         "radius_deg",

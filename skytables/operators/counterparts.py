@@ -1,8 +1,7 @@
 """Finding which detections belong to which sources, by great-circle distance and whatever their cells.
 
 ``sources`` has a unique ``source_id``. ``detections`` has a ``detection_id``; rows that share one are
-copies and count once. Copies are dropped after the join, so the detections are shuffled at most once
-before they are matched. Ties in distance go to the smaller id.
+copies and count once. Ties in distance go to the smaller id.
 """
 
 from __future__ import annotations
@@ -17,23 +16,28 @@ from skytables.operators.cells import cell_counts
 from skytables.operators.index import with_pixel
 from skytables.operators.proximity import join_to_sites, pairs_in_circles, pairs_within, positions, sites
 from skytables.plans.scratch import materialize, materialize_if_large
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named, quoted
 
 # Detections with an error above this quantile search for sources; the others wait to be found.
 _WIDE_ERROR_QUANTILE = 0.99
 
+# Grouping pairs by these columns, rather than by the id alone, reuses the partitioning of the join.
+DETECTION_OF_PAIR = ("box", "detection_id", "b_ra", "b_dec")
 
-def match_across_cells(sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
-    """``source_id``, ``detection_id`` and ``sep_deg`` of every pair strictly within the radius, once."""
-    pairs = pairs_within(positions(sources, "source_id"), positions(detections, "detection_id"), radius_deg)
-    return pairs.select("source_id", "detection_id", "sep_deg").distinct()
+
+def detection_pairs(
+    others: DataFrame, detections: DataFrame, radius_deg: float, *columns: str, keep_unmatched: bool = False
+) -> DataFrame:
+    """Pair rows with the different detections near them, of which only id, position and ``columns`` are read."""
+    narrow = positions(detections, "detection_id", *columns)
+    return pairs_within(others, narrow, radius_deg, distinct_b=True, keep_unmatched_b=keep_unmatched)
 
 
-def site_matches(sources: DataFrame, detections: DataFrame, radius_deg: float, *columns: str) -> DataFrame:
-    """``detection_id`` and the pair ``columns`` for each source site and each detection within the radius."""
-    pairs = pairs_within(sites(sources), detections, radius_deg)
-    return pairs.select("source_id", "detection_id", *columns).distinct()
+def match_across_cells(sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
+    """``source_id``, ``detection_id`` and ``sep_deg`` of every pair strictly within the radius, once."""
+    pairs = detection_pairs(positions(sources, "source_id"), detections, radius_deg)
+    return pairs.select("source_id", "detection_id", "sep_deg")
 
 
 def match_by_error(sources: DataFrame, detections: DataFrame, n_sigma: float = 3) -> DataFrame:
@@ -63,7 +67,9 @@ def match_by_error(sources: DataFrame, detections: DataFrame, n_sigma: float = 3
     return matches.selectExpr("source_id", "detection_id", "sep_deg", f"sep_deg / {combined} AS n_sigma").distinct()
 
 
-def closest(pairs: DataFrame, per: Sequence[str], partner: str, carry: Sequence[str] = (), **aggregates: str) -> DataFrame:
+def closest(
+    pairs: DataFrame, per: Sequence[str], partner: str, carry: Sequence[str] = (), **aggregates: str
+) -> DataFrame:
     """For each value of ``per``, the ``sep_deg``, ``partner`` and ``carry`` columns of its closest pair.
 
     Rows without a distance only keep their group in the result. This is an aggregate rather than a
@@ -76,29 +82,30 @@ def closest(pairs: DataFrame, per: Sequence[str], partner: str, carry: Sequence[
 
 def nearest_counterpart(sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
     """Every usable source with its closest ``detection_id``, their ``sep_deg`` and its ``n_matches``."""
-    pairs = site_matches(sources, detections, radius_deg, "a_ra", "a_dec", "sep_deg")
+    pairs = detection_pairs(sites(sources), detections, radius_deg)
     best = closest(pairs, ["a_ra", "a_dec"], "detection_id", n_matches="count(*)")
     found = join_to_sites(positions(sources, "source_id"), best, "left")
     return found.selectExpr("source_id", "detection_id", "sep_deg", "coalesce(n_matches, 0L) AS n_matches")
 
 
-def label_detections(source_sites: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
-    """Each different usable detection with the columns of its closest source site and ``sep_deg``, or nulls.
+def label_detections(
+    source_sites: DataFrame, detections: DataFrame, radius_deg: float, *columns: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each different usable detection with its closest ``source_id`` and their ``sep_deg``, or with nulls.
 
-    ``source_sites`` comes from :func:`~skytables.operators.proximity.sites` and must not share column
-    names with ``detections``, apart from the position.
+    ``source_sites`` comes from :func:`~skytables.operators.proximity.sites`. The result also has the
+    detection's position and ``columns``, and the site's ``carry`` columns.
     """
-    own = [name for name in detections.columns if name not in ("ra_deg", "dec_deg")]
-    carry = [name for name in source_sites.columns if name not in ("ra_deg", "dec_deg", "source_id", "copies")]
-    detections = positions(detections, *own)
-    pairs = pairs_within(source_sites, detections, radius_deg).withColumnsRenamed({"b_ra": "ra_deg", "b_dec": "dec_deg"})
-    return closest(pairs.unionByName(detections, allowMissingColumns=True), detections.columns, "source_id", carry)
+    pairs = detection_pairs(source_sites, detections, radius_deg, *columns, keep_unmatched=True)
+    labelled = closest(pairs, [*DETECTION_OF_PAIR, *columns], "source_id", carry)
+    return labelled.drop("box").withColumnsRenamed({"b_ra": "ra_deg", "b_dec": "dec_deg"})
 
 
 def mutually_closest(pairs: DataFrame) -> DataFrame:
     """The pairs that are the closest of their source and also the closest of their detection."""
     votes = pairs.selectExpr(
-        "struct(sep_deg, source_id, detection_id) AS pair", "posexplode(array(source_id, detection_id)) AS (side, voter)"
+        "struct(sep_deg, source_id, detection_id) AS pair",
+        "posexplode(array(source_id, detection_id)) AS (side, voter)",
     )
     choices = votes.groupBy("side", "voter").agg(*named(pair="min(pair)")).select("pair.*")
     return choices.groupBy("source_id", "detection_id", "sep_deg").count().where("count = 2").drop("count")
@@ -115,13 +122,16 @@ def merged_catalog(sources: DataFrame, detections: DataFrame, radius_deg: float
     ``origin`` is ``both``, ``optical`` or ``infrared``. The position is the detection's if there is one.
     """
     sources = positions(sources.withColumnRenamed("mag", "infrared_mag"), "source_id", "infrared_mag")
-    detections = positions(detections.withColumnRenamed("mag", "optical_mag"), "detection_id", "optical_mag")
-    labelled = materialize(label_detections(sites(sources, carry=["infrared_mag"]), detections, radius_deg).drop("sep_deg"))
+    detections, carry = detections.withColumnRenamed("mag", "optical_mag"), ["infrared_mag"]
+    labelled = label_detections(sites(sources, carry=carry), detections, radius_deg, "optical_mag", carry=carry)
+    labelled = materialize(labelled.drop("sep_deg"))
     unchosen = sources.join(labelled.select("source_id").distinct(), "source_id", "left_anti")
     return labelled.unionByName(unchosen, allowMissingColumns=True).selectExpr(
         "source_id",
         "detection_id",
-        "CASE WHEN detection_id IS NULL THEN 'infrared' WHEN source_id IS NULL THEN 'optical' ELSE 'both' END AS origin",
+        """CASE WHEN detection_id IS NULL THEN 'infrared'
+                WHEN source_id IS NULL THEN 'optical'
+                ELSE 'both' END AS origin""",
         "ra_deg",
         "dec_deg",
         "infrared_mag",
@@ -138,7 +148,7 @@ def unmatched_in_coverage(
     indexed = with_pixel(detections, coverage_order)
     coverage = cell_counts(indexed, coverage_order, "n_detections", "detection_id", from_order=coverage_order)
     sources = with_pixel(positions(sources, "source_id"), coverage_order, "cell")
-    covered = materialize_if_large(balanced_join(sources, materialize_if_large(coverage), ["cell"]))
+    covered = materialize_if_large(lookup_join(sources, materialize_if_large(coverage), ["cell"]))
     return join_to_sites(covered, matched, "left_anti").select("source_id", "ra_deg", "dec_deg", "cell", "n_detections")
 
 
@@ -158,7 +168,7 @@ def match_three_catalogs(
         "b_ra AS ra_deg",
         "b_dec AS dec_deg",
     )
-    triples = pairs_within(materialize(first_pairs), positions(detections, "detection_id"), radius_deg)
+    triples = detection_pairs(materialize(first_pairs), detections, radius_deg)
     widest = f"greatest(first_sep_deg, sep_deg, {sphere.great_circle('earlier_ra', 'earlier_dec')})"
     measured = triples.selectExpr(quoted(earlier_id), "source_id", "detection_id", f"{widest} AS max_sep_deg")
-    return measured.where(f"max_sep_deg < {sphere.double(radius_deg)}").distinct()
+    return measured.where(f"max_sep_deg < {sphere.double(radius_deg)}")

@@ -1,10 +1,10 @@
 """Accounting for all close pairs of one catalog without listing those of its crowded places.
 
-A pair with a member in an uncrowded cell comes from an ordinary distance join. That is linear work,
-since only a bounded number of such members can be near any point. Pairs between crowded cells are
-settled in bulk by a dual-tree walk (Gray and Moore, "N-body problems in statistical learning", 2001):
-if the bounding boxes of two cells put all their pairs into one distance bin, one row stands for them
-all; otherwise both cells are split, until they are small enough to compare point by point.
+Pairs between uncrowded cells come from an ordinary distance join. That is linear work, since only a
+bounded number of their points can be near any one point. Pairs that involve a crowded cell are settled
+in bulk by a dual-tree walk (Gray and Moore, "N-body problems in statistical learning", 2001): if the
+bounding boxes of two cells put all their pairs into one distance bin, one row stands for them all;
+otherwise both cells are split, until they are small enough to compare point by point.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from skytables.functions import healpix, sphere
 from skytables.functions.healpix import MAX_ORDER, ancestor
 from skytables.operators.index import with_pixel
 from skytables.operators.proximity import as_sides, pairs_within
-from skytables.plans.scratch import materialize, materialize_with_total
-from skytables.plans.sizing import task_count
-from skytables.plans.skew import balanced_join
-from skytables.plans.stages import add_columns, named
+from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
+from skytables.plans.sizing import spread, task_count
+from skytables.plans.skew import lookup_join
+from skytables.plans.stages import add_columns, derive, named
 
 CROWD_SIZE_SETTING = "spark.skytables.crowd.rowsPerCell"
-DEFAULT_CROWD_SIZE = 32
+DEFAULT_CROWD_SIZE = 256
 
 _AXES = "xyz"
 _ORDERS_PER_SPLIT = 2
@@ -58,16 +58,27 @@ def cell_links(points: DataFrame, reach_deg: float) -> DataFrame:
 def _bundles(points: DataFrame, edges_deg: list[float], links_only: bool) -> DataFrame:
     crowd_size = int(points.sparkSession.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
     points = points.select("ra_deg", "dec_deg", "cell", "copies")
-    crowded_cells, n_crowded = materialize_with_total(
-        points.groupBy("cell").count().where(f"count > {crowd_size}").selectExpr("cell", "true AS crowded")
-    )
-    in_order = _in_order("cell")
+    crowded_cells = points.groupBy("cell").count().where(f"count > {crowd_size}").select("cell")
+    crowded_cells, n_crowded = materialize_with_total(crowded_cells)
     if n_crowded == 0:
-        return _bundled(pairs_within(points, points, edges_deg[-1]).where(in_order))
-    points = materialize(balanced_join(points, crowded_cells, ["cell"], "left"))
-    uncrowded = points.where("crowded IS NULL").drop("crowded")
-    listed = _bundled(pairs_within(uncrowded, points, edges_deg[-1]).where(f"crowded OR {in_order}"))
-    return reduce(DataFrame.unionByName, _walk(points.where("crowded"), edges_deg, crowd_size, links_only), listed)
+        return _listed(points, edges_deg[-1])
+    uncrowded = materialize_if_large(lookup_join(points, crowded_cells, ["cell"], "left_anti"))
+    crowd = _with_fringe(lookup_join(points, crowded_cells, ["cell"], "left_semi"), uncrowded, edges_deg[-1])
+    in_bulk = _walk(materialize(with_pixel(crowd, MAX_ORDER, "finest")), edges_deg, crowd_size, links_only)
+    return reduce(DataFrame.unionByName, in_bulk, _listed(uncrowded, edges_deg[-1]))
+
+
+def _listed(points: DataFrame, reach_deg: float) -> DataFrame:
+    points = spread(points)
+    return _bundled(pairs_within(points, points, reach_deg).where(_in_order("cell")))
+
+
+def _with_fringe(crowded: DataFrame, uncrowded: DataFrame, reach_deg: float) -> DataFrame:
+    """The different points of the crowded cells and, marked as not ``crowded``, all others within their reach."""
+    anchors = crowded.groupBy("cell").agg(*named(point="min(struct(ra_deg, dec_deg))")).select("point.*")
+    fringe = pairs_within(materialize_if_large(anchors), uncrowded, 2 * reach_deg)
+    fringe = fringe.selectExpr("b_ra AS ra_deg", "b_dec AS dec_deg", "cell", "copies", "false AS crowded")
+    return add_columns(crowded, crowded="true").unionByName(fringe).distinct()
 
 
 def _in_order(column: str) -> str:
@@ -81,14 +92,11 @@ def _bundled(pairs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _walk(crowd: DataFrame, edges_deg: list[float], crowd_size: int, links_only: bool) -> Iterator[DataFrame]:
-    """The bundles among crowded cells, level by level. A *node* is one of their sub-cells."""
+    """The bundles that involve a crowded cell, level by level. A *node* is a cell or one of its sub-cells."""
     reach_deg = edges_deg[-1]
-    weight = "0L" if links_only else "sum(copies)"
-    crowd = crowd.groupBy("ra_deg", "dec_deg", "cell").agg(*named(copies=weight))
-    crowd = materialize(with_pixel(crowd, MAX_ORDER, "finest"))
     order = cell_order_for(reach_deg)
-    nodes = materialize(_nodes(crowd, order))
-    node_pairs = pairs_within(nodes, nodes, reach_deg + 4 * healpix.cell_radius_deg(order))
+    nodes = materialize_if_large(_nodes(crowd, order))
+    node_pairs = pairs_within(nodes, nodes, 3 * reach_deg).where("a_crowded OR b_crowded")
     while True:
         verdict = _verdict(edges_deg, crowd_size, links_only, can_split=order < MAX_ORDER)
         judged = _bundled(node_pairs.where("a_node <= b_node"), "a_node", "b_node", f"{verdict} AS verdict")
@@ -112,7 +120,7 @@ def _nodes(crowd: DataFrame, order: int) -> DataFrame:
     vectors = add_columns(crowd, node=ancestor("finest", MAX_ORDER, order), **sphere.unit_vector())
     box = {f"{bound}_{axis}": f"{bound}({axis})" for axis in _AXES for bound in ("min", "max")}
     summary = named(copies="sum(copies)", n_sites="count(*)", point="min(struct(ra_deg, dec_deg))", **box)
-    return vectors.groupBy("cell", "node").agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
+    return vectors.groupBy("cell", "crowded", "node").agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
 
 
 def _verdict(edges_deg: list[float], crowd_size: int, links_only: bool, can_split: bool) -> str:
@@ -136,6 +144,7 @@ def _verdict(edges_deg: list[float], crowd_size: int, links_only: bool, can_spli
 def _expand(node_pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Replace both nodes of each pair by their ``contents``, which name their node as ``parent``."""
     a, b = as_sides(contents, contents)
-    parents = node_pairs.selectExpr("a_node AS a_parent", "b_node AS b_parent")
-    spread = parents.repartition(task_count(parents), "a_parent", "b_parent")
-    return add_columns(spread.join(a, "a_parent").join(b, "b_parent"), sep_deg=sphere.great_circle())
+    halves = node_pairs.selectExpr("a_node AS a_parent", "b_node AS b_parent").join(a, "a_parent")
+    # The rows are few and the work is in their pairs, which adaptive execution would leave to one task.
+    pairs = halves.repartition(task_count(contents), "b_parent").join(b, "b_parent")
+    return derive(pairs, [], sep_deg=sphere.great_circle())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from skytables.functions import sphere
 from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.functions.sphere import ARCSEC_PER_DEG, MATCH_RADIUS_DEG
-from skytables.operators.counterparts import site_matches
+from skytables.operators.counterparts import detection_pairs
 from skytables.operators.index import usable_rows, with_pixel
 from skytables.operators.proximity import pairs_within, positions, sites
 from skytables.operators.pyramid import roll_up
@@ -34,15 +34,12 @@ def edge_loss_by_cell(
     ``n_split`` lie in different index cells, ``n_flat_missed`` share one but fail the flat-sky test,
     and ``n_found`` are the rest.
     """
-    pairs = pairs_within(
-        with_pixel(sites(sources), index_order), with_pixel(positions(detections, "detection_id"), index_order), radius_deg
-    )
+    indexed_sites = with_pixel(sites(sources), index_order)
+    pairs = detection_pairs(indexed_sites, with_pixel(detections, index_order), radius_deg, "pix")
     fate = f"""CASE WHEN a_pix != b_pix THEN 'split'
                     WHEN {sphere.flat_distance()} >= {sphere.double(radius_deg)} THEN 'flat_missed'
                     ELSE 'found' END"""
-    judged = pairs.selectExpr(
-        "source_id", "detection_id", "copies", f"{ancestor('a_pix', index_order, area_order)} AS cell", f"{fate} AS fate"
-    ).distinct()
+    judged = add_columns(pairs, cell=ancestor("a_pix", index_order, area_order), fate=fate)
     counts = {f"n_{name}": f"sum(if(fate = '{name}', copies, 0))" for name in ("split", "flat_missed", "found")}
     return judged.groupBy("cell").agg(*named(n_matches="sum(copies)", **counts))
 
@@ -54,11 +51,13 @@ def radius_sweep(
 
     A detection is ambiguous if it has two or more sources. One join at the widest radius serves all factors.
     """
-    pairs = site_matches(sources, detections, max(factors) * radius_deg, "copies", "sep_deg")
+    pairs = detection_pairs(sites(sources), detections, max(factors) * radius_deg)
     members = add_columns(pairs, is_source="explode(array(true, false))").groupBy(
         "is_source", *named(member="if(is_source, source_id, detection_id)")
     )
-    reached = {f"within_{factor}": f"sum(if(sep_deg < {sphere.double(factor * radius_deg)}, copies, 0))" for factor in factors}
+    reached = {
+        f"within_{factor}": f"sum(if(sep_deg < {sphere.double(factor * radius_deg)}, copies, 0))" for factor in factors
+    }
 
     def line(factor: int) -> str:
         return f"""struct({factor} AS factor,
@@ -67,7 +66,9 @@ def radius_sweep(
                           count_if(NOT is_source AND within_{factor} > 0) AS n_detections,
                           count_if(NOT is_source AND within_{factor} > 1) AS n_ambiguous)"""
 
-    report = members.agg(*named(copies="max(copies)", **reached)).agg(*named(lines=f"array({', '.join(map(line, factors))})"))
+    report = members.agg(*named(copies="max(copies)", **reached)).agg(
+        *named(lines=f"array({', '.join(map(line, factors))})")
+    )
     return report.selectExpr("inline(lines)")
 
 
@@ -75,7 +76,9 @@ def pair_cost_by_order(a: DataFrame, b: DataFrame, orders: Sequence[int]) -> Dat
     """Per ``cell_order``, the size of a same-cell join and its worst cell, from counts alone."""
     finest = max(orders)
     rows = add_columns(positions(a), in_a="true").unionByName(add_columns(positions(b), in_a="false"))
-    leaves = with_pixel(rows, finest, "cell").groupBy("cell").agg(*named(n_a="count_if(in_a)", n_b="count_if(NOT in_a)"))
+    leaves = with_pixel(rows, finest, "cell").groupBy("cell").agg(
+        *named(n_a="count_if(in_a)", n_b="count_if(NOT in_a)")
+    )
     shared = roll_up(leaves, finest, orders, pairs="sum(n_a) * sum(n_b)").where("pairs > 0")
     every_order = shared.unionByName(listing(a.sparkSession, "cell_order", orders), allowMissingColumns=True)
     return every_order.groupBy("cell_order").agg(
@@ -97,7 +100,9 @@ def chance_match_rate(
     so they show how many of the unshifted ones are. All shifts share one join.
     """
     shifted = add_columns(sites(sources), shift_arcsec=each_of(shifts_arcsec))
-    shifted = usable_rows(shifted.selectExpr("* EXCEPT (dec_deg)", f"dec_deg + shift_arcsec / {ARCSEC_PER_DEG}D AS dec_deg"))
+    shifted = usable_rows(
+        shifted.selectExpr("* EXCEPT (dec_deg)", f"dec_deg + shift_arcsec / {ARCSEC_PER_DEG}D AS dec_deg")
+    )
     pairs = pairs_within(shifted, positions(detections), max(radii_deg.values()))
     nearest = pairs.groupBy("shift_arcsec", "source_id", "copies").agg(*named(sep_deg="min(sep_deg)"))
     tallies = nearest.unionByName(
@@ -112,8 +117,7 @@ def approx_separation_quantiles(
 ) -> DataFrame:
     """Per ``base_cell`` of the sources and ``pct``, that percentile of ``sep_arcsec`` among its ``n_pairs``."""
     sources = with_pixel(positions(sources, "source_id"), 0, "base_cell")
-    pairs = pairs_within(sources, positions(detections, "detection_id"), radius_deg)
-    areas = pairs.select("base_cell", "source_id", "detection_id", "sep_deg").distinct().groupBy("base_cell")
+    areas = detection_pairs(sources, detections, radius_deg).groupBy("base_cell")
     shares = ", ".join(sphere.double(percent / 100) for percent in percents)
     sketch = f"percentile_approx(sep_deg * {ARCSEC_PER_DEG}D, array({shares}), {_PERCENTILE_ACCURACY})"
     by_percent = f"map_from_arrays(array({', '.join(map(str, percents))}), {sketch})"

@@ -17,7 +17,7 @@ from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.operators.cells import cell_counts, occupied_cells, occupied_quadrants, sources_in_cells
 from skytables.operators.index import degrade_catalog
 from skytables.plans.scratch import materialize, materialize_if_large
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, each_of, named
 
 
@@ -31,8 +31,8 @@ def merge_leaves(
     tile_order = healpix.tile_order(leaf_order, min_order)
     keys = [*by, "_tile", "cell_order", "cell"]
     placed = _place_in_tiles(leaves, leaf_order, tile_order, by)
-    merged = (placed.groupBy(*keys).agg(*named(**aggregates)) if aggregates else placed.select(*keys).distinct()).drop("_tile")
-    return merge_full_tiles(merged, tile_order, min_order, by, **aggregates)
+    merged = placed.groupBy(*keys).agg(*named(**aggregates)) if aggregates else placed.select(*keys).distinct()
+    return merge_full_tiles(merged.drop("_tile"), tile_order, min_order, by, **aggregates)
 
 
 def merge_full_tiles(
@@ -63,7 +63,7 @@ def assign_footprint_cells(
     """Add to every row the ``cell_order`` and ``cell`` of the footprint cell that holds it."""
     leaves = occupied_cells(indexed, leaf_order, from_order).select("cell")
     promoted = materialize_if_large(_place(leaves, leaf_order, min_order).where(f"cell_order < {leaf_order}"))
-    rows = balanced_join(degrade_catalog(indexed, leaf_order, from_order, "_leaf"), promoted, ["_leaf"], "left")
+    rows = lookup_join(degrade_catalog(indexed, leaf_order, from_order, "_leaf"), promoted, ["_leaf"], "left")
     return rows.selectExpr(
         "* EXCEPT (_leaf, cell_order, cell)",
         f"coalesce(cell_order, {leaf_order}) AS cell_order",
@@ -116,7 +116,9 @@ def footprint_within_budget(leaves: DataFrame, leaf_order: int, count: str, max_
         return f"({leaf_order} - if({first} = {last}, 0, shiftright(length(bin({first} ^ {last})) + 1, 1)))"
 
     # From here on there are at most four rows per cell of the budget.
-    children = add_columns(nodes.where(f"level = {child_order}").coalesce(1), parent=ancestor("node", child_order, order))
+    children = add_columns(
+        nodes.where(f"level = {child_order}").coalesce(1), parent=ancestor("node", child_order, order)
+    )
     family = "OVER (PARTITION BY level, parent)"
     whole_area = healpix.cell_area_deg2(tight_order(f"min(first) {family}", f"max(last) {family}"))
     split_area = f"sum({healpix.cell_area_deg2(tight_order('first', 'last'))}) {family}"
@@ -127,7 +129,9 @@ def footprint_within_budget(leaves: DataFrame, leaf_order: int, count: str, max_
     )
     rated = add_columns(rated, spent="sum(added) OVER (PARTITION BY level ORDER BY gain DESC, parent)")
     kept = rated.groupBy("parent", *named(child=f"if(spent <= {max_cells - sizes.get(order, 0)}, node, NULL)"))
-    kept = kept.agg(*named(first="min(first)", cell_order=tight_order("min(first)", "max(last)"), **{count: f"sum({count})"}))
+    kept = kept.agg(
+        *named(first="min(first)", cell_order=tight_order("min(first)", "max(last)"), **{count: f"sum({count})"})
+    )
     return kept.selectExpr("cell_order", f"{ancestor('first', leaf_order, 'cell_order')} AS cell", count)
 
 
@@ -140,11 +144,15 @@ def _with_runs(leaves: DataFrame, leaf_order: int, tile_order: int, by: Sequence
 def _place_in_tiles(leaves: DataFrame, leaf_order: int, tile_order: int, by: Sequence[str] = ()) -> DataFrame:
     """Rename each leaf to ``_leaf``, and add its coarsest full ancestor, up to its tile."""
     run = f"OVER (PARTITION BY {', '.join([*by, '_tile', '_run'])})"
-    runs = add_columns(_with_runs(leaves, leaf_order, tile_order, by), _first=f"min(cell) {run}", _last=f"max(cell) {run}")
+    runs = add_columns(
+        _with_runs(leaves, leaf_order, tile_order, by), _first=f"min(cell) {run}", _last=f"max(cell) {run}"
+    )
     sizes = [4**levels for levels in range(1, leaf_order - tile_order + 1)]
     fits_run = [f"int(cell & -{size} >= _first AND cell | {size - 1} <= _last)" for size in sizes]
     placed = runs.selectExpr(
-        "* EXCEPT (cell, _run, _first, _last)", "cell AS _leaf", f"{' - '.join([str(leaf_order), *fits_run])} AS cell_order"
+        "* EXCEPT (cell, _run, _first, _last)",
+        "cell AS _leaf",
+        f"{' - '.join([str(leaf_order), *fits_run])} AS cell_order",
     )
     return add_columns(placed, cell=ancestor("_leaf", leaf_order, "cell_order"))
 

@@ -19,7 +19,8 @@ def cell_sides(leaves: DataFrame, order: int) -> DataFrame:
     on_grid = derive(leaves, healpix.grid_stages("cell", order), face="_face", x="_x", y="_y")
     steps = ", ".join(f"struct({side} AS side, {dx} AS dx, {dy} AS dy)" for side, (dx, dy) in enumerate(SIDE_STEPS))
     sides = on_grid.selectExpr("*", f"inline(array({steps}))")
-    return derive(sides, healpix.neighbour_stages("face", "x + dx", "y + dy", order), neighbour="_neighbour").drop("dx", "dy")
+    across = healpix.neighbour_stages("face", "x + dx", "y + dy", order)
+    return derive(sides, across, neighbour="_neighbour").drop("dx", "dy")
 
 
 def with_island_label(leaves: DataFrame, order: int) -> DataFrame:

@@ -31,9 +31,11 @@ def partition_by_sky(indexed: DataFrame, order: int, n: int | None = None, from_
 
 
 def partition_profile(indexed: DataFrame, order: int, n: int | None = None, from_order: int = INDEX_ORDER) -> DataFrame:
-    """``n_rows``, ``n_cells``, ``min_pix`` and ``max_pix`` of each partition of :func:`partition_by_sky`, from one scan."""
+    """``n_rows``, ``n_cells``, ``min_pix`` and ``max_pix`` of each partition of :func:`partition_by_sky`."""
     cells = degrade_catalog(indexed, order, from_order).groupBy("cell")
-    cells, n_cells = materialize_with_total(cells.agg(*named(n_rows="count(*)", min_pix="min(pix)", max_pix="max(pix)")))
+    cells, n_cells = materialize_with_total(
+        cells.agg(*named(n_rows="count(*)", min_pix="min(pix)", max_pix="max(pix)"))
+    )
     partitions = partition_by_sky(cells.withColumnRenamed("cell", "pix"), order, n or max(1, n_cells), order)
     return partitions.groupBy("partition_id").agg(
         *named(n_rows="sum(n_rows)", n_cells="count(*)", min_pix="min(min_pix)", max_pix="max(max_pix)")
@@ -54,7 +56,9 @@ def adaptive_sky_tiles(indexed: DataFrame, max_rows: int, from_order: int = INDE
         "*", f"posexplode(if({overloaded}, children, array(total))) AS (quadrant, n_rows)"
     )
     pieces = pieces.selectExpr(
-        f"cell_order + int({overloaded}) AS cell_order", f"if({overloaded}, 4 * cell + quadrant, cell) AS cell", "n_rows"
+        f"cell_order + int({overloaded}) AS cell_order",
+        f"if({overloaded}, 4 * cell + quadrant, cell) AS cell",
+        "n_rows",
     )
     return pieces.where(f"n_rows > 0 AND (n_rows <= {max_rows} OR cell_order = {from_order})")
 
@@ -107,7 +111,9 @@ def balanced_sky_ranges(indexed: DataFrame, n_ranges: int, from_order: int = IND
     every_range = rows.unionByName(listing(indexed.sparkSession, "range_no", range(n_ranges)), allowMissingColumns=True)
     bounds = f"array({', '.join(f'{start}L' for start in [*starts, n_cells])})"
     counts = every_range.groupBy("range_no").agg(*named(n_rows="count(pix)"))
-    return counts.selectExpr("range_no", f"{bounds}[range_no] AS first_pix", f"{bounds}[range_no + 1] - 1 AS last_pix", "n_rows")
+    return counts.selectExpr(
+        "range_no", f"{bounds}[range_no] AS first_pix", f"{bounds}[range_no + 1] - 1 AS last_pix", "n_rows"
+    )
 
 
 def _range_number(starts: list[int], first: int = 0) -> str:
@@ -115,7 +121,8 @@ def _range_number(starts: list[int], first: int = 0) -> str:
     if len(starts) == 1:
         return str(first)
     half = len(starts) // 2
-    return f"if(pix < {starts[half]}, {_range_number(starts[:half], first)}, {_range_number(starts[half:], first + half)})"
+    below, above = _range_number(starts[:half], first), _range_number(starts[half:], first + half)
+    return f"if(pix < {starts[half]}, {below}, {above})"
 
 
 def head_sources(indexed: DataFrame, n: int = 5, id_col: str = "source_id") -> DataFrame:

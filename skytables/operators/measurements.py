@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from skytables.functions import dates, sphere
 from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG, MATCH_RADIUS_DEG
-from skytables.operators.counterparts import closest, site_matches
-from skytables.operators.proximity import join_to_sites, pairs_within, positions, sites
+from skytables.operators.counterparts import DETECTION_OF_PAIR, closest, detection_pairs
+from skytables.operators.proximity import join_to_sites, positions, sites
 from skytables.plans.scratch import materialize, materialize_with_total
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named
 
 # Keeps floating-point noise from clipping a field whose offsets are all equal.
@@ -22,11 +22,11 @@ def detection_offsets(sources: DataFrame, detections: DataFrame, radius_deg: flo
     ``east`` and ``north`` are in arcseconds. ``columns`` of the detection are kept.
     """
     pairs = add_columns(
-        pairs_within(sites(sources), positions(detections, "detection_id", *columns), radius_deg),
+        detection_pairs(sites(sources), detections, radius_deg, *columns),
         east=f"{sphere.east_offset()} * {ARCSEC_PER_DEG}D",
         north=f"(b_dec - a_dec) * {ARCSEC_PER_DEG}D",
     )
-    return closest(pairs, ["detection_id", *columns], "source_id", ["east", "north"])
+    return closest(pairs, [*DETECTION_OF_PAIR, *columns], "source_id", ["east", "north"])
 
 
 def proper_motions(
@@ -47,12 +47,14 @@ def proper_motions(
     return fits.where(well_observed).drop("span_micros")
 
 
-def counterpart_photometry(sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
+def counterpart_photometry(
+    sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG
+) -> DataFrame:
     """Per source and ``band``, a summary of its matches' magnitudes and ``colour``, their mean minus its own."""
     measured = detections.selectExpr("detection_id", "ra_deg", "dec_deg", "lower(trim(band)) AS band", "mag").where(
         f"band != '' AND {sphere.finite('mag')}"
     )
-    pairs = site_matches(sources, measured, radius_deg, "a_ra", "a_dec", "band", "mag")
+    pairs = detection_pairs(sites(sources), measured, radius_deg, "band", "mag")
     summary = {"n_detections": "count(*)", "mean_mag": "avg(mag)", "min_mag": "min(mag)", "max_mag": "max(mag)"}
     per_site = pairs.groupBy("a_ra", "a_dec", "band").agg(*named(**summary))
     return join_to_sites(positions(sources, "source_id", "mag"), per_site).selectExpr(
@@ -69,7 +71,9 @@ def clipped_field_offsets(
     root-mean-square distance. The offsets are written once. Each field carries the circles of its
     clips so far, so a pass is one scan and a partial aggregate, whatever the size of a field.
     """
-    offsets = materialize(detection_offsets(sources, detections, radius_deg, "field_id").select("field_id", "east", "north"))
+    offsets = materialize(
+        detection_offsets(sources, detections, radius_deg, "field_id").select("field_id", "east", "north")
+    )
     fields, n_kept = _summarise_fields(offsets, n_pairs="count(*)")
     inside_circles = []
     for clip in range(n_clips):
@@ -77,9 +81,11 @@ def clipped_field_offsets(
         circles = circles.drop("n_kept")
         reach = f"{sphere.double(n_sigma)} * rms_{clip} + {sphere.double(_CLIP_SLACK_ARCSEC)}"
         inside_circles.append(f"sqrt(pow(east - east_{clip}, 2D) + pow(north - north_{clip}, 2D)) <= {reach}")
-        kept = balanced_join(offsets, circles, ["field_id"]).where(" AND ".join(inside_circles))
+        kept = lookup_join(offsets, circles, ["field_id"]).where(" AND ".join(inside_circles))
         n_before = n_kept
-        fields, n_kept = _summarise_fields(kept, **{name: f"max({name})" for name in circles.columns if name != "field_id"})
+        fields, n_kept = _summarise_fields(
+            kept, **{name: f"max({name})" for name in circles.columns if name != "field_id"}
+        )
         if n_kept == n_before:
             break
     return fields.select("field_id", "n_pairs", "n_kept", "east_arcsec", "north_arcsec", "rms_arcsec")

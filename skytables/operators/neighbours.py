@@ -36,7 +36,9 @@ def angular_pair_counts(catalog: DataFrame, edges_arcsec: Sequence[int], id_col:
     points = with_pixel(sites(places(catalog, id_col), "id"), crowds.cell_order_for(edges_deg[-1]), "cell")
     bundles = crowds.pair_bundles(materialize(points), edges_deg)
     binned = bundles.selectExpr(f"{sphere.edges_passed('sep_deg', edges_deg)} AS bin", "n_pairs")
-    every_bin = binned.unionByName(listing(catalog.sparkSession, "bin", range(len(edges_deg))), allowMissingColumns=True)
+    every_bin = binned.unionByName(
+        listing(catalog.sparkSession, "bin", range(len(edges_deg))), allowMissingColumns=True
+    )
     edges = f"array(0, {', '.join(map(str, edges_arcsec))})"
     counts = every_bin.groupBy("bin").agg(*named(n_pairs="coalesce(sum(n_pairs), 0L)"))
     return counts.selectExpr(f"{edges}[bin] AS from_arcsec", f"{edges}[bin + 1] AS to_arcsec", "n_pairs")
@@ -59,7 +61,9 @@ def nearest_neighbours(catalog: DataFrame, k: int = 3, id_col: str = "source_id"
     found = pairs_in_circles(circles, eligible.selectExpr("id AS neighbour_id", "ra_deg", "dec_deg"))
     found = add_columns(found, rank="row_number() OVER (PARTITION BY a_ra, a_dec ORDER BY sep_deg, neighbour_id)")
     per_site = found.where(f"rank <= {k + 1}").groupBy("a_ra", "a_dec")
-    nearest = join_to_sites(points, per_site.agg(*named(nearest="sort_array(collect_list(struct(sep_deg, neighbour_id)))")))
+    nearest = join_to_sites(
+        points, per_site.agg(*named(nearest="sort_array(collect_list(struct(sep_deg, neighbour_id)))"))
+    )
     others = f"slice(filter(nearest, other -> other.neighbour_id != id), 1, {k})"
     return nearest.selectExpr("id", f"posexplode({others}) AS (place, other)").select(
         *named(
@@ -81,7 +85,8 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
         for step in range(1, k + 1)
     }
     distances = ", ".join(
-        f"coalesce({sphere.great_circle('ra_deg', 'dec_deg', f'{name}.ra_deg', f'{name}.dec_deg')}, 180D)" for name in beside
+        f"coalesce({sphere.great_circle('ra_deg', 'dec_deg', f'{name}.ra_deg', f'{name}.dec_deg')}, 180D)"
+        for name in beside
     )
     radius = zones.padded(f"sort_array(array({distances}))[{k - 1}]")
     return add_columns(along_curve, **beside).selectExpr(*points.columns, f"{radius} AS radius_deg")

@@ -9,14 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skytables.operators.counterparts import mutually_closest
-from skytables.plans.scratch import materialize, materialize_with_total
-from skytables.plans.skew import balanced_join
+from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
+from skytables.plans.skew import lookup_join
+from skytables.plans.stages import add_columns
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MAX_PAIRS_IN_LAST_STEP = 1_000_000
 
+# Up to this rank, Spark cuts each group of a ranking window short before the shuffle.
+_MAX_RANK_BEFORE_SHUFFLE = 1000
+
 
 def one_to_one_matches(matches: DataFrame, max_pairs_in_last_step: int = MAX_PAIRS_IN_LAST_STEP) -> DataFrame:
     """Accept matches by ascending ``sep_deg``, ``source_id`` and ``detection_id`` while both members are free.
@@ -30,9 +34,11 @@ def one_to_one_matches(matches: DataFrame, max_pairs_in_last_step: int = MAX_PAI
     while True:
         winners = materialize(mutually_closest(open_pairs))
         accepted.append(winners)
-        free = balanced_join(open_pairs, winners.select("source_id"), ["source_id"], "left_anti")
-        free = balanced_join(free, winners.select("detection_id"), ["detection_id"], "left_anti")
+        free = lookup_join(open_pairs, winners.select("source_id"), ["source_id"], "left_anti")
+        free = lookup_join(materialize_if_large(free), winners.select("detection_id"), ["detection_id"], "left_anti")
         open_pairs, n_open = materialize_with_total(free)
+        if n_open > max_pairs_in_last_step:
+            open_pairs, n_open = _without_hopeless(open_pairs) or (open_pairs, n_open)
         if n_open <= max_pairs_in_last_step:
             break
     if n_open:
@@ -41,6 +47,22 @@ def one_to_one_matches(matches: DataFrame, max_pairs_in_last_step: int = MAX_PAI
     return reduce(DataFrame.unionByName, accepted)
 
 
+def _without_hopeless(pairs: DataFrame) -> tuple[DataFrame, int] | None:
+    """Shrink a crowd that competes for a few partners; None if both sides are still many.
+
+    If only n detections are left, each can lose at most n - 1 sources to the others, so it will get one
+    of its n closest or none. The same holds the other way about.
+    """
+    n_left = pairs.selectExpr("count(DISTINCT source_id)", "count(DISTINCT detection_id)").first()
+    n_few, side = min(zip(n_left, ("source_id", "detection_id")))
+    if n_few > _MAX_RANK_BEFORE_SHUFFLE:
+        return None
+    ranked = add_columns(
+        pairs, rank=f"row_number() OVER (PARTITION BY {side} ORDER BY sep_deg, source_id, detection_id)"
+    )
+    return materialize_with_total(ranked.where(f"rank <= {n_few}").drop("rank"))
+
+
 def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     used_sources: set[int] = set()
     used_detections: set[int] = set()

@@ -18,7 +18,7 @@ from skytables.functions import healpix, sphere
 from skytables.operators.islands import cell_sides, with_island_label
 from skytables.plans.components import connected_components, with_component
 from skytables.plans.scratch import materialize
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import derive, named
 from skytables.plans.tasks import ship_with_tasks
 
@@ -27,7 +27,8 @@ ship_with_tasks(__name__)
 # A ring may move by at most this share of its length, so that small rings keep their shape.
 _TOLERANCE_PER_LENGTH = 0.02
 
-_TRACED_SCHEMA = "island long, ring_id long, n_corners long, left_area double, ra_deg array<double>, dec_deg array<double>"
+_TRACED_SCHEMA = """island long, ring_id long, n_corners long, left_area double,
+                    ra_deg array<double>, dec_deg array<double>"""
 
 
 def footprint_outlines(leaves: DataFrame, order: int, tolerance_cells: float = 0.75) -> DataFrame:
@@ -55,7 +56,7 @@ def footprint_outlines(leaves: DataFrame, order: int, tolerance_cells: float = 0
     # On a sphere every ring has two insides. The outer one is the ring that leaves the most sky outside.
     islands = traced.groupBy("island").agg(*named(outer_ring="min_by(ring_id, left_area)"))
     islands = islands.join(labelled.groupBy("island").agg(*named(island_id="min(cell)")), "island")
-    return balanced_join(traced, islands, ["island"], "left").selectExpr(
+    return lookup_join(traced, islands, ["island"], "left").selectExpr(
         "island_id", "ring_id", "ring_id != outer_ring AS is_hole", "n_corners", "ra_deg", "dec_deg"
     )
 
@@ -79,7 +80,9 @@ def _with_successor(boundary: DataFrame) -> DataFrame:
     following = boundary.selectExpr(
         "island", "from_key AS to_key", "struct(edge, to_ra AS ra, to_dec AS dec) AS next", "cell AS next_cell"
     )
-    options = boundary.join(following, ["island", "to_key"]).groupBy("island", "edge", "from_ra", "from_dec", "to_ra", "to_dec")
+    options = boundary.join(following, ["island", "to_key"]).groupBy(
+        "island", "edge", "from_ra", "from_dec", "to_ra", "to_dec"
+    )
     onward = sphere.bearing("to_ra", "to_dec", "next.ra", "next.dec")
     backward = sphere.bearing("to_ra", "to_dec", "from_ra", "from_dec")
     return options.agg(*named(next="max_by(next, next_cell != cell)")).selectExpr(
@@ -92,7 +95,9 @@ def _with_successor(boundary: DataFrame) -> DataFrame:
     )
 
 
-def _trace_rings(batches: Iterator[pa.RecordBatch], cell_width_rad: float, tolerance_cells: float) -> Iterator[pa.RecordBatch]:
+def _trace_rings(
+    batches: Iterator[pa.RecordBatch], cell_width_rad: float, tolerance_cells: float
+) -> Iterator[pa.RecordBatch]:
     """Put each ring's corners into walking order and keep those that shape it."""
     for batch in batches:
         corners = batch["corners"]
@@ -107,7 +112,9 @@ def _trace_rings(batches: Iterator[pa.RecordBatch], cell_width_rad: float, toler
             outlines.append(walk if stop - start <= 4 else walk[_shaping(vectors[walk], tolerance)])
         traced = batch.drop_columns("corners")
         for name, values in (("ra_deg", ra), ("dec_deg", dec)):
-            traced = traced.append_column(name, pa.array([values[outline] for outline in outlines], pa.list_(pa.float64())))
+            traced = traced.append_column(
+                name, pa.array([values[outline] for outline in outlines], pa.list_(pa.float64()))
+            )
         yield traced
 
 

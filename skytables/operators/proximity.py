@@ -4,7 +4,8 @@ One side is keyed by the box of the zone grid that holds it, the other by every
 touches. So the join is an equi-join, and each pair meets in exactly one box.
 
 In the pairs, the two positions are ``a_ra``, ``a_dec``, ``b_ra`` and ``b_dec``. Other columns keep their
-names, except that those which both sides have get the prefix ``a_`` or ``b_``.
+names, except that those which both sides have get the prefix ``a_`` or ``b_``. Pairs within a fixed radius
+also have the ``box`` of their b row. Grouping by it and by all of b's columns needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from skytables.functions import sphere, zones
 from skytables.operators.index import usable_rows
 from skytables.plans.scratch import materialize_if_large
-from skytables.plans.sizing import broadcast_limit_bytes
-from skytables.plans.skew import balanced_join
-from skytables.plans.stages import add_columns, each_of, named, quoted
+from skytables.plans.sizing import broadcast_limit_bytes, fits_broadcast
+from skytables.plans.skew import balanced_join, lookup_join
+from skytables.plans.stages import add_columns, derive, each_of, named, quoted
 
-# Boxes this many radii high copy a circle to two boxes or fewer on average and add few false candidates.
-_BOX_HEIGHT_IN_RADII = 4
+# Boxes of this height hold few objects even in dense sky, and seldom cut a small circle in two.
+_PREFERRED_BOX_HEIGHT_DEG = 4 * sphere.ARCSEC
 
 # Circles of mixed sizes use every third grid level, since the points are repeated once per level in use.
 _LEVEL_STRIDE = 3
@@ -66,21 +67,37 @@ def sites(catalog: DataFrame, id_col: str = "source_id", carry: Sequence[str] =
 def join_to_sites(catalog: DataFrame, per_site: DataFrame, how: str = "inner") -> DataFrame:
     """Give each catalog row what was found for its site, which ``per_site`` names by ``a_ra`` and ``a_dec``."""
     found = per_site.withColumnsRenamed({"a_ra": "ra_deg", "a_dec": "dec_deg"})
-    return balanced_join(catalog, found, ["ra_deg", "dec_deg"], how)
+    return lookup_join(catalog, found, ["ra_deg", "dec_deg"], how)
 
 
-def pairs_within(a: DataFrame, b: DataFrame, radius_deg: float, same: Sequence[str] = ()) -> DataFrame:
+def pairs_within(
+    a: DataFrame,
+    b: DataFrame,
+    radius_deg: float,
+    same: Sequence[str] = (),
+    distinct_b: bool = False,
+    keep_unmatched_b: bool = False,
+) -> DataFrame:
     """Every pair of usable rows whose great-circle ``sep_deg`` is strictly below the radius.
 
     Pairs must also agree in the columns ``same``. Rows of ``a`` are copied into neighbouring boxes, so
-    pass the smaller catalog first.
+    pass the smaller catalog first. With ``distinct_b``, equal rows of ``b`` count once. With
+    ``keep_unmatched_b``, a row of ``b`` without a partner stays, with nulls for the other columns.
     """
     if not radius_deg > 0:
         raise ValueError(f"the radius must be above 0, got {radius_deg}")
-    level, radius = zones.level_for(_BOX_HEIGHT_IN_RADII * radius_deg), sphere.double(radius_deg)
+    level = zones.level_for(min(max(_PREFERRED_BOX_HEIGHT_DEG, 2 * radius_deg), 16 * radius_deg))
+    radius, keys = sphere.double(radius_deg), ["box", *same]
     a, b = as_sides(usable_rows(a), usable_rows(b), same)
-    candidates = balanced_join(_in_own_box(b, level), _in_touched_boxes(a, radius, level), ["_box", *same])
-    return _closer_than(candidates, radius)
+    a, b = _in_touched_boxes(a, radius, level), _in_own_box(b, level)
+    if not keep_unmatched_b:
+        return _closer_than(balanced_join(b, a, keys, distinct_left=distinct_b), radius)
+    if fits_broadcast(b) and not fits_broadcast(a):
+        # Spark cannot broadcast the side that an outer join keeps, and would shuffle all of the other.
+        a = a.join(b.select(*keys), keys, "left_semi")
+    is_match = f"{_in_bounding_box(radius)} AND {sphere.great_circle()} < {radius}"
+    pairs = balanced_join(b, a, keys, "left", is_match, distinct_left=distinct_b)
+    return pairs.selectExpr("* EXCEPT (_half_width)", f"{sphere.great_circle()} AS sep_deg")
 
 
 def pairs_in_circles(circles: DataFrame, points: DataFrame) -> DataFrame:
@@ -91,7 +108,7 @@ def pairs_in_circles(circles: DataFrame, points: DataFrame) -> DataFrame:
     others use a salted shuffle join. ``circles`` is read more than once and should have narrow rows.
     """
     circles = usable_rows(circles).where("radius_deg > 0D AND NOT isnan(radius_deg)")
-    circles = add_columns(circles, _radius="radius_deg", _level=zones.level_of("radius_deg", _LEVEL_STRIDE))
+    circles = add_columns(circles, _radius="radius_deg", _level=zones.level_of("2D * radius_deg", _LEVEL_STRIDE))
     circles, points = as_sides(circles, usable_rows(points))
     sparse, populous = _levels_by_size(circles)
 
@@ -100,11 +117,11 @@ def pairs_in_circles(circles: DataFrame, points: DataFrame) -> DataFrame:
         boxed_circles = _in_touched_boxes(circles.where(F.col("_level").isin(levels)), "_radius", "_level")
         return boxed_points.drop("_level"), boxed_circles.drop("_level")
 
-    candidates = [balanced_join(*sides(populous), ["_box"])] if populous else []
+    candidates = [balanced_join(*sides(populous), ["box"])] if populous else []
     if sparse or not populous:
         boxed_points, boxed_circles = sides(sparse or [0])
-        candidates.append(boxed_points.join(F.broadcast(boxed_circles), "_box"))
-    return _closer_than(reduce(DataFrame.unionByName, candidates), "_radius").drop("_radius")
+        candidates.append(boxed_points.join(F.broadcast(boxed_circles), "box"))
+    return _closer_than(reduce(DataFrame.unionByName, candidates), "_radius").drop("_radius", "box")
 
 
 def _levels_by_size(circles: DataFrame) -> tuple[list[int], list[int]]:
@@ -121,19 +138,24 @@ def _in_own_box(b: DataFrame, level: int | str) -> DataFrame:
     zoned = add_columns(b, _zone=zones.zone("b_dec", level))
     own_bin = zones.ra_bin("b_ra", zones.bin_count("_zone", level))
     # A key that cannot be null keeps Spark from evaluating it a second time in a null filter.
-    return zoned.selectExpr("* EXCEPT (_zone)", f"coalesce({zones.box_key('_zone', own_bin, level)}, 0L) AS _box")
+    return zoned.selectExpr("* EXCEPT (_zone)", f"coalesce({zones.box_key('_zone', own_bin, level)}, 0L) AS box")
 
 
 def _in_touched_boxes(a: DataFrame, radius: str, level: int | str) -> DataFrame:
     reach = zones.padded(radius)
-    zoned = add_columns(a, _half_width=zones.ra_half_width("a_dec", reach), _zone=zones.zones_touched("a_dec", reach, level))
-    binned = add_columns(zoned, _bin=zones.bins_touched("a_ra", "_half_width", "_zone", level))
-    return binned.selectExpr(
-        "* EXCEPT (_half_width, _zone, _bin)", f"coalesce({zones.box_key('_zone', '_bin', level)}, 0L) AS _box"
+    zoned = add_columns(
+        a, _half_width=zones.ra_half_width("a_dec", reach), _zone=zones.zones_touched("a_dec", reach, level)
     )
+    binned = add_columns(zoned, _bin=zones.bins_touched("a_ra", "_half_width", "_zone", level))
+    return binned.selectExpr("* EXCEPT (_zone, _bin)", f"coalesce({zones.box_key('_zone', '_bin', level)}, 0L) AS box")
+
+
+def _in_bounding_box(radius: str) -> str:
+    """A cheap test that spares most false candidates the trigonometry."""
+    near_in_ra = "least(abs(a_ra - b_ra), 360D - abs(a_ra - b_ra)) <= _half_width"
+    return f"abs(a_dec - b_dec) < {zones.padded(radius)} AND {near_in_ra}"
 
 
 def _closer_than(candidates: DataFrame, radius: str) -> DataFrame:
-    """Apply the exact test, after a cheap one that spares most false candidates the trigonometry."""
-    measured = candidates.selectExpr("* EXCEPT (_box)", f"{sphere.great_circle()} AS sep_deg")
-    return measured.where(f"abs(a_dec - b_dec) < {zones.padded(radius)} AND sep_deg < {radius}")
+    measured = derive(candidates.where(_in_bounding_box(radius)), [], sep_deg=sphere.great_circle())
+    return measured.where(f"sep_deg < {radius}").drop("_half_width")

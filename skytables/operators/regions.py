@@ -13,7 +13,7 @@ from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.operators import coverage
 from skytables.operators.index import degrade_catalog
 from skytables.plans.scratch import materialize, materialize_if_large
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import balanced_join, lookup_join
 from skytables.plans.stages import add_columns, named
 
 # The whole sky has 196,608 cells of this order, which bounds the broadcast of the coarse masks.
@@ -39,8 +39,10 @@ def region_overlaps(regions: DataFrame) -> DataFrame:
     overlaps = materialize(pairs.agg(*named(n_shared="sum(size)")))
     sizes = materialize_if_large(cells.groupBy("region_id").agg(*named(size="sum(size)")))
     for side in ("a", "b"):
-        overlaps = balanced_join(overlaps, sizes.toDF(f"{side}_id", f"{side}_size"), [f"{side}_id"], "left")
-    return overlaps.selectExpr("a_id", "b_id", "n_shared", "n_shared / a_size AS share_of_a", "n_shared / b_size AS share_of_b")
+        overlaps = lookup_join(overlaps, sizes.toDF(f"{side}_id", f"{side}_size"), [f"{side}_id"], "left")
+    return overlaps.selectExpr(
+        "a_id", "b_id", "n_shared", "n_shared / a_size AS share_of_a", "n_shared / b_size AS share_of_b"
+    )
 
 
 def region_source_counts(regions: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -57,9 +59,11 @@ def region_source_counts(regions: DataFrame, indexed: DataFrame) -> DataFrame:
     )
     marks = marks.groupBy("tile", "mark").agg(*named(n_rows="count_if(NOT is_end)", is_end="any(is_end)"))
     running = add_columns(marks, n_before="sum(n_rows) OVER (PARTITION BY tile ORDER BY mark)").where("is_end")
-    counted = balanced_join(ends, running, ["tile", "mark"], "left").groupBy("region_id")
+    counted = lookup_join(ends, running, ["tile", "mark"], "left").groupBy("region_id")
     area = f"sum(sign * (mark - {healpix.first_descendant('tile', healpix.tile_order(INDEX_ORDER), INDEX_ORDER)}))"
-    return counted.agg(*named(area_deg2=f"{area} * {healpix.cell_area_deg2(INDEX_ORDER)}", n_sources="sum(sign * n_before)"))
+    return counted.agg(
+        *named(area_deg2=f"{area} * {healpix.cell_area_deg2(INDEX_ORDER)}", n_sources="sum(sign * n_before)")
+    )
 
 
 def outside_masks(indexed: DataFrame, masks: DataFrame) -> DataFrame:

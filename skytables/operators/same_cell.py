@@ -15,7 +15,7 @@ from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.operators.proximity import as_sides
 from skytables.plans.numbering import with_row_number
 from skytables.plans.scratch import materialize_if_large
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import balanced_join, lookup_join
 from skytables.plans.stages import add_columns, named
 
 # Each metric's formula and the unit of its result. ``flat_angles`` reproduces old results, in which
@@ -43,7 +43,9 @@ def candidate_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
     return balanced_join(a, b, ["pix"])
 
 
-def with_separation(pairs: DataFrame, metric: str = "flat", unit: str | None = None, name: str | None = None) -> DataFrame:
+def with_separation(
+    pairs: DataFrame, metric: str = "flat", unit: str | None = None, name: str | None = None
+) -> DataFrame:
     """Add each pair's distance in ``deg`` or ``rad``, by default as ``sep_<unit>`` in the metric's own unit."""
     formula, own_unit = _metric(metric)
     unit = unit or own_unit
@@ -73,7 +75,9 @@ def match_stats(a: DataFrame, b: DataFrame, radius_deg: float = MATCH_RADIUS_DEG
         .unionByName(a_sites.selectExpr("copies AS n_a"), allowMissingColumns=True)
         .unionByName(b.selectExpr("1L AS n_b"), allowMissingColumns=True)
     )
-    return tallies.agg(*named(**{name: f"coalesce(sum({name}), 0L)" for name in ("n_a", "n_b", "n_candidates", "n_matches")}))
+    return tallies.agg(
+        *named(**{name: f"coalesce(sum({name}), 0L)" for name in ("n_a", "n_b", "n_candidates", "n_matches")})
+    )
 
 
 def match_report(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def match_report(a: DataFrame, b: DataFrame) -> DataFrame:
     """
     pairs = with_separation(candidate_pairs(_sites(a), b.select(*_SOURCE_KEY)), unit="rad")
     per_site = pairs.groupBy("pix", *named(ra_deg="a_ra", dec_deg="a_dec"))
-    listed = balanced_join(a, per_site.agg(*named(_seps="sort_array(collect_list(sep_rad))")), _SOURCE_KEY, "left")
+    listed = lookup_join(a, per_site.agg(*named(_seps="sort_array(collect_list(sep_rad))")), _SOURCE_KEY, "left")
     seps = "coalesce(_seps, array())"
     return listed.selectExpr("* EXCEPT (_seps)", f"bigint(size({seps})) AS n_candidates", f"{seps} AS seps_rad")
 

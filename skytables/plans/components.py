@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skytables.plans.scratch import materialize, materialize_with_total
-from skytables.plans.skew import balanced_join
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named
 from skytables.plans.tasks import ship_with_tasks
 
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def with_component(df: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Add ``component`` for the node in column ``node``. A node without edges is its own component."""
     labels = components.selectExpr(f"node AS {node}", "component AS _component")
-    labelled = balanced_join(df, labels, [node], "left")
+    labelled = lookup_join(df, labels, [node], "left")
     return labelled.selectExpr("* EXCEPT (_component)", f"coalesce(_component, {node}) AS component")
 
 

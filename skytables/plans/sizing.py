@@ -32,3 +32,8 @@ def task_count(df: DataFrame) -> int:
     spark = df.sparkSession
     by_size = min(estimated_bytes(df) // BYTES_PER_TASK, shuffle_partitions(spark))
     return max(spark.sparkContext.defaultParallelism, by_size)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small table to all cores, ahead of a step that does much work per row. A large one is spread already."""
+    return df.repartition(task_count(df)) if fits_broadcast(df) else df

@@ -22,7 +22,13 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: str | None = None,
+    distinct_left: bool = False,
+    split_right: bool = True,
 ) -> DataFrame:
     """Join on ``keys`` and an optional further ``condition``, spreading hot keys over many tasks.
 
@@ -32,20 +38,32 @@ def balanced_join(
     alone would not do: it splits by input bytes, and misses a key whose cost lies in its pairs.
 
     Only an inner join splits the right side, since the other types need a left row to see all its
-    partners at once. The result has each key column once.
+    partners at once. Sampling reads a side once more, so a side that is costly to compute should be
+    materialized first. ``distinct_left`` drops copies among the left rows, within the join's own
+    shuffle if no key is hot. The result has each key column once.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
-    keys, split_right = list(keys), how == "inner"
-    has_small_side = fits_broadcast(right) or fits_broadcast(left)
-    hot = None if has_small_side else _hot_keys(left, right, keys, split_right)
-    if hot is None:
+    keys, is_inner = list(keys), how == "inner"
+    if fits_broadcast(left):
+        return _join(left.distinct() if distinct_left else left, right, keys, how, condition)
+    if fits_broadcast(right):
+        if distinct_left:
+            left = (left.join(right.select(*keys), keys, "left_semi") if is_inner else left).distinct()
         return _join(left, right, keys, how, condition)
-    left = _salted(left, hot, keys, dealt="_left_part", copied="_right_part")
+    hot = _hot_keys(left, right, keys, split_right and is_inner)
+    if hot is None:
+        return _join(left.repartition(*keys).distinct() if distinct_left else left, right, keys, how, condition)
+    left = _salted(left.distinct() if distinct_left else left, hot, keys, dealt="_left_part", copied="_right_part")
     right = _salted(right, hot, keys, dealt="_right_part", copied="_left_part")
     return _join(left, right, [*keys, "_left_part", "_right_part"], how, condition).drop("_left_part", "_right_part")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`balanced_join` with a table that has only a few rows per key, and so is neither sampled nor split."""
+    return balanced_join(rows, table, keys, how, split_right=False)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: str | None) -> DataFrame:
     if condition is None:
         return left.join(right, keys, how)

@@ -68,7 +68,8 @@ FROM {sql.DETECTION_ROWS}, range(2) orders(k) GROUP BY 1, 2"""
 
 def split_complete_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-9 cells of the detections with their quadrant counts, marked by whether they would merge."""
-    return cells.split_complete_cells(cells.quadrant_histogram(_indexed_detections(spark, data_dir), [9])).drop("parent_order")
+    histogram = cells.quadrant_histogram(_indexed_detections(spark, data_dir), [9])
+    return cells.split_complete_cells(histogram).drop("parent_order")
 
 
 SPLIT_COMPLETE_CELLS_SQL = f"""
@@ -105,7 +106,8 @@ def dense_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(cells.dense_cells(_indexed_detections(spark, data_dir), 14, 2), new_folder(spark, "dense-cells"))
 
 
-DENSE_CELLS_SQL = f"SELECT pix // 4 AS cell, count(*) AS n_sources FROM {sql.DETECTION_ROWS} GROUP BY 1 HAVING n_sources > 2"
+DENSE_CELLS_SQL = f"""
+SELECT pix // 4 AS cell, count(*) AS n_sources FROM {sql.DETECTION_ROWS} GROUP BY 1 HAVING n_sources > 2"""
 
 
 def crowded_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,9 @@ FROM {sql.SOURCES} QUALIFY count(DISTINCT pix // 4) OVER (PARTITION BY cell) = 4
 
 
 def _combined_sql(operator: str) -> str:
-    leaves = f" {operator} ".join(f"SELECT pix >> 10 AS cell, 0 AS value FROM {rows}" for rows in (sql.SOURCES, sql.DETECTION_ROWS))
+    leaves = f" {operator} ".join(
+        f"SELECT pix >> 10 AS cell, 0 AS value FROM {rows}" for rows in (sql.SOURCES, sql.DETECTION_ROWS)
+    )
     return f"SELECT cell_order, cell FROM {sql.merged(f'({leaves})', COVERAGE_ORDER)}"
 
 
@@ -129,7 +131,9 @@ FOOTPRINT_UNION_SQL = _combined_sql("UNION")
 
 def footprint_minus_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optical survey's clean coverage: its footprint without the spoiled sky."""
-    return coverage.difference(_covered(inputs.detections(spark, data_dir)), inputs.regions(spark, data_dir).where("is_mask"))
+    return coverage.difference(
+        _covered(inputs.detections(spark, data_dir)), inputs.regions(spark, data_dir).where("is_mask")
+    )
 
 
 def footprint_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +169,8 @@ def normalize_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Each region's cells that lie in no other of its cells, with their ranges of order-15 cells.
 _OUTERMOST = f"""(
     WITH cells AS (
-        SELECT DISTINCT region_id, cell_order, cell, cell << 2 * (15 - cell_order) AS lo, (cell + 1) << 2 * (15 - cell_order) AS hi
+        SELECT DISTINCT region_id, cell_order, cell,
+            cell << 2 * (15 - cell_order) AS lo, (cell + 1) << 2 * (15 - cell_order) AS hi
         FROM {sql.REGIONS})
     SELECT c.* FROM cells c ANTI JOIN cells p
         ON p.region_id = c.region_id AND p.cell_order < c.cell_order AND p.lo <= c.lo AND c.hi <= p.hi)"""

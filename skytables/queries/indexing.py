@@ -84,7 +84,8 @@ def number_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NUMBER_SOURCES_SQL = f"""
-SELECT line_id, pix, row_number() OVER (ORDER BY pix, phi, theta, line_id) - 1 AS source_no FROM {sql.OPTICAL_INDEXED}"""
+SELECT line_id, pix, row_number() OVER (ORDER BY pix, phi, theta, line_id) - 1 AS source_no
+FROM {sql.OPTICAL_INDEXED}"""
 
 
 def select_cell(spark: SparkSession, data_dir: str) -> DataFrame:

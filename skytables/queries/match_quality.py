@@ -56,7 +56,8 @@ SELECT k::INT AS cell_order, count(cell) AS n_shared_cells, coalesce(sum(pairs),
     first(cell ORDER BY pairs DESC, cell) AS worst_cell, coalesce(max(pairs), 0) AS worst_pairs
 FROM range(8, 19) orders(k) LEFT JOIN (
     SELECT k, cell, a.n * b.n AS pairs
-    FROM {_counts_by_order_sql("infrared_sources")} a JOIN {_counts_by_order_sql("optical_detections")} b USING (k, cell)
+    FROM {_counts_by_order_sql("infrared_sources")} a
+    JOIN {_counts_by_order_sql("optical_detections")} b USING (k, cell)
 ) USING (k) GROUP BY k"""
 
 

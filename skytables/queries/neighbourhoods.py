@@ -51,7 +51,8 @@ def angular_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 ANGULAR_PAIR_COUNTS_SQL = f"""
 SELECT from_arcsec, to_arcsec, count(*) FILTER (a_id < b_id) AS n_pairs
 FROM (VALUES (0, 1), (1, 2), (2, 4), (4, 8), (8, 16), (16, 32), (32, 64)) bins(from_arcsec, to_arcsec)
-LEFT JOIN {_self_pairs_sql(sql.SOURCES, "source_id", "(64 / 3600)")} ON sep_arcsec >= from_arcsec AND sep_arcsec < to_arcsec
+LEFT JOIN {_self_pairs_sql(sql.SOURCES, "source_id", "(64 / 3600)")}
+    ON sep_arcsec >= from_arcsec AND sep_arcsec < to_arcsec
 GROUP BY 1, 2"""
 
 
@@ -80,7 +81,8 @@ reached(id, origin) AS (
 labels AS (SELECT id, min(origin) AS label FROM reached GROUP BY id)"""
 
 FRIENDS_OF_FRIENDS_SQL = f"""
-WITH RECURSIVE links AS MATERIALIZED {_self_pairs_sql(sql.DETECTIONS, "detection_id", sql.RADIUS)}, {_SMALLEST_LINKED_ID}
+WITH RECURSIVE links AS MATERIALIZED {_self_pairs_sql(sql.DETECTIONS, "detection_id", sql.RADIUS)},
+{_SMALLEST_LINKED_ID}
 SELECT id AS detection_id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size FROM labels"""
 
 

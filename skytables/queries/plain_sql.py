@@ -10,7 +10,8 @@ FLAT = "sqrt(pow((a.ra_deg - b.ra_deg) * cos(radians((a.dec_deg + b.dec_deg) / 2
 def great_circle(a: str = "a", b: str = "b") -> str:
     """The separation in degrees of two rows."""
     return f"""degrees(2 * asin(sqrt(least(1, pow(sin(radians({a}.dec_deg - {b}.dec_deg) / 2), 2)
-        + cos(radians({a}.dec_deg)) * cos(radians({b}.dec_deg)) * pow(sin(radians({a}.ra_deg - {b}.ra_deg) / 2), 2)))))"""
+        + cos(radians({a}.dec_deg)) * cos(radians({b}.dec_deg))
+        * pow(sin(radians({a}.ra_deg - {b}.ra_deg) / 2), 2)))))"""
 
 
 def closer_than(radius: str, a: str = "a", b: str = "b") -> str:
@@ -32,7 +33,8 @@ def with_cell(
     return f"""(
     SELECT * EXCLUDE (_z, _t, _s, _belt, _a, _b, _face, _x, _y), (_face * {n * n} + {bits})::BIGINT AS {name}
     FROM (SELECT *,
-            CASE WHEN NOT _belt THEN floor(_t)::BIGINT + if(_z > 0, 0, 8) WHEN _a // {n} = _b // {n} THEN _a // {n} % 4 + 4
+            CASE WHEN NOT _belt THEN floor(_t)::BIGINT + if(_z > 0, 0, 8)
+                 WHEN _a // {n} = _b // {n} THEN _a // {n} % 4 + 4
                  WHEN _a < _b THEN _a // {n} ELSE _b // {n} + 8 END AS _face,
             CASE WHEN _belt THEN _b % {n} WHEN _z > 0 THEN {n - 1} - _b ELSE _a END AS _x,
             CASE WHEN _belt THEN {n - 1} - _a % {n} WHEN _z > 0 THEN {n - 1} - _a ELSE _b END AS _y
@@ -60,7 +62,9 @@ def csv_lines(survey: str) -> str:
     ra = {"infrared": 1, "optical": 2}[survey]
     names = ("ra_deg", "dec_deg", "err_deg", "mag")
     numbers = ", ".join(f"{number(f'fields[{field}]')} AS {name}" for field, name in enumerate(names, ra))
-    return f"(SELECT '{survey}' AS survey, *, {numbers} FROM (SELECT *, string_split(raw_line, ',') AS fields FROM {survey}_lines))"
+    return f"""(
+    SELECT '{survey}' AS survey, *, {numbers}
+    FROM (SELECT *, string_split(raw_line, ',') AS fields FROM {survey}_lines))"""
 
 
 def indexed_lines(survey: str) -> str:
@@ -70,7 +74,8 @@ def indexed_lines(survey: str) -> str:
     SELECT *, phi * 180 / pi() AS ra_deg, 90 - theta * 180 / pi() AS dec_deg
     FROM (SELECT '{survey}' AS survey, line_id, {number("fields[2]")} AS phi, {number("fields[3]")} AS theta,
             CASE WHEN regexp_full_match({pix}, '[+-]?[0-9]+') THEN try_cast({pix} AS BIGINT) END AS pix
-          FROM (SELECT line_id, string_split(regexp_replace(raw_line, '[()]', '', 'g'), ',') AS fields FROM {survey}_indexed)
+          FROM (SELECT line_id, string_split(regexp_replace(raw_line, '[()]', '', 'g'), ',') AS fields
+                FROM {survey}_indexed)
           WHERE len(fields) = 3)
     WHERE pix >= 0 AND pix < {12 * 4**15} AND phi BETWEEN 0 AND 2 * pi() AND theta BETWEEN 0 AND pi())"""
 

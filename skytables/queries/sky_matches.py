@@ -64,7 +64,9 @@ def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one catalog of matched, optical-only and infrared-only entries, and return it as read back."""
     published = matching.publish_merged_catalog(*both_catalogs(spark, data_dir), new_folder(spark, "merged")).rows
-    return published.select("source_id", "detection_id", "origin", "ra_deg", "dec_deg", "base_cell", "infrared_mag", "optical_mag")
+    return published.select(
+        "source_id", "detection_id", "origin", "ra_deg", "dec_deg", "base_cell", "infrared_mag", "optical_mag"
+    )
 
 
 MERGED_CATALOG_SQL = f"""

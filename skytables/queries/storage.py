@@ -47,7 +47,8 @@ def write_sky_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("base_cell", "leaf_cell", "pix", "phi", "theta")
 
 
-WRITE_SKY_TREE_SQL = f"SELECT pix >> 30 AS base_cell, pix >> 20 AS leaf_cell, pix, phi, theta FROM {sql.OPTICAL_INDEXED}"
+WRITE_SKY_TREE_SQL = f"""
+SELECT pix >> 30 AS base_cell, pix >> 20 AS leaf_cell, pix, phi, theta FROM {sql.OPTICAL_INDEXED}"""
 
 
 def append_and_compact_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,8 @@ def refresh_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFRESH_MATCHES_SQL = f"""
 SELECT source_id, detection_id,
-    CASE WHEN earlier.sep_deg IS NULL THEN 'added' WHEN later.sep_deg IS NULL THEN 'removed' ELSE 'moved' END AS change_kind,
+    CASE WHEN earlier.sep_deg IS NULL THEN 'added' WHEN later.sep_deg IS NULL THEN 'removed'
+         ELSE 'moved' END AS change_kind,
     later.sep_deg
 FROM {sql.matches()} earlier FULL JOIN (
     SELECT source_id, detection_id, a.ra_deg, a.dec_deg, {sql.great_circle()} AS sep_deg

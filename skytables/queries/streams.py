@@ -18,13 +18,17 @@ N_BATCHES = 3
 
 
 def _arriving_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    detections = inputs.detections(spark, data_dir).select("detection_id", "ra_deg", "dec_deg", "observed_at", "delivered_at")
+    detections = inputs.detections(spark, data_dir).select(
+        "detection_id", "ra_deg", "dec_deg", "observed_at", "delivered_at"
+    )
     return replay(detections, new_folder(spark, "inbox"), ["delivered_at", "detection_id"], N_BATCHES)
 
 
 def stream_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optical CSV lines, indexed as they arrive into a catalog with one folder per base cell."""
-    lines = replay(load(spark, data_dir, "optical_lines"), new_folder(spark, "inbox"), ["file_name", "line_id"], N_BATCHES)
+    lines = replay(
+        load(spark, data_dir, "optical_lines"), new_folder(spark, "inbox"), ["file_name", "line_id"], N_BATCHES
+    )
     catalog = index_arriving_lines(lines, LAYOUTS["optical"], new_folder(spark, "catalog"))
     return catalog.select("line_id", "ra_deg", "dec_deg", "pix", "base_cell")
 

@@ -20,7 +20,9 @@ _BOTH_INDEXED = f"({sql.INFRARED_INDEXED} UNION ALL {sql.OPTICAL_INDEXED})"
 
 
 def _parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack_surveys({name: parse_csv_lines(load(spark, data_dir, f"{name}_lines"), LAYOUTS[name]) for name in SURVEYS})
+    return stack_surveys(
+        {name: parse_csv_lines(load(spark, data_dir, f"{name}_lines"), LAYOUTS[name]) for name in SURVEYS}
+    )
 
 
 def _old_releases(spark: SparkSession, data_dir: str) -> DataFrame:

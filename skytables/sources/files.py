@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
-    """A path below ``folder``, which may be a URI."""
+    """A path below ``folder``, which may be a URI. A name that could lead anywhere else is refused."""
+    if any(name in ("", ".", "..") or "/" in name for name in names):
+        raise ValueError(f"not plain file names: {list(names)}")
     return posixpath.join(folder, *names)
 
 

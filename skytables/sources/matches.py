@@ -44,6 +44,8 @@ def write_match_report(a: DataFrame, b: DataFrame, path: str, mode: str = "error
     blocks = materialize(with_source_id(a.select("pix", "phi", "theta", "ra_deg", "dec_deg"), "block"))
     headings = blocks.selectExpr("block", f"concat('== ', {text.as_tuple('pix', 'phi', 'theta')}) AS heading")
     pairs = candidate_pairs(blocks.drop("phi", "theta"), b.select("pix", "ra_deg", "dec_deg"))
-    lines = headings.unionByName(with_separation(pairs, unit="rad").select("block", "sep_rad"), allowMissingColumns=True)
+    lines = headings.unionByName(
+        with_separation(pairs, unit="rad").select("block", "sep_rad"), allowMissingColumns=True
+    )
     in_order = lines.repartition("block").sortWithinPartitions("block", "sep_rad")
     in_order.selectExpr("coalesce(heading, string(sep_rad))").write.mode(mode).text(path, lineSep=CRLF)

@@ -12,9 +12,11 @@ from skytables.functions import healpix, text
 from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.operators.index import select_cell
 from skytables.plans.stages import add_columns
+from skytables.sources import files
 from skytables.sources.folders import gathered_by_folder, partitioned_writer
 from skytables.sources.indexed_text import parse_indexed_lines
 from skytables.sources.lines import CRLF, good_lines
+from skytables.sources.tables import no_rows
 
 LEAF_FORMATS = ("parquet", "text")
 
@@ -42,7 +44,8 @@ class SkyTree:
     def folder_orders(self) -> dict[str, int]:
         """Each folder column with its order, from the top down."""
         *upper, leaf = self.orders
-        return {("base_cell" if level == 0 else f"cell_{order}"): order for level, order in enumerate(upper)} | {"leaf_cell": leaf}
+        branches = {f"cell_{order}" if level else "base_cell": order for level, order in enumerate(upper)}
+        return {**branches, "leaf_cell": leaf}
 
     def with_folders(self, indexed: DataFrame) -> DataFrame:
         """Add the folder columns."""
@@ -63,7 +66,9 @@ class SkyTree:
         """All rows, with the folders they were found in. A Parquet tree without rows needs their ``schema``."""
         folders = ", ".join(f"{name} long" for name in self.folder_orders)
         if self.leaf_format == "text":
-            lines = spark.read.schema(f"raw_line string, {folders}").text(path)
+            columns = f"raw_line string, {folders}"
+            has_leaves = bool(files.names_in(spark, path, "*=*"))
+            lines = spark.read.schema(columns).text(path) if has_leaves else no_rows(spark, columns)
             return good_lines(parse_indexed_lines(lines, order=self.index_order))
         return (spark.read.schema(f"{schema}, {folders}") if schema else spark.read).parquet(path)
 
@@ -72,7 +77,9 @@ class SkyTree:
         inside = select_cell(rows, cell, order, self.index_order)
         width = 4 ** (self.index_order - order)
         leaf_width = 4 ** (self.index_order - self.orders[-1])
-        return inside.where(F.col("leaf_cell").between(cell * width // leaf_width, ((cell + 1) * width - 1) // leaf_width))
+        return inside.where(
+            F.col("leaf_cell").between(cell * width // leaf_width, ((cell + 1) * width - 1) // leaf_width)
+        )
 
     def near_cells(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
         """The rows of the leaves that overlap a cell set. No other leaf is opened."""

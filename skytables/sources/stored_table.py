@@ -11,12 +11,13 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from skytables.plans.stages import named
 from skytables.sources import files
 from skytables.sources.folders import data_files, folder_writer
+from skytables.sources.tables import no_rows
 
 Folder = tuple[int, ...]
 
@@ -48,14 +49,17 @@ class StoredTable:
         if self.is_created():
             raise FileExistsError(f"there is already a table at {self.path}")
         self._writer(rows).parquet(self.rows_path, mode="overwrite")
-        files.write_json(self.spark, files.join(self.path, "created.json"), {"folder_columns": list(self.folder_columns)})
+        files.write_json(
+            self.spark, files.join(self.path, "created.json"), {"folder_columns": list(self.folder_columns)}
+        )
 
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """All rows, or those of some folders, in which case no other folder is even listed."""
         wanted = [self.rows_path] if folders is None else [self._folder_path(folder) for folder in folders]
         present = [path for path in wanted if files.exists(self.spark, path)]
-        reader = self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.rows_path).parquet(*present) if present else reader.parquet()
+        if not present:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.rows_path).parquet(*present)
 
     def folders_of(self, rows: DataFrame) -> list[Folder]:
         """The folders that the given rows belong in."""
@@ -66,7 +70,8 @@ class StoredTable:
         # Hadoop's committer publishes everything under the attempt's temporary folder. With an attempt
         # number of its own, this write cannot publish the finished tasks of one that was stopped.
         attempt = 1 + secrets.randbelow(2**30)
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.rows_path, mode="append")
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.rows_path, mode="append")
 
     def not_stored(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[Folder]]:
         """The different rows whose ``key`` is not in the table, and the folders that all the rows belong in.
@@ -80,7 +85,7 @@ class StoredTable:
         folders = [tuple(span)[:-2] for span in spans]
         stored = self.read(folders)
         in_range = stored[key[0]].between(min(span.low for span in spans), max(span.high for span in spans))
-        return rows.distinct().join(stored.where(in_range).select(*key), list(key), "left_anti"), folders
+        return rows.dropDuplicates(list(key)).join(stored.where(in_range).select(*key), list(key), "left_anti"), folders
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows that are :meth:`not_stored`, so that loading a batch again doubles nothing."""
@@ -100,8 +105,10 @@ class StoredTable:
         if not folders:
             return
         change = change or uuid.uuid4().hex
-        plan = {"folders": folders, "staged": f"{change}-{uuid.uuid4().hex[:8]}"}
-        rows.write.parquet(self._change_path(plan["staged"]))
+        staged, seen = f"{change}-{uuid.uuid4().hex[:8]}", Observation()
+        filled = named(folders=f"collect_set(struct({', '.join(self.folder_columns)}))")
+        rows.observe(seen, *filled).write.parquet(self._change_path(staged))
+        plan = {"staged": staged, "emptied": sorted(set(folders) - set(map(tuple, seen.get["folders"])))}
         files.write_json(self.spark, self._change_path(f"{change}.ready"), plan)
         self._publish(change, plan)
         file_system, own_staged_rows = files.locate(self.spark, self._change_path(plan["staged"]))
@@ -113,9 +120,11 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a change that was stopped halfway. Every job that replaces folders calls this first."""
-        markers = set(files.names_in(self.spark, self._change_path("")))
+        markers = set(files.names_in(self.spark, files.join(self.path, "changes")))
         for change in (marker.removesuffix(".ready") for marker in markers if marker.endswith(".ready")):
-            if f"{change}.done" not in markers and (plan := files.read_json(self.spark, self._change_path(f"{change}.ready"))):
+            if f"{change}.done" not in markers and (
+                plan := files.read_json(self.spark, self._change_path(f"{change}.ready"))
+            ):
                 self._publish(change, plan)
 
     def count_files(self) -> int:
@@ -135,7 +144,7 @@ class StoredTable:
     def _publish(self, change: str, plan: dict) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._change_path(plan["staged"]))
         self.overwrite_folders(staged)
-        for emptied in set(map(tuple, plan["folders"])) - set(self.folders_of(staged)):
+        for emptied in plan["emptied"]:
             staged.drop(*self.folder_columns).limit(0).write.parquet(self._folder_path(emptied), mode="overwrite")
         files.write_json(self.spark, self._change_path(f"{change}.done"), {})
 

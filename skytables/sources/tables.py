@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skytables.sources import files
 
@@ -30,6 +31,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that a join with it shuffles nothing."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def write_table(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Save rows as Parquet and return them as read back."""
     rows.write.parquet(path, mode=mode)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from skytables.plans.sizing import estimated_bytes
+from skytables.plans.sizing import BYTES_PER_TASK, estimated_bytes
 from skytables.sources import files
 from skytables.sources.lines import lines_from
 
-_BYTES_PER_REPLAYED_FILE = 32 * 1024**2
+_SMALLEST_FILE_BYTES = 2 * 1024**2
 
 
 def arriving_files(
@@ -34,7 +34,9 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def replay(table: DataFrame, inbox: str, arrival_order: list[str], n_batches: int) -> DataFrame:
     """Copy all rows of a table into a new folder, and stream them from there in ``n_batches`` batches."""
     spark = table.sparkSession
-    files_per_batch = 1 + estimated_bytes(table) // (n_batches * _BYTES_PER_REPLAYED_FILE)
+    batch_bytes = estimated_bytes(table) // n_batches
+    for_all_cores = min(spark.sparkContext.defaultParallelism, 1 + batch_bytes // _SMALLEST_FILE_BYTES)
+    files_per_batch = max(for_all_cores, batch_bytes // BYTES_PER_TASK)
     table.repartitionByRange(n_batches * files_per_batch, *arrival_order).write.parquet(inbox)
     # A file stream takes the oldest files first, and the files' names are in arrival order.
     now_millis = int(time.time() * 1000)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skytables.functions import dates
-from skytables.operators.index import usable_rows
+from skytables.operators.proximity import positions
 from skytables.sources import files
 from skytables.sources.stored_table import StoredTable
 from skytables.streaming.arrivals import triggered
@@ -28,7 +28,7 @@ class DetectionStreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of usable detections. After a stop the batch comes again, which must do no harm."""
+        """Take in the ids, usable positions and times of a batch. It may come again after a stop."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -36,7 +36,8 @@ class DetectionStreamJob(ABC):
 
     def start(self, detections: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream at an interval such as ``"1 minute"``, or else until the job has caught up."""
-        writer = usable_rows(detections).writeStream.foreachBatch(self.process)
+        arrivals = positions(detections, "detection_id", "observed_at", "delivered_at")
+        writer = arrivals.writeStream.foreachBatch(self.process)
         return triggered(writer, files.join(self.output, "checkpoint"), every).start()
 
     def run(self, detections: DataFrame, every: str | None = None) -> DataFrame:

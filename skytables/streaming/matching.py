@@ -8,7 +8,7 @@ from skytables.functions import dates
 from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.operators.counterparts import label_detections
 from skytables.operators.proximity import pairs_within, sites
-from skytables.plans.scratch import materialize
+from skytables.plans.scratch import materialize, materialize_if_large
 from skytables.plans.stages import add_columns
 from skytables.streaming.base import DetectionStreamJob, month_of
 
@@ -20,13 +20,19 @@ class DetectionLabeller(DetectionStreamJob):
         super().__init__(sources.sparkSession, output)
         self._sites, self._radius_deg = sites(sources), radius_deg
         self.labelled = self.table(
-            "labelled", "detection_id long, source_id long, sep_deg double, delivered_month int", "delivered_month", ["detection_id"]
+            "labelled",
+            "detection_id long, source_id long, sep_deg double, delivered_month int",
+            "delivered_month",
+            ["detection_id"],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.selectExpr("detection_id", "ra_deg", "dec_deg", f"{month_of('delivered_at')} AS delivered_month")
+        arrived = batch.selectExpr(
+            "detection_id", "ra_deg", "dec_deg", f"{month_of('delivered_at')} AS delivered_month"
+        )
         unseen, _ = self.labelled.not_stored(arrived, ["detection_id"])
-        self.labelled.append(label_detections(self._sites, unseen, self._radius_deg).drop("ra_deg", "dec_deg"))
+        labelled = label_detections(self._sites, materialize_if_large(unseen), self._radius_deg, "delivered_month")
+        self.labelled.append(labelled.drop("ra_deg", "dec_deg"))
 
     def result(self) -> DataFrame:
         return self.labelled.read().drop("delivered_month")
@@ -47,7 +53,10 @@ class RepeatPairFinder(DetectionStreamJob):
             raise ValueError(f"the gap must be above 0 and at most a week, got {max_gap_seconds} seconds")
         self._radius_deg, self._gap_micros = radius_deg, max_gap_seconds * dates.MICROS_PER_SECOND
         self.history = self.table(
-            "history", "id long, ra_deg double, dec_deg double, observed_at timestamp, month int", "month", ["observed_at"]
+            "history",
+            "id long, ra_deg double, dec_deg double, observed_at timestamp, month int",
+            "month",
+            ["observed_at"],
         )
         self.pairs = self.table("pairs", "a_id long, b_id long, sep_deg double, month int", "month", ["a_id"])
 
@@ -60,9 +69,11 @@ class RepeatPairFinder(DetectionStreamJob):
         # With slots twice as long as the gap, the times within reach of a detection fall into two of them.
         slot_micros = 2 * self._gap_micros
         reach = [f"timestamp_micros(unix_micros(observed_at) {sign} {self._gap_micros})" for sign in "-+"]
-        months = self.history.folders_of(arrived.selectExpr(f"explode(array({', '.join(map(month_of, reach))})) AS month"))
+        months = self.history.folders_of(
+            arrived.selectExpr(f"explode(array({', '.join(map(month_of, reach))})) AS month")
+        )
         slots = ", ".join(dates.period_number(end, slot_micros) for end in reach)
-        seekers = add_columns(arrived.distinct(), slot=f"explode(array({slots}))")
+        seekers = add_columns(materialize_if_large(arrived.distinct()), slot=f"explode(array({slots}))")
         known = add_columns(self.history.read(months), slot=dates.period_number("observed_at", slot_micros))
         close = pairs_within(seekers, known, self._radius_deg, same=["slot"]).where(
             f"a_id != b_id AND abs(unix_micros(a_observed_at) - unix_micros(b_observed_at)) <= {self._gap_micros}"

@@ -13,6 +13,7 @@ from skytables.operators.counterparts import label_detections
 from skytables.operators.footprint import merge_leaves
 from skytables.operators.index import degrade_catalog, with_pixel
 from skytables.operators.proximity import sites
+from skytables.plans.scratch import materialize_if_large
 from skytables.plans.stages import add_columns, named
 from skytables.sources.stored_table import StoredTable
 from skytables.streaming.base import DetectionStreamJob, month_of
@@ -77,7 +78,9 @@ class DailyCellCounter(RunningTotals):
 
     def as_totals(self, entries: DataFrame) -> DataFrame:
         month = dates.month_number("observed_on")
-        return entries.selectExpr("observed_on", "cell", "1L AS n_detections", "bigint(is_late) AS n_late", f"{month} AS observed_month")
+        return entries.selectExpr(
+            "observed_on", "cell", "1L AS n_detections", "bigint(is_late) AS n_late", f"{month} AS observed_month"
+        )
 
     def combine(self, totals: DataFrame) -> DataFrame:
         days = totals.groupBy("observed_month", "observed_on", "cell")
@@ -91,7 +94,12 @@ class NewSourceAlerter(RunningTotals):
     """Tallies per ``pix`` the detections that no known source explains. Enough of them make an alert."""
 
     def __init__(
-        self, sources: DataFrame, output: str, radius_deg: float = ARCSEC, min_detections: int = 2, folder_order: int = 0
+        self,
+        sources: DataFrame,
+        output: str,
+        radius_deg: float = ARCSEC,
+        min_detections: int = 2,
+        folder_order: int = 0,
     ) -> None:
         super().__init__(sources.sparkSession, output, "pix long, observed_at timestamp")
         self._sites, self._radius_deg = sites(sources), radius_deg
@@ -100,17 +108,22 @@ class NewSourceAlerter(RunningTotals):
         self.totals = self.table("unexplained", schema, "base_cell", ["pix"])
 
     def entries(self, detections: DataFrame) -> DataFrame:
-        narrow = detections.select("detection_id", "delivered_month", "observed_at", "ra_deg", "dec_deg")
-        unexplained = label_detections(self._sites, narrow, self._radius_deg).where("source_id IS NULL")
+        detections = materialize_if_large(detections)
+        labelled = label_detections(self._sites, detections, self._radius_deg, "delivered_month", "observed_at")
+        unexplained = labelled.where("source_id IS NULL")
         return with_pixel(unexplained).select("detection_id", "delivered_month", "pix", "observed_at")
 
     def as_totals(self, entries: DataFrame) -> DataFrame:
-        tallies = entries.selectExpr("pix", "1L AS n_detections", "observed_at AS first_seen", "observed_at AS last_seen")
+        tallies = entries.selectExpr(
+            "pix", "1L AS n_detections", "observed_at AS first_seen", "observed_at AS last_seen"
+        )
         return degrade_catalog(tallies, self._folder_order, name="base_cell")
 
     def combine(self, totals: DataFrame) -> DataFrame:
         cells = totals.groupBy("base_cell", "pix")
-        return cells.agg(*named(n_detections="sum(n_detections)", first_seen="min(first_seen)", last_seen="max(last_seen)"))
+        return cells.agg(
+            *named(n_detections="sum(n_detections)", first_seen="min(first_seen)", last_seen="max(last_seen)")
+        )
 
     def result(self) -> DataFrame:
         return self.totals.read().where(f"n_detections >= {self._min_detections}").drop("base_cell")
@@ -132,13 +145,18 @@ class FootprintTracker(DetectionStreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earliest = named(covered_at="min(covered_at)")
-        cells = with_pixel(batch, self._leaf_order, "cell").withColumnRenamed("delivered_at", "covered_at").groupBy("cell")
+        timed = batch.withColumnRenamed("delivered_at", "covered_at")
+        cells = with_pixel(timed, self._leaf_order, "cell").groupBy("cell")
         seen = add_columns(cells.agg(*earliest), base_cell=ancestor("cell", self._leaf_order, 0))
         base_cells = self.leaves.folders_of(seen)
         known = self.leaves.read(base_cells)
-        self.leaves.append(seen.join(known, (seen.cell == known.cell) & (known.covered_at <= seen.covered_at), "left_anti"))
+        self.leaves.append(
+            seen.join(known, (seen.cell == known.cell) & (known.covered_at <= seen.covered_at), "left_anti")
+        )
         leaves = self.leaves.read(base_cells).groupBy("base_cell", "cell").agg(*earliest)
-        self.footprint.overwrite_folders(merge_leaves(leaves, self._leaf_order, by=["base_cell"], covered_at="max(covered_at)"))
+        self.footprint.overwrite_folders(
+            merge_leaves(leaves, self._leaf_order, by=["base_cell"], covered_at="max(covered_at)")
+        )
 
     def result(self) -> DataFrame:
         return self.footprint.read().drop("base_cell")

@@ -16,7 +16,15 @@ BELT_EDGE_DEG = math.degrees(math.asin(2 / 3))
 # Both poles, ra 0, the corners where three and where four base cells meet, a polar seam and an ordinary place.
 AWKWARD_PLACES = [(0, 90), (0, -90), (0, 10), (0, 75), (90, BELT_EDGE_DEG), (45, 0), (180, -60), (123.4, 23.4)]
 
-UNUSABLE_POSITIONS = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.nan), (-0.1, 0.0), (360.1, 0.0), (5.0, -9999.0)]
+UNUSABLE_POSITIONS = [
+    (None, 1.0),
+    (1.0, None),
+    (math.nan, 1.0),
+    (1.0, math.nan),
+    (-0.1, 0.0),
+    (360.1, 0.0),
+    (5.0, -9999.0),
+]
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

@@ -47,7 +47,8 @@ def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, (tuple, list)) and isinstance(expected, (tuple, list)):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 

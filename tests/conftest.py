@@ -11,7 +11,11 @@ from skytables.plans.skew import ROWS_PER_PART_SETTING
 from skytables.session import build_session
 
 # These make tiny tables take the paths meant for huge ones: no broadcasts, salted joins and dual-tree walks.
-LARGE_DATA_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_PART_SETTING: "5", CROWD_SIZE_SETTING: "3"}
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    ROWS_PER_PART_SETTING: "5",
+    CROWD_SIZE_SETTING: "3",
+}
 
 
 @pytest.fixture(scope="session")

@@ -42,7 +42,9 @@ def folders(path):
 def test_indexing_sets_bad_lines_aside_and_a_rerun_replaces_only_its_own_output(spark, run, tmp_path):
     out = tmp_path / "out"
     first = write(tmp_path / "first.csv", "dec,ra", "1,2", "3,4")
-    assert run("index-csv", first, out, "--ra-field", 2, "--dec-field", 1) == {"lines": {"infrared": {"n_good": 2, "n_bad": 1}}}
+    assert run("index-csv", first, out, "--ra-field", 2, "--dec-field", 1) == {
+        "lines": {"infrared": {"n_good": 2, "n_bad": 1}}
+    }
     assert rows_of(spark.read.parquet(f"{out}/rejected/infrared")) == [("first.csv", "dec,ra\r", "not_a_number")]
 
     run("index-csv", first, out, "--strict", status=1)
@@ -134,10 +136,14 @@ def test_footprint_jobs_save_every_row_once(spark, run, indexed_file, tmp_path):
     out = tmp_path / "out"
     run("footprint-levels", indexed_file, out)
     assert folders(out / "levels") == ["cell_order=13", "cell_order=14"]
-    assert sorted(rows_of(spark.read.parquet(f"{out}/levels/cell_order=13"), "quadrant")) == [(0,), (1,), (2,), (3,), (3,)]
+    promoted = spark.read.parquet(f"{out}/levels/cell_order=13")
+    assert sorted(rows_of(promoted, "quadrant")) == [(0,), (1,), (2,), (3,), (3,)]
 
     levels = run("coarse-footprint", indexed_file, out, "--leaf-order", 14)["levels"]
-    assert levels == [{"cell_order": 13, "n_cells": 1, "n_sources": 5}, {"cell_order": 14, "n_cells": 2, "n_sources": 2}]
+    assert levels == [
+        {"cell_order": 13, "n_cells": 1, "n_sources": 5},
+        {"cell_order": 14, "n_cells": 2, "n_sources": 2},
+    ]
     assert len(set(rows_of(spark.read.parquet(f"{out}/members"), "source_id"))) == len(PIXELS)
 
 

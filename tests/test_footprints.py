@@ -70,7 +70,9 @@ def test_merging_goes_on_across_tiles(spark, monkeypatch, levels_per_tile, min_o
     assert all(n == last - first + 1 and last + 1 not in leaves for first, last, n in ranges)
 
 
-@pytest.mark.parametrize(("orders", "around"), [([10, 12, 13, 13, 14, 14, 15, 15], 4**15), ([1, 3, 3, 4, 4, 5, 6], 5 * 4**15)])
+@pytest.mark.parametrize(
+    ("orders", "around"), [([10, 12, 13, 13, 14, 14, 15, 15], 4**15), ([1, 3, 3, 4, 4, 5, 6], 5 * 4**15)]
+)
 def test_union_intersection_and_difference(spark, orders, around):
     a, b = random_cells(2, orders, 12, around), random_cells(3, orders[1:], 25, around)
     a_leaves, b_leaves = brute.leaves_of(a, max(orders)), brute.leaves_of(b, max(orders))
@@ -92,7 +94,9 @@ def test_regions(spark, either_plan):
     listed = {region_id: random_cells(region_id, [12, 13, 14, 14, 15, 15], 9, 4**15) for region_id in range(6)}
     listed[6] = listed[0]
     leaves = {region_id: brute.leaves_of(rows, 15) for region_id, rows in listed.items()}
-    table = brute.table(spark, f"region_id long, {CELL_SET}", [(key, *cell) for key, rows in listed.items() for cell in rows])
+    table = brute.table(
+        spark, f"region_id long, {CELL_SET}", [(key, *cell) for key, rows in listed.items() for cell in rows]
+    )
     pixels = np.random.default_rng(4).integers(4**15 - 200, 4**15 + 200, 500).tolist()
 
     normal = coverage.normalize(table, ["region_id"])
@@ -104,7 +108,9 @@ def test_regions(spark, either_plan):
     assert_same_rows(rows_of(regions.region_overlaps(table)), overlaps)
 
     area = 10800 / (math.pi * 4**15)
-    counts = [(region_id, len(inside) * area, sum(pix in inside for pix in pixels)) for region_id, inside in leaves.items()]
+    counts = [
+        (region_id, len(inside) * area, sum(pix in inside for pix in pixels)) for region_id, inside in leaves.items()
+    ]
     assert_same_rows(rows_of(regions.region_source_counts(table, brute.table(spark, "pix long", zip(pixels)))), counts)
 
 
@@ -112,7 +118,9 @@ def test_masks_of_every_order(spark, either_plan):
     masks = [(order, (order % 12) * 4**order + (4**order - 1 if order > 11 else 0)) for order in range(16)]
     ends = [end << 2 * (15 - order) for order, cell in masks for end in (cell, cell + 1)]
     pixels = [end + step for end in ends for step in (-1, 0, 0) if end + step >= 0]
-    kept = regions.outside_masks(brute.table(spark, "pix long", zip(pixels)), brute.table(spark, CELL_SET, masks + masks))
+    kept = regions.outside_masks(
+        brute.table(spark, "pix long", zip(pixels)), brute.table(spark, CELL_SET, masks + masks)
+    )
     expected = [(pix,) for pix in pixels if not any(pix >> 2 * (15 - order) == cell for order, cell in masks)]
     assert sorted(rows_of(kept)) == sorted(expected)
 

@@ -29,6 +29,15 @@ KNOWN_CELLS = [
     (360.0, 0.001, 5100273664),
 ]
 
+# phi, theta and the order-4 cell, as the standard HEALPix library computes it.
+KNOWN_ANGLES = [
+    (0.3601450701050618, 1.5874289965420452, 1125),
+    (0.18082391104499088, 1.58617386963976, 1123),
+    (0.47050725285909084, 1.5789050249842687, 1114),
+    (0.32655967199906594, 1.579745990452854, 1125),
+    (6.071633457316581, 1.5865394497965875, 1171),
+]
+
 
 @st.composite
 def any_cell(draw):
@@ -41,6 +50,11 @@ def test_known_positions_get_their_cells(spark):
     assert rows_of(index.with_pixel(rows), "pix") == rows_of(rows, "known")
 
 
+def test_angles_with_known_cells_pass_the_audit(spark):
+    rows = brute.table(spark, "phi double, theta double, pix long", [*KNOWN_ANGLES, (*KNOWN_ANGLES[0][:2], 7)])
+    assert rows_of(index.misindexed_rows(rows, from_order=4), "pix", "true_pix") == [(7, 1125)]
+
+
 @pytest.mark.parametrize("order", [0, 1, 2, 5, 15, 17, 29])
 def test_points_inside_a_cell_get_that_cell(spark, order):
     random = np.random.default_rng(order)
@@ -79,16 +93,17 @@ def test_radius_and_declination_bounds_hold(order_and_cell):
     order, cell = order_and_cell
     corners = brute.corners(order, cell)
     assert brute.separations(brute.centres(order, [cell]), corners).max() <= healpix.cell_radius_deg(order)
-    assert healpix.declination_range(cell, order) == pytest.approx((corners[:, 1].min(), corners[:, 1].max()), abs=1e-10)
+    assert healpix.declination_range(cell, order) == pytest.approx(
+        (corners[:, 1].min(), corners[:, 1].max()), abs=1e-10
+    )
 
 
 @pytest.mark.parametrize("order", [0, 1, 4, 10, 20])
-def test_radius_bound_holds_for_the_most_stretched_cell(order):
-    top_of_belt = 5 * 4**order - 1
-    reach = brute.separations(brute.centres(order, [top_of_belt]), brute.corners(order, top_of_belt)).max()
-    west_corner_of_cap = 2 * (4**order - 1) // 3
-    farther = brute.separations(brute.centres(order, [west_corner_of_cap]), brute.corners(order, west_corner_of_cap)).max()
-    assert max(reach, farther) <= healpix.cell_radius_deg(order)
+def test_radius_bound_holds_for_the_most_stretched_cells(order):
+    top_of_belt, west_corner_of_cap = 5 * 4**order - 1, 2 * (4**order - 1) // 3
+    for cell in (top_of_belt, west_corner_of_cap):
+        reach = brute.separations(brute.centres(order, [cell]), brute.corners(order, cell)).max()
+        assert reach <= healpix.cell_radius_deg(order)
 
 
 def test_unusable_rows_stay_without_angles_or_cell(spark):
@@ -101,13 +116,17 @@ def test_unusable_rows_stay_without_angles_or_cell(spark):
 
 def test_ancestors_and_quadrants(spark):
     row = brute.table(spark, "pix long", [(4988168485,)])
-    assert rows_of(index.with_ancestors(row, (0, 1, 2, 5)), "ancestors", "cell_path") == [([4, 18, 74, 4757], "4/18/74/4757")]
+    assert rows_of(index.with_ancestors(row, (0, 1, 2, 5)), "ancestors", "cell_path") == [
+        ([4, 18, 74, 4757], "4/18/74/4757")
+    ]
     assert rows_of(index.with_parent_quadrant(row, 1), "parent", "quadrant") == [(18, 2)]
 
 
 @pytest.mark.parametrize(("cell", "order"), [(0, 0), (4, 0), (15, 2), (128, 2), (77, 2)])
 def test_select_cell_with_and_without_a_stored_index(spark, cell, order):
-    points = brute.catalog(spark, "id", np.vstack([brute.all_sky(np.random.default_rng(3), 3000), brute.AWKWARD_PLACES]))
+    points = brute.catalog(
+        spark, "id", np.vstack([brute.all_sky(np.random.default_rng(3), 3000), brute.AWKWARD_PLACES])
+    )
     indexed = index.with_pixel(points)
     expected = sorted(row for row in rows_of(indexed, "id", "pix") if row[1] >> 2 * (15 - order) == cell)
     assert expected
@@ -117,7 +136,11 @@ def test_select_cell_with_and_without_a_stored_index(spark, cell, order):
 
 def test_orders_are_checked(spark):
     row = brute.table(spark, "pix long", [(1,)])
-    for wrong in (lambda: index.degrade_catalog(row, 16), lambda: index.with_parent_quadrant(row, 15), lambda: index.select_cell(row, 12, 0)):
+    for wrong in (
+        lambda: index.degrade_catalog(row, 16),
+        lambda: index.with_parent_quadrant(row, 15),
+        lambda: index.select_cell(row, 12, 0),
+    ):
         with pytest.raises(ValueError):
             wrong()
 
@@ -125,4 +148,6 @@ def test_orders_are_checked(spark):
 def test_every_good_line_gets_its_own_id(spark, data_dir):
     rows = rows_of(indexing.with_source_id(spark, data_dir), "source_id", "line_id", "pix", "phi", "theta")
     assert len({row[0] for row in rows}) == len(rows)
-    assert_same_rows([row[1:] for row in rows], sql_rows(data_dir, f"SELECT line_id, pix, phi, theta FROM {sql.INFRARED_INDEXED}"))
+    assert_same_rows(
+        [row[1:] for row in rows], sql_rows(data_dir, f"SELECT line_id, pix, phi, theta FROM {sql.INFRARED_INDEXED}")
+    )

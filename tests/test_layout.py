@@ -25,7 +25,9 @@ def test_margins_reach_every_touching_tile_once(spark, tile_order, margin_order)
 
 def test_tile_margins_query(spark, data_dir):
     sources = sql_rows(data_dir, f"SELECT source_id, pix >> 10 FROM {sql.SOURCES}")
-    around = [(1e-4 * math.cos(step * math.pi / 8 + 0.1), 1e-4 * math.sin(step * math.pi / 8 + 0.1)) for step in range(16)]
+    around = [
+        (1e-4 * math.cos(step * math.pi / 8 + 0.1), 1e-4 * math.sin(step * math.pi / 8 + 0.1)) for step in range(16)
+    ]
     probes = []
     for source_id, cell in sources:
         for ra, dec in brute.corners(10, cell).tolist():
@@ -78,7 +80,9 @@ def test_a_sample_depends_on_the_seed_alone(spark):
 
 def test_sample_query(spark, data_dir):
     drawn = set(rows_of(indexing.sample_sources(spark, data_dir)))
-    assert len(drawn) == 10 and drawn <= set(sql_rows(data_dir, f"SELECT source_id, ra_deg, dec_deg, pix FROM {sql.SOURCES}"))
+    assert len(drawn) == 10 and drawn <= set(
+        sql_rows(data_dir, f"SELECT source_id, ra_deg, dec_deg, pix FROM {sql.SOURCES}")
+    )
 
 
 def test_thinning_keeps_a_rows_own_nulls(spark):
@@ -91,7 +95,8 @@ def test_estimated_cell_counts_are_close(spark, larger_data_dir):
     exact = sql_rows(
         larger_data_dir,
         f"""SELECT k, area, count(DISTINCT pix >> 2 * (15 - k))
-            FROM {sql.DETECTION_ROWS}, unnest([5, 10, 15]) orders(k), unnest([pix >> 30, -1]) areas(area) GROUP BY 1, 2""",
+            FROM {sql.DETECTION_ROWS}, unnest([5, 10, 15]) orders(k), unnest([pix >> 30, -1]) areas(area)
+            GROUP BY 1, 2""",
     )
     estimates = sorted(rows_of(density.approx_occupied_cells(spark, larger_data_dir)))
     assert [row[:2] for row in estimates] == [row[:2] for row in sorted(exact)]
@@ -100,10 +105,16 @@ def test_estimated_cell_counts_are_close(spark, larger_data_dir):
 
 def test_estimated_percentiles_are_close(spark, larger_data_dir):
     per_area = defaultdict(list)
-    for base_cell, sep_arcsec in sorted(sql_rows(larger_data_dir, f"SELECT s.pix >> 30, sep_deg * 3600 FROM {sql.matches('(2 / 3600)')}")):
+    for base_cell, sep_arcsec in sorted(
+        sql_rows(larger_data_dir, f"SELECT s.pix >> 30, sep_deg * 3600 FROM {sql.matches('(2 / 3600)')}")
+    ):
         per_area[base_cell].append(sep_arcsec)
     rows = sorted(rows_of(match_quality.approx_separation_quantiles(spark, larger_data_dir)))
-    assert [row[:3] for row in rows] == [(area, pct, len(seps)) for area, seps in per_area.items() for pct in (50, 90, 99)]
+    assert [row[:3] for row in rows] == [
+        (area, pct, len(seps)) for area, seps in per_area.items() for pct in (50, 90, 99)
+    ]
     for base_cell, pct, n_pairs, estimate in rows:
-        low, high = max(1, math.floor((pct - 0.5) * n_pairs / 100)), min(n_pairs, math.ceil((pct + 0.5) * n_pairs / 100) + 1)
+        low, high = max(1, math.floor((pct - 0.5) * n_pairs / 100)), min(
+            n_pairs, math.ceil((pct + 0.5) * n_pairs / 100) + 1
+        )
         assert per_area[base_cell][low - 1] - 1e-7 <= estimate <= per_area[base_cell][high - 1] + 1e-7

@@ -31,8 +31,12 @@ def greedy(matches):
 
 @pytest.mark.parametrize("radius_deg", [1e-8, MATCH_RADIUS_DEG, 0.7, 50.0, 181.0])
 def test_complete_match_at_any_radius(spark, either_plan, radius_deg):
-    a, b = awkward_points(1, 12, min(radius_deg, 30)), np.vstack([awkward_points(2, 15, min(radius_deg, 30)), (360, 10)])
-    found = counterparts.match_across_cells(brute.catalog(spark, "source_id", a), brute.catalog(spark, "detection_id", b, 30), radius_deg)
+    a, b = awkward_points(1, 12, min(radius_deg, 30)), np.vstack(
+        [awkward_points(2, 15, min(radius_deg, 30)), (360, 10)]
+    )
+    found = counterparts.match_across_cells(
+        brute.catalog(spark, "source_id", a), brute.catalog(spark, "detection_id", b, 30), radius_deg
+    )
     rows, distances = sorted(rows_of(found)), brute.separations(a, b)
     assert [row[:2] for row in rows] == brute.pairs_where(distances < radius_deg)
     assert all(math.isclose(sep_deg, distances[i, j], rel_tol=1e-7, abs_tol=1e-12) for i, j, sep_deg in rows)
@@ -42,7 +46,8 @@ def test_nearest_and_mutual_matches_give_ties_to_the_smaller_id(spark, either_pl
     a, b = awkward_points(3, 6, MATCH_RADIUS_DEG), awkward_points(4, 10, MATCH_RADIUS_DEG)
     catalogs = brute.catalog(spark, "source_id", a), brute.catalog(spark, "detection_id", b, 20)
     distances = brute.separations(a, b)
-    n_matches, best, best_source = (distances < MATCH_RADIUS_DEG).sum(axis=1), distances.argmin(axis=1), distances.argmin(axis=0)
+    n_matches = (distances < MATCH_RADIUS_DEG).sum(axis=1)
+    best, best_source = distances.argmin(axis=1), distances.argmin(axis=0)
     nearest = rows_of(counterparts.nearest_counterpart(*catalogs), "source_id", "detection_id", "n_matches")
     assert sorted(nearest) == [(i, best[i] if n_matches[i] else None, n_matches[i]) for i in range(len(a))]
     mutual = rows_of(counterparts.mutual_best_matches(*catalogs), "source_id", "detection_id")
@@ -70,9 +75,13 @@ def test_cone_search_with_radii_of_every_size(spark, either_plan):
     radii[:6] = [180.0, 0.0, -1.0, math.nan, 180.5, 1e-12]
     points = np.vstack([awkward_points(8, 20, 0.02), brute.all_sky(random, 300)])
     rows = [(number, *centre, radius) for number, (centre, radius) in enumerate(zip(centres.tolist(), radii.tolist()))]
-    circles = brute.table(spark, "cone_id long, ra_deg double, dec_deg double, radius_deg double", [*rows, (-1, 0.0, 0.0, None)])
+    circles = brute.table(
+        spark, "cone_id long, ra_deg double, dec_deg double, radius_deg double", [*rows, (-1, 0.0, 0.0, None)]
+    )
     found = rows_of(cones.cone_search(circles, brute.catalog(spark, "source_id", points)), "cone_id", "source_id")
-    assert sorted(found) == brute.pairs_where(brute.separations(centres, points) < np.where(radii <= 180, radii, 0)[:, None])
+    assert sorted(found) == brute.pairs_where(
+        brute.separations(centres, points) < np.where(radii <= 180, radii, 0)[:, None]
+    )
 
 
 def test_the_flat_metric_does_not_wrap_and_the_radius_is_strict(spark):
@@ -97,7 +106,9 @@ def test_one_to_one_matches_equal_the_greedy_walk(spark, max_pairs_in_last_step)
     tangle = {tuple(pair): float(random.integers(4)) for pair in random.integers(25, size=(120, 2)).tolist()}
     chain = {(100 + step // 2, 100 + (step + 1) // 2): float(step) for step in range(9)}
     matches = [(*pair, sep_deg) for pair, sep_deg in (tangle | chain).items()]
-    found = one_to_one_matches(brute.table(spark, "source_id long, detection_id long, sep_deg double", matches), max_pairs_in_last_step)
+    found = one_to_one_matches(
+        brute.table(spark, "source_id long, detection_id long, sep_deg double", matches), max_pairs_in_last_step
+    )
     assert_same_rows(rows_of(found), greedy(matches))
 
 
@@ -115,4 +126,6 @@ def test_clipping_drops_outliers_but_never_a_field_of_equal_offsets(spark):
     ]
     detections = brute.table(spark, "detection_id long, field_id long, ra_deg double, dec_deg double", rows)
     found = measurements.clipped_field_offsets(brute.catalog(spark, "source_id", np.zeros((1, 2))), detections)
-    assert_same_rows(rows_of(found), [(1, 3, 3, 0.0, 0.1, 0.0), (2, 31, 30, 0.0, 0.105, 0.005), (3, 1, 1, 0.0, 0.2, 0.0)])
+    assert_same_rows(
+        rows_of(found), [(1, 3, 3, 0.0, 0.1, 0.0), (2, 31, 30, 0.0, 0.105, 0.005), (3, 1, 1, 0.0, 0.2, 0.0)]
+    )

@@ -42,7 +42,9 @@ def test_a_pure_sample_has_no_break_even_radius(sep, share):
 
 
 def test_the_mixture_of_no_pairs(spark):
-    lone = [brute.catalog(spark, id_col, np.array([[ra, 0.0]])) for id_col, ra in (("source_id", 1), ("detection_id", 2))]
+    lone = [
+        brute.catalog(spark, id_col, np.array([[ra, 0.0]])) for id_col, ra in (("source_id", 1), ("detection_id", 2))
+    ]
     assert rows_of(separation_mixture(*lone)) == [(0, None, None, None)]
 
 
@@ -98,7 +100,9 @@ def test_probabilities_rank_well_are_calibrated_and_can_be_reproduced(spark, lar
     probability = {row[:2]: row[3] for row in scored}
     assert all(0 <= value <= 1 for value in probability.values())
 
-    scores, closeness, labels = zip(*((probability[row[:2]], -row[2], row[3]) for row in sql_rows(larger_data_dir, LABELLED_PAIRS)))
+    scores, closeness, labels = zip(
+        *((probability[row[:2]], -row[2], row[3]) for row in sql_rows(larger_data_dir, LABELLED_PAIRS))
+    )
     assert area_under_roc(scores, labels) >= area_under_roc(closeness, labels)
     assert np.mean(scores) == pytest.approx(np.mean(labels), abs=0.01)
     held_out = learned.report["held_out"]
@@ -125,10 +129,16 @@ def test_association_separates_a_double_follows_a_mover_and_flags_a_stray(spark,
     for number, (ra, dec, motion) in enumerate(objects):
         for visit, years in enumerate(np.linspace(-1.5, 1.5, 20)):
             [seen] = brute.scatter(random, [(ra, dec + motion * years * ARCSEC)], 1, 0.03 * ARCSEC).tolist()
-            detections.append((100 * number + visit, *seen, 0.03 * ARCSEC, start + timedelta(days=365.25 * (years + 1.5))))
+            detections.append(
+                (100 * number + visit, *seen, 0.03 * ARCSEC, start + timedelta(days=365.25 * (years + 1.5)))
+            )
     rows = joint_association(
         brute.table(spark, "source_id long, ra_deg double, dec_deg double, err_deg double", sources),
-        brute.table(spark, "detection_id long, ra_deg double, dec_deg double, err_deg double, observed_at timestamp", detections * 2),
+        brute.table(
+            spark,
+            "detection_id long, ra_deg double, dec_deg double, err_deg double, observed_at timestamp",
+            detections * 2,
+        ),
     ).collect()
 
     found = {row.source_id: row for row in rows if row.source_id is not None}
@@ -141,7 +151,9 @@ def test_association_separates_a_double_follows_a_mover_and_flags_a_stray(spark,
 
 
 def test_association_agrees_with_vetted_pairs_that_it_never_saw(spark, larger_data_dir):
-    rows = rows_of(match_quality.joint_association(spark, larger_data_dir), "source_id", "detection_id", "object_id", "n_members")
+    rows = rows_of(
+        match_quality.joint_association(spark, larger_data_dir), "source_id", "detection_id", "object_id", "n_members"
+    )
     members = f"SELECT source_id, NULL FROM {sql.SOURCES} UNION ALL SELECT NULL, detection_id FROM {sql.DETECTIONS}"
     assert_same_rows([row[:2] for row in rows], sql_rows(larger_data_dir, members))
     sizes = Counter(row[2] for row in rows)
@@ -149,7 +161,10 @@ def test_association_agrees_with_vetted_pairs_that_it_never_saw(spark, larger_da
 
     object_of = {row[:2]: row[2] for row in rows}
     labelled = sql_rows(larger_data_dir, LABELLED_PAIRS)
-    accuracy = np.mean([(object_of[source, None] == object_of[None, detection]) == same for source, detection, _, same in labelled])
-    best_fixed_radius = max(np.mean([(sep < radius) == same for _, _, sep, same in labelled]) for radius in np.arange(0.05, 1, 0.01))
-    print("ACCURACY", accuracy, best_fixed_radius)
-    assert accuracy > 0.9 and accuracy > best_fixed_radius - 0.01
+    accuracy = np.mean(
+        [(object_of[source, None] == object_of[None, detection]) == same for source, detection, _, same in labelled]
+    )
+    best_fixed_radius = max(
+        np.mean([(sep < radius) == same for _, _, sep, same in labelled]) for radius in np.arange(0.05, 1, 0.01)
+    )
+    assert accuracy > best_fixed_radius > 0.9

@@ -54,7 +54,9 @@ def test_nearest_neighbours_at_any_distance(spark, either_plan, k):
     assert all(j == ranking[i, number - 1] for i, number, j, sep_arcsec in found if sep_arcsec == 0)
 
 
-@pytest.mark.parametrize(("points", "expected"), [([], []), ([(5, 5)], []), ([(0, 90), (0, -90)], [(0, 1, 1), (1, 1, 0)])])
+@pytest.mark.parametrize(
+    ("points", "expected"), [([], []), ([(5, 5)], []), ([(0, 90), (0, -90)], [(0, 1, 1), (1, 1, 0)])]
+)
 def test_nearest_neighbours_in_tiny_catalogs(spark, points, expected):
     found = neighbours.nearest_neighbours(brute.catalog(spark, "source_id", np.array(points, dtype=float)))
     assert sorted(rows_of(found, "source_id", "neighbour_no", "neighbour_id")) == expected

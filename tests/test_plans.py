@@ -62,7 +62,9 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark, edges_per_chunk
     nodes = random.choice(10**12, 500, replace=False).tolist()
     edges = [*zip(nodes[:299], nodes[1:300]), *((nodes[300], leaf) for leaf in nodes[301:400])]
     edges += [tuple(pair) for pair in random.choice(nodes[400:], (60, 2)).tolist()] + [(-5, -5), edges[0]]
-    found = rows_of(connected_components(brute.table(spark, "a long, b long", edges), edges_per_chunk), "node", "component")
+    found = rows_of(
+        connected_components(brute.table(spark, "a long, b long", edges), edges_per_chunk), "node", "component"
+    )
     expected = brute.smallest_linked({node for edge in edges for node in edge}, edges)
     assert sorted(node for node, _ in found) == sorted(expected)
     assert all(expected[node] == expected[component] for node, component in found)

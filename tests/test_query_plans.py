@@ -21,7 +21,14 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["candidate_pairs", "match_across_cells", "crowded_sources", "cone_search", "normalize_regions", "sources_outside_masks"],
+    [
+        "candidate_pairs",
+        "match_across_cells",
+        "crowded_sources",
+        "cone_search",
+        "normalize_regions",
+        "sources_outside_masks",
+    ],
 )
 def test_no_nested_loop_python_or_single_task(spark, data_dir, either_plan, plan_of, name):
     plan = plan_of(all_queries()[name](spark, data_dir))

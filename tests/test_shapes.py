@@ -18,7 +18,9 @@ from tests.compare import rows_of, sql_rows
 
 
 def island_labels(order, cells):
-    return brute.smallest_linked(cells, [pair for pair, count in brute.shared_corners(order, cells).items() if count == 2])
+    return brute.smallest_linked(
+        cells, [pair for pair, count in brute.shared_corners(order, cells).items() if count == 2]
+    )
 
 
 def expected_islands(order, counts):

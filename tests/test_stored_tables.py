@@ -16,7 +16,11 @@ from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
 from tests.stops import Stopped, stop_once
 
-SOURCES = [(1, 45.0, 45.0, 1e-5, 10.0, "moves"), (2, 0.0, 0.0, 1e-5, 11.0, "returns"), (3, None, None, None, None, None)]
+SOURCES = [
+    (1, 45.0, 45.0, 1e-5, 10.0, "moves"),
+    (2, 0.0, 0.0, 1e-5, 11.0, "returns"),
+    (3, None, None, None, None, None),
+]
 
 
 def day(number):
@@ -55,7 +59,9 @@ def test_a_tree_survives_repeated_batches_and_a_stopped_compaction(spark, tmp_pa
 def test_updates_apply_once_whatever_their_arrival_order(spark, tmp_path, monkeypatch, stop_after_overwrite):
     def apply(*updates):
         sources = brute.table(spark, SCHEMAS["infrared_sources"], SOURCES)
-        result = maintenance.apply_source_updates(sources, brute.table(spark, SCHEMAS["source_updates"], updates), str(tmp_path))
+        result = maintenance.apply_source_updates(
+            sources, brute.table(spark, SCHEMAS["source_updates"], updates), str(tmp_path)
+        )
         return sorted(rows_of(result.rows, "source_id", "dec_deg", "mag", "remarks", "update_id"))
 
     move, withdrawal = (10, 1, day(5), False, 45.0, -45.0, None, None), (11, 2, day(5), True, None, None, None, None)
@@ -78,4 +84,6 @@ def test_refreshed_matches_equal_a_fresh_match(spark, data_dir, tmp_path):
     for expects_changes in (True, False):
         changes = maintenance.refresh_matches(sources, updates, detections, str(tmp_path)).rows
         assert changes.isEmpty() != expects_changes
-        assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/matches/rows"), "source_id", "detection_id", "sep_deg"), fresh)
+        assert_same_rows(
+            rows_of(spark.read.parquet(f"{tmp_path}/matches/rows"), "source_id", "detection_id", "sep_deg"), fresh
+        )

@@ -24,9 +24,18 @@ from tests.stops import stop_once
         (DailyCellCounter, streams.STREAM_DAILY_CELL_COUNTS_SQL, "overwrite_folders"),
         (DailyCellCounter, streams.STREAM_DAILY_CELL_COUNTS_SQL, "replace_folders"),
     ],
-    ids=["labels", "repeats", "footprint", "alerts", "counts stopped while publishing", "counts stopped before the commit"],
+    ids=[
+        "labels",
+        "repeats",
+        "footprint",
+        "alerts",
+        "counts stopped while publishing",
+        "counts stopped before the commit",
+    ],
 )
-def test_a_stopped_stream_resumes_without_loss_or_doubles(spark, data_dir, tmp_path, monkeypatch, job_class, expected_sql, stop_after):
+def test_a_stopped_stream_resumes_without_loss_or_doubles(
+    spark, data_dir, tmp_path, monkeypatch, job_class, expected_sql, stop_after
+):
     sources, detections = inputs.both_catalogs(spark, data_dir)
     inbox = str(tmp_path / "inbox")
 

@@ -85,6 +85,7 @@ def test_indexed_text_reads_back_to_the_last_bit(spark, tmp_path, unit, columns)
     points = np.vstack([brute.all_sky(np.random.default_rng(1), 500), extremes])
     indexed = index_catalog(usable_rows(brute.catalog(spark, "id", points)))
     write_indexed_text(indexed, str(tmp_path / "out"), unit)
-    assert sorted(rows_of(read_indexed_text(spark, str(tmp_path / "out"), unit))) == sorted(rows_of(indexed, "pix", *columns))
+    read_back = read_indexed_text(spark, str(tmp_path / "out"), unit)
+    assert sorted(rows_of(read_back)) == sorted(rows_of(indexed, "pix", *columns))
     written = b"".join(path.read_bytes() for path in (tmp_path / "out").glob("part-*"))
     assert written.count(b")\r\n") == written.count(b"\n") == len(points)
