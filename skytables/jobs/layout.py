@@ -13,7 +13,7 @@ from skytables.operators.cells import occupied_cells
 from skytables.operators.index import with_pixel
 from skytables.plans.tasks import side_by_side
 from skytables.sources import files
-from skytables.sources.folders import folder_writer
+from skytables.sources.folders import write_folders
 from skytables.sources.sky_tree import SkyTree
 from skytables.sources.stored_table import StoredTable
 
@@ -28,9 +28,8 @@ def partition_by_sky(
     indexed, lines = take_in_indexed(spark, path, output, "catalog", strict)
     n_cells = occupied_cells(indexed, order).count()
     n = max(1, n_cells) if n is None else n
-    rows, folder = layout.partition_by_sky(indexed, order, n), files.join(output, "partitions")
-    folder_writer(rows, ["partition_id"], ["pix"]).parquet(folder, mode=REPLACE)
-    saved = spark.read.schema(rows.schema).parquet(folder)
+    rows = layout.partition_by_sky(indexed, order, n)
+    saved = write_folders(rows, files.join(output, "partitions"), ["partition_id"], ["pix"], REPLACE)
     return finish(output, saved, lines=lines, n_rows=lines["n_good"], n_cells=n_cells, n_partitions=n)
 
 

@@ -16,7 +16,7 @@ from skytables.plans.scratch import materialize_if_large
 from skytables.plans.stages import named
 from skytables.plans.tasks import side_by_side
 from skytables.sources import files
-from skytables.sources.folders import data_files, folder_writer
+from skytables.sources.folders import data_files, write_folders
 from skytables.sources.matches import write_match_report, write_matches
 
 
@@ -75,15 +75,14 @@ def publish_merged_catalog(
     sources: DataFrame, detections: DataFrame, output: str, radius_deg: float = MATCH_RADIUS_DEG
 ) -> JobResult:
     """Save the combined catalog of both surveys as ``catalog``, with one folder per base cell."""
-    spark, path = sources.sparkSession, files.join(output, "catalog")
     merged, _, _ = side_by_side(
-        spark,
+        sources.sparkSession,
         lambda: with_pixel(counterparts.merged_catalog(sources, detections, radius_deg), 0, "base_cell"),
         lambda: set_unusable_aside(sources, output, "sources"),
         lambda: set_unusable_aside(detections, output, "detections"),
     )
-    folder_writer(merged, ["base_cell"], ["dec_deg"]).parquet(path, mode=REPLACE)
-    return finish(output, spark.read.schema(merged.schema).parquet(path), radius_deg=radius_deg)
+    published = write_folders(merged, files.join(output, "catalog"), ["base_cell"], ["dec_deg"], REPLACE)
+    return finish(output, published, radius_deg=radius_deg)
 
 
 def _take_in_both(

@@ -6,8 +6,8 @@ import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions import sphere
@@ -134,5 +134,6 @@ def _fit(examples: DataFrame, features: list[str]) -> MatchModel:
         return MatchModel(math.log((n_true + 0.01) / (n_false + 0.01)), {})
     columns = examples.select("label", *named(**{name: FEATURES[name] for name in features}))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(columns)
-    fitted = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(vectors)
+    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-2).fit(vectors)
     return MatchModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -18,6 +18,7 @@ from skytables.operators.proximity import join_to_sites, pairs_in_circles, pairs
 from skytables.plans.scratch import materialize, materialize_if_large
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named, quoted
+from skytables.plans.tasks import side_by_side
 
 # Detections with an error above this quantile search for sources; the others wait to be found.
 _WIDE_ERROR_QUANTILE = 0.99
@@ -57,8 +58,11 @@ def match_by_error(sources: DataFrame, detections: DataFrame, n_sigma: float = 3
         radius = f"{factor} * hypot(err_deg, {largest_other_error}) * 1.000001D"
         return pairs_in_circles(add_columns(centres, radius_deg=radius), others)
 
-    by_sources = search(sources, detections, f"greatest(err_deg, {ordinary})")
-    by_detections = search(detections.where(f"err_deg > {ordinary}"), sources, "err_deg")
+    by_sources, by_detections = side_by_side(
+        sources.sparkSession,
+        lambda: search(sources, detections, f"greatest(err_deg, {ordinary})"),
+        lambda: search(detections.where(f"err_deg > {ordinary}"), sources, "err_deg"),
+    )
     pairs = by_sources.where(f"b_err_deg <= greatest(a_err_deg, {ordinary})").unionByName(
         by_detections.where("b_err_deg < a_err_deg")
     )

@@ -116,9 +116,8 @@ def footprint_within_budget(leaves: DataFrame, leaf_order: int, count: str, max_
         return f"({leaf_order} - if({first} = {last}, 0, shiftright(length(bin({first} ^ {last})) + 1, 1)))"
 
     # From here on there are at most four rows per cell of the budget.
-    children = add_columns(
-        nodes.where(f"level = {child_order}").coalesce(1), parent=ancestor("node", child_order, order)
-    )
+    children = nodes.where(f"level = {child_order}").repartition("level")
+    children = add_columns(children, parent=ancestor("node", child_order, order))
     family = "OVER (PARTITION BY level, parent)"
     whole_area = healpix.cell_area_deg2(tight_order(f"min(first) {family}", f"max(last) {family}"))
     split_area = f"sum({healpix.cell_area_deg2(tight_order('first', 'last'))}) {family}"

@@ -11,7 +11,7 @@ from skytables.functions.healpix import MAX_ORDER
 from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG
 from skytables.operators import crowds
 from skytables.operators.index import with_pixel
-from skytables.operators.proximity import join_to_sites, pairs_in_circles, pairs_within, places, sites
+from skytables.operators.proximity import join_to_sites, pairs_in_circles, pairs_within, places, positions, sites
 from skytables.plans.numbering import with_row_number
 from skytables.plans.scratch import materialize
 from skytables.plans.stages import add_columns, listing, named
@@ -21,7 +21,7 @@ _ROWS_PER_STRETCH = 4096
 
 def close_pairs(catalog: DataFrame, radius_deg: float = ARCSEC, id_col: str = "source_id") -> DataFrame:
     """Each pair of different rows strictly within the radius, once: ``a_id`` < ``b_id`` and ``sep_arcsec``."""
-    points = places(catalog, id_col)
+    points = positions(catalog, id_col).withColumnRenamed(id_col, "id")
     pairs = pairs_within(points, points, radius_deg).where("a_id < b_id")
     return pairs.selectExpr("a_id", "b_id", f"sep_deg * {ARCSEC_PER_DEG}D AS sep_arcsec")
 

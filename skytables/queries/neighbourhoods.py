@@ -62,10 +62,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAREST_NEIGHBOURS_SQL = f"""
+WITH sources AS (SELECT source_id, ra_deg % 360 AS ra_deg, dec_deg FROM {sql.SOURCES})
 SELECT source_id, generate_subscripts(nearest, 1)::INT AS neighbour_no, unnest(nearest).id AS neighbour_id,
     unnest(nearest).sep * 3600 AS sep_arcsec
 FROM (SELECT a.source_id, min(struct_pack(sep := {sql.great_circle()}, id := b.source_id), 3) AS nearest
-      FROM {sql.SOURCES} a JOIN {sql.SOURCES} b ON a.source_id <> b.source_id GROUP BY 1)"""
+      FROM sources a JOIN sources b ON a.source_id <> b.source_id GROUP BY 1)"""
 
 
 def friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from skytables.plans.sizing import fits_broadcast, task_count
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
 
 def gathered_by_folder(rows: DataFrame, folder_columns: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     """Shuffle rows so that an ordinary folder gets one sorted file, and a crowded one is shared by many tasks."""
@@ -29,6 +34,31 @@ def partitioned_writer(rows: DataFrame, folder_columns: Sequence[str]) -> DataFr
     return rows.write.partitionBy(*folder_columns).option("partitionOverwriteMode", "static")
 
 
+def write_folders(
+    rows: DataFrame, path: str, folder_columns: Sequence[str], sort_by: Sequence[str] = (), mode: str = "error"
+) -> DataFrame:
+    """Save rows as Parquet in ``column=value`` folders, and return them as read back."""
+    folder_writer(rows, folder_columns, sort_by).parquet(path, mode=mode)
+    return read_folders(rows.sparkSession, path, rows.schema)
+
+
+def read_folders(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    file_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """Read a table of many folders. They are listed by a task per core rather than Spark's task per folder."""
+    with _LISTING_LOCK:
+        usual = spark.conf.get(_LISTING_TASKS_SETTING)
+        spark.conf.set(_LISTING_TASKS_SETTING, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            return spark.read.load(path, file_format, schema, **options)
+        finally:
+            spark.conf.set(_LISTING_TASKS_SETTING, usual)
+
+
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``length``, ``modificationTime`` and the folder columns of each file, without reading any."""
-    return spark.read.format("binaryFile").load(path).drop("content")
+    return read_folders(spark, path, file_format="binaryFile").drop("content")

@@ -13,7 +13,7 @@ from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.operators.index import select_cell
 from skytables.plans.stages import add_columns
 from skytables.sources import files
-from skytables.sources.folders import gathered_by_folder, partitioned_writer
+from skytables.sources.folders import gathered_by_folder, partitioned_writer, read_folders
 from skytables.sources.indexed_text import parse_indexed_lines
 from skytables.sources.lines import CRLF, good_lines
 from skytables.sources.tables import no_rows
@@ -68,9 +68,9 @@ class SkyTree:
         if self.leaf_format == "text":
             columns = f"raw_line string, {folders}"
             has_leaves = bool(files.names_in(spark, path, "*=*"))
-            lines = spark.read.schema(columns).text(path) if has_leaves else no_rows(spark, columns)
+            lines = read_folders(spark, path, columns, "text") if has_leaves else no_rows(spark, columns)
             return good_lines(parse_indexed_lines(lines, order=self.index_order))
-        return (spark.read.schema(f"{schema}, {folders}") if schema else spark.read).parquet(path)
+        return read_folders(spark, path, f"{schema}, {folders}" if schema else None)
 
     def in_cell(self, rows: DataFrame, cell: int, order: int) -> DataFrame:
         """The rows of a tree that lie in one cell. Only the leaves that overlap the cell are opened."""

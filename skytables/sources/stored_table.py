@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from skytables.plans.stages import named
 from skytables.sources import files
-from skytables.sources.folders import data_files, folder_writer
+from skytables.sources.folders import data_files, folder_writer, read_folders
 from skytables.sources.tables import no_rows
 
 Folder = tuple[int, ...]
@@ -59,7 +59,7 @@ class StoredTable:
         present = [path for path in wanted if files.exists(self.spark, path)]
         if not present:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.rows_path).parquet(*present)
+        return read_folders(self.spark, present, self.schema, basePath=self.rows_path)
 
     def folders_of(self, rows: DataFrame) -> list[Folder]:
         """The folders that the given rows belong in."""

@@ -1,13 +1,37 @@
-"""Each ready-made query returns what its plain SQL states."""
+"""Each ready-made query returns what its plain SQL states, on the sample tables with odd rows added."""
 
 import pytest
 
 from skytables.queries.listing import all_queries, plain_statement
 from tests.compare import assert_equals_sql
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 STATED = {name: query for name, query in all_queries().items() if plain_statement(query)}
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_dir, tmp_path_factory):
+    return write_odd_tables(data_dir, tmp_path_factory.mktemp("odd"))
+
+
+def assert_as_stated(spark, name, folder):
+    assert_equals_sql(STATED[name](spark, folder), folder, plain_statement(STATED[name]))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_equals_sql(STATED[name](spark, data_dir), data_dir, plain_statement(STATED[name]))
+def test_query_equals_its_sql(spark, odd_dir, name):
+    assert_as_stated(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["match_catalogs", "crowded_sources", "merged_catalog", "counterpart_photometry", "assign_footprint_cells"]
+)
+def test_the_plan_for_large_data_gives_the_same_rows(spark, as_if_large, odd_dir, name):
+    assert_as_stated(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["count_occupied_cells", "radius_sweep", "pair_cost_by_order", "chance_match_rate", "write_sky_tree"]
+)
+def test_empty_tables(spark, data_dir, tmp_path, name):
+    assert_as_stated(spark, name, write_empty_tables(data_dir, tmp_path))
