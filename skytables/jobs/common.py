@@ -16,6 +16,9 @@ from skytables.sources.raw_csv import CsvLayout, parse_csv_lines
 
 REPLACE = "overwrite"
 
+# The folder number of rows that have no usable position.
+NOWHERE = -1
+
 Report = dict[str, Any]
 
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions import dates
-from skytables.jobs.common import REPLACE, JobResult, finish, set_unusable_aside, take_in_indexed
+from skytables.jobs.common import NOWHERE, REPLACE, JobResult, finish, take_in_indexed
 from skytables.operators import layout
 from skytables.operators.cells import occupied_cells
-from skytables.operators.index import with_pixel
+from skytables.operators.index import unusable_rows, with_pixel
+from skytables.plans.stages import add_columns
 from skytables.plans.tasks import side_by_side
 from skytables.sources import files
 from skytables.sources.folders import write_folders
@@ -41,52 +40,56 @@ def write_sky_tree(spark: SparkSession, path: str, output: str, tree: SkyTree, s
     return finish(output, tree.read(spark, folder, indexed.schema.toDDL()), lines=lines)
 
 
-def yearly_deliveries(detections: DataFrame) -> dict[str, DataFrame]:
+def yearly_deliveries(detections: DataFrame) -> list[DataFrame]:
     """The detections split by the UTC year of ``delivered_at``, oldest first, with filters that reach the scan."""
-    years = detections.selectExpr(f"year({dates.utc_date('delivered_at')})").distinct().collect()
+    years = detections.selectExpr(f"year({dates.utc_date('delivered_at')}) AS year").distinct().collect()
     new_year = "make_timestamp({}, 1, 1, 0, 0, 0, 'UTC')".format
-    return {
-        str(year): detections.where(f"delivered_at >= {new_year(year)} AND delivered_at < {new_year(year + 1)}")
-        for year, in sorted(years)
-    }
+    return [
+        detections.where(f"delivered_at >= {new_year(year)} AND delivered_at < {new_year(year + 1)}")
+        for year in sorted(row.year for row in years)
+    ]
 
 
 class GrowingTree:
-    """A sky tree of detections that is added to delivery by delivery, in ``<output>/tree``."""
+    """A sky tree of detections in ``<output>/tree`` that is added to delivery by delivery.
+
+    Detections without a usable position are kept in ``<output>/unplaced``.
+    """
 
     def __init__(self, like: DataFrame, output: str, tree: SkyTree) -> None:
         """``like`` has the columns of a delivery."""
+        spark, path = like.sparkSession, files.join(output, "tree")
+        files.pin_settings(spark, path, orders=list(tree.orders), index_order=tree.index_order)
         self._output, self._tree = output, tree
-        schema = self._placed(like).schema
-        self.table = StoredTable(
-            like.sparkSession, files.join(output, "tree"), schema, list(tree.folder_orders), ["pix"]
-        )
-
-    def append(self, name: str, delivery: DataFrame) -> None:
-        """Add the detections that the tree lacks. Those without a usable position go to ``rejected/<name>``."""
-        self.table.recover()
+        placed, unplaced = self._split(like)
+        self.placed = StoredTable(spark, path, placed.schema, list(tree.folder_orders), ["pix"])
+        self.unplaced = StoredTable(spark, files.join(output, "unplaced"), unplaced.schema, ["base_cell"])
+
+    def append(self, delivery: DataFrame) -> None:
+        """Add the detections that are not stored yet."""
+        self.placed.recover()
+        placed, unplaced = self._split(delivery)
         side_by_side(
             delivery.sparkSession,
-            lambda: self.table.append_new(self._placed(delivery), ["detection_id"]),
-            lambda: set_unusable_aside(delivery, self._output, name),
+            lambda: self.placed.append_new(placed, ["detection_id"]),
+            lambda: self.unplaced.append_new(unplaced, ["detection_id"]),
         )
 
     def compact(self) -> JobResult:
         """Merge each leaf's small files, and report the number of files before and after."""
-        files_before = self.table.count_files()
-        self.table.compact()
-        rows = self.table.read()
+        files_before = self.placed.count_files()
+        self.placed.compact()
+        rows = self.placed.read()
         return finish(self._output, rows, files_before=files_before, files_after=len(rows.inputFiles()))
 
-    def _placed(self, delivery: DataFrame) -> DataFrame:
-        return self._tree.with_folders(with_pixel(delivery, self._tree.index_order))
+    def _split(self, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
+        placed = self._tree.with_folders(with_pixel(delivery, self._tree.index_order))
+        return placed, add_columns(unusable_rows(delivery), base_cell=str(NOWHERE))
 
 
-def append_and_compact_tree(
-    detections: DataFrame, output: str, tree: SkyTree, deliveries: Mapping[str, DataFrame] | None = None
-) -> JobResult:
-    """Add detections to a :class:`GrowingTree`, year by year unless ``deliveries`` splits them, and compact it."""
+def append_and_compact_tree(detections: DataFrame, output: str, tree: SkyTree) -> JobResult:
+    """Add detections to a :class:`GrowingTree` year by year, and compact it."""
     growing = GrowingTree(detections, output, tree)
-    for name, delivery in (deliveries or yearly_deliveries(detections)).items():
-        growing.append(name, delivery)
+    for delivery in yearly_deliveries(detections):
+        growing.append(delivery)
     return growing.compact()

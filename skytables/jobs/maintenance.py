@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.functions.sphere import MATCH_RADIUS_DEG
-from skytables.jobs.common import REPLACE, JobResult, finish
+from skytables.jobs.common import NOWHERE, REPLACE, JobResult, finish
 from skytables.operators.counterparts import detection_pairs
 from skytables.operators.index import index_catalog, with_pixel
 from skytables.operators.proximity import positions
@@ -20,9 +20,6 @@ from skytables.sources import files
 from skytables.sources.stored_table import StoredTable
 from skytables.sources.tables import write_table
 
-# The folder of sources that are withdrawn or have no usable position.
-NOWHERE = -1
-
 
 def apply_source_updates(sources: DataFrame, updates: DataFrame, output: str, folder_order: int = 0) -> JobResult:
     """Merge updates into the indexed catalog in ``<output>/catalog``, which the first run makes from ``sources``.
@@ -32,10 +29,7 @@ def apply_source_updates(sources: DataFrame, updates: DataFrame, output: str, fo
     """
     never_updated = add_columns(sources, issued_at="timestamp(NULL)", update_id="bigint(NULL)", withdrawn="false")
     original = _with_folder(never_updated, folder_order)
-    table = _opened(
-        StoredTable(sources.sparkSession, files.join(output, "catalog"), original.schema, ["base_cell"], ["pix"]),
-        original,
-    )
+    table = _opened(files.join(output, "catalog"), original, "pix", folder_order=folder_order)
 
     kept_columns = [name for name in sources.columns if name not in MEASURED_COLUMNS]
     stored = table.read().selectExpr(
@@ -69,7 +63,7 @@ def refresh_matches(
     """
     original = _located_matches(sources, detections, radius_deg, folder_order)
     path = files.join(output, "matches")
-    table = _opened(StoredTable(sources.sparkSession, path, original.schema, ["base_cell"], ["source_id"]), original)
+    table = _opened(path, original, "source_id", radius_deg=radius_deg, folder_order=folder_order)
 
     corrected = materialize_if_large(deciding_updates(updates))
     before = table.read().join(corrected, "source_id", "left_semi")
@@ -83,7 +77,10 @@ def refresh_matches(
     return finish(output, reported, n_folders_rewritten=len(folders))
 
 
-def _opened(table: StoredTable, first_rows: DataFrame) -> StoredTable:
+def _opened(path: str, first_rows: DataFrame, sort_by: str, **settings: float) -> StoredTable:
+    """The table at ``path`` with any stopped change finished, or a new one that holds ``first_rows``."""
+    files.pin_settings(first_rows.sparkSession, path, **settings)
+    table = StoredTable(first_rows.sparkSession, path, first_rows.schema, ["base_cell"], [sort_by])
     if table.is_created():
         table.recover()
     else:

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -22,7 +23,7 @@ def _new_run_folder() -> str:
     return f"skytables-{uuid.uuid4().hex}"
 
 
-_run_folders = [_new_run_folder()]
+_run_folder = ContextVar("run_folder", default=_new_run_folder())
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,7 +39,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return files.join(_shared_folder(spark), _run_folders[-1], f"{label}-{uuid.uuid4().hex[:12]}")
+    return files.join(_shared_folder(spark), _run_folder.get(), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 @contextmanager
@@ -46,13 +47,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder, and remove that folder at its end.
 
     DataFrames built inside may read from the folder, so they must be saved or collected inside too.
+    Other threads are not affected.
     """
     name = _new_run_folder()
-    _run_folders.append(name)
+    outer = _run_folder.set(name)
     try:
         yield
     finally:
-        _run_folders.remove(name)
+        _run_folder.reset(outer)
         file_system, own_folder = files.locate(spark, files.join(_shared_folder(spark), name))
         file_system.delete(own_folder, True)
 

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from skytables.jobs import layout as jobs
 from skytables.jobs import maintenance
 from skytables.models import sky_patches as patches
-from skytables.operators import layout
+from skytables.operators import cones, layout
 from skytables.operators.index import with_pixel
 from skytables.plans.scratch import new_folder
 from skytables.queries import inputs
 from skytables.queries import plain_sql as sql
+from skytables.queries.neighbourhoods import CONE_SEARCH_SQL
 from skytables.sources.sky_tree import SkyTree
 from skytables.sources.tables import load
 
+DEEP_FIELD_CELL, DEEP_FIELD_ORDER = 4698, 5
+
 
 def _partitioned_sql(rows: str) -> str:
     return f"(SELECT *, pix >> 26 AS cell, (cell % count(DISTINCT cell) OVER ())::INT AS partition_id FROM {rows})"
@@ -51,6 +54,33 @@ WRITE_SKY_TREE_SQL = f"""
 SELECT pix >> 30 AS base_cell, pix >> 20 AS leaf_cell, pix, phi, theta FROM {sql.OPTICAL_INDEXED}"""
 
 
+def _stored_in(tree: SkyTree, catalog: DataFrame) -> DataFrame:
+    indexed, folder = with_pixel(catalog), new_folder(catalog.sparkSession, "tree")
+    tree.write(indexed, folder)
+    return tree.read(catalog.sparkSession, folder, indexed.schema.toDDL())
+
+
+def select_cell_in_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the detection rows as a tree, and fetch those of the deep field by opening only its leaf."""
+    tree = SkyTree((0, 1))
+    stored = _stored_in(tree, inputs.detections(spark, data_dir).select("detection_id", "ra_deg", "dec_deg"))
+    return tree.in_cell(stored, DEEP_FIELD_CELL, DEEP_FIELD_ORDER).drop(*tree.folder_orders)
+
+
+SELECT_CELL_IN_TREE_SQL = f"""
+SELECT detection_id, ra_deg, dec_deg, pix FROM {sql.DETECTION_ROWS} WHERE pix >> 20 = {DEEP_FIELD_CELL}"""
+
+
+def cone_search_in_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sources as a tree, and search the users' circles in only the leaves that they may touch."""
+    tree, circles = SkyTree((0, 1)), load(spark, data_dir, "search_cones")
+    stored = _stored_in(tree, inputs.sources(spark, data_dir).select("source_id", "ra_deg", "dec_deg"))
+    return cones.cone_search(circles, tree.near_cells(stored, cones.covering_cells(circles, tree.orders[-1])))
+
+
+CONE_SEARCH_IN_TREE_SQL = CONE_SEARCH_SQL
+
+
 def append_and_compact_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the detections to a tree year by year, compact its files and read it back."""
     detections = inputs.detections(spark, data_dir).select("detection_id", "ra_deg", "dec_deg", "delivered_at")

@@ -68,3 +68,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         raise
     finally:
         stream.close()
+
+
+def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
+    """Record the settings that a folder's data was made with, and refuse to go on with different ones."""
+    path = join(folder, "settings.json")
+    recorded = read_json(spark, path)
+    if recorded is None:
+        write_json(spark, path, settings)
+    elif recorded != json.loads(json.dumps(settings)):
+        raise ValueError(f"{folder} was made with {recorded} and cannot be continued with {settings}")

@@ -49,9 +49,7 @@ class StoredTable:
         if self.is_created():
             raise FileExistsError(f"there is already a table at {self.path}")
         self._writer(rows).parquet(self.rows_path, mode="overwrite")
-        files.write_json(
-            self.spark, files.join(self.path, "created.json"), {"folder_columns": list(self.folder_columns)}
-        )
+        files.write_json(self.spark, files.join(self.path, "created.json"), {})
 
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """All rows, or those of some folders, in which case no other folder is even listed."""
@@ -85,13 +83,18 @@ class StoredTable:
         folders = [tuple(span)[:-2] for span in spans]
         stored = self.read(folders)
         in_range = stored[key[0]].between(min(span.low for span in spans), max(span.high for span in spans))
-        return rows.dropDuplicates(list(key)).join(stored.where(in_range).select(*key), list(key), "left_anti"), folders
+        stored_keys = stored.where(in_range).select(*key)
+        return rows.dropDuplicates(list(key)).join(stored_keys, list(key), "left_anti"), folders
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows that are :meth:`not_stored`, so that loading a batch again doubles nothing."""
         new_rows, _ = self.not_stored(rows, key)
         self.append(new_rows)
 
+    def overwrite_folder(self, folder: Folder, rows: DataFrame) -> None:
+        """Replace one folder by ``rows``, which are not shuffled and must not be computed from this table."""
+        rows.drop(*self.folder_columns).write.parquet(self._folder_path(folder), mode="overwrite")
+
     def overwrite_folders(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` belong in. The rows must not be computed from this table."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.rows_path, mode="overwrite")
@@ -100,32 +103,29 @@ class StoredTable:
         """Give ``folders`` the new content ``rows``, which may be computed from their old content.
 
         The rows are saved aside before any folder is touched, so :meth:`recover` can finish a change
-        that was stopped. :meth:`has_applied` knows a change by its name afterwards.
+        that was stopped. Once it is complete, :meth:`last_change` returns its name.
         """
         if not folders:
             return
-        change = change or uuid.uuid4().hex
-        staged, seen = f"{change}-{uuid.uuid4().hex[:8]}", Observation()
+        staged, seen = f"rows-{uuid.uuid4().hex}", Observation()
         filled = named(folders=f"collect_set(struct({', '.join(self.folder_columns)}))")
         rows.observe(seen, *filled).write.parquet(self._change_path(staged))
-        plan = {"staged": staged, "emptied": sorted(set(folders) - set(map(tuple, seen.get["folders"])))}
-        files.write_json(self.spark, self._change_path(f"{change}.ready"), plan)
-        self._publish(change, plan)
-        file_system, own_staged_rows = files.locate(self.spark, self._change_path(plan["staged"]))
+        emptied = sorted(set(folders) - set(map(tuple, seen.get["folders"])))
+        plan = {"change": change, "staged": staged, "emptied": emptied}
+        files.write_json(self.spark, self._change_path("begun.json"), plan)
+        self._publish(plan)
+        file_system, own_staged_rows = files.locate(self.spark, self._change_path(staged))
         file_system.delete(own_staged_rows, True)
 
-    def has_applied(self, change: str) -> bool:
-        """Whether the named change is in the table."""
-        return files.exists(self.spark, self._change_path(f"{change}.done"))
+    def last_change(self) -> str | None:
+        """The name of the latest complete change."""
+        return (files.read_json(self.spark, self._change_path("completed.json")) or {}).get("change")
 
     def recover(self) -> None:
         """Finish a change that was stopped halfway. Every job that replaces folders calls this first."""
-        markers = set(files.names_in(self.spark, files.join(self.path, "changes")))
-        for change in (marker.removesuffix(".ready") for marker in markers if marker.endswith(".ready")):
-            if f"{change}.done" not in markers and (
-                plan := files.read_json(self.spark, self._change_path(f"{change}.ready"))
-            ):
-                self._publish(change, plan)
+        begun = files.read_json(self.spark, self._change_path("begun.json"))
+        if begun and begun != files.read_json(self.spark, self._change_path("completed.json")):
+            self._publish(begun)
 
     def count_files(self) -> int:
         """The number of data files."""
@@ -141,12 +141,12 @@ class StoredTable:
         folders = self.folders_of(scattered)
         self.replace_folders(folders, self.read(folders))
 
-    def _publish(self, change: str, plan: dict) -> None:
+    def _publish(self, plan: dict) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._change_path(plan["staged"]))
         self.overwrite_folders(staged)
         for emptied in plan["emptied"]:
-            staged.drop(*self.folder_columns).limit(0).write.parquet(self._folder_path(emptied), mode="overwrite")
-        files.write_json(self.spark, self._change_path(f"{change}.done"), {})
+            self.overwrite_folder(emptied, staged.limit(0))
+        files.write_json(self.spark, self._change_path("completed.json"), plan)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return folder_writer(rows, self.folder_columns, self.sort_by)

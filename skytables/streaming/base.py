@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytables.functions import dates
 from skytables.operators.proximity import positions
+from skytables.plans.scratch import scratch_scope
 from skytables.sources import files
 from skytables.sources.stored_table import StoredTable
 from skytables.streaming.arrivals import triggered
@@ -23,7 +24,8 @@ def month_of(timestamp: str) -> str:
 class DetectionStreamJob(ABC):
     """A job that keeps tables in ``output`` current. Its checkpoint lives there too, so it resumes from there."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, **settings: float) -> None:
+        files.pin_settings(spark, output, job=type(self).__name__, **settings)
         self.spark, self.output = spark, output
 
     @abstractmethod
@@ -37,7 +39,7 @@ class DetectionStreamJob(ABC):
     def start(self, detections: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream at an interval such as ``"1 minute"``, or else until the job has caught up."""
         arrivals = positions(detections, "detection_id", "observed_at", "delivered_at")
-        writer = arrivals.writeStream.foreachBatch(self.process)
+        writer = arrivals.writeStream.foreachBatch(self._process_and_clean_up)
         return triggered(writer, files.join(self.output, "checkpoint"), every).start()
 
     def run(self, detections: DataFrame, every: str | None = None) -> DataFrame:
@@ -48,3 +50,7 @@ class DetectionStreamJob(ABC):
     def table(self, name: str, schema: str, folder_column: str, sort_by: Sequence[str] = ()) -> StoredTable:
         """One of the job's stored tables."""
         return StoredTable(self.spark, files.join(self.output, name), schema, [folder_column], sort_by)
+
+    def _process_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, batch_id)

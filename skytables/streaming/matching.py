@@ -8,8 +8,9 @@ from skytables.functions import dates
 from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.operators.counterparts import label_detections
 from skytables.operators.proximity import pairs_within, sites
-from skytables.plans.scratch import materialize, materialize_if_large
+from skytables.plans.scratch import materialize_if_large
 from skytables.plans.stages import add_columns
+from skytables.plans.tasks import side_by_side
 from skytables.streaming.base import DetectionStreamJob, month_of
 
 
@@ -17,7 +18,7 @@ class DetectionLabeller(DetectionStreamJob):
     """Stores each different detection once in ``labelled``, with its closest source or nulls."""
 
     def __init__(self, sources: DataFrame, output: str, radius_deg: float = MATCH_RADIUS_DEG) -> None:
-        super().__init__(sources.sparkSession, output)
+        super().__init__(sources.sparkSession, output, radius_deg=radius_deg)
         self._sites, self._radius_deg = sites(sources), radius_deg
         self.labelled = self.table(
             "labelled",
@@ -41,47 +42,45 @@ class DetectionLabeller(DetectionStreamJob):
 class RepeatPairFinder(DetectionStreamJob):
     """Stores once in ``pairs`` every two detections that are close on the sky and in time.
 
-    A batch is joined with the stored ``history`` of the months it touches. The join key includes a time
-    slot, so the detections of a much-observed place meet only those of the same night.
+    The detections that are new in a batch are joined with the stored ``history`` of the months they touch,
+    and their pairs make up that batch's folder. The join key includes a time slot, so the detections of a
+    much-observed place meet only those of the same night.
     """
 
     def __init__(
         self, spark: SparkSession, output: str, radius_deg: float = MATCH_RADIUS_DEG, max_gap_seconds: int = 3600
     ) -> None:
-        super().__init__(spark, output)
-        if not 0 < max_gap_seconds * dates.MICROS_PER_SECOND <= 7 * dates.MICROS_PER_DAY:
-            raise ValueError(f"the gap must be above 0 and at most a week, got {max_gap_seconds} seconds")
         self._radius_deg, self._gap_micros = radius_deg, max_gap_seconds * dates.MICROS_PER_SECOND
-        self.history = self.table(
-            "history",
-            "id long, ra_deg double, dec_deg double, observed_at timestamp, month int",
-            "month",
-            ["observed_at"],
-        )
-        self.pairs = self.table("pairs", "a_id long, b_id long, sep_deg double, month int", "month", ["a_id"])
+        if not 0 < self._gap_micros <= 7 * dates.MICROS_PER_DAY:
+            raise ValueError(f"the gap must be above 0 and at most a week, got {max_gap_seconds} seconds")
+        super().__init__(spark, output, radius_deg=radius_deg, max_gap_seconds=max_gap_seconds)
+        history_schema = "id long, ra_deg double, dec_deg double, observed_at timestamp, batch_id long, month int"
+        self.history = self.table("history", history_schema, "month", ["observed_at"])
+        self.pairs = self.table("pairs", "a_id long, b_id long, sep_deg double, batch_id long", "batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("observed_at IS NOT NULL").selectExpr(
             "detection_id AS id", "ra_deg", "dec_deg", "observed_at", f"{month_of('observed_at')} AS month"
         )
-        self.history.append_new(arrived, ["id"])
-
-        # With slots twice as long as the gap, the times within reach of a detection fall into two of them.
-        slot_micros = 2 * self._gap_micros
         reach = [f"timestamp_micros(unix_micros(observed_at) {sign} {self._gap_micros})" for sign in "-+"]
-        months = self.history.folders_of(
-            arrived.selectExpr(f"explode(array({', '.join(map(month_of, reach))})) AS month")
+        in_reach = arrived.selectExpr(f"explode(array({', '.join(map(month_of, reach))})) AS month")
+        months, _ = side_by_side(
+            self.spark,
+            lambda: self.history.folders_of(in_reach),
+            lambda: self.history.append_new(add_columns(arrived, batch_id=f"{batch_id}L"), ["id"]),
         )
+
+        # With slots twice as long as the gap, the times within reach of a detection fall into two of them.
+        history, slot_micros = self.history.read(months), 2 * self._gap_micros
         slots = ", ".join(dates.period_number(end, slot_micros) for end in reach)
-        seekers = add_columns(materialize_if_large(arrived.distinct()), slot=f"explode(array({slots}))")
-        known = add_columns(self.history.read(months), slot=dates.period_number("observed_at", slot_micros))
-        close = pairs_within(seekers, known, self._radius_deg, same=["slot"]).where(
-            f"a_id != b_id AND abs(unix_micros(a_observed_at) - unix_micros(b_observed_at)) <= {self._gap_micros}"
-        )
-        pairs = close.selectExpr(
-            "least(a_id, b_id) AS a_id", "greatest(a_id, b_id) AS b_id", "sep_deg", "least(a_month, b_month) AS month"
-        )
-        self.pairs.append_new(materialize(pairs), ["a_id", "b_id"])
+        new = materialize_if_large(history.where(f"batch_id = {batch_id}"))
+        new = add_columns(new, slot=f"explode(array({slots}))")
+        known = add_columns(history, slot=dates.period_number("observed_at", slot_micros))
+        in_time = f"abs(unix_micros(a_observed_at) - unix_micros(b_observed_at)) <= {self._gap_micros}"
+        one_way = "(b_batch_id < a_batch_id OR b_id < a_id)"
+        close = pairs_within(new, known, self._radius_deg, same=["slot"]).where(f"{in_time} AND {one_way}")
+        pairs = close.selectExpr("least(a_id, b_id) AS a_id", "greatest(a_id, b_id) AS b_id", "sep_deg")
+        self.pairs.overwrite_folder((batch_id,), pairs)
 
     def result(self) -> DataFrame:
-        return self.pairs.read().drop("month")
+        return self.pairs.read().drop("batch_id")

@@ -28,8 +28,8 @@ class RunningTotals(DetectionStreamJob):
 
     totals: StoredTable
 
-    def __init__(self, spark: SparkSession, output: str, entry_schema: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, entry_schema: str, **settings: float) -> None:
+        super().__init__(spark, output, **settings)
         schema = f"detection_id long, {entry_schema}, batch_id long, delivered_month int"
         self.ledger = self.table("ledger", schema, "delivered_month", ["detection_id"])
 
@@ -48,21 +48,23 @@ class RunningTotals(DetectionStreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         change = f"batch-{batch_id}"
         self.totals.recover()
-        if self.totals.has_applied(change):
+        if self.totals.last_change() == change:
             return
         arrived = add_columns(batch, delivered_month=month_of("delivered_at"))
         unseen, months = self.ledger.not_stored(arrived, ["detection_id"])
         self.ledger.append(add_columns(self.entries(unseen), batch_id=f"{batch_id}L"))
         added = self.as_totals(self.ledger.read(months).where(f"batch_id = {batch_id}"))
         folders = self.totals.folders_of(added)
-        self.totals.replace_folders(folders, self.combine(self.totals.read(folders).unionByName(added)), change)
+        old_and_new = self.totals.read(folders).select(*added.columns).unionByName(added)
+        self.totals.replace_folders(folders, self.combine(old_and_new), change)
 
 
 class DailyCellCounter(RunningTotals):
     """Counts detections per UTC day of observation and sky cell, however late they are delivered."""
 
     def __init__(self, spark: SparkSession, output: str, order: int = 5, late_after_hours: int = 48) -> None:
-        super().__init__(spark, output, "observed_on date, cell long, is_late boolean")
+        entry_schema = "observed_on date, cell long, is_late boolean"
+        super().__init__(spark, output, entry_schema, order=order, late_after_hours=late_after_hours)
         self._order, self._late_micros = order, late_after_hours * dates.MICROS_PER_HOUR
         schema = "observed_on date, cell long, n_detections long, n_late long, observed_month int"
         self.totals = self.table("counts", schema, "observed_month", ["observed_on", "cell"])
@@ -101,11 +103,13 @@ class NewSourceAlerter(RunningTotals):
         min_detections: int = 2,
         folder_order: int = 0,
     ) -> None:
-        super().__init__(sources.sparkSession, output, "pix long, observed_at timestamp")
+        settings = {"radius_deg": radius_deg, "min_detections": min_detections, "folder_order": folder_order}
+        super().__init__(sources.sparkSession, output, "pix long, observed_at timestamp", **settings)
         self._sites, self._radius_deg = sites(sources), radius_deg
         self._min_detections, self._folder_order = min_detections, folder_order
-        schema = "pix long, n_detections long, first_seen timestamp, last_seen timestamp, base_cell long"
-        self.totals = self.table("unexplained", schema, "base_cell", ["pix"])
+        schema = """pix long, n_detections long, first_seen timestamp, last_seen timestamp,
+                    is_alert boolean, base_cell long"""
+        self.totals = self.table("alerts", schema, "base_cell", ["pix"])
 
     def entries(self, detections: DataFrame) -> DataFrame:
         detections = materialize_if_large(detections)
@@ -120,13 +124,12 @@ class NewSourceAlerter(RunningTotals):
         return degrade_catalog(tallies, self._folder_order, name="base_cell")
 
     def combine(self, totals: DataFrame) -> DataFrame:
-        cells = totals.groupBy("base_cell", "pix")
-        return cells.agg(
-            *named(n_detections="sum(n_detections)", first_seen="min(first_seen)", last_seen="max(last_seen)")
-        )
+        tallies = named(n_detections="sum(n_detections)", first_seen="min(first_seen)", last_seen="max(last_seen)")
+        cells = totals.groupBy("base_cell", "pix").agg(*tallies)
+        return add_columns(cells, is_alert=f"n_detections >= {self._min_detections}")
 
     def result(self) -> DataFrame:
-        return self.totals.read().where(f"n_detections >= {self._min_detections}").drop("base_cell")
+        return self.totals.read().where("is_alert").drop("is_alert", "base_cell")
 
 
 class FootprintTracker(DetectionStreamJob):
@@ -137,7 +140,7 @@ class FootprintTracker(DetectionStreamJob):
     """
 
     def __init__(self, spark: SparkSession, output: str, leaf_order: int = 10) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, leaf_order=leaf_order)
         self._leaf_order = leaf_order
         self.leaves = self.table("leaves", "cell long, covered_at timestamp, base_cell long", "base_cell", ["cell"])
         schema = "cell_order int, cell long, covered_at timestamp, base_cell long"

@@ -43,9 +43,11 @@ def test_an_append_ignores_what_a_stopped_write_left(spark, tmp_path):
 def test_a_tree_survives_repeated_batches_and_a_stopped_compaction(spark, tmp_path, monkeypatch):
     delivery = brute.catalog(spark, "detection_id", brute.all_sky(np.random.default_rng(1), 200), repeats=20)
     tree = layout.GrowingTree(delivery, str(tmp_path), SkyTree([0]))
-    for name, batch in (("first", delivery.where("detection_id < 120")), ("second", delivery), ("second", delivery)):
-        tree.append(name, batch)
-    assert spark.read.parquet(f"{tmp_path}/rejected/second").count() == len(brute.UNUSABLE_POSITIONS)
+    for batch in (delivery.where("detection_id < 120"), delivery, delivery):
+        tree.append(batch)
+    assert tree.unplaced.read().count() == len(brute.UNUSABLE_POSITIONS)
+    with pytest.raises(ValueError, match="cannot be continued"):
+        layout.GrowingTree(delivery, str(tmp_path), SkyTree([1]))
 
     stop_once(monkeypatch, StoredTable, "overwrite_folders", after=False)
     with pytest.raises(Stopped):
