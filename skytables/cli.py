@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from typing import Literal, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from skytables.commands import COMMANDS
@@ -64,6 +65,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ValueError as error:
         print(f"skytables: {error}", file=sys.stderr)
         return 2
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"skytables: there is no {error.getMessageParameters()['path']}", file=sys.stderr)
+        return 2
     if report is not None:
         print(json.dumps(report, indent=2))
     return 0

@@ -13,6 +13,8 @@ MATCH_RADIUS_DEG = 0.000034722
 
 def double(value: float) -> str:
     """A double literal; a bare ``0.5`` would be a decimal in Spark SQL."""
+    if not math.isfinite(value):
+        raise ValueError(f"expected a finite number, got {value}")
     return f"{float(value)!r}D"
 
 

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-# What counts as white space, as an integer and as a decimal number. A plain cast would also accept
-# NaN, Infinity, hexadecimal digits and suffixes such as "1d".
+# The characters of white space, of an integer and of a decimal number. A cast checks their order, but
+# alone it would also accept NaN, Infinity, hexadecimal digits, suffixes such as "1d" and control characters.
 WHITE_SPACE = r" \t\r\n"
-INTEGER = r"[+-]?[0-9]+"
-DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+INTEGER_CHARACTERS = "-+0123456789"
+DECIMAL_CHARACTERS = "-+0123456789.eE"
 
 
-def _parse(text: str, pattern: str, sql_type: str) -> str:
-    padding = f"[{WHITE_SPACE}]*"
-    return rf"if({text} RLIKE r'\A{padding}{pattern}{padding}\z', try_cast({text} AS {sql_type}), NULL)"
+def _parse(text: str, characters: str, sql_type: str) -> str:
+    return rf"if({text} RLIKE r'\A[{characters}{WHITE_SPACE}]*\z', try_cast({text} AS {sql_type}), NULL)"
 
 
 def parse_decimal(text: str) -> str:
-    """The double that the text spells in ASCII digits, or null."""
-    return _parse(text, DECIMAL, "DOUBLE")
+    """The double that the text spells in ASCII digits, with an optional sign, exponent and padding, or null."""
+    return _parse(text, DECIMAL_CHARACTERS, "DOUBLE")
 
 
 def parse_integer(text: str) -> str:
     """The long that the text spells in ASCII digits, or null, also if it overflows."""
-    return _parse(text, INTEGER, "BIGINT")
+    return _parse(text, INTEGER_CHARACTERS, "BIGINT")
 
 
 def trimmed(text: str) -> str:

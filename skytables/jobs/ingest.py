@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytables.functions.healpix import INDEX_ORDER
+from skytables.functions.healpix import INDEX_ORDER, check_orders
 from skytables.jobs.common import REPLACE, JobResult, Report, finish, take_in_csv
 from skytables.operators.index import index_catalog
 from skytables.plans.stages import named
@@ -52,6 +52,7 @@ def index_raw_catalogs(
         write_indexed_text(index_catalog(rows, order), folder, unit, REPLACE)
         return read_indexed_text(spark, folder, unit, order, strict=False), counts
 
+    check_orders(order)
     surveys = [release.survey for release in releases]
     if len(set(surveys)) != len(surveys):
         raise ValueError(f"each release needs a name of its own, got {surveys}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 BYTES_PER_TASK = 128 * 1024**2
@@ -14,7 +16,9 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def broadcast_limit_bytes(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold``; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(prefix)
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -9,7 +9,8 @@ from skytables.operators.index import with_pixel
 from skytables.queries import inputs
 from skytables.queries import plain_sql as sql
 
-WANTED_CELL, WANTED_CELL_ORDER = 1231657334, 14
+# The cell that select_cell fetches, and its order.
+SELECTED_CELL, SELECTED_CELL_ORDER = 1231657334, 14
 
 
 def with_angles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +91,12 @@ FROM {sql.OPTICAL_INDEXED}"""
 
 def select_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """All detection rows inside one cell of the deep field."""
-    inside = index.select_cell(inputs.detections(spark, data_dir), WANTED_CELL, WANTED_CELL_ORDER)
+    inside = index.select_cell(inputs.detections(spark, data_dir), SELECTED_CELL, SELECTED_CELL_ORDER)
     return inside.select("detection_id", "ra_deg", "dec_deg", "observed_at", "pix")
 
 
 SELECT_CELL_SQL = f"""
-SELECT detection_id, ra_deg, dec_deg, observed_at, pix FROM {sql.DETECTION_ROWS} WHERE pix // 4 = {WANTED_CELL}"""
+SELECT detection_id, ra_deg, dec_deg, observed_at, pix FROM {sql.DETECTION_ROWS} WHERE pix // 4 = {SELECTED_CELL}"""
 
 
 def head_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from skytables.queries.neighbourhoods import CONE_SEARCH_SQL
 from skytables.sources.sky_tree import SkyTree
 from skytables.sources.tables import load
 
+# The cell that holds the much-observed deep field, and its order.
 DEEP_FIELD_CELL, DEEP_FIELD_ORDER = 4698, 5
 
 

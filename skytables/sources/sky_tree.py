@@ -36,9 +36,11 @@ class SkyTree:
     index_order: int = INDEX_ORDER
 
     def __post_init__(self) -> None:
-        healpix.check_orders(*self.orders, min(self.index_order, MAX_LEAF_ORDER))
-        if not self.orders or self.leaf_format not in LEAF_FORMATS:
-            raise ValueError(f"a tree needs at least one order and a leaf format out of {LEAF_FORMATS}")
+        finest = min(self.index_order, MAX_LEAF_ORDER)
+        if not self.orders or list(self.orders) != sorted(set(self.orders) & set(range(finest + 1))):
+            raise ValueError(f"a tree's orders must rise within [0, {finest}], got {list(self.orders)}")
+        if self.leaf_format not in LEAF_FORMATS:
+            raise ValueError(f"leaf_format must be one of {LEAF_FORMATS}, got {self.leaf_format!r}")
 
     @property
     def folder_orders(self) -> dict[str, int]:

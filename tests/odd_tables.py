@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from skytables.functions.sphere import MATCH_RADIUS_DEG
-from skytables.queries.indexing import WANTED_CELL, WANTED_CELL_ORDER
+from skytables.queries.indexing import SELECTED_CELL, SELECTED_CELL_ORDER
 from skytables.sources.tables import SCHEMAS
 from tests import brute_force as brute
 
@@ -46,7 +46,7 @@ INDEXED_LINES = [
 
 
 def _positions(seed: int, n_each: int) -> list[tuple]:
-    places = [*brute.AWKWARD_PLACES, *brute.centres(WANTED_CELL_ORDER, [WANTED_CELL]).tolist()]
+    places = [*brute.AWKWARD_PLACES, *brute.centres(SELECTED_CELL_ORDER, [SELECTED_CELL]).tolist()]
     cloud = brute.scatter(np.random.default_rng(seed), places, n_each, MATCH_RADIUS_DEG / 2).tolist()
     filled_cells = [
         *brute.centres(14, range(64, 84)).tolist(),

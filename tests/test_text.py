@@ -1,10 +1,13 @@
 """Parsing and writing catalog text. All lines here are made up, and many are corrupt on purpose."""
 
 import math
+import re
+from itertools import product
 
 import numpy as np
 import pytest
 
+from skytables.functions import text
 from skytables.operators.index import index_catalog, usable_rows
 from skytables.sources.indexed_text import parse_indexed_lines, read_indexed_text, write_indexed_text
 from skytables.sources.lines import BadLineError
@@ -50,6 +53,16 @@ INDEXED_REASONS = {
 }
 
 
+def test_every_short_text_parses_as_the_number_grammar_says(spark):
+    texts = ["".join(letters) for length in range(6) for letters in product("-+1.e \rd", repeat=length)]
+    decimal, integer = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", r"[+-]?[0-9]+"
+    parsed = brute.table(spark, "t string", zip(texts)).selectExpr(text.parse_decimal("t"), text.parse_integer("t"))
+    assert rows_of(parsed) == [
+        (float(t) if re.fullmatch(decimal, t.strip()) else None, int(t) if re.fullmatch(integer, t.strip()) else None)
+        for t in texts
+    ]
+
+
 def test_csv_reasons(spark):
     parsed = parse_csv_lines(brute.table(spark, "raw_line string", zip(CSV_REASONS)), LAYOUTS["optical"])
     assert dict(rows_of(parsed, "raw_line", "reason")) == CSV_REASONS
