@@ -11,7 +11,7 @@ from skytables.functions.healpix import INDEX_ORDER
 from skytables.operators.index import unusable_rows
 from skytables.sources import files
 from skytables.sources.indexed_text import parse_indexed_lines
-from skytables.sources.lines import good_lines, read_lines, set_bad_lines_aside
+from skytables.sources.lines import good_lines, parsed_once, read_lines, set_bad_lines_aside
 from skytables.sources.raw_csv import CsvLayout, parse_csv_lines
 
 REPLACE = "overwrite"
@@ -39,8 +39,9 @@ def finish(output: str, rows: DataFrame, **report: Any) -> JobResult:
 def take_in_csv(
     spark: SparkSession, path: str, layout: CsvLayout, output: str, name: str, strict: bool
 ) -> tuple[DataFrame, Report]:
-    """The good rows of raw CSV files and the line counts. Bad lines go to ``rejected/<name>``."""
-    return _screen(parse_csv_lines(read_lines(spark, path), layout), output, name, strict)
+    """The positions in raw CSV files and the line counts. Bad lines go to ``rejected/<name>``."""
+    positions_only = CsvLayout(layout.ra_field, layout.dec_field)
+    return _screen(parse_csv_lines(read_lines(spark, path), positions_only), output, name, strict)
 
 
 def take_in_indexed(
@@ -56,5 +57,6 @@ def set_unusable_aside(catalog: DataFrame, output: str, name: str) -> None:
 
 
 def _screen(parsed: DataFrame, output: str, name: str, strict: bool) -> tuple[DataFrame, Report]:
+    parsed = parsed_once(parsed)
     counts = set_bad_lines_aside(parsed, files.join(output, "rejected", name), strict, REPLACE)
     return good_lines(parsed).drop("file_name"), asdict(counts)

@@ -16,7 +16,7 @@ from skytables.plans.stages import named
 from skytables.plans.tasks import side_by_side
 from skytables.sources import files
 from skytables.sources.indexed_text import read_indexed_text, write_indexed_text
-from skytables.sources.lines import bad_lines
+from skytables.sources.lines import bad_lines, origin_columns, parsed_once
 from skytables.sources.raw_csv import CsvLayout
 from skytables.sources.tables import write_table
 
@@ -62,7 +62,9 @@ def index_raw_catalogs(
 
 def validate_lines(parsed: DataFrame, output: str) -> JobResult:
     """Save parsed lines that are bad as ``quarantine``, and ``n_good`` and ``n_bad`` per file as ``file_counts``."""
-    per_file = parsed.groupBy(*(name for name in ("survey", "file_name") if name in parsed.columns))
+    origin = origin_columns(parsed)
+    parsed = parsed_once(parsed.select(*origin, "raw_line", "reason"))
+    per_file = parsed.groupBy(*(name for name in origin if name != "line_id"))
     counts = per_file.agg(*named(n_good="count_if(reason IS NULL)", n_bad="count(reason)"))
     quarantine, counts = side_by_side(
         parsed.sparkSession,

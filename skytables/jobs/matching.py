@@ -12,7 +12,6 @@ from skytables.jobs.common import REPLACE, JobResult, Report, finish, set_unusab
 from skytables.jobs.ingest import RawRelease
 from skytables.operators import counterparts, same_cell
 from skytables.operators.index import with_degrees, with_pixel
-from skytables.plans.scratch import materialize_if_large
 from skytables.plans.stages import named
 from skytables.plans.tasks import side_by_side
 from skytables.sources import files
@@ -90,7 +89,7 @@ def _take_in_both(
 ) -> tuple[DataFrame, DataFrame, Report]:
     def take_in(path: str, side: str) -> tuple[DataFrame, Report]:
         rows, counts = take_in_indexed(spark, path, output, side, strict)
-        return with_degrees(materialize_if_large(rows)), counts
+        return with_degrees(rows), counts
 
     (a, a_counts), (b, b_counts) = side_by_side(spark, partial(take_in, a_path, "a"), partial(take_in, b_path, "b"))
     return a, b, {"a": a_counts, "b": b_counts}
@@ -114,7 +113,7 @@ def _stored_index(
     if not reused:
         files.write_json(spark, receipt_path, {})
         rows, counts = take_in_csv(spark, release.path, release.layout, output, side, strict)
-        with_pixel(rows.select("ra_deg", "dec_deg"), order).write.parquet(folder, mode=REPLACE)
+        with_pixel(rows, order).write.parquet(folder, mode=REPLACE)
         receipt = {"recipe": recipe, "lines": counts}
         files.write_json(spark, receipt_path, receipt)
     indexed = spark.read.schema("ra_deg double, dec_deg double, pix long").parquet(folder)

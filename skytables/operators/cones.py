@@ -52,8 +52,8 @@ def _near_cone(cells: DataFrame) -> DataFrame:
             "_cell_radius": f"{sphere.double(healpix.cell_radius_deg(0))} / shiftleft(1L, cell_order)",
         },
     ]
-    judged = derive(cells, stages, near="_beyond_rim <= _cell_radius", on_rim="_beyond_rim > -_cell_radius")
-    return judged.where("near")
+    placed = derive(cells, stages, near="_beyond_rim <= _cell_radius", on_rim="_beyond_rim > -_cell_radius")
+    return placed.where("near")
 
 
 def _split_rim(cells: DataFrame, levels: int) -> DataFrame:

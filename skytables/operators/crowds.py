@@ -9,7 +9,7 @@ otherwise both cells are split, until they are small enough to compare point by
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from skytables.functions import healpix, sphere
 from skytables.functions.healpix import MAX_ORDER, ancestor
 from skytables.operators.index import with_pixel
-from skytables.operators.proximity import as_sides, pairs_within
+from skytables.operators.proximity import as_sides, candidates_within
 from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
 from skytables.plans.sizing import spread, task_count
 from skytables.plans.skew import lookup_join
@@ -28,12 +28,11 @@ DEFAULT_CROWD_SIZE = 256
 
 _AXES = "xyz"
 _ORDERS_PER_SPLIT = 2
+_SAMPLED_ROWS_PER_CROWD = 16
 
 # More than the floating-point error in the distance between two unit vectors.
 _CHORD_SLACK = 1e-14
 
-_SAME_PLACE = "a_ra = b_ra AND a_dec = b_dec"
-
 
 def cell_order_for(reach_deg: float) -> int:
     """The order of the ``cell`` column expected here: any two points of one cell are within reach."""
@@ -41,104 +40,129 @@ def cell_order_for(reach_deg: float) -> int:
 
 
 def pair_bundles(sites: DataFrame, edges_deg: Sequence[float]) -> DataFrame:
-    """Rows of ``sep_deg`` and ``n_pairs`` that account once for each pair closer than the last edge.
+    """Rows of ``bin`` and ``n_pairs`` that account once for each pair closer than the last of the edges.
 
-    ``sites`` has one row per position, with ``cell`` and ``copies``. All pairs of a row lie between the
-    same two edges as its ``sep_deg``.
+    ``sites`` has one row per position, with ``cell`` and ``copies``. A pair's bin is the number of edges
+    that its separation reaches.
     """
-    return _bundles(sites, list(edges_deg), links_only=False).select("sep_deg", "n_pairs")
+    return _Census(sites, edges_deg, links_only=False).bundles().select("bin", "n_pairs")
 
 
 def cell_links(points: DataFrame, reach_deg: float) -> DataFrame:
     """The pairs ``a`` and ``b`` of different cells that hold two points strictly within reach of each other."""
-    bundles = _bundles(points.selectExpr("ra_deg", "dec_deg", "cell", "1L AS copies"), [reach_deg], links_only=True)
-    return bundles.where("a_cell != b_cell").selectExpr("a_cell AS a", "b_cell AS b").distinct()
-
-
-def _bundles(points: DataFrame, edges_deg: list[float], links_only: bool) -> DataFrame:
-    crowd_size = int(points.sparkSession.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
-    points = points.select("ra_deg", "dec_deg", "cell", "copies")
-    crowded_cells = points.groupBy("cell").count().where(f"count > {crowd_size}").select("cell")
-    crowded_cells, n_crowded = materialize_with_total(crowded_cells)
-    if n_crowded == 0:
-        return _listed(points, edges_deg[-1])
-    uncrowded = materialize_if_large(lookup_join(points, crowded_cells, ["cell"], "left_anti"))
-    crowd = _with_fringe(lookup_join(points, crowded_cells, ["cell"], "left_semi"), uncrowded, edges_deg[-1])
-    in_bulk = _walk(materialize(with_pixel(crowd, MAX_ORDER, "finest")), edges_deg, crowd_size, links_only)
-    return reduce(DataFrame.unionByName, in_bulk, _listed(uncrowded, edges_deg[-1]))
-
-
-def _listed(points: DataFrame, reach_deg: float) -> DataFrame:
-    points = spread(points)
-    return _bundled(pairs_within(points, points, reach_deg).where(_in_order("cell")))
-
-
-def _with_fringe(crowded: DataFrame, uncrowded: DataFrame, reach_deg: float) -> DataFrame:
-    """The different points of the crowded cells and, marked as not ``crowded``, all others within their reach."""
-    anchors = crowded.groupBy("cell").agg(*named(point="min(struct(ra_deg, dec_deg))")).select("point.*")
-    fringe = pairs_within(materialize_if_large(anchors), uncrowded, 2 * reach_deg)
-    fringe = fringe.selectExpr("b_ra AS ra_deg", "b_dec AS dec_deg", "cell", "copies", "false AS crowded")
-    return add_columns(crowded, crowded="true").unionByName(fringe).distinct()
-
-
-def _in_order(column: str) -> str:
-    """Keeps one of the two directions in which a self-join finds a pair, and each row with itself."""
-    return f"(a_{column} < b_{column} OR a_{column} = b_{column} AND (a_ra < b_ra OR a_ra = b_ra AND a_dec <= b_dec))"
-
-
-def _bundled(pairs: DataFrame, *columns: str) -> DataFrame:
-    n_pairs = f"if({_SAME_PLACE}, a_copies * (a_copies - 1) DIV 2, a_copies * b_copies)"
-    return pairs.selectExpr("a_cell", "b_cell", "sep_deg", f"{n_pairs} AS n_pairs", *columns)
-
-
-def _walk(crowd: DataFrame, edges_deg: list[float], crowd_size: int, links_only: bool) -> Iterator[DataFrame]:
-    """The bundles that involve a crowded cell, level by level. A *node* is a cell or one of its sub-cells."""
-    reach_deg = edges_deg[-1]
-    order = cell_order_for(reach_deg)
-    nodes = materialize_if_large(_nodes(crowd, order))
-    node_pairs = pairs_within(nodes, nodes, 3 * reach_deg).where("a_crowded OR b_crowded")
-    while True:
-        verdict = _verdict(edges_deg, crowd_size, links_only, can_split=order < MAX_ORDER)
-        judged = _bundled(node_pairs.where("a_node <= b_node"), "a_node", "b_node", f"{verdict} AS verdict")
-        judged, n_to_split = materialize_with_total(judged.where("verdict != 'drop'"), "count_if(verdict = 'split')")
-        settled = judged.where("verdict = 'settled'").drop("a_node", "b_node", "verdict")
-        yield settled
-        if links_only:
-            judged = judged.join(settled.select("a_cell", "b_cell").distinct(), ["a_cell", "b_cell"], "left_anti")
-        members = add_columns(crowd, parent=ancestor("finest", MAX_ORDER, order))
-        compared = _expand(judged.where("verdict = 'compare'"), members).where(_in_order("parent"))
-        yield _bundled(compared.where(f"sep_deg < {sphere.double(reach_deg)}"))
-        if n_to_split == 0:
-            return
-        finer = min(order + _ORDERS_PER_SPLIT, MAX_ORDER)
-        children = add_columns(_nodes(crowd, finer), parent=ancestor("node", finer, order))
-        node_pairs, order = _expand(judged.where("verdict = 'split'"), children), finer
+    census = _Census(points.selectExpr("ra_deg", "dec_deg", "cell", "1L AS copies"), [reach_deg], links_only=True)
+    return census.bundles().where("a_cell != b_cell").selectExpr("a_cell AS a", "b_cell AS b").distinct()
+
+
+class _Census:
+    """The close pairs of some points. With ``links_only``, one pair between two cells stands in for all."""
+
+    def __init__(self, points: DataFrame, edges_deg: Sequence[float], links_only: bool) -> None:
+        self._points = points.select("ra_deg", "dec_deg", "cell", "copies")
+        self._edges_deg, self._reach_deg, self._links_only = list(edges_deg), edges_deg[-1], links_only
+        self._crowd_size = int(points.sparkSession.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
+
+    def bundles(self) -> DataFrame:
+        """``a_cell``, ``b_cell``, ``bin`` and ``n_pairs``."""
+        crowded_cells, n_crowded = materialize_with_total(self._crowded_cells())
+        if n_crowded == 0:
+            return self._listed(self._points)
+        crowded = lookup_join(self._points, crowded_cells, ["cell"], "left_semi")
+        uncrowded = materialize_if_large(lookup_join(self._points, crowded_cells, ["cell"], "left_anti"))
+        in_bulk = self._walk(materialize(self._with_fringe(crowded, uncrowded)))
+        return reduce(DataFrame.unionByName, in_bulk, self._listed(uncrowded))
+
+    def _crowded_cells(self) -> DataFrame:
+        """A sample is enough to find them, because both ways of pairing are exact for any cell."""
+        fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / self._crowd_size)
+        counts = self._points.select("cell").sample(fraction, seed=0).groupBy("cell").count()
+        return counts.where(f"count > {fraction * self._crowd_size}").select("cell")
+
+    def _listed(self, uncrowded: DataFrame) -> DataFrame:
+        points = add_columns(spread(uncrowded), **sphere.unit_vector())
+        return self._compared(candidates_within(points, points, self._reach_deg), "cell")
+
+    def _with_fringe(self, crowded: DataFrame, uncrowded: DataFrame) -> DataFrame:
+        """The different points of the crowded cells and, marked as not ``crowded``, all others within their reach."""
+        anchors = crowded.groupBy("cell").agg(*named(point="min(struct(ra_deg, dec_deg))")).select("point.*")
+        fringe = candidates_within(materialize_if_large(anchors), uncrowded, 2 * self._reach_deg)
+        fringe = fringe.selectExpr("b_ra AS ra_deg", "b_dec AS dec_deg", "cell", "copies", "false AS crowded")
+        crowd = add_columns(crowded, crowded="true").unionByName(fringe).distinct()
+        return add_columns(with_pixel(crowd, MAX_ORDER, "finest"), **sphere.unit_vector())
+
+    def _walk(self, crowd: DataFrame) -> Iterator[DataFrame]:
+        """The bundles that involve a crowded cell, level by level. A *node* is a cell or one of its sub-cells."""
+        order = cell_order_for(self._reach_deg)
+        nodes = materialize_if_large(_nodes(crowd, order))
+        node_pairs = candidates_within(nodes, nodes, 3 * self._reach_deg).where("a_crowded OR b_crowded")
+        while True:
+            triaged = self._triaged(node_pairs.where("a_node <= b_node"), can_split=order < MAX_ORDER)
+            triaged, n_to_split = materialize_with_total(triaged, "count_if(action = 'split')")
+            settled = triaged.where("action = 'settle'").drop("a_node", "b_node", "action")
+            yield settled
+            if self._links_only:
+                triaged = triaged.join(settled.select("a_cell", "b_cell").distinct(), ["a_cell", "b_cell"], "left_anti")
+            members = add_columns(crowd, parent=ancestor("finest", MAX_ORDER, order))
+            yield self._compared(_expand(triaged.where("action = 'compare'"), members), "parent")
+            if n_to_split == 0:
+                return
+            finer = min(order + _ORDERS_PER_SPLIT, MAX_ORDER)
+            children = add_columns(_nodes(crowd, finer), parent=ancestor("node", finer, order))
+            node_pairs, order = _expand(triaged.where("action = 'split'"), children), finer
+
+    def _triaged(self, node_pairs: DataFrame, can_split: bool) -> DataFrame:
+        """The node pairs within reach, each with its ``action``: ``settle``, ``compare`` or ``split``."""
+        gaps = (f"greatest(0D, a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis})" for axis in _AXES)
+        spans = (f"greatest(a_max_{axis} - b_min_{axis}, b_max_{axis} - a_min_{axis})" for axis in _AXES)
+        bounds = [{"_nearest": _squared_length(gaps), "_farthest": _squared_length(spans)}]
+        pairs = derive(node_pairs, bounds, bin=self._lowest_bin("_nearest"), last_bin=self._highest_bin("_farthest"))
+        settles = "bin = last_bin"
+        if self._links_only:
+            pairs = pairs.where("a_cell != b_cell")
+            settles = f"{sphere.great_circle()} < {sphere.double(self._reach_deg)}"
+        action = f"""CASE WHEN {settles} THEN 'settle'
+                          WHEN {can_split} AND double(a_n_sites) * b_n_sites > {self._crowd_size**2} THEN 'split'
+                          ELSE 'compare' END"""
+        return self._as_bundles(pairs, "a_node", "b_node", f"{action} AS action")
+
+    def _compared(self, pairs: DataFrame, group: str) -> DataFrame:
+        """A bundle per pair of points, in one of its two directions.
+
+        The chord decides the bin without any trigonometry, unless it is too close to an edge to tell.
+        """
+        by_position = "(a_ra < b_ra OR a_ra = b_ra AND a_dec <= b_dec)"
+        one_way = pairs.where(f"a_{group} < b_{group} OR a_{group} = b_{group} AND {by_position}")
+        chord = {"_chord": _squared_length(f"(a_{axis} - b_{axis})" for axis in _AXES)}
+        stages = [chord, {"_bin": self._lowest_bin("_chord")}]
+        next_edge = f"get(array({', '.join(map(sphere.double, self._edges_deg))}), _bin)"
+        passes_next_edge = f"_bin < {self._highest_bin('_chord')} AND {sphere.great_circle()} >= {next_edge}"
+        return self._as_bundles(derive(one_way, stages, bin=f"_bin + int({passes_next_edge})"))
+
+    def _as_bundles(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        n_pairs = "if(a_ra = b_ra AND a_dec = b_dec, a_copies * (a_copies - 1) DIV 2, a_copies * b_copies)"
+        in_reach = pairs.where(f"bin < {len(self._edges_deg)}")
+        return in_reach.selectExpr("a_cell", "b_cell", "bin", f"{n_pairs} AS n_pairs", *columns)
+
+    def _lowest_bin(self, squared_chord: str) -> str:
+        return self._bin_of_chord(squared_chord, _CHORD_SLACK)
+
+    def _highest_bin(self, squared_chord: str) -> str:
+        return self._bin_of_chord(squared_chord, -_CHORD_SLACK)
+
+    def _bin_of_chord(self, squared_chord: str, slack: float) -> str:
+        return sphere.edges_passed(squared_chord, [(sphere.chord(edge) + slack) ** 2 for edge in self._edges_deg])
+
+
+def _squared_length(components: Iterable[str]) -> str:
+    return " + ".join(f"{component} * {component}" for component in components)
 
 
 def _nodes(crowd: DataFrame, order: int) -> DataFrame:
     """Each occupied node with its counts, its bounding box and the position of one of its points."""
-    vectors = add_columns(crowd, node=ancestor("finest", MAX_ORDER, order), **sphere.unit_vector())
     box = {f"{bound}_{axis}": f"{bound}({axis})" for axis in _AXES for bound in ("min", "max")}
     summary = named(copies="sum(copies)", n_sites="count(*)", point="min(struct(ra_deg, dec_deg))", **box)
-    return vectors.groupBy("cell", "crowded", "node").agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
-
-
-def _verdict(edges_deg: list[float], crowd_size: int, links_only: bool, can_split: bool) -> str:
-    """What to do with a pair of nodes: ``drop`` it, count it as ``settled``, ``compare`` its points or ``split`` it."""
-    gaps = (f"pow(greatest(0D, a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}), 2D)" for axis in _AXES)
-    spans = (f"pow(greatest(a_max_{axis} - b_min_{axis}, b_max_{axis} - a_min_{axis}), 2D)" for axis in _AXES)
-    nearest = f"sqrt({' + '.join(gaps)}) - {sphere.double(_CHORD_SLACK)}"
-    farthest = f"sqrt({' + '.join(spans)}) + {sphere.double(_CHORD_SLACK)}"
-    chords = [sphere.chord(edge) for edge in edges_deg]
-    drop = f"{nearest} >= {sphere.double(chords[-1])}"
-    if links_only:
-        drop, settled = f"a_cell = b_cell OR {drop}", f"sep_deg < {sphere.double(edges_deg[-1])}"
-    else:
-        settled = f"{sphere.edges_passed(nearest, chords)} = {sphere.edges_passed(farthest, chords)}"
-    return f"""CASE WHEN {drop} THEN 'drop'
-                    WHEN {settled} THEN 'settled'
-                    WHEN {can_split} AND double(a_n_sites) * b_n_sites > {crowd_size**2} THEN 'split'
-                    ELSE 'compare' END"""
+    nodes = crowd.groupBy("cell", "crowded", *named(node=ancestor("finest", MAX_ORDER, order)))
+    return nodes.agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
 
 
 def _expand(node_pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -146,5 +170,5 @@ def _expand(node_pairs: DataFrame, contents: DataFrame) -> DataFrame:
     a, b = as_sides(contents, contents)
     halves = node_pairs.selectExpr("a_node AS a_parent", "b_node AS b_parent").join(a, "a_parent")
     # The rows are few and the work is in their pairs, which adaptive execution would leave to one task.
-    pairs = halves.repartition(task_count(contents), "b_parent").join(b, "b_parent")
-    return derive(pairs, [], sep_deg=sphere.great_circle())
+    n_tasks = task_count(contents)
+    return halves.repartition(n_tasks, "b_parent").join(b.repartition(n_tasks, "b_parent"), "b_parent")

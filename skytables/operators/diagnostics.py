@@ -1,4 +1,4 @@
-"""Reports that help to choose a match's radius and index order, and to judge its quality.
+"""Reports that help to choose a match's radius and index order, and to assess its quality.
 
 Sources at one position are matched once and counted by their number of copies.
 """
@@ -39,9 +39,9 @@ def edge_loss_by_cell(
     fate = f"""CASE WHEN a_pix != b_pix THEN 'split'
                     WHEN {sphere.flat_distance()} >= {sphere.double(radius_deg)} THEN 'flat_missed'
                     ELSE 'found' END"""
-    judged = add_columns(pairs, cell=ancestor("a_pix", index_order, area_order), fate=fate)
+    classified = add_columns(pairs, cell=ancestor("a_pix", index_order, area_order), fate=fate)
     counts = {f"n_{name}": f"sum(if(fate = '{name}', copies, 0))" for name in ("split", "flat_missed", "found")}
-    return judged.groupBy("cell").agg(*named(n_matches="sum(copies)", **counts))
+    return classified.groupBy("cell").agg(*named(n_matches="sum(copies)", **counts))
 
 
 def radius_sweep(

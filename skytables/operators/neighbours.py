@@ -35,10 +35,8 @@ def angular_pair_counts(catalog: DataFrame, edges_arcsec: Sequence[int], id_col:
     edges_deg = [edge * ARCSEC for edge in edges_arcsec]
     points = with_pixel(sites(places(catalog, id_col), "id"), crowds.cell_order_for(edges_deg[-1]), "cell")
     bundles = crowds.pair_bundles(materialize(points), edges_deg)
-    binned = bundles.selectExpr(f"{sphere.edges_passed('sep_deg', edges_deg)} AS bin", "n_pairs")
-    every_bin = binned.unionByName(
-        listing(catalog.sparkSession, "bin", range(len(edges_deg))), allowMissingColumns=True
-    )
+    all_bins = listing(catalog.sparkSession, "bin", range(len(edges_deg)))
+    every_bin = bundles.unionByName(all_bins, allowMissingColumns=True)
     edges = f"array(0, {', '.join(map(str, edges_arcsec))})"
     counts = every_bin.groupBy("bin").agg(*named(n_pairs="coalesce(sum(n_pairs), 0L)"))
     return counts.selectExpr(f"{edges}[bin] AS from_arcsec", f"{edges}[bin + 1] AS to_arcsec", "n_pairs")

@@ -84,14 +84,10 @@ def pairs_within(
     pass the smaller catalog first. With ``distinct_b``, equal rows of ``b`` count once. With
     ``keep_unmatched_b``, a row of ``b`` without a partner stays, with nulls for the other columns.
     """
-    if not radius_deg > 0:
-        raise ValueError(f"the radius must be above 0, got {radius_deg}")
-    level = zones.level_for(min(max(_PREFERRED_BOX_HEIGHT_DEG, 2 * radius_deg), 16 * radius_deg))
-    radius, keys = sphere.double(radius_deg), ["box", *same]
-    a, b = as_sides(usable_rows(a), usable_rows(b), same)
-    a, b = _in_touched_boxes(a, radius, level), _in_own_box(b, level)
+    radius = sphere.double(radius_deg)
     if not keep_unmatched_b:
-        return _closer_than(balanced_join(b, a, keys, distinct_left=distinct_b), radius)
+        return _closer_than(candidates_within(a, b, radius_deg, same, distinct_b), radius)
+    (a, b), keys = _boxed_sides(a, b, radius_deg, same), ["box", *same]
     if fits_broadcast(b) and not fits_broadcast(a):
         # Spark cannot broadcast the side that an outer join keeps, and would shuffle all of the other.
         a = a.join(b.select(*keys), keys, "left_semi")
@@ -100,6 +96,15 @@ def pairs_within(
     return pairs.selectExpr("* EXCEPT (_half_width)", f"{sphere.great_circle()} AS sep_deg")
 
 
+def candidates_within(
+    a: DataFrame, b: DataFrame, radius_deg: float, same: Sequence[str] = (), distinct_b: bool = False
+) -> DataFrame:
+    """The pairs of :func:`pairs_within` and those in the corners of a circle's bounding box, not yet measured."""
+    a, b = _boxed_sides(a, b, radius_deg, same)
+    pairs = balanced_join(b, a, ["box", *same], distinct_left=distinct_b)
+    return pairs.where(_in_bounding_box(sphere.double(radius_deg))).drop("_half_width")
+
+
 def pairs_in_circles(circles: DataFrame, points: DataFrame) -> DataFrame:
     """Like :func:`pairs_within`, but each circle (side a) has its own ``radius_deg``.
 
@@ -121,7 +126,16 @@ def pairs_in_circles(circles: DataFrame, points: DataFrame) -> DataFrame:
     if sparse or not populous:
         boxed_points, boxed_circles = sides(sparse or [0])
         candidates.append(boxed_points.join(F.broadcast(boxed_circles), "box"))
-    return _closer_than(reduce(DataFrame.unionByName, candidates), "_radius").drop("_radius", "box")
+    pairs = reduce(DataFrame.unionByName, candidates).where(_in_bounding_box("_radius"))
+    return _closer_than(pairs, "_radius").drop("_radius", "_half_width", "box")
+
+
+def _boxed_sides(a: DataFrame, b: DataFrame, radius_deg: float, same: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    if not radius_deg > 0:
+        raise ValueError(f"the radius must be above 0, got {radius_deg}")
+    level = zones.level_for(min(max(_PREFERRED_BOX_HEIGHT_DEG, 2 * radius_deg), 16 * radius_deg))
+    a, b = as_sides(usable_rows(a), usable_rows(b), same)
+    return _in_touched_boxes(a, sphere.double(radius_deg), level), _in_own_box(b, level)
 
 
 def _levels_by_size(circles: DataFrame) -> tuple[list[int], list[int]]:
@@ -157,5 +171,4 @@ def _in_bounding_box(radius: str) -> str:
 
 
 def _closer_than(candidates: DataFrame, radius: str) -> DataFrame:
-    measured = derive(candidates.where(_in_bounding_box(radius)), [], sep_deg=sphere.great_circle())
-    return measured.where(f"sep_deg < {radius}").drop("_half_width")
+    return derive(candidates, [], sep_deg=sphere.great_circle()).where(f"sep_deg < {radius}")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from skytables.plans.scratch import materialize_if_large
 from skytables.plans.stages import named
 
 CRLF = "\r\n"
@@ -41,6 +43,14 @@ def unpack_lines(lines: DataFrame, path: str) -> str:
     return path
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Save a large parser output that will be read repeatedly, since parsing costs far more than Parquet does.
+
+    Only bad lines keep their text.
+    """
+    return materialize_if_large(parsed.withColumn("raw_line", F.expr("nvl2(reason, raw_line, NULL)")))
+
+
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The rows of a parser's output that have no ``reason`` against them, without their text."""
     return parsed.where("reason IS NULL").drop("reason", "raw_line")
@@ -48,8 +58,12 @@ def good_lines(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The other rows: where each came from, its unchanged text and the ``reason``."""
-    origin = [name for name in ("survey", "line_id", "file_name") if name in parsed.columns]
-    return parsed.where("reason IS NOT NULL").select(*origin, "raw_line", "reason")
+    return parsed.where("reason IS NOT NULL").select(*origin_columns(parsed), "raw_line", "reason")
+
+
+def origin_columns(lines: DataFrame) -> list[str]:
+    """Those columns that say where a line came from."""
+    return [name for name in ("survey", "line_id", "file_name") if name in lines.columns]
 
 
 def require_good(parsed: DataFrame) -> None:
