@@ -4,35 +4,45 @@ Pairs between uncrowded cells come from an ordinary distance join. That is linea
 bounded number of their points can be near any one point. Pairs that involve a crowded cell are settled
 in bulk by a dual-tree walk (Gray and Moore, "N-body problems in statistical learning", 2001): if the
 bounding boxes of two cells put all their pairs into one distance bin, one row stands for them all;
-otherwise both cells are split, until they are small enough to compare point by point.
+otherwise both cells are split, until they are small enough to compare as two short arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skytables.functions import healpix, sphere
 from skytables.functions.healpix import MAX_ORDER, ancestor
 from skytables.operators.index import with_pixel
-from skytables.operators.proximity import as_sides, candidates_within
+from skytables.operators.proximity import as_sides, pairs_within
 from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
 from skytables.plans.sizing import spread, task_count
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, derive, named
+from skytables.plans.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 CROWD_SIZE_SETTING = "spark.skytables.crowd.rowsPerCell"
-DEFAULT_CROWD_SIZE = 256
+DEFAULT_CROWD_SIZE = 128
 
 _AXES = "xyz"
 _ORDERS_PER_SPLIT = 2
 _SAMPLED_ROWS_PER_CROWD = 16
 
+# A node is compared as an array once it has at most this many times the points of a crowded cell.
+_CROWDS_PER_ARRAY = 4
+
 # More than the floating-point error in the distance between two unit vectors.
 _CHORD_SLACK = 1e-14
 
+_BUNDLE_SCHEMA = "a_cell long, b_cell long, bin long, n_pairs long"
+
 
 def cell_order_for(reach_deg: float) -> int:
     """The order of the ``cell`` column expected here: any two points of one cell are within reach."""
@@ -45,7 +55,7 @@ def pair_bundles(sites: DataFrame, edges_deg: Sequence[float]) -> DataFrame:
     ``sites`` has one row per position, with ``cell`` and ``copies``. A pair's bin is the number of edges
     that its separation reaches.
     """
-    return _Census(sites, edges_deg, links_only=False).bundles().select("bin", "n_pairs")
+    return _Census(sites, edges_deg, links_only=False).bundles().selectExpr("int(bin) AS bin", "n_pairs")
 
 
 def cell_links(points: DataFrame, reach_deg: float) -> DataFrame:
@@ -79,90 +89,83 @@ class _Census:
         return counts.where(f"count > {fraction * self._crowd_size}").select("cell")
 
     def _listed(self, uncrowded: DataFrame) -> DataFrame:
-        points = add_columns(spread(uncrowded), **sphere.unit_vector())
-        return self._compared(candidates_within(points, points, self._reach_deg), "cell")
+        points = spread(uncrowded)
+        return self._bundled(pairs_within(points, points, self._reach_deg).where(_one_way("cell")))
 
     def _with_fringe(self, crowded: DataFrame, uncrowded: DataFrame) -> DataFrame:
         """The different points of the crowded cells and, marked as not ``crowded``, all others within their reach."""
         anchors = crowded.groupBy("cell").agg(*named(point="min(struct(ra_deg, dec_deg))")).select("point.*")
-        fringe = candidates_within(materialize_if_large(anchors), uncrowded, 2 * self._reach_deg)
+        fringe = pairs_within(materialize_if_large(anchors), uncrowded, 2 * self._reach_deg)
         fringe = fringe.selectExpr("b_ra AS ra_deg", "b_dec AS dec_deg", "cell", "copies", "false AS crowded")
-        crowd = add_columns(crowded, crowded="true").unionByName(fringe).distinct()
-        return add_columns(with_pixel(crowd, MAX_ORDER, "finest"), **sphere.unit_vector())
+        return with_pixel(add_columns(crowded, crowded="true").unionByName(fringe).distinct(), MAX_ORDER, "finest")
 
     def _walk(self, crowd: DataFrame) -> Iterator[DataFrame]:
         """The bundles that involve a crowded cell, level by level. A *node* is a cell or one of its sub-cells."""
         order = cell_order_for(self._reach_deg)
-        nodes = materialize_if_large(_nodes(crowd, order))
-        node_pairs = candidates_within(nodes, nodes, 3 * self._reach_deg).where("a_crowded OR b_crowded")
+        nodes = materialize(_nodes(crowd, order))
+        node_pairs = pairs_within(nodes, nodes, 3 * self._reach_deg).where("a_crowded OR b_crowded")
         while True:
-            triaged = self._triaged(node_pairs.where("a_node <= b_node"), can_split=order < MAX_ORDER)
-            triaged, n_to_split = materialize_with_total(triaged, "count_if(action = 'split')")
+            triaged, n_to_split = materialize_with_total(self._triaged(node_pairs), "count_if(action = 'split')")
             settled = triaged.where("action = 'settle'").drop("a_node", "b_node", "action")
             yield settled
             if self._links_only:
                 triaged = triaged.join(settled.select("a_cell", "b_cell").distinct(), ["a_cell", "b_cell"], "left_anti")
             members = add_columns(crowd, parent=ancestor("finest", MAX_ORDER, order))
-            yield self._compared(_expand(triaged.where("action = 'compare'"), members), "parent")
+            yield self._compared(triaged.where("action = 'compare'"), members)
             if n_to_split == 0:
                 return
-            finer = min(order + _ORDERS_PER_SPLIT, MAX_ORDER)
-            children = add_columns(_nodes(crowd, finer), parent=ancestor("node", finer, order))
-            node_pairs, order = _expand(triaged.where("action = 'split'"), children), finer
-
-    def _triaged(self, node_pairs: DataFrame, can_split: bool) -> DataFrame:
-        """The node pairs within reach, each with its ``action``: ``settle``, ``compare`` or ``split``."""
-        gaps = (f"greatest(0D, a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis})" for axis in _AXES)
-        spans = (f"greatest(a_max_{axis} - b_min_{axis}, b_max_{axis} - a_min_{axis})" for axis in _AXES)
-        bounds = [{"_nearest": _squared_length(gaps), "_farthest": _squared_length(spans)}]
-        pairs = derive(node_pairs, bounds, bin=self._lowest_bin("_nearest"), last_bin=self._highest_bin("_farthest"))
-        settles = "bin = last_bin"
-        if self._links_only:
-            pairs = pairs.where("a_cell != b_cell")
-            settles = f"{sphere.great_circle()} < {sphere.double(self._reach_deg)}"
+            to_split = triaged.where("action = 'split'")
+            if order == MAX_ORDER:
+                yield self._bundled(_measured(_expand(to_split, members)).where(_one_way("parent")))
+                return
+            coarser, order = order, min(order + _ORDERS_PER_SPLIT, MAX_ORDER)
+            children = materialize(add_columns(_nodes(crowd, order), parent=ancestor("node", order, coarser)))
+            node_pairs = _measured(_expand(to_split, children))
+
+    def _triaged(self, node_pairs: DataFrame) -> DataFrame:
+        """Each pair of nodes within reach, once, with its ``action``: ``settle``, ``compare`` or ``split``."""
+        gaps = (f"pow(greatest(0D, a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}), 2D)" for axis in _AXES)
+        spans = (f"pow(greatest(a_max_{axis} - b_min_{axis}, b_max_{axis} - a_min_{axis}), 2D)" for axis in _AXES)
+        slack, chords = sphere.double(_CHORD_SLACK), [sphere.chord(edge) for edge in self._edges_deg]
+        pairs = derive(
+            node_pairs.where("a_cell < b_cell" if self._links_only else "a_node <= b_node"),
+            [{"_nearest": f"sqrt({' + '.join(gaps)}) - {slack}", "_farthest": f"sqrt({' + '.join(spans)}) + {slack}"}],
+            bin=sphere.edges_passed("_nearest", chords),
+            last_bin=sphere.edges_passed("_farthest", chords),
+        )
+        settles = f"sep_deg < {sphere.double(self._reach_deg)}" if self._links_only else "bin = last_bin"
         action = f"""CASE WHEN {settles} THEN 'settle'
-                          WHEN {can_split} AND double(a_n_sites) * b_n_sites > {self._crowd_size**2} THEN 'split'
-                          ELSE 'compare' END"""
-        return self._as_bundles(pairs, "a_node", "b_node", f"{action} AS action")
-
-    def _compared(self, pairs: DataFrame, group: str) -> DataFrame:
-        """A bundle per pair of points, in one of its two directions.
-
-        The chord decides the bin without any trigonometry, unless it is too close to an edge to tell.
-        """
-        by_position = "(a_ra < b_ra OR a_ra = b_ra AND a_dec <= b_dec)"
-        one_way = pairs.where(f"a_{group} < b_{group} OR a_{group} = b_{group} AND {by_position}")
-        chord = {"_chord": _squared_length(f"(a_{axis} - b_{axis})" for axis in _AXES)}
-        stages = [chord, {"_bin": self._lowest_bin("_chord")}]
-        next_edge = f"get(array({', '.join(map(sphere.double, self._edges_deg))}), _bin)"
-        passes_next_edge = f"_bin < {self._highest_bin('_chord')} AND {sphere.great_circle()} >= {next_edge}"
-        return self._as_bundles(derive(one_way, stages, bin=f"_bin + int({passes_next_edge})"))
-
-    def _as_bundles(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        n_pairs = "if(a_ra = b_ra AND a_dec = b_dec, a_copies * (a_copies - 1) DIV 2, a_copies * b_copies)"
-        in_reach = pairs.where(f"bin < {len(self._edges_deg)}")
-        return in_reach.selectExpr("a_cell", "b_cell", "bin", f"{n_pairs} AS n_pairs", *columns)
+                          WHEN greatest(a_n_sites, b_n_sites) <= {_CROWDS_PER_ARRAY * self._crowd_size} THEN 'compare'
+                          ELSE 'split' END"""
+        return self._in_reach(pairs, "a_node", "b_node", f"{action} AS action")
 
-    def _lowest_bin(self, squared_chord: str) -> str:
-        return self._bin_of_chord(squared_chord, _CHORD_SLACK)
+    def _compared(self, node_pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """The bundles of pairs of small nodes, whose points travel as one array per node."""
+        small_nodes = node_pairs.selectExpr("explode(array(a_node, b_node)) AS parent").distinct()
+        arrays = lookup_join(members, small_nodes, ["parent"], "left_semi").groupBy("cell", "parent")
+        blocks = _expand(node_pairs, arrays.agg(*named(points="collect_list(struct(ra_deg, dec_deg, copies))")))
+        return blocks.mapInArrow(partial(_count_blocks, edges_deg=self._edges_deg), _BUNDLE_SCHEMA)
 
-    def _highest_bin(self, squared_chord: str) -> str:
-        return self._bin_of_chord(squared_chord, -_CHORD_SLACK)
+    def _bundled(self, pairs: DataFrame) -> DataFrame:
+        return self._in_reach(add_columns(pairs, bin=sphere.edges_passed("sep_deg", self._edges_deg)))
 
-    def _bin_of_chord(self, squared_chord: str, slack: float) -> str:
-        return sphere.edges_passed(squared_chord, [(sphere.chord(edge) + slack) ** 2 for edge in self._edges_deg])
+    def _in_reach(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        n_pairs = "if(a_ra = b_ra AND a_dec = b_dec, a_copies * (a_copies - 1) DIV 2, a_copies * b_copies)"
+        in_reach = pairs.where(f"bin < {len(self._edges_deg)}")
+        return in_reach.selectExpr("a_cell", "b_cell", "bin", f"{n_pairs} AS n_pairs", *columns)
 
 
-def _squared_length(components: Iterable[str]) -> str:
-    return " + ".join(f"{component} * {component}" for component in components)
+def _one_way(group: str) -> str:
+    """Keeps one of the two directions in which a self-join finds a pair, and each row with itself."""
+    return f"a_{group} < b_{group} OR a_{group} = b_{group} AND (a_ra < b_ra OR a_ra = b_ra AND a_dec <= b_dec)"
 
 
 def _nodes(crowd: DataFrame, order: int) -> DataFrame:
     """Each occupied node with its counts, its bounding box and the position of one of its points."""
+    vectors = add_columns(crowd, node=ancestor("finest", MAX_ORDER, order), **sphere.unit_vector())
     box = {f"{bound}_{axis}": f"{bound}({axis})" for axis in _AXES for bound in ("min", "max")}
     summary = named(copies="sum(copies)", n_sites="count(*)", point="min(struct(ra_deg, dec_deg))", **box)
-    nodes = crowd.groupBy("cell", "crowded", *named(node=ancestor("finest", MAX_ORDER, order)))
-    return nodes.agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
+    return vectors.groupBy("cell", "crowded", "node").agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
 
 
 def _expand(node_pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -172,3 +175,29 @@ def _expand(node_pairs: DataFrame, contents: DataFrame) -> DataFrame:
     # The rows are few and the work is in their pairs, which adaptive execution would leave to one task.
     n_tasks = task_count(contents)
     return halves.repartition(n_tasks, "b_parent").join(b.repartition(n_tasks, "b_parent"), "b_parent")
+
+
+def _measured(pairs: DataFrame) -> DataFrame:
+    return derive(pairs, [], sep_deg=sphere.great_circle())
+
+
+def _count_blocks(batches: Iterator[pa.RecordBatch], edges_deg: list[float]) -> Iterator[pa.RecordBatch]:
+    """For each pair of arrays, the number of pairs in each bin that has any."""
+    edge_haversines = np.sin(np.radians(edges_deg) / 2) ** 2
+    for batch in batches:
+        counts = np.zeros((batch.num_rows, len(edges_deg) + 1), dtype=np.int64)
+        is_one_node = batch["a_parent"].to_numpy() == batch["b_parent"].to_numpy()
+        for row, (a_points, b_points) in enumerate(zip(batch["a_points"], batch["b_points"])):
+            a_ra, a_dec, a_copies = (column.to_numpy() for column in a_points.values.flatten())
+            b_ra, b_dec, b_copies = (column.to_numpy() for column in b_points.values.flatten())
+            along = np.sin(np.radians(a_dec[:, None] - b_dec) / 2) ** 2
+            across = np.sin(np.radians(a_ra[:, None] - b_ra) / 2) ** 2
+            haversines = along + np.outer(np.cos(np.radians(a_dec)), np.cos(np.radians(b_dec))) * across
+            pair_bins = np.searchsorted(edge_haversines, haversines.ravel(), side="right")
+            np.add.at(counts[row], pair_bins, np.outer(a_copies, b_copies).ravel())
+            if is_one_node[row]:
+                counts[row, 0] -= a_copies.sum()
+                counts[row] //= 2
+        rows, bins = counts[:, :-1].nonzero()
+        cells = {name: batch[name].take(rows) for name in ("a_cell", "b_cell")}
+        yield pa.record_batch({**cells, "bin": bins, "n_pairs": counts[rows, bins]})

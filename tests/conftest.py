@@ -14,7 +14,7 @@ from skytables.session import build_session
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     ROWS_PER_PART_SETTING: "5",
-    CROWD_SIZE_SETTING: "3",
+    CROWD_SIZE_SETTING: "2",
 }
 
 

@@ -42,6 +42,15 @@ def test_the_pairs_of_a_knot_are_counted_in_bulk(spark):
     assert len(bundles) < 20 and sum(n_pairs for n_pairs, in bundles) == 5000 * 4999 // 2
 
 
+def test_knots_smaller_than_the_finest_cells_on_a_bin_edge(spark, as_if_large):
+    edge_deg = 0.004 * ARCSEC
+    points = brute.scatter(np.random.default_rng(8), [(10, 20), (10, 20 + edge_deg)], 40, edge_deg / 1000)
+    sites = brute.catalog(spark, "id", points).selectExpr("*", "1L AS copies")
+    bundles = crowds.pair_bundles(with_pixel(sites, crowds.cell_order_for(edge_deg), "cell"), [edge_deg])
+    expected = np.triu(brute.separations(points, points) < edge_deg, 1).sum()
+    assert 2 * 780 < expected == sum(n_pairs for _, n_pairs in rows_of(bundles)) < 3160
+
+
 @pytest.mark.parametrize("k", [1, 3])
 def test_nearest_neighbours_at_any_distance(spark, either_plan, k):
     points = uneven_sky(4, ARCSEC)
