@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -42,14 +43,25 @@ def larger_data_dir():
 
 
 @pytest.fixture
-def as_if_large(spark):
-    for name, value in LARGE_DATA_SETTINGS.items():
+def setting(spark):
+    """Changes a setting of the session until the test ends."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
         spark.conf.set(name, value)
-    yield
-    for name in LARGE_DATA_SETTINGS:
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_if_large(setting):
+    for name, value in LARGE_DATA_SETTINGS.items():
+        setting(name, value)
+
+
 @pytest.fixture(params=["small", "large"])
 def either_plan(request):
     if request.param == "large":

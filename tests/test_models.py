@@ -1,5 +1,6 @@
 """The fitted models: optimality, recovery of a known truth and accuracy on held-out labels."""
 
+import json
 import math
 from collections import Counter
 from datetime import datetime, timedelta, timezone
@@ -7,8 +8,8 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
+from skytables.cli import main
 from skytables.functions.sphere import ARCSEC
-from skytables.jobs import scoring
 from skytables.models import match_probability
 from skytables.models.association import joint_association
 from skytables.models.separation_mixture import break_even_radius, fit_mixture, separation_mixture
@@ -93,9 +94,9 @@ def test_patches_query(spark, data_dir):
 
 
 def test_probabilities_rank_well_are_calibrated_and_can_be_reproduced(spark, larger_data_dir, tmp_path):
-    catalogs = inputs.both_catalogs(spark, larger_data_dir)
-    learned = scoring.learn_match_probability(*catalogs, load(spark, larger_data_dir, "vetted_pairs"), str(tmp_path))
-    scored = rows_of(learned.rows)
+    catalogs = [f"{larger_data_dir}/{name}.parquet" for name in ("infrared_sources", "optical_detections")]
+    assert main(["learn-probability", *catalogs, f"{larger_data_dir}/vetted_pairs.parquet", str(tmp_path)]) == 0
+    scored = rows_of(spark.read.parquet(f"{tmp_path}/scored"))
     assert_same_rows([row[:3] for row in scored], sql_rows(larger_data_dir, CLOSE_PAIRS))
     probability = {row[:2]: row[3] for row in scored}
     assert all(0 <= value <= 1 for value in probability.values())
@@ -105,11 +106,11 @@ def test_probabilities_rank_well_are_calibrated_and_can_be_reproduced(spark, lar
     )
     assert area_under_roc(scores, labels) >= area_under_roc(closeness, labels)
     assert np.mean(scores) == pytest.approx(np.mean(labels), abs=0.01)
-    held_out = learned.report["held_out"]
+    held_out = json.loads((tmp_path / "report.json").read_text())["held_out"]
     assert 0 < held_out["n_labels"] < len(labels) / 3 and held_out["auc"] > held_out["closeness_auc"] - 0.02
 
-    again = scoring.score_close_pairs(*catalogs, str(tmp_path / "model.json"), str(tmp_path / "again"))
-    assert_same_rows(rows_of(again.rows), scored)
+    assert main(["score-pairs", *catalogs, f"{tmp_path}/model.json", f"{tmp_path}/again"]) == 0
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/again/scored")), scored)
 
 
 @pytest.mark.parametrize(("kept_labels", "expected"), [("false", 0.5), ("same_object", 1.0), ("NOT same_object", 0.0)])

@@ -10,7 +10,9 @@ import pytest
 from skytables.plans import scratch
 from skytables.plans.components import connected_components
 from skytables.plans.numbering import with_row_number
+from skytables.plans.sizing import broadcast_limit_bytes
 from skytables.plans.skew import balanced_join
+from skytables.sources import files
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
 
@@ -34,25 +36,19 @@ def test_balanced_join_equals_a_nested_loop(spark, either_plan, how, condition):
     assert_same_rows(rows_of(balanced_join(left, right, ["key"], how, condition)), expected)
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
+def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, setting):
     left = spark.range(3000).selectExpr("0L AS key", "id AS x")
     joined = balanced_join(left, spark.range(3).selectExpr("0L AS key", "id AS y"), ["key"])
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        per_task = Counter(rows_of(joined.selectExpr("spark_partition_id()")))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    per_task = Counter(rows_of(joined.selectExpr("spark_partition_id()")))
     assert per_task.total() == 9000 and max(per_task.values()) < 0.6 * 9000
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 5000])
-def test_row_numbers_have_no_gaps_and_follow_the_order(spark, n_rows):
+def test_row_numbers_have_no_gaps_and_follow_the_order(spark, setting, n_rows):
     rows = spark.range(0, n_rows, numPartitions=7).selectExpr("if(id % 3 = 0, 50, id * 7919 % 101) AS value")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = rows_of(with_row_number(rows, ["value"], "number", start=1))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = rows_of(with_row_number(rows, ["value"], "number", start=1))
     assert numbered == [(value, number) for number, (value,) in enumerate(sorted(rows_of(rows)), 1)]
 
 
@@ -87,3 +83,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster, "step")
+
+
+def test_a_name_cannot_lead_out_of_its_folder():
+    assert files.join("hdfs:///out", "rejected", "a") == "hdfs:///out/rejected/a"
+    for name in ("", "..", "/home", "a/../.."):
+        with pytest.raises(ValueError):
+            files.join("out", name)
+
+
+@pytest.mark.parametrize(("threshold", "n_bytes"), [("-1", -1), ("10485760b", 10 * 1024**2), ("2MB", 2 * 1024**2)])
+def test_the_broadcast_limit_follows_the_session(spark, setting, threshold, n_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert broadcast_limit_bytes(spark) == n_bytes

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from skytables.operators.index import with_pixel
+from skytables.operators.same_cell import match_catalogs
 from skytables.queries import inputs
 from skytables.queries.listing import all_queries
+from skytables.sources.buckets import write_bucketed
 from skytables.sources.sky_tree import SkyTree
 
 
@@ -54,3 +56,12 @@ def test_reading_a_cell_of_a_tree_skips_other_leaves(spark, data_dir, tmp_path,
     tree.write(with_pixel(inputs.sources(spark, data_dir)), str(tmp_path / "tree"))
     plan = plan_of(tree.in_cell(tree.read(spark, str(tmp_path / "tree")), 4698, 5))
     assert re.search("PartitionFilters: .*leaf_cell", plan) and re.search(r"PushedFilters: .*LessThan\(pix", plan)
+
+
+def test_bucketed_catalogs_match_without_a_shuffle(spark, data_dir, tmp_path, plan_of, setting):
+    plain = [with_pixel(catalog) for catalog in inputs.both_catalogs(spark, data_dir)]
+    bucketed = [write_bucketed(rows, name, str(tmp_path / name), 4) for rows, name in zip(plain, inputs.SURVEYS)]
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    matches = match_catalogs(*bucketed)
+    assert "Exchange" not in plan_of(matches)
+    assert matches.count() == match_catalogs(*plain).count() > 0

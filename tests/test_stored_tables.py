@@ -6,14 +6,17 @@ from datetime import datetime, timezone
 import numpy as np
 import pytest
 
+from skytables.cli import main
+from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.jobs import layout, maintenance
 from skytables.operators.counterparts import match_across_cells
-from skytables.queries import inputs
+from skytables.operators.index import unusable_rows
+from skytables.queries.sky_matches import MERGED_CATALOG_SQL
 from skytables.sources.sky_tree import SkyTree
 from skytables.sources.stored_table import StoredTable
-from skytables.sources.tables import SCHEMAS, load
+from skytables.sources.tables import SCHEMAS
 from tests import brute_force as brute
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.stops import Stopped, stop_once
 
 SOURCES = [
@@ -80,12 +83,23 @@ def test_updates_apply_once_whatever_their_arrival_order(spark, tmp_path, monkey
 
 
 def test_refreshed_matches_equal_a_fresh_match(spark, data_dir, tmp_path):
-    (sources, detections), updates = inputs.both_catalogs(spark, data_dir), load(spark, data_dir, "source_updates")
-    corrected = maintenance.apply_source_updates(sources, updates, str(tmp_path)).rows
-    fresh = rows_of(match_across_cells(corrected, detections))
+    sources, updates, detections = (
+        f"{data_dir}/{name}.parquet" for name in ("infrared_sources", "source_updates", "optical_detections")
+    )
+    assert main(["apply-updates", sources, updates, str(tmp_path)]) == 0
+    fresh = rows_of(match_across_cells(spark.read.parquet(f"{tmp_path}/catalog/rows"), spark.read.parquet(detections)))
     for expects_changes in (True, False):
-        changes = maintenance.refresh_matches(sources, updates, detections, str(tmp_path)).rows
-        assert changes.isEmpty() != expects_changes
-        assert_same_rows(
-            rows_of(spark.read.parquet(f"{tmp_path}/matches/rows"), "source_id", "detection_id", "sep_deg"), fresh
-        )
+        assert main(["refresh-matches", sources, updates, detections, str(tmp_path)]) == 0
+        assert spark.read.parquet(f"{tmp_path}/last_changes").isEmpty() != expects_changes
+        stored = spark.read.parquet(f"{tmp_path}/matches/rows")
+        assert_same_rows(rows_of(stored, "source_id", "detection_id", "sep_deg"), fresh)
+
+
+def test_publishing_twice_leaves_one_merged_catalog(spark, data_dir, tmp_path):
+    tables = [f"{data_dir}/{name}.parquet" for name in ("infrared_sources", "optical_detections")]
+    for radius in ("0.001", str(MATCH_RADIUS_DEG)):
+        assert main(["merge-catalogs", *tables, str(tmp_path), "--radius", radius]) == 0
+    assert spark.read.parquet(f"{tmp_path}/catalog").count() == len(sql_rows(data_dir, MERGED_CATALOG_SQL))
+    assert len(list((tmp_path / "catalog").glob("base_cell=*"))) == 12
+    n_unusable = unusable_rows(spark.read.parquet(tables[1])).count()
+    assert spark.read.parquet(f"{tmp_path}/rejected/detections").count() == n_unusable > 0
