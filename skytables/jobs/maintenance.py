@@ -15,11 +15,14 @@ from skytables.operators.index import index_catalog, with_pixel
 from skytables.operators.proximity import positions
 from skytables.operators.updates import MEASURED_COLUMNS, deciding_updates, match_changes
 from skytables.plans.scratch import materialize_if_large, materialize_with_total
+from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns
 from skytables.sources import files
 from skytables.sources.stored_table import StoredTable
 from skytables.sources.tables import write_table
 
+_MATCHES_SCHEMA = "source_id long, detection_id long, sep_deg double, ra_deg double, dec_deg double, base_cell long"
+
 
 def apply_source_updates(sources: DataFrame, updates: DataFrame, output: str, folder_order: int = 0) -> JobResult:
     """Merge updates into the indexed catalog in ``<output>/catalog``, which the first run makes from ``sources``.
@@ -29,7 +32,11 @@ def apply_source_updates(sources: DataFrame, updates: DataFrame, output: str, fo
     """
     never_updated = add_columns(sources, issued_at="timestamp(NULL)", update_id="bigint(NULL)", withdrawn="false")
     original = _with_folder(never_updated, folder_order)
-    table = _opened(files.join(output, "catalog"), original, "pix", folder_order=folder_order)
+    table = StoredTable(sources.sparkSession, files.join(output, "catalog"), original.schema, ["base_cell"], ["pix"])
+    files.pin_settings(table.spark, table.path, folder_order=folder_order)
+    if not table.is_created():
+        table.create(original)
+    table.recover()
 
     kept_columns = [name for name in sources.columns if name not in MEASURED_COLUMNS]
     stored = table.read().selectExpr(
@@ -61,12 +68,16 @@ def refresh_matches(
     The first run stores the matches of the uncorrected ``sources``. Only corrected sources are matched
     again. ``updates`` must hold the whole history of each source that it mentions.
     """
-    original = _located_matches(sources, detections, radius_deg, folder_order)
-    path = files.join(output, "matches")
-    table = _opened(path, original, "source_id", radius_deg=radius_deg, folder_order=folder_order)
+    table = StoredTable(
+        sources.sparkSession, files.join(output, "matches"), _MATCHES_SCHEMA, ["base_cell"], ["source_id"]
+    )
+    files.pin_settings(table.spark, table.path, radius_deg=radius_deg, folder_order=folder_order)
+    if not table.is_created():
+        table.create(_located_matches(sources, detections, radius_deg, folder_order))
+    table.recover()
 
     corrected = materialize_if_large(deciding_updates(updates))
-    before = table.read().join(corrected, "source_id", "left_semi")
+    before = lookup_join(table.read(), corrected, ["source_id"], "left_semi")
     after = _located_matches(corrected, detections, radius_deg, folder_order)
     changes = write_table(match_changes(before, after), files.join(output, "last_changes"), REPLACE)
 
@@ -77,17 +88,6 @@ def refresh_matches(
     return finish(output, reported, n_folders_rewritten=len(folders))
 
 
-def _opened(path: str, first_rows: DataFrame, sort_by: str, **settings: float) -> StoredTable:
-    """The table at ``path`` with any stopped change finished, or a new one that holds ``first_rows``."""
-    files.pin_settings(first_rows.sparkSession, path, **settings)
-    table = StoredTable(first_rows.sparkSession, path, first_rows.schema, ["base_cell"], [sort_by])
-    if table.is_created():
-        table.recover()
-    else:
-        table.create(first_rows)
-    return table
-
-
 def _with_folder(sources: DataFrame, folder_order: int) -> DataFrame:
     folder = f"coalesce({ancestor('pix', INDEX_ORDER, folder_order)}, {NOWHERE})"
     return index_catalog(sources).selectExpr("* EXCEPT (phi, theta)", f"{folder} AS base_cell")

@@ -30,11 +30,10 @@ def match_indexed_files(
 ) -> JobResult:
     """Save the same-cell, flat-sky matches of two indexed text catalogs as ``matches``, and report the counts."""
     a, b, lines = _take_in_both(spark, a_path, b_path, output, strict)
+    folder = files.join(output, "matches")
     matches, stats = side_by_side(
         spark,
-        lambda: write_matches(
-            same_cell.match_catalogs(a, b, radius_deg), files.join(output, "matches"), file_format, REPLACE
-        ),
+        lambda: write_matches(same_cell.match_catalogs(a, b, radius_deg), folder, file_format, REPLACE),
         lambda: same_cell.match_stats(a, b, radius_deg).first(),
     )
     return finish(output, matches, lines=lines, **stats.asDict())
@@ -60,13 +59,13 @@ def match_raw_catalogs(
 
     A later run reuses a stored catalog if it was finished, and made from the same files in the same way.
     """
-    sides = (
-        partial(_stored_index, spark, release, side, output, order, strict) for side, release in (("a", a), ("b", b))
-    )
-    (a_rows, a_report), (b_rows, b_report) = side_by_side(spark, *sides)
-    matches = write_matches(
-        same_cell.match_catalogs(a_rows, b_rows, radius_deg), files.join(output, "matches"), mode=REPLACE
+    (a_rows, a_report), (b_rows, b_report) = side_by_side(
+        spark,
+        lambda: _stored_index(spark, a, "a", output, order, strict),
+        lambda: _stored_index(spark, b, "b", output, order, strict),
     )
+    matches = same_cell.match_catalogs(a_rows, b_rows, radius_deg)
+    matches = write_matches(matches, files.join(output, "matches"), mode=REPLACE)
     return finish(output, matches, a=a_report, b=b_report)
 
 

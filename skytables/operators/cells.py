@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from skytables.functions import healpix
 from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.operators.index import degrade_catalog, with_parent_quadrant
-from skytables.plans.numbering import with_row_number
+from skytables.plans.numbering import with_place_in_group
 from skytables.plans.scratch import materialize_if_large, materialize_with_total
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, each_of, named, quoted
@@ -94,10 +94,8 @@ def cell_member_pages(
     No task holds more than a page of a cell, however many rows the cell has.
     """
     members = indexed.selectExpr(f"{ancestor('pix', from_order, order)} AS cell", f"{quoted(id_col)} AS id")
-    numbered = with_row_number(members, ["cell", "id"], "row_no")
-    starts = materialize_if_large(numbered.groupBy("cell").agg(*named(first_row_no="min(row_no)")))
-    placed = lookup_join(numbered, starts, ["cell"])
-    pages = placed.groupBy("cell", *named(page_no=f"(row_no - first_row_no) DIV {page_size}"))
+    placed = with_place_in_group(members, ["cell"], ["id"], "place")
+    pages = placed.groupBy("cell", *named(page_no=f"place DIV {page_size}"))
     return pages.agg(*named(ids="sort_array(collect_list(id))"))
 
 

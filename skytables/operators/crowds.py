@@ -33,7 +33,7 @@ DEFAULT_CROWD_SIZE = 128
 
 _AXES = "xyz"
 _ORDERS_PER_SPLIT = 2
-_SAMPLED_ROWS_PER_CROWD = 16
+_SAMPLED_ROWS_PER_CROWD = 32
 
 # A node is compared as an array once it has at most this many times the points of a crowded cell.
 _CROWDS_PER_ARRAY = 4

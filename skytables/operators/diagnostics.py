@@ -1,6 +1,6 @@
 """Reports that help to choose a match's radius and index order, and to assess its quality.
 
-Sources at one position are matched once and counted by their number of copies.
+Sources at one position are matched once and weighed by their number of copies.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from skytables.operators.proximity import pairs_within, positions, sites
 from skytables.operators.pyramid import roll_up
 from skytables.plans.stages import add_columns, each_of, listing, named
 
-# The rank error of a percentile is at most one part in this many.
-_PERCENTILE_ACCURACY = 2000
+# A sketch's rank error is at most one part in this many.
+_SKETCH_ACCURACY = 2000
+_MARKS_PER_SKETCH = 500
 
 
 def edge_loss_by_cell(
@@ -115,12 +116,21 @@ def chance_match_rate(
 def approx_separation_quantiles(
     sources: DataFrame, detections: DataFrame, radius_deg: float, percents: Sequence[int]
 ) -> DataFrame:
-    """Per ``base_cell`` of the sources and ``pct``, that percentile of ``sep_arcsec`` among its ``n_pairs``."""
-    sources = with_pixel(positions(sources, "source_id"), 0, "base_cell")
-    areas = detection_pairs(sources, detections, radius_deg).groupBy("base_cell")
-    shares = ", ".join(sphere.double(percent / 100) for percent in percents)
-    sketch = f"percentile_approx(sep_deg * {ARCSEC_PER_DEG}D, array({shares}), {_PERCENTILE_ACCURACY})"
-    by_percent = f"map_from_arrays(array({', '.join(map(str, percents))}), {sketch})"
-    summary = areas.agg(*named(n_pairs="count(*)", by_percent=by_percent))
-    quantiles = summary.selectExpr("*", "explode(by_percent) AS (pct, sep_arcsec)")
-    return quantiles.select("base_cell", "pct", "n_pairs", "sep_arcsec")
+    """Per ``base_cell`` of the sources and ``pct``, that percentile of ``sep_arcsec`` among its ``n_pairs``.
+
+    Spark's quantile sketch takes no weights. So there is a sketch for each bit of the number of copies,
+    and evenly spaced marks from all of them are merged by weight. The rank error stays below 0.2%.
+    """
+    pairs = detection_pairs(with_pixel(sites(sources), 0, "base_cell"), detections, radius_deg)
+    by_bit = add_columns(pairs, bit="explode(sequence(0, length(bin(copies)) - 1))").where("getbit(copies, bit) = 1")
+    shares = ", ".join(sphere.double((mark + 0.5) / _MARKS_PER_SKETCH) for mark in range(_MARKS_PER_SKETCH))
+    sketch = f"percentile_approx(sep_deg * {ARCSEC_PER_DEG}D, array({shares}), {_SKETCH_ACCURACY})"
+    sketches = by_bit.groupBy("base_cell", "bit").agg(*named(weight="shiftleft(count(*), bit)", marks=sketch))
+    marks = add_columns(
+        sketches.selectExpr("base_cell", "weight", "explode(marks) AS mark"),
+        reached="sum(weight) OVER (PARTITION BY base_cell ORDER BY mark) / sum(weight) OVER (PARTITION BY base_cell)",
+    )
+    summary = named(
+        n_pairs=f"sum(weight) DIV {_MARKS_PER_SKETCH}", sep_arcsec="min(if(100 * reached >= pct, mark, NULL))"
+    )
+    return add_columns(marks, pct=each_of(percents)).groupBy("base_cell", "pct").agg(*summary)

@@ -8,7 +8,10 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skytables.operators.counterparts import mutually_closest
+from skytables.functions.sphere import MATCH_RADIUS_DEG
+from skytables.operators.counterparts import match_across_cells, mutually_closest
+from skytables.operators.proximity import positions
+from skytables.plans.numbering import with_place_in_group
 from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns
@@ -21,8 +24,36 @@ MAX_PAIRS_IN_LAST_STEP = 1_000_000
 # Up to this rank, Spark cuts each group of a ranking window short before the shuffle.
 _MAX_RANK_BEFORE_SHUFFLE = 1000
 
+_POSITION = ["ra_deg", "dec_deg"]
 
-def one_to_one_matches(matches: DataFrame, max_pairs_in_last_step: int = MAX_PAIRS_IN_LAST_STEP) -> DataFrame:
+
+def one_to_one_matches(
+    sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG, pile_size: int = 100
+) -> DataFrame:
+    """``source_id``, ``detection_id`` and ``sep_deg`` of the matches that remain if closer pairs choose first.
+
+    Where both catalogs pile rows on one position, as a placeholder value does, those rows come before all
+    others and pair off in the order of their ids. Piles of more than ``pile_size`` sources are settled that
+    way directly, so that their pairs are never listed.
+    """
+    sources, detections = positions(sources, "source_id"), positions(detections, "detection_id")
+    piles = sources.groupBy(*_POSITION).count().where(f"count > {pile_size}").drop("count")
+    piles, n_piles = materialize_with_total(piles)
+    if n_piles == 0:
+        return resolve_matches(match_across_cells(sources, detections, radius_deg))
+
+    def queued(rows: DataFrame, id_col: str) -> DataFrame:
+        piled = lookup_join(rows, piles, _POSITION, "left_semi").distinct()
+        return with_place_in_group(piled, _POSITION, [id_col], "turn")
+
+    paired_off = queued(sources, "source_id").join(queued(detections, "detection_id"), [*_POSITION, "turn"])
+    paired_off = materialize(paired_off.selectExpr("source_id", "detection_id", "0D AS sep_deg"))
+    sources = materialize_if_large(sources.join(paired_off, "source_id", "left_anti"))
+    detections = materialize_if_large(lookup_join(detections, paired_off, ["detection_id"], "left_anti"))
+    return paired_off.unionByName(resolve_matches(match_across_cells(sources, detections, radius_deg)))
+
+
+def resolve_matches(matches: DataFrame, max_pairs_in_last_step: int = MAX_PAIRS_IN_LAST_STEP) -> DataFrame:
     """Accept matches by ascending ``sep_deg``, ``source_id`` and ``detection_id`` while both members are free.
 
     A pair that comes first for both of its members is accepted whatever happens elsewhere. Each pass

@@ -8,8 +8,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytables.plans.scratch import checkpoint_in_order
-from skytables.plans.stages import add_columns
+from skytables.plans.scratch import checkpoint_in_order, materialize_if_large
+from skytables.plans.skew import lookup_join
+from skytables.plans.stages import add_columns, named
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -28,3 +29,11 @@ def with_row_number(df: DataFrame, order_by: Sequence[str], name: str, start: in
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     offset = f"array({', '.join(f'{value}L' for value in offsets)})[{partition}]"
     return add_columns(placed, **{name: f"{offset} + (_place & {2**_PLACE_BITS - 1}L)"}).drop("_place")
+
+
+def with_place_in_group(df: DataFrame, group: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 0. Unlike a window, this shares a huge group between tasks."""
+    numbered = with_row_number(df, [*group, *order_by], "_row_no")
+    starts = materialize_if_large(numbered.groupBy(*group).agg(*named(_first_row_no="min(_row_no)")))
+    placed = add_columns(lookup_join(numbered, starts, group), **{name: "_row_no - _first_row_no"})
+    return placed.drop("_row_no", "_first_row_no")

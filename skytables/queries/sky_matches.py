@@ -58,7 +58,7 @@ SELECT source_id, detection_id, sep_deg FROM {sql.matches()} QUALIFY {_BEST_OF_S
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches that use each source and each detection at most once, closest pairs first."""
-    return one_to_one.one_to_one_matches(match_across_cells(spark, data_dir))
+    return one_to_one.one_to_one_matches(*both_catalogs(spark, data_dir))
 
 
 def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

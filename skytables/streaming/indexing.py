@@ -30,8 +30,9 @@ def index_arriving_lines(
         for name, writer in writers.items():
             resumable = triggered(writer, files.join(output, "checkpoints", name), every)
             running.append(resumable.start(files.join(output, name), format="parquet"))
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in running]):
-            continue
+        while running:
+            # Waiting for each in turn lets the failure of either end the job.
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in running:
             query.stop()

@@ -3,10 +3,12 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from skytables.functions import healpix
-from skytables.operators import cells, layout
+from skytables.functions.sphere import ARCSEC
+from skytables.operators import cells, diagnostics, layout
 from skytables.operators.index import with_pixel
 from skytables.queries import density, indexing, match_quality, storage
 from skytables.queries import plain_sql as sql
@@ -118,3 +120,14 @@ def test_estimated_percentiles_are_close(spark, larger_data_dir):
             n_pairs, math.ceil((pct + 0.5) * n_pairs / 100) + 1
         )
         assert per_area[base_cell][low - 1] - 1e-7 <= estimate <= per_area[base_cell][high - 1] + 1e-7
+
+
+def test_percentiles_count_every_copy_of_a_source(spark):
+    random = np.random.default_rng(1)
+    sources = np.repeat(brute.scatter(random, [(45, 45)], 4, ARCSEC), [1, 2, 7, 300], axis=0)
+    detections = brute.scatter(random, [(45, 45)], 3000, ARCSEC)
+    seps = brute.separations(sources, detections).ravel() / ARCSEC
+    catalogs = brute.catalog(spark, "source_id", sources), brute.catalog(spark, "detection_id", detections, repeats=500)
+    rows = sorted(rows_of(diagnostics.approx_separation_quantiles(*catalogs, 60 * ARCSEC, (50, 90, 99))))
+    assert [row[:3] for row in rows] == [(0, pct, len(seps)) for pct in (50, 90, 99)]
+    assert [100 * np.mean(seps < row[3]) for row in rows] == pytest.approx([50, 90, 99], abs=0.25)

@@ -8,7 +8,7 @@ import pytest
 from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG
 from skytables.operators import cones, counterparts, measurements, same_cell
 from skytables.operators.index import with_pixel
-from skytables.operators.one_to_one import one_to_one_matches
+from skytables.operators.one_to_one import one_to_one_matches, resolve_matches
 from skytables.queries import sky_matches
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of, sql_rows
@@ -106,12 +106,23 @@ def test_one_to_one_matches_equal_the_greedy_walk(spark, max_pairs_in_last_step)
     tangle = {tuple(pair): float(random.integers(4)) for pair in random.integers(25, size=(120, 2)).tolist()}
     chain = {(100 + step // 2, 100 + (step + 1) // 2): float(step) for step in range(9)}
     matches = [(*pair, sep_deg) for pair, sep_deg in (tangle | chain).items()]
-    found = one_to_one_matches(
+    found = resolve_matches(
         brute.table(spark, "source_id long, detection_id long, sep_deg double", matches), max_pairs_in_last_step
     )
     assert_same_rows(rows_of(found), greedy(matches))
 
 
+def test_piles_on_one_position_pair_off_as_the_greedy_walk_does(spark):
+    random, piles = np.random.default_rng(10), [(0.0, 0.0), (0.0, MATCH_RADIUS_DEG / 2), (50.0, 50.0)]
+    a, b = (
+        random.permutation(np.vstack([np.repeat(piles, sizes, axis=0), brute.scatter(random, piles, 5, 1e-5)]))
+        for sizes in ([20, 6, 9], [8, 12, 0])
+    )
+    catalogs = brute.catalog(spark, "source_id", a), brute.catalog(spark, "detection_id", b, repeats=10)
+    expected = greedy(rows_of(counterparts.match_across_cells(*catalogs)))
+    assert_same_rows(rows_of(one_to_one_matches(*catalogs, pile_size=3)), expected)
+
+
 def test_one_to_one_query(spark, data_dir):
     expected = greedy(sql_rows(data_dir, sky_matches.MATCH_ACROSS_CELLS_SQL))
     assert_same_rows(rows_of(sky_matches.one_to_one_matches(spark, data_dir)), expected)
