@@ -21,7 +21,7 @@ from skytables.functions.healpix import MAX_ORDER, ancestor
 from skytables.operators.index import with_pixel
 from skytables.operators.proximity import as_sides, pairs_within
 from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
-from skytables.plans.sizing import spread, task_count
+from skytables.plans.sizing import fits_broadcast, spread, task_count
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, derive, named
 from skytables.plans.tasks import ship_with_tasks
@@ -78,7 +78,9 @@ class _Census:
         if n_crowded == 0:
             return self._listed(self._points)
         crowded = lookup_join(self._points, crowded_cells, ["cell"], "left_semi")
-        uncrowded = materialize_if_large(lookup_join(self._points, crowded_cells, ["cell"], "left_anti"))
+        uncrowded = lookup_join(self._points, crowded_cells, ["cell"], "left_anti")
+        if not fits_broadcast(crowded_cells):
+            uncrowded = materialize(uncrowded)
         in_bulk = self._walk(materialize(self._with_fringe(crowded, uncrowded)))
         return reduce(DataFrame.unionByName, in_bulk, self._listed(uncrowded))
 
