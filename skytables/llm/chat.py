@@ -14,8 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytables.plans.stages import quoted
-
 # Nothing is escaped; then whole control strings are; then every character that could begin one is.
 ESCAPE_LEVELS = (0, 1, 2)
 

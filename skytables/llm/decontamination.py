@@ -40,8 +40,7 @@ def find_passages(
     counted from 0. Overlapping matches of an item are mostly merged. An item of fewer words is one window,
     and a null or wordless one matches nothing.
 
-    The items pass through the driver to the tasks in blocks of ``block_bytes``, and the index is read
-    once for each block.
+    The items are sent to the tasks in blocks of ``block_bytes``, and the index is read once for each block.
     """
     if window < 1 or slop < 0:
         raise ValueError(f"need window >= 1 and slop >= 0, got {window} and {slop}")

@@ -85,7 +85,7 @@ class Page:
 def parse_page(source: str) -> Page:
     """Read any string as HTML. References are decoded, and white space in a block becomes one space."""
     builder, pieces = _PageBuilder(), _MARKUP.split(source)
-    builder.add_text(pieces[0].lstrip("﻿"))
+    builder.add_text(pieces[0].lstrip("\ufeff"))
     for slash, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
         if slash:
             builder.close(tag.lower())
@@ -139,7 +139,7 @@ class _PageBuilder:
 
     def add_text(self, text: str) -> None:
         if not self._muting_depth:
-            self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+            self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._link_chars += len(text) * self._in_link
 
     def end_block(self) -> None:

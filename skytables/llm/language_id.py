@@ -97,7 +97,7 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Count the scripts and n-grams of all rows that have a language. Only the totals reach the driver.
+    """Count the scripts and n-grams of all rows that have a language. Only the totals are collected.
 
     Without such rows the model knows only ``und``. More than ``MAX_LANGUAGES`` languages are refused.
     """

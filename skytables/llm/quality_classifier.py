@@ -70,7 +70,7 @@ def fit_quality(
 ) -> CompressionClassifier:
     """Fit a classifier to the documents that ``labels`` marks 1 (good) or 0 (bad); other labels are ignored.
 
-    At most ``max_examples`` whole texts and ``max_bytes`` per class reach the driver. The calibration is
+    At most ``max_examples`` whole texts and ``max_bytes`` per class are collected. The calibration is
     corrected to the class shares of all labelled documents. Without any example, every text scores 0.5.
     """
     texts = id_and_text(docs, id_col, text_col)

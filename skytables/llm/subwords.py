@@ -27,7 +27,7 @@ _PIECES = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
 def read_vocabulary(path: str | None = None) -> list[bytes]:
     """The subwords of a ``.tiktoken`` rank file, by id. By default it is looked for in ``$TOKENIZER_DIR``.
 
-    Only the driver reads the file.
+    Executors do not need the file.
     """
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skytables.llm.arrays import bounds_of, owners_of, row_sums, run_bounds
+from skytables.llm.arrays import owners_of, row_sums, run_bounds
 from skytables.llm.words import WHITE_SPACE, Words, as_bytes, chain_hashes, split_words, window_hashes
 from skytables.plans.tasks import ship_with_tasks
 

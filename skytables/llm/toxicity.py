@@ -74,7 +74,7 @@ def fit_toxicity(
     """Fit a model to ``docs``, of which those whose ids are in ``confirmed`` are known to be toxic.
 
     ``prior`` is the share of toxic documents in ``docs``. The confirmed and the unlabelled sample each
-    hold at most ``max_examples`` whole texts and ``max_bytes``; only their cue counts reach the driver.
+    hold at most ``max_examples`` whole texts and ``max_bytes``; only their cue counts are collected.
     Without a confirmed text, or with a prior of 0, the model calls nothing toxic.
     """
     if not 0 <= prior <= 1:

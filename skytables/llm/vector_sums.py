@@ -1,4 +1,4 @@
-"""Adding up one integer vector per task on the cluster, so that only their sum reaches the driver."""
+"""Adding up one integer vector per task on the cluster, so that only their sum is collected."""
 
 from __future__ import annotations
 
