@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""An equi-join that stays balanced when a few keys hold most of the rows or most of the pairs."""
 
 from __future__ import annotations
 
@@ -8,17 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from skytables.plans.scratch import materialize, materialize_with_total
 from skytables.plans.sizing import fits_broadcast, shuffle_partitions
 from skytables.plans.stages import add_columns, named, quoted
 
 ROWS_PER_PART_SETTING = "spark.skytables.join.rowsPerPart"
 DEFAULT_ROWS_PER_PART = 20_000
 
-# Bounds the table of hot keys. Any further keys are joined unsalted, with the same result.
-MAX_HOT_KEYS = 10_000
+# A part may hold this many pairs for each row that it may hold.
+_PAIRS_PER_ROW = 200
+
+# A longer list of hot keys is stored and joined instead of being broadcast.
+MAX_BROADCAST_HOT_KEYS = 50_000
 
 _SAMPLED_ROWS_PER_PART = 50
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_PARTS = ["_left_part", "_right_part"]
+_PART_COUNTS = ["_left_parts", "_right_parts"]
 
 
 def balanced_join(
@@ -28,40 +34,50 @@ def balanced_join(
     how: str = "inner",
     condition: str | None = None,
     distinct_left: bool = False,
-    split_right: bool = True,
 ) -> DataFrame:
     """Join on ``keys`` and an optional further ``condition``, spreading hot keys over many tasks.
 
-    If one side is small enough for Spark to broadcast, the large side stays spread as it was read.
-    Otherwise a sample finds the hot keys. A hot key's left rows are dealt into L parts and its right
-    rows into R parts, and each of the L * R combinations is joined on its own. Adaptive execution
-    alone would not do: it splits by input bytes, and misses a key whose cost lies in its pairs.
+    If Spark can broadcast one side, the other stays spread as it was read. Otherwise a sample finds the
+    keys with too many rows or too many pairs. Such a key's left rows are dealt into L parts and its right
+    rows into R parts, and each of the L * R combinations is joined on its own. Adaptive execution alone
+    would not do: it splits by input bytes, and misses a key whose cost lies in its pairs.
 
-    Only an inner join splits the right side, since the other types need a left row to see all its
-    partners at once. Sampling reads a side once more, so a side that is costly to compute should be
-    materialized first. ``distinct_left`` drops copies among the left rows, within the join's own
-    shuffle if no key is hot. The result has each key column once.
+    Sampling reads a side once more, so a side that is costly to compute should be materialized first.
+    ``distinct_left`` drops copies among the left rows, within the join's own shuffle if no key is hot.
+    The result has each key column once.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
+    _check_type(how)
     keys, is_inner = list(keys), how == "inner"
-    if fits_broadcast(left):
+    if is_inner and fits_broadcast(left):
         return _join(left.distinct() if distinct_left else left, right, keys, how, condition)
     if fits_broadcast(right):
         if distinct_left:
             left = (left.join(right.select(*keys), keys, "left_semi") if is_inner else left).distinct()
         return _join(left, right, keys, how, condition)
-    hot = _hot_keys(left, right, keys, split_right and is_inner)
+    if fits_broadcast(left):
+        # Spark cannot broadcast the side that an outer join keeps, and would shuffle all of the other.
+        right = right.join(left.select(*keys), keys, "left_semi")
+    hot = _hot_keys(left, right, keys)
     if hot is None:
         return _join(left.repartition(*keys).distinct() if distinct_left else left, right, keys, how, condition)
-    left = _salted(left.distinct() if distinct_left else left, hot, keys, dealt="_left_part", copied="_right_part")
-    right = _salted(right, hot, keys, dealt="_right_part", copied="_left_part")
-    return _join(left, right, [*keys, "_left_part", "_right_part"], how, condition).drop("_left_part", "_right_part")
+    left, right = (_with_part_counts(side, hot, keys) for side in (left.distinct() if distinct_left else left, right))
+    return (_join_parts if is_inner else _outer_join_parts)(left, right, keys, how, condition)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A :func:`balanced_join` with a table that has only a few rows per key, and so is neither sampled nor split."""
-    return balanced_join(rows, table, keys, how, split_right=False)
+    _check_type(how)
+    keys = list(keys)
+    hot = None if fits_broadcast(rows) or fits_broadcast(table) else _hot_keys(rows, None, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
+    rows, table = _salted(*(_with_part_counts(side, hot, keys) for side in (rows, table)))
+    return rows.join(table, [*keys, *_PARTS], how).drop(*_PARTS)
+
+
+def _check_type(how: str) -> None:
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: str | None) -> DataFrame:
@@ -73,40 +89,70 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, conditio
     return left.join(right.withColumnsRenamed(right_keys), on, how).drop(*right_keys.values())
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], split_right: bool) -> DataFrame | None:
-    """The hottest keys with the number of parts for each side, or None if no key needs splitting."""
+def _join_parts(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: str | None) -> DataFrame:
+    # Parts are small in bytes, so without a fixed number of tasks adaptive execution would merge them again.
+    n_tasks = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(n_tasks, *keys, *_PARTS) for side in _salted(left, right))
+    return _join(left, right, [*keys, *_PARTS], how, condition).drop(*_PARTS)
+
+
+def _outer_join_parts(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: str | None) -> DataFrame:
+    """A left row that meets several right parts gets an id, which tells whether it matched in any of them."""
+    undivided = _join_parts(left.where("_right_parts = 1"), right.where("_right_parts = 1"), keys, how, condition)
+    numbered = add_columns(left.where("_right_parts > 1"), _row_id="monotonically_increasing_id()")
+    divided, n_divided = materialize_with_total(numbered)
+    if n_divided == 0:
+        return undivided
+    partners = right.where("_right_parts > 1")
+    matched = _join_parts(divided, partners, keys, "left_semi", condition).select("_row_id")
+    chosen = divided.join(matched, "_row_id", "left_semi" if how == "left_semi" else "left_anti").drop(*_PART_COUNTS)
+    if how == "left":
+        pairs = _join_parts(divided, partners, keys, "inner", condition)
+        chosen = pairs.unionByName(chosen, allowMissingColumns=True)
+    return undivided.unionByName(chosen.drop("_row_id"))
+
+
+def _hot_keys(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
+    """Every key that needs splitting, with the number of parts for each side; None if there is none."""
     spark = left.sparkSession
-    rows_per_part = int(spark.conf.get(ROWS_PER_PART_SETTING, str(DEFAULT_ROWS_PER_PART)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PART / rows_per_part)
-    max_parts = 4 * shuffle_partitions(spark)
+    max_rows = int(spark.conf.get(ROWS_PER_PART_SETTING, str(DEFAULT_ROWS_PER_PART)))
+    max_pairs = max_rows * min(max_rows, _PAIRS_PER_ROW)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PART / max_rows)
 
     def sample(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(*keys, F.lit(is_left).alias("_is_left")).sample(fraction, seed=0)
+        return side.select(*keys, F.lit(is_left).alias("_is_left")).sample(fraction, seed=int(is_left))
 
     def parts(is_side: str) -> str:
-        return f"int(least(greatest(ceil(count_if({is_side}) / {fraction * rows_per_part}), 1), {max_parts}))"
+        # Parts that are as near to square as the sides allow need the fewest copies of rows.
+        own, other = f"count_if({is_side}) / {fraction}D", f"count_if(NOT {is_side}) / {fraction}D"
+        for_pairs = f"{own} * least({other}, sqrt({max_pairs})) / {max_pairs}"
+        return f"int(ceil(greatest(1D, {own} / {max_rows}, {for_pairs})))"
 
-    sampled = sample(left, True).union(sample(right, False)) if split_right else sample(left, True)
-    hot = (
-        sampled.groupBy(*keys)
-        .agg(*named(_left_parts=parts("_is_left"), _right_parts=parts("NOT _is_left")))
-        .where("_left_parts > 1 OR _right_parts > 1")
-        .orderBy(F.expr("bigint(_left_parts) * _right_parts").desc())
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    sampled = sample(left, True) if right is None else sample(left, True).union(sample(right, False))
+    counts = named(_left_parts=parts("_is_left"), _right_parts=parts("NOT _is_left"))
+    hot = sampled.groupBy(*keys).agg(*counts).where("_left_parts > 1 OR _right_parts > 1")
+    listed = hot.orderBy(*keys).limit(MAX_BROADCAST_HOT_KEYS + 1).toArrow()
+    if listed.num_rows > MAX_BROADCAST_HOT_KEYS:
+        return materialize(hot)
+    return F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None
 
 
-def _salted(side: DataFrame, hot: DataFrame, keys: list[str], dealt: str, copied: str) -> DataFrame:
+def _with_part_counts(side: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    counts = (f"coalesce({name}, 1) AS {name}" for name in _PART_COUNTS)
+    return side.join(hot, keys, "left").selectExpr(f"* EXCEPT ({', '.join(_PART_COUNTS)})", *counts)
+
+
+def _salted(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal each row to one of its own side's parts and copy it to all parts of the other side.
 
     The salt hashes the row and its input partition. That spreads exact copies too, and unlike a
     random number it stays the same when a lost task is run again.
     """
-    numbers = [quoted(field.name) for field in side.schema if isinstance(field.dataType, NumericType)]
-    salt = f"xxhash64({', '.join([*numbers, 'spark_partition_id()'])})"
-    marked = side.join(F.broadcast(hot), keys, "left")
-    marked = add_columns(marked, **{dealt: f"int(pmod({salt}, coalesce({dealt}s, 1)))"})
-    marked = add_columns(marked, **{copied: f"explode(sequence(0, coalesce({copied}s, 1) - 1))"})
-    return marked.drop("_left_parts", "_right_parts")
+
+    def salted(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        numbers = [quoted(field.name) for field in side.schema if isinstance(field.dataType, NumericType)]
+        salt = f"xxhash64({', '.join([*numbers, 'spark_partition_id()'])})"
+        side = add_columns(side, **{dealt: f"int(pmod({salt}, {dealt}s))"})
+        return add_columns(side, **{copied: f"explode(sequence(0, {copied}s - 1))"}).drop(*_PART_COUNTS)
+
+    return salted(left, *_PARTS), salted(right, *reversed(_PARTS))

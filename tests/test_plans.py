@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from skytables.plans import scratch
+from skytables.plans import scratch, skew
 from skytables.plans.components import connected_components
 from skytables.plans.numbering import with_row_number
 from skytables.plans.sizing import broadcast_limit_bytes
@@ -44,6 +44,23 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, setting):
     assert per_task.total() == 9000 and max(per_task.values()) < 0.6 * 9000
 
 
+@pytest.mark.parametrize(("how", "n_left", "n_right"), [("left", 50, 200_000), ("inner", 12_000, 12_000)])
+def test_a_key_with_many_pairs_is_spread_at_the_default_part_size(spark, setting, how, n_left, n_right):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left = spark.range(n_left).selectExpr("id DIV 1000000 AS key", "id AS x")
+    right = spark.range(n_right).selectExpr("id DIV 1000000 AS key", "id AS y")
+    tasks = balanced_join(left, right, ["key"], how).selectExpr("spark_partition_id() AS task")
+    per_task = [n for (n,) in rows_of(tasks.groupBy("task").count(), "count")]
+    assert sum(per_task) == n_left * n_right and max(per_task) < 0.6 * sum(per_task)
+
+
+def test_hot_keys_too_many_to_broadcast_are_split_all_the_same(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HOT_KEYS", 3)
+    left, right = spark.range(2000).selectExpr("id % 10 AS key", "id AS x"), spark.range(10).toDF("key")
+    placed = rows_of(balanced_join(left, right, ["key"]).selectExpr("key", "spark_partition_id()"))
+    assert len(placed) == 2000 and min(Counter(key for key, _ in set(placed)).values()) > 1
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 5000])
 def test_row_numbers_have_no_gaps_and_follow_the_order(spark, setting, n_rows):
     rows = spark.range(0, n_rows, numPartitions=7).selectExpr("if(id % 3 = 0, 50, id * 7919 % 101) AS value")
