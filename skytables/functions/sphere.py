@@ -60,9 +60,14 @@ def flat_distance(a_ra: str = "a_ra", a_dec: str = "a_dec", b_ra: str = "b_ra",
 
 
 def great_circle(a_ra: str = "a_ra", a_dec: str = "a_dec", b_ra: str = "b_ra", b_dec: str = "b_dec") -> str:
-    """Haversine distance: symmetric to the last bit, and accurate for the smallest separations."""
+    """Haversine distance: symmetric to the last bit, and accurate for the smallest separations.
+
+    It does not depend on how a place is spelled, as ra 0 or 360 or with any ra at a pole, so ties stay ties.
+    """
+    step = f"abs(if({a_ra} = 360D, 0D, {a_ra}) - if({b_ra} = 360D, 0D, {b_ra}))"
+    widths = f"if(abs({a_dec}) = 90D OR abs({b_dec}) = 90D, 0D, cos(radians({a_dec})) * cos(radians({b_dec})))"
     along = f"pow(sin(radians({a_dec} - {b_dec}) / 2D), 2D)"
-    across = f"cos(radians({a_dec})) * cos(radians({b_dec})) * pow(sin(radians({a_ra} - {b_ra}) / 2D), 2D)"
+    across = f"{widths} * pow(sin(radians(least({step}, 360D - {step})) / 2D), 2D)"
     return f"nanvl(degrees(2D * asin(sqrt({along} + {across}))), 180D)"
 
 

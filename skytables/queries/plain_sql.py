@@ -9,9 +9,11 @@ FLAT = "sqrt(pow((a.ra_deg - b.ra_deg) * cos(radians((a.dec_deg + b.dec_deg) / 2
 
 def great_circle(a: str = "a", b: str = "b") -> str:
     """The separation in degrees of two rows."""
+    step = f"({a}.ra_deg % 360 - {b}.ra_deg % 360)"
     return f"""degrees(2 * asin(sqrt(least(1, pow(sin(radians({a}.dec_deg - {b}.dec_deg) / 2), 2)
         + cos(radians({a}.dec_deg)) * cos(radians({b}.dec_deg))
-        * pow(sin(radians({a}.ra_deg - {b}.ra_deg) / 2), 2)))))"""
+        * (abs({a}.dec_deg) < 90 AND abs({b}.dec_deg) < 90)::INT
+        * pow(sin(radians({step} - 360 * round({step} / 360)) / 2), 2)))))"""
 
 
 def closer_than(radius: str, a: str = "a", b: str = "b") -> str:
