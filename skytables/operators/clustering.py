@@ -39,8 +39,8 @@ def density_clusters(
     points = places(catalog, id_col)
     all_sites = materialize(with_pixel(sites(points, "id"), crowds.cell_order_for(radius_deg), "cell"))
     marked = materialize(_with_core_flag(all_sites, radius_deg, min_neighbours))
-    cores = _with_groups(marked.where("is_core"), radius_deg).selectExpr("ra_deg", "dec_deg", "group_id AS cluster_id")
-    cores = materialize(cores)
+    cores = _with_groups(marked.where("is_core"), radius_deg, "ra_deg", "dec_deg")
+    cores = materialize(cores.selectExpr("ra_deg", "dec_deg", "group_id AS cluster_id"))
     touching = pairs_within(marked.where("NOT is_core"), cores, radius_deg).groupBy("a_ra", "a_dec")
     members = touching.agg(*named(cluster_id="min(cluster_id)", kind="'border'")).unionByName(
         cores.selectExpr("ra_deg AS a_ra", "dec_deg AS a_dec", "cluster_id", "'core' AS kind")
@@ -60,9 +60,9 @@ def _with_core_flag(all_sites: DataFrame, radius_deg: float, min_neighbours: int
     return counted.unionByName(dense.selectExpr("*", "true AS is_core"))
 
 
-def _with_groups(points: DataFrame, radius_deg: float) -> DataFrame:
-    """Add ``group_id`` and ``group_size`` to stored points that have ``id`` and ``cell``."""
+def _with_groups(points: DataFrame, radius_deg: float, *columns: str) -> DataFrame:
+    """``id``, ``columns``, ``group_id`` and ``group_size`` of stored points that have a ``cell``."""
     components = connected_components(crowds.cell_links(points, radius_deg))
-    labelled = materialize(with_component(points, "cell", components).select("id", "ra_deg", "dec_deg", "component"))
+    labelled = materialize(with_component(points, "cell", components).select("id", *columns, "component"))
     groups = labelled.groupBy("component").agg(*named(group_id="min(id)", group_size="count(*)"))
     return lookup_join(labelled, groups, ["component"], "left")

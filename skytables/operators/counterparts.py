@@ -14,25 +14,30 @@ from skytables.functions import sphere
 from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.operators.cells import cell_counts
 from skytables.operators.index import with_pixel
-from skytables.operators.proximity import join_to_sites, pairs_in_circles, pairs_within, positions, sites
+from skytables.operators.nearest import nearest_pairs
+from skytables.operators.proximity import join_to_sites, pairs_in_reach, pairs_within, positions, sites
 from skytables.plans.scratch import materialize, materialize_if_large
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named, quoted
-from skytables.plans.tasks import side_by_side
 
-# Detections with an error above this quantile search for sources; the others wait to be found.
-_WIDE_ERROR_QUANTILE = 0.99
+# Rows with an error above this quantile of their catalog search circles of their own.
+_WIDE_ERROR_QUANTILE = 0.98
 
 # Grouping pairs by these columns, rather than by the id alone, reuses the partitioning of the join.
 DETECTION_OF_PAIR = ("box", "detection_id", "b_ra", "b_dec")
 
 
-def detection_pairs(
-    others: DataFrame, detections: DataFrame, radius_deg: float, *columns: str, keep_unmatched: bool = False
-) -> DataFrame:
+def detection_pairs(others: DataFrame, detections: DataFrame, radius_deg: float, *columns: str) -> DataFrame:
     """Pair rows with the different detections near them, of which only id, position and ``columns`` are read."""
+    return pairs_within(others, positions(detections, "detection_id", *columns), radius_deg, distinct_b=True)
+
+
+def nearest_source_pairs(
+    source_sites: DataFrame, detections: DataFrame, radius_deg: float, *columns: str, keep_unmatched: bool = False
+) -> DataFrame:
+    """Enough of the :func:`detection_pairs` for :func:`closest` to find each detection's nearest source."""
     narrow = positions(detections, "detection_id", *columns)
-    return pairs_within(others, narrow, radius_deg, distinct_b=True, keep_unmatched_b=keep_unmatched)
+    return nearest_pairs(source_sites, narrow, radius_deg, "detection", keep_unmatched)
 
 
 def match_across_cells(sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
@@ -45,30 +50,20 @@ def match_by_error(sources: DataFrame, detections: DataFrame, n_sigma: float = 3
     """Pairs closer than ``n_sigma`` times their combined ``err_deg``, with ``sep_deg`` and their own ``n_sigma``.
 
     Rows without a finite error above 0 are skipped. No error is capped, and a few huge ones do not
-    widen the search for the rest: a source searches among the detections whose error is ordinary or no
-    larger than its own, and the few other pairs are found from the detection's side.
+    widen the search for the rest.
     """
-    has_error = f"err_deg > 0D AND {sphere.finite('err_deg')}"
-    sources = positions(sources.where(has_error), "source_id", "err_deg")
-    detections = positions(detections.where(has_error), "detection_id", "err_deg")
-    ordinary = sphere.double(max(detections.approxQuantile("err_deg", [_WIDE_ERROR_QUANTILE], 0.002), default=0))
-    factor = sphere.double(n_sigma)
-
-    def search(centres: DataFrame, others: DataFrame, largest_other_error: str) -> DataFrame:
-        radius = f"{factor} * hypot(err_deg, {largest_other_error}) * 1.000001D"
-        return pairs_in_circles(add_columns(centres, radius_deg=radius), others)
-
-    by_sources, by_detections = side_by_side(
-        sources.sparkSession,
-        lambda: search(sources, detections, f"greatest(err_deg, {ordinary})"),
-        lambda: search(detections.where(f"err_deg > {ordinary}"), sources, "err_deg"),
-    )
-    pairs = by_sources.where(f"b_err_deg <= greatest(a_err_deg, {ordinary})").unionByName(
-        by_detections.where("b_err_deg < a_err_deg")
+    has_error, factor = f"err_deg > 0D AND {sphere.finite('err_deg')}", sphere.double(n_sigma)
+    sources, detections = (
+        add_columns(positions(rows.where(has_error), id_col, "err_deg"), reach_deg=f"{factor} * err_deg * 1.000001D")
+        for rows, id_col in ((sources, "source_id"), (detections, "detection_id"))
     )
+    reaches = sources.selectExpr("reach_deg AS a", "NULL AS b").union(detections.selectExpr("NULL", "reach_deg"))
+    quantiles = reaches.selectExpr(*(f"percentile_approx({side}, {_WIDE_ERROR_QUANTILE}, 500)" for side in "ab"))
+    usual_reach_deg = max(filter(None, quantiles.first()), default=MATCH_RADIUS_DEG)
+    pairs = pairs_in_reach(sources, detections, min(usual_reach_deg, 180), distinct_b=True)
     combined = "hypot(a_err_deg, b_err_deg)"
     matches = pairs.where(f"sep_deg < {factor} * {combined}")
-    return matches.selectExpr("source_id", "detection_id", "sep_deg", f"sep_deg / {combined} AS n_sigma").distinct()
+    return matches.selectExpr("source_id", "detection_id", "sep_deg", f"sep_deg / {combined} AS n_sigma")
 
 
 def closest(
@@ -100,7 +95,7 @@ def label_detections(
     ``source_sites`` comes from :func:`~skytables.operators.proximity.sites`. The result also has the
     detection's position and ``columns``, and the site's ``carry`` columns.
     """
-    pairs = detection_pairs(source_sites, detections, radius_deg, *columns, keep_unmatched=True)
+    pairs = nearest_source_pairs(source_sites, detections, radius_deg, *columns, keep_unmatched=True)
     labelled = closest(pairs, [*DETECTION_OF_PAIR, *columns], "source_id", carry)
     return labelled.drop("box").withColumnsRenamed({"b_ra": "ra_deg", "b_dec": "dec_deg"})
 
@@ -117,7 +112,7 @@ def mutually_closest(pairs: DataFrame) -> DataFrame:
 
 def mutual_best_matches(sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
     """The secure matches, in which source and detection are each other's closest partner."""
-    return mutually_closest(pairs_within(sites(sources), positions(detections, "detection_id"), radius_deg))
+    return mutually_closest(nearest_pairs(sites(sources), positions(detections, "detection_id"), radius_deg, "both"))
 
 
 def merged_catalog(sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
@@ -148,7 +143,7 @@ def unmatched_in_coverage(
 ) -> DataFrame:
     """The sources without a match whose ``cell`` does hold detections, with that cell's ``n_detections``."""
     detections = positions(detections, "detection_id")
-    matched = pairs_within(sites(sources), detections, radius_deg).select("a_ra", "a_dec").distinct()
+    matched = nearest_pairs(sites(sources), detections, radius_deg, "source").select("a_ra", "a_dec").distinct()
     indexed = with_pixel(detections, coverage_order)
     coverage = cell_counts(indexed, coverage_order, "n_detections", "detection_id", from_order=coverage_order)
     sources = with_pixel(positions(sources, "source_id"), coverage_order, "cell")

@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions import healpix, sphere
 from skytables.functions.healpix import MAX_ORDER, ancestor
@@ -49,6 +49,19 @@ def cell_order_for(reach_deg: float) -> int:
     return healpix.order_narrower_than(reach_deg)
 
 
+def crowd_size(spark: SparkSession) -> int:
+    """The most rows that a cell or box can hold without being crowded."""
+    return int(spark.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
+
+
+def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that a crowd shares. A sample is enough, since they choose between exact plans."""
+    size = crowd_size(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / size)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return counts.where(f"count > {fraction * size}").select(key)
+
+
 def pair_bundles(sites: DataFrame, edges_deg: Sequence[float]) -> DataFrame:
     """Rows of ``bin`` and ``n_pairs`` that account once for each pair closer than the last of the edges.
 
@@ -70,11 +83,11 @@ class _Census:
     def __init__(self, points: DataFrame, edges_deg: Sequence[float], links_only: bool) -> None:
         self._points = points.select("ra_deg", "dec_deg", "cell", "copies")
         self._edges_deg, self._reach_deg, self._links_only = list(edges_deg), edges_deg[-1], links_only
-        self._crowd_size = int(points.sparkSession.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
+        self._crowd_size = crowd_size(points.sparkSession)
 
     def bundles(self) -> DataFrame:
         """``a_cell``, ``b_cell``, ``bin`` and ``n_pairs``."""
-        crowded_cells, n_crowded = materialize_with_total(self._crowded_cells())
+        crowded_cells, n_crowded = materialize_with_total(crowded_keys(self._points, "cell"))
         if n_crowded == 0:
             return self._listed(self._points)
         crowded = lookup_join(self._points, crowded_cells, ["cell"], "left_semi")
@@ -84,15 +97,9 @@ class _Census:
         in_bulk = self._walk(materialize(self._with_fringe(crowded, uncrowded)))
         return reduce(DataFrame.unionByName, in_bulk, self._listed(uncrowded))
 
-    def _crowded_cells(self) -> DataFrame:
-        """A sample is enough to find them, because both ways of pairing are exact for any cell."""
-        fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / self._crowd_size)
-        counts = self._points.select("cell").sample(fraction, seed=0).groupBy("cell").count()
-        return counts.where(f"count > {fraction * self._crowd_size}").select("cell")
-
     def _listed(self, uncrowded: DataFrame) -> DataFrame:
-        points = spread(uncrowded)
-        return self._bundled(pairs_within(points, points, self._reach_deg).where(_one_way("cell")))
+        points, wanted = spread(uncrowded), "a_cell < b_cell" if self._links_only else _one_way("cell")
+        return self._bundled(pairs_within(points, points, self._reach_deg).where(wanted))
 
     def _with_fringe(self, crowded: DataFrame, uncrowded: DataFrame) -> DataFrame:
         """The different points of the crowded cells and, marked as not ``crowded``, all others within their reach."""

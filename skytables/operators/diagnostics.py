@@ -14,7 +14,8 @@ from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.functions.sphere import ARCSEC_PER_DEG, MATCH_RADIUS_DEG
 from skytables.operators.counterparts import detection_pairs
 from skytables.operators.index import usable_rows, with_pixel
-from skytables.operators.proximity import pairs_within, positions, sites
+from skytables.operators.nearest import nearest_pairs
+from skytables.operators.proximity import positions, sites
 from skytables.operators.pyramid import roll_up
 from skytables.plans.stages import add_columns, each_of, listing, named
 
@@ -104,7 +105,7 @@ def chance_match_rate(
     shifted = usable_rows(
         shifted.selectExpr("* EXCEPT (dec_deg)", f"dec_deg + shift_arcsec / {ARCSEC_PER_DEG}D AS dec_deg")
     )
-    pairs = pairs_within(shifted, positions(detections), max(radii_deg.values()))
+    pairs = nearest_pairs(shifted, positions(detections, "detection_id"), max(radii_deg.values()), "source")
     nearest = pairs.groupBy("shift_arcsec", "source_id", "copies").agg(*named(sep_deg="min(sep_deg)"))
     tallies = nearest.unionByName(
         shifted.selectExpr("shift_arcsec", "copies AS n_sources"), allowMissingColumns=True

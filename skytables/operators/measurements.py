@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from skytables.functions import dates, sphere
 from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG, MATCH_RADIUS_DEG
-from skytables.operators.counterparts import DETECTION_OF_PAIR, closest, detection_pairs
+from skytables.operators.counterparts import DETECTION_OF_PAIR, closest, detection_pairs, nearest_source_pairs
 from skytables.operators.proximity import join_to_sites, positions, sites
-from skytables.plans.scratch import materialize, materialize_with_total
+from skytables.plans.numbering import with_row_number
+from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named
 
@@ -22,7 +23,7 @@ def detection_offsets(sources: DataFrame, detections: DataFrame, radius_deg: flo
     ``east`` and ``north`` are in arcseconds. ``columns`` of the detection are kept.
     """
     pairs = add_columns(
-        detection_pairs(sites(sources), detections, radius_deg, *columns),
+        nearest_source_pairs(sites(sources), detections, radius_deg, *columns),
         east=f"{sphere.east_offset()} * {ARCSEC_PER_DEG}D",
         north=f"(b_dec - a_dec) * {ARCSEC_PER_DEG}D",
     )
@@ -51,10 +52,7 @@ def counterpart_photometry(
     sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG
 ) -> DataFrame:
     """Per source and ``band``, a summary of its matches' magnitudes and ``colour``, their mean minus its own."""
-    measured = detections.selectExpr("detection_id", "ra_deg", "dec_deg", "lower(trim(band)) AS band", "mag").where(
-        f"band != '' AND {sphere.finite('mag')}"
-    )
-    pairs = detection_pairs(sites(sources), measured, radius_deg, "band", "mag")
+    pairs = detection_pairs(sites(sources), _with_brightness(detections), radius_deg, "band", "mag")
     summary = {"n_detections": "count(*)", "mean_mag": "avg(mag)", "min_mag": "min(mag)", "max_mag": "max(mag)"}
     per_site = pairs.groupBy("a_ra", "a_dec", "band").agg(*named(**summary))
     return join_to_sites(positions(sources, "source_id", "mag"), per_site).selectExpr(
@@ -62,6 +60,23 @@ def counterpart_photometry(
     )
 
 
+def light_curves(sources: DataFrame, detections: DataFrame, radius_deg: float = ARCSEC) -> DataFrame:
+    """Each timed detection with a band and a magnitude, as a point of its nearest source's curve in that band.
+
+    ``point_no`` counts from 1 by time and id. ``scatter_mag`` is the sample standard deviation of the curve,
+    null for a single point, and the position is the source's. Even a huge curve is shared between tasks.
+    """
+    measured, curve = ["band", "observed_at", "mag"], ["source_id", "band"]
+    timed = _with_brightness(detections).where("observed_at IS NOT NULL")
+    pairs = nearest_source_pairs(sites(sources), timed, radius_deg, *measured)
+    points = closest(pairs, [*DETECTION_OF_PAIR, *measured], "source_id", ["a_ra", "a_dec"])
+    points = points.selectExpr("source_id", "detection_id", *measured, "a_ra AS ra_deg", "a_dec AS dec_deg")
+    numbered = with_row_number(materialize(points), [*curve, "observed_at", "detection_id"], "row_no")
+    curves = numbered.groupBy(*curve).agg(*named(first_row_no="min(row_no)", scatter_mag="stddev_samp(mag)"))
+    placed = lookup_join(numbered, materialize_if_large(curves), curve)
+    return placed.selectExpr("* EXCEPT (row_no, first_row_no)", "row_no - first_row_no + 1 AS point_no")
+
+
 def clipped_field_offsets(
     sources: DataFrame, detections: DataFrame, radius_deg: float = ARCSEC, n_sigma: float = 3, n_clips: int = 5
 ) -> DataFrame:
@@ -91,6 +106,12 @@ def clipped_field_offsets(
     return fields.select("field_id", "n_pairs", "n_kept", "east_arcsec", "north_arcsec", "rms_arcsec")
 
 
+def _with_brightness(detections: DataFrame) -> DataFrame:
+    """The detections that have a band and a magnitude, with one spelling for each band."""
+    spelled = detections.selectExpr("* EXCEPT (band)", "lower(trim(band)) AS band")
+    return spelled.where(f"band != '' AND {sphere.finite('mag')}")
+
+
 def _summarise_fields(offsets: DataFrame, **carried: str) -> tuple[DataFrame, int]:
     summary = named(
         n_kept="count(*)",

@@ -11,13 +11,11 @@ from skytables.functions.healpix import MAX_ORDER
 from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG
 from skytables.operators import crowds
 from skytables.operators.index import with_pixel
+from skytables.operators.nearest import ROWS_PER_STRETCH
 from skytables.operators.proximity import join_to_sites, pairs_in_circles, pairs_within, places, positions, sites
 from skytables.plans.scratch import materialize
 from skytables.plans.stages import add_columns, listing, named
 
-# The curve is cut into stretches of this many rows, each of which is one window.
-_ROWS_PER_STRETCH = 2**16
-
 
 def close_pairs(catalog: DataFrame, radius_deg: float = ARCSEC, id_col: str = "source_id") -> DataFrame:
     """Each pair of different rows strictly within the radius, once: ``a_id`` < ``b_id`` and ``sep_arcsec``."""
@@ -77,7 +75,7 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
     """Add ``radius_deg``, just over the k-th smallest distance to the k rows before and after on the curve."""
     in_order = with_pixel(points, MAX_ORDER, "finest").orderBy("finest", "id")
     along_curve = add_columns(in_order, row_no="monotonically_increasing_id()")
-    stretch = f"OVER (PARTITION BY row_no DIV {_ROWS_PER_STRETCH} ORDER BY row_no)"
+    stretch = f"OVER (PARTITION BY row_no DIV {ROWS_PER_STRETCH} ORDER BY row_no)"
     beside = {
         f"{direction}_{step}": f"{direction}(struct(ra_deg, dec_deg), {step}) {stretch}"
         for direction in ("lag", "lead")

@@ -19,18 +19,23 @@ from pyspark.sql import functions as F
 from skytables.functions import sphere, zones
 from skytables.operators.index import usable_rows
 from skytables.plans.scratch import materialize_if_large
-from skytables.plans.sizing import broadcast_limit_bytes, fits_broadcast
+from skytables.plans.sizing import broadcast_limit_bytes
 from skytables.plans.skew import balanced_join, lookup_join
 from skytables.plans.stages import add_columns, derive, each_of, named, quoted
+from skytables.plans.tasks import side_by_side
 
 # Boxes of this height hold few objects even in dense sky, and seldom cut a small circle in two.
 _PREFERRED_BOX_HEIGHT_DEG = 4 * sphere.ARCSEC
 
 # Circles of mixed sizes use every third grid level, since the points are repeated once per level in use.
+# A box is then from half to four times as high as the radius.
 _LEVEL_STRIDE = 3
 
-# What a circle costs in a broadcast: a row of a few numbers in each of a few boxes.
-_BROADCAST_BYTES_PER_CIRCLE = 256
+# Boxes of this level say where in the sky each level is needed. There are about 65,000 of them.
+_AREA_LEVEL = 8
+
+# What a circle costs in a broadcast: a row of a few numbers in each of several boxes.
+_BROADCAST_BYTES_PER_CIRCLE = 320
 
 _POSITION_NAMES = {"ra_deg": "ra", "dec_deg": "dec"}
 
@@ -70,6 +75,22 @@ def join_to_sites(catalog: DataFrame, per_site: DataFrame, how: str = "inner") -
     return lookup_join(catalog, found, ["ra_deg", "dec_deg"], how)
 
 
+def flipped(pairs: DataFrame) -> DataFrame:
+    """The same pairs with sides a and b exchanged."""
+    opposite = {"a_": "b_", "b_": "a_"}
+    return pairs.toDF(*(opposite.get(name[:2], name[:2]) + name[2:] for name in pairs.columns))
+
+
+def with_box(catalog: DataFrame, level: int, margin_deg: float | None = None) -> DataFrame:
+    """Add each usable row's ``box`` of the zone grid. With a margin, repeat the row for every box within it."""
+    rows = usable_rows(catalog)
+    if margin_deg is None:
+        boxed = _in_own_box(add_columns(rows, b_ra="ra_deg", b_dec="dec_deg"), level)
+    else:
+        boxed = _in_touched_boxes(add_columns(rows, a_ra="ra_deg", a_dec="dec_deg"), sphere.double(margin_deg), level)
+    return boxed.select(*map(quoted, catalog.columns), "box")
+
+
 def pairs_within(
     a: DataFrame,
     b: DataFrame,
@@ -84,48 +105,99 @@ def pairs_within(
     pass the smaller catalog first. With ``distinct_b``, equal rows of ``b`` count once. With
     ``keep_unmatched_b``, a row of ``b`` without a partner stays, with nulls for the other columns.
     """
-    a, b = _boxed_sides(a, b, radius_deg, same)
+    return join_boxes(*boxed_sides(a, b, radius_deg, same), radius_deg, same, distinct_b, keep_unmatched_b)
+
+
+def boxed_sides(a: DataFrame, b: DataFrame, radius_deg: float, same: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The first half of :func:`pairs_within`: the rows of a in every ``box`` they reach, and of b in their own."""
+    if not radius_deg > 0:
+        raise ValueError(f"the radius must be above 0, got {radius_deg}")
+    level = zones.level_for(min(max(_PREFERRED_BOX_HEIGHT_DEG, 2 * radius_deg), 16 * radius_deg))
+    a, b = as_sides(usable_rows(a), usable_rows(b), same)
+    return _in_touched_boxes(a, sphere.double(radius_deg), level), _in_own_box(b, level)
+
+
+def join_boxes(
+    a: DataFrame,
+    b: DataFrame,
+    radius_deg: float,
+    same: Sequence[str] = (),
+    distinct_b: bool = False,
+    keep_unmatched_b: bool = False,
+) -> DataFrame:
+    """The second half of :func:`pairs_within`, on rows from :func:`boxed_sides`."""
     radius, keys = sphere.double(radius_deg), ["box", *same]
     if not keep_unmatched_b:
         return _closer_than(balanced_join(b, a, keys, distinct_left=distinct_b), radius)
-    if fits_broadcast(b) and not fits_broadcast(a):
-        # Spark cannot broadcast the side that an outer join keeps, and would shuffle all of the other.
-        a = a.join(b.select(*keys), keys, "left_semi")
     is_match = f"{_in_bounding_box(radius)} AND {sphere.great_circle()} < {radius}"
     pairs = balanced_join(b, a, keys, "left", is_match, distinct_left=distinct_b)
     return pairs.selectExpr("* EXCEPT (_half_width)", f"{sphere.great_circle()} AS sep_deg")
 
 
-def pairs_in_circles(circles: DataFrame, points: DataFrame) -> DataFrame:
-    """Like :func:`pairs_within`, but each circle (side a) has its own ``radius_deg``.
+def pairs_in_circles(circles: DataFrame, points: DataFrame, level_stride: int = _LEVEL_STRIDE) -> DataFrame:
+    """Like :func:`pairs_within`, but each circle (side a) has its own ``radius_deg``."""
+    return _closer_than(circle_candidates(circles, points, level_stride), "_radius").drop("_radius", "box")
+
+
+def circle_candidates(circles: DataFrame, points: DataFrame, level_stride: int = _LEVEL_STRIDE) -> DataFrame:
+    """Each circle with the points of the boxes that it touches.
 
     A circle uses the grid level that suits its size, so a few huge ones do not slow the rest. Levels
-    whose circles, as counted, fit the broadcast limit are joined without shuffling the points; the
-    others use a salted shuffle join. ``circles`` is read more than once and should have narrow rows.
+    whose circles, as counted, fit the broadcast limit are joined without shuffling the points. For the
+    others, a point is shuffled only if a circle of that level reaches its part of the sky. A smaller
+    ``level_stride`` gives fewer candidates for more copies of the points. ``circles`` is read more than once
+    and should have narrow rows.
     """
     circles = usable_rows(circles).where("radius_deg > 0D AND NOT isnan(radius_deg)")
-    circles = add_columns(circles, _radius="radius_deg", _level=zones.level_of("2D * radius_deg", _LEVEL_STRIDE))
+    circles = add_columns(circles, _radius="radius_deg", _level=zones.level_of("radius_deg / 2D", level_stride))
     circles, points = as_sides(circles, usable_rows(points))
     sparse, populous = _levels_by_size(circles)
 
-    def sides(levels: list[int]) -> tuple[DataFrame, DataFrame]:
-        boxed_points = _in_own_box(add_columns(points, _level=each_of(levels)), "_level")
-        boxed_circles = _in_touched_boxes(circles.where(F.col("_level").isin(levels)), "_radius", "_level")
-        return boxed_points.drop("_level"), boxed_circles.drop("_level")
+    def boxed(leveled_points: DataFrame, leveled_circles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        boxed_circles = _in_touched_boxes(leveled_circles, "_radius", "_level")
+        return _in_own_box(leveled_points, "_level").drop("_level"), boxed_circles.drop("_level")
 
-    candidates = [balanced_join(*sides(populous), ["box"])] if populous else []
+    candidates = []
+    if populous:
+        many = circles.where(F.col("_level").isin(populous))
+        candidates.append(balanced_join(*boxed(_at_needed_levels(points, many, populous), many), ["box"]))
     if sparse or not populous:
-        boxed_points, boxed_circles = sides(sparse or [0])
+        few = circles.where(F.col("_level").isin(sparse))
+        boxed_points, boxed_circles = boxed(add_columns(points, _level=each_of(sparse or [0])), few)
         candidates.append(boxed_points.join(F.broadcast(boxed_circles), "box"))
-    return _closer_than(reduce(DataFrame.unionByName, candidates), "_radius").drop("_radius", "box")
+    return reduce(DataFrame.unionByName, candidates)
 
 
-def _boxed_sides(a: DataFrame, b: DataFrame, radius_deg: float, same: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    if not radius_deg > 0:
-        raise ValueError(f"the radius must be above 0, got {radius_deg}")
-    level = zones.level_for(min(max(_PREFERRED_BOX_HEIGHT_DEG, 2 * radius_deg), 16 * radius_deg))
-    a, b = as_sides(usable_rows(a), usable_rows(b), same)
-    return _in_touched_boxes(a, sphere.double(radius_deg), level), _in_own_box(b, level)
+def pairs_in_reach(a: DataFrame, b: DataFrame, usual_reach_deg: float, distinct_b: bool = False) -> DataFrame:
+    """Every pair strictly closer than the quadrature sum of its two rows' own ``reach_deg``.
+
+    Rows of at most the usual reach meet on one grid. Each of the few others searches a circle for partners
+    of no greater reach than its own, so no reach is capped and none widens the search of the rest.
+    """
+    is_usual = f"reach_deg <= {sphere.double(usual_reach_deg)}"
+
+    def search(rows: DataFrame, others: DataFrame) -> DataFrame:
+        wide = materialize_if_large(rows.where(f"NOT {is_usual}"))
+        return pairs_in_circles(add_columns(wide, radius_deg=zones.padded("sqrt(2D) * reach_deg")), others)
+
+    usual, from_a, from_b = side_by_side(
+        a.sparkSession,
+        lambda: pairs_within(a.where(is_usual), b.where(is_usual), 1.5 * usual_reach_deg, distinct_b=distinct_b),
+        lambda: search(a, b).where("b_reach_deg <= a_reach_deg"),
+        lambda: flipped(search(b, a).where("b_reach_deg < a_reach_deg")),
+    )
+    unusual = from_a.unionByName(from_b).drop("radius_deg")
+    pairs = usual.drop("box").unionByName(unusual.distinct() if distinct_b else unusual)
+    return pairs.where("sep_deg < hypot(a_reach_deg, b_reach_deg)")
+
+
+def _at_needed_levels(points: DataFrame, circles: DataFrame, levels: list[int]) -> DataFrame:
+    """Repeat each point for every ``_level`` in use around it. Levels coarser than an area are in use anywhere."""
+    areas = _in_touched_boxes(circles.where(f"_level >= {_AREA_LEVEL}"), "_radius", _AREA_LEVEL)
+    in_use = areas.groupBy("box").agg(*named(_in_use="bit_or(shiftleft(1, _level))"))
+    placed = _in_own_box(points, _AREA_LEVEL).join(F.broadcast(in_use), "box", "left")
+    needed = add_columns(placed, _level=each_of(levels)).where(f"_level < {_AREA_LEVEL} OR getbit(_in_use, _level) = 1")
+    return needed.drop("box", "_in_use")
 
 
 def _levels_by_size(circles: DataFrame) -> tuple[list[int], list[int]]:

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from skytables.functions.sphere import ARCSEC
-from skytables.operators import clustering, crowds, neighbours
+from skytables.operators import clustering, crowds, neighbours, proximity
 from skytables.operators.index import with_pixel
+from skytables.queries import inputs
 from tests import brute_force as brute
 from tests.compare import rows_of
 
@@ -63,6 +64,13 @@ def test_nearest_neighbours_at_any_distance(spark, either_plan, k):
     assert all(j == ranking[i, number - 1] for i, number, j, sep_arcsec in found if sep_arcsec == 0)
 
 
+def test_nearest_neighbours_meet_few_candidates(spark, larger_data_dir, monkeypatch):
+    find, joins = proximity.circle_candidates, []
+    monkeypatch.setattr(proximity, "circle_candidates", lambda *sides: joins.append(find(*sides)) or joins[-1])
+    n_rows = neighbours.nearest_neighbours(inputs.sources(spark, larger_data_dir)).count()
+    assert joins[0].count() < 20 * n_rows
+
+
 @pytest.mark.parametrize(
     ("points", "expected"), [([], []), ([(5, 5)], []), ([(0, 90), (0, -90)], [(0, 1, 1), (1, 1, 0)])]
 )
