@@ -8,23 +8,30 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skytables.functions import zones
 from skytables.functions.sphere import MATCH_RADIUS_DEG
-from skytables.operators.counterparts import match_across_cells, mutually_closest
-from skytables.operators.proximity import positions
+from skytables.operators.counterparts import detection_pairs, match_across_cells, mutually_closest
+from skytables.operators.crowds import crowded_keys
+from skytables.operators.proximity import boxed_sides, join_to_sites, places, sites
+from skytables.plans.components import connected_components, with_component
 from skytables.plans.numbering import with_place_in_group
 from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
+from skytables.plans.sizing import task_count
 from skytables.plans.skew import lookup_join
-from skytables.plans.stages import add_columns
+from skytables.plans.stages import add_columns, named
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_PAIRS_IN_LAST_STEP = 1_000_000
+# The most pairs of one tangle of rivals that a task walks in one pass.
+PAIRS_PER_WALK = 1_000_000
 
-# Up to this rank, Spark cuts each group of a ranking window short before the shuffle.
-_MAX_RANK_BEFORE_SHUFFLE = 1000
+# In a crowd, the radius grows by this factor from one round of matching to the next.
+_RADIUS_GROWTH = 8
+_SMALLEST_RADIUS_DEG = 180 / 2**zones.MAX_LEVEL
 
 _POSITION = ["ra_deg", "dec_deg"]
+_TURN = ["sep_deg", "source_id", "detection_id"]
 
 
 def one_to_one_matches(
@@ -32,73 +39,97 @@ def one_to_one_matches(
 ) -> DataFrame:
     """``source_id``, ``detection_id`` and ``sep_deg`` of the matches that remain if closer pairs choose first.
 
-    Where both catalogs pile rows on one position, as a placeholder value does, those rows come before all
-    others and pair off in the order of their ids. Piles of more than ``pile_size`` sources are settled that
-    way directly, so that their pairs are never listed.
+    Since closer pairs come first, the rows that they use need not be paired any further. So piles of more
+    than ``pile_size`` sources on one position are settled directly, and crowds at a small radius first.
     """
-    sources, detections = positions(sources, "source_id"), positions(detections, "detection_id")
-    piles = sources.groupBy(*_POSITION).count().where(f"count > {pile_size}").drop("count")
-    piles, n_piles = materialize_with_total(piles)
-    if n_piles == 0:
-        return resolve_matches(match_across_cells(sources, detections, radius_deg))
-
-    def queued(rows: DataFrame, id_col: str) -> DataFrame:
-        piled = lookup_join(rows, piles, _POSITION, "left_semi").distinct()
-        return with_place_in_group(piled, _POSITION, [id_col], "turn")
-
-    paired_off = queued(sources, "source_id").join(queued(detections, "detection_id"), [*_POSITION, "turn"])
-    paired_off = materialize(paired_off.selectExpr("source_id", "detection_id", "0D AS sep_deg"))
-    sources = materialize_if_large(sources.join(paired_off, "source_id", "left_anti"))
-    detections = materialize_if_large(lookup_join(detections, paired_off, ["detection_id"], "left_anti"))
-    return paired_off.unionByName(resolve_matches(match_across_cells(sources, detections, radius_deg)))
+    sources, detections = (
+        places(rows, id_col).withColumnRenamed("id", id_col)
+        for rows, id_col in ((sources, "source_id"), (detections, "detection_id"))
+    )
+    piles, n_piles = materialize_with_total(sources.groupBy(*_POSITION).count().where(f"count > {pile_size}"))
+    accepted = []
+    if n_piles:
+        paired_off, sources = _settle_piles(piles.drop("count"), sources, detections, radius_deg)
+        accepted.append(paired_off)
+    for radius in _growing_radii(sources, radius_deg):
+        for latest in accepted[-1:]:
+            sources = materialize_if_large(_unused(sources, latest, "source_id"))
+            detections = materialize_if_large(_unused(detections, latest, "detection_id"))
+        accepted.append(resolve_matches(match_across_cells(sources, detections, radius)))
+    return reduce(DataFrame.unionByName, accepted)
 
 
-def resolve_matches(matches: DataFrame, max_pairs_in_last_step: int = MAX_PAIRS_IN_LAST_STEP) -> DataFrame:
+def resolve_matches(matches: DataFrame, pairs_per_walk: int = PAIRS_PER_WALK) -> DataFrame:
     """Accept matches by ascending ``sep_deg``, ``source_id`` and ``detection_id`` while both members are free.
 
-    A pair that comes first for both of its members is accepted whatever happens elsewhere. Each pass
-    accepts all such pairs at once and drops their rivals, which settles most of what is left. Long
-    chains of rivals would need a pass per link, so a remainder that is small enough is walked in order.
+    Two steps take turns, and each drops the rivals of what it accepts. One accepts every pair that comes
+    first for both of its members, which settles most of them and thins out the largest tangles. The other
+    walks all tangles in order, side by side, which settles a chain however many links it has.
     """
     open_pairs = materialize(matches.select("source_id", "detection_id", "sep_deg"))
     accepted = []
     while True:
-        winners = materialize(mutually_closest(open_pairs))
+        walks = len(accepted) % 2
+        winners = materialize(_walk_tangles(open_pairs, pairs_per_walk) if walks else mutually_closest(open_pairs))
         accepted.append(winners)
-        free = lookup_join(open_pairs, winners.select("source_id"), ["source_id"], "left_anti")
-        free = lookup_join(materialize_if_large(free), winners.select("detection_id"), ["detection_id"], "left_anti")
-        open_pairs, n_open = materialize_with_total(free)
-        if n_open > max_pairs_in_last_step:
-            open_pairs, n_open = _without_hopeless(open_pairs) or (open_pairs, n_open)
-        if n_open <= max_pairs_in_last_step:
-            break
-    if n_open:
-        in_order = open_pairs.repartition(1).sortWithinPartitions("sep_deg", "source_id", "detection_id")
-        accepted.append(in_order.mapInArrow(_accept_in_order, open_pairs.schema))
-    return reduce(DataFrame.unionByName, accepted)
+        free = materialize_if_large(_unused(open_pairs, winners, "source_id"))
+        open_pairs, n_open = materialize_with_total(_unused(free, winners, "detection_id"))
+        if n_open == 0:
+            return reduce(DataFrame.unionByName, accepted)
 
 
-def _without_hopeless(pairs: DataFrame) -> tuple[DataFrame, int] | None:
-    """Shrink a crowd that competes for a few partners; None if both sides are still many.
+def _unused(rows: DataFrame, accepted: DataFrame, id_col: str) -> DataFrame:
+    return lookup_join(rows, accepted.select(id_col), [id_col], "left_anti")
 
-    If only n detections are left, each can lose at most n - 1 sources to the others, so it will get one
-    of its n closest or none. The same holds the other way about.
+
+def _settle_piles(
+    piles: DataFrame, sources: DataFrame, detections: DataFrame, radius_deg: float
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that the rows of each pile form in the order of their ids, and the sources with any chance.
+
+    A pile can win no more detections than it has in reach, and its smallest ids win them.
     """
-    n_left = pairs.selectExpr("count(DISTINCT source_id)", "count(DISTINCT detection_id)").first()
-    n_few, side = min(zip(n_left, ("source_id", "detection_id")))
-    if n_few > _MAX_RANK_BEFORE_SHUFFLE:
-        return None
-    ranked = add_columns(
-        pairs, rank=f"row_number() OVER (PARTITION BY {side} ORDER BY sep_deg, source_id, detection_id)"
-    )
-    return materialize_with_total(ranked.where(f"rank <= {n_few}").drop("rank"))
+
+    def queued(rows: DataFrame, id_col: str) -> DataFrame:
+        piled = lookup_join(rows, piles, _POSITION, "left_semi").distinct()
+        return materialize(with_place_in_group(piled, _POSITION, [id_col], "turn"))
+
+    queue = queued(sources, "source_id")
+    paired_off = queue.join(queued(detections, "detection_id"), [*_POSITION, "turn"])
+    in_reach = detection_pairs(piles, detections, radius_deg).groupBy("a_ra", "a_dec").agg(*named(n_near="count(*)"))
+    hopeful = join_to_sites(queue, materialize(in_reach)).where("turn < n_near").select(*sources.columns)
+    contenders = lookup_join(sources, piles, _POSITION, "left_anti").unionByName(hopeful)
+    return materialize(paired_off.selectExpr("source_id", "detection_id", "0D AS sep_deg")), materialize(contenders)
+
+
+def _growing_radii(sources: DataFrame, radius_deg: float) -> list[float]:
+    """Radii up to the given one, from the first at which no box of the distance join is crowded."""
+    radii, source_sites = [radius_deg], sites(sources)
+    while radii[0] > _SMALLEST_RADIUS_DEG:
+        _, boxed = boxed_sides(source_sites, source_sites, radii[0])
+        if crowded_keys(boxed, "box").isEmpty():
+            break
+        radii.insert(0, radii[0] / _RADIUS_GROWTH)
+    return radii
+
+
+def _walk_tangles(pairs: DataFrame, pairs_per_walk: int) -> DataFrame:
+    """The accepted ones among the first pairs of each connected tangle, which nothing later can affect."""
+    linked = add_columns(pairs, a="xxhash64(source_id, 0)", b="xxhash64(detection_id, 1)")
+    tangled = with_component(linked, "a", connected_components(linked)).drop("a", "b")
+    firsts = with_place_in_group(tangled, ["component"], _TURN, "place").where(f"place < {pairs_per_walk}")
+    in_order = firsts.repartition(task_count(pairs), "component").sortWithinPartitions("component", "place")
+    return in_order.mapInArrow(_accept_in_order, in_order.schema).drop("component", "place")
 
 
 def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     used_sources: set[int] = set()
     used_detections: set[int] = set()
 
-    def accept(source_id: int, detection_id: int) -> bool:
+    def accept(place: int, source_id: int, detection_id: int) -> bool:
+        if place == 0:
+            used_sources.clear()
+            used_detections.clear()
         if source_id in used_sources or detection_id in used_detections:
             return False
         used_sources.add(source_id)
@@ -106,5 +137,5 @@ def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return True
 
     for batch in batches:
-        verdicts = map(accept, batch["source_id"].to_pylist(), batch["detection_id"].to_pylist())
+        verdicts = map(accept, *(batch[name].to_pylist() for name in ("place", "source_id", "detection_id")))
         yield batch.filter(pa.array(verdicts, pa.bool_()))

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG
-from skytables.operators import cones, counterparts, measurements, same_cell
+from skytables.operators import cones, counterparts, measurements, one_to_one, proximity, same_cell
 from skytables.operators.index import with_pixel
+from skytables.operators.nearest import nearest_pairs
 from skytables.operators.one_to_one import one_to_one_matches, resolve_matches
 from skytables.queries import sky_matches
 from tests import brute_force as brute
@@ -100,18 +101,52 @@ def test_an_empty_side_gives_zeros_and_empty_lists(spark):
     assert rows_of(same_cell.match_report(a, b), "n_candidates", "seps_rad") == [(0, []), (0, [])]
 
 
-@pytest.mark.parametrize("max_pairs_in_last_step", [0, 1000])
-def test_one_to_one_matches_equal_the_greedy_walk(spark, max_pairs_in_last_step):
+@pytest.mark.parametrize("pairs_per_walk", [4, 1000])
+def test_one_to_one_matches_equal_the_greedy_walk(spark, pairs_per_walk):
     random = np.random.default_rng(9)
     tangle = {tuple(pair): float(random.integers(4)) for pair in random.integers(25, size=(120, 2)).tolist()}
     chain = {(100 + step // 2, 100 + (step + 1) // 2): float(step) for step in range(9)}
     matches = [(*pair, sep_deg) for pair, sep_deg in (tangle | chain).items()]
     found = resolve_matches(
-        brute.table(spark, "source_id long, detection_id long, sep_deg double", matches), max_pairs_in_last_step
+        brute.table(spark, "source_id long, detection_id long, sep_deg double", matches), pairs_per_walk
     )
     assert_same_rows(rows_of(found), greedy(matches))
 
 
+def test_a_long_chain_of_rivals_takes_one_walk(spark, monkeypatch):
+    walk, walked = one_to_one._walk_tangles, []
+    monkeypatch.setattr(one_to_one, "_walk_tangles", lambda *arguments: walked.append(None) or walk(*arguments))
+    chain = [(step // 2, (step + 1) // 2, float(step)) for step in range(10_000)]
+    found = resolve_matches(brute.table(spark, "source_id long, detection_id long, sep_deg double", chain))
+    assert sorted(rows_of(found)) == chain[::2] and len(walked) == 1
+
+
+def shared_crowd(spark, n_sources):
+    random = np.random.default_rng(n_sources)
+    a, b = (brute.scatter(random, [(0, 10)], n, MATCH_RADIUS_DEG / 4) for n in (n_sources, 2 * n_sources))
+    return brute.catalog(spark, "source_id", a), brute.catalog(spark, "detection_id", b, repeats=50)
+
+
+def test_doubling_a_shared_crowd_about_doubles_the_candidates(spark, monkeypatch):
+    find, counts = proximity.circle_candidates, []
+
+    def counting(*sides):
+        counts.append((candidates := find(*sides)).count())
+        return candidates
+
+    monkeypatch.setattr(proximity, "circle_candidates", counting)
+    for n_sources in (1500, 3000):
+        assert nearest_pairs(*shared_crowd(spark, n_sources), MATCH_RADIUS_DEG, "detection").count() < 20 * n_sources
+    assert counts[1] < 2.6 * counts[0] and counts[1] < 0.02 * 3000 * 6000
+
+
+def test_a_shared_crowd_is_matched_one_to_one_as_the_greedy_walk_does(spark):
+    catalogs = shared_crowd(spark, 600)
+    assert len(one_to_one._growing_radii(catalogs[0], MATCH_RADIUS_DEG)) > 1
+    expected = greedy(rows_of(counterparts.match_across_cells(*catalogs)))
+    assert_same_rows(rows_of(one_to_one_matches(*catalogs)), expected)
+
+
 def test_piles_on_one_position_pair_off_as_the_greedy_walk_does(spark):
     random, piles = np.random.default_rng(10), [(0.0, 0.0), (0.0, MATCH_RADIUS_DEG / 2), (50.0, 50.0)]
     a, b = (
