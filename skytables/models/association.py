@@ -6,7 +6,9 @@ the evidence for a group follows from a few sums over its members, and sums add
 
 The search starts from tiny cells, so a crowded place costs no more than the cells it fills. It merges
 neighbouring groups while that makes the whole grouping more probable, and then lets every measurement
-choose its most probable object. Like any such search it finds a local optimum.
+choose its most probable object. How far a group looks follows from its own error and possible motion,
+and how readily a new object is assumed follows from the crowding around it. Like any such search it
+finds a local optimum.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from skytables.functions import dates, healpix, sphere
 from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG, double
 from skytables.operators.index import usable_rows, with_pixel
-from skytables.operators.proximity import pairs_in_circles, pairs_within
-from skytables.plans.scratch import materialize, materialize_with_total
+from skytables.operators.proximity import pairs_in_circles, pairs_in_reach
+from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, derive, named
 
@@ -33,9 +35,13 @@ _AXES = "xyz"
 _REACH_IN_SIGMAS = 6
 _HOPELESS_GAIN = -(_REACH_IN_SIGMAS**2) / 2
 
+# Crowding is the number of occupied cells of this order, which are about as wide as one object's measurements.
+_OBJECT_ORDER = 17
+
 # What one measurement adds to its group's sums. Positions are vectors in arcseconds and times are years.
 _SUMS = {
     "n": "1L",
+    "log_crowding": "ln(crowding)",
     "w": "weight",
     "wt": "weight * t",
     "wtt": "weight * t * t",
@@ -46,14 +52,17 @@ _SUMS = {
 
 @dataclass(frozen=True)
 class AssociationPrior:
-    """What is assumed about the sky and the instruments. Angles are arcseconds and times are years."""
+    """What is assumed about the sky and the instruments. Angles are arcseconds and times are years.
+
+    Crowding is measured in cells up to ``crowding_scale`` wide. The search starts from cells up to ``resolution`` wide.
+    """
 
-    new_objects_per_arcsec2: float = 0.01
     moving_share: float = 0.1
     motion_per_year: float = 0.1
     error_floor: float = 0.02
     error_if_missing: float = 0.06
-    merge_reach: float = 1.0
+    crowding_scale: float = 240.0
+    resolution: float = 0.25
 
 
 def joint_association(
@@ -61,24 +70,25 @@ def joint_association(
 ) -> DataFrame:
     """One row per usable source and per different usable detection, with the object it belongs to.
 
-    ``probability`` weighs that object against all others in reach. ``is_spurious`` marks a detection that
-    nothing else confirms. The object has ``n_members``, a position at the mean time of all detections,
-    and a motion in arcseconds per year.
+    ``probability`` weighs that object, as its other members place it, against all others in reach and against
+    a new one. ``is_spurious`` marks a detection that nothing else confirms. The object has ``n_members``, a
+    position at the mean time of all detections, and a motion in arcseconds per year.
     """
-    measurements = materialize(_measurements(sources, detections, prior))
+    measurements, max_years = materialize_with_total(_measurements(sources, detections, prior), "max(abs(t))")
     seeds = materialize(_summed(_with_vector(measurements).withColumnRenamed("seed", "object_id"), _SUMS))
-    tracks = materialize(_tracks(_merged(seeds, prior), prior))
-    members = materialize(_memberships(measurements, tracks, prior))
-    objects = _with_sky_motion(_tracks(_summed(_with_vector(members), _SUMS), prior))
-    return lookup_join(members.drop("ra_deg", "dec_deg"), objects, ["object_id"], "left").selectExpr(
+    tracks = materialize(_with_track(_merged(seeds, prior), prior))
+    members = _with_vector(materialize(_memberships(measurements, tracks, max_years, prior)))
+    objects = materialize(_with_sky_motion(_with_track(_summed(members, _SUMS), prior)))
+    placed = lookup_join(members.drop("ra_deg", "dec_deg"), objects, ["object_id"], "left")
+    return _with_probability(placed, prior).selectExpr(
         "source_id",
         "detection_id",
         "object_id",
         "probability",
-        "n = 1 AND source_id IS NULL AS is_spurious",
-        "n AS n_members",
-        "ra_deg AS object_ra",
-        "dec_deg AS object_dec",
+        "total_n = 1 AND source_id IS NULL AS is_spurious",
+        "total_n AS n_members",
+        "object_ra",
+        "object_dec",
         "east_per_year",
         "north_per_year",
     )
@@ -93,12 +103,22 @@ def _measurements(sources: DataFrame, detections: DataFrame, prior: AssociationP
     sources = usable_rows(sources).select("source_id", "ra_deg", "dec_deg", "err_deg")
     rows = sources.unionByName(detections.distinct(), allowMissingColumns=True)
     stated = f"if(err_deg > 0D AND err_deg < 180D, err_deg * {ARCSEC_PER_DEG}D, {double(prior.error_if_missing)})"
-    seed_order = healpix.order_narrower_than(prior.merge_reach * ARCSEC / 4)
-    return add_columns(
-        with_pixel(rows, seed_order, "seed"),
+    weighted = add_columns(
+        with_pixel(rows, healpix.order_narrower_than(prior.resolution * ARCSEC), "seed"),
         weight=f"1D / (pow({stated}, 2D) + {double(prior.error_floor**2)})",
         t=f"coalesce(years - {double(mean_years)}, 0D)",
-    ).drop("err_deg", "years")
+    )
+    return _with_crowding(materialize(weighted.drop("err_deg", "years")), prior)
+
+
+def _with_crowding(measurements: DataFrame, prior: AssociationPrior) -> DataFrame:
+    """Add ``crowding``, an estimate of the objects per square arcsecond around each measurement."""
+    seed_order, area_order = (healpix.order_narrower_than(w * ARCSEC) for w in (prior.resolution, prior.crowding_scale))
+    placed = add_columns(measurements, area=healpix.ancestor("seed", seed_order, area_order))
+    n_objects = f"count(DISTINCT {healpix.ancestor('seed', seed_order, min(seed_order, _OBJECT_ORDER))})"
+    crowding = f"{n_objects} / {healpix.cell_area_deg2(area_order)} / {ARCSEC_PER_DEG**2}D"
+    areas = materialize_if_large(placed.groupBy("area").agg(*named(crowding=crowding)))
+    return lookup_join(placed, areas, ["area"]).drop("area")
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
@@ -130,8 +150,8 @@ def _log_evidence(group: str, prior: AssociationPrior) -> str:
     size, moves = f"{group}n", f"{group}moves"
     log_gamma_of_size = f"({size} - 0.5D) * ln({size}) - {size} + ln(2D * pi()) / 2D + 1D / (12D * {size})"
     still_or_moving = f"greatest({moves}, 0D) + log1p(exp(-abs({moves})))"
-    constant = double(2 * math.pi * prior.new_objects_per_arcsec2 * (1 - prior.moving_share))
-    return f"(ln({constant} / {group}w) + {log_gamma_of_size} + {still_or_moving})"
+    constant = double(2 * math.pi * (1 - prior.moving_share))
+    return f"(ln({constant} / {group}w) + {group}log_crowding / {size} + {log_gamma_of_size} + {still_or_moving})"
 
 
 def _merged(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
@@ -153,69 +173,87 @@ def _merged(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
 def _plausible_merges(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
     """The merges of a group into a heavier neighbour that are not hopeless, with their ``gain`` in log posterior."""
     located = derive(groups, [], **sphere.direction("wx", "wy", "wz"))
-    pairs = pairs_within(located, located, prior.merge_reach * ARCSEC)
-    pairs = pairs.where("a_w < b_w OR a_w = b_w AND a_object_id < b_object_id")
+    located = add_columns(located, spread=f"sqrt(1D / w + pow({double(prior.motion_per_year)} * wt / w, 2D))")
+    # Each pair is found by the group whose position at time 0 is the less certain.
+    circles = add_columns(located, radius_deg=f"{_REACH_IN_SIGMAS} * sqrt(2D) * spread / {ARCSEC_PER_DEG}D")
+    pairs = pairs_in_circles(circles, located).where(_is_less("spread", "b", "a"))
     by_step = zip(*(_motion_stages(group, prior) for group in ("a_", "b_", "both_")))
     stages = [{f"both_{name}": f"a_{name} + b_{name}" for name in _SUMS}, *(a | b | both for a, b, both in by_step)]
     added_scatter = f"a_w * b_w / both_w * pow(sep_deg * {ARCSEC_PER_DEG}D, 2D) / 2D"
     gain = " - ".join([*(_log_evidence(group, prior) for group in ("both_", "a_", "b_")), added_scatter])
     rated = derive(pairs, stages, gain=gain)
+    a_is_lighter = _is_less("w", "a", "b")
     return rated.where(f"gain > {double(_HOPELESS_GAIN)}").selectExpr(
-        "a_object_id AS object_id", "b_object_id AS target_id", "gain"
+        f"if({a_is_lighter}, a_object_id, b_object_id) AS object_id",
+        f"if({a_is_lighter}, b_object_id, a_object_id) AS target_id",
+        "gain",
     )
 
 
+def _is_less(value: str, side: str, other: str) -> str:
+    """Orders the two groups of a pair by a value, and then by id."""
+    own, theirs = f"{side}_{value}", f"{other}_{value}"
+    return f"({own} < {theirs} OR {own} = {theirs} AND {side}_object_id < {other}_object_id)"
+
+
 def _choose(merges: DataFrame) -> DataFrame:
     """Each group's best target among those that stay put. The heaviest always does, so every pass makes progress."""
     staying = merges.join(merges.selectExpr("object_id AS target_id"), "target_id", "left_anti")
     return staying.groupBy("object_id").agg(*named(target_id="max_by(target_id, struct(gain, target_id))"))
 
 
-def _tracks(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
-    """Each group's expected velocity ``v_*`` and its position ``p_*`` at time 0, also as ``ra_deg`` and ``dec_deg``."""
+def _with_track(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
+    """Add a group's expected velocity ``v_*`` and position ``p_*`` at time 0, also as ``ra_deg`` and ``dec_deg``."""
     velocity = {f"_v{axis}": f"drift_{axis} / leverage / (1D + exp(-moves))" for axis in _AXES}
     position = {f"_p{axis}": f"(w{axis} - _v{axis} * wt) / w" for axis in _AXES}
     results = {f"{kind}_{axis}": f"_{kind}{axis}" for kind in "pv" for axis in _AXES}
-    tracks = derive(groups, [*_motion_stages("", prior), velocity, position], **results, **sphere.direction(*position))
-    return tracks.select("object_id", "n", "w", "ra_deg", "dec_deg", *results)
+    return derive(groups, [*_motion_stages("", prior), velocity, position], **results, **sphere.direction(*position))
 
 
-def _memberships(measurements: DataFrame, tracks: DataFrame, prior: AssociationPrior) -> DataFrame:
-    """Each measurement with its most probable ``object_id`` and that object's share of the ``probability``.
+def _density() -> str:
+    """How many of a group's measurements per square arcsecond are expected at the place and time of one."""
+    miss = " + ".join(f"pow({axis} - p_{axis} - v_{axis} * t, 2D)" for axis in _AXES)
+    variance = "(1D / weight + 1D / w)"
+    return f"n * exp(-({miss}) / (2D * {variance})) / (2D * pi() * {variance})"
+
+
+def _memberships(measurements: DataFrame, tracks: DataFrame, max_years: float, prior: AssociationPrior) -> DataFrame:
+    """Each measurement with its most probable ``object_id``, and the density of that object's ``rivals``.
 
     A measurement that no track comes near founds an object with the others of its tiny cell.
     """
-    reach = f"({_REACH_IN_SIGMAS}D / sqrt(weight) + {double(prior.merge_reach)}) / {ARCSEC_PER_DEG}D"
-    usual_reach_deg = 2 * prior.merge_reach * ARCSEC
-    usual, vague = (measurements.where(f"{reach} {test} {double(usual_reach_deg)}") for test in ("<=", ">"))
-    usual_options = pairs_within(tracks, usual, usual_reach_deg, keep_unmatched_b=True)
-    vague_options = pairs_in_circles(add_columns(vague, radius_deg=reach), tracks)
-
-    miss = " + ".join(f"pow({axis} - p_{axis} - v_{axis} * t, 2D)" for axis in _AXES)
-    variance = "(1D / weight + 1D / w)"
-    density = f"n * exp(-({miss}) / (2D * {variance})) / (2D * pi() * {variance})"
-    stray = f"weight * exp({double(_HOPELESS_GAIN)})"
+    travel = f"sqrt({' + '.join(f'pow(v_{axis}, 2D)' for axis in _AXES)}) * {double(max_years)}"
+    # The quadrature sum of two reaches is at least the sum of what they are made from.
+    in_degrees = math.sqrt(2) * ARCSEC
+    tracks = tracks.drop(*_SUMS.keys() - {"n", "w"})
+    options = pairs_in_reach(
+        add_columns(tracks, reach_deg=f"({_REACH_IN_SIGMAS} / sqrt(w) + {travel}) * {double(in_degrees)}"),
+        add_columns(measurements, reach_deg=f"{_REACH_IN_SIGMAS} / sqrt(weight) * {double(in_degrees)}"),
+        usual_reach_deg=_REACH_IN_SIGMAS * 2 * prior.error_if_missing * in_degrees,
+    )
+    options = _with_vector(options.withColumnsRenamed({"b_ra": "ra_deg", "b_dec": "dec_deg"}))
+    rated = options.select(*measurements.columns, "object_id", *named(density=_density()))
     choice = named(
-        object_id=f"if(max(density) > {stray}, max_by(object_id, density), -1 - seed)",
-        probability=f"greatest(max(density), {stray}) / (coalesce(sum(density), 0D) + {stray})",
+        object_id=f"if(max(density) > weight * exp({double(_HOPELESS_GAIN)}), max_by(object_id, density), -1 - seed)",
+        rivals="coalesce(sum(density) - max(density), 0D)",
     )
+    return rated.unionByName(measurements, allowMissingColumns=True).groupBy(*measurements.columns).agg(*choice)
 
-    def chosen(options: DataFrame, *partitioned_by: str) -> DataFrame:
-        rated = add_columns(_with_vector(options), density=density)
-        return rated.groupBy(*partitioned_by, *measurements.columns).agg(*choice).drop(*partitioned_by)
 
-    usual_options = usual_options.withColumnsRenamed({"b_ra": "ra_deg", "b_dec": "dec_deg"})
-    vague_options = vague_options.withColumnsRenamed({"a_ra": "ra_deg", "a_dec": "dec_deg"})
-    return chosen(usual_options, "box").unionByName(chosen(vague_options.unionByName(vague, allowMissingColumns=True)))
+def _with_probability(members: DataFrame, prior: AssociationPrior) -> DataFrame:
+    """Score each member against the track of its fellows. For a lone one, it is the chance of being alone."""
+    fellows = {name: f"if(total_n > 1 AND total_w > weight, total_{name} - {own}, NULL)" for name, own in _SUMS.items()}
+    scored = add_columns(_with_track(derive(members, [], **fellows), prior), own=f"coalesce({_density()}, 0D)")
+    return add_columns(scored, probability="if(total_n > 1, own, crowding) / (own + crowding + rivals)")
 
 
 def _with_sky_motion(tracks: DataFrame) -> DataFrame:
     ra, dec = "radians(ra_deg)", "radians(dec_deg)"
     return tracks.selectExpr(
         "object_id",
-        "n",
-        "ra_deg",
-        "dec_deg",
+        *(f"{name} AS total_{name}" for name in _SUMS),
+        "ra_deg AS object_ra",
+        "dec_deg AS object_dec",
         f"v_y * cos({ra}) - v_x * sin({ra}) AS east_per_year",
         f"v_z * cos({dec}) - (v_x * cos({ra}) + v_y * sin({ra})) * sin({dec}) AS north_per_year",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -34,6 +35,7 @@ FEATURES = {
     "log_rivals": "ln(n_near_sources)",
     "behind_nearest": "ln((sep_arcsec + 0.05D) / (nearest_arcsec + 0.05D))",
 }
+FEATURE_SETS = (list(FEATURES), ["log_sep"])
 
 _MAX_COLOUR = 10
 _HOLD_OUT_ONE_IN = 5
@@ -90,10 +92,11 @@ def close_pairs(sources: DataFrame, detections: DataFrame, radius_deg: float = S
 
 
 def train(pairs: DataFrame, vetted: DataFrame) -> tuple[MatchModel, dict]:
-    """Fit a model to all labels of ``pairs``, and measure one fitted without a fifth of the sources on that fifth.
+    """Fit a model to all labels of ``pairs``, and report on that model.
 
-    Every label counts, also those that contradict each other. If the full model ranks the labelled pairs
-    worse than closeness alone does, as can happen with very few labels, it falls back to closeness.
+    Every label counts, also those that contradict each other. Of the ``FEATURE_SETS``, the one that ranks the
+    labelled pairs best is taken, so even with very few labels a model is no worse than closeness alone. The
+    report has its quality on ``all_labels``, and on a ``held_out`` fifth of the sources when refitted without them.
     """
     labels = vetted.where("same_object IS NOT NULL").selectExpr(
         "source_id", "detection_id", "double(same_object) AS label"
@@ -101,18 +104,14 @@ def train(pairs: DataFrame, vetted: DataFrame) -> tuple[MatchModel, dict]:
     examples = lookup_join(labels, pairs, ["source_id", "detection_id"])
     examples = materialize(add_columns(examples, held_out=f"pmod(xxhash64(source_id), {_HOLD_OUT_ONE_IN}) = 0"))
 
-    def fit_and_measure(training: DataFrame, testing: DataFrame) -> tuple[MatchModel, dict]:
-        fitted = _fit(training, list(FEATURES))
-        return fitted, quality(fitted, testing)
+    def assess(features: list[str]) -> tuple[list[str], MatchModel, dict]:
+        fitted = _fit(examples, features)
+        return features, fitted, quality(fitted, examples)
 
-    (model, overall), (_, held_out) = side_by_side(
-        pairs.sparkSession,
-        lambda: fit_and_measure(examples, examples),
-        lambda: fit_and_measure(examples.where("NOT held_out"), examples.where("held_out")),
-    )
-    if overall["auc"] is not None and overall["auc"] < overall["closeness_auc"]:
-        model = _fit(examples, ["log_sep"])
-    return model, {"n_labels": overall["n_labels"], "features": list(model.weights), "held_out": held_out}
+    assessed = side_by_side(pairs.sparkSession, *(partial(assess, features) for features in FEATURE_SETS))
+    features, model, overall = max(assessed, key=lambda candidate: candidate[2]["auc"] or 0)
+    held_out = quality(_fit(examples.where("NOT held_out"), features), examples.where("held_out"))
+    return model, {"features": list(model.weights), "all_labels": overall, "held_out": held_out}
 
 
 def quality(model: MatchModel, examples: DataFrame) -> dict:

@@ -1,13 +1,15 @@
 """Compact sky patches by k-means on the sphere.
 
-A fixed-size draw of places gives good first centres. Passes over the whole catalog then move each
-centre to its members' mean direction until that would gain next to nothing. A pass shuffles one row
-per patch and task.
+Spark's k-means on the unit vectors of all rows gives the first centres. Further passes over all rows
+then move each centre to its members' mean direction until that would gain next to nothing. A pass
+shuffles one row per patch and task.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ from skytables.functions import sphere
 from skytables.operators.proximity import places
 from skytables.plans.stages import add_columns, derive, named, quoted
 
-_PLACES_PER_FIRST_CENTRE = 512
-_WARM_UP_STEPS = 50
-
 # A squared chord below this is floating-point noise.
 _NOISE = 1e-28
 
@@ -73,26 +72,11 @@ def _improved(points: DataFrame, centres: np.ndarray, max_gain: float) -> np.nda
 
 
 def _first_centres(points: DataFrame, n_patches: int, seed: int) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii 2007) and some warm-up steps on a draw of different places."""
-    different = points.groupBy(*_AXES).count()
-    shuffled = different.orderBy(F.xxhash64(F.lit(seed), *_AXES), *_AXES)
-    drawn = shuffled.limit(n_patches * _PLACES_PER_FIRST_CENTRE).toArrow()
-    if drawn.num_rows == 0:
-        return np.array([[0.0, 0.0, 1.0]])
-    vectors, weights = np.column_stack([drawn[axis].to_numpy() for axis in _AXES]), drawn["count"].to_numpy()
-
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return np.array([np.sum((vectors - centre) ** 2, axis=1) for centre in centres])
-
-    random = np.random.default_rng(seed)
-    centres = vectors[[random.choice(len(vectors), p=weights / weights.sum())]]
-    nearest = costs(centres)[0]
-    while len(centres) < n_patches and nearest.any():
-        chosen = vectors[[random.choice(len(vectors), p=weights * nearest / (weights @ nearest))]]
-        centres, nearest = np.vstack([centres, chosen]), np.minimum(nearest, costs(chosen)[0])
-    for _ in range(_WARM_UP_STEPS if nearest.any() else 0):
-        totals = np.zeros_like(centres)
-        np.add.at(totals, costs(centres).argmin(axis=0), vectors * weights[:, None])
-        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
-        centres = np.divide(totals, lengths, out=centres, where=lengths > 0)
-    return centres
+    """One direction per patch. If k-means finds fewer, the rest repeat the first and start as empty patches."""
+    centres = np.array([[0.0, 0.0, 1.0]])
+    if n_patches > 1 and not points.isEmpty():
+        vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+        means = np.array(KMeans(k=n_patches, seed=seed, tol=1e-3).fit(vectors).clusterCenters())
+        lengths = np.linalg.norm(means, axis=1, keepdims=True)
+        centres = np.divide(means, lengths, out=centres.repeat(len(means), axis=0), where=lengths > 0)
+    return np.vstack([centres, centres[:1].repeat(n_patches - len(centres), axis=0)])

@@ -106,7 +106,10 @@ def test_probabilities_rank_well_are_calibrated_and_can_be_reproduced(spark, lar
     )
     assert area_under_roc(scores, labels) >= area_under_roc(closeness, labels)
     assert np.mean(scores) == pytest.approx(np.mean(labels), abs=0.01)
-    held_out = json.loads((tmp_path / "report.json").read_text())["held_out"]
+    report, saved = (json.loads((tmp_path / name).read_text()) for name in ("report.json", "model.json"))
+    assert sorted(report["features"]) == sorted(saved["weights"])
+    assert report["all_labels"]["auc"] == pytest.approx(area_under_roc(scores, labels), abs=1e-3)
+    held_out = report["held_out"]
     assert 0 < held_out["n_labels"] < len(labels) / 3 and held_out["auc"] > held_out["closeness_auc"] - 0.02
 
     assert main(["score-pairs", *catalogs, f"{tmp_path}/model.json", f"{tmp_path}/again"]) == 0
@@ -151,6 +154,23 @@ def test_association_separates_a_double_follows_a_mover_and_flags_a_stray(spark,
     assert [found[number].north_per_year for number in range(4)] == pytest.approx([0, 0, 0.25, 0], abs=0.03)
 
 
+def test_association_reaches_as_far_as_errors_do_and_scores_a_member_by_its_fellows(spark):
+    # Made-up pairs as (error, gap) in arcseconds, each at a right ascension of its own.
+    cases = [(1.0, 0.99), (1.0, 1.01), (1.0, 4.0), (5.0, 6.0), (0.03, 1.01)]
+    columns = "long, ra_deg double, dec_deg double, err_deg double, observed_at timestamp"
+    sources, detections = (
+        [(n, 20.0 + n, 30.003 + side * gap * ARCSEC, error * ARCSEC, None) for n, (error, gap) in enumerate(cases)]
+        for side in (0, 1)
+    )
+    found = joint_association(
+        brute.table(spark, f"source_id {columns}", sources), brute.table(spark, f"detection_id {columns}", detections)
+    )
+    rows = found.where("detection_id IS NOT NULL").orderBy("detection_id").collect()
+    assert [row.n_members for row in rows] == [2, 2, 2, 2, 1]
+    odds = [row.probability / (1 - row.probability) for row in rows[:3]]
+    assert odds[0] < 1000 and 10 < odds[0] / odds[2] < 100
+
+
 def test_association_agrees_with_vetted_pairs_that_it_never_saw(spark, larger_data_dir):
     rows = rows_of(
         match_quality.joint_association(spark, larger_data_dir), "source_id", "detection_id", "object_id", "n_members"
