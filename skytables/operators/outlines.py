@@ -1,57 +1,56 @@
 """Tracing occupied cells into simplified sky polygons with holes.
 
-The boundary is found, linked and grouped into rings by joins. Only the corners of one ring, which make
-one row of the result, ever meet in a task; an island's cells and its other rings do not.
+The boundary is found and linked by joins, and simplified tile by tile. Only then are the pieces of a ring
+put together, so no task holds more of a ring than the vertices of its one row in the result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skytables.functions import healpix, sphere
+from skytables.functions import healpix, sphere, zones
 from skytables.operators.islands import cell_sides, with_island_label
+from skytables.operators.outline_pieces import PIECES_SCHEMA, simplified_pieces, walks
+from skytables.operators.proximity import with_box
 from skytables.plans.components import connected_components, with_component
 from skytables.plans.scratch import materialize
+from skytables.plans.sizing import task_count
 from skytables.plans.skew import lookup_join
-from skytables.plans.stages import derive, named
+from skytables.plans.stages import add_columns, derive, named
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A ring may move by at most this share of its length, so that small rings keep their shape.
-_TOLERANCE_PER_LENGTH = 0.02
-
 _TRACED_SCHEMA = """island long, ring_id long, n_corners long, left_area double,
                     ra_deg array<double>, dec_deg array<double>"""
 
 
-def footprint_outlines(leaves: DataFrame, order: int, tolerance_cells: float = 0.75) -> DataFrame:
+def footprint_outlines(
+    leaves: DataFrame, order: int, tolerance_cells: float = 0.75, tile_cells: int = 128
+) -> DataFrame:
     """One row per ring around the different cells ``leaves``, with its vertices as ``ra_deg`` and ``dec_deg``.
 
     Each island, named by its smallest cell, has one outer ring and a ring with ``is_hole`` per gap. Rings
     are closed, and have the covered sky on their left when north is up and ra grows to the right. None
-    of a ring's ``n_corners`` cell corners is farther from it than ``tolerance_cells`` cell widths.
+    of a ring's ``n_corners`` cell corners is farther from it than ``tolerance_cells`` cell widths. Rings
+    never cross, and touch only where their cells share a corner. Tiles are about ``tile_cells`` wide.
     """
     labelled = materialize(with_island_label(leaves.select("cell"), order).withColumnRenamed("component", "island"))
     edges = materialize(_with_successor(_boundary(labelled, order)))
-    rings = with_component(edges, "edge", connected_components(edges.selectExpr("edge AS a", "next_edge AS b")))
-    rings = rings.groupBy("island", "component").agg(
-        *named(
-            ring_id="min(edge)",
-            n_corners="count(*)",
-            left_area="2D * pi() - sum(left_turn)",
-            corners="sort_array(collect_list(struct(edge, next_edge, ra_deg, dec_deg)))",
-        )
+    pieces = materialize(_pieces(edges, order, tolerance_cells, tile_cells))
+    links = pieces.where("first_edge != next_edge").selectExpr("first_edge AS a", "next_edge AS b")
+    rings = with_component(pieces, "first_edge", connected_components(links)).groupBy("island", "component")
+    summary = named(
+        ring_id="min(least_edge)",
+        n_corners="sum(n_corners)",
+        left_area="2D * pi() - sum(left_turn)",
+        pieces="sort_array(collect_list(struct(first_edge, next_edge, ra_deg, dec_deg)))",
     )
-    cell_width_rad = math.sqrt(4 * math.pi / healpix.cell_count(order))
-    trace = partial(_trace_rings, cell_width_rad=cell_width_rad, tolerance_cells=tolerance_cells)
-    traced = materialize(rings.drop("component").mapInArrow(trace, _TRACED_SCHEMA))
+    traced = materialize(rings.agg(*summary).drop("component").mapInArrow(_join_pieces, _TRACED_SCHEMA))
 
     # On a sphere every ring has two insides. The outer one is the ring that leaves the most sky outside.
     islands = traced.groupBy("island").agg(*named(outer_ring="min_by(ring_id, left_area)"))
@@ -89,57 +88,36 @@ def _with_successor(boundary: DataFrame) -> DataFrame:
         "island",
         "edge",
         "next.edge AS next_edge",
-        "to_ra AS ra_deg",
+        "pmod(to_ra, 360D) AS ra_deg",
         "to_dec AS dec_deg",
         f"pi() - pmod({onward} - {backward}, 2D * pi()) AS left_turn",
     )
 
 
-def _trace_rings(
-    batches: Iterator[pa.RecordBatch], cell_width_rad: float, tolerance_cells: float
-) -> Iterator[pa.RecordBatch]:
-    """Put each ring's corners into walking order and keep those that shape it."""
-    for batch in batches:
-        corners = batch["corners"]
-        edge, next_edge, ra, dec = (column.to_numpy() for column in corners.values.flatten())
-        phi, latitude = np.radians(ra), np.radians(dec)
-        vectors = np.column_stack([np.cos(latitude) * np.cos(phi), np.cos(latitude) * np.sin(phi), np.sin(latitude)])
-        offsets = corners.offsets.to_numpy()
-        outlines = []
-        for start, stop in zip(offsets[:-1], offsets[1:]):
-            walk = start + _walk(np.searchsorted(edge[start:stop], next_edge[start:stop]).tolist())
-            tolerance = cell_width_rad * min(tolerance_cells, _TOLERANCE_PER_LENGTH * (stop - start))
-            outlines.append(walk if stop - start <= 4 else walk[_shaping(vectors[walk], tolerance)])
-        traced = batch.drop_columns("corners")
-        for name, values in (("ra_deg", ra), ("dec_deg", dec)):
-            traced = traced.append_column(
-                name, pa.array([values[outline] for outline in outlines], pa.list_(pa.float64()))
-            )
-        yield traced
+def _pieces(edges: DataFrame, order: int, tolerance_cells: float, tile_cells: int) -> DataFrame:
+    """The simplified pieces of all rings. A tile also sees the corners around it that a shortcut could reach."""
+    width_rad = math.sqrt(4 * math.pi / healpix.cell_count(order))
+    level = zones.level_for(math.degrees(tile_cells * width_rad))
+    margin_deg = math.degrees(2 * (tolerance_cells + 1) * width_rad)
+    copies = with_box(with_box(edges, level).withColumnRenamed("box", "own_box"), level, margin_deg)
+
+    def simplify(tile: pa.Table) -> pa.Table:
+        return simplified_pieces(tile.sort_by("edge"), width_rad, tolerance_cells)
 
+    tiles = add_columns(copies, is_own="box = own_box").repartition(task_count(edges), "box").groupBy("box")
+    return tiles.applyInArrow(simplify, PIECES_SCHEMA)
 
-def _walk(successors: list[int]) -> np.ndarray:
-    """The places visited from 0 until the walk is back at 0."""
-    places = [0]
-    for _ in successors:
-        places.append(successors[places[-1]])
-    return np.array(places)
-
-
-def _shaping(points: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points of a closed line to keep so that none is left farther away than ``tolerance`` (Douglas-Peucker)."""
-    keep = np.zeros(len(points), dtype=bool)
-    keep[[0, -1]] = True
-    stretches = [(0, len(points) - 1)]
-    while stretches:
-        first, last = stretches.pop()
-        if last - first < 2:
-            continue
-        shortcut, between = points[last] - points[first], points[first + 1 : last] - points[first]
-        progress = np.clip(between @ shortcut / (shortcut @ shortcut or 1.0), 0, 1)
-        misses = np.linalg.norm(between - progress[:, None] * shortcut, axis=1)
-        if misses.max() > tolerance:
-            worst = first + 1 + int(misses.argmax())
-            keep[worst] = True
-            stretches += [(first, worst), (worst, last)]
-    return keep
+
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each ring's pieces into walking order, and close the ring."""
+    for batch in batches:
+        vertices = {"ra_deg": [], "dec_deg": []}
+        for listed in batch["pieces"]:
+            pieces = {piece["first_edge"]: piece for piece in listed.as_py()}
+            [walk] = walks({edge: piece["next_edge"] for edge, piece in pieces.items()})
+            for name, rings in vertices.items():
+                rings.append([*(value for edge in walk for value in pieces[edge][name]), pieces[walk[0]][name][0]])
+        traced = batch.drop_columns("pieces")
+        for name, rings in vertices.items():
+            traced = traced.append_column(name, pa.array(rings, pa.list_(pa.float64())))
+        yield traced
