@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions.healpix import INDEX_ORDER
 from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG
-from skytables.jobs import footprints, ingest, layout, maintenance, matching, scoring
+from skytables.jobs import footprints, ingest, layout, maintenance, matching, releases, scoring
 from skytables.jobs.common import Report
 from skytables.jobs.ingest import RawRelease
 from skytables.queries.listing import all_queries
+from skytables.sources.cell_store import CellStore
+from skytables.sources.indexed_text import IndexedText
 from skytables.sources.lines import read_lines
 from skytables.sources.raw_csv import LAYOUTS, CsvLayout, parse_csv_lines
 from skytables.sources.sky_tree import SkyTree
@@ -24,7 +26,8 @@ from skytables.streaming.matching import DetectionLabeller, RepeatPairFinder
 from skytables.streaming.monitoring import DailyCellCounter, FootprintTracker, NewSourceAlerter
 
 Csv = Annotated[str, "raw CSV file or folder"]
-IndexedText = Annotated[str, "file or folder of (pix,phi,theta) lines"]
+Indexed = Annotated[str, "file or folder of (pix,phi,theta) or (pix,ra,dec) lines"]
+Store = Annotated[str, "the store folder that store-catalog wrote"]
 Catalog = Annotated[str, "Parquet table with ra_deg and dec_deg"]
 Sources = Annotated[str, "Parquet table of sources"]
 Detections = Annotated[str, "Parquet table of detections"]
@@ -34,6 +37,10 @@ Output = Annotated[str, "output folder; a rerun replaces or updates the job's ow
 Survey = Annotated[Literal["infrared", "optical"], "the release's name and CSV layout"]
 Field = Annotated[int | None, "field number, counting from 1, if not that of the layout"]
 Order = Annotated[int, "HEALPix order"]
+Unit = Annotated[Literal["radians", "degrees"], "unit of the written coordinates"]
+TextUnit = Annotated[str | None, "radians or degrees; by default as recorded beside the text, or else radians"]
+TextOrder = Annotated[int | None, "order of the text's pix; by default as recorded beside it, or else 15"]
+LeafOrder = Annotated[int | None, "HEALPix order of the stored folders; by default chosen from the size of the sources"]
 Orders = Annotated[str, "HEALPix orders of the folder levels, separated by commas"]
 Radius = Annotated[float, "match radius in degrees"]
 Format = Annotated[Literal["parquet", "text"], "format of the written files"]
@@ -72,7 +79,7 @@ def index_csv(
     ra_field: Field = None,
     dec_field: Field = None,
     order: Order = INDEX_ORDER,
-    unit: Annotated[Literal["radians", "degrees"], "unit of the written coordinates"] = "radians",
+    unit: Unit = "radians",
     strict: Strict = False,
 ) -> Report:
     """Turn raw CSV into indexed text."""
@@ -97,15 +104,19 @@ def validate_csv(
 @_command
 def match_indexed(
     spark: SparkSession,
-    a: IndexedText,
-    b: IndexedText,
+    a: Indexed,
+    b: Indexed,
     output: Output,
     radius: Radius = MATCH_RADIUS_DEG,
     file_format: Format = "parquet",
+    a_unit: TextUnit = None,
+    b_unit: TextUnit = None,
+    index_order: TextOrder = None,
     strict: Strict = False,
 ) -> Report:
     """Match two indexed text catalogs by shared cell and flat-sky distance."""
-    return matching.match_indexed_files(spark, a, b, output, radius, file_format, strict).report
+    texts = IndexedText.at(spark, a, a_unit, index_order), IndexedText.at(spark, b, b_unit, index_order)
+    return matching.match_indexed_files(*texts, output, radius, file_format, strict).report
 
 
 @_command
@@ -124,9 +135,78 @@ def match_csv(
 
 
 @_command
-def match_report(spark: SparkSession, a: IndexedText, b: IndexedText, output: Output, strict: Strict = False) -> Report:
+def match_report(
+    spark: SparkSession,
+    a: Indexed,
+    b: Indexed,
+    output: Output,
+    a_unit: TextUnit = None,
+    b_unit: TextUnit = None,
+    index_order: TextOrder = None,
+    strict: Strict = False,
+) -> Report:
     """List every source of catalog a with its distance to each source of b in its cell."""
-    return matching.match_report(spark, a, b, output, strict).report
+    texts = IndexedText.at(spark, a, a_unit, index_order), IndexedText.at(spark, b, b_unit, index_order)
+    return matching.match_report(*texts, output, strict).report
+
+
+@_command
+def store_catalog(
+    spark: SparkSession,
+    indexed: Indexed,
+    output: Output,
+    order: Order = 2,
+    n_buckets: Annotated[int, "files per cell, and tasks of a later match"] = 8,
+    distinct: Annotated[bool, "store equal entries once"] = False,
+    unit: TextUnit = None,
+    index_order: TextOrder = None,
+    strict: Strict = False,
+) -> Report:
+    """Store indexed text by sky cell, ready to be matched again and again."""
+    text = IndexedText.at(spark, indexed, unit, index_order)
+    return releases.store_catalog(text, output, order, n_buckets, distinct, strict).report
+
+
+@_command
+def match_stored(spark: SparkSession, a: Store, b: Store, output: Output, radius: Radius = MATCH_RADIUS_DEG) -> Report:
+    """Match two stored catalogs as they lie, and save the matches by cell."""
+    return releases.match_stored_catalogs(CellStore.at(spark, a), CellStore.at(spark, b), output, radius).report
+
+
+@_command
+def compare_releases(
+    spark: SparkSession,
+    new: Indexed,
+    old: Indexed,
+    output: Output,
+    radius: Radius = MATCH_RADIUS_DEG,
+    new_unit: TextUnit = None,
+    old_unit: TextUnit = None,
+    index_order: TextOrder = None,
+    strict: Strict = False,
+) -> Report:
+    """List the entries that a new release has kept, added and lost."""
+    texts = IndexedText.at(spark, new, new_unit, index_order), IndexedText.at(spark, old, old_unit, index_order)
+    return releases.compare_releases(*texts, output, radius, strict).report
+
+
+@_command
+def publish_release(
+    spark: SparkSession,
+    csv: Csv,
+    output: Output,
+    survey: Survey = "optical",
+    index_order: Order = INDEX_ORDER,
+    unit: Unit = "degrees",
+    partition_order: Order = 2,
+    tree_orders: Orders = "0,5",
+    footprint_order: Order = 10,
+    strict: Strict = False,
+) -> Report:
+    """Index raw CSV as text, then write its partitions, sky tree and footprint levels."""
+    layouts = releases.Layouts(partition_order, _tree(tree_orders, "text"), footprint_order)
+    release = RawRelease(survey, csv, LAYOUTS[survey])
+    return releases.publish_release(spark, release, output, index_order, unit, layouts, strict).report
 
 
 @_command
@@ -137,30 +217,48 @@ def merge_catalogs(
     return matching.publish_merged_catalog(*_tables(spark, sources, detections), output, radius).report
 
 
+@_command
+def light_curves(
+    spark: SparkSession,
+    sources: Sources,
+    detections: Detections,
+    output: Output,
+    radius: Radius = ARCSEC,
+    folder_order: Order = 0,
+) -> Report:
+    """Save each source's brightness history per band."""
+    return matching.save_light_curves(*_tables(spark, sources, detections), output, radius, folder_order).report
+
+
 @_command
 def partition(
     spark: SparkSession,
-    indexed: IndexedText,
+    indexed: Indexed,
     output: Output,
     order: Order = 2,
     n: Annotated[int | None, "number of partitions, if not that of the occupied cells"] = None,
+    unit: TextUnit = None,
+    index_order: TextOrder = None,
     strict: Strict = False,
 ) -> Report:
     """Save indexed text in partitions that keep each coarse cell together."""
-    return layout.partition_by_sky(spark, indexed, output, order, n, strict).report
+    return layout.partition_by_sky(IndexedText.at(spark, indexed, unit, index_order), output, order, n, strict).report
 
 
 @_command
 def sky_tree(
     spark: SparkSession,
-    indexed: IndexedText,
+    indexed: Indexed,
     output: Output,
     orders: Orders = "0,5",
     file_format: Format = "text",
+    unit: TextUnit = None,
+    index_order: TextOrder = None,
     strict: Strict = False,
 ) -> Report:
     """Split indexed text into a folder tree by sky cell."""
-    return layout.write_sky_tree(spark, indexed, output, _tree(orders, file_format), strict).report
+    text = IndexedText.at(spark, indexed, unit, index_order)
+    return layout.write_sky_tree(text, output, _tree(orders, file_format), strict).report
 
 
 @_command
@@ -184,35 +282,40 @@ def footprint(
 @_command
 def footprint_levels(
     spark: SparkSession,
-    indexed: IndexedText,
+    indexed: Indexed,
     output: Output,
     leaf_order: Order = 14,
     min_order: Order = 12,
+    unit: TextUnit = None,
+    index_order: TextOrder = None,
     strict: Strict = False,
 ) -> Report:
     """Save every row of indexed text under the footprint level where it stops."""
-    return footprints.write_footprint_levels(spark, indexed, output, leaf_order, min_order, strict).report
+    text = IndexedText.at(spark, indexed, unit, index_order)
+    return footprints.write_footprint_levels(text, output, leaf_order, min_order, strict).report
 
 
 @_command
 def coarse_footprint(
     spark: SparkSession,
-    indexed: IndexedText,
+    indexed: Indexed,
     output: Output,
     leaf_order: Order = 2,
-    index_order: Order = INDEX_ORDER,
+    unit: TextUnit = None,
+    index_order: TextOrder = None,
     strict: Strict = False,
 ) -> Report:
     """Save the footprint of indexed text with each cell's members, and report the totals per level."""
-    return footprints.coarse_footprint(spark, indexed, output, leaf_order, index_order, strict).report
+    text = IndexedText.at(spark, indexed, unit, index_order)
+    return footprints.coarse_footprint(text, output, leaf_order, strict).report
 
 
 @_command
 def apply_updates(
-    spark: SparkSession, sources: Sources, updates: Updates, output: Output, folder_order: Order = 0
+    spark: SparkSession, sources: Sources, updates: Updates, output: Output, leaf_order: LeafOrder = None
 ) -> Report:
     """Merge corrections, new sources and withdrawals into a stored catalog."""
-    return maintenance.apply_source_updates(*_tables(spark, sources, updates), output, folder_order).report
+    return maintenance.apply_source_updates(*_tables(spark, sources, updates), output, leaf_order).report
 
 
 @_command
@@ -223,11 +326,11 @@ def refresh_matches(
     detections: Detections,
     output: Output,
     radius: Radius = MATCH_RADIUS_DEG,
-    folder_order: Order = 0,
+    leaf_order: LeafOrder = None,
 ) -> Report:
     """Bring a stored match table up to date after corrections."""
     tables = _tables(spark, sources, updates, detections)
-    return maintenance.refresh_matches(*tables, output, radius, folder_order).report
+    return maintenance.refresh_matches(*tables, output, radius, leaf_order).report
 
 
 @_command

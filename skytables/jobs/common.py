@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytables.functions.healpix import INDEX_ORDER
-from skytables.operators.index import unusable_rows
+from skytables.operators.index import unusable_rows, with_angles, with_degrees
+from skytables.plans.tasks import side_by_side
 from skytables.sources import files
-from skytables.sources.indexed_text import parse_indexed_lines
+from skytables.sources.indexed_text import IndexedText
 from skytables.sources.lines import good_lines, parsed_once, read_lines, set_bad_lines_aside
 from skytables.sources.raw_csv import CsvLayout, parse_csv_lines
 
@@ -44,11 +45,24 @@ def take_in_csv(
     return _screen(parse_csv_lines(read_lines(spark, path), positions_only), output, name, strict)
 
 
-def take_in_indexed(
-    spark: SparkSession, path: str, output: str, name: str, strict: bool, order: int = INDEX_ORDER
-) -> tuple[DataFrame, Report]:
-    """The good rows of indexed text files and the line counts. Bad lines go to ``rejected/<name>``."""
-    return _screen(parse_indexed_lines(read_lines(spark, path), order=order), output, name, strict)
+def take_in_indexed(text: IndexedText, output: str, name: str, strict: bool) -> tuple[DataFrame, Report]:
+    """The good rows of indexed text, in its own unit, and the line counts. Bad lines go to ``rejected/<name>``."""
+    return _screen(text.parsed(), output, name, strict)
+
+
+def take_in_to_match(output: str, strict: bool, **texts: IndexedText) -> tuple[list[DataFrame], Report]:
+    """The good rows of named texts in both units, and their line counts. Their index orders must agree."""
+    if len({text.order for text in texts.values()}) > 1:
+        raise ValueError(f"cells of different orders cannot match, got {[text.order for text in texts.values()]}")
+    spark = next(iter(texts.values())).spark
+    taken = side_by_side(spark, *(partial(take_in_indexed, text, output, name, strict) for name, text in texts.items()))
+    return [in_both_units(rows) for rows, _ in taken], {name: counts for name, (_, counts) in zip(texts, taken)}
+
+
+def in_both_units(rows: DataFrame) -> DataFrame:
+    """``pix`` and the coordinates in radians and in degrees. Those that the rows came with stay as they are."""
+    completed = with_degrees(rows) if "phi" in rows.columns else with_angles(rows)
+    return completed.select("pix", "phi", "theta", "ra_deg", "dec_deg")
 
 
 def set_unusable_aside(catalog: DataFrame, output: str, name: str) -> None:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from skytables.functions.healpix import INDEX_ORDER
 from skytables.jobs.common import REPLACE, JobResult, finish, take_in_indexed
 from skytables.operators.footprint import assign_footprint_cells, footprint, footprint_level_counts
 from skytables.operators.index import with_parent_quadrant, with_pixel, with_source_id
 from skytables.plans.stages import named
 from skytables.sources import files, levels
+from skytables.sources.indexed_text import IndexedText
 from skytables.sources.tables import write_table
 
 
@@ -22,32 +22,33 @@ def save_footprint(catalog: DataFrame, output: str, leaf_order: int = 10, n_file
 
 
 def write_footprint_levels(
-    spark: SparkSession, path: str, output: str, leaf_order: int = 14, min_order: int = 12, strict: bool = False
+    text: IndexedText, output: str, leaf_order: int = 14, min_order: int = 12, strict: bool = False
 ) -> JobResult:
     """Save every row of indexed text in ``levels``, under the order at which its cell stops merging.
 
     Each row also gets the ``parent`` of its leaf, and the leaf's ``quadrant`` in it.
     """
-    indexed, lines = take_in_indexed(spark, path, output, "catalog", strict)
-    rows = with_parent_quadrant(assign_footprint_cells(indexed, leaf_order, min_order), leaf_order - 1)
-    return finish(output, levels.write_footprint_levels(rows, files.join(output, "levels"), REPLACE), lines=lines)
-
-
-def coarse_footprint(
-    spark: SparkSession,
-    path: str,
-    output: str,
-    leaf_order: int = 2,
-    index_order: int = INDEX_ORDER,
-    strict: bool = False,
-) -> JobResult:
+    text.check_layout(leaf_order)
+    indexed, lines = take_in_indexed(text, output, "catalog", strict)
+    return finish(output, save_levels(indexed, text.order, output, leaf_order, min_order), lines=lines)
+
+
+def save_levels(indexed: DataFrame, index_order: int, output: str, leaf_order: int, min_order: int) -> DataFrame:
+    """Write the ``levels`` of :func:`write_footprint_levels` from good rows, and return them as read back."""
+    rows = assign_footprint_cells(indexed, leaf_order, min_order, index_order)
+    rows = with_parent_quadrant(rows, leaf_order - 1, index_order)
+    return levels.write_footprint_levels(rows, files.join(output, "levels"), REPLACE)
+
+
+def coarse_footprint(text: IndexedText, output: str, leaf_order: int = 2, strict: bool = False) -> JobResult:
     """Save the footprint of indexed text as ``cells``, and report the number of sources per level.
 
     ``members`` gives each row an id and its footprint cell. It has a row per source rather than a list
     per cell, because one cell can hold a twelfth of the sky.
     """
-    indexed, lines = take_in_indexed(spark, path, output, "catalog", strict, index_order)
-    members = assign_footprint_cells(with_source_id(indexed), leaf_order, from_order=index_order)
+    text.check_layout(leaf_order)
+    indexed, lines = take_in_indexed(text, output, "catalog", strict)
+    members = assign_footprint_cells(with_source_id(indexed), leaf_order, from_order=text.order)
     members = write_table(members, files.join(output, "members"), REPLACE)
     cells = members.groupBy("cell_order", "cell").agg(*named(n_sources="count(*)"))
     cells = write_table(cells, files.join(output, "cells"), REPLACE)

@@ -49,7 +49,7 @@ def index_raw_catalogs(
     def index(release: RawRelease) -> tuple[DataFrame, Report]:
         rows, counts = take_in_csv(spark, release.path, release.layout, output, release.survey, strict)
         folder = files.join(output, "indexed", release.survey)
-        write_indexed_text(index_catalog(rows, order), folder, unit, REPLACE)
+        write_indexed_text(index_catalog(rows, order), folder, unit, REPLACE, order)
         return read_indexed_text(spark, folder, unit, order, strict=False), counts
 
     check_orders(order)

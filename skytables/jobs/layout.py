@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
 from skytables.functions import dates
-from skytables.jobs.common import NOWHERE, REPLACE, JobResult, finish, take_in_indexed
+from skytables.jobs.common import NOWHERE, REPLACE, JobResult, Report, finish, take_in_indexed
 from skytables.operators import layout
 from skytables.operators.cells import occupied_cells
 from skytables.operators.index import unusable_rows, with_pixel
@@ -13,31 +15,47 @@ from skytables.plans.stages import add_columns
 from skytables.plans.tasks import side_by_side
 from skytables.sources import files
 from skytables.sources.folders import write_folders
+from skytables.sources.indexed_text import IndexedText
 from skytables.sources.sky_tree import SkyTree
 from skytables.sources.stored_table import StoredTable
 
 
 def partition_by_sky(
-    spark: SparkSession, path: str, output: str, order: int = 2, n: int | None = None, strict: bool = False
+    text: IndexedText, output: str, order: int = 2, n: int | None = None, strict: bool = False
 ) -> JobResult:
     """Save indexed text as ``partitions``, which keep each cell of ``order`` together.
 
     There are ``n`` partitions, by default as many as occupied cells.
     """
-    indexed, lines = take_in_indexed(spark, path, output, "catalog", strict)
-    n_cells = occupied_cells(indexed, order).count()
+    text.check_layout(order)
+    indexed, lines = take_in_indexed(text, output, "catalog", strict)
+    saved, counts = save_partitions(indexed, text.order, output, order, n)
+    return finish(output, saved, lines=lines, n_rows=lines["n_good"], **counts)
+
+
+def save_partitions(
+    indexed: DataFrame, index_order: int, output: str, order: int, n: int | None = None
+) -> tuple[DataFrame, Report]:
+    """Write the ``partitions`` of :func:`partition_by_sky` from good rows; return them as read back, and counts."""
+    n_cells = occupied_cells(indexed, order, index_order).count()
     n = max(1, n_cells) if n is None else n
-    rows = layout.partition_by_sky(indexed, order, n)
+    rows = layout.partition_by_sky(indexed, order, n, index_order)
     saved = write_folders(rows, files.join(output, "partitions"), ["partition_id"], ["pix"], REPLACE)
-    return finish(output, saved, lines=lines, n_rows=lines["n_good"], n_cells=n_cells, n_partitions=n)
+    return saved, {"n_cells": n_cells, "n_partitions": n}
+
+
+def write_sky_tree(text: IndexedText, output: str, shape: SkyTree, strict: bool = False) -> JobResult:
+    """Split indexed text into the folders ``tree``, which keep the text's unit and index order."""
+    text.check_layout(shape.orders[-1])
+    indexed, lines = take_in_indexed(text, output, "catalog", strict)
+    return finish(output, save_tree(indexed, text, output, shape), lines=lines)
 
 
-def write_sky_tree(spark: SparkSession, path: str, output: str, tree: SkyTree, strict: bool = False) -> JobResult:
-    """Split indexed text into the folder tree ``tree``."""
-    indexed, lines = take_in_indexed(spark, path, output, "catalog", strict, tree.index_order)
-    folder = files.join(output, "tree")
+def save_tree(indexed: DataFrame, text: IndexedText, output: str, shape: SkyTree) -> DataFrame:
+    """Write the ``tree`` of :func:`write_sky_tree` from the good rows of ``text``, and return it as read back."""
+    tree, folder = replace(shape, index_order=text.order, unit=text.unit), files.join(output, "tree")
     tree.write(indexed, folder, REPLACE)
-    return finish(output, tree.read(spark, folder, indexed.schema.toDDL()), lines=lines)
+    return tree.read(text.spark, folder, indexed.schema.toDDL())
 
 
 def yearly_deliveries(detections: DataFrame) -> list[DataFrame]:

@@ -2,48 +2,46 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from skytables.functions.healpix import INDEX_ORDER
-from skytables.functions.sphere import MATCH_RADIUS_DEG
-from skytables.jobs.common import REPLACE, JobResult, Report, finish, set_unusable_aside, take_in_csv, take_in_indexed
+from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG, double
+from skytables.jobs.common import REPLACE, JobResult, Report, finish, set_unusable_aside, take_in_csv, take_in_to_match
 from skytables.jobs.ingest import RawRelease
-from skytables.operators import counterparts, same_cell
-from skytables.operators.index import with_degrees, with_pixel
+from skytables.operators import counterparts, measurements, same_cell
+from skytables.operators.index import with_pixel
+from skytables.plans.scratch import materialize
 from skytables.plans.stages import named
 from skytables.plans.tasks import side_by_side
 from skytables.sources import files
 from skytables.sources.folders import data_files, write_folders
+from skytables.sources.indexed_text import IndexedText
 from skytables.sources.matches import write_match_report, write_matches
 
 
 def match_indexed_files(
-    spark: SparkSession,
-    a_path: str,
-    b_path: str,
+    a: IndexedText,
+    b: IndexedText,
     output: str,
     radius_deg: float = MATCH_RADIUS_DEG,
     file_format: str = "parquet",
     strict: bool = False,
 ) -> JobResult:
     """Save the same-cell, flat-sky matches of two indexed text catalogs as ``matches``, and report the counts."""
-    a, b, lines = _take_in_both(spark, a_path, b_path, output, strict)
-    folder = files.join(output, "matches")
-    matches, stats = side_by_side(
-        spark,
-        lambda: write_matches(same_cell.match_catalogs(a, b, radius_deg), folder, file_format, REPLACE),
-        lambda: same_cell.match_stats(a, b, radius_deg).first(),
-    )
-    return finish(output, matches, lines=lines, **stats.asDict())
+    catalogs, lines = take_in_to_match(output, strict, a=a, b=b)
+    pairs, counted = same_cell.with_separation(same_cell.candidate_pairs(*catalogs)), Observation()
+    counts = named(n_candidates="count(*)", n_matches=f"count_if(sep_deg < {double(radius_deg)})")
+    matches = same_cell.within_radius(pairs.observe(counted, *counts), radius_deg)
+    saved = write_matches(matches, files.join(output, "matches"), file_format, REPLACE)
+    return finish(output, saved, lines=lines, n_a=lines["a"]["n_good"], n_b=lines["b"]["n_good"], **counted.get)
 
 
-def match_report(spark: SparkSession, a_path: str, b_path: str, output: str, strict: bool = False) -> JobResult:
+def match_report(a: IndexedText, b: IndexedText, output: str, strict: bool = False) -> JobResult:
     """Write ``distances``, a text block per source of catalog a with its distance to each b source in its cell."""
-    a, b, lines = _take_in_both(spark, a_path, b_path, output, strict)
-    write_match_report(a, b, files.join(output, "distances"), REPLACE)
-    return finish(output, same_cell.match_report(a, b).drop("ra_deg", "dec_deg"), lines=lines)
+    catalogs, lines = take_in_to_match(output, strict, a=a, b=b)
+    entries = materialize(same_cell.report_entries(*catalogs))
+    write_match_report(entries, files.join(output, "distances"), REPLACE)
+    return finish(output, same_cell.gather_report(entries).drop("ra_deg", "dec_deg"), lines=lines)
 
 
 def match_raw_catalogs(
@@ -83,15 +81,13 @@ def publish_merged_catalog(
     return finish(output, published, radius_deg=radius_deg)
 
 
-def _take_in_both(
-    spark: SparkSession, a_path: str, b_path: str, output: str, strict: bool
-) -> tuple[DataFrame, DataFrame, Report]:
-    def take_in(path: str, side: str) -> tuple[DataFrame, Report]:
-        rows, counts = take_in_indexed(spark, path, output, side, strict)
-        return with_degrees(rows), counts
-
-    (a, a_counts), (b, b_counts) = side_by_side(spark, partial(take_in, a_path, "a"), partial(take_in, b_path, "b"))
-    return a, b, {"a": a_counts, "b": b_counts}
+def save_light_curves(
+    sources: DataFrame, detections: DataFrame, output: str, radius_deg: float = ARCSEC, folder_order: int = 0
+) -> JobResult:
+    """Save every source's brightness history as ``curves``, in one folder per ``cell`` of the sources."""
+    points = with_pixel(measurements.light_curves(sources, detections, radius_deg), folder_order, "cell")
+    saved = write_folders(points, files.join(output, "curves"), ["cell"], ["source_id", "band", "point_no"], REPLACE)
+    return finish(output, saved, radius_deg=radius_deg, folder_order=folder_order)
 
 
 def _stored_index(

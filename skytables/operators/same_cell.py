@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from skytables.functions import sphere
 from skytables.functions.sphere import MATCH_RADIUS_DEG
+from skytables.operators.index import with_source_id
 from skytables.operators.proximity import as_sides
 from skytables.plans.numbering import with_row_number
-from skytables.plans.scratch import materialize_if_large
+from skytables.plans.scratch import materialize, materialize_if_large
 from skytables.plans.skew import balanced_join, lookup_join
-from skytables.plans.stages import add_columns, named
+from skytables.plans.stages import add_columns, named, quoted
 
 # Each metric's formula and the unit of its result. ``flat_angles`` reproduces old results, in which
 # stored radians went into the flat formula as if they were degrees.
@@ -80,17 +81,43 @@ def match_stats(a: DataFrame, b: DataFrame, radius_deg: float = MATCH_RADIUS_DEG
     )
 
 
+def compare_catalogs(new: DataFrame, old: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
+    """Each flat-sky match with the ``status`` ``kept``, and each row without one as ``new`` or ``lost``.
+
+    The positions are ``new_ra``, ``new_dec``, ``old_ra`` and ``old_dec``. The catalogs are paired only once.
+    """
+    new, old = new.select(*_SOURCE_KEY), old.select(*_SOURCE_KEY)
+    columns = named(status="'kept'", pix="pix", new_ra="a_ra", new_dec="a_dec", old_ra="b_ra", old_dec="b_dec")
+    kept = materialize(match_catalogs(new, old, radius_deg).select(*columns, "sep_deg"))
+    compared = kept
+    for rows, side, status in ((new, "new", "new"), (old, "old", "lost")):
+        key = ["pix", f"{side}_ra", f"{side}_dec"]
+        unpaired = lookup_join(rows.toDF(*key), kept.select(*key).distinct(), key, "left_anti")
+        compared = compared.unionByName(add_columns(unpaired, status=f"'{status}'"), allowMissingColumns=True)
+    return compared
+
+
 def match_report(a: DataFrame, b: DataFrame) -> DataFrame:
     """Every row of ``a`` with ``n_candidates`` and ``seps_rad``, its ascending flat-sky distances to them.
 
     A row's distances are one value and must fit in memory. The text report of
     :func:`skytables.sources.matches.write_match_report` has no such limit.
     """
-    pairs = with_separation(candidate_pairs(_sites(a), b.select(*_SOURCE_KEY)), unit="rad")
-    per_site = pairs.groupBy("pix", *named(ra_deg="a_ra", dec_deg="a_dec"))
-    listed = lookup_join(a, per_site.agg(*named(_seps="sort_array(collect_list(sep_rad))")), _SOURCE_KEY, "left")
-    seps = "coalesce(_seps, array())"
-    return listed.selectExpr("* EXCEPT (_seps)", f"bigint(size({seps})) AS n_candidates", f"{seps} AS seps_rad")
+    return gather_report(report_entries(a, b))
+
+
+def report_entries(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The report as flat rows: per ``block``, one entry with its ``row`` of ``a`` and one for each ``sep_rad``."""
+    blocks = materialize(with_source_id(a, "block"))
+    pairs = with_separation(candidate_pairs(blocks.select("block", *_SOURCE_KEY), b.select(*_SOURCE_KEY)), unit="rad")
+    headings = blocks.selectExpr("block", f"struct({', '.join(map(quoted, a.columns))}) AS row")
+    return headings.unionByName(pairs.select("block", "sep_rad"), allowMissingColumns=True)
+
+
+def gather_report(entries: DataFrame) -> DataFrame:
+    """The rows of :func:`match_report` from :func:`report_entries`."""
+    blocks = entries.groupBy("block").agg(*named(row="first(row, true)", seps_rad="sort_array(collect_list(sep_rad))"))
+    return blocks.selectExpr("row.*", "bigint(size(seps_rad)) AS n_candidates", "seps_rad")
 
 
 def sort_by_pixel(pairs: DataFrame, then_by: Sequence[str]) -> DataFrame:

@@ -125,8 +125,7 @@ FROM {_OLD_PAIRS} WHERE sep_deg < {sql.RADIUS}"""
 
 def match_indexed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the two surveys' indexed text files, and return the saved matches with their stored angles."""
-    a_path, b_path = inputs.text_folders(spark, data_dir, "infrared_indexed", "optical_indexed")
-    found = matching.match_indexed_files(spark, a_path, b_path, new_folder(spark, "matches")).rows
+    found = matching.match_indexed_files(*inputs.indexed_texts(spark, data_dir), new_folder(spark, "matches")).rows
     return found.select("pix", "a_phi", "a_theta", "b_phi", "b_theta", "sep_deg")
 
 
@@ -150,8 +149,7 @@ FROM good a JOIN good b USING (pix) WHERE a.survey = 'infrared' AND b.survey = '
 
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the text report of each infrared line's distances to the optical lines in its cell, and return them."""
-    a_path, b_path = inputs.text_folders(spark, data_dir, "infrared_indexed", "optical_indexed")
-    return matching.match_report(spark, a_path, b_path, new_folder(spark, "report")).rows
+    return matching.match_report(*inputs.indexed_texts(spark, data_dir), new_folder(spark, "report")).rows
 
 
 MATCH_REPORT_SQL = f"""

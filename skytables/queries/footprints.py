@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.jobs import footprints as jobs
-from skytables.operators import coverage, islands, outlines, regions
+from skytables.operators import coverage, islands, outlines, randoms, regions
 from skytables.operators import footprint as merging
 from skytables.operators.cells import cell_counts, occupied_cells
-from skytables.operators.index import with_pixel
+from skytables.operators.index import usable_rows, with_pixel
 from skytables.plans.scratch import new_folder
 from skytables.queries import inputs
 from skytables.queries import plain_sql as sql
@@ -67,8 +67,8 @@ FROM ({_footprint_sql(sql.SOURCES, 14)}) GROUP BY 1"""
 
 def coarse_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footprint of the infrared indexed text at orders 2 to 0. Each cell's members are saved too."""
-    (path,) = inputs.text_folders(spark, data_dir, "infrared_indexed")
-    return jobs.coarse_footprint(spark, path, new_folder(spark, "footprint"), leaf_order=2).rows
+    (text,) = inputs.indexed_texts(spark, data_dir, ["infrared"])
+    return jobs.coarse_footprint(text, new_folder(spark, "footprint"), leaf_order=2).rows
 
 
 COARSE_FOOTPRINT_SQL = _footprint_sql(sql.INFRARED_INDEXED, 2)
@@ -76,8 +76,8 @@ COARSE_FOOTPRINT_SQL = _footprint_sql(sql.INFRARED_INDEXED, 2)
 
 def write_footprint_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each infrared indexed line under the order, 14 to 12, where its cell stops merging, and read it back."""
-    (path,) = inputs.text_folders(spark, data_dir, "infrared_indexed")
-    saved = jobs.write_footprint_levels(spark, path, new_folder(spark, "levels"), leaf_order=14, min_order=12).rows
+    (text,) = inputs.indexed_texts(spark, data_dir, ["infrared"])
+    saved = jobs.write_footprint_levels(text, new_folder(spark, "levels"), leaf_order=14, min_order=12).rows
     return saved.select("cell_order", "cell", "parent", "quadrant", "pix", "phi", "theta")
 
 
@@ -136,6 +136,12 @@ def footprint_minus_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def random_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many random points as there are detections, spread evenly over the optical survey's clean coverage."""
+    n_detections = usable_rows(inputs.detections(spark, data_dir)).select("detection_id").distinct().count()
+    return randoms.random_catalog(footprint_minus_masks(spark, data_dir), n_detections, seed=0)
+
+
 def footprint_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optical coverage as ranges of order-15 cells, with the different detections in each."""
     return merging.footprint_ranges(_detections_per_cell(spark, data_dir), COVERAGE_ORDER, "n_detections")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from skytables.jobs.ingest import RawRelease
 from skytables.operators.coverage import valid_cells
 from skytables.plans.scratch import new_folder
 from skytables.plans.tasks import side_by_side
-from skytables.sources.indexed_text import parse_indexed_lines
+from skytables.sources.indexed_text import IndexedText, parse_indexed_lines
 from skytables.sources.lines import good_lines, unpack_lines
 from skytables.sources.raw_csv import LAYOUTS
 from skytables.sources.tables import load
@@ -49,7 +50,13 @@ def text_folders(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
     return side_by_side(spark, *unpackings)
 
 
-def raw_releases(spark: SparkSession, data_dir: str) -> list[RawRelease]:
-    """Both surveys' raw lines as CSV files."""
-    folders = text_folders(spark, data_dir, *(f"{survey}_lines" for survey in SURVEYS))
-    return [RawRelease(survey, folder, LAYOUTS[survey]) for survey, folder in zip(SURVEYS, folders)]
+def indexed_texts(spark: SparkSession, data_dir: str, surveys: Sequence[str] = SURVEYS) -> list[IndexedText]:
+    """The surveys' old releases as files of indexed text."""
+    folders = text_folders(spark, data_dir, *(f"{survey}_indexed" for survey in surveys))
+    return [IndexedText.at(spark, folder) for folder in folders]
+
+
+def raw_releases(spark: SparkSession, data_dir: str, surveys: Sequence[str] = SURVEYS) -> list[RawRelease]:
+    """The surveys' raw lines as CSV files."""
+    folders = text_folders(spark, data_dir, *(f"{survey}_lines" for survey in surveys))
+    return [RawRelease(survey, folder, LAYOUTS[survey]) for survey, folder in zip(surveys, folders)]

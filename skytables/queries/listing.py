@@ -20,6 +20,7 @@ TOPICS = (
     "neighbourhoods",
     "footprints",
     "storage",
+    "releases",
     "streams",
 )
 

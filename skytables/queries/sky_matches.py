@@ -133,6 +133,20 @@ SELECT source_id, lower(trim(d.band, ' ')) AS band, count(*) AS n_detections, av
 FROM {sql.matches()} WHERE trim(d.band, ' ') <> '' AND isfinite(d.mag) GROUP BY 1, 2"""
 
 
+def light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each source's brightness history per band, with its scatter, and return it as read back."""
+    saved = matching.save_light_curves(*both_catalogs(spark, data_dir), new_folder(spark, "curves")).rows
+    return saved.select("source_id", "band", "point_no", "detection_id", "observed_at", "mag", "scatter_mag")
+
+
+LIGHT_CURVES_SQL = f"""
+SELECT source_id, band, row_number() OVER (PARTITION BY source_id, band ORDER BY observed_at, detection_id) AS point_no,
+    detection_id, observed_at, mag, stddev_samp(mag) OVER (PARTITION BY source_id, band) AS scatter_mag
+FROM (SELECT source_id, detection_id, lower(trim(d.band, ' ')) AS band, d.observed_at, d.mag
+      FROM {sql.matches("(1 / 3600)")} QUALIFY {_BEST_OF_DETECTION})
+WHERE band <> '' AND observed_at IS NOT NULL AND isfinite(mag)"""
+
+
 def clipped_field_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each optical field's pointing error against the infrared catalog, after five clips at three sigma."""
     return measurements.clipped_field_offsets(*both_catalogs(spark, data_dir), n_sigma=3, n_clips=5)

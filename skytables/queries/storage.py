@@ -26,8 +26,8 @@ def _partitioned_sql(rows: str) -> str:
 
 def partition_by_sky(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the optical indexed text in partitions that keep each order-2 cell together, and read it back."""
-    (path,) = inputs.text_folders(spark, data_dir, "optical_indexed")
-    saved = jobs.partition_by_sky(spark, path, new_folder(spark, "partitions"), order=2).rows
+    (text,) = inputs.indexed_texts(spark, data_dir, ["optical"])
+    saved = jobs.partition_by_sky(text, new_folder(spark, "partitions"), order=2).rows
     return saved.select("partition_id", "cell", "pix", "phi", "theta")
 
 
@@ -46,8 +46,8 @@ FROM {_partitioned_sql(sql.DETECTION_ROWS)} GROUP BY 1"""
 
 def write_sky_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the optical indexed text into text leaves by base cell and order-5 cell, and read the tree back."""
-    (path,) = inputs.text_folders(spark, data_dir, "optical_indexed")
-    saved = jobs.write_sky_tree(spark, path, new_folder(spark, "tree"), SkyTree((0, 5), "text")).rows
+    (text,) = inputs.indexed_texts(spark, data_dir, ["optical"])
+    saved = jobs.write_sky_tree(text, new_folder(spark, "tree"), SkyTree((0, 5), "text")).rows
     return saved.select("base_cell", "leaf_cell", "pix", "phi", "theta")
 
 
@@ -74,7 +74,7 @@ SELECT detection_id, ra_deg, dec_deg, pix FROM {sql.DETECTION_ROWS} WHERE pix >>
 
 def cone_search_in_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sources as a tree, and search the users' circles in only the leaves that they may touch."""
-    tree, circles = SkyTree((0, 1)), load(spark, data_dir, "search_cones")
+    tree, circles = SkyTree((0, 3)), load(spark, data_dir, "search_cones")
     stored = _stored_in(tree, inputs.sources(spark, data_dir).select("source_id", "ra_deg", "dec_deg"))
     return cones.cone_search(circles, tree.near_cells(stored, cones.covering_cells(circles, tree.orders[-1])))
 

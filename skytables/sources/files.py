@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -70,11 +72,46 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def pinned_settings(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """What :func:`pin_settings` recorded for a folder, if anything."""
+    return read_json(spark, join(folder, "settings.json")) or {}
+
+
 def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
     """Record the settings that a folder's data was made with, and refuse to go on with different ones."""
-    path = join(folder, "settings.json")
-    recorded = read_json(spark, path)
-    if recorded is None:
-        write_json(spark, path, settings)
+    recorded = pinned_settings(spark, folder)
+    if not recorded:
+        write_json(spark, join(folder, "settings.json"), settings)
     elif recorded != json.loads(json.dumps(settings)):
         raise ValueError(f"{folder} was made with {recorded} and cannot be continued with {settings}")
+
+
+@contextmanager
+def recording(spark: SparkSession, folder: str, mode: str, **facts: Any) -> Iterator[None]:
+    """Record ``facts`` beside the folder that a block writes in ``mode``. Until it ends, the record is void."""
+    if mode != "overwrite" and exists(spark, folder):
+        if mode != "append":
+            raise FileExistsError(f"{folder} already exists")
+        if (recorded := read_record(spark, folder)) not in (None, facts):
+            raise ValueError(f"{folder} was made with {recorded} and cannot be continued with {facts}")
+    write_json(spark, _record_path(folder), {})
+    yield
+    write_json(spark, _record_path(folder), facts)
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What :func:`recording` noted about a folder, or about the folder that a subfolder or file is part of."""
+    path = path.rstrip("/")
+    if exists(spark, _record_path(path)):
+        if facts := read_json(spark, _record_path(path)):
+            return facts
+        raise ValueError(f"{path} was not written to its end; run the job that makes it again")
+    parent, name = posixpath.split(path)
+    is_part = "=" in name or name.startswith(("part-", "*"))
+    return read_record(spark, parent) if parent and is_part else None
+
+
+def _record_path(folder: str) -> str:
+    # Spark's readers pass over names that start with an underscore.
+    parent, name = posixpath.split(folder.rstrip("/"))
+    return posixpath.join(parent, f"_{name}.json")

@@ -1,15 +1,19 @@
 """Indexed text: one ``(pix,phi,theta)`` or ``(pix,ra,dec)`` line per source.
 
-Parentheses carry no meaning, so the nested form ``(pix,(phi,theta))`` reads the same.
+Parentheses carry no meaning, so the nested form ``(pix,(phi,theta))`` reads the same. The lines do
+not show their unit or index order, so both are recorded beside the folder that holds them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions import healpix, sphere, text
 from skytables.functions.healpix import INDEX_ORDER
 from skytables.plans.stages import add_columns, derive
+from skytables.sources import files
 from skytables.sources.lines import CRLF, good_lines, read_lines, require_good
 
 # For each unit, the two coordinate columns and the test that they lie on the sky.
@@ -20,6 +24,45 @@ _COORDINATES = {
 UNITS = tuple(_COORDINATES)
 
 
+@dataclass(frozen=True)
+class IndexedText:
+    """Files of indexed text, with the unit of their coordinates and the order of their ``pix``."""
+
+    spark: SparkSession
+    path: str
+    unit: str
+    order: int
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, unit: str | None = None, order: int | None = None) -> IndexedText:
+        """Take what is not stated from the text's record, and refuse what contradicts it.
+
+        Text without a record is in radians and of order 15 unless stated otherwise.
+        """
+        stated = {name: value for name, value in (("unit", unit), ("order", order)) if value is not None}
+        recorded = files.read_record(spark, path) or {}
+        if recorded and not stated.items() <= recorded.items():
+            raise ValueError(f"{path} was written with {recorded} and cannot be read with {stated}")
+        settings = {"unit": "radians", "order": INDEX_ORDER} | recorded | stated
+        _coordinates(settings["unit"])
+        healpix.check_orders(settings["order"])
+        return cls(spark, path, settings["unit"], settings["order"])
+
+    def parsed(self) -> DataFrame:
+        """All lines, as :func:`parse_indexed_lines` gives them."""
+        return parse_indexed_lines(read_lines(self.spark, self.path), self.unit, self.order)
+
+    def check_layout(self, order: int) -> None:
+        """Refuse to lay the text out by cells that its index cannot tell apart."""
+        if order > self.order:
+            raise ValueError(f"a layout of order {order} is finer than the order-{self.order} index of {self.path}")
+
+
+def indexed_line(unit: str) -> str:
+    """The text of a row that has ``pix`` and coordinates in ``unit``."""
+    return text.as_tuple("pix", *_coordinates(unit)[:2])
+
+
 def _coordinates(unit: str) -> tuple[str, str, str]:
     if unit not in _COORDINATES:
         raise ValueError(f"unit must be one of {UNITS}, got {unit!r}")
@@ -49,16 +92,20 @@ def parse_indexed_lines(lines: DataFrame, unit: str = "radians", order: int = IN
 
 
 def read_indexed_text(
-    spark: SparkSession, path: str, unit: str = "radians", order: int = INDEX_ORDER, strict: bool = True
+    spark: SparkSession, path: str, unit: str | None = None, order: int | None = None, strict: bool = True
 ) -> DataFrame:
     """The catalog in indexed text files. A bad line raises an error, or is left out if not ``strict``."""
-    parsed = parse_indexed_lines(read_lines(spark, path), unit, order)
+    parsed = IndexedText.at(spark, path, unit, order).parsed()
     if strict:
         require_good(parsed)
     return good_lines(parsed).drop("file_name")
 
 
-def write_indexed_text(indexed: DataFrame, path: str, unit: str = "radians", mode: str = "error") -> None:
-    """Write ``pix`` and the coordinates in ``unit`` as CRLF lines that read back to the last digit."""
-    first, second, _ = _coordinates(unit)
-    indexed.selectExpr(text.as_tuple("pix", first, second)).write.mode(mode).text(path, lineSep=CRLF)
+def write_indexed_text(
+    indexed: DataFrame, path: str, unit: str = "radians", mode: str = "error", order: int = INDEX_ORDER
+) -> IndexedText:
+    """Write ``pix``, of ``order``, and the coordinates in ``unit`` as CRLF lines that read back to the last digit."""
+    lines = indexed.selectExpr(indexed_line(unit))
+    with files.recording(indexed.sparkSession, path, mode, unit=unit, order=order):
+        lines.write.mode(mode).text(path, lineSep=CRLF)
+    return IndexedText(indexed.sparkSession, path, unit, order)

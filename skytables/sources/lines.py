@@ -34,12 +34,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def lines_from(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read lines that only a line feed ends. A carriage return stays in the text, where it counts as white space."""
     lines = reader.schema("raw_line string").text(path, lineSep="\n")
-    return lines.selectExpr("_metadata.file_name AS file_name", "raw_line")
+    name = "string(file_name)" if "file_name" in lines.columns else "_metadata.file_name"
+    return lines.selectExpr(f"{name} AS file_name", "raw_line")
 
 
 def unpack_lines(lines: DataFrame, path: str) -> str:
-    """Turn a table that archives text line by line back into text files, and return their folder."""
-    lines.select("raw_line").write.text(path)
+    """Turn a table that archives text line by line back into text files, and return their folder.
+
+    Each archived file becomes a ``file_name=…`` subfolder, so its lines are read back under their own name.
+    """
+    lines.select("file_name", "raw_line").write.partitionBy("file_name").text(path)
     return path
 
 

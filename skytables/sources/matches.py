@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions import text
-from skytables.operators.index import with_source_id
-from skytables.operators.same_cell import candidate_pairs, with_separation
-from skytables.plans.scratch import materialize
 from skytables.sources.lines import CRLF
 from skytables.sources.tables import write_table
 
@@ -36,16 +33,11 @@ def read_match_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr(f"inline(array({fields}))")
 
 
-def write_match_report(a: DataFrame, b: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a CRLF block per row of ``a``: ``== (pix,phi,theta)``, then its ascending distances in radians.
+def write_match_report(entries: DataFrame, path: str, mode: str = "error") -> None:
+    """Write report entries as CRLF blocks: ``== (pix,phi,theta)``, then the ascending distances in radians.
 
     A block is kept together by sorting its lines, not by collecting them, so it may exceed memory.
     """
-    blocks = materialize(with_source_id(a.select("pix", "phi", "theta", "ra_deg", "dec_deg"), "block"))
-    headings = blocks.selectExpr("block", f"concat('== ', {text.as_tuple('pix', 'phi', 'theta')}) AS heading")
-    pairs = candidate_pairs(blocks.drop("phi", "theta"), b.select("pix", "ra_deg", "dec_deg"))
-    lines = headings.unionByName(
-        with_separation(pairs, unit="rad").select("block", "sep_rad"), allowMissingColumns=True
-    )
-    in_order = lines.repartition("block").sortWithinPartitions("block", "sep_rad")
-    in_order.selectExpr("coalesce(heading, string(sep_rad))").write.mode(mode).text(path, lineSep=CRLF)
+    heading = f"concat('== ', {text.as_tuple('row.pix', 'row.phi', 'row.theta')})"
+    in_order = entries.repartition("block").sortWithinPartitions("block", "sep_rad")
+    in_order.selectExpr(f"coalesce(string(sep_rad), {heading})").write.mode(mode).text(path, lineSep=CRLF)

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytables.functions import healpix, text
+from skytables.functions import healpix
 from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.operators.index import select_cell
+from skytables.plans.sizing import estimated_bytes
 from skytables.plans.stages import add_columns
 from skytables.sources import files
 from skytables.sources.folders import gathered_by_folder, partitioned_writer, read_folders
-from skytables.sources.indexed_text import parse_indexed_lines
+from skytables.sources.indexed_text import indexed_line, parse_indexed_lines
 from skytables.sources.lines import CRLF, good_lines
 from skytables.sources.tables import no_rows
 
@@ -23,17 +24,22 @@ LEAF_FORMATS = ("parquet", "text")
 # This order has 786,432 cells. A tree with more leaves would be mostly file system overhead.
 MAX_LEAF_ORDER = 8
 
+# A table that is updated in place has leaves of about this size, and of at least this order.
+_UPDATED_LEAF_BYTES = 16 * 1024**2
+_MIN_UPDATED_LEAF_ORDER = 2
+
 
 @dataclass(frozen=True)
 class SkyTree:
     """The shape of a tree. Its folders are ``base_cell=…/leaf_cell=…``, with ``cell_<order>`` levels in between.
 
-    Parquet leaves keep every column. Text leaves are indexed text and keep ``pix``, ``phi`` and ``theta``.
+    Parquet leaves keep every column. Text leaves are indexed text, with coordinates in ``unit``.
     """
 
     orders: Sequence[int] = (0, 5)
     leaf_format: str = "parquet"
     index_order: int = INDEX_ORDER
+    unit: str = "radians"
 
     def __post_init__(self) -> None:
         finest = min(self.index_order, MAX_LEAF_ORDER)
@@ -42,6 +48,19 @@ class SkyTree:
         if self.leaf_format not in LEAF_FORMATS:
             raise ValueError(f"leaf_format must be one of {LEAF_FORMATS}, got {self.leaf_format!r}")
 
+    @classmethod
+    def for_updates(cls, like: DataFrame, path: str, leaf_order: int | None = None) -> SkyTree:
+        """Base cells with leaves so small that a change rewrites little of a table as large as ``like``.
+
+        Without a ``leaf_order``, a table keeps the one that is pinned in its settings at ``path``.
+        """
+        if leaf_order is None:
+            n_leaves = estimated_bytes(like) / _UPDATED_LEAF_BYTES
+            orders = range(_MIN_UPDATED_LEAF_ORDER, MAX_LEAF_ORDER)
+            fitting = next((order for order in orders if healpix.cell_count(order) >= n_leaves), MAX_LEAF_ORDER)
+            leaf_order = files.pinned_settings(like.sparkSession, path).get("leaf_order", fitting)
+        return cls((0, leaf_order))
+
     @property
     def folder_orders(self) -> dict[str, int]:
         """Each folder column with its order, from the top down."""
@@ -58,11 +77,12 @@ class SkyTree:
         """Write the occupied leaves, each sorted by ``pix`` and readable on its own."""
         folders = list(self.folder_orders)
         rows = gathered_by_folder(self.with_folders(indexed), folders, ["pix"])
-        if self.leaf_format == "text":
-            lines = rows.selectExpr(*folders, f"{text.as_tuple('pix', 'phi', 'theta')} AS raw_line")
-            partitioned_writer(lines, folders).mode(mode).text(path, lineSep=CRLF)
-        else:
-            partitioned_writer(rows, folders).mode(mode).parquet(path)
+        with files.recording(indexed.sparkSession, path, mode, unit=self.unit, order=self.index_order):
+            if self.leaf_format == "text":
+                lines = rows.selectExpr(*folders, f"{indexed_line(self.unit)} AS raw_line")
+                partitioned_writer(lines, folders).mode(mode).text(path, lineSep=CRLF)
+            else:
+                partitioned_writer(rows, folders).mode(mode).parquet(path)
 
     def read(self, spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
         """All rows, with the folders they were found in. A Parquet tree without rows needs their ``schema``."""
@@ -71,7 +91,7 @@ class SkyTree:
             columns = f"raw_line string, {folders}"
             has_leaves = bool(files.names_in(spark, path, "*=*"))
             lines = read_folders(spark, path, columns, "text") if has_leaves else no_rows(spark, columns)
-            return good_lines(parse_indexed_lines(lines, order=self.index_order))
+            return good_lines(parse_indexed_lines(lines, self.unit, self.index_order))
         return read_folders(spark, path, f"{schema}, {folders}" if schema else None)
 
     def in_cell(self, rows: DataFrame, cell: int, order: int) -> DataFrame:
@@ -86,5 +106,6 @@ class SkyTree:
     def near_cells(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
         """The rows of the leaves that overlap a cell set. No other leaf is opened."""
         leaves = cells.selectExpr(f"explode({healpix.overlapping_cells('cell', 'cell_order', self.orders[-1])})")
-        wanted = ", ".join(f"{leaf}L" for leaf, in leaves.distinct().collect())
-        return rows.where(f"leaf_cell IN ({wanted})" if wanted else "false")
+        # The grid bounds this broadcast. Spark prunes folders by a joined table only if that has a filter.
+        wanted = F.broadcast(leaves.toDF("leaf_cell").where("leaf_cell >= 0").distinct())
+        return rows.join(wanted, "leaf_cell", "left_semi").select(*rows.columns)

@@ -4,13 +4,18 @@ import json
 import math
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skytables.cli import main
+from skytables.operators.same_cell import match_catalogs
+from skytables.sources.cell_store import CellStore
 from skytables.sources.indexed_text import read_indexed_text
+from skytables.sources.lines import unpack_lines
 from skytables.sources.matches import read_match_text
 from skytables.sources.sky_tree import SkyTree
 from tests import brute_force as brute
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
+from tests.stops import Stopped, stop_once
 
 PIXELS = [0, 4, 8, 12, 12, 4**10, 5 * 4**15 + 7]
 
@@ -128,6 +133,9 @@ def test_a_tree_has_only_occupied_leaves_and_can_be_read_in_parts(spark, run, in
     assert sorted(rows_of(rows, "pix", "phi", "theta")) == [(pix, 0.5, 1.5) for pix in PIXELS]
     assert rows_of(tree.in_cell(rows, 3, 14), "pix") == [(12,), (12,)]
     assert tree.in_cell(rows, 0, 0).count() == 6
+    # Deliberately damaged, so that opening this leaf would fail its checksum.
+    for unwanted in (root / leaves[0]).glob("part-*"):
+        unwanted.write_bytes(unwanted.read_bytes()[::-1])
     wanted = brute.table(spark, "cell_order int, cell long", [(0, 5), (15, 4**10 + 99)])
     assert sorted(rows_of(tree.near_cells(rows, wanted), "pix")) == [(pix,) for pix in PIXELS[-2:]]
 
@@ -147,6 +155,75 @@ def test_footprint_jobs_save_every_row_once(spark, run, indexed_file, tmp_path):
     assert len(set(rows_of(spark.read.parquet(f"{out}/members"), "source_id"))) == len(PIXELS)
 
 
+def test_unpacked_lines_are_quarantined_under_their_own_file_name(spark, run, tmp_path):
+    lines = brute.table(spark, "file_name string, raw_line string", [("a/b.csv", "junk"), ("c.csv", "1,2")])
+    run("index-csv", unpack_lines(lines, str(tmp_path / "in")), tmp_path / "out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rejected/infrared"), "file_name") == [("a/b.csv",)]
+
+
+def test_jobs_follow_the_recorded_unit_and_order_and_refuse_others(spark, run, tmp_path, monkeypatch):
+    csv, out = write(tmp_path / "in.csv", "3,1", "100,50", "250,-70"), tmp_path / "out"
+    run("index-csv", csv, tmp_path / "usual")
+    run("index-csv", csv, tmp_path / "other", "--unit", "degrees", "--order", 10)
+    usual, other = (tmp_path / name / "indexed" / "infrared" for name in ("usual", "other"))
+    trees = []
+    for text in (usual, other):
+        assert run("match-indexed", text, text, out, "--strict")["n_matches"] == 3
+        matched = rows_of(spark.read.parquet(f"{out}/matches"), "a_ra", "b_dec")
+        assert_same_rows(matched, [(3.0, 1.0), (100.0, 50.0), (250.0, -70.0)])
+        run("sky-tree", text, out)
+        trees.append(folders(out / "tree"))
+    assert trees[0] == trees[1] and len(trees[0]) == 6
+    assert rows_of(read_indexed_text(spark, f"{out}/tree/{trees[0][-1]}"), "ra_deg", "dec_deg") == [(3.0, 1.0)]
+
+    run("match-indexed", usual, other, out, status=2)
+    run("partition", other, out, "--unit", "radians", status=2)
+    run("sky-tree", other, out, "--index-order", 15, status=2)
+    run("footprint-levels", other, out, "--leaf-order", 11, "--min-order", 9, status=2)
+    stop_once(monkeypatch, DataFrameWriter, "text", after=True)
+    with pytest.raises(Stopped):
+        run("index-csv", csv, tmp_path / "other")
+    run("partition", other, out, status=2)
+
+
+def test_stores_match_without_a_shuffle_unless_their_layouts_differ(spark, run, tmp_path, setting, capsys):
+    far = 5 * 4**15
+    a = write(tmp_path / "a.txt", "(7,1.0,1.0)", "(7,1.0,1.0)", f"({far},2.0,2.0)", f"({2 * far},3.0,3.0)")
+    b = write(tmp_path / "b.txt", "(7,1.0,1.0)", "(7,(1,1e0))", f"({far},2.0,2.0)", "(8,1.0,1.0)", "junk")
+    run("store-catalog", a, tmp_path / "a", "--n-buckets", 2)
+    run("store-catalog", b, tmp_path / "b", "--n-buckets", 2, "--order", 1)
+    stores = [tmp_path / name / "store" for name in "ab"]
+    run("match-stored", *stores, tmp_path / "out", status=2)
+    run("store-catalog", b, tmp_path / "b", "--n-buckets", 2, "--distinct")
+    run("match-stored", *stores, tmp_path / "out")
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/out/matches"), "cell", "pix")) == [(0, 7), (0, 7), (80, far)]
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with CellStore.at(spark, str(stores[0])).opened() as left, CellStore.at(spark, str(stores[1])).opened() as right:
+        match_catalogs(left, right).explain()
+        assert match_catalogs(left, right).count() == 3 and "Exchange" not in capsys.readouterr().out
+
+
+def test_releases_in_different_units_are_compared(spark, run, tmp_path):
+    new = write(tmp_path / "new.txt", "(7,180,0)", "(7,180,0.001)", "(7,180,0.001)")
+    old = write(tmp_path / "old.txt", *[f"(7,{math.pi},{math.pi / 2})"] * 2, "(8,0,0)")
+    report = run("compare-releases", new, old, tmp_path / "out", "--new-unit", "degrees")
+    assert (report["n_kept"], report["n_new"], report["n_lost"]) == (2, 2, 1)
+    kept, added = ("kept", 7, 180.0, 0.0, 180.0, 0.0, 0.0), ("new", 7, 180.0, 0.001, None, None, None)
+    expected = [kept, kept, added, added, ("lost", 8, None, None, 0.0, 90.0, None)]
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/out/comparison")), expected)
+
+
+def test_publishing_again_replaces_all_three_layouts(run, tmp_path):
+    out = tmp_path / "out"
+    run("publish-release", write(tmp_path / "first.csv", "t,100,50"), out, "--unit", "radians")
+    second = write(tmp_path / "second.csv", "t,45,89.9", "junk")
+    run("publish-release", second, out, "--index-order", 9, status=2)
+    assert run("publish-release", second, out, "--index-order", 10)["lines"] == {"n_good": 1, "n_bad": 1}
+    tree = ["tree/base_cell=0", "tree/base_cell=0/leaf_cell=1023"]
+    assert folders(out) == ["levels/cell_order=10", "partitions/partition_id=0", *tree]
+
+
 def test_a_footprint_is_merged_into_one_file(spark, run, data_dir, tmp_path):
     run("footprint", f"{data_dir}/optical_detections.parquet", tmp_path / "out")
     [merged] = (tmp_path / "out" / "merged").glob("part-*")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from skytables.operators import same_cell
 from skytables.operators.index import with_pixel
 from skytables.operators.same_cell import match_catalogs
 from skytables.queries import inputs
@@ -45,6 +46,14 @@ def test_a_match_reads_only_ids_and_positions_and_filters_in_the_scan(spark, dat
     assert all("LessThanOrEqual(dec_deg,90.0)" in filters for filters in re.findall("PushedFilters: (.*)", plan))
 
 
+@pytest.mark.parametrize("name", ["match_report", "match_indexed_files", "compare_releases"])
+def test_a_matching_job_pairs_its_catalogs_once(spark, data_dir, monkeypatch, name):
+    pair, joins = same_cell.candidate_pairs, []
+    monkeypatch.setattr(same_cell, "candidate_pairs", lambda *sides: joins.append(pair(*sides)) or joins[-1])
+    all_queries()[name](spark, data_dir)
+    assert len(joins) == 1
+
+
 def test_a_filter_on_the_cell_does_not_repeat_the_formula(spark, data_dir, plan_of):
     plan = plan_of(all_queries()["select_cell"](spark, data_dir))
     assert plan.count("COS(") == 1

@@ -1,4 +1,4 @@
-"""Islands, outlines and cone covers, checked against the geometry of cell corners."""
+"""Islands, outlines, cone covers and random points, checked against the geometry of cell corners."""
 
 import math
 from collections import Counter, defaultdict
@@ -11,6 +11,7 @@ from skytables.operators import cones
 from skytables.operators.index import with_pixel
 from skytables.operators.islands import footprint_islands
 from skytables.operators.outlines import footprint_outlines
+from skytables.operators.randoms import random_catalog
 from skytables.queries import footprints, neighbourhoods
 from skytables.queries import plain_sql as sql
 from tests import brute_force as brute
@@ -87,6 +88,44 @@ def test_a_simplified_annulus_keeps_its_shape_and_hole(spark, centre):
         assert 5 < len(vertices) < ring.n_corners / 2
 
 
+@pytest.mark.parametrize("tile_cells", [10, 1000])
+def test_simplified_rings_never_cross_and_lose_no_corner_to_tiles(spark, tile_cells):
+    cells = [cell for cell in patchy_sky(5, 0.65) if cell < 2 * 4**5]
+    rings = footprint_outlines(brute.table(spark, "cell long", zip(cells)), 5, 3.0, tile_cells).collect()
+    n_inner_sides = sum(count == 2 for count in brute.shared_corners(5, cells).values())
+    assert sum(ring.n_corners for ring in rings) == 4 * len(cells) - n_inner_sides
+
+    vertices = [brute.vectors(np.column_stack([ring.ra_deg, ring.dec_deg])) for ring in rings]
+    starts, stops = np.vstack([ring[:-1] for ring in vertices]), np.vstack([ring[1:] for ring in vertices])
+    assert len(starts) < 0.9 * sum(ring.n_corners for ring in rings)
+    poles = np.cross(starts, stops)
+    straddles = np.round(poles @ starts.T, 12) * np.round(poles @ stops.T, 12) < 0
+    assert not (straddles & straddles.T & (starts @ starts.T > 0)).any()
+
+
+def test_random_points_fill_cells_of_any_order_evenly(spark):
+    cells = [(1, 3), (1, 17), (2, 128), (3, 700), (15, 5 * 4**15)]
+    points = random_catalog(brute.table(spark, "cell_order int, cell long", cells), 37_000)
+    rows = sorted(rows_of(with_pixel(points, name="true_pix")))
+    point_no, ra, dec, pix, true_pix = map(np.array, zip(*rows))
+    assert point_no.tolist() == list(range(37_000)) and (pix == true_pix).all()
+    assert len(set(ra)) == len(set(dec)) == 37_000
+    per_leaf = Counter((pix >> 22).tolist())
+    assert set(per_leaf) == brute.leaves_of(cells[:4], 4)
+    assert all(abs(n - 250) < 5 * 250**0.5 for n in per_leaf.values())
+    again = random_catalog(brute.table(spark, "cell_order int, cell long", cells[::-1]).repartition(3), 100)
+    assert sorted(rows_of(again)) == [row[:4] for row in rows[:100]]
+    assert random_catalog(brute.table(spark, "cell_order int, cell long", []), 5).count() == 0
+
+
+def test_random_catalog_query_stays_in_the_clean_sky(spark, data_dir):
+    pixels = [pix for (pix,) in rows_of(footprints.random_catalog(spark, data_dir), "pix")]
+    covered = Counter(cell for (cell,) in sql_rows(data_dir, f"SELECT pix >> 10 FROM {sql.DETECTIONS}"))
+    masks = set(sql_rows(data_dir, f"SELECT cell_order, cell FROM {sql.REGIONS} WHERE is_mask"))
+    assert len(pixels) == covered.total() and all(pix >> 10 in covered for pix in pixels)
+    assert masks.isdisjoint((order, pix >> 2 * (15 - order)) for pix in pixels for order in range(16))
+
+
 def assert_tight_cover(spark, circles, cover, finest_order, slack_deg):
     per_cone = defaultdict(list)
     for cone_id, order, cell in cover:
