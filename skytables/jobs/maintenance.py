@@ -1,54 +1,66 @@
 """Jobs that keep a stored catalog and its matches up to date as corrections come in.
 
-Both rewrite only the folders that change, and both can be stopped and run again at any point.
+Their tables have small leaf folders below the base cells, and only the leaves that change are rewritten.
+Both can be stopped and run again at any point.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.jobs.common import NOWHERE, REPLACE, JobResult, finish
 from skytables.operators.counterparts import detection_pairs
 from skytables.operators.index import index_catalog, with_pixel
 from skytables.operators.proximity import positions
 from skytables.operators.updates import MEASURED_COLUMNS, deciding_updates, match_changes
-from skytables.plans.scratch import materialize_if_large, materialize_with_total
+from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
+from skytables.plans.sizing import fits_broadcast
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns
 from skytables.sources import files
+from skytables.sources.sky_tree import SkyTree
 from skytables.sources.stored_table import StoredTable
 from skytables.sources.tables import write_table
 
-_MATCHES_SCHEMA = "source_id long, detection_id long, sep_deg double, ra_deg double, dec_deg double, base_cell long"
+_FOLDERS = ["base_cell", "leaf_cell"]
+_MATCHES_SCHEMA = """source_id long, detection_id long, sep_deg double, ra_deg double, dec_deg double,
+                     base_cell long, leaf_cell long"""
 
 
-def apply_source_updates(sources: DataFrame, updates: DataFrame, output: str, folder_order: int = 0) -> JobResult:
+def apply_source_updates(
+    sources: DataFrame, updates: DataFrame, output: str, leaf_order: int | None = None
+) -> JobResult:
     """Merge updates into the indexed catalog in ``<output>/catalog``, which the first run makes from ``sources``.
 
     A withdrawn source stays stored, with ``withdrawn`` set and no position. That way an older update
     that arrives in a later run cannot bring it back, and a newer one finds its other columns again.
     """
+    path = files.join(output, "catalog")
+    tree = SkyTree.for_updates(sources, path, leaf_order)
     never_updated = add_columns(sources, issued_at="timestamp(NULL)", update_id="bigint(NULL)", withdrawn="false")
-    original = _with_folder(never_updated, folder_order)
-    table = StoredTable(sources.sparkSession, files.join(output, "catalog"), original.schema, ["base_cell"], ["pix"])
-    files.pin_settings(table.spark, table.path, folder_order=folder_order)
+    original = _with_folders(never_updated, tree)
+    table = StoredTable(sources.sparkSession, path, original.schema, _FOLDERS, ["pix"])
+    files.pin_settings(table.spark, path, leaf_order=tree.orders[-1])
     if not table.is_created():
         table.create(original)
     table.recover()
 
+    deciding, folder = materialize_if_large(deciding_updates(updates)), f"struct({', '.join(_FOLDERS)})"
     kept_columns = [name for name in sources.columns if name not in MEASURED_COLUMNS]
     stored = table.read().selectExpr(
-        *kept_columns, "nvl2(update_id, struct(issued_at, update_id), NULL) AS old_version", "base_cell AS old_folder"
+        *kept_columns, "nvl2(update_id, struct(issued_at, update_id), NULL) AS old_version", f"{folder} AS old_folder"
     )
-    newer = deciding_updates(updates).join(stored, "source_id", "left")
+    if fits_broadcast(deciding):
+        # Spark cannot broadcast the side that an outer join keeps, and would shuffle the whole catalog.
+        stored = stored.join(deciding, "source_id", "left_semi")
+    newer = deciding.join(stored, "source_id", "left")
     newer = newer.where("old_version IS NULL OR old_version < struct(issued_at, update_id)").drop("old_version")
-    changed, n_changed = materialize_with_total(_with_folder(newer, folder_order))
+    changed, n_changed = materialize_with_total(_with_folders(newer, tree))
 
-    folders = table.folders_of(
-        changed.selectExpr("explode(array(base_cell, coalesce(old_folder, base_cell))) AS base_cell")
-    )
+    folders = table.folders_of(changed.selectExpr(f"inline(array({folder}, coalesce(old_folder, {folder})))"))
     unchanged = table.read(folders).join(changed, "source_id", "left_anti")
     table.replace_folders(folders, unchanged.unionByName(changed.drop("old_folder")))
     current = table.read().where("NOT withdrawn").select(*sources.columns, "pix", "update_id")
@@ -61,40 +73,47 @@ def refresh_matches(
     detections: DataFrame,
     output: str,
     radius_deg: float = MATCH_RADIUS_DEG,
-    folder_order: int = 0,
+    leaf_order: int | None = None,
 ) -> JobResult:
-    """Bring ``<output>/matches`` up to date and save what this run changed as ``last_changes``.
+    """Bring ``<output>/matches`` up to date, and save as ``last_changes`` what changed since the last report.
 
-    The first run stores the matches of the uncorrected ``sources``. Only corrected sources are matched
-    again. ``updates`` must hold the whole history of each source that it mentions.
+    That includes the changes of a run that was stopped. The first run stores the matches of the
+    uncorrected ``sources``. Only corrected sources are matched again. ``updates`` must hold the whole
+    history of each source that it mentions.
     """
-    table = StoredTable(
-        sources.sparkSession, files.join(output, "matches"), _MATCHES_SCHEMA, ["base_cell"], ["source_id"]
-    )
-    files.pin_settings(table.spark, table.path, radius_deg=radius_deg, folder_order=folder_order)
+    path, changes_path = files.join(output, "matches"), files.join(output, "last_changes")
+    tree = SkyTree.for_updates(detections, path, leaf_order)
+    table = StoredTable(sources.sparkSession, path, _MATCHES_SCHEMA, _FOLDERS, ["source_id"])
+    files.pin_settings(table.spark, path, radius_deg=radius_deg, leaf_order=tree.orders[-1])
     if not table.is_created():
-        table.create(_located_matches(sources, detections, radius_deg, folder_order))
+        table.create(_located_matches(sources, detections, radius_deg, tree))
     table.recover()
 
     corrected = materialize_if_large(deciding_updates(updates))
     before = lookup_join(table.read(), corrected, ["source_id"], "left_semi")
-    after = _located_matches(corrected, detections, radius_deg, folder_order)
-    changes = write_table(match_changes(before, after), files.join(output, "last_changes"), REPLACE)
+    changes = materialize(match_changes(before, _located_matches(corrected, detections, radius_deg, tree)))
+    reported_path = files.join(path, "reported.json")
+    if table.last_change() == files.read_json(table.spark, reported_path):
+        saved = write_table(changes, changes_path, REPLACE)
+    else:
+        saved = write_table(changes.exceptAll(table.spark.read.parquet(changes_path)), changes_path, "append")
 
     folders = table.folders_of(changes)
     unchanged = table.read(folders).join(changes, ["source_id", "detection_id"], "left_anti")
-    table.replace_folders(folders, unchanged.unionByName(changes.where("change_kind != 'removed'").drop("change_kind")))
-    reported = changes.select("source_id", "detection_id", "change_kind", "sep_deg")
-    return finish(output, reported, n_folders_rewritten=len(folders))
+    present = changes.where("change_kind != 'removed'").drop("change_kind")
+    table.replace_folders(folders, unchanged.unionByName(present), change=uuid.uuid4().hex)
+    reported = saved.select("source_id", "detection_id", "change_kind", "sep_deg")
+    result = finish(output, reported, n_folders_rewritten=len(folders))
+    files.write_json(table.spark, reported_path, table.last_change())
+    return result
 
 
-def _with_folder(sources: DataFrame, folder_order: int) -> DataFrame:
-    folder = f"coalesce({ancestor('pix', INDEX_ORDER, folder_order)}, {NOWHERE})"
-    return index_catalog(sources).selectExpr("* EXCEPT (phi, theta)", f"{folder} AS base_cell")
+def _with_folders(sources: DataFrame, tree: SkyTree) -> DataFrame:
+    return tree.with_folders(index_catalog(sources).drop("phi", "theta")).fillna(NOWHERE, _FOLDERS)
 
 
-def _located_matches(sources: DataFrame, detections: DataFrame, radius_deg: float, folder_order: int) -> DataFrame:
-    """Each matching pair once, with its source's position and the folder of that position."""
+def _located_matches(sources: DataFrame, detections: DataFrame, radius_deg: float, tree: SkyTree) -> DataFrame:
+    """Each matching pair once, with its source's position and the folders of that position."""
     pairs = detection_pairs(positions(sources, "source_id"), detections, radius_deg)
     matches = pairs.selectExpr("source_id", "detection_id", "sep_deg", "a_ra AS ra_deg", "a_dec AS dec_deg")
-    return with_pixel(matches, folder_order, "base_cell")
+    return materialize(tree.with_folders(with_pixel(matches)).drop("pix"))

@@ -47,9 +47,9 @@ class DetectionStreamJob(ABC):
         self.start(detections, every).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, folder_column: str, sort_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, schema: str, folder_columns: Sequence[str], sort_by: Sequence[str] = ()) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.spark, files.join(self.output, name), schema, [folder_column], sort_by)
+        return StoredTable(self.spark, files.join(self.output, name), schema, folder_columns, sort_by)
 
     def _process_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

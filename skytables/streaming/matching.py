@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions import dates
 from skytables.functions.sphere import MATCH_RADIUS_DEG
-from skytables.operators.counterparts import label_detections
-from skytables.operators.proximity import pairs_within, sites
-from skytables.plans.scratch import materialize_if_large
+from skytables.operators.proximity import pairs_within
+from skytables.plans.scratch import materialize, materialize_if_large
 from skytables.plans.stages import add_columns
 from skytables.plans.tasks import side_by_side
 from skytables.streaming.base import DetectionStreamJob, month_of
+from skytables.streaming.known_sources import KnownSources
 
 
 class DetectionLabeller(DetectionStreamJob):
@@ -19,11 +19,11 @@ class DetectionLabeller(DetectionStreamJob):
 
     def __init__(self, sources: DataFrame, output: str, radius_deg: float = MATCH_RADIUS_DEG) -> None:
         super().__init__(sources.sparkSession, output, radius_deg=radius_deg)
-        self._sites, self._radius_deg = sites(sources), radius_deg
+        self._known = KnownSources(sources, output, radius_deg)
         self.labelled = self.table(
             "labelled",
             "detection_id long, source_id long, sep_deg double, delivered_month int",
-            "delivered_month",
+            ["delivered_month"],
             ["detection_id"],
         )
 
@@ -32,8 +32,7 @@ class DetectionLabeller(DetectionStreamJob):
             "detection_id", "ra_deg", "dec_deg", f"{month_of('delivered_at')} AS delivered_month"
         )
         unseen, _ = self.labelled.not_stored(arrived, ["detection_id"])
-        labelled = label_detections(self._sites, materialize_if_large(unseen), self._radius_deg, "delivered_month")
-        self.labelled.append(labelled.drop("ra_deg", "dec_deg"))
+        self.labelled.append(self._known.label(unseen, "delivered_month").drop("ra_deg", "dec_deg"))
 
     def result(self) -> DataFrame:
         return self.labelled.read().drop("delivered_month")
@@ -42,9 +41,9 @@ class DetectionLabeller(DetectionStreamJob):
 class RepeatPairFinder(DetectionStreamJob):
     """Stores once in ``pairs`` every two detections that are close on the sky and in time.
 
-    The detections that are new in a batch are joined with the stored ``history`` of the months they touch,
-    and their pairs make up that batch's folder. The join key includes a time slot, so the detections of a
-    much-observed place meet only those of the same night.
+    The detections that are new in a batch are joined with the stored ``history`` of the time slots they
+    touch, and their pairs make up that batch's folder. The slot is also part of the join key, so the
+    detections of a much-observed place meet only those of the same night.
     """
 
     def __init__(
@@ -55,8 +54,8 @@ class RepeatPairFinder(DetectionStreamJob):
             raise ValueError(f"the gap must be above 0 and at most a week, got {max_gap_seconds} seconds")
         super().__init__(spark, output, radius_deg=radius_deg, max_gap_seconds=max_gap_seconds)
         history_schema = "id long, ra_deg double, dec_deg double, observed_at timestamp, batch_id long, month int"
-        self.history = self.table("history", history_schema, "month", ["observed_at"])
-        self.pairs = self.table("pairs", "a_id long, b_id long, sep_deg double, batch_id long", "batch_id")
+        self.history = self.table("history", history_schema, ["month"], ["observed_at"])
+        self.pairs = self.table("pairs", "a_id long, b_id long, sep_deg double, batch_id long", ["batch_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("observed_at IS NOT NULL").selectExpr(
@@ -76,6 +75,7 @@ class RepeatPairFinder(DetectionStreamJob):
         new = materialize_if_large(history.where(f"batch_id = {batch_id}"))
         new = add_columns(new, slot=f"explode(array({slots}))")
         known = add_columns(history, slot=dates.period_number("observed_at", slot_micros))
+        known = known.join(materialize(new.select("slot").distinct()), "slot", "left_semi")
         in_time = f"abs(unix_micros(a_observed_at) - unix_micros(b_observed_at)) <= {self._gap_micros}"
         one_way = "(b_batch_id < a_batch_id OR b_id < a_id)"
         close = pairs_within(new, known, self._radius_deg, same=["slot"]).where(f"{in_time} AND {one_way}")

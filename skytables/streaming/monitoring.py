@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from skytables.functions import dates
 from skytables.functions.healpix import ancestor
 from skytables.functions.sphere import ARCSEC
-from skytables.operators.counterparts import label_detections
 from skytables.operators.footprint import merge_leaves
-from skytables.operators.index import degrade_catalog, with_pixel
-from skytables.operators.proximity import sites
-from skytables.plans.scratch import materialize_if_large
+from skytables.operators.index import with_pixel
 from skytables.plans.stages import add_columns, named
+from skytables.sources.sky_tree import SkyTree
 from skytables.sources.stored_table import StoredTable
 from skytables.streaming.base import DetectionStreamJob, month_of
+from skytables.streaming.known_sources import KnownSources
 
 
 class RunningTotals(DetectionStreamJob):
@@ -31,7 +30,7 @@ class RunningTotals(DetectionStreamJob):
     def __init__(self, spark: SparkSession, output: str, entry_schema: str, **settings: float) -> None:
         super().__init__(spark, output, **settings)
         schema = f"detection_id long, {entry_schema}, batch_id long, delivered_month int"
-        self.ledger = self.table("ledger", schema, "delivered_month", ["detection_id"])
+        self.ledger = self.table("ledger", schema, ["delivered_month"], ["detection_id"])
 
     @abstractmethod
     def entries(self, detections: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ class DailyCellCounter(RunningTotals):
         super().__init__(spark, output, entry_schema, order=order, late_after_hours=late_after_hours)
         self._order, self._late_micros = order, late_after_hours * dates.MICROS_PER_HOUR
         schema = "observed_on date, cell long, n_detections long, n_late long, observed_month int"
-        self.totals = self.table("counts", schema, "observed_month", ["observed_on", "cell"])
+        self.totals = self.table("counts", schema, ["observed_month"], ["observed_on", "cell"])
 
     def entries(self, detections: DataFrame) -> DataFrame:
         return with_pixel(detections.where("observed_at IS NOT NULL"), self._order, "cell").selectExpr(
@@ -101,35 +100,33 @@ class NewSourceAlerter(RunningTotals):
         output: str,
         radius_deg: float = ARCSEC,
         min_detections: int = 2,
-        folder_order: int = 0,
+        leaf_order: int | None = None,
     ) -> None:
-        settings = {"radius_deg": radius_deg, "min_detections": min_detections, "folder_order": folder_order}
+        self._tree, self._min_detections = SkyTree.for_updates(sources, output, leaf_order), min_detections
+        settings = {"radius_deg": radius_deg, "min_detections": min_detections, "leaf_order": self._tree.orders[-1]}
         super().__init__(sources.sparkSession, output, "pix long, observed_at timestamp", **settings)
-        self._sites, self._radius_deg = sites(sources), radius_deg
-        self._min_detections, self._folder_order = min_detections, folder_order
+        self._known = KnownSources(sources, output, radius_deg)
         schema = """pix long, n_detections long, first_seen timestamp, last_seen timestamp,
-                    is_alert boolean, base_cell long"""
-        self.totals = self.table("alerts", schema, "base_cell", ["pix"])
+                    is_alert boolean, base_cell long, leaf_cell long"""
+        self.totals = self.table("alerts", schema, ["base_cell", "leaf_cell"], ["pix"])
 
     def entries(self, detections: DataFrame) -> DataFrame:
-        detections = materialize_if_large(detections)
-        labelled = label_detections(self._sites, detections, self._radius_deg, "delivered_month", "observed_at")
-        unexplained = labelled.where("source_id IS NULL")
+        unexplained = self._known.label(detections, "delivered_month", "observed_at").where("source_id IS NULL")
         return with_pixel(unexplained).select("detection_id", "delivered_month", "pix", "observed_at")
 
     def as_totals(self, entries: DataFrame) -> DataFrame:
         tallies = entries.selectExpr(
             "pix", "1L AS n_detections", "observed_at AS first_seen", "observed_at AS last_seen"
         )
-        return degrade_catalog(tallies, self._folder_order, name="base_cell")
+        return self._tree.with_folders(tallies)
 
     def combine(self, totals: DataFrame) -> DataFrame:
         tallies = named(n_detections="sum(n_detections)", first_seen="min(first_seen)", last_seen="max(last_seen)")
-        cells = totals.groupBy("base_cell", "pix").agg(*tallies)
+        cells = totals.groupBy("base_cell", "leaf_cell", "pix").agg(*tallies)
         return add_columns(cells, is_alert=f"n_detections >= {self._min_detections}")
 
     def result(self) -> DataFrame:
-        return self.totals.read().where("is_alert").drop("is_alert", "base_cell")
+        return self.totals.read().where("is_alert").drop("is_alert", "base_cell", "leaf_cell")
 
 
 class FootprintTracker(DetectionStreamJob):
@@ -142,9 +139,9 @@ class FootprintTracker(DetectionStreamJob):
     def __init__(self, spark: SparkSession, output: str, leaf_order: int = 10) -> None:
         super().__init__(spark, output, leaf_order=leaf_order)
         self._leaf_order = leaf_order
-        self.leaves = self.table("leaves", "cell long, covered_at timestamp, base_cell long", "base_cell", ["cell"])
+        self.leaves = self.table("leaves", "cell long, covered_at timestamp, base_cell long", ["base_cell"], ["cell"])
         schema = "cell_order int, cell long, covered_at timestamp, base_cell long"
-        self.footprint = self.table("footprint", schema, "base_cell", ["cell_order", "cell"])
+        self.footprint = self.table("footprint", schema, ["base_cell"], ["cell_order", "cell"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earliest = named(covered_at="min(covered_at)")

@@ -95,6 +95,34 @@ def test_refreshed_matches_equal_a_fresh_match(spark, data_dir, tmp_path):
         assert_same_rows(rows_of(stored, "source_id", "detection_id", "sep_deg"), fresh)
 
 
+def test_a_small_update_all_over_the_sky_leaves_most_files_untouched(spark, as_if_large, tmp_path):
+    points = brute.all_sky(np.random.default_rng(2), 150).tolist()
+    sources = brute.table(spark, SCHEMAS["infrared_sources"], [(n, *point) for n, point in enumerate(points)])
+    updates = brute.table(spark, SCHEMAS["source_updates"], [(n, n, day(1), False, *points[n], 0.1) for n in range(24)])
+    before = set(maintenance.apply_source_updates(sources, updates.limit(0), str(tmp_path)).rows.inputFiles())
+    after = maintenance.apply_source_updates(sources, updates, str(tmp_path)).rows
+    assert len(before & set(after.inputFiles())) >= len(before) - 24 > 70
+    assert sorted(rows_of(after, "source_id", "err_deg")) == [(n, 0.1 if n < 24 else None) for n in range(150)]
+
+
+@pytest.mark.parametrize("stop_after", ["overwrite_folders", "replace_folders"])
+def test_a_stopped_refresh_still_reports_its_changes(spark, tmp_path, monkeypatch, request, stop_after):
+    if stop_after == "replace_folders":
+        request.getfixturevalue("as_if_large")
+    sources = brute.table(spark, SCHEMAS["infrared_sources"], SOURCES)
+    updates = brute.table(spark, SCHEMAS["source_updates"], [(10, 1, day(5), False, 45.0, -45.0, None, None)])
+    detections = brute.catalog(spark, "detection_id", np.array([[45.0, 45.0], [45.0, -45.0], [0.0, 0.0]]))
+
+    def refresh():
+        return sorted(rows_of(maintenance.refresh_matches(sources, updates, detections, str(tmp_path)).rows))
+
+    stop_once(monkeypatch, StoredTable, stop_after, after=True)
+    with pytest.raises(Stopped):
+        refresh()
+    assert refresh() == [(1, 0, "removed", None), (1, 1, "added", 0.0)]
+    assert refresh() == []
+
+
 def test_publishing_twice_leaves_one_merged_catalog(spark, data_dir, tmp_path):
     tables = [f"{data_dir}/{name}.parquet" for name in ("infrared_sources", "optical_detections")]
     for radius in ("0.001", str(MATCH_RADIUS_DEG)):
