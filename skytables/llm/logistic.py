@@ -8,7 +8,8 @@ from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_RIDGE = 1e-6
+# A weak penalty on the standardised weights, which keeps them finite when the classes are separable.
+_RIDGE = 0.02
 _MAX_STEPS = 100
 
 
@@ -17,24 +18,32 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def log_odds(n_ones: int, n_zeros: int) -> float:
+    """The log odds of two counts, each raised by one."""
+    return float(np.log((n_ones + 1) / (n_zeros + 1)))
+
+
 def fit_calibration(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Slopes and an intercept by Platt's method, whose softened labels keep them finite on separable data."""
-    n_ones = labels.sum()
-    targets = np.where(labels == 1, (n_ones + 1) / (n_ones + 2), 1 / (len(labels) - n_ones + 2))
-    design = np.column_stack([features, np.ones(len(labels))])
+    """The slopes and intercept of the log odds. Without both labels, only their smoothed share is learned."""
+    n_ones = int(labels.sum())
+    if n_ones in (0, len(labels)):
+        return np.zeros(features.shape[1]), log_odds(n_ones, len(labels) - n_ones)
+    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
+    design = np.column_stack([(features - centre) / spread, np.ones(len(labels))])
 
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
-        return (np.logaddexp(0, margins) - targets * margins).sum() + _RIDGE * weights @ weights / 2
+        return (np.logaddexp(0, margins) - labels * margins).sum() + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):
         fitted = sigmoid(design @ weights)
         curvature = (design.T * fitted * (1 - fitted)) @ design + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (fitted - targets) + _RIDGE * weights)
+        step = np.linalg.solve(curvature, design.T @ (fitted - labels) + _RIDGE * weights)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step
         if np.abs(step).max() < 1e-9:
             break
-    return weights[:-1], float(weights[-1])
+    slopes = weights[:-1] / spread
+    return slopes, float(weights[-1] - slopes @ centre)

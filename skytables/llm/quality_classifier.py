@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytables.llm.arrays import bounds_of, row_sums
 from skytables.llm.inputs import draw_examples, id_and_text
-from skytables.llm.logistic import fit_calibration, sigmoid
+from skytables.llm.logistic import fit_calibration, log_odds, sigmoid
 from skytables.llm.words import as_bytes, text_function
 from skytables.plans.stages import quoted
 from skytables.plans.tasks import ship_with_tasks
@@ -89,7 +89,7 @@ def fit_quality(
     slopes, intercept = fit_calibration(features, is_good)
 
     totals = marks.join(texts.select("id"), "id", "left_semi").selectExpr("count_if(label = 1)", "count_if(label = 0)")
-    prior_shift = _log_odds(*totals.first()) - _log_odds(is_good.sum(), (~is_good).sum())
+    prior_shift = log_odds(*totals.first()) - log_odds(is_good.sum(), (~is_good).sum())
     return CompressionClassifier(halves, slopes, intercept + prior_shift)
 
 
@@ -123,7 +123,3 @@ def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     except zstandard.ZstdError:
         # There is too little text to choose from, so the text itself is the dictionary.
         return b"".join(texts)[:size]
-
-
-def _log_odds(n_good: int, n_bad: int) -> float:
-    return float(np.log((n_good + 1) / (n_bad + 1)))
