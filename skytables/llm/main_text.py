@@ -20,6 +20,9 @@ _MAX_LINK_SHARE = 0.7
 _ARTICLE_SHARE = 0.25
 _ARTICLE_CHARS = 300
 
+# Without a headline, the element that holds all paragraphs is the article if it has this share of the text.
+_PARAGRAPHS_SHARE = 0.5
+
 
 def main_text(page: Page, unimportant: Sequence[bool]) -> str:
     """The article's blocks, one per line. If pruning by importance would leave nothing, markup alone decides."""
@@ -68,7 +71,7 @@ def _furniture(page: Page) -> list[bool]:
 
 
 def _article_root(page: Page, blocks: list[Block]) -> int:
-    """The innermost marked article with most of the marked text, or else the headline's element or the body."""
+    """The innermost marked article with most of the marked text, or else the element around the prose."""
     elements = page.elements
     chars = _subtree_sums(page, ((block.element, len(block.text)) for block in blocks))
     marks = [number for number, element in enumerate(elements) if element.is_article and chars[number]]
@@ -83,7 +86,13 @@ def _article_root(page: Page, blocks: list[Block]) -> int:
     root = headlines.pop() if len(headlines) == 1 else 0
     while root and body[root] <= min(_ARTICLE_CHARS, _ARTICLE_SHARE * body[0]):
         root = elements[root].parent
-    return root
+    prose = _subtree_sums(page, ((block.element, elements[block.element].tag in PROSE) for block in blocks))
+    around_prose = (
+        number
+        for number, element in enumerate(elements)
+        if element.tag not in PROSE and prose[number] == prose[0] > 0 and chars[number] > _PARAGRAPHS_SHARE * chars[0]
+    )
+    return root or max(around_prose, default=0)
 
 
 def _subtree_sums(page: Page, amounts: Iterable[tuple[int, int]]) -> list[int]:

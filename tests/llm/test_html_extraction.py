@@ -55,6 +55,7 @@ def unmarked_page(random, number):
         ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>See <a href=/b>this page</a>", "See this page"),
         ("<article><ul><li>a<li>a</ul><table><tr><td>1<td>2<tr><td>3</table><p hidden>no</article>", "a\na\n1\n2\n3"),
         ("<div class='post has-sidebar'><p>kept<script>never closed", "kept"),
+        ("<div>loose words</div><div><h2>Title</h2><p>The story itself.</div>", "Title\nThe story itself."),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
