@@ -9,7 +9,7 @@ from skytables.plans.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A weak penalty on the standardised weights, which keeps them finite when the classes are separable.
-_RIDGE = 0.02
+_RIDGE = 0.01
 _MAX_STEPS = 100
 
 
