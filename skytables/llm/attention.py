@@ -24,10 +24,10 @@ _MAX_EXPONENT = 25.0
 class Network:
     """The sizes of a network. Its weights are one flat vector, so that they are easy to average."""
 
-    n_embeddings: int = 2048
-    width: int = 16
-    hidden: int = 32
-    n_classes: int = 64
+    n_embeddings: int = 1024
+    width: int = 8
+    hidden: int = 16
+    n_classes: int = 32
     window: int = 16
 
     def unpack(self, weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -69,11 +69,11 @@ class Network:
         slopes["output"][:], slopes["class_bias"][:] = hidden.T @ d_logits, ones @ d_logits
 
         d_hidden = d_logits @ parts["output"].T
-        d_hidden *= hidden > 0
+        d_hidden *= 1 - hidden * hidden
         slopes["own"][:], slopes["attended"][:] = own.T @ d_hidden, attended.T @ d_hidden
 
         d_attended = d_hidden @ parts["attended"].T
-        expected = np.einsum("ij,ij->i", d_attended, attended).reshape(*inputs.shape, 1)
+        expected = _totals(d_attended * attended).reshape(*inputs.shape, 1)
         d_attended = d_attended.reshape(embedded.shape)
         d_scores = d_attended @ state["keys"]
         d_scores -= expected
@@ -81,12 +81,13 @@ class Network:
         slopes["distance_bias"][:] = np.bincount(np.abs(self._distances()).ravel(), d_scores.sum(axis=0).ravel())
 
         d_queries = (d_scores @ embedded).reshape(own.shape)
-        slopes["query"][:] = own.T @ d_queries
+        slopes["query"][:] = own.T @ d_queries / self.width
         d_embedded = attention.swapaxes(1, 2) @ d_attended
         d_embedded += d_scores.swapaxes(1, 2) @ state["queries"]
-        d_own = d_embedded.reshape(own.shape) + d_hidden @ parts["own"].T + d_queries @ parts["query"].T
-        for column in range(self.width):
-            slopes["embeddings"][:, column] = np.bincount(inputs.ravel(), d_own[:, column], self.n_embeddings)
+        d_own = d_embedded.reshape(own.shape) + d_hidden @ parts["own"].T + d_queries @ (parts["query"].T / self.width)
+        entries = np.arange(slopes["embeddings"].size).reshape(-1, self.width)
+        sums = np.bincount(entries.take(inputs, axis=0).ravel(), d_own.ravel(), entries.size)
+        slopes["embeddings"][:] = sums.reshape(entries.shape)
         return gradient
 
     def train(self, weights: np.ndarray, batches: Iterable[tuple[np.ndarray, ...]], step_size: float) -> np.ndarray:
@@ -117,17 +118,17 @@ class Network:
 
     def _forward(self, parts: dict[str, np.ndarray], inputs: np.ndarray) -> dict[str, np.ndarray]:
         embedded = parts["embeddings"].take(inputs, axis=0)
-        own, keys = embedded.reshape(-1, self.width), np.ascontiguousarray(embedded.swapaxes(1, 2))
-        queries = (own @ parts["query"]).reshape(embedded.shape)
+        keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
+        queries = (parts["embeddings"] @ (parts["query"] / self.width)).take(inputs, axis=0)
         distances = self._distances()
         attention = _exponentiate(queries @ keys)
         attention *= np.exp(parts["distance_bias"][0])[distances] * (distances >= 0)
         attention *= 1 / _totals(attention).reshape(*inputs.shape, 1)
-        attended = (attention @ embedded).reshape(own.shape)
+        attended = (attention @ embedded).reshape(-1, self.width)
 
-        hidden = own @ parts["own"]
+        hidden = (parts["embeddings"] @ parts["own"]).take(inputs.ravel(), axis=0)
         hidden += attended @ parts["attended"]
-        hidden.clip(0, np.inf, out=hidden)
+        np.tanh(hidden, out=hidden)
         logits = hidden @ parts["output"]
         logits += parts["class_bias"]
         odds = _exponentiate(logits)

@@ -1,15 +1,15 @@
 """Training a causal self-attention language model on a whole corpus, and scoring texts with it.
 
-The probability of a subword is that of its frequency class, which the network predicts from the
-context, times its share of that class (Goodman, "Classes for fast maximum entropy training", 2001).
-Training is local SGD: in each round, shards of bounded size start from the same weights, and Spark
-averages what they learned. The classes and shares come from the subword counts of all training texts.
+The output layer has two levels (Goodman, "Classes for fast maximum entropy training", 2001). The network
+predicts the next subword's frequency class from its context. The subword's share of that class, after the
+one before it, is counted over all training texts. The network is trained by local SGD: shards of bounded
+size start from the same weights, and Spark averages what they learned. It sees every training token.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,22 +26,36 @@ from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TOKENS_PER_BATCH = 1024
+# A batch has at most this many tokens, and fewer where a shard would otherwise make too few steps.
+_TOKENS_PER_BATCH = 4096
+_MIN_STEPS_PER_SHARD = 300
+
 _UNSEEN_COUNT = 0.01
 
+# After a given subword, a class's overall shares count as this many observations, and get this much more
+# from each count, which keeps a pair that was seen once from being learned by heart.
+_PRIOR_OBSERVATIONS = 4.0
+_DISCOUNT = 0.75
+
 # Updates are summed as whole multiples of this, so that the order of the sum cannot change a model.
 _UPDATE_UNIT = 2.0**-40
 
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """A network and its weights, with each subword's embedding, class and log share of that class."""
+    """A network and its weights, with each subword's embedding, class and *slot*.
+
+    A frequent subword is a slot of its own, and the rare ones of a class share one. ``log_share`` is a
+    subword's share of its slot, and ``log_slot_share[embedding, slot]`` that slot's share of its class.
+    """
 
     network: Network
     weights: np.ndarray
     embedding_of: np.ndarray
     class_of: np.ndarray
+    slot_of: np.ndarray
     log_share: np.ndarray
+    log_slot_share: np.ndarray
 
     @property
     def end_id(self) -> int:
@@ -54,15 +68,22 @@ class AttentionModel:
 
     def token_log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of every token. Windows overlap by a quarter, which is context only."""
-        result, window = self.log_share[ids], self.network.window
-        for places, scored in _batches(context_windows(bounds, window, overlap=window // 4), window):
+        result = self.log_share[ids] + self.log_slot_share.take(self.transitions(ids))
+        window = self.network.window
+        windows = context_windows(bounds, window, overlap=window // 4)
+        for places, scored in _batches(windows, window, _TOKENS_PER_BATCH):
             of_class = self.network.log_probabilities(self.weights, *self._inputs_and_classes(ids, places))
             result[places[scored]] += of_class[scored]
         return result
 
-    def trained_weights(self, ids: np.ndarray, windows: np.ndarray, step_size: float) -> np.ndarray:
-        """The weights after one pass over some :func:`context_windows` of ``ids``."""
-        batches = _batches(windows, self.network.window)
+    def transitions(self, ids: np.ndarray) -> np.ndarray:
+        """Where each token, after the one before it, is in the flattened ``log_slot_share``."""
+        return (self.embedding_of * self.log_slot_share.shape[1])[np.roll(ids, 1)] + self.slot_of[ids]
+
+    def trained_weights(self, ids: np.ndarray, bounds: np.ndarray, step_size: float, seed: int) -> np.ndarray:
+        """The weights after one pass over all windows of these texts, in random order."""
+        windows = np.random.default_rng(seed).permutation(context_windows(bounds, self.network.window, overlap=0))
+        batches = _batches(windows, self.network.window, min(_TOKENS_PER_BATCH, len(ids) // _MIN_STEPS_PER_SHARD))
         steps = ((*self._inputs_and_classes(ids, places), scored) for places, scored in batches)
         return self.network.train(self.weights, steps, step_size)
 
@@ -75,15 +96,6 @@ class AttentionModel:
         return pa.array(row_sums(self.token_log_probabilities(ids, bounds), bounds) / math.log(10))
 
 
-@dataclass(frozen=True)
-class _Round:
-    """The share of its windows that a shard trains on, and how."""
-
-    share: float
-    step_size: float
-    seed: int
-
-
 def encode_subwords(text: Column | str, vocabulary: list[bytes]) -> Column:
     """A struct of a text's ``packed`` subword ids and their ``count``. A null text is empty: one end token."""
 
@@ -103,32 +115,32 @@ def fit_attention_model(
     vocabulary: list[bytes],
     network: Network = Network(),
     *,
-    epochs: float = 0.1,
-    rounds: int = 4,
-    tokens_per_shard: int = 400_000,
+    n_merges: int = 4,
+    tokens_per_shard: int = 1_200_000,
     step_size: float = 0.02,
     seed: int = 0,
 ) -> AttentionModel:
-    """Train on ``encoded``, a stored table with ``id`` and, from :func:`encode_subwords`, ``subwords``.
+    """Train on all of ``encoded``, a stored table with ``id`` and, from :func:`encode_subwords`, ``subwords``.
 
-    Gradient steps see the share ``epochs`` of all windows, drawn evenly from all texts. A round takes at
-    least ``tokens_per_shard`` tokens, so a small corpus is seen whole, up to once per round. The model
-    depends on the rows and ``seed`` only, not on their partitioning. Without rows, all subwords are
-    equally likely.
+    The weights are averaged ``n_merges`` times, each time after a further share of the texts. A share is at
+    least ``tokens_per_shard``, so a small corpus is seen several times. The model depends on the rows and
+    ``seed`` only, not on their partitioning. Without rows, all subwords are equally likely.
     """
     texts = encoded.select(F.xxhash64("id", F.lit(seed)).alias("key"), "subwords.packed")
-    counts = _count_subwords(texts, end_id=len(vocabulary))
+    counts = _count(texts, len(vocabulary), lambda ids: ids, size=len(vocabulary) + 1)
     model, n_tokens = _untrained_model(counts, network, seed), int(counts.sum())
     if not n_tokens:
         return model
-    round_share = min(1.0, max(epochs / rounds, tokens_per_shard / n_tokens))
-    n_shards = max(1, round(round_share * n_tokens / tokens_per_shard))
-    n_slices = math.ceil(round_share * rounds)
-    for number in range(rounds):
-        taken = texts.where(F.pmod(F.pmod("key", rounds) - number, rounds) < n_slices)
-        shards = taken.withColumn("shard", F.pmod(F.xxhash64("key"), n_shards))
-        plan = _Round(round_share * rounds / n_slices, step_size * (1 - number / rounds), seed + number)
-        model = replace(model, weights=model.weights + _mean_update(shards, model, plan, n_tokens))
+    model = _with_counted_shares(model, _count(texts, model.end_id, model.transitions, model.log_slot_share.size))
+    n_slices = min(n_merges, math.ceil(n_merges * tokens_per_shard / n_tokens))
+    n_shards = max(1, n_tokens * n_slices // n_merges // tokens_per_shard)
+    for number in range(n_merges):
+        taken = texts.where(F.pmod(F.pmod("key", n_merges) - number, n_merges) < n_slices)
+        shards = taken.withColumn("shard", F.pmod(F.xxhash64("key"), n_shards).cast("int"))
+        # A shard is little data but much work, so each gets a task that adaptive execution will not merge.
+        shards = shards.repartitionById(n_shards, "shard")
+        update = _mean_update(shards, model, step_size * (1 - number / n_merges), seed + number, n_tokens)
+        model = replace(model, weights=model.weights + update)
     return model
 
 
@@ -145,24 +157,26 @@ def context_windows(bounds: np.ndarray, window: int, overlap: int) -> np.ndarray
     return np.column_stack([starts, starts + overlap * (number > 0), np.minimum(starts + window, bounds[text + 1])])
 
 
-def _batches(windows: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _batches(windows: np.ndarray, window: int, n_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The token places of some windows, padded with their last, and which of them are scored."""
-    size = max(1, _TOKENS_PER_BATCH // window)
+    size = max(1, n_tokens // window)
     for first in range(0, len(windows), size):
         starts, scored_from, stops = windows[first : first + size].T[:, :, None]
         places = starts + np.arange(window)
         yield np.minimum(places, stops - 1), (places >= scored_from) & (places < stops)
 
 
-def _count_subwords(texts: DataFrame, end_id: int) -> np.ndarray:
+def _count(texts: DataFrame, end_id: int, event_of: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """How often each of ``size`` events occurs among all tokens."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(end_id + 1, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in batches:
             for chunk in text_chunks(batch["packed"]):
-                counts += np.bincount(unpack_ids(batch["packed"][chunk], end_id)[0], minlength=end_id + 1)
+                counts += np.bincount(event_of(unpack_ids(batch["packed"][chunk], end_id)[0]), minlength=size)
         yield as_entries(counts)
 
-    return sum_entries(texts.select("packed").mapInArrow(count, ENTRIES_SCHEMA), end_id + 1)
+    return sum_entries(texts.select("packed").mapInArrow(count, ENTRIES_SCHEMA), size)
 
 
 def _untrained_model(counts: np.ndarray, network: Network, seed: int) -> AttentionModel:
@@ -179,18 +193,35 @@ def _untrained_model(counts: np.ndarray, network: Network, seed: int) -> Attenti
     n_shared = max(1, network.n_embeddings // 8)
     n_own = network.n_embeddings - n_shared
     embedding_of = np.where(rank < n_own, rank, n_own + rank % n_shared)
-    weights = network.initial_weights(class_shares, seed)
-    return AttentionModel(network, weights, embedding_of, class_of, np.log(shares / class_shares[class_of]))
-
-
-def _mean_update(shards: DataFrame, model: AttentionModel, plan: _Round, n_tokens: int) -> np.ndarray:
+    _, slot_of = np.unique(np.where(rank < n_own, rank, n_own + class_of), return_inverse=True)
+    slot_shares, of_class = np.bincount(slot_of, shares), np.bincount(slot_of, shares / class_shares[class_of])
+    return AttentionModel(
+        network,
+        network.initial_weights(class_shares, seed),
+        embedding_of,
+        class_of,
+        slot_of,
+        log_share=np.log(shares / slot_shares[slot_of]),
+        log_slot_share=np.tile(np.log(of_class).astype(np.float32), (network.n_embeddings, 1)),
+    )
+
+
+def _with_counted_shares(model: AttentionModel, n_transitions: np.ndarray) -> AttentionModel:
+    in_class = np.zeros((model.log_slot_share.shape[1], model.network.n_classes))
+    in_class[model.slot_of, model.class_of] = 1
+    counts = n_transitions.reshape(model.log_slot_share.shape)
+    discounts = np.minimum(counts, _DISCOUNT)
+    prior = (_PRIOR_OBSERVATIONS + discounts @ in_class @ in_class.T) * np.exp(model.log_slot_share)
+    smoothed = counts - discounts + prior
+    return replace(model, log_slot_share=np.log(smoothed / (smoothed @ in_class @ in_class.T)).astype(np.float32))
+
+
+def _mean_update(shards: DataFrame, model: AttentionModel, step_size: float, seed: int, n_tokens: int) -> np.ndarray:
     """The change of the weights, averaged over the shards by their tokens."""
 
     def train(shard: pa.Table) -> pa.Table:
         ids, bounds = unpack_ids(shard.sort_by("key")["packed"], model.end_id)
-        windows = context_windows(bounds, model.network.window, overlap=0)
-        drawn = np.random.default_rng(plan.seed).permutation(len(windows))[: math.ceil(plan.share * len(windows))]
-        change = model.trained_weights(ids, windows[drawn], plan.step_size) - model.weights
+        change = model.trained_weights(ids, bounds, step_size, seed) - model.weights
         weighted = np.append(change, 1.0) * len(ids) / n_tokens
         return pa.Table.from_batches([as_entries(np.rint(weighted / _UPDATE_UNIT).astype(np.int64))])
 

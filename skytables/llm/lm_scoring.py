@@ -21,7 +21,6 @@ def language_model_scores(
     *,
     vocabulary_path: str | None = None,
     network: Network = Network(),
-    epochs: float = 0.1,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -36,7 +35,7 @@ def language_model_scores(
     texts, training = spread_texts(one_text_per_id(docs, id_col, text_col)), is_training(F.col("id"))
     vocabulary = read_vocabulary(vocabulary_path)
     encoded = materialize(texts.select("id", encode_subwords("text", vocabulary).alias("subwords")))
-    model = fit_attention_model(encoded.where(training), vocabulary, network, epochs=epochs)
+    model = fit_attention_model(encoded.where(training), vocabulary, network)
     scores = encoded.withColumns({"n_subwords": encoded.subwords["count"], "score": model.score(encoded.subwords)})
     unigram = fit_unigram(texts.where(training))
     return scores.join(unigram.score(texts), "id").select(

@@ -19,9 +19,8 @@ ship_with_tasks(__name__)
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# Runs of letters, digits or other signs are merged separately. Their length is bounded because merging
-# takes quadratic time; a longer run simply goes on in the next piece.
-_PIECES = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
+# Each word is merged on its own, together with the space before it.
+_PIECES = " [^ ]*"
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:

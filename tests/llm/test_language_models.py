@@ -77,10 +77,10 @@ def test_subwords_spell_the_words_and_survive_packing():
 def test_training_learns_from_context_whatever_the_partitioning(spark):
     # Each word ends with the letter that it began with, which only attention can know.
     random = np.random.default_rng(2)
-    texts = [" ".join(f"{letter}--{letter}" for letter in random.choice(list("abcdefgh"), 200)) for _ in range(300)]
+    texts = [" ".join(f"{letter}--{letter}" for letter in random.choice(list("abcdefgh"), 200)) for _ in range(1200)]
     encoded = documents(spark, texts).selectExpr("doc_id AS id", "text")
     encoded = materialize(encoded.select("id", encode_subwords("text", BYTES).alias("subwords")))
-    settings = {"network": Network(n_embeddings=64, n_classes=16), "epochs": 4, "tokens_per_shard": 100_000}
+    settings = {"network": Network(n_embeddings=64, width=16, hidden=32, n_classes=16), "tokens_per_shard": 100_000}
     model, again = (fit_attention_model(rows, BYTES, **settings) for rows in (encoded, encoded.repartition(2)))
     assert np.array_equal(model.weights, again.weights)
 
