@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 # The most pairs of one tangle of rivals that a task walks in one pass.
 PAIRS_PER_WALK = 1_000_000
 
-# In a crowd, the radius grows by this factor from one round of matching to the next.
+# In a crowd, the radius grows by this factor from one match to the next.
 _RADIUS_GROWTH = 8
 _SMALLEST_RADIUS_DEG = 180 / 2**zones.MAX_LEVEL
 

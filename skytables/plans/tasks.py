@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no install."""
@@ -21,6 +23,6 @@ def ship_with_tasks(module_name: str) -> None:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that the last tasks of one do not idle the cluster."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -10,11 +10,13 @@ import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from skytables.plans.stages import named
+from skytables.plans.tasks import side_by_side
 from skytables.sources import files
 from skytables.sources.folders import data_files, folder_writer, read_folders
 from skytables.sources.tables import no_rows
@@ -144,8 +146,8 @@ class StoredTable:
     def _publish(self, plan: dict) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._change_path(plan["staged"]))
         self.overwrite_folders(staged)
-        for emptied in plan["emptied"]:
-            self.overwrite_folder(emptied, staged.limit(0))
+        nothing = staged.limit(0)
+        side_by_side(self.spark, *(partial(self.overwrite_folder, emptied, nothing) for emptied in plan["emptied"]))
         files.write_json(self.spark, self._change_path("completed.json"), plan)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -31,7 +31,17 @@ def test_the_plan_for_large_data_gives_the_same_rows(spark, as_if_large, odd_dir
 
 
 @pytest.mark.parametrize(
-    "name", ["count_occupied_cells", "radius_sweep", "pair_cost_by_order", "chance_match_rate", "write_sky_tree"]
+    "name",
+    [
+        "count_occupied_cells",
+        "radius_sweep",
+        "pair_cost_by_order",
+        "chance_match_rate",
+        "write_sky_tree",
+        "match_indexed_files",
+        "match_stored_catalogs",
+        "publish_release",
+    ],
 )
 def test_empty_tables(spark, data_dir, tmp_path, name):
     assert_as_stated(spark, name, write_empty_tables(data_dir, tmp_path))
