@@ -54,7 +54,8 @@ _SUMS = {
 class AssociationPrior:
     """What is assumed about the sky and the instruments. Angles are arcseconds and times are years.
 
-    Crowding is measured in cells up to ``crowding_scale`` wide. The search starts from cells up to ``resolution`` wide.
+    Crowding is measured in cells up to ``crowding_scale`` wide. Close doubles add to it, for measurements
+    whose error can resolve ``companion_scale``. The search starts from cells up to ``resolution`` wide.
     """
 
     moving_share: float = 0.1
@@ -62,6 +63,8 @@ class AssociationPrior:
     error_floor: float = 0.02
     error_if_missing: float = 0.06
     crowding_scale: float = 240.0
+    companions_per_arcsec2: float = 0.01
+    companion_scale: float = 0.5
     resolution: float = 0.25
 
 
@@ -118,7 +121,9 @@ def _with_crowding(measurements: DataFrame, prior: AssociationPrior) -> DataFram
     n_objects = f"count(DISTINCT {healpix.ancestor('seed', seed_order, min(seed_order, _OBJECT_ORDER))})"
     crowding = f"{n_objects} / {healpix.cell_area_deg2(area_order)} / {ARCSEC_PER_DEG**2}D"
     areas = materialize_if_large(placed.groupBy("area").agg(*named(crowding=crowding)))
-    return lookup_join(placed, areas, ["area"]).drop("area")
+    companions = f"{double(prior.companions_per_arcsec2)} * exp(-1D / weight / {double(prior.companion_scale**2)})"
+    crowded = lookup_join(placed, areas, ["area"])
+    return crowded.selectExpr("* EXCEPT (area, crowding)", f"crowding + {companions} AS crowding")
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
