@@ -68,7 +68,7 @@ class JaccardJoin:
         """
         blocks = self.visits.selectExpr("hub", "id", "load", "pmod(xxhash64(id), n_blocks) AS part")
         anchors = self.visits.where("id = hub").selectExpr("hub", "id", "load", "explode(sequence(0, n_blocks - 1))")
-        links = materialize(self._links(blocks.union(anchors).withColumn("component", F.col("id")), spanning=True))
+        links = self._links(blocks.union(anchors).withColumn("component", F.col("id")), spanning=True)
         labels = materialize(connected_components(links))
 
         crowded = materialize(with_component(self.visits.where("n_blocks > 1"), "id", labels))
@@ -77,8 +77,9 @@ class JaccardJoin:
         divided, n_divided = materialize_with_total(loads.groupBy("hub").agg(*summary).where("n_components > 1"))
         if n_divided:
             marked = add_columns(lookup_join(crowded, divided, ["hub"]), is_open="component != largest")
-            further = materialize(self._links(self._tiles(marked), spanning=True))
-            labels = materialize(connected_components(links.union(further)))
+            merges = materialize(connected_components(self._links(self._tiles(marked), spanning=True)))
+            merged = with_component(labels.withColumnRenamed("component", "part"), "part", merges).drop("part")
+            labels = materialize(merged.union(merges.join(labels, "node", "left_anti")))
         return self._named_by_smallest_id(labels)
 
     def _tiles(self, visits: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ class JaccardJoin:
         return add_columns(met, part="shiftleft(least(block, other), 32) + greatest(block, other)")
 
     def _links(self, parts: DataFrame, spanning: bool) -> DataFrame:
-        """Pack the parts of hubs into cells and join each cell. Sets of one ``component`` need no link."""
+        """Pack the parts of hubs into cells and join each cell. A link names the ``component`` of both its sets."""
         parts, load = materialize_with_total(parts.select("hub", "part", "id", "load", "component"), "sum(load)")
         n_cells = max(-(-2 * load // self.cell_load), 2 * shuffle_partitions(parts.sparkSession))
         routes = parts.selectExpr("id", "component", f"pmod(xxhash64(hub, part), {n_cells}) AS cell").distinct()
@@ -103,8 +104,8 @@ class JaccardJoin:
         def join_cell(cell: pa.Table) -> pa.Table:
             cell = cell.sort_by([("size", "ascending"), ("id", "ascending")])
             index = PrefixIndex(cell["size"].to_numpy(), *from_lists(cell["shingles"]), threshold)
-            links = index.spanning_links(cell["component"].to_numpy()) if spanning else index.all_links()
-            return _link_table(links, cell["id"].to_numpy())
+            components = cell["component"].to_numpy()
+            return _link_table(index.spanning_links(components) if spanning else index.all_links(), components)
 
         # Near copies compress so well that adaptive execution would merge these tasks, so their number is fixed.
         by_cell = cells.repartition(shuffle_partitions(parts.sparkSession), "cell").groupBy("cell")
