@@ -14,7 +14,7 @@ from skytables.functions import sphere
 from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.operators.cells import cell_counts
 from skytables.operators.index import with_pixel
-from skytables.operators.nearest import nearest_pairs
+from skytables.operators.nearest import counted_nearest_pairs, nearest_pairs
 from skytables.operators.proximity import join_to_sites, pairs_in_reach, pairs_within, positions, sites
 from skytables.plans.scratch import materialize, materialize_if_large
 from skytables.plans.skew import lookup_join
@@ -81,8 +81,8 @@ def closest(
 
 def nearest_counterpart(sources: DataFrame, detections: DataFrame, radius_deg: float = MATCH_RADIUS_DEG) -> DataFrame:
     """Every usable source with its closest ``detection_id``, their ``sep_deg`` and its ``n_matches``."""
-    pairs = detection_pairs(sites(sources), detections, radius_deg)
-    best = closest(pairs, ["a_ra", "a_dec"], "detection_id", n_matches="count(*)")
+    pairs = counted_nearest_pairs(sites(sources), positions(detections, "detection_id"), radius_deg)
+    best = closest(pairs, ["a_ra", "a_dec"], "detection_id", n_matches="sum(n_matches)")
     found = join_to_sites(positions(sources, "source_id"), best, "left")
     return found.selectExpr("source_id", "detection_id", "sep_deg", "coalesce(n_matches, 0L) AS n_matches")
 

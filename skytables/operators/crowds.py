@@ -32,14 +32,14 @@ CROWD_SIZE_SETTING = "spark.skytables.crowd.rowsPerCell"
 DEFAULT_CROWD_SIZE = 128
 
 _AXES = "xyz"
-_ORDERS_PER_SPLIT = 2
+ORDERS_PER_SPLIT = 2
 _SAMPLED_ROWS_PER_CROWD = 32
 
 # A node is compared as an array once it has at most this many times the points of a crowded cell.
 _CROWDS_PER_ARRAY = 4
 
 # More than the floating-point error in the distance between two unit vectors.
-_CHORD_SLACK = 1e-14
+CHORD_SLACK = 1e-14
 
 _BUNDLE_SCHEMA = "a_cell long, b_cell long, bin long, n_pairs long"
 
@@ -62,6 +62,17 @@ def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(f"count > {fraction * size}").select(key)
 
 
+def bounded_nodes(crowd: DataFrame, order: int, *keys: str) -> DataFrame:
+    """Each occupied ``node``, a cell of ``order``, with its counts, its bounding box and the position of one point.
+
+    ``crowd`` has one row per position, with its ``finest`` cell, ``copies`` and the ``keys`` to keep.
+    """
+    vectors = add_columns(crowd, node=ancestor("finest", MAX_ORDER, order), **sphere.unit_vector())
+    box = {f"{bound}_{axis}": f"{bound}({axis})" for axis in _AXES for bound in ("min", "max")}
+    summary = named(copies="sum(copies)", n_sites="count(*)", point="min(struct(ra_deg, dec_deg))", **box)
+    return vectors.groupBy(*keys, "node").agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
+
+
 def pair_bundles(sites: DataFrame, edges_deg: Sequence[float]) -> DataFrame:
     """Rows of ``bin`` and ``n_pairs`` that account once for each pair closer than the last of the edges.
 
@@ -111,7 +122,7 @@ class _Census:
     def _walk(self, crowd: DataFrame) -> Iterator[DataFrame]:
         """The bundles that involve a crowded cell, level by level. A *node* is a cell or one of its sub-cells."""
         order = cell_order_for(self._reach_deg)
-        nodes = materialize(_nodes(crowd, order))
+        nodes = materialize(bounded_nodes(crowd, order, "cell", "crowded"))
         node_pairs = pairs_within(nodes, nodes, 3 * self._reach_deg).where("a_crowded OR b_crowded")
         while True:
             triaged, n_to_split = materialize_with_total(self._triaged(node_pairs), "count_if(action = 'split')")
@@ -127,15 +138,16 @@ class _Census:
             if order == MAX_ORDER:
                 yield self._bundled(_measured(_expand(to_split, members)).where(_one_way("parent")))
                 return
-            coarser, order = order, min(order + _ORDERS_PER_SPLIT, MAX_ORDER)
-            children = materialize(add_columns(_nodes(crowd, order), parent=ancestor("node", order, coarser)))
+            coarser, order = order, min(order + ORDERS_PER_SPLIT, MAX_ORDER)
+            nodes = bounded_nodes(crowd, order, "cell", "crowded")
+            children = materialize(add_columns(nodes, parent=ancestor("node", order, coarser)))
             node_pairs = _measured(_expand(to_split, children))
 
     def _triaged(self, node_pairs: DataFrame) -> DataFrame:
         """Each pair of nodes within reach, once, with its ``action``: ``settle``, ``compare`` or ``split``."""
         gaps = (f"pow(greatest(0D, a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}), 2D)" for axis in _AXES)
         spans = (f"pow(greatest(a_max_{axis} - b_min_{axis}, b_max_{axis} - a_min_{axis}), 2D)" for axis in _AXES)
-        slack, chords = sphere.double(_CHORD_SLACK), [sphere.chord(edge) for edge in self._edges_deg]
+        slack, chords = sphere.double(CHORD_SLACK), [sphere.chord(edge) for edge in self._edges_deg]
         pairs = derive(
             node_pairs.where("a_cell < b_cell" if self._links_only else "a_node <= b_node"),
             [{"_nearest": f"sqrt({' + '.join(gaps)}) - {slack}", "_farthest": f"sqrt({' + '.join(spans)}) + {slack}"}],
@@ -169,14 +181,6 @@ def _one_way(group: str) -> str:
     return f"a_{group} < b_{group} OR a_{group} = b_{group} AND (a_ra < b_ra OR a_ra = b_ra AND a_dec <= b_dec)"
 
 
-def _nodes(crowd: DataFrame, order: int) -> DataFrame:
-    """Each occupied node with its counts, its bounding box and the position of one of its points."""
-    vectors = add_columns(crowd, node=ancestor("finest", MAX_ORDER, order), **sphere.unit_vector())
-    box = {f"{bound}_{axis}": f"{bound}({axis})" for axis in _AXES for bound in ("min", "max")}
-    summary = named(copies="sum(copies)", n_sites="count(*)", point="min(struct(ra_deg, dec_deg))", **box)
-    return vectors.groupBy("cell", "crowded", "node").agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
-
-
 def _expand(node_pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Replace both nodes of each pair by their ``contents``, which name their node as ``parent``."""
     a, b = as_sides(contents, contents)

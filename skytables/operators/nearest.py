@@ -15,6 +15,7 @@ from skytables.functions import sphere, zones
 from skytables.functions.healpix import MAX_ORDER, cell_stages
 from skytables.operators.crowds import crowded_keys
 from skytables.operators.proximity import boxed_sides, join_boxes, pairs_in_circles
+from skytables.operators.range_counts import partial_counts
 from skytables.plans.scratch import materialize, materialize_if_large
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, derive, named, quoted
@@ -27,6 +28,8 @@ ROWS_PER_STRETCH = 2**16
 # Where one curve makes a jump and so gives a poor bound, a curve that is turned against it seldom does.
 _CURVE_TURNS_DEG = (0.0, 31.7)
 
+_Sides = tuple[DataFrame, DataFrame]
+
 
 def nearest_pairs(
     source_sites: DataFrame, detections: DataFrame, radius_deg: float, seeker: str, keep_unmatched: bool = False
@@ -38,23 +41,47 @@ def nearest_pairs(
     """
     if seeker not in SEEKERS:
         raise ValueError(f"seeker must be one of {SEEKERS}, got {seeker!r}")
-    a, b = boxed_sides(source_sites, detections, radius_deg)
-    crowded = crowded_keys(a, "box")
-    if crowded.isEmpty():
-        return join_boxes(a, b, radius_deg, keep_unmatched_b=keep_unmatched)
+    sparse, crowd = _set_crowds_aside(source_sites, detections, radius_deg)
+    listed = join_boxes(*sparse, radius_deg, keep_unmatched_b=keep_unmatched)
+    if crowd is None:
+        return listed
 
-    crowded = materialize(crowded)
-    sparse_a, sparse_b = (materialize_if_large(lookup_join(side, crowded, ["box"], "left_anti")) for side in (a, b))
-    crowd_a, crowd_b = (lookup_join(side, crowded, ["box"], "left_semi") for side in (a, b))
-    crowd_a, crowd_b = _unboxed(crowd_a.drop("box", "_half_width"), "a"), _unboxed(crowd_b, "b")
-    found = [join_boxes(sparse_a, sparse_b, radius_deg, keep_unmatched_b=keep_unmatched)]
+    found, (crowd_a, crowd_b) = [listed], crowd
     if seeker != "detection":
         found.append(_search(crowd_a, crowd_b, "detection_id", radius_deg))
     if seeker != "source":
         found.append(_search(crowd_b, crowd_a, "source_id", radius_deg))
     if keep_unmatched:
         found.append(crowd_b.select("row.*"))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+    return _stacked(*found)
+
+
+def counted_nearest_pairs(source_sites: DataFrame, detections: DataFrame, radius_deg: float) -> DataFrame:
+    """Rows that hold each source's closest pair, and whose ``n_matches`` add up to its different detections.
+
+    In a crowd, a row has either a pair or a count, and nulls for the other.
+    """
+    sparse, crowd = _set_crowds_aside(source_sites, detections, radius_deg)
+    listed = add_columns(join_boxes(*sparse, radius_deg, distinct_b=True), n_matches="1L")
+    if crowd is None:
+        return listed
+    return _stacked(listed, _search(*crowd, "detection_id", radius_deg), partial_counts(*crowd, radius_deg))
+
+
+def _set_crowds_aside(sources: DataFrame, detections: DataFrame, radius_deg: float) -> tuple[_Sides, _Sides | None]:
+    """Both sides in their uncrowded boxes, and their different rows in the crowded ones, if there are any."""
+    a, b = boxed_sides(sources, detections, radius_deg)
+    crowded = crowded_keys(a, "box")
+    if crowded.isEmpty():
+        return (a, b), None
+    crowded = materialize(crowded)
+    sparse_a, sparse_b = (materialize_if_large(lookup_join(side, crowded, ["box"], "left_anti")) for side in (a, b))
+    crowd_a, crowd_b = (lookup_join(side, crowded, ["box"], "left_semi") for side in (a, b))
+    return (sparse_a, sparse_b), (_unboxed(crowd_a.drop("box", "_half_width"), "a"), _unboxed(crowd_b, "b"))
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _unboxed(rows: DataFrame, side: str) -> DataFrame:

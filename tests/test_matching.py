@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG
-from skytables.operators import cones, counterparts, measurements, one_to_one, proximity, same_cell
+from skytables.operators import cones, counterparts, measurements, one_to_one, proximity, range_counts, same_cell
+from skytables.operators.crowds import CROWD_SIZE_SETTING
 from skytables.operators.index import with_pixel
 from skytables.operators.nearest import nearest_pairs
 from skytables.operators.one_to_one import one_to_one_matches, resolve_matches
@@ -140,6 +141,31 @@ def test_doubling_a_shared_crowd_about_doubles_the_candidates(spark, monkeypatch
     assert counts[1] < 2.6 * counts[0] and counts[1] < 0.02 * 3000 * 6000
 
 
+@pytest.mark.parametrize("radius_deg", [1e-8, MATCH_RADIUS_DEG, 50.0, 181.0])
+def test_partial_counts_add_up_at_any_radius(spark, setting, radius_deg):
+    setting(CROWD_SIZE_SETTING, "2")
+    a, b = np.unique(awkward_points(1, 5, min(radius_deg, 30)), axis=0), awkward_points(2, 60, min(radius_deg / 2, 30))
+    catalogs = brute.catalog(spark, "source_id", a), brute.catalog(spark, "detection_id", b)
+    found = range_counts.partial_counts(*catalogs, radius_deg).groupBy("a_ra", "a_dec").sum("n_matches")
+    n_matches = (brute.separations(a, b) < radius_deg).sum(axis=1)
+    assert sorted(rows_of(found)) == [(*centre, n) for centre, n in zip(a.tolist(), n_matches) if n]
+
+
+def test_the_matches_in_a_shared_crowd_are_counted_without_listing_them(spark, setting, monkeypatch):
+    setting(CROWD_SIZE_SETTING, "16")
+    open_nodes, opened = range_counts._opened, []
+    monkeypatch.setattr(range_counts, "_opened", lambda *sides: opened.append(open_nodes(*sides)) or opened[-1])
+    random = np.random.default_rng(11)
+    a, b = (brute.scatter(random, [(0, 10)], n, MATCH_RADIUS_DEG / 2) for n in (500, 8000))
+    found = counterparts.nearest_counterpart(
+        brute.catalog(spark, "source_id", a), brute.catalog(spark, "detection_id", b, repeats=50)
+    )
+    distances = brute.separations(a, b)
+    best, n_matches = distances.argmin(axis=1), (distances < MATCH_RADIUS_DEG).sum(axis=1)
+    assert sorted(rows_of(found, "source_id", "detection_id", "n_matches")) == list(zip(range(500), best, n_matches))
+    assert 0 < sum(rows.count() for rows in opened) < n_matches.sum() / 3
+
+
 def test_a_shared_crowd_is_matched_one_to_one_as_the_greedy_walk_does(spark):
     catalogs = shared_crowd(spark, 600)
     assert len(one_to_one._growing_radii(catalogs[0], MATCH_RADIUS_DEG)) > 1
