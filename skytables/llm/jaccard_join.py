@@ -131,8 +131,9 @@ def jaccard_join(
 
     Words are lower-cased in A-Z. A text of fewer than ``shingle_words`` words is a single shingle. A null
     text, or one without words, has an empty set and links with nothing. Ids are integers; rows without one
-    are left out, and rows that share one count once, with their greatest text. ``cell_load`` is the number
-    of shingles that a task aims to hold at a time, and does not change the result.
+    are left out, and rows that share one count once, with their greatest text. To join those too, pass the
+    keys of :func:`~skytables.llm.keys.key_documents`. ``cell_load`` is the number of shingles that a task aims
+    to hold at a time, and does not change the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError(f"need shingle_words >= 1 and 0 < threshold <= 1, got {shingle_words} and {threshold}")

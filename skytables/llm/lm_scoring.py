@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skytables.llm.attention import Network
 from skytables.llm.attention_model import encode_subwords, fit_attention_model
-from skytables.llm.inputs import one_text_per_id, spread_texts
+from skytables.llm.inputs import spread_texts
+from skytables.llm.keys import key_documents
 from skytables.llm.subwords import read_vocabulary
 from skytables.llm.unigram import fit_unigram
 from skytables.plans.scratch import materialize
@@ -29,17 +30,18 @@ def language_model_scores(
     Returns the id; ``n_subwords`` and ``score``, the log10 probability under a self-attention model; and
     for comparison ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` of a word unigram model.
 
-    A null or empty text is just the end token. Rows without an id are left out, and rows that share one
-    count once, with their greatest text.
+    A null or empty text is just the end token. Every row counts and is scored, also if its id is null or
+    repeated.
     """
-    texts, training = spread_texts(one_text_per_id(docs, id_col, text_col)), is_training(F.col("id"))
+    rows = key_documents(docs, id_col, text_col).rows
+    texts, training = spread_texts(rows.selectExpr("key AS id", "id AS own_id", "text")), is_training(F.col("own_id"))
     vocabulary = read_vocabulary(vocabulary_path)
-    encoded = materialize(texts.select("id", encode_subwords("text", vocabulary).alias("subwords")))
-    model = fit_attention_model(encoded.where(training), vocabulary, network)
+    encoded = materialize(texts.select("id", "own_id", encode_subwords("text", vocabulary).alias("subwords")))
+    model = fit_attention_model(encoded.where(training).drop("own_id"), vocabulary, network)
     scores = encoded.withColumns({"n_subwords": encoded.subwords["count"], "score": model.score(encoded.subwords)})
-    unigram = fit_unigram(texts.where(training))
-    return scores.join(unigram.score(texts), "id").select(
-        F.col("id").alias(id_col),
+    unigram = fit_unigram(texts.where(training).drop("own_id"))
+    return scores.join(unigram.score(texts.drop("own_id")), "id").select(
+        F.col("own_id").alias(id_col),
         "n_tokens",
         "n_known",
         F.lit(unigram.n_tokens).cast("long").alias("train_tokens"),

@@ -39,7 +39,7 @@ def build_index(
     """Index every word of every text, store the segments at ``path`` or in scratch space, and return them.
 
     A null text has no words. Ids are integers; rows without one are left out, and rows that share one count
-    once, with their greatest text.
+    once, with their greatest text. To index those too, pass the keys of :func:`~skytables.llm.keys.key_documents`.
     """
     texts = spread_texts(one_text_per_id(docs, id_col, text_col).withColumn("id", F.col("id").cast("long")))
     path = path or new_folder(docs.sparkSession, "index")

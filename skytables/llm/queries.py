@@ -12,6 +12,7 @@ from skytables.llm import corpus
 from skytables.llm.decontamination import contamination_report, find_passages
 from skytables.llm.inputs import spread_texts
 from skytables.llm.jaccard_join import jaccard_join
+from skytables.llm.keys import key_documents
 from skytables.llm.language_id import fit_language_model
 from skytables.llm.lm_scoring import language_model_scores
 from skytables.llm.mixing import word_count
@@ -22,6 +23,7 @@ from skytables.plans.scratch import materialize
 
 _LOWER_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD_SQL = r"'[^\x20\x09-\x0D]+'"
+_KEYED_SQL = "(SELECT row_number() OVER (ORDER BY doc_id NULLS LAST, text) AS key, doc_id, text FROM documents)"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,38 +70,41 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEXT_STATISTICS_SQL = f"""
-WITH texts AS (SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), {_WORD_SQL}) AS words
-               FROM documents),
-words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
-windows AS (SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place
-                                                   ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run FROM words),
-repeats AS (SELECT doc_id, place FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
-covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeats, range(8) steps(step) GROUP BY doc_id),
+WITH texts AS (SELECT key, doc_id, coalesce(text, '') AS text,
+                      regexp_extract_all(coalesce(text, ''), {_WORD_SQL}) AS words FROM {_KEYED_SQL}),
+words AS (SELECT key, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (SELECT key, place, list(word) OVER (PARTITION BY key ORDER BY place
+                                                ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run FROM words),
+repeats AS (SELECT key, place FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY key, run) > 1),
+covered AS (SELECT key, count(DISTINCT place + step) AS n FROM repeats, range(8) steps(step) GROUP BY key),
 lined AS (SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, {_WORD_SQL})] AS lines
           FROM texts)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
-FROM lined LEFT JOIN covered USING (doc_id)"""
+FROM lined LEFT JOIN covered USING (key)"""
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 85% Jaccard similarity between sets of 4-word shingles."""
-    return jaccard_join(_documents(spark, data_dir), shingle_words=4, threshold=0.85).components()
+    keyed = key_documents(_documents(spark, data_dir))
+    groups = jaccard_join(keyed.rows, shingle_words=4, threshold=0.85, id_col="key").components()
+    return keyed.with_ids(groups, "key", "component_id").withColumnRenamed("key", "doc_id")
 
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWER_SQL}, {_WORD_SQL}) AS words FROM documents),
-words AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
-shingles AS (SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place
-                                                                 ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+WITH RECURSIVE texts AS (SELECT key, doc_id, regexp_extract_all({_LOWER_SQL}, {_WORD_SQL}) AS words FROM {_KEYED_SQL}),
+words AS (SELECT key, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+shingles AS (SELECT DISTINCT key, string_agg(word, ' ') OVER (PARTITION BY key ORDER BY place
+                                                              ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
              FROM words QUALIFY place <= greatest(n - 3, 1)),
-sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
-links AS (SELECT x.doc_id AS a, y.doc_id AS b FROM sized x JOIN sized y USING (shingle)
+sized AS (SELECT *, count(*) OVER (PARTITION BY key) AS size FROM shingles),
+links AS (SELECT x.key AS a, y.key AS b FROM sized x JOIN sized y USING (shingle)
           GROUP BY a, b, x.size, y.size HAVING 100 * count(*) >= 85 * (x.size + y.size - count(*))),
-reach AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
-SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reach.doc_id) AS n_shingles, min(other) AS component_id
-FROM reach GROUP BY doc_id"""
+reach AS (SELECT key, doc_id, key AS other FROM texts UNION SELECT key, doc_id, b FROM reach JOIN links ON other = a)
+SELECT reach.doc_id, (SELECT count(*) FROM shingles s WHERE s.key = reach.key) AS n_shingles,
+       min(texts.doc_id) AS component_id
+FROM reach JOIN texts ON other = texts.key GROUP BY reach.key, reach.doc_id"""
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +135,10 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 10-word windows of benchmark items, and of which items."""
-    index = build_index(_documents(spark, data_dir))
+    keyed = key_documents(_documents(spark, data_dir))
+    index = build_index(keyed.rows, id_col="key")
     passages = find_passages(index, corpus.load(spark, data_dir, "benchmark"), window=10)
-    return contamination_report(index, passages).selectExpr(
+    return keyed.with_ids(contamination_report(index, passages), "id").selectExpr(
         "id AS doc_id",
         "n_words",
         "n_hit",
@@ -143,7 +149,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BENCHMARK_OVERLAP_SQL = rf"""
-WITH texts AS (SELECT is_item, id, row_number() OVER () AS row_no,
+WITH texts AS (SELECT is_item, id, row_number() OVER (ORDER BY is_item, id, text) AS row_no,
                       regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
                FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
                      UNION ALL SELECT true, item_id, text FROM benchmark)),
@@ -152,12 +158,12 @@ words AS (SELECT is_item, id, row_no, len(words) AS n, unnest(words) AS word, ge
 runs AS (SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
          FROM words),
 windows AS (SELECT id AS item_id, run FROM runs WHERE is_item AND len(run) = least(n, 10)),
-hits AS (SELECT id, item_id, unnest(range(place, place + width)) AS place
-         FROM (SELECT id, place, width, run[1:width] AS run
+hits AS (SELECT row_no, item_id, unnest(range(place, place + width)) AS place
+         FROM (SELECT row_no, place, width, run[1:width] AS run
                FROM runs, (SELECT DISTINCT len(run) AS width FROM windows) WHERE NOT is_item AND len(run) >= width)
          JOIN windows USING (run)),
-totals AS (SELECT id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
-           FROM hits GROUP BY id)
+totals AS (SELECT row_no, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+           FROM hits GROUP BY row_no)
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
-FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item"""
+FROM texts LEFT JOIN totals USING (row_no) WHERE NOT is_item"""

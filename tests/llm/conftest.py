@@ -9,10 +9,12 @@ from tests.llm.samples import ODD_TEXTS
 
 @pytest.fixture(scope="session")
 def corpus_dir(data_dir, tmp_path_factory):
-    """The smallest sample corpus, with odd documents that lack a source and a language."""
+    """The smallest sample corpus, with odd documents that lack a source and a language, some also an id of their own."""
     folder = tmp_path_factory.mktemp("corpus")
+    odd = [(-1 - number, text) for number, text in enumerate(ODD_TEXTS[:-1])]
+    odd += [odd[3], (-4, "the same line again"), (None, "one"), (None, "same line"), (None, None)]
     added = {
-        "documents": [{"doc_id": -1 - number, "text": text} for number, text in enumerate(ODD_TEXTS[:-1])],
+        "documents": [{"doc_id": doc_id, "text": text} for doc_id, text in odd],
         "labels": [{"doc_id": -1, "quality": 1, "toxic": 1}, {"doc_id": -4}],
         "benchmark": [{"item_id": -1, "text": "Same line"}, {"item_id": -2}],
     }

@@ -105,9 +105,10 @@ def test_unigram_scores_are_exact_however_few_words_are_sent(spark, max_sent_wor
     ("texts", "n_training"), [(ODD_TEXTS, 6), ([None, "a"], 0), ([], 0)], ids=["odd", "untrained", "empty"]
 )
 def test_odd_rows(spark, texts, n_training):
-    docs = documents(spark, texts, [(None, "no id"), (0, None)] if texts else [])
-    scores = materialize(language_model_scores(docs, lambda doc_id: doc_id < n_training))
-    expected = unigram_scores(texts[:n_training], texts)
+    rows = [*enumerate(texts), (None, "no id"), (0, None)] if texts else []
+    scores = materialize(language_model_scores(documents(spark, [], rows), lambda doc_id: doc_id < n_training))
+    training = [text for doc_id, text in rows if doc_id in range(n_training)]
+    expected = [(rows[place][0], *rest) for place, *rest in unigram_scores(training, [text for _, text in rows])]
     assert_same_rows(rows_of(scores, "doc_id", "n_tokens", "n_known", "base_score"), expected)
     for score, n_subwords in rows_of(scores, "score", "n_subwords"):
         assert -math.inf < score < 0
