@@ -1,18 +1,19 @@
 """From raw documents to a training mix: drop toxic, poor, duplicated and leaked texts, then weigh the sources.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, which
-holds the labelled examples and the benchmark. Any further columns of the documents pass through.
+holds the labelled examples and the benchmark. Any further columns of the documents pass through. Every row
+is a document and is judged by its own whole text, also if its id is null or repeated. No rows give no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skytables.llm import corpus
 from skytables.llm.decontamination import find_passages
 from skytables.llm.inputs import spread_texts
 from skytables.llm.jaccard_join import jaccard_join
+from skytables.llm.keys import key_documents
 from skytables.llm.mixing import word_count
 from skytables.llm.positional_index import build_index
 from skytables.plans.scratch import materialize
@@ -29,26 +30,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, from each group that is 80% similar in 5-word shingles.
+    """Keep one row from each group that is 80% similar in 5-word shingles: the smallest id, with nulls last.
 
-    Rows without an id go. Of rows that share one, only the one with the greatest text is considered.
+    Repeated rows are such a group. A null or wordless text is like no other, and stays.
     """
-    groups = jaccard_join(docs, shingle_words=5, threshold=0.8).components()
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").desc()))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    keyed = key_documents(docs)
+    groups = jaccard_join(keyed.rows, shingle_words=5, threshold=0.8, id_col="key").components()
+    return keyed.without(groups.where("key != component_id").select("key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no 10-word window of a benchmark item."""
-    passages = find_passages(build_index(docs), corpus.load(spark, sf_dir, "benchmark"), window=10)
-    leaked = materialize(passages.select("id").distinct())
-    return docs.join(leaked, docs["doc_id"] == leaked["id"], "left_anti")
+    """Keep the documents that hold no 10-word window of a benchmark item, as null and empty texts do not."""
+    keyed = key_documents(docs)
+    passages = find_passages(build_index(keyed.rows, id_col="key"), corpus.load(spark, sf_dir, "benchmark"), window=10)
+    return keyed.without(passages.select("id").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to give each source its weight: one row per copy, numbered in ``copy_no``."""
+    """Repeat or leave out documents to give each source its weight: one row per copy, numbered in ``copy_no``.
+
+    A null source is a source of its own, and a text without words gets no copy. Columns named like those of
+    the mix, such as ``size`` and ``copies``, are replaced.
+    """
     return corpus.mix_plan(docs, word_count("text")).mixed(docs)
 
 
