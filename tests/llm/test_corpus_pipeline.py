@@ -14,15 +14,18 @@ def test_each_stage_removes_what_is_planted_for_it(spark, larger_data_dir):
     docs, labels, items = (corpus.load(spark, larger_data_dir, name) for name in ("documents", "labels", "benchmark"))
     labelled, random = docs.join(labels, "doc_id").where("lang = 'en'").orderBy("doc_id"), np.random.default_rng(1)
     words = " ".join(text for (text,) in rows_of(labelled.where("quality = 1 AND toxic = 0"), "text")).split()
-    clean = [" ".join(random.choice(words, 300)) for _ in range(24)]
+    clean = [" ".join(random.choice(words, 300)) for _ in range(27)]
+    item = items.orderBy("item_id").first().text
     # Made up for the test from the sample's own words.
     planted = {
         "toxicity": [(100, f"{clean[20]} you stupid worthless idiot, you pathetic moron and loser")],
         "quality": [(101, clean[21].upper().replace(" ", "!! ")), (102, None), (103, "")],
-        "near_duplicates": [(104, clean[0]), (105, f"{clean[1]} and the"), (2, clean[2]), (None, clean[22])],
-        "decontamination": [(106, f"{clean[23]} {items.orderBy('item_id').first().text}")],
+        "near_duplicates": [(104, clean[0]), (105, f"{clean[1]} and the"), (2, clean[2]), (None, clean[3])],
+        "decontamination": [(doc_id, f"{text} {item}") for doc_id, text in zip((106, None, 4, 5), clean[23:])],
     }
-    remaining = [*enumerate(clean[:20]), *(row for rows in planted.values() for row in rows)]
+    # Clean texts stay even if they lack an id or share it.
+    remaining = [*enumerate(clean[:18]), (17, clean[18]), (None, clean[19])]
+    remaining += [row for rows in planted.values() for row in rows]
     stream = brute.table(spark, "doc_id long, text string", remaining)
     stream = with_clashing_columns(stream.selectExpr("*", "if(doc_id < 10, 'a', NULL) AS source"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
