@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+IDLE_TIMEOUT_SETTING = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+_KILL_WHEN_IDLE_SETTING = "spark.sql.execution.pyspark.udf.killOnIdleTimeout"
+
 _MAX_ACTIONS_AT_ONCE = 16
 
 
@@ -21,6 +25,25 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+@contextmanager
+def ending_silent_workers(spark: SparkSession, seconds: int) -> Iterator[None]:
+    """Within a block, have Spark end a Python worker that is silent for so long, so that its task is retried.
+
+    This suits steps whose work per batch is bounded. It holds for the whole session while the block runs.
+    A session that has either setting of its own is left as it is.
+    """
+    wanted = {IDLE_TIMEOUT_SETTING: str(seconds), _KILL_WHEN_IDLE_SETTING: "true"}
+    if any(spark.conf.get(name, None) is not None for name in wanted):
+        wanted = {}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in wanted:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that the last tasks of one do not idle the cluster."""
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:

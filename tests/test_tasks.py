@@ -1,0 +1,24 @@
+"""A Python worker that hangs does not hold up its job for ever."""
+
+import time
+
+import pytest
+
+from skytables.plans.tasks import IDLE_TIMEOUT_SETTING, ending_silent_workers
+
+
+def test_a_silent_worker_fails_its_task(spark):
+    def hang(batches):
+        time.sleep(30)
+        yield from batches
+
+    with pytest.raises(Exception, match="idle timeout|exited unexpectedly"), ending_silent_workers(spark, 3):
+        spark.range(1, numPartitions=1).mapInArrow(hang, "id long").collect()
+    assert spark.conf.get(IDLE_TIMEOUT_SETTING, None) is None
+
+
+def test_a_timeout_of_the_session_is_left_alone(spark, setting):
+    setting(IDLE_TIMEOUT_SETTING, "900")
+    with ending_silent_workers(spark, 3):
+        assert spark.conf.get(IDLE_TIMEOUT_SETTING) == "900"
+    assert spark.conf.get(IDLE_TIMEOUT_SETTING) == "900"
