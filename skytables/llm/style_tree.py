@@ -8,8 +8,10 @@ what it says (content), both measured by entropy. Branches without an important
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytables.llm.arrays import bounds_of, to_lists
+from skytables.llm.arrays import bounds_of, find, slices_within, to_lists
 from skytables.llm.html_page import PARAGRAPHS, Page, parse_page
 from skytables.llm.inputs import spread_texts
 from skytables.llm.main_text import main_text
 from skytables.llm.words import as_bytes, text_function
 from skytables.plans.scratch import materialize
+from skytables.plans.sizing import broadcast_limit_bytes
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import named, quoted
 from skytables.plans.tasks import ship_with_tasks
@@ -35,16 +38,16 @@ ATTENUATION = 0.9
 _ABOVE_ROOT = 0
 _OBSERVED = ("node", "parent", "depth", "value", "chars")
 _PAGE_TYPE = f"struct<article long, observed array<struct<{', '.join(f'{name} long' for name in _OBSERVED)}>>>"
+_RATED_SCHEMA = "host string, node long, parent long, depth long, chars long, weighted double, importance double"
 
 
 def build_style_trees(
-    pages: DataFrame, *, min_page_share: float = 0.005, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame, *, nodes_per_group: int = 50_000, url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
-    """A stored table of each ``host`` with its ``nodes`` and the ``importance`` of their branches, from 0 to 1.
+    """A stored table with a row per ``host`` and ``node``, and the ``importance`` of its branch, from 0 to 1.
 
-    All pages with a host count, and those with the same article count once. A node is part of the
-    site's layout if it is on two pages and on ``min_page_share`` of all. So a tree is at most the size of
-    ``1 / min_page_share`` average pages, however many pages its host has.
+    All pages with a host count, and those with the same article count once. Every node that is on two or
+    more pages is rated. ``nodes_per_group`` bounds the memory of a task and does not change the ratings.
     """
     seen = (
         spread_texts(pages.select(_host(url_col), F.col(quoted(html_col)).alias("html")).where("host != ''"))
@@ -69,11 +72,7 @@ def build_style_trees(
     )
     repeated = values.groupBy(*place).agg(*sums).where("n_pages > 1")
     nodes = materialize(repeated.select(*place, "n_pages", "n_styles", "chars", *entropies))
-
-    sites = nodes.where("depth = 0").selectExpr("host", "n_pages AS site_pages")
-    layout = lookup_join(nodes, sites, ["host"]).where(F.col("n_pages") >= min_page_share * F.col("site_pages"))
-    schema = "host string, nodes array<long>, importance array<double>"
-    return materialize(layout.groupBy("host").applyInArrow(_rate_branches, schema))
+    return _rate_trees(nodes, nodes_per_group)
 
 
 def extract_main_text(
@@ -85,12 +84,11 @@ def extract_main_text(
     adverts, forms or comments. Null or empty HTML gives an empty text. A page without a tree, as with a
     null URL, is pruned by its markup alone. Every row is kept, and a column named ``text`` is replaced.
     """
-    low = F.filter("nodes", lambda _, place: F.col("importance")[place] < min_importance)
-    boilerplate = trees.select("host", low.alias("low"))
+    low = trees.where(F.col("importance") < min_importance).select("host", "node")
     others = [F.col(quoted(name)) for name in pages.columns if name not in (html_col, "text")]
     rows = pages.select(F.struct(*others).alias("row"), _host(url_col), F.col(quoted(html_col)).alias("html"))
-    joined = lookup_join(spread_texts(rows), boilerplate, ["host"], "left")
-    return joined.select("row.*", F.arrow_udf(_extract, "string")("html", "low").alias("text"))
+    extract = _extract_by_broadcast if 8 * low.count() <= broadcast_limit_bytes(low.sparkSession) else _extract_by_join
+    return extract(spread_texts(rows), low)
 
 
 def node_keys(page: Page) -> list[int]:
@@ -141,39 +139,90 @@ def _observe(page: Page) -> list[tuple[int, ...]]:
     return styles + [(*places[key], value, chars) for (key, value), chars in texts.items()]
 
 
-def _rate_branches(tree: pa.Table) -> pa.Table:
-    """Rate each branch of one host by the highest composite importance in it, working up from the leaves.
+def _rate_trees(nodes: DataFrame, nodes_per_group: int) -> DataFrame:
+    """Rate all nodes in bands of depths, deepest first. Each band hands its sums to the parents above it.
+
+    Narrow levels share a band, so deep nesting does not cost a job per level. A level that is too wide for one
+    group is a band of its own, and since its nodes do not depend on each other, they are dealt to several groups.
+    """
+    levels = nodes.groupBy("host", "depth").count().groupBy("depth").agg(F.max("count"))
+    depths, widths = np.array(sorted(levels.collect(), reverse=True) or [(0, 1)]).T
+    sums = named(chars_below="sum(chars)", weighted_below="sum(weighted)", best_below="max(importance)")
+    bands = []
+    for band in slices_within(widths, nodes_per_group):
+        top, bottom = int(depths[band].min()), int(depths[band].max())
+        rows = nodes.where(F.col("depth").between(top, bottom))
+        if bands:
+            children = bands[-1].where(F.col("depth") == bottom + 1)
+            below = children.groupBy("host", F.col("parent").alias("node")).agg(*sums)
+            rows = rows.join(below, ["host", "node"], "left")
+        rows = rows.withColumn("part", F.pmod("node", math.ceil(widths[band].sum() / nodes_per_group)))
+        bands.append(materialize(rows.groupBy("host", "part").applyInArrow(_rate_branches, _RATED_SCHEMA)))
+    return reduce(DataFrame.union, bands).select("host", "node", "importance")
+
+
+def _rate_branches(band: pa.Table) -> pa.Table:
+    """Rate some branches of one host by the highest composite importance in them, working upwards.
 
     A node's composite importance blends its presentation with the mean, by amount of text, of its own
     content and its children's composite importance. The more styles it has, the more presentation counts.
     """
-    chars_below, weighted_below, best = Counter(), Counter(), Counter()
-    nodes = tree.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist()
-    for node in nodes:
+    chars_below, weighted_below, best, rated = Counter(), Counter(), Counter(), defaultdict(list)
+    band = band.sort_by([("depth", "descending"), ("node", "ascending")])
+    for node in band.to_pylist():
         key, parent = node["node"], node["parent"]
-        chars = chars_below[key] + node["chars"]
-        inherited = (weighted_below[key] + node["chars"] * node["content"]) / max(chars, 1)
+        chars = (node.get("chars_below") or chars_below[key]) + node["chars"]
+        weighted = (node.get("weighted_below") or weighted_below[key]) + node["chars"] * node["content"]
         weight = ATTENUATION ** node["n_styles"]
-        composite = (1 - weight) * node["presentation"] + weight * inherited
-        best[key] = max(best[key], composite, node["content"])
-        best[parent] = max(best[parent], best[key])
+        composite = (1 - weight) * node["presentation"] + weight * weighted / max(chars, 1)
+        importance = float(max(node.get("best_below") or best[key], composite, node["content"]))
+        best[parent] = max(best[parent], importance)
         chars_below[parent] += chars
         weighted_below[parent] += chars * composite
-    keys = [node["node"] for node in nodes]
-    return pa.table({"host": tree["host"][:1], "nodes": [keys], "importance": [[float(best[key]) for key in keys]]})
+        for name, value in (("chars", chars), ("weighted", chars * composite), ("importance", importance)):
+            rated[name].append(value)
+    return pa.table({name: band[name] for name in ("host", "node", "parent", "depth")} | dict(rated))
+
+
+def _extract_by_broadcast(rows: DataFrame, low: DataFrame) -> DataFrame:
+    """Send every executor all low nodes, as one 8-byte key each, so that no page is shuffled."""
+    keys = low.select(F.xxhash64("host").bitwiseXOR(F.col("node"))).toArrow().column(0).to_numpy()
+    low_keys = rows.sparkSession.sparkContext.broadcast(np.sort(keys))
+
+    def extract(sources: pa.Array, hosts: pa.Array) -> pa.Array:
+        texts = []
+        for page, host in zip(_parsed(sources), hosts.to_pylist()):
+            is_low = find(low_keys.value, np.array(node_keys(page), np.int64) ^ host) >= 0
+            texts.append(main_text(page, _unimportant(page, is_low.tolist())))
+        return pa.array(texts, pa.string())
+
+    return rows.select("row.*", F.arrow_udf(extract, "string")("html", F.xxhash64("host")).alias("text"))
+
+
+def _extract_by_join(rows: DataFrame, low: DataFrame) -> DataFrame:
+    """Give each page the low nodes that it has itself, so that no row grows with its host's tree."""
+    rows = rows.withColumn("page", F.xxhash64("html"))
+    listed = materialize(rows.select("host", "page", text_function(_list_nodes, "array<long>")("html").alias("nodes")))
+    found = lookup_join(listed.select("host", "page", F.explode("nodes").alias("node")), low, ["host", "node"])
+    by_page = materialize(found.groupBy("host", "page").agg(F.collect_set("node").alias("low")))
+    joined = lookup_join(rows, by_page, ["host", "page"], "left")
+    return joined.select("row.*", F.arrow_udf(_extract, "string")("html", "low").alias("text"))
+
+
+def _list_nodes(sources: pa.Array) -> pa.Array:
+    return pa.array([sorted(set(node_keys(page))) for page in _parsed(sources)], pa.list_(pa.int64()))
 
 
 def _extract(sources: pa.Array, low_nodes: pa.Array) -> pa.Array:
     texts = []
     for page, listed in zip(_parsed(sources), low_nodes):
         low = set(listed.as_py() or ())
-        texts.append(main_text(page, _unimportant(page, low) if low else [False] * len(page.elements)))
+        texts.append(main_text(page, _unimportant(page, [key in low for key in node_keys(page)])))
     return pa.array(texts, pa.string())
 
 
-def _unimportant(page: Page, low: set[int]) -> list[bool]:
-    """The elements of low branches, except those in which this page has text at a node that the tree lacks."""
-    is_low = [key in low for key in node_keys(page)]
+def _unimportant(page: Page, is_low: list[bool]) -> list[bool]:
+    """The elements of low branches, except those in which this page has text at a node that no other page has."""
     has_more = [False] * len(is_low)
     for block in page.blocks:
         has_more[block.element] = not is_low[block.element]

@@ -87,9 +87,33 @@ def test_a_site_reveals_boilerplate_that_markup_does_not(spark, either_plan):
 def test_importance_is_one_less_the_entropy_of_a_text_over_the_pages(spark):
     sources = [f"<div>fixed</div><div>{'ab'[n % 2]}</div><div>{'wxyz'[n]}</div>" for n in range(4)]
     trees = build_style_trees(brute.table(spark, SCHEMA, [(0, "http://example.org", source) for source in sources]))
-    [(host, nodes, importance)] = rows_of(trees)
+    hosts, nodes, importance = zip(*rows_of(trees))
     rated = [importance[nodes.index(key)] for key in node_keys(parse_page(sources[0]))]
-    assert host == "example.org" and rated == pytest.approx([1, 0, 0.5, 1])
+    assert set(hosts) == {"example.org"} and rated == pytest.approx([1, 0, 0.5, 1])
+
+
+def test_a_rare_template_of_a_large_host_loses_its_boilerplate(spark, either_plan):
+    random = np.random.default_rng(2)
+    stories = [prose(random, 20) for _ in range(1000)]
+    extras = ["<div class=k1>The garden desk is closed</div>"] * 3 + [""] * 997
+    urls = ["http://other.example.org"] + ["http://example.org"] * 999
+    rows = [(n, urls[n], f"<div><p>{story}</p>{extras[n]}</div>") for n, story in enumerate(stories)]
+    pages = brute.table(spark, SCHEMA, rows)
+    found = extract_main_text(pages, build_style_trees(pages))
+    expected = [f"{stories[0]}\nThe garden desk is closed", *stories[1:]]
+    assert_same_rows(rows_of(found, "page_id", "text"), list(enumerate(expected)))
+
+
+def test_a_wide_and_deep_tree_is_rated_alike_in_small_groups(spark):
+    random = np.random.default_rng(3)
+    sources = [
+        "".join(f"<div><p>{prose(random, 5 * (n % 2)) or 'fixed'}</div>" for n in range(40)) + "<div>" * 50 + word
+        for word in ("one", "two", "two")
+    ]
+    pages = brute.table(spark, SCHEMA, [(0, "http://example.org", source) for source in sources])
+    whole = rows_of(build_style_trees(pages))
+    assert len(whole) == 131
+    assert_same_rows(rows_of(build_style_trees(pages, nodes_per_group=30)), whole)
 
 
 def test_odd_pages(spark):
