@@ -7,8 +7,9 @@ which differ on every page, nor anything on a site of one page. Those are recogn
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import dropwhile
 
-from skytables.llm.html_page import HEADINGS, PARAGRAPHS, PROSE, Block, Page
+from skytables.llm.html_page import PARAGRAPHS, PROSE, Block, Page
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -16,11 +17,7 @@ ship_with_tasks(__name__)
 # A container with more of its text in links than this is a menu.
 _MAX_LINK_SHARE = 0.7
 
-# The element around a headline is the article once it holds this share of the text, or this much of it.
-_ARTICLE_SHARE = 0.25
-_ARTICLE_CHARS = 300
-
-# Without a headline, the element that holds all paragraphs is the article if it has this share of the text.
+# An unmarked article begins with the element that holds all paragraphs and this share of the text.
 _PARAGRAPHS_SHARE = 0.5
 
 
@@ -37,10 +34,15 @@ def _article(page: Page, furniture: list[bool], unimportant: Sequence[bool]) ->
     holds_mark = _subtree_sums(page, marks)
     boilerplate = [low and not held for low, held in zip(unimportant, holds_mark)]
     in_mark = _with_descendants(page, [element.is_article for element in elements])
-    root = _article_root(page, _outside(page, _pruned(page, furniture, boilerplate, in_mark)))
+    blocks = _outside(page, _pruned(page, furniture, boilerplate, in_mark))
+    marked_root = _marked_root(page, blocks)
+    root = marked_root or _prose_root(page, blocks)
     in_root = _with_descendants(page, [number == root for number in range(len(elements))])
-    pruned = _pruned(page, furniture, boilerplate, in_root if root else in_mark)
-    return [block for block in _outside(page, pruned) if in_root[block.element]]
+    kept = _outside(page, _pruned(page, furniture, boilerplate, in_root if root else _in_article_parts(page, blocks)))
+    if marked_root:
+        return [block for block in kept if in_root[block.element]]
+    # Nothing shows where an unmarked article ends, so all that follows its start stays unless it is pruned.
+    return list(dropwhile(lambda block: not in_root[block.element], kept))
 
 
 def _pruned(page: Page, furniture: list[bool], boilerplate: list[bool], in_article: list[bool]) -> list[bool]:
@@ -70,29 +72,41 @@ def _furniture(page: Page) -> list[bool]:
     return _with_descendants(page, marked)
 
 
-def _article_root(page: Page, blocks: list[Block]) -> int:
-    """The innermost marked article with most of the marked text, or else the element around the prose."""
+def _marked_root(page: Page, blocks: list[Block]) -> int:
+    """The innermost marked article with most of the marked text, or 0 if no text is marked."""
     elements = page.elements
     chars = _subtree_sums(page, ((block.element, len(block.text)) for block in blocks))
     marks = [number for number, element in enumerate(elements) if element.is_article and chars[number]]
-    if marks:
-        largest = max(marks, key=chars.__getitem__)
-        inside = _with_descendants(page, [number == largest for number in range(len(elements))])
-        root = max(number for number in marks if inside[number] and 2 * chars[number] > chars[largest])
-        title_is_above = any(elements[block.element].tag == "h1" and largest < block.element < root for block in blocks)
-        return largest if title_is_above else root
-    body = _subtree_sums(page, ((b.element, len(b.text)) for b in blocks if elements[b.element].tag not in HEADINGS))
-    headlines = {block.element for block in blocks if elements[block.element].tag == "h1"}
-    root = headlines.pop() if len(headlines) == 1 else 0
-    while root and body[root] <= min(_ARTICLE_CHARS, _ARTICLE_SHARE * body[0]):
-        root = elements[root].parent
-    prose = _subtree_sums(page, ((block.element, elements[block.element].tag in PROSE) for block in blocks))
+    if not marks:
+        return 0
+    largest = max(marks, key=chars.__getitem__)
+    inside = _with_descendants(page, [number == largest for number in range(len(elements))])
+    root = max(number for number in marks if inside[number] and 2 * chars[number] > chars[largest])
+    title_is_above = any(elements[block.element].tag == "h1" and largest < block.element < root for block in blocks)
+    return largest if title_is_above else root
+
+
+def _prose_root(page: Page, blocks: list[Block]) -> int:
+    """The innermost container of all prose, headlines included, and of most of the text."""
+    chars = _subtree_sums(page, ((block.element, len(block.text)) for block in blocks))
+    prose = _prose_counts(page, blocks)
     around_prose = (
         number
-        for number, element in enumerate(elements)
+        for number, element in enumerate(page.elements)
         if element.tag not in PROSE and prose[number] == prose[0] > 0 and chars[number] > _PARAGRAPHS_SHARE * chars[0]
     )
-    return root or max(around_prose, default=0)
+    return max(around_prose, default=0)
+
+
+def _in_article_parts(page: Page, blocks: list[Block]) -> list[bool]:
+    """Where only the body holds the whole article, its parts are the containers with a mark or with prose."""
+    counted = zip(page.elements[1:], _prose_counts(page, blocks)[1:])
+    parts = [element.is_article or (count > 0 and element.tag not in PROSE) for element, count in counted]
+    return _with_descendants(page, [False, *parts])
+
+
+def _prose_counts(page: Page, blocks: list[Block]) -> list[int]:
+    return _subtree_sums(page, ((block.element, page.elements[block.element].tag in PROSE) for block in blocks))
 
 
 def _subtree_sums(page: Page, amounts: Iterable[tuple[int, int]]) -> list[int]:

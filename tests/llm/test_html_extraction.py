@@ -65,6 +65,23 @@ def test_markup_alone(source, expected):
     assert by_markup(source) == expected
 
 
+@pytest.mark.parametrize("n_words", [10, 20_000])
+@pytest.mark.parametrize("wrapper", ["", "<div class=page>"])
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_a_story_beside_the_wrapper_of_its_headline_is_whole(n_words, wrapper, tag):
+    random = np.random.default_rng(4)
+    lead, story = prose(random, 80), prose(random, n_words)
+    source = f"""<nav>menu</nav>{wrapper}<div class=intro><h1>Title</h1><p>{lead}</p></div>
+        <div class=story><{tag}>{story}</{tag}></div><div class=comments><p>a remark</div>"""
+    assert by_markup(source).split("\n") == ["Title", lead, story]
+
+
+def test_an_article_in_parts_keeps_its_standard_heading_but_not_the_footer_of_its_site():
+    page = parse_page("<div><h1>Title</h1><h2>Summary</h2><p>lead</div><div><p>story</div><address>Our office")
+    repeated = [element.tag in ("h2", "address") for element in page.elements]
+    assert main_text(page, repeated) == "Title\nSummary\nlead\nstory"
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_input_gives_trimmed_lines(pieces):
