@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytables.llm.arrays import from_lists, owners_of, row_sums, to_lists
-from skytables.llm.inputs import draw_examples, id_and_text
+from skytables.llm.inputs import draw_examples, id_and_text, spread_texts
 from skytables.llm.logistic import sigmoid
 from skytables.llm.words import NOT_ALPHANUMERIC, Words, split_words, text_chunks, text_function
 from skytables.plans.scratch import materialize
@@ -34,6 +34,9 @@ STEM_BYTES = (4, 5, 6, 7)
 _MIN_LIFT = 2.0
 _MIN_Z = 2.5
 
+# No word or stem is empty, so the empty form can carry the number of texts.
+_EVERY_TEXT = b""
+
 _STEPS = 500
 _STEP_SIZE = 0.3
 _RIDGE = 2.0
@@ -67,13 +70,13 @@ def fit_toxicity(
     *,
     max_examples: int = 10_000,
     max_bytes: int = 48 * 1024**2,
-    max_cues: int = 4_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit a model to ``docs``, of which those whose ids are in ``confirmed`` are known to be toxic.
 
-    ``prior`` is the share of toxic documents in ``docs``. The confirmed and the unlabelled sample each
+    ``prior`` is the share of toxic documents in ``docs``. Every form that stands out in the confirmed sample
+    against all of ``docs`` is a cue. The weights are fitted to that sample and an unlabelled one, which each
     hold at most ``max_examples`` whole texts and ``max_bytes``; only their cue counts are collected.
     Without a confirmed text, or with a prior of 0, the model calls nothing toxic.
     """
@@ -83,7 +86,8 @@ def fit_toxicity(
     positives = confirmed.select(F.col(quoted(id_col)).alias("id"), F.lit(1).alias("label"))
     drawn = draw_examples(texts, positives.union(texts.select("id", F.lit(0))), max_examples, max_bytes)
     examples = materialize(drawn.repartition(task_count(docs)).select("label", F.lower("text").alias("text")))
-    cues = _screen_cues(examples, max_cues)
+    unlabelled = spread_texts(texts).where("text != ''").select(F.lit(0).alias("label"), F.lower("text").alias("text"))
+    cues = _screen_cues(examples.where("label = 1").union(unlabelled))
     if not cues or not prior:
         return ToxicityModel([], np.zeros(0))
 
@@ -144,7 +148,10 @@ def _count_cues(texts: pa.Array, cues: list[bytes]) -> pa.Array:
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk of examples, the number of confirmed and of unlabelled texts that have each form."""
+    names = ["form", "confirmed", "unlabelled"]
     for batch in batches:
+        n_unlabelled, n_confirmed = np.bincount(batch["label"].to_numpy(), minlength=2).tolist()
+        yield pa.record_batch([[_EVERY_TEXT], [n_confirmed], [n_unlabelled]], names)
         for chunk in text_chunks(batch["text"]):
             words = split_words(batch["text"][chunk], NOT_ALPHANUMERIC)
             forms = pa.concat_arrays(_forms(words)).dictionary_encode()
@@ -152,21 +159,22 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, _, bounds = _tally(words, numbers)
             labels = batch["label"][chunk].to_numpy()[owners_of(bounds)]
             counts = [np.bincount(found[labels == label], minlength=len(forms.dictionary)) for label in (1, 0)]
-            yield pa.record_batch([forms.dictionary, *counts], ["form", "confirmed", "unlabelled"])
+            yield pa.record_batch([forms.dictionary, *counts], names)
 
 
-def _screen_cues(examples: DataFrame, max_cues: int) -> list[bytes]:
-    """The forms that stand out most in the confirmed texts, by a test of two proportions."""
-    n_confirmed, n_unlabelled = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+def _screen_cues(examples: DataFrame) -> list[bytes]:
+    """All forms that stand out in the confirmed texts, by a test of two proportions."""
+    partial_counts = examples.mapInArrow(_count_forms, "form binary, confirmed long, unlabelled long")
+    totals = partial_counts.groupBy("form").agg(F.sum("confirmed").alias("p"), F.sum("unlabelled").alias("u"))
+    counts = materialize(totals.where("p >= 2"))
+    n_confirmed, n_unlabelled = counts.where(F.col("form") == _EVERY_TEXT).select("p", "u").first() or (0, 0)
     if not n_confirmed or not n_unlabelled:
         return []
-    partial_counts = examples.mapInArrow(_count_forms, "form binary, confirmed long, unlabelled long")
-    counts = partial_counts.groupBy("form").agg(F.sum("confirmed").alias("p"), F.sum("unlabelled").alias("u"))
     share_p, share_u = F.col("p") / n_confirmed, F.col("u") / n_unlabelled
     pooled = (F.col("p") + F.col("u")) / (n_confirmed + n_unlabelled)
     z = F.try_divide(share_p - share_u, F.sqrt(pooled * (1 - pooled) * (1 / n_confirmed + 1 / n_unlabelled)))
-    marked = counts.where((F.col("p") >= 2) & (share_p >= _MIN_LIFT * share_u) & (z >= _MIN_Z))
-    return sorted(bytes(row.form) for row in marked.orderBy(z.desc(), "form").limit(max_cues).collect())
+    marked = counts.where((share_p >= _MIN_LIFT * share_u) & (z >= _MIN_Z))
+    return sorted(marked.select("form").toArrow()["form"].to_pylist())
 
 
 def _minimise_risk(features: pa.Table, prior: float, n_cues: int) -> np.ndarray:

@@ -67,6 +67,21 @@ def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark):
     assert scores(spark, model, [harmless_start, harmless_start + " grumfa" * 40]).round().tolist() == [0, 1]
 
 
+def test_cues_are_chosen_against_all_documents_however_small_the_sample(spark):
+    # Against a sample of three, no word could stand out by enough standard errors.
+    texts = [f"{'zig' * (n < 3)} all {n}" for n in range(200)]
+    confirmed = brute.table(spark, "doc_id long", [(0,), (1,), (2,)])
+    assert fit_toxicity(documents(spark, texts), confirmed, prior=0.02, max_examples=3).cues == [b"zig "]
+
+
+def test_every_word_that_stands_out_is_a_cue(spark):
+    # Made-up insults.
+    insults = [f"grumf{n}" for n in range(5000)]
+    texts = [f"{' '.join(insults) * (n < 5)} plain {n}" for n in range(100)]
+    model = fit_toxicity(documents(spark, texts), brute.table(spark, "doc_id long", [(n,) for n in range(5)]), 0.05)
+    assert {f"{word} ".encode() for word in insults} <= set(model.cues)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], ["some words"]])
 def test_nothing_is_toxic_without_evidence(spark, texts):
     model = fit_toxicity(documents(spark, texts), brute.table(spark, "doc_id long", [(0,)]), prior=0.1)
