@@ -44,6 +44,9 @@ _RIDGE = 2.0
 # The sigmoid loss fixes the boundary but not the scale. This puts a text without cues at about 0.02.
 _SHARPNESS = 4.0
 
+# The narrowest passage that is scored by itself is about as long as a typical whole text.
+_WINDOW_WORDS = 256
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -53,14 +56,20 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, with 0.5 as the boundary. Null and empty texts score as any text without a cue does."""
+        """From 0 to 1, with 0.5 as the boundary: the highest score of the whole text and of any passage in it.
+
+        Null and empty texts score as any text without a cue does.
+        """
         return text_function(self._score, "double")(F.lower(text))
 
     def _score(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, NOT_ALPHANUMERIC)
         word_weights = np.append(self.weights, 0.0)[_cue_numbers(words, self.cues)].sum(axis=0)
-        evidence = row_sums(word_weights[words.ids], words.bounds)
-        return pa.array(sigmoid(_SHARPNESS * (evidence * _length_scale(words.counts) - 1)))
+        weights, bounds = word_weights[words.ids], words.bounds
+        evidence = row_sums(weights, bounds) * _length_scale(words.counts)
+        for text in np.flatnonzero(words.counts > _WINDOW_WORDS):
+            evidence[text] = max(evidence[text], _strongest_passage(weights[bounds[text] : bounds[text + 1]]))
+        return pa.array(sigmoid(_SHARPNESS * (evidence - 1)))
 
 
 def fit_toxicity(
@@ -127,11 +136,20 @@ def _cue_numbers(words: Words, cues: list[bytes]) -> np.ndarray:
     return np.array([pc.index_in(form, known).fill_null(-1).to_numpy() for form in _forms(words)])
 
 
-def _length_scale(n_words: np.ndarray) -> np.ndarray:
-    """Chance hits of weak cues grow with a text, but a toxic passage must not drown in a long one."""
+def _length_scale(n_words: np.ndarray | int) -> np.ndarray:
+    """Chance hits of weak cues grow with a text or passage, so a longer one needs more evidence."""
     return np.sqrt(50 / (n_words + 50))
 
 
+def _strongest_passage(weights: np.ndarray) -> float:
+    """The most evidence in any run of ``_WINDOW_WORDS`` words of one text, or of twice as many, and so on."""
+    totals, width, strongest = np.append(0, np.cumsum(weights)), _WINDOW_WORDS, 0.0
+    while width < len(weights):
+        strongest = max(strongest, (totals[width:] - totals[:-width]).max() * _length_scale(width))
+        width *= 2
+    return strongest
+
+
 def _tally(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct form numbers, how often it has them, and the bounds of the texts in both."""
     found = numbers[:, words.ids]

@@ -6,7 +6,7 @@ import pytest
 from skytables.llm.inputs import draw_examples
 from skytables.llm.logistic import fit_calibration, sigmoid
 from skytables.llm.quality_classifier import fit_quality
-from skytables.llm.toxicity import fit_toxicity, non_negative_risk
+from skytables.llm.toxicity import ToxicityModel, fit_toxicity, non_negative_risk
 from tests import brute_force as brute
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -67,6 +67,16 @@ def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark):
     assert scores(spark, model, [harmless_start, harmless_start + " grumfa" * 40]).round().tolist() == [0, 1]
 
 
+def test_a_toxic_passage_counts_the_same_anywhere_in_a_text_of_any_length(spark):
+    # A made-up insult, in a short dense passage and in a long thin one.
+    model, random = ToxicityModel([b"grumf"], np.ones(1)), np.random.default_rng(4)
+    dense, thin = " grumfa" * 3 + " ", f" grumfa {prose(random, 150)}" * 30
+    short, long = prose(random, 255), prose(random, 200_000)
+    texts = [long, long + thin, short + dense, dense + long, short + dense + long, long + dense]
+    found = scores(spark, model, texts)
+    assert found.round().tolist() == [0, 1, 1, 1, 1, 1] and found[3:] == pytest.approx(found[2])
+
+
 def test_cues_are_chosen_against_all_documents_however_small_the_sample(spark):
     # Against a sample of three, no word could stand out by enough standard errors.
     texts = [f"{'zig' * (n < 3)} all {n}" for n in range(200)]
