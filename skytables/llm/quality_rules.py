@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from skytables.llm.arrays import from_lists, row_sums, to_lists
 from skytables.llm.inputs import draw_ids, id_and_text
-from skytables.llm.text_statistics import STATISTICS, count_words_matching, text_statistics
-from skytables.llm.words import split_words, text_function
+from skytables.llm.text_statistics import STATISTICS, count_words_matching, lines_with_words, text_statistics
+from skytables.llm.words import as_bytes, split_words, text_function
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -62,7 +62,8 @@ def _has_odd_word_length(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _is_mostly_repeated_lines(rows: pa.RecordBatch) -> np.ndarray:
-    return 2 * rows["n_dup_lines"].to_numpy() > pc.count_substring(rows["text"], "\n").to_numpy() + 1
+    n_lines = [len(lines_with_words(text)) for text in as_bytes(rows["text"]).to_pylist()]
+    return 2 * rows["n_dup_lines"].to_numpy() > n_lines
 
 
 def _is_garbled(rows: pa.RecordBatch) -> np.ndarray:

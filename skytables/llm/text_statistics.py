@@ -50,8 +50,13 @@ def count_words_matching(words: Words, pattern: str) -> np.ndarray:
     return row_sums(matches.to_numpy(zero_copy_only=False)[words.ids], words.bounds)
 
 
+def lines_with_words(text: bytes) -> list[bytes]:
+    """The lines of a text that are not blank."""
+    return [line for line in text.split(b"\n") if line.strip(WHITE_SPACE)]
+
+
 def _repeated_lines(text: bytes) -> int:
-    lines = [line for line in text.split(b"\n") if line.strip(WHITE_SPACE)]
+    lines = lines_with_words(text)
     return len(lines) - len(set(lines))
 
 

@@ -60,6 +60,14 @@ def test_each_rule_rejects_its_kind_of_text_in_any_order(spark):
         assert [(one["rejected_by"], one["kept"]) for one in found] == [(name, name is None) for name in cases]
 
 
+def test_blank_lines_do_not_hide_repeated_lines(spark):
+    clean, gaps = prose(np.random.default_rng(1), 80), ["\n", "\n\n", "\r\n \t\r\n"]
+    # Deliberately spoiled for the test: repeats are half of the lines, and then more than half.
+    docs = documents(spark, [gap.join([clean, *["again"] * n, ""]) for gap in gaps for n in (3, 4)])
+    found = verdicts(docs, [Step(rule, 0, 0) for rule in DEFAULT_RULES])
+    assert [one["rejected_by"] for one in found] == [None, "repeated_lines"] * len(gaps)
+
+
 def test_rules_are_ordered_by_what_they_reject_of_the_survivors_per_cost():
     rules = [Rule(name, None) for name in ("dear", "cheap", "redundant", "idle")]
     rejected = np.array([[1, 1, 1, 0], [1, 1, 1, 0], [1, 0, 0, 0], [0, 0, 0, 0]], bool)
