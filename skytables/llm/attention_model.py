@@ -115,6 +115,7 @@ def fit_attention_model(
     vocabulary: list[bytes],
     network: Network = Network(),
     *,
+    n_passes: int = 1,
     n_merges: int = 4,
     tokens_per_shard: int = 1_200_000,
     step_size: float = 0.02,
@@ -122,20 +123,21 @@ def fit_attention_model(
 ) -> AttentionModel:
     """Train on all of ``encoded``, a stored table with ``id`` and, from :func:`encode_subwords`, ``subwords``.
 
-    The weights are averaged ``n_merges`` times, each time after a further share of the texts. A share is at
-    least ``tokens_per_shard``, so a small corpus is seen several times. The model depends on the rows and
-    ``seed`` only, not on their partitioning. Without rows, all subwords are equally likely.
+    Every text is seen ``n_passes`` times, whatever the size of the corpus. The weights are averaged ``n_merges``
+    times, each time after a further share of the texts. The model depends on the rows and ``seed`` only, not
+    on their partitioning. Without rows, all subwords are equally likely.
     """
+    if not 1 <= n_passes <= n_merges:
+        raise ValueError(f"n_passes must be between 1 and n_merges, got {n_passes}")
     texts = encoded.select(F.xxhash64("id", F.lit(seed)).alias("key"), "subwords.packed")
     counts = _count(texts, len(vocabulary), lambda ids: ids, size=len(vocabulary) + 1)
     model, n_tokens = _untrained_model(counts, network, seed), int(counts.sum())
     if not n_tokens:
         return model
     model = _with_counted_shares(model, _count(texts, model.end_id, model.transitions, model.log_slot_share.size))
-    n_slices = min(n_merges, math.ceil(n_merges * tokens_per_shard / n_tokens))
-    n_shards = max(1, n_tokens * n_slices // n_merges // tokens_per_shard)
+    n_shards = max(1, n_tokens * n_passes // n_merges // tokens_per_shard)
     for number in range(n_merges):
-        taken = texts.where(F.pmod(F.pmod("key", n_merges) - number, n_merges) < n_slices)
+        taken = texts.where(F.pmod(F.pmod("key", n_merges) - number, n_merges) < n_passes)
         shards = taken.withColumn("shard", F.pmod(F.xxhash64("key"), n_shards).cast("int"))
         # A shard is little data but much work, so each gets a task that adaptive execution will not merge.
         shards = shards.repartitionById(n_shards, "shard")

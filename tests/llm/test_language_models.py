@@ -92,6 +92,23 @@ def test_training_learns_from_context_whatever_the_partitioning(spark):
     assert sum(map(probability, range(model.end_id + 1))) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize(
+    ("settings", "n_passes"), [({}, 1), ({"tokens_per_shard": 10}, 1), ({"tokens_per_shard": 10, "n_passes": 3}, 3)]
+)
+def test_every_text_is_seen_as_often_whether_the_corpus_fills_one_shard_or_many(spark, monkeypatch, settings, n_passes):
+    seen = Counter()
+
+    def record(shards, model, *_):
+        seen.update(rows_of(shards, "key"))
+        return np.zeros_like(model.weights)
+
+    monkeypatch.setattr("skytables.llm.attention_model._mean_update", record)
+    texts = id_and_text(documents(spark, ["a text"] * 20), "doc_id", "text")
+    encoded = materialize(texts.select("id", encode_subwords("text", BYTES).alias("subwords")))
+    fit_attention_model(encoded, BYTES, TINY, **settings)
+    assert list(seen.values()) == [n_passes] * 20
+
+
 @pytest.mark.parametrize("max_sent_words", [0, 25, 10**6])
 def test_unigram_scores_are_exact_however_few_words_are_sent(spark, max_sent_words):
     random = np.random.default_rng(3)
