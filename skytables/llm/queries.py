@@ -19,6 +19,8 @@ from skytables.llm.mixing import word_count
 from skytables.llm.positional_index import build_index
 from skytables.llm.quality_rules import apply_cascade, plan_cascade
 from skytables.llm.style_tree import build_style_trees, extract_main_text
+from skytables.llm.vector_codes import compress_vectors
+from skytables.llm.vectors import quantised
 from skytables.plans.scratch import materialize
 
 _LOWER_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -167,3 +169,48 @@ totals AS (SELECT row_no, count(DISTINCT place) AS n_hit, list_sort(list(DISTINC
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
 FROM texts LEFT JOIN totals USING (row_no) WHERE NOT is_item"""
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with the squared error of the row and of all rows with its label."""
+    embeddings = corpus.load(spark, data_dir, "embeddings").withColumn("embedding", quantised("embedding", 1024))
+    codes, codebooks = compress_vectors(embeddings, n_parts=4, n_entries=256, n_rounds=4)
+    return codes.selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "group_error AS label_error",
+        f"'{codebooks.sha256}' AS codebooks_sha256",
+    )
+
+
+def _assigned_sql(codebooks: str) -> str:
+    return f"""(
+    SELECT row_no, vec_id, label, part, x, unnest(min(struct_pack(
+        distance := (list_dot_product(x, x) - 2 * list_dot_product(x, y) + list_dot_product(y, y))::BIGINT, entry)))
+    FROM parts JOIN {codebooks} USING (part) GROUP BY row_no, vec_id, label, part, x)"""
+
+
+def _next_codebooks_sql(number: int) -> str:
+    return f"""codebooks_{number + 1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(mean, y) AS y FROM codebooks_{number} LEFT JOIN (
+        SELECT part, entry, list(mean ORDER BY place) AS mean
+        FROM (SELECT part, entry, place, floor(sum(value) / count(*)) AS mean
+              FROM (SELECT *, unnest(x) AS value, generate_subscripts(x, 1) AS place
+                    FROM {_assigned_sql(f"codebooks_{number}")}) GROUP BY ALL)
+        GROUP BY ALL) USING (part, entry))"""
+
+
+EMBEDDING_CODES_SQL = f"""
+WITH kept AS (SELECT vec_id, label, [floor(1024 * c::DOUBLE) FOR c IN embedding] AS whole,
+                     row_number() OVER (ORDER BY vec_id, whole) - 1 AS row_no
+              FROM embeddings WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)),
+parts AS MATERIALIZED (SELECT *, whole[part * len(whole) // 4 + 1:(part + 1) * len(whole) // 4] AS x
+                       FROM kept, range(4) parts(part)),
+codebooks_0 AS (SELECT part, row_no AS entry, x AS y FROM parts WHERE row_no < 256),
+{", ".join(map(_next_codebooks_sql, range(4)))}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+       sum(error) OVER (PARTITION BY label)::BIGINT AS label_error,
+       (SELECT sha256(string_agg(array_to_string(y::BIGINT[], ','), ',' ORDER BY part, entry)) FROM codebooks_4)
+           AS codebooks_sha256
+FROM {_assigned_sql("codebooks_4")} GROUP BY row_no, vec_id, label"""
