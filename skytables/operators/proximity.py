@@ -20,7 +20,7 @@ from skytables.functions import sphere, zones
 from skytables.operators.index import usable_rows
 from skytables.plans.scratch import materialize_if_large
 from skytables.plans.sizing import broadcast_limit_bytes
-from skytables.plans.skew import balanced_join, lookup_join
+from skytables.plans.skew import balanced_join, colocated_join, dealt_by_cost, lookup_join
 from skytables.plans.stages import add_columns, derive, each_of, named, quoted
 from skytables.plans.tasks import side_by_side
 
@@ -37,6 +37,9 @@ _AREA_LEVEL = 8
 # What a circle costs in a broadcast: a row of a few numbers in each of several boxes.
 _BROADCAST_BYTES_PER_CIRCLE = 320
 
+# Stored boxes are at least this many margins high, so that copies add about a quarter to a catalog at most.
+_MARGINS_PER_BOX = 16
+
 _POSITION_NAMES = {"ra_deg": "ra", "dec_deg": "dec"}
 
 
@@ -134,6 +137,23 @@ def join_boxes(
     return pairs.selectExpr("* EXCEPT (_half_width)", f"{sphere.great_circle()} AS sep_deg")
 
 
+def margin_copies(catalog: DataFrame, margin_deg: float) -> DataFrame:
+    """Each usable row in its own ``box``, and with ``is_margin`` in every other box within the margin."""
+    if not margin_deg > 0:
+        raise ValueError(f"the margin must be above 0, got {margin_deg}")
+    level = zones.level_for(_MARGINS_PER_BOX * margin_deg)
+    copies = with_box(with_box(catalog, level).withColumnRenamed("box", "_own_box"), level, margin_deg)
+    return add_columns(copies, is_margin="box != _own_box").drop("_own_box")
+
+
+def pairs_in_margins(a: DataFrame, b: DataFrame, radius_deg: float) -> DataFrame:
+    """:func:`pairs_within` for :func:`margin_copies` of one margin, at least the radius, that are bucketed by box."""
+    a, b = as_sides(a.drop("is_margin"), b.where("NOT is_margin").drop("is_margin"), ["box"])
+    radius = sphere.double(radius_deg)
+    a = add_columns(a, _half_width=zones.ra_half_width("a_dec", zones.padded(radius)))
+    return _closer_than(colocated_join(a, b, ["box"]), radius).drop("box")
+
+
 def pairs_in_circles(circles: DataFrame, points: DataFrame, level_stride: int = _LEVEL_STRIDE) -> DataFrame:
     """Like :func:`pairs_within`, but each circle (side a) has its own ``radius_deg``."""
     return _closer_than(circle_candidates(circles, points, level_stride), "_radius").drop("_radius", "box")
@@ -164,7 +184,7 @@ def circle_candidates(circles: DataFrame, points: DataFrame, level_stride: int =
     if sparse or not populous:
         few = circles.where(F.col("_level").isin(sparse))
         boxed_points, boxed_circles = boxed(add_columns(points, _level=each_of(sparse or [0])), few)
-        candidates.append(boxed_points.join(F.broadcast(boxed_circles), "box"))
+        candidates.append(dealt_by_cost(boxed_points, boxed_circles, ["box"]).join(F.broadcast(boxed_circles), "box"))
     return reduce(DataFrame.unionByName, candidates)
 
 

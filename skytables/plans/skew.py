@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from skytables.plans.scratch import materialize, materialize_with_total
-from skytables.plans.sizing import fits_broadcast, shuffle_partitions
+from skytables.plans.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 from skytables.plans.stages import add_columns, named, quoted
 
 ROWS_PER_PART_SETTING = "spark.skytables.join.rowsPerPart"
@@ -21,6 +24,13 @@ _PAIRS_PER_ROW = 200
 # A longer list of hot keys is stored and joined instead of being broadcast.
 MAX_BROADCAST_HOT_KEYS = 50_000
 
+# A row with no more partners than this in a broadcast table is joined in whichever task reads it.
+_MAX_PARTNERS_IN_PLACE = 100
+_SAMPLED_PARTNERS = 20
+
+# Beyond this many tasks, scheduling them would cost more than their smaller size saves.
+_MAX_DEALT_TASKS = 200_000
+
 _SAMPLED_ROWS_PER_PART = 50
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _PARTS = ["_left_part", "_right_part"]
@@ -37,9 +47,9 @@ def balanced_join(
 ) -> DataFrame:
     """Join on ``keys`` and an optional further ``condition``, spreading hot keys over many tasks.
 
-    If Spark can broadcast one side, the other stays spread as it was read. Otherwise a sample finds the
-    keys with too many rows or too many pairs. Such a key's left rows are dealt into L parts and its right
-    rows into R parts, and each of the L * R combinations is joined on its own. Adaptive execution alone
+    A side that fits the broadcast limit is broadcast, and the other is :func:`dealt_by_cost`. Otherwise a sample
+    finds the keys with too many rows or too many pairs. Such a key's left rows are dealt into L parts and its
+    right rows into R parts, and each of the L * R combinations is joined on its own. Adaptive execution alone
     would not do: it splits by input bytes, and misses a key whose cost lies in its pairs.
 
     Sampling reads a side once more, so a side that is costly to compute should be materialized first.
@@ -48,12 +58,14 @@ def balanced_join(
     """
     _check_type(how)
     keys, is_inner = list(keys), how == "inner"
-    if is_inner and fits_broadcast(left):
-        return _join(left.distinct() if distinct_left else left, right, keys, how, condition)
+    if is_inner and fits_broadcast(left) and estimated_bytes(left) < estimated_bytes(right):
+        table = left.distinct() if distinct_left else left
+        return _join(F.broadcast(table), dealt_by_cost(right, left, keys), keys, how, condition)
     if fits_broadcast(right):
         if distinct_left:
-            left = (left.join(right.select(*keys), keys, "left_semi") if is_inner else left).distinct()
-        return _join(left, right, keys, how, condition)
+            is_thinned = is_inner and not fits_broadcast(left)
+            left = (left.join(right.select(*keys), keys, "left_semi") if is_thinned else left).distinct()
+        return _join(dealt_by_cost(left, right, keys), F.broadcast(right), keys, how, condition)
     if fits_broadcast(left):
         # Spark cannot broadcast the side that an outer join keeps, and would shuffle all of the other.
         right = right.join(left.select(*keys), keys, "left_semi")
@@ -75,6 +87,47 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table, [*keys, *_PARTS], how).drop(*_PARTS)
 
 
+def dealt_by_cost(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, spread so that joining them with a broadcast ``table`` gives no task too many pairs.
+
+    A sample of the table, which is small, tells how many partners each key has. The rows with many are dealt to
+    as many tasks as their pairs need. All others stay where they are read, and if no key has many partners,
+    ``rows`` is not even looked at.
+    """
+    fraction, spark = _SAMPLED_PARTNERS / _MAX_PARTNERS_IN_PLACE, rows.sparkSession
+    key_hash = F.xxhash64(*(F.col(quoted(key)).try_cast(table.schema[key].dataType) for key in keys)).alias("_key")
+    hashes, counts = np.unique(table.select(key_hash).sample(fraction, seed=0).toArrow()["_key"], return_counts=True)
+    is_costly = counts > _SAMPLED_PARTNERS
+    if not is_costly.any():
+        return rows
+    costs = pa.table({"_key": hashes[is_costly], "_n_partners": counts[is_costly] / fraction})
+    keyed, costs = rows.select("*", key_hash), F.broadcast(spark.createDataFrame(costs))
+    costly, n_pairs = materialize_with_total(keyed.join(costs, "_key"), "sum(_n_partners)")
+    # Aiming at half the limit leaves room for the error of the sample.
+    n_tasks = min(math.ceil(2 * n_pairs / _part_limits(spark)[1]), _MAX_DEALT_TASKS)
+    if n_tasks <= 1:
+        return rows
+    dealt = costly.drop("_key", "_n_partners").repartition(n_tasks)
+    return keyed.join(costs, "_key", "left_anti").drop("_key").unionByName(dealt)
+
+
+def colocated_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two tables that are bucketed alike by ``keys``. Only the rows of hot keys are shuffled."""
+    keys = list(keys)
+    hot = _hot_keys(left, right, keys)
+    if hot is None:
+        return left.hint("merge").join(right, keys)
+    cold_left, cold_right = (side.join(hot, keys, "left_anti") for side in (left, right))
+    in_parts = _join_parts(left.join(hot, keys), right.join(hot, keys), keys, "inner", None)
+    return cold_left.hint("merge").join(cold_right, keys).unionByName(in_parts)
+
+
+def _part_limits(spark: SparkSession) -> tuple[int, int]:
+    """The most rows and the most pairs that one part of a key should have."""
+    max_rows = int(spark.conf.get(ROWS_PER_PART_SETTING, str(DEFAULT_ROWS_PER_PART)))
+    return max_rows, max_rows * min(max_rows, _PAIRS_PER_ROW)
+
+
 def _check_type(how: str) -> None:
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
@@ -115,8 +168,7 @@ def _outer_join_parts(left: DataFrame, right: DataFrame, keys: list[str], how: s
 def _hot_keys(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
     """Every key that needs splitting, with the number of parts for each side; None if there is none."""
     spark = left.sparkSession
-    max_rows = int(spark.conf.get(ROWS_PER_PART_SETTING, str(DEFAULT_ROWS_PER_PART)))
-    max_pairs = max_rows * min(max_rows, _PAIRS_PER_ROW)
+    max_rows, max_pairs = _part_limits(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_PART / max_rows)
 
     def sample(side: DataFrame, is_left: bool) -> DataFrame:

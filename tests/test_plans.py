@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skytables.plans import scratch, skew
 from skytables.plans.components import connected_components
@@ -54,6 +55,16 @@ def test_a_key_with_many_pairs_is_spread_at_the_default_part_size(spark, setting
     assert sum(per_task) == n_left * n_right and max(per_task) < 0.6 * sum(per_task)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_rows_that_are_dealt_out_for_a_broadcast_join_give_the_same_result(spark, setting, how):
+    setting(skew.ROWS_PER_PART_SETTING, "100")
+    left = brute.table(spark, "key int, x long", LEFT)
+    right = brute.table(spark, "key long, y long", RIGHT + [(1, 3), (None, 0)] * 300)
+    assert skew.dealt_by_cost(left, right, ["key"]) is not left
+    expected = left.join(right.toDF("other", "y"), F.expr("key = other AND x < y"), how).drop("other")
+    assert_same_rows(rows_of(balanced_join(left, right, ["key"], how, "x < y")), rows_of(expected))
+
+
 def test_hot_keys_too_many_to_broadcast_are_split_all_the_same(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_HOT_KEYS", 3)
     left, right = spark.range(2000).selectExpr("id % 10 AS key", "id AS x"), spark.range(10).toDF("key")
