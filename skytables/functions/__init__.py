@@ -1,5 +1,6 @@
 """Formulas as Spark SQL expressions.
 
 Each function takes column names or SQL text and returns SQL text, so a formula can be used in
-``selectExpr``, ``where``, ``F.expr`` or ``spark.sql`` and always runs as generated JVM code.
+``selectExpr``, ``where``, ``F.expr`` or ``spark.sql`` and always runs as generated JVM code. Only
+:mod:`~skytables.functions.vectors` works on NumPy arrays instead.
 """

@@ -1,8 +1,8 @@
 """Finding each row's nearest partner without listing all the pairs of a crowd.
 
-Where a box of the distance join holds few sources, its pairs are simply listed. In a crowded box, a row's
-neighbours along the HEALPix curve prove how near its nearest partner must be, and only that small circle
-is searched. The work then grows with the rows of a crowd that both catalogs share, not with its pairs.
+Where a box of the distance join holds few sources, its pairs are simply listed. The rows of crowded boxes go
+through the branch and bound of :mod:`skytables.operators.nearest_search`. The work then grows with the rows
+of two crowds and not with their pairs, whether they cover each other or lie apart.
 """
 
 from __future__ import annotations
@@ -11,23 +11,17 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from skytables.functions import sphere, zones
-from skytables.functions.healpix import MAX_ORDER, cell_stages
 from skytables.operators.crowds import crowded_keys
-from skytables.operators.proximity import boxed_sides, join_boxes, pairs_in_circles
+from skytables.operators.nearest_search import search_positions
+from skytables.operators.proximity import boxed_sides, join_boxes, join_to_sites
 from skytables.operators.range_counts import partial_counts
 from skytables.plans.scratch import materialize, materialize_if_large
-from skytables.plans.skew import lookup_join
-from skytables.plans.stages import add_columns, derive, named, quoted
+from skytables.plans.skew import balanced_join, lookup_join
+from skytables.plans.stages import add_columns, named, quoted
+from skytables.plans.tasks import side_by_side
 
 SEEKERS = ("source", "detection", "both")
 
-# The curve is cut into stretches of this many rows, each of which is one window.
-ROWS_PER_STRETCH = 2**16
-
-# Where one curve makes a jump and so gives a poor bound, a curve that is turned against it seldom does.
-_CURVE_TURNS_DEG = (0.0, 31.7)
-
 _Sides = tuple[DataFrame, DataFrame]
 
 
@@ -46,11 +40,13 @@ def nearest_pairs(
     if crowd is None:
         return listed
 
-    found, (crowd_a, crowd_b) = [listed], crowd
-    if seeker != "detection":
-        found.append(_search(crowd_a, crowd_b, "detection_id", radius_deg))
-    if seeker != "source":
-        found.append(_search(crowd_b, crowd_a, "source_id", radius_deg))
+    crowd_a, crowd_b = crowd
+    searches = {
+        "source": partial(_search, crowd_a, crowd_b, "detection_id", radius_deg),
+        "detection": partial(_search, crowd_b, crowd_a, "source_id", radius_deg),
+    }
+    wanted = searches.values() if seeker == "both" else [searches[seeker]]
+    found = [listed, *side_by_side(listed.sparkSession, *wanted)]
     if keep_unmatched:
         found.append(crowd_b.select("row.*"))
     return _stacked(*found)
@@ -68,6 +64,22 @@ def counted_nearest_pairs(source_sites: DataFrame, detections: DataFrame, radius
     return _stacked(listed, _search(*crowd, "detection_id", radius_deg), partial_counts(*crowd, radius_deg))
 
 
+def pruned_pairs(sources: DataFrame, detections: DataFrame, radius_deg: float) -> DataFrame:
+    """Every pair of a source and a different detection within the radius, once.
+
+    In crowds the work follows those pairs. That pays where few of the pairs that share a box are close enough.
+    """
+    sparse, crowd = _set_crowds_aside(sources, detections, radius_deg)
+    listed = join_boxes(*sparse, radius_deg, distinct_b=True)
+    if crowd is None:
+        return listed
+    pairs = search_positions(*map(_different_positions, crowd), radius_deg, nearest_only=False)
+    for side, rows in zip("ab", crowd):
+        position = [f"{side}_ra", f"{side}_dec"]
+        pairs = materialize(balanced_join(pairs, rows.toDF(*position, f"{side}_row"), position))
+    return _stacked(listed, pairs.select("a_row.*", "b_row.*", "sep_deg"))
+
+
 def _set_crowds_aside(sources: DataFrame, detections: DataFrame, radius_deg: float) -> tuple[_Sides, _Sides | None]:
     """Both sides in their uncrowded boxes, and their different rows in the crowded ones, if there are any."""
     a, b = boxed_sides(sources, detections, radius_deg)
@@ -90,26 +102,13 @@ def _unboxed(rows: DataFrame, side: str) -> DataFrame:
     return materialize(rows.distinct().select(*named(ra_deg=f"{side}_ra", dec_deg=f"{side}_dec", row=packed)))
 
 
+def _different_positions(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("ra_deg", "dec_deg").distinct())
+
+
 def _search(seekers: DataFrame, partners: DataFrame, partner_id: str, radius_deg: float) -> DataFrame:
-    """Pair each seeker with the partners that are no farther than those next to it on the curve."""
+    """Pair each seeker with its nearest partners. Each position is searched once, and offers its smallest id."""
     partners = materialize(partners.groupBy("ra_deg", "dec_deg").agg(*named(row=f"min_by(row, row.{partner_id})")))
-    circles = add_columns(seekers, radius_deg=sphere.double(radius_deg))
-    for turn_deg in _CURVE_TURNS_DEG:
-        circles = materialize(_tightened(circles, partners, turn_deg))
-    return pairs_in_circles(circles, partners, level_stride=2).select("a_row.*", "b_row.*", "sep_deg")
-
-
-def _tightened(circles: DataFrame, partners: DataFrame, turn_deg: float) -> DataFrame:
-    """Shrink each circle to just beyond the partner before or after its centre on a curve over the turned sky."""
-    landmarks = partners.selectExpr("ra_deg", "dec_deg", "struct(ra_deg, dec_deg) AS landmark")
-    curve = cell_stages(sphere.phi(f"((ra_deg + {turn_deg}D) % 360D)"), sphere.theta("dec_deg"), MAX_ORDER)
-    mixed = derive(circles.unionByName(landmarks, allowMissingColumns=True), curve, finest="_cell", tie="xxhash64(row)")
-    along_curve = add_columns(mixed.orderBy("finest", "tie"), row_no="monotonically_increasing_id()")
-    stretch = f"PARTITION BY row_no DIV {ROWS_PER_STRETCH} ORDER BY row_no"
-    beside = {
-        name: f"last(landmark) IGNORE NULLS OVER ({stretch} {direction} ROWS UNBOUNDED PRECEDING)"
-        for name, direction in (("behind", "ASC"), ("ahead", "DESC"))
-    }
-    bounds = (zones.padded(sphere.great_circle("ra_deg", "dec_deg", f"{at}.ra_deg", f"{at}.dec_deg")) for at in beside)
-    seekers = add_columns(along_curve, **beside).where("landmark IS NULL")
-    return seekers.selectExpr("ra_deg", "dec_deg", "row", f"least(radius_deg, {', '.join(bounds)}) AS radius_deg")
+    nearest = search_positions(_different_positions(seekers), partners, radius_deg)
+    chosen = materialize(lookup_join(nearest, partners.toDF("b_ra", "b_dec", "partner"), ["b_ra", "b_dec"]))
+    return join_to_sites(seekers, chosen).select("row.*", "partner.*", "sep_deg")

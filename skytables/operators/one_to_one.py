@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame
 
 from skytables.functions import zones
 from skytables.functions.sphere import MATCH_RADIUS_DEG
-from skytables.operators.counterparts import detection_pairs, match_across_cells, mutually_closest
-from skytables.operators.crowds import crowded_keys
-from skytables.operators.proximity import boxed_sides, join_to_sites, places, sites
+from skytables.operators.counterparts import detection_pairs, mutually_closest
+from skytables.operators.crowds import crowd_size, crowded_keys
+from skytables.operators.nearest import pruned_pairs
+from skytables.operators.proximity import boxed_sides, join_boxes, join_to_sites, places, sites
 from skytables.plans.components import connected_components, with_component
 from skytables.plans.numbering import with_place_in_group
 from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
@@ -30,6 +32,10 @@ PAIRS_PER_WALK = 1_000_000
 _RADIUS_GROWTH = 8
 _SMALLEST_RADIUS_DEG = 180 / 2**zones.MAX_LEVEL
 
+# Where two crowds face each other, a step takes about this many pairs for each of their rows.
+_PAIRS_PER_CROWD_ROW = 16
+_SAMPLED_PAIRS_PER_STEP = 400
+
 _POSITION = ["ra_deg", "dec_deg"]
 _TURN = ["sep_deg", "source_id", "detection_id"]
 
@@ -41,6 +47,7 @@ def one_to_one_matches(
 
     Since closer pairs come first, the rows that they use need not be paired any further. So piles of more
     than ``pile_size`` sources on one position are settled directly, and crowds at a small radius first.
+    Two crowds that lie apart are used up from their facing sides, in steps of a bounded number of pairs.
     """
     sources, detections = (
         places(rows, id_col).withColumnRenamed("id", id_col)
@@ -52,10 +59,13 @@ def one_to_one_matches(
         paired_off, sources = _settle_piles(piles.drop("count"), sources, detections, radius_deg)
         accepted.append(paired_off)
     for radius in _growing_radii(sources, radius_deg):
-        for latest in accepted[-1:]:
-            sources = materialize_if_large(_unused(sources, latest, "source_id"))
-            detections = materialize_if_large(_unused(detections, latest, "detection_id"))
-        accepted.append(resolve_matches(match_across_cells(sources, detections, radius)))
+        reached = 0.0
+        while reached < radius:
+            for latest in accepted[-1:]:
+                sources = materialize(_unused(sources, latest, "source_id"))
+                detections = materialize(_unused(detections, latest, "detection_id"))
+            reached = _affordable_radius(sources, detections, radius)
+            accepted.append(resolve_matches(pruned_pairs(sources, detections, reached)))
     return reduce(DataFrame.unionByName, accepted)
 
 
@@ -113,6 +123,23 @@ def _growing_radii(sources: DataFrame, radius_deg: float) -> list[float]:
     return radii
 
 
+def _affordable_radius(sources: DataFrame, detections: DataFrame, radius_deg: float) -> float:
+    """The given radius, or a smaller one that by a sample gives the crowds some pairs but not too many."""
+    a, b = boxed_sides(sources, detections, radius_deg)
+    crowded, n_crowded = materialize_with_total(crowded_keys(a, "box"))
+    if not n_crowded:
+        return radius_deg
+    (a, n_a), (b, n_b) = (materialize_with_total(lookup_join(side, crowded, ["box"], "left_semi")) for side in (a, b))
+    if n_b <= crowd_size(sources.sparkSession):
+        return radius_deg
+    fraction = min(1.0, math.sqrt(_SAMPLED_PAIRS_PER_STEP / (_PAIRS_PER_CROWD_ROW * (n_a + n_b))))
+    sampled = join_boxes(a.sample(fraction, seed=0), b.sample(fraction, seed=1), radius_deg).select("sep_deg")
+    closest = sampled.orderBy("sep_deg").take(_SAMPLED_PAIRS_PER_STEP)
+    if len(closest) < _SAMPLED_PAIRS_PER_STEP:
+        return radius_deg
+    return min(radius_deg, max(math.nextafter(closest[-1].sep_deg, math.inf), _SMALLEST_RADIUS_DEG))
+
+
 def _walk_tangles(pairs: DataFrame, pairs_per_walk: int) -> DataFrame:
     """The accepted ones among the first pairs of each connected tangle, which nothing later can affect."""
     linked = add_columns(pairs, a="xxhash64(source_id, 0)", b="xxhash64(detection_id, 1)")

@@ -6,10 +6,9 @@ import numpy as np
 import pytest
 
 from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG
-from skytables.operators import cones, counterparts, measurements, one_to_one, proximity, range_counts, same_cell
+from skytables.operators import cones, counterparts, measurements, one_to_one, range_counts, same_cell
 from skytables.operators.crowds import CROWD_SIZE_SETTING
 from skytables.operators.index import with_pixel
-from skytables.operators.nearest import nearest_pairs
 from skytables.operators.one_to_one import one_to_one_matches, resolve_matches
 from skytables.queries import sky_matches
 from tests import brute_force as brute
@@ -128,19 +127,6 @@ def shared_crowd(spark, n_sources):
     return brute.catalog(spark, "source_id", a), brute.catalog(spark, "detection_id", b, repeats=50)
 
 
-def test_doubling_a_shared_crowd_about_doubles_the_candidates(spark, monkeypatch):
-    find, counts = proximity.circle_candidates, []
-
-    def counting(*sides):
-        counts.append((candidates := find(*sides)).count())
-        return candidates
-
-    monkeypatch.setattr(proximity, "circle_candidates", counting)
-    for n_sources in (1500, 3000):
-        assert nearest_pairs(*shared_crowd(spark, n_sources), MATCH_RADIUS_DEG, "detection").count() < 20 * n_sources
-    assert counts[1] < 2.6 * counts[0] and counts[1] < 0.02 * 3000 * 6000
-
-
 @pytest.mark.parametrize("radius_deg", [1e-8, MATCH_RADIUS_DEG, 50.0, 181.0])
 def test_partial_counts_add_up_at_any_radius(spark, setting, radius_deg):
     setting(CROWD_SIZE_SETTING, "2")
