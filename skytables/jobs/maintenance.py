@@ -1,70 +1,71 @@
 """Jobs that keep a stored catalog and its matches up to date as corrections come in.
 
-Their tables have small leaf folders below the base cells, and only the leaves that change are rewritten.
-Both can be stopped and run again at any point.
+Both keep a :class:`~skytables.sources.patched_table.PatchedTable`. After the first run they read only the leaves
+that hold corrected sources, and write only what changes. They can be stopped and run again at any point.
+With ``compact``, or once it is due, the patches are merged into the table's plain ``rows``.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
+from skytables.functions import healpix, sphere
 from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.jobs.common import NOWHERE, REPLACE, JobResult, finish
+from skytables.operators.cones import covering_cells
 from skytables.operators.counterparts import detection_pairs
 from skytables.operators.index import index_catalog, with_pixel
 from skytables.operators.proximity import positions
 from skytables.operators.updates import MEASURED_COLUMNS, deciding_updates, match_changes
-from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
-from skytables.plans.sizing import fits_broadcast
-from skytables.plans.skew import lookup_join
+from skytables.plans.scratch import materialize, materialize_with_total
 from skytables.plans.stages import add_columns
+from skytables.plans.tasks import side_by_side
 from skytables.sources import files
+from skytables.sources.patched_table import PatchedTable
 from skytables.sources.sky_tree import SkyTree
 from skytables.sources.stored_table import StoredTable
 from skytables.sources.tables import write_table
 
 _FOLDERS = ["base_cell", "leaf_cell"]
-_MATCHES_SCHEMA = """source_id long, detection_id long, sep_deg double, ra_deg double, dec_deg double,
-                     base_cell long, leaf_cell long"""
+_PAIR = ["source_id", "detection_id"]
+_PLACE_COLUMNS = "ra_deg double, dec_deg double, base_cell long, leaf_cell long"
+_MATCHES_SCHEMA = f"source_id long, detection_id long, sep_deg double, {_PLACE_COLUMNS}"
 
 
 def apply_source_updates(
-    sources: DataFrame, updates: DataFrame, output: str, leaf_order: int | None = None
+    sources: DataFrame, updates: DataFrame, output: str, leaf_order: int | None = None, compact: bool = False
 ) -> JobResult:
     """Merge updates into the indexed catalog in ``<output>/catalog``, which the first run makes from ``sources``.
 
-    A withdrawn source stays stored, with ``withdrawn`` set and no position. That way an older update
-    that arrives in a later run cannot bring it back, and a newer one finds its other columns again.
+    A source that moves is removed from its old folder. A withdrawn one stays stored, with ``withdrawn`` set and
+    no position. That way an older update that arrives in a later run cannot bring it back, and a newer one
+    finds its other columns again.
     """
-    path = files.join(output, "catalog")
+    spark, path = sources.sparkSession, files.join(output, "catalog")
     tree = SkyTree.for_updates(sources, path, leaf_order)
     never_updated = add_columns(sources, issued_at="timestamp(NULL)", update_id="bigint(NULL)", withdrawn="false")
     original = _with_folders(never_updated, tree)
-    table = StoredTable(sources.sparkSession, path, original.schema, _FOLDERS, ["pix"])
-    files.pin_settings(table.spark, path, leaf_order=tree.orders[-1])
-    if not table.is_created():
+    table = PatchedTable(StoredTable(spark, path, original.schema, _FOLDERS, ["pix"]), ["source_id"])
+    files.pin_settings(spark, path, leaf_order=tree.orders[-1], patched=True)
+    if not table.base.is_created():
         table.create(original)
     table.recover()
 
-    deciding, folder = materialize_if_large(deciding_updates(updates)), f"struct({', '.join(_FOLDERS)})"
+    deciding, folder = materialize(deciding_updates(updates)), f"struct({', '.join(_FOLDERS)})"
     kept_columns = [name for name in sources.columns if name not in MEASURED_COLUMNS]
-    stored = table.read().selectExpr(
+    stored = table.find(deciding.select("source_id")).selectExpr(
         *kept_columns, "nvl2(update_id, struct(issued_at, update_id), NULL) AS old_version", f"{folder} AS old_folder"
     )
-    if fits_broadcast(deciding):
-        # Spark cannot broadcast the side that an outer join keeps, and would shuffle the whole catalog.
-        stored = stored.join(deciding, "source_id", "left_semi")
     newer = deciding.join(stored, "source_id", "left")
     newer = newer.where("old_version IS NULL OR old_version < struct(issued_at, update_id)").drop("old_version")
     changed, n_changed = materialize_with_total(_with_folders(newer, tree))
+    if n_changed:
+        moved = changed.where(f"old_folder != {folder}").select("source_id", "old_folder.*")
+        table.patch(changed.drop("old_folder"), removed=moved)
 
-    folders = table.folders_of(changed.selectExpr(f"inline(array({folder}, coalesce(old_folder, {folder})))"))
-    unchanged = table.read(folders).join(changed, "source_id", "left_anti")
-    table.replace_folders(folders, unchanged.unionByName(changed.drop("old_folder")))
+    n_rewritten = table.compact() if compact or table.is_due() else 0
     current = table.read().where("NOT withdrawn").select(*sources.columns, "pix", "update_id")
-    return finish(output, current, n_changed=n_changed, n_folders_rewritten=len(folders))
+    return finish(output, current, n_changed=n_changed, n_folders_rewritten=n_rewritten)
 
 
 def refresh_matches(
@@ -74,37 +75,46 @@ def refresh_matches(
     output: str,
     radius_deg: float = MATCH_RADIUS_DEG,
     leaf_order: int | None = None,
+    compact: bool = False,
 ) -> JobResult:
     """Bring ``<output>/matches`` up to date, and save as ``last_changes`` what changed since the last report.
 
-    That includes the changes of a run that was stopped. The first run stores the matches of the
-    uncorrected ``sources``. Only corrected sources are matched again. ``updates`` must hold the whole
-    history of each source that it mentions.
+    That includes the changes of a run that was stopped. The first run stores the matches of the uncorrected
+    ``sources``, and the positions of the ``detections`` by leaf. Only corrected sources are matched again, with
+    the stored leaves around them. ``updates`` must hold the whole history of each source that it mentions.
     """
-    path, changes_path = files.join(output, "matches"), files.join(output, "last_changes")
+    spark, path, changes_path = sources.sparkSession, files.join(output, "matches"), files.join(output, "last_changes")
     tree = SkyTree.for_updates(detections, path, leaf_order)
-    table = StoredTable(sources.sparkSession, path, _MATCHES_SCHEMA, _FOLDERS, ["source_id"])
-    files.pin_settings(table.spark, path, radius_deg=radius_deg, leaf_order=tree.orders[-1])
-    if not table.is_created():
-        table.create(_located_matches(sources, detections, radius_deg, tree))
+    table = PatchedTable(StoredTable(spark, path, _MATCHES_SCHEMA, _FOLDERS, ["source_id"]), _PAIR)
+    by_leaf = StoredTable(spark, files.join(path, "detections"), f"detection_id long, {_PLACE_COLUMNS}", _FOLDERS)
+    files.pin_settings(spark, path, radius_deg=radius_deg, leaf_order=tree.orders[-1], patched=True)
+    side_by_side(
+        spark,
+        lambda: table.base.is_created() or table.create(_located_matches(sources, detections, radius_deg, tree)),
+        lambda: by_leaf.is_created() or by_leaf.create(_located(positions(detections, "detection_id"), tree)),
+    )
     table.recover()
 
-    corrected = materialize_if_large(deciding_updates(updates))
-    before = lookup_join(table.read(), corrected, ["source_id"], "left_semi")
-    changes = materialize(match_changes(before, _located_matches(corrected, detections, radius_deg, tree)))
+    corrected = materialize(deciding_updates(updates))
+    nearby = by_leaf.read(by_leaf.folders_of(_leaves_around(corrected, radius_deg, tree.orders[-1])))
+    before = materialize(table.find(corrected.select("source_id")))
+    changes, n_changes = materialize_with_total(
+        match_changes(before, _located_matches(corrected, nearby, radius_deg, tree))
+    )
     reported_path = files.join(path, "reported.json")
-    if table.last_change() == files.read_json(table.spark, reported_path):
+    if table.last_patch() == (files.read_json(spark, reported_path) or 0):
         saved = write_table(changes, changes_path, REPLACE)
     else:
-        saved = write_table(changes.exceptAll(table.spark.read.parquet(changes_path)), changes_path, "append")
-
-    folders = table.folders_of(changes)
-    unchanged = table.read(folders).join(changes, ["source_id", "detection_id"], "left_anti")
-    present = changes.where("change_kind != 'removed'").drop("change_kind")
-    table.replace_folders(folders, unchanged.unionByName(present), change=uuid.uuid4().hex)
-    reported = saved.select("source_id", "detection_id", "change_kind", "sep_deg")
-    result = finish(output, reported, n_folders_rewritten=len(folders))
-    files.write_json(table.spark, reported_path, table.last_change())
+        saved = write_table(changes.exceptAll(spark.read.parquet(changes_path)), changes_path, "append")
+    if n_changes:
+        present = changes.where("change_kind != 'removed'").drop("change_kind")
+        outdated = before.join(changes, _PAIR, "left_semi")
+        table.patch(present, removed=outdated.join(present, [*_PAIR, *_FOLDERS], "left_anti"))
+
+    n_rewritten = table.compact() if compact or table.is_due() else 0
+    reported = saved.select(*_PAIR, "change_kind", "sep_deg")
+    result = finish(output, reported, n_changed=n_changes, n_folders_rewritten=n_rewritten)
+    files.write_json(spark, reported_path, table.last_patch())
     return result
 
 
@@ -112,8 +122,19 @@ def _with_folders(sources: DataFrame, tree: SkyTree) -> DataFrame:
     return tree.with_folders(index_catalog(sources).drop("phi", "theta")).fillna(NOWHERE, _FOLDERS)
 
 
+def _located(rows: DataFrame, tree: SkyTree) -> DataFrame:
+    return tree.with_folders(with_pixel(rows)).drop("pix")
+
+
 def _located_matches(sources: DataFrame, detections: DataFrame, radius_deg: float, tree: SkyTree) -> DataFrame:
     """Each matching pair once, with its source's position and the folders of that position."""
     pairs = detection_pairs(positions(sources, "source_id"), detections, radius_deg)
-    matches = pairs.selectExpr("source_id", "detection_id", "sep_deg", "a_ra AS ra_deg", "a_dec AS dec_deg")
-    return materialize(tree.with_folders(with_pixel(matches)).drop("pix"))
+    return _located(pairs.selectExpr(*_PAIR, "sep_deg", "a_ra AS ra_deg", "a_dec AS dec_deg"), tree)
+
+
+def _leaves_around(sources: DataFrame, radius_deg: float, leaf_order: int) -> DataFrame:
+    """The folders of the leaves that may reach within the radius of a source."""
+    circles = add_columns(sources, cone_id="source_id", radius_deg=sphere.double(min(radius_deg, 180)))
+    leaves = f"explode({healpix.overlapping_cells('cell', 'cell_order', leaf_order)})"
+    covered = add_columns(covering_cells(circles, leaf_order), leaf_cell=leaves)
+    return add_columns(covered, base_cell=healpix.ancestor("leaf_cell", leaf_order, 0))
