@@ -1,19 +1,50 @@
-"""Indexed catalogs as bucketed tables, for matches that are run again and again."""
+"""Tables in ``cell=…`` folders whose files are buckets of a join key, so that two of them join without a shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from skytables.plans.stages import add_columns
+from skytables.sources import files
+from skytables.sources.folders import gathered_by_folder, partitioned_writer
+
+
+def write_buckets(rows: DataFrame, path: str, key: str, n_buckets: int, mode: str = "error") -> None:
+    """Save rows by their ``cell``, with each value of ``key`` in one of ``n_buckets`` sorted files."""
+    gathered = gathered_by_folder(add_columns(rows, _bucket=f"pmod(hash({key}), {n_buckets})"), ["cell", "_bucket"])
+    writer = partitioned_writer(gathered.drop("_bucket"), ["cell"]).bucketBy(n_buckets, key).sortBy(key)
+    with _table_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, format="parquet", mode=mode, path=_location(rows.sparkSession, path))
+
+
+@contextmanager
+def opened_buckets(spark: SparkSession, path: str, columns: str, key: str, n_buckets: int) -> Iterator[DataFrame]:
+    """The rows that :func:`write_buckets` saved, with their buckets known to Spark, for use inside a block."""
+    with _table_name(spark) as name:
+        location = _location(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"""CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (cell)
+                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets} BUCKETS LOCATION '{location}'"""
+        )
+        spark.catalog.recoverPartitions(name)
+        yield spark.table(name)
+
 
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. The entry is external, so dropping it keeps the files."""
+    name = f"skytables_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-def write_bucketed(indexed: DataFrame, table_name: str, path: str, n_buckets: int) -> DataFrame:
-    """Save a new table that is bucketed by ``pix``, and return it as read back.
 
-    The same-cell match of two tables with equally many buckets needs no shuffle, unless a cell is hot
-    enough to be salted. An ordinary bucket gets one file; a crowded one is written by several tasks.
-    """
-    by_bucket = add_columns(indexed, _bucket=f"pmod(hash(pix), {n_buckets})").hint("rebalance", "_bucket")
-    writer = by_bucket.drop("_bucket").write.bucketBy(n_buckets, "pix").sortBy("pix")
-    writer.saveAsTable(table_name, format="parquet", path=path)
-    return indexed.sparkSession.table(table_name)
+def _location(spark: SparkSession, path: str) -> str:
+    # The catalog would take a relative path to be inside its warehouse.
+    file_system, location = files.locate(spark, path)
+    return file_system.makeQualified(location).toString()

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.operators.index import degrade_catalog
-from skytables.plans.stages import add_columns
 from skytables.sources import files
-from skytables.sources.folders import gathered_by_folder, partitioned_writer, read_folders
+from skytables.sources.buckets import opened_buckets, write_buckets
+from skytables.sources.folders import read_folders
 
 _COLUMNS = "pix long, phi double, theta double, ra_deg double, dec_deg double, cell long"
 _LAYOUT = ("index_order", "cell_order", "n_buckets")
@@ -47,34 +45,10 @@ class CellStore:
     def write(self, indexed: DataFrame, mode: str = "error") -> DataFrame:
         """Store rows with ``pix`` and coordinates in both units, and return them as read back."""
         rows = degrade_catalog(indexed, self.cell_order, self.index_order)
-        rows = gathered_by_folder(add_columns(rows, bucket=f"pmod(hash(pix), {self.n_buckets})"), ["cell", "bucket"])
-        writer = partitioned_writer(rows.drop("bucket"), ["cell"]).bucketBy(self.n_buckets, "pix").sortBy("pix")
-        with files.recording(self.spark, self.path, mode, **self.layout), self._table_name() as name:
-            writer.saveAsTable(name, format="parquet", mode=mode, path=self._location())
+        with files.recording(self.spark, self.path, mode, **self.layout):
+            write_buckets(rows, self.path, "pix", self.n_buckets, mode)
         return read_folders(self.spark, self.path, _COLUMNS)
 
-    @contextmanager
-    def opened(self) -> Iterator[DataFrame]:
+    def opened(self) -> AbstractContextManager[DataFrame]:
         """The rows with their buckets known to Spark, for use inside a block."""
-        with self._table_name() as name:
-            location = self._location().replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"""CREATE TABLE {name} ({_COLUMNS}) USING parquet PARTITIONED BY (cell)
-                    CLUSTERED BY (pix) SORTED BY (pix) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"""
-            )
-            self.spark.catalog.recoverPartitions(name)
-            yield self.spark.table(name)
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark knows of buckets only through its catalog. The entry is external, so dropping it keeps the files."""
-        name = f"skytables_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def _location(self) -> str:
-        # The catalog would take a relative path to be inside its warehouse.
-        file_system, location = files.locate(self.spark, self.path)
-        return file_system.makeQualified(location).toString()
+        return opened_buckets(self.spark, self.path, _COLUMNS, "pix", self.n_buckets)

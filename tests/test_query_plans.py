@@ -5,11 +5,11 @@ import re
 import pytest
 
 from skytables.operators import same_cell
-from skytables.operators.index import with_pixel
+from skytables.operators.index import degrade_catalog, with_pixel
 from skytables.operators.same_cell import match_catalogs
 from skytables.queries import inputs
 from skytables.queries.listing import all_queries
-from skytables.sources.buckets import write_bucketed
+from skytables.sources.buckets import opened_buckets, write_buckets
 from skytables.sources.sky_tree import SkyTree
 
 
@@ -69,8 +69,11 @@ def test_reading_a_cell_of_a_tree_skips_other_leaves(spark, data_dir, tmp_path,
 
 def test_bucketed_catalogs_match_without_a_shuffle(spark, data_dir, tmp_path, plan_of, setting):
     plain = [with_pixel(catalog) for catalog in inputs.both_catalogs(spark, data_dir)]
-    bucketed = [write_bucketed(rows, name, str(tmp_path / name), 4) for rows, name in zip(plain, inputs.SURVEYS)]
+    paths, columns = [str(tmp_path / name) for name in inputs.SURVEYS], "pix long, ra_deg double, dec_deg double, cell long"
+    for rows, path in zip(plain, paths):
+        write_buckets(degrade_catalog(rows, 0), path, "pix", 4)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    matches = match_catalogs(*bucketed)
-    assert "Exchange" not in plan_of(matches)
-    assert matches.count() == match_catalogs(*plain).count() > 0
+    with opened_buckets(spark, paths[0], columns, "pix", 4) as a, opened_buckets(spark, paths[1], columns, "pix", 4) as b:
+        matches = match_catalogs(a, b)
+        assert "Exchange" not in plan_of(matches)
+        assert matches.count() == match_catalogs(*plain).count() > 0
