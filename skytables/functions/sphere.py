@@ -98,6 +98,18 @@ def unit_vector(ra: str = "ra_deg", dec: str = "dec_deg") -> dict[str, str]:
     }
 
 
+def stepped(ra: str, dec: str, bearing_deg: str, distance_deg: str) -> dict[str, str]:
+    """The :func:`unit_vector` at a distance and bearing from a position. At a pole, north lies along its meridian."""
+    ra, dec, bearing, distance = (f"radians({angle})" for angle in (ra, dec, bearing_deg, distance_deg))
+    north, east = f"sin({distance}) * cos({bearing})", f"sin({distance}) * sin({bearing})"
+    from_axis = f"(cos({distance}) * cos({dec}) - {north} * sin({dec}))"
+    return {
+        "x": f"({from_axis} * cos({ra}) - {east} * sin({ra}))",
+        "y": f"({from_axis} * sin({ra}) + {east} * cos({ra}))",
+        "z": f"(cos({distance}) * sin({dec}) + {north} * cos({dec}))",
+    }
+
+
 def chord(angle_deg: float) -> float:
     """Straight-line distance between two unit vectors that lie ``angle_deg`` apart."""
     return 2 * math.sin(math.radians(min(angle_deg, 180)) / 2)

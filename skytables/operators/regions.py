@@ -12,9 +12,9 @@ from skytables.functions import healpix
 from skytables.functions.healpix import INDEX_ORDER, ancestor
 from skytables.operators import coverage
 from skytables.operators.index import degrade_catalog
-from skytables.plans.scratch import materialize, materialize_if_large
+from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
 from skytables.plans.skew import balanced_join, lookup_join
-from skytables.plans.stages import add_columns, named
+from skytables.plans.stages import add_columns, each_of, named
 
 # The whole sky has 196,608 cells of this order, which bounds the broadcast of the coarse masks.
 _COARSE_MASK_ORDER = 7
@@ -22,6 +22,25 @@ _COARSE_MASK_ORDER = 7
 # Finer masks are looked up by their cell of this order, which holds at most 1,365 different ones.
 _FINE_MASK_ORDER = 10
 
+# The 49,152 cells of this order say where in the sky each order of a cell set is in use.
+_AREA_ORDER = 6
+
+
+def join_cells(indexed: DataFrame, cells: DataFrame, from_order: int = INDEX_ORDER) -> DataFrame:
+    """Each row with every cell that holds it, of a stored set whose cells may mix orders, overlap and have columns.
+
+    A row is looked up once for each order that is in use in its part of the sky, and not at all elsewhere.
+    """
+    areas = cells.selectExpr("cell_order", f"explode({healpix.overlapping_cells('cell', 'cell_order', _AREA_ORDER)})")
+    in_use = areas.groupBy(*named(_area="col")).agg(*named(_in_use="bit_or(shiftleft(1, cell_order))"))
+    in_use, anywhere = materialize_with_total(in_use, "bit_or(_in_use)")
+    orders = [order for order in range(anywhere.bit_length()) if anywhere >> order & 1] or [0]
+    healpix.check_orders(orders[-1], from_order)
+    rows = degrade_catalog(indexed, _AREA_ORDER, from_order, "_area").join(F.broadcast(in_use), "_area")
+    rows = add_columns(rows, cell_order=each_of(orders)).where("getbit(_in_use, cell_order) = 1")
+    rows = add_columns(rows.drop("_area", "_in_use"), cell=ancestor("pix", from_order, "cell_order"))
+    return balanced_join(rows, cells, ["cell_order", "cell"])
+
 
 def region_overlaps(regions: DataFrame) -> DataFrame:
     """Each overlapping pair ``a_id`` < ``b_id``, its ``n_shared`` order-15 cells and their share of each region.
