@@ -78,21 +78,27 @@ def promote_sources(indexed: DataFrame, parent_order: int, from_order: int = IND
     return promoted.selectExpr("* EXCEPT (cell)", f"{parent_order} AS cell_order", "cell")
 
 
-def footprint_ranges(leaves: DataFrame, leaf_order: int, count: str, index_order: int = INDEX_ORDER) -> DataFrame:
-    """The maximal runs of leaves as inclusive ``first_pix`` and ``last_pix``, each with the sum of ``count``."""
+def footprint_ranges(
+    leaves: DataFrame, leaf_order: int, count: str | None = None, index_order: int = INDEX_ORDER, by: Sequence[str] = ()
+) -> DataFrame:
+    """The maximal runs of leaves as inclusive ``first_pix`` and ``last_pix``, separately for each value of ``by``.
+
+    Each has the sum of the column ``count``, if one is named.
+    """
     healpix.check_orders(leaf_order, index_order)
     tile_order = healpix.tile_order(leaf_order)
-    total = {count: f"sum({count})"}
-    runs = _with_runs(leaves, leaf_order, tile_order).groupBy("_tile", "_run")
+    total = {count: f"sum({count})"} if count else {}
+    runs = _with_runs(leaves, leaf_order, tile_order, by).groupBy(*by, "_tile", "_run")
     runs = runs.agg(*named(start="min(cell)", stop="max(cell) + 1", **total))
 
     # Only a run that touches an end of its tile can go on in the next, so at most two per tile are compared.
     tile_size = 4 ** (leaf_order - tile_order)
     runs = add_columns(runs, chain=f"if(start % {tile_size} = 0 OR stop % {tile_size} = 0, -1, start)")
-    runs = add_columns(runs, gaps_before="stop - sum(stop - start) OVER (PARTITION BY chain ORDER BY start)")
+    along_chain = f"OVER (PARTITION BY {', '.join([*by, 'chain'])} ORDER BY start)"
+    runs = add_columns(runs, gaps_before=f"stop - sum(stop - start) {along_chain}")
     first_pix = healpix.first_descendant("min(start)", leaf_order, index_order)
     last_pix = f"{healpix.first_descendant('max(stop)', leaf_order, index_order)} - 1"
-    joined = runs.groupBy("chain", "gaps_before").agg(*named(first_pix=first_pix, last_pix=last_pix, **total))
+    joined = runs.groupBy(*by, "chain", "gaps_before").agg(*named(first_pix=first_pix, last_pix=last_pix, **total))
     return joined.drop("chain", "gaps_before")
 
 
