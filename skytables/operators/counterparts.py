@@ -52,9 +52,19 @@ def match_by_error(sources: DataFrame, detections: DataFrame, n_sigma: float = 3
     Rows without a finite error above 0 are skipped. No error is capped, and a few huge ones do not
     widen the search for the rest.
     """
-    has_error, factor = f"err_deg > 0D AND {sphere.finite('err_deg')}", sphere.double(n_sigma)
+    return pairs_by_error(sources, detections, n_sigma).select("source_id", "detection_id", "sep_deg", "n_sigma")
+
+
+def with_errors(catalog: DataFrame, id_col: str) -> DataFrame:
+    """The id, position and ``err_deg`` of the usable rows whose error is finite and above 0."""
+    return positions(catalog.where(f"err_deg > 0D AND {sphere.finite('err_deg')}"), id_col, "err_deg")
+
+
+def pairs_by_error(sources: DataFrame, detections: DataFrame, n_sigma: float) -> DataFrame:
+    """The pairs of :func:`match_by_error`, with both positions."""
+    factor = sphere.double(n_sigma)
     sources, detections = (
-        add_columns(positions(rows.where(has_error), id_col, "err_deg"), reach_deg=f"{factor} * err_deg * 1.000001D")
+        add_columns(with_errors(rows, id_col), reach_deg=f"{factor} * err_deg * 1.000001D")
         for rows, id_col in ((sources, "source_id"), (detections, "detection_id"))
     )
     reaches = sources.selectExpr("reach_deg AS a", "NULL AS b").union(detections.selectExpr("NULL", "reach_deg"))
@@ -62,8 +72,7 @@ def match_by_error(sources: DataFrame, detections: DataFrame, n_sigma: float = 3
     usual_reach_deg = max(filter(None, quantiles.first()), default=MATCH_RADIUS_DEG)
     pairs = pairs_in_reach(sources, detections, min(usual_reach_deg, 180), distinct_b=True)
     combined = "hypot(a_err_deg, b_err_deg)"
-    matches = pairs.where(f"sep_deg < {factor} * {combined}")
-    return matches.selectExpr("source_id", "detection_id", "sep_deg", f"sep_deg / {combined} AS n_sigma")
+    return add_columns(pairs.where(f"sep_deg < {factor} * {combined}"), n_sigma=f"sep_deg / {combined}")
 
 
 def closest(

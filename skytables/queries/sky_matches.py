@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.jobs import matching
-from skytables.operators import counterparts, measurements, one_to_one
+from skytables.operators import assignment, counterparts, measurements, one_to_one
 from skytables.operators.index import with_degrees
 from skytables.plans.scratch import new_folder
 from skytables.queries import plain_sql as sql
@@ -61,6 +61,11 @@ def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_to_one.one_to_one_matches(*both_catalogs(spark, data_dir))
 
 
+def min_cost_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source with at most one detection of its own, so that the error-weighted mismatch is least in total."""
+    return assignment.min_cost_assignment(*both_catalogs(spark, data_dir), n_sigma=3)
+
+
 def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one catalog of matched, optical-only and infrared-only entries, and return it as read back."""
     published = matching.publish_merged_catalog(*both_catalogs(spark, data_dir), new_folder(spark, "merged")).rows
