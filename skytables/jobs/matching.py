@@ -8,7 +8,7 @@ from skytables.functions.healpix import INDEX_ORDER
 from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG, double
 from skytables.jobs.common import REPLACE, JobResult, Report, finish, set_unusable_aside, take_in_csv, take_in_to_match
 from skytables.jobs.ingest import RawRelease
-from skytables.operators import counterparts, measurements, same_cell
+from skytables.operators import clustering, counterparts, measurements, objects, same_cell
 from skytables.operators.index import with_pixel
 from skytables.plans.scratch import materialize
 from skytables.plans.stages import named
@@ -17,6 +17,7 @@ from skytables.sources import files
 from skytables.sources.folders import data_files, write_folders
 from skytables.sources.indexed_text import IndexedText
 from skytables.sources.matches import write_match_report, write_matches
+from skytables.sources.tables import write_table
 
 
 def match_indexed_files(
@@ -90,6 +91,28 @@ def save_light_curves(
     return finish(output, saved, radius_deg=radius_deg, folder_order=folder_order)
 
 
+def publish_object_catalog(
+    sources: DataFrame, detections: DataFrame, output: str, radius_deg: float = MATCH_RADIUS_DEG, folder_order: int = 0
+) -> JobResult:
+    """Group detections that chains of close pairs join, and save each group as one of the ``objects``, by ``cell``.
+
+    An object is named by its smallest detection id and has its nearest source. ``members`` says which
+    detection belongs to which object.
+    """
+    groups, *_ = side_by_side(
+        sources.sparkSession,
+        lambda: clustering.friends_of_friends(detections, radius_deg),
+        lambda: set_unusable_aside(sources, output, "sources"),
+        lambda: set_unusable_aside(detections, output, "detections"),
+    )
+    members = write_table(groups.toDF("detection_id", "object_id", "n_detections"), files.join(output, "members"), REPLACE)
+    entries = objects.with_counterparts(objects.combine_detections(detections, members), sources, radius_deg)
+    placed = with_pixel(entries, folder_order, "cell")
+    saved = write_folders(placed, files.join(output, "objects"), ["cell"], ["object_id"], REPLACE)
+    counts = saved.agg(*named(n_objects="count(*)", n_with_source="count(source_id)")).first().asDict()
+    return finish(output, saved, radius_deg=radius_deg, folder_order=folder_order, **counts)
+
+
 def _stored_index(
     spark: SparkSession, release: RawRelease, side: str, output: str, order: int, strict: bool
 ) -> tuple[DataFrame, Report]:

@@ -74,12 +74,13 @@ def bounded_nodes(crowd: DataFrame, order: int, *keys: str) -> DataFrame:
 
 
 def pair_bundles(sites: DataFrame, edges_deg: Sequence[float]) -> DataFrame:
-    """Rows of ``bin`` and ``n_pairs`` that account once for each pair closer than the last of the edges.
+    """Rows of two cells, a ``bin`` and ``n_pairs`` that account once for each pair closer than the last edge.
 
     ``sites`` has one row per position, with ``cell`` and ``copies``. A pair's bin is the number of edges
     that its separation reaches.
     """
-    return _Census(sites, edges_deg, links_only=False).bundles().selectExpr("int(bin) AS bin", "n_pairs")
+    bundles = _Census(sites, edges_deg, links_only=False).bundles()
+    return bundles.selectExpr("a_cell", "b_cell", "int(bin) AS bin", "n_pairs")
 
 
 def cell_links(points: DataFrame, reach_deg: float) -> DataFrame:
