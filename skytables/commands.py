@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions.healpix import INDEX_ORDER
 from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG
-from skytables.jobs import footprints, ingest, layout, maintenance, matching, releases, scoring
-from skytables.jobs.common import Report
+from skytables.jobs import footprints, ingest, layout, maintenance, matching, releases, scoring, stores
+from skytables.jobs.common import REPLACE, Report, finish
 from skytables.jobs.ingest import RawRelease
+from skytables.operators import assignment, polygons
 from skytables.queries.listing import all_queries
+from skytables.sources import files
 from skytables.sources.cell_store import CellStore
+from skytables.sources.id_tree import IdTree
 from skytables.sources.indexed_text import IndexedText
 from skytables.sources.lines import read_lines
+from skytables.sources.margin_store import MarginStore
 from skytables.sources.raw_csv import LAYOUTS, CsvLayout, parse_csv_lines
 from skytables.sources.sky_tree import SkyTree
-from skytables.sources.tables import DETECTIONS_SCHEMA
+from skytables.sources.tables import DETECTIONS_SCHEMA, write_table
 from skytables.streaming.arrivals import arriving_files, arriving_lines
 from skytables.streaming.indexing import index_arriving_lines
 from skytables.streaming.matching import DetectionLabeller, RepeatPairFinder
@@ -28,6 +32,7 @@ from skytables.streaming.monitoring import DailyCellCounter, FootprintTracker, N
 Csv = Annotated[str, "raw CSV file or folder"]
 Indexed = Annotated[str, "file or folder of (pix,phi,theta) or (pix,ra,dec) lines"]
 Store = Annotated[str, "the store folder that store-catalog wrote"]
+WithMargins = Annotated[str, "the store folder that store-with-margins wrote"]
 Catalog = Annotated[str, "Parquet table with ra_deg and dec_deg"]
 Sources = Annotated[str, "Parquet table of sources"]
 Detections = Annotated[str, "Parquet table of detections"]
@@ -45,6 +50,7 @@ Orders = Annotated[str, "HEALPix orders of the folder levels, separated by comma
 Radius = Annotated[float, "match radius in degrees"]
 Format = Annotated[Literal["parquet", "text"], "format of the written files"]
 Strict = Annotated[bool, "stop at a bad line instead of setting it aside"]
+Compact = Annotated[bool, "merge the patches into the plain rows now, and not only once that is due"]
 Every = Annotated[str | None, "keep running at this interval, such as '1 minute', instead of stopping when caught up"]
 FilesPerBatch = Annotated[int | None, "most files to take in one batch"]
 
@@ -312,10 +318,15 @@ def coarse_footprint(
 
 @_command
 def apply_updates(
-    spark: SparkSession, sources: Sources, updates: Updates, output: Output, leaf_order: LeafOrder = None
+    spark: SparkSession,
+    sources: Sources,
+    updates: Updates,
+    output: Output,
+    leaf_order: LeafOrder = None,
+    compact: Compact = False,
 ) -> Report:
     """Merge corrections, new sources and withdrawals into a stored catalog."""
-    return maintenance.apply_source_updates(*_tables(spark, sources, updates), output, leaf_order).report
+    return maintenance.apply_source_updates(*_tables(spark, sources, updates), output, leaf_order, compact).report
 
 
 @_command
@@ -327,10 +338,96 @@ def refresh_matches(
     output: Output,
     radius: Radius = MATCH_RADIUS_DEG,
     leaf_order: LeafOrder = None,
+    compact: Compact = False,
 ) -> Report:
     """Bring a stored match table up to date after corrections."""
     tables = _tables(spark, sources, updates, detections)
-    return maintenance.refresh_matches(*tables, output, radius, leaf_order).report
+    return maintenance.refresh_matches(*tables, output, radius, leaf_order, compact).report
+
+
+@_command
+def store_with_lookup(
+    spark: SparkSession,
+    catalog: Catalog,
+    output: Output,
+    id_column: Annotated[str, "the column of integer ids"] = "detection_id",
+    orders: Orders = "0,5",
+) -> None:
+    """Store a catalog as a sky tree with a lookup from id to leaf."""
+    stores.store_with_lookup(spark.read.parquet(catalog), output, id_column, _tree(orders))
+
+
+@_command
+def fetch_by_id(
+    spark: SparkSession,
+    store: Annotated[str, "the store folder that store-with-lookup wrote"],
+    ids: Annotated[str, "Parquet table with the store's id column"],
+    output: Output,
+) -> Report:
+    """Fetch rows by id from only the leaves that hold them."""
+    return stores.fetch_by_id(IdTree.at(spark, store), spark.read.parquet(ids), output).report
+
+
+@_command
+def store_with_margins(
+    spark: SparkSession,
+    catalog: Catalog,
+    output: Output,
+    margin: Annotated[float, "the largest radius to match at later, in degrees"] = ARCSEC,
+    order: Order = 0,
+    n_buckets: Annotated[int, "files per folder, and tasks of a match"] = 8,
+) -> None:
+    """Store a catalog with margins, for complete matches without a shuffle."""
+    stores.store_with_margins(spark.read.parquet(catalog), output, margin, order, n_buckets)
+
+
+@_command
+def match_with_margins(
+    spark: SparkSession, a: WithMargins, b: WithMargins, output: Output, radius: Radius = MATCH_RADIUS_DEG
+) -> Report:
+    """Match two stores with margins completely, as they lie."""
+    return stores.match_with_margins(MarginStore.at(spark, a), MarginStore.at(spark, b), output, radius).report
+
+
+@_command
+def search_polygons(
+    spark: SparkSession,
+    shapes: Annotated[str, "Parquet table with polygon_id and rings of ra_deg and dec_deg"],
+    catalog: Catalog,
+    output: Output,
+) -> Report:
+    """Find the rows of a catalog inside each of many sky polygons."""
+    found = polygons.polygon_search(*_tables(spark, shapes, catalog))
+    saved = write_table(found, files.join(output, "members"), REPLACE)
+    return finish(output, saved, n_members=saved.count()).report
+
+
+@_command
+def assign_detections(
+    spark: SparkSession,
+    sources: Sources,
+    detections: Detections,
+    output: Output,
+    n_sigma: Annotated[float, "the farthest candidate, in combined position errors"] = 3.0,
+) -> Report:
+    """Give each source at most one detection of its own, at the least total mismatch."""
+    assigned = assignment.min_cost_assignment(*_tables(spark, sources, detections), n_sigma)
+    saved = write_table(assigned, files.join(output, "assignment"), REPLACE)
+    totals = saved.selectExpr("count(detection_id) AS n_assigned", "sum(cost) AS total_cost").first()
+    return finish(output, saved, **totals.asDict()).report
+
+
+@_command
+def object_catalog(
+    spark: SparkSession,
+    sources: Sources,
+    detections: Detections,
+    output: Output,
+    radius: Radius = MATCH_RADIUS_DEG,
+    folder_order: Order = 0,
+) -> Report:
+    """Combine repeated detections into a catalog of objects."""
+    return matching.publish_object_catalog(*_tables(spark, sources, detections), output, radius, folder_order).report
 
 
 @_command

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.jobs import footprints as jobs
-from skytables.operators import coverage, islands, outlines, randoms, regions
+from skytables.operators import coverage, islands, outlines, randoms, regions, space_time
 from skytables.operators import footprint as merging
 from skytables.operators.cells import cell_counts, occupied_cells
 from skytables.operators.index import usable_rows, with_pixel
@@ -225,3 +225,43 @@ WITH detections AS {sql.DETECTION_ROWS}
 SELECT detection_id, ra_deg, dec_deg, pix FROM detections WHERE pix NOT IN (
     SELECT pix FROM (SELECT pix, k AS cell_order, pix >> 2 * (15 - k) AS cell FROM detections, range(16) orders(k))
     JOIN {sql.REGIONS} USING (cell_order, cell) WHERE is_mask)"""
+
+
+def _visits_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    detections = inputs.detections(spark, data_dir).selectExpr("* EXCEPT (band)", "lower(trim(band)) AS band")
+    return space_time.visits(detections.where("band != ''"), COVERAGE_ORDER, ["band"])
+
+
+_VISITS_SQL = f"""(
+    SELECT DISTINCT lower(trim(band, ' ')) AS band, pix >> 10 AS cell, make_timestamp(epoch_us(observed_at))::DATE AS day
+    FROM {sql.DETECTION_ROWS} WHERE trim(band, ' ') <> '' AND observed_at IS NOT NULL)"""
+
+
+def _ranges_sql(visits: str, layers: str) -> str:
+    return f"""
+SELECT {layers}, first_day, last_day, 1024 * min(cell) AS first_pix, 1024 * max(cell) + 1023 AS last_pix
+FROM (SELECT *, cell - row_number() OVER (PARTITION BY {layers}, first_day, last_day ORDER BY cell) AS stretch
+      FROM (SELECT {layers}, cell, min(day) AS first_day, max(day) AS last_day
+            FROM (SELECT *, day - row_number() OVER (PARTITION BY {layers}, cell ORDER BY day)::INT AS run FROM {visits})
+            GROUP BY {layers}, cell, run))
+GROUP BY {layers}, first_day, last_day, stretch"""
+
+
+def space_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and on which days each band was observed, as ranges over both sky and time."""
+    return space_time.as_ranges(_visits_by_band(spark, data_dir), COVERAGE_ORDER, ["band"])
+
+
+SPACE_TIME_COVERAGE_SQL = _ranges_sql(_VISITS_SQL, "band")
+
+
+def space_time_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when each two bands covered the same sky on the same day, as such ranges."""
+    return space_time.shared_by_layers(_visits_by_band(spark, data_dir), COVERAGE_ORDER, "band")
+
+
+SPACE_TIME_OVERLAP_SQL = _ranges_sql(
+    f"""(SELECT a.band AS band_a, b.band AS band_b, cell, day
+         FROM {_VISITS_SQL} a JOIN {_VISITS_SQL} b USING (cell, day) WHERE a.band < b.band)""",
+    "band_a, band_b",
+)

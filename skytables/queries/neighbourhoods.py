@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.functions.sphere import ARCSEC
-from skytables.operators import clustering, cones, neighbours
+from skytables.jobs import matching
+from skytables.operators import clustering, cones, correlation, coverage, neighbours
+from skytables.operators.cells import occupied_cells
+from skytables.operators.index import with_pixel
+from skytables.operators.objects import BANDS
+from skytables.plans.scratch import new_folder
 from skytables.queries import inputs
 from skytables.queries import plain_sql as sql
 from skytables.sources.tables import load
@@ -56,6 +61,13 @@ LEFT JOIN {_self_pairs_sql(sql.SOURCES, "source_id", "(64 / 3600)")}
 GROUP BY 1, 2"""
 
 
+def angular_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources in unmasked sky cluster from 1 to 256 arcseconds, with errors from leaving out base cells."""
+    sources = inputs.sources(spark, data_dir)
+    clean = coverage.difference(occupied_cells(with_pixel(sources), 10), inputs.regions(spark, data_dir).where("is_mask"))
+    return correlation.angular_correlation(sources, clean, [2**power for power in range(9)])
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's three nearest other sources, however far away they are."""
     return neighbours.nearest_neighbours(inputs.sources(spark, data_dir), k=3)
@@ -87,6 +99,33 @@ WITH RECURSIVE links AS MATERIALIZED {_self_pairs_sql(sql.DETECTIONS, "detection
 SELECT id AS detection_id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size FROM labels"""
 
 
+def object_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish those objects with their mean position, median magnitudes and nearest source, and read them back."""
+    saved = matching.publish_object_catalog(*inputs.both_catalogs(spark, data_dir), new_folder(spark, "objects")).rows
+    return saved.select("object_id", "n_detections", "ra_deg", "dec_deg", "source_id", *(f"mag_{band}" for band in BANDS))
+
+
+_MEDIANS_SQL = ", ".join(
+    f"median(mag) FILTER (isfinite(mag) AND lower(trim(band, ' ')) = '{band}') AS mag_{band}" for band in BANDS
+)
+
+OBJECT_CATALOG_SQL = f"""
+WITH weighted AS (
+    SELECT *, radians(ra_deg % 360) AS lon, radians(dec_deg) AS lat,
+        pow(if(isfinite(err_deg) AND err_deg > 0, err_deg, {sql.RADIUS}), -2) AS weight
+    FROM {sql.DETECTIONS} JOIN ({FRIENDS_OF_FRIENDS_SQL}) USING (detection_id)),
+objects AS MATERIALIZED (
+    SELECT *, (degrees(atan2(y, x)) + 360) % 360 AS ra_deg, degrees(atan2(z, sqrt(x * x + y * y))) AS dec_deg
+    FROM (SELECT group_id AS object_id, count(*) AS n_detections, sum(weight * cos(lat) * cos(lon)) AS x,
+              sum(weight * cos(lat) * sin(lon)) AS y, sum(weight * sin(lat)) AS z, {_MEDIANS_SQL}
+          FROM weighted GROUP BY 1)),
+nearest AS (
+    SELECT object_id, min(struct_pack(sep := {sql.great_circle()}, source_id)).source_id AS source_id
+    FROM objects a JOIN {sql.SOURCES} b ON {sql.closer_than(sql.RADIUS)} GROUP BY 1)
+SELECT object_id, n_detections, ra_deg, dec_deg, source_id, COLUMNS('^mag_')
+FROM objects LEFT JOIN nearest USING (object_id)"""
+
+
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crowded areas of any shape, grown from the sources with four or more others within ten arcseconds."""
     return clustering.density_clusters(inputs.sources(spark, data_dir), 10 * ARCSEC, min_neighbours=4)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytables.jobs import layout as jobs
-from skytables.jobs import maintenance
+from skytables.jobs import maintenance, stores
 from skytables.models import sky_patches as patches
 from skytables.operators import cones, layout
 from skytables.operators.index import with_pixel
 from skytables.plans.scratch import new_folder
+from skytables.plans.tasks import side_by_side
 from skytables.queries import inputs
 from skytables.queries import plain_sql as sql
 from skytables.queries.neighbourhoods import CONE_SEARCH_SQL
+from skytables.queries.sky_matches import MATCH_ACROSS_CELLS_SQL
 from skytables.sources.sky_tree import SkyTree
 from skytables.sources.tables import load
 
@@ -82,6 +86,31 @@ def cone_search_in_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 CONE_SEARCH_IN_TREE_SQL = CONE_SEARCH_SQL
 
 
+def fetch_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the detections as a tree with an id lookup, and fetch those of the vetted pairs from their leaves alone."""
+    store = stores.store_with_lookup(inputs.detections(spark, data_dir), new_folder(spark, "tree"), "detection_id")
+    fetched = stores.fetch_by_id(store, load(spark, data_dir, "vetted_pairs"), new_folder(spark, "fetched")).rows
+    return fetched.select("detection_id", "leaf_cell", "ra_deg", "dec_deg", "band", "mag", "observed_at")
+
+
+FETCH_BY_ID_SQL = f"""
+SELECT detection_id, pix >> 20 AS leaf_cell, ra_deg, dec_deg, band, mag, observed_at
+FROM (SELECT DISTINCT detection_id FROM vetted_pairs) LEFT JOIN {sql.DETECTIONS} USING (detection_id)"""
+
+
+def match_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both catalogs with margins, and match the stores completely without shuffling either."""
+    storings = (
+        partial(stores.store_with_margins, catalog.select(id_col, "ra_deg", "dec_deg"), new_folder(spark, "margins"))
+        for catalog, id_col in zip(inputs.both_catalogs(spark, data_dir), ("source_id", "detection_id"))
+    )
+    matches = stores.match_with_margins(*side_by_side(spark, *storings), new_folder(spark, "matches")).rows
+    return matches.select("source_id", "detection_id", "sep_deg")
+
+
+MATCH_WITH_MARGINS_SQL = MATCH_ACROSS_CELLS_SQL
+
+
 def append_and_compact_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the detections to a tree year by year, compact its files and read it back."""
     detections = inputs.detections(spark, data_dir).select("detection_id", "ra_deg", "dec_deg", "delivered_at")

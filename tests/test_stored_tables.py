@@ -12,6 +12,7 @@ from skytables.jobs import layout, maintenance
 from skytables.operators.counterparts import match_across_cells
 from skytables.operators.index import unusable_rows
 from skytables.queries.sky_matches import MERGED_CATALOG_SQL
+from skytables.sources.patched_table import PatchedTable
 from skytables.sources.sky_tree import SkyTree
 from skytables.sources.stored_table import StoredTable
 from skytables.sources.tables import SCHEMAS
@@ -86,13 +87,15 @@ def test_refreshed_matches_equal_a_fresh_match(spark, data_dir, tmp_path):
     sources, updates, detections = (
         f"{data_dir}/{name}.parquet" for name in ("infrared_sources", "source_updates", "optical_detections")
     )
-    assert main(["apply-updates", sources, updates, str(tmp_path)]) == 0
+    assert main(["apply-updates", sources, updates, str(tmp_path), "--compact"]) == 0
     fresh = rows_of(match_across_cells(spark.read.parquet(f"{tmp_path}/catalog/rows"), spark.read.parquet(detections)))
     for expects_changes in (True, False):
         assert main(["refresh-matches", sources, updates, detections, str(tmp_path)]) == 0
         assert spark.read.parquet(f"{tmp_path}/last_changes").isEmpty() != expects_changes
-        stored = spark.read.parquet(f"{tmp_path}/matches/rows")
-        assert_same_rows(rows_of(stored, "source_id", "detection_id", "sep_deg"), fresh)
+        stored = PatchedTable.at(spark, f"{tmp_path}/matches")
+        assert_same_rows(rows_of(stored.read(), "source_id", "detection_id", "sep_deg"), fresh)
+    stored.compact()
+    assert_same_rows(rows_of(spark.read.parquet(stored.base.rows_path), "source_id", "detection_id", "sep_deg"), fresh)
 
 
 def test_a_small_update_all_over_the_sky_leaves_most_files_untouched(spark, as_if_large, tmp_path):
