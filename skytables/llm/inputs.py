@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytables.plans.scratch import materialize
 from skytables.plans.sizing import estimated_bytes
 from skytables.plans.stages import quoted
 
 # Spark does not split a scan into parts smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
+# A text with more than this share of a sample's bytes is taken only if there is room after the others.
+_LARGE_TEXT_SHARE = 1 / 16
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the columns ``id`` and ``text``, so that no other column can clash with an operator's own."""
@@ -46,11 +51,19 @@ def draw_examples(texts: DataFrame, eligible: DataFrame, max_examples: int, max_
     """``label`` and ``text`` of up to ``max_examples`` documents and ``max_bytes`` of text for label 0 and for 1.
 
     ``eligible`` has ``id`` and ``label``. Ids are drawn before any text is read, so the corpus is never
-    shuffled. Empty texts are left out, and copies of a text count once per label.
+    shuffled. Empty texts are left out, and copies of a text count once per label. A text that does not fit
+    is skipped and costs no other its place. Only hashes and sizes are collected to choose.
     """
     listed = eligible.select("id", "label").join(texts.select("id"), "id", "left_semi")
     zeros, ones = (draw_ids(listed.where(F.col("label") == label), max_examples) for label in (0, 1))
-    drawn = texts.join(F.broadcast(zeros.union(ones)), "id").where("text != ''").select("label", "text").distinct()
-    so_far = Window.partitionBy("label").orderBy(F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
-    sized = drawn.withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(so_far))
-    return sized.where(F.col("bytes_so_far") <= max_bytes).select("label", "text")
+    drawn = texts.join(F.broadcast(zeros.union(ones)), "id").where(F.octet_length("text").between(1, max_bytes))
+    drawn = materialize(drawn.select("label", "text").distinct().withColumn("id", F.xxhash64("label", "text")))
+    sizes = drawn.select("id", "label", F.octet_length("text").alias("size"))
+    zeros, ones = (draw_ids(sizes.where(F.col("label") == label), max_examples) for label in (0, 1))
+    room, chosen = [max_bytes, max_bytes], []
+    for text in sorted(zeros.union(ones).collect(), key=lambda row: (row.size > _LARGE_TEXT_SHARE * max_bytes, row.id)):
+        if text.size <= room[text.label]:
+            room[text.label] -= text.size
+            chosen.append(text.id)
+    kept = texts.sparkSession.createDataFrame(pa.table({"id": pa.array(chosen, pa.int64())}))
+    return drawn.join(F.broadcast(kept), "id", "left_semi").select("label", "text")

@@ -72,6 +72,7 @@ def fit_quality(
 
     At most ``max_examples`` whole texts and ``max_bytes`` per class are collected. The calibration is
     corrected to the class shares of all labelled documents. Without any example, every text scores 0.5.
+    Repeated texts are one example, a text too long for the bound is skipped, and other columns are ignored.
     """
     texts = id_and_text(docs, id_col, text_col)
     marks = labels.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(label_col)).cast("int").alias("label"))

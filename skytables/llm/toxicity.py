@@ -3,6 +3,10 @@
 Training minimises the non-negative risk of Kiryo, Niu, du Plessis and Sugiyama ("Positive-unlabeled
 learning with non-negative risk estimator", 2017). The model is linear in the counts of *cues*: the
 words and word stems that are markedly more common in the confirmed texts than in the unlabelled ones.
+
+Every text is part of the unlabelled risk. Their cue counts are dealt at random into shards, each of which
+descends its own estimate of the risk, and Spark averages the weights (Zinkevich, Weimer, Smola and Li,
+"Parallelized stochastic gradient descent", 2010).
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ from pyspark.sql import functions as F
 from skytables.llm.arrays import from_lists, owners_of, row_sums, to_lists
 from skytables.llm.inputs import draw_examples, id_and_text, spread_texts
 from skytables.llm.logistic import sigmoid
+from skytables.llm.vector_sums import ENTRIES_SCHEMA, as_entries, sum_entries
 from skytables.llm.words import NOT_ALPHANUMERIC, Words, split_words, text_chunks, text_function
-from skytables.plans.scratch import materialize
+from skytables.plans.scratch import materialize, materialize_with_total
 from skytables.plans.sizing import task_count
 from skytables.plans.stages import quoted
 from skytables.plans.tasks import ship_with_tasks
@@ -41,6 +46,9 @@ _STEPS = 500
 _STEP_SIZE = 0.3
 _RIDGE = 2.0
 
+# Weights are summed as whole multiples of this, so that the order of the sum cannot change a model.
+_WEIGHT_UNIT = 2.0**-40
+
 # The sigmoid loss fixes the boundary but not the scale. This puts a text without cues at about 0.02.
 _SHARPNESS = 4.0
 
@@ -79,31 +87,34 @@ def fit_toxicity(
     *,
     max_examples: int = 10_000,
     max_bytes: int = 48 * 1024**2,
+    counts_per_shard: int = 1_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit a model to ``docs``, of which those whose ids are in ``confirmed`` are known to be toxic.
 
     ``prior`` is the share of toxic documents in ``docs``. Every form that stands out in the confirmed sample
-    against all of ``docs`` is a cue. The weights are fitted to that sample and an unlabelled one, which each
-    hold at most ``max_examples`` whole texts and ``max_bytes``; only their cue counts are collected.
-    Without a confirmed text, or with a prior of 0, the model calls nothing toxic.
+    against all of ``docs`` is a cue. That sample has at most ``max_examples`` whole texts and ``max_bytes``,
+    and only its cue counts are collected. All of ``docs`` are the unlabelled texts, in shards of about
+    ``counts_per_shard`` cue counts. Repeated texts count once in the risk, null and empty ones not at all, and
+    other columns are ignored. Without a confirmed text, or with a prior of 0, the model calls nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"prior must be between 0 and 1, got {prior}")
     texts = id_and_text(docs, id_col, text_col)
     positives = confirmed.select(F.col(quoted(id_col)).alias("id"), F.lit(1).alias("label"))
-    drawn = draw_examples(texts, positives.union(texts.select("id", F.lit(0))), max_examples, max_bytes)
-    examples = materialize(drawn.repartition(task_count(docs)).select("label", F.lower("text").alias("text")))
+    drawn = draw_examples(texts, positives, max_examples, max_bytes)
+    examples = drawn.repartition(task_count(drawn)).select("label", F.lower("text").alias("text"))
     unlabelled = spread_texts(texts).where("text != ''").select(F.lit(0).alias("label"), F.lower("text").alias("text"))
-    cues = _screen_cues(examples.where("label = 1").union(unlabelled))
+    cues = _screen_cues(examples.union(unlabelled))
     if not cues or not prior:
         return ToxicityModel([], np.zeros(0))
 
     count_cues = text_function(lambda chunk: _count_cues(chunk, cues), "struct<cues array<int>, values array<float>>")
-    features = examples.select("label", F.xxhash64("text").alias("key"), count_cues("text").alias("found"))
-    table = features.select("label", "key", "found.*").toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
-    return ToxicityModel(cues, _minimise_risk(table, prior, len(cues)))
+    found = examples.union(unlabelled).select("label", F.xxhash64("text").alias("key"), count_cues("text").alias("found"))
+    distinct = found.dropDuplicates(["label", "key"]).select("label", "key", "found.*")
+    features, n_counts = materialize_with_total(distinct, "sum(if(label = 0, size(cues) + 1, 0))")
+    return ToxicityModel(cues, _mean_of_shards(features, 1 + n_counts // counts_per_shard, prior, len(cues)))
 
 
 def non_negative_risk(margins: np.ndarray, is_confirmed: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
@@ -195,6 +206,20 @@ def _screen_cues(examples: DataFrame) -> list[bytes]:
     return sorted(marked.select("form").toArrow()["form"].to_pylist())
 
 
+def _mean_of_shards(features: DataFrame, n_shards: int, prior: float, n_cues: int) -> np.ndarray:
+    """The weights that shards of the unlabelled texts fit against the confirmed ones, averaged by their sizes."""
+    unlabelled = features.where("label = 0")
+    confirmed, n_texts = features.where("label = 1").toArrow().sort_by("key"), unlabelled.count()
+
+    def fit(shard: pa.Table) -> pa.Table:
+        both = pa.concat_tables([shard.drop_columns("shard").sort_by("key").cast(confirmed.schema), confirmed])
+        share = _minimise_risk(both, prior, n_cues) * shard.num_rows / n_texts
+        return pa.Table.from_batches([as_entries(np.rint(share / _WEIGHT_UNIT).astype(np.int64))])
+
+    shards = unlabelled.withColumn("shard", F.pmod("key", n_shards).cast("int")).repartitionById(n_shards, "shard")
+    return sum_entries(shards.groupBy("shard").applyInArrow(fit, ENTRIES_SCHEMA), n_cues) * _WEIGHT_UNIT
+
+
 def _minimise_risk(features: pa.Table, prior: float, n_cues: int) -> np.ndarray:
     """Projected gradient descent with momentum. The fewer texts are confirmed, the stronger the ridge."""
     (columns, bounds), (values, _) = from_lists(features["cues"]), from_lists(features["values"])

@@ -1,15 +1,20 @@
 """The quality and toxicity classifiers, by their accuracy on texts that they have not seen."""
 
+import math
+import zlib
+
 import numpy as np
 import pytest
+import zstandard
 
+from skytables.llm import corpus, toxicity
 from skytables.llm.inputs import draw_examples
 from skytables.llm.logistic import fit_calibration, sigmoid
 from skytables.llm.quality_classifier import fit_quality
 from skytables.llm.toxicity import ToxicityModel, fit_toxicity, non_negative_risk
 from tests import brute_force as brute
 from tests.compare import rows_of
-from tests.llm.samples import ODD_TEXTS, documents, prose
+from tests.llm.samples import ODD_TEXTS, documents, prose, words_of
 
 
 def scores(spark, model, texts):
@@ -118,3 +123,63 @@ def test_examples_are_bounded_and_do_not_depend_on_partitioning(spark):
     eligible = texts.selectExpr("id", "int(id % 2) AS label")
     drawn = [sorted(rows_of(draw_examples(texts.repartition(n), eligible, 20, 1000))) for n in (1, 5)]
     assert drawn[0] == drawn[1] and np.bincount([label for label, _ in drawn[0]]).tolist() == [20, 10]
+
+
+def test_an_oversized_text_costs_no_other_example_its_place(spark):
+    texts = spark.range(60).selectExpr("id", "lpad(string(id), CASE id % 6 WHEN 0 THEN 990 WHEN 1 THEN 5000 ELSE 9 END, 'x')")
+    drawn = draw_examples(texts.toDF("id", "text"), texts.selectExpr("id", "1 AS label"), 100, 1000)
+    assert [len(text) for _, text in rows_of(drawn)] == [9] * 40
+
+
+def test_every_text_is_in_the_unlabelled_risk_however_small_the_confirmed_sample(spark, monkeypatch):
+    # The stand-in for the descent returns the mean cue count of a shard's unlabelled texts.
+    def mean_count(features, *_):
+        return np.array([np.mean([sum(row["values"]) for row in features.to_pylist() if not row["label"]])])
+
+    monkeypatch.setattr(toxicity, "_minimise_risk", mean_count)
+    texts = [f"{'zig' if n < 7 else 'the'} {n}" for n in range(500)]
+    confirmed = brute.table(spark, "doc_id long", [(0,), (1,), (2,)])
+    model = fit_toxicity(documents(spark, texts), confirmed, prior=0.02, max_examples=3, counts_per_shard=100)
+    assert model.weights == pytest.approx([7 / 500 * math.sqrt(50 / 52)])
+
+
+def test_toxicity_scores_equal_a_count_of_cues_in_every_window(spark):
+    # Made-up insults and weights.
+    weights, random = {b"grumf": 0.4, b"grumfa ": 0.7, b"eta ": 0.05}, np.random.default_rng(5)
+    texts = [f"{prose(random, n)} GRUMFA, grumfed {prose(random, n)} eta" for n in (0, 30, 200, 700)]
+
+    def plain_score(text):
+        spelled = [word.encode() for word in words_of(text, "[a-z]+")]
+        found = [weights.get(word + b" ", 0) + weights.get(word[:5], 0) for word in spelled]
+        runs = [found[at : at + width] for width in (256, 512, 1024) for at in range(len(found) - width + 1)]
+        evidence = max(sum(run) * math.sqrt(50 / (len(run) + 50)) for run in [found, *runs])
+        return 1 / (1 + math.exp(4 - 4 * evidence))
+
+    model = ToxicityModel(list(weights), np.array(list(weights.values())))
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_quality_equals_compressing_each_text_and_ignores_held_out_labels(spark, tmp_path):
+    texts, good = graded_texts(np.random.default_rng(6), 60)
+    held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(60)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = []
+    for marks in (good, good ^ held_out):
+        rows = [(doc_id, int(is_good), int(not is_good)) for doc_id, is_good in enumerate(marks)]
+        labels = brute.table(spark, "doc_id long, quality int, toxic int", rows)
+        labels.write.parquet(f"{tmp_path}/labels.parquet", "overwrite")
+        found.append(scores(spark, model := corpus.quality_model(spark, str(tmp_path)), texts).tolist())
+
+    def size(text, dictionary):
+        options = {"write_content_size": False, "write_dict_id": False}
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        return sum(len(compressor.compress(text[at : at + 512])) for at in range(0, len(text), 512))
+
+    def plain_score(text):
+        features = [
+            [*(size(text, of_bad) - size(text, of_good) for of_bad, of_good in half), size(text, half[0][1]), 64]
+            for half in model.halves
+        ]
+        return sigmoid(np.mean(features, axis=0) / (len(text) + 64) @ model.slopes + model.intercept)
+
+    assert found[0] == found[1] == pytest.approx([plain_score(text.encode()) for text in texts])

@@ -25,6 +25,7 @@ def test_each_stage_removes_what_is_planted_for_it(spark, larger_data_dir):
     }
     # Clean texts stay even if they lack an id or share it.
     remaining = [*enumerate(clean[:18]), (17, clean[18]), (None, clean[19])]
+    remaining[16] = (16, " ".join(random.choice(words, 60_000)))
     remaining += [row for rows in planted.values() for row in rows]
     stream = brute.table(spark, "doc_id long, text string", remaining)
     stream = with_clashing_columns(stream.selectExpr("*", "if(doc_id < 10, 'a', NULL) AS source"))
@@ -35,6 +36,8 @@ def test_each_stage_removes_what_is_planted_for_it(spark, larger_data_dir):
         assert stream.columns == columns
         assert_same_rows(rows_of(stream, "doc_id", "text"), remaining)
 
+    with_long_text, stream = stream, stream.replace(remaining[16][1], clean[16], "text")
+    assert corpus_pipeline.STAGES[-1][1](spark, with_long_text, larger_data_dir).where("doc_id = 16").count() in (1, 2)
     mixed = corpus_pipeline.STAGES[-1][1](spark, stream, larger_data_dir)
     assert dict(rows_of(mixed.groupBy("source").count())) == {"a": 20, None: 10}
 
