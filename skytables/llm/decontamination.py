@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytables.llm.arrays import ranges
+from skytables.llm.arrays import bounds_of, ranges
 from skytables.llm.inputs import id_and_text
 from skytables.llm.positional_index import Segment, indexed_documents
-from skytables.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from skytables.llm.words import NOT_ALPHANUMERIC, Words, split_words, text_chunks
 from skytables.plans.scratch import materialize
-from skytables.plans.stages import named
+from skytables.plans.sizing import broadcast_limit_bytes, estimated_bytes
+from skytables.plans.stages import add_columns, named
 from skytables.plans.tasks import ship_with_tasks
-from skytables.sources.tables import no_rows
 
 ship_with_tasks(__name__)
 
 PASSAGES_SCHEMA = "id long, item_id string, start long, end long"
+_BLOCK_SCHEMA = "item_ids array<string>, vocabulary binary, word_ids binary, bounds binary"
+
+# A task that is sent a bundle of items searches about this much of the index for them.
+_INDEX_BYTES_PER_TASK = 64 * 1024**2
 
 
 def find_passages(
@@ -31,6 +35,7 @@ def find_passages(
     window: int = 10,
     slop: int = 0,
     block_bytes: int = 2 * 1024**2,
+    bundle_bytes: int = 64 * 1024**2,
     item_id_col: str = "item_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -38,21 +43,21 @@ def find_passages(
 
     Returns the document's ``id``, the ``item_id`` as a string, and the words from ``start`` up to ``end``,
     counted from 0. Overlapping matches of an item are mostly merged. An item of fewer words is one window,
-    and a null or wordless one matches nothing.
+    and a null or wordless one matches nothing. Other columns are ignored, and an empty table gives no rows.
 
-    The items are sent to the tasks in blocks of ``block_bytes``, and the index is read once for each block.
+    The index is read once. Executors split the items into words, in blocks of ``block_bytes``, and all blocks are
+    searched while a segment is open. A benchmark within the broadcast limit is broadcast. A larger one meets the
+    segments in a shuffle, in bundles of about ``bundle_bytes``, and a segment is opened once per bundle.
     """
     if window < 1 or slop < 0:
         raise ValueError(f"need window >= 1 and slop >= 0, got {window} and {slop}")
     items = id_and_text(benchmark, item_id_col, text_col).where("text != ''")
-    items = items.selectExpr("string(id) AS id", "binary(text) AS text")
-    found = []
-    for block in _blocks(items, block_bytes):
-        item_ids = pa.array([item.id for item in block], pa.string())
-        words = split_words(pa.array([item.text for item in block], pa.binary()), NOT_ALPHANUMERIC)
-        search = partial(_search_segments, item_ids=item_ids, items=words, window=window, slop=slop)
-        found.append(materialize(index.mapInArrow(search, PASSAGES_SCHEMA)))
-    return reduce(DataFrame.union, found, no_rows(index.sparkSession, PASSAGES_SCHEMA))
+    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    gathered = items.selectExpr("string(id) AS id", "text").repartition(1 + n_bytes // block_bytes)
+    blocks = gathered.mapInArrow(lambda batches: _packed(batches, block_bytes), _BLOCK_SCHEMA)
+    if n_bytes <= min(broadcast_limit_bytes(index.sparkSession), bundle_bytes):
+        return materialize(_search_in_place(index, blocks, window, slop))
+    return materialize(_search_in_bundles(index, blocks, 1 + n_bytes // bundle_bytes, window, slop))
 
 
 def contamination_report(index: DataFrame, passages: DataFrame) -> DataFrame:
@@ -69,39 +74,69 @@ def contamination_report(index: DataFrame, passages: DataFrame) -> DataFrame:
     return report.select("id", "n_words", *named(n_hit="coalesce(n_hit, 0)", item_ids="coalesce(item_ids, array())"))
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    block, size = [], 0
-    for item in items.repartition(total_bytes // block_bytes + 1).toLocalIterator():
-        if block and size + len(item.text) > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text)
-    if block:
-        yield block
+def _search_in_place(index: DataFrame, blocks: DataFrame, window: int, slop: int) -> DataFrame:
+    sent = index.sparkSession.sparkContext.broadcast(blocks.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_segments(batches, sent.value, window, slop)
+
+    return index.mapInArrow(search, PASSAGES_SCHEMA)
+
+
+def _search_in_bundles(index: DataFrame, blocks: DataFrame, n_bundles: int, window: int, slop: int) -> DataFrame:
+    """Give each bundle of blocks and each share of the segments a task in which they meet."""
+    n_shares = max(index.sparkSession.sparkContext.defaultParallelism, estimated_bytes(index) // _INDEX_BYTES_PER_TASK)
+    segments = add_columns(index, share=f"pmod(xxhash64(ids), {n_shares})", bundle=f"explode(sequence(0, {n_bundles - 1}))")
+    blocks = add_columns(blocks, share=f"explode(sequence(0, {n_shares - 1}))", bundle=f"pmod(xxhash64(item_ids, word_ids), {n_bundles})")
+    both = add_columns(segments.unionByName(blocks, allowMissingColumns=True), task=f"int(share * {n_bundles} + bundle)")
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        own_segments, own_blocks = rows.filter(rows["ids"].is_valid()), rows.filter(rows["ids"].is_null())
+        return _search_segments(own_segments.to_batches(), own_blocks, window, slop)
 
-def _windows(items: Words, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the item of every window and a row of its word ids."""
-    lengths = np.minimum(items.counts, window)
+    return both.repartitionById(n_shares * n_bundles, "task").groupBy("task").applyInArrow(search, PASSAGES_SCHEMA)
+
+
+def _packed(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in text_chunks(batch["text"], block_bytes):
+            words = split_words(batch["text"][chunk], NOT_ALPHANUMERIC)
+            yield pa.record_batch(
+                {
+                    "item_ids": pa.array([batch["id"][chunk].to_pylist()], pa.list_(pa.string())),
+                    "vocabulary": [b" ".join(words.vocabulary.to_pylist())],
+                    "word_ids": [words.ids.astype("<i4").tobytes()],
+                    "bounds": [words.bounds.astype("<i8").tobytes()],
+                }
+            )
+
+
+def _unpacked(block: dict) -> tuple[pa.Array, Words]:
+    vocabulary = pc.split_pattern(pa.array([block["vocabulary"]]), b" ").flatten()
+    words = Words(vocabulary, np.frombuffer(block["word_ids"], "<i4"), np.frombuffer(block["bounds"], "<i8"))
+    return pa.array(block["item_ids"], pa.string()), words
+
+
+def _windows(items: Words, terms: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the item and the row of ``terms`` of every window without a missing term."""
+    lengths, n_missing = np.minimum(items.counts, window), bounds_of(terms < 0)
     for length in np.unique(lengths[lengths > 0]):
         chosen = np.flatnonzero(lengths == length)
         n_windows = items.counts[chosen] - length + 1
         starts = ranges(items.bounds[chosen], n_windows)
-        yield np.repeat(chosen, n_windows), items.ids[starts[:, None] + np.arange(length)]
+        complete = n_missing[starts] == n_missing[starts + length]
+        yield np.repeat(chosen, n_windows)[complete], terms[starts[complete, None] + np.arange(length)]
 
 
 def _search_segments(
-    batches: Iterator[pa.RecordBatch], item_ids: pa.Array, items: Words, window: int, slop: int
+    batches: Iterable[pa.RecordBatch], blocks: pa.Table, window: int, slop: int
 ) -> Iterator[pa.RecordBatch]:
-    windows = list(_windows(items, window))
-    for batch in batches:
-        for row in batch.to_struct_array():
-            segment = Segment(row.as_py())
-            terms = segment.term_numbers(items.vocabulary)
-            for item_of, word_ids in windows:
-                for phrase, ids, starts, ends in segment.search(terms[word_ids], slop):
+    opened = [_unpacked(block) for block in blocks.to_pylist()]
+    for segment in (Segment(row.as_py()) for batch in batches for row in batch.to_struct_array()):
+        for item_ids, items in opened:
+            for item_of, phrases in _windows(items, segment.term_numbers(items.vocabulary)[items.ids], window):
+                for phrase, ids, starts, ends in segment.search(phrases, slop):
                     ids, item, starts, ends = _merge_overlaps(ids, item_of[phrase], starts, ends)
                     yield pa.record_batch({"id": ids, "item_id": item_ids.take(item), "start": starts, "end": ends})
 

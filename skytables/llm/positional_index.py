@@ -40,6 +40,8 @@ def build_index(
 
     A null text has no words. Ids are integers; rows without one are left out, and rows that share one count
     once, with their greatest text. To index those too, pass the keys of :func:`~skytables.llm.keys.key_documents`.
+    Other columns are ignored, and an empty table gives no segments. A text is never split between segments, so a
+    task needs about 20 times the longest one in memory.
     """
     texts = spread_texts(one_text_per_id(docs, id_col, text_col).withColumn("id", F.col("id").cast("long")))
     path = path or new_folder(docs.sparkSession, "index")

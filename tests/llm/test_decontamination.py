@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from skytables.llm import decontamination
 from skytables.llm.decontamination import contamination_report, find_passages
 from skytables.llm.positional_index import build_index
 from tests import brute_force as brute
@@ -55,6 +56,20 @@ def test_search_equals_brute_force(spark, window, slop, block_bytes):
     assert 0 < sum(n_hit for _, _, n_hit, _ in expected) < 0.9 * sum(n_words for _, n_words, _, _ in expected)
 
 
+@pytest.mark.parametrize(("broadcast_limit", "bundle_bytes", "n_bundles"), [("1m", 9000, 1), ("99", 9000, 1), ("1m", 300, 3)])
+def test_a_segment_is_opened_once_for_all_blocks_of_a_bundle(spark, setting, monkeypatch, broadcast_limit, bundle_bytes, n_bundles):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    segment, n_opened = decontamination.Segment, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(decontamination, "Segment", lambda row: n_opened.add(1) or segment(row))
+    random = np.random.default_rng(2)
+    texts = [prose(random, 50, n_distinct=9) for _ in range(40)]
+    items = [(item_id, prose(random, 9, n_distinct=9)[:20]) for item_id in range(40)]
+    index = build_index(documents(spark, texts))
+    passages = find_passages(index, benchmark(spark, items), window=4, block_bytes=80, bundle_bytes=bundle_bytes)
+    assert sorted(rows_of(contamination_report(index, passages))) == expected_report(texts, items, 4)
+    assert n_opened.value == n_bundles * index.count()
+
+
 def test_a_stored_index_gives_places_and_never_matches_across_documents(spark, tmp_path):
     texts = ["So: The QUICK, brown fox-jumps!", "the quick", "brown fox", "the quick red brown"]
     build_index(documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id"), str(tmp_path / "index"))
