@@ -111,7 +111,8 @@ def format_conversations(
 
     Turns go by ``turn`` with nulls last, in a null part, and ties by role and text. Repeated rows are
     separate turns, a null role or text is empty, and a null ``conv_id`` is one conversation. Other columns
-    are ignored. Each assembled text is parsed once more, and a difference stops the job.
+    are ignored, and an empty table gives no rows. Each assembled text is parsed once more, and a difference
+    stops the job.
     """
     rows = format_turns(turns, template).withColumn("part", F.floor(F.col("turn") / turns_per_part))
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")

@@ -20,7 +20,7 @@ MAX_COPIES = 2
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages``, ``benchmark`` or ``conversations``."""
+    """Read ``documents``, ``labels``, ``pages``, ``benchmark``, ``conversations`` or ``embeddings``."""
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 

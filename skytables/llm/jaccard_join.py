@@ -26,16 +26,13 @@ from skytables.plans.scratch import materialize, materialize_with_total
 from skytables.plans.sizing import shuffle_partitions
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named
-from skytables.plans.tasks import ending_silent_workers, ship_with_tasks
+from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Besides its shingles, a set adds this much to the load of a cell, which bounds the sets in it too.
 _LOAD_PER_SET = 50
 
-# A bucket of shingles is counted in seconds, so a worker that is silent for this long has hung.
-_MAX_SILENT_SECONDS = 90
-
 _LINK_TYPE = np.dtype([("a", np.int64), ("b", np.int64), ("jaccard", np.float64)])
 
 
@@ -136,7 +133,8 @@ def jaccard_join(
     text, or one without words, has an empty set and links with nothing. Ids are integers; rows without one
     are left out, and rows that share one count once, with their greatest text. To join those too, pass the
     keys of :func:`~skytables.llm.keys.key_documents`. ``cell_load`` is the number of shingles that a task aims
-    to hold at a time, and does not change the result.
+    to hold at a time, and does not change the result; a longer text is still held whole. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError(f"need shingle_words >= 1 and 0 < threshold <= 1, got {shingle_words} and {threshold}")
@@ -150,8 +148,7 @@ def jaccard_join(
     members = lookup_join(summaries, copied, ["fingerprint"], "left")
     members = materialize(members.selectExpr("id", "size", "coalesce(first, id) AS representative"))
     wanted = members.where("id = representative AND size > 0")
-    with ending_silent_workers(docs.sparkSession, _MAX_SILENT_SECONDS):
-        sets = materialize(shared_shingles(texts, wanted, n_postings, shingle_words, exact))
+    sets = materialize(shared_shingles(texts, wanted, n_postings, shingle_words, exact))
     return JaccardJoin(members, sets, _visits(sets, exact, cell_load), exact, cell_load, id_col)
 
 

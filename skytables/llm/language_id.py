@@ -19,7 +19,7 @@ from skytables.llm.arrays import bounds_of, owners_of, row_sums, to_lists
 from skytables.llm.scripts import N_SCRIPTS, ScriptSplitter, ScriptWords
 from skytables.llm.vector_sums import ENTRIES_SCHEMA, as_entries, sum_entries
 from skytables.llm.viterbi import best_spans
-from skytables.llm.words import chain_hashes, text_chunks, text_function
+from skytables.llm.words import CHUNK_BYTES, chain_hashes, text_chunks, text_function
 from skytables.plans.stages import quoted
 from skytables.plans.tasks import ship_with_tasks
 
@@ -41,6 +41,9 @@ _SHARED_WEIGHT = 0.05
 _UNITS_PER_NAT = 256
 _EXCLUDED = -(2**28)
 
+# Decoding holds scores for every word and language, so the bytes of a chunk times the languages are bounded.
+_SCORED_BYTES = 16 * 1024**2
+
 _RESULT_TYPE = "struct<lang string, score double, spans array<struct<lang string, start long, end long>>>"
 
 
@@ -62,7 +65,8 @@ class LanguageModel:
         letter, is ``und`` with score 0 and no spans. Words of an unknown script favour no language.
         """
         penalty = round(switch_penalty * _UNITS_PER_NAT)
-        return text_function(lambda texts: self._identify(texts, penalty), _RESULT_TYPE)(text)
+        chunk_bytes = min(CHUNK_BYTES, _SCORED_BYTES // len(self.languages))
+        return text_function(lambda texts: self._identify(texts, penalty), _RESULT_TYPE, chunk_bytes)(text)
 
     def _identify(self, texts: pa.Array, penalty: int) -> pa.Array:
         words = self.splitter.split(texts)
@@ -100,6 +104,7 @@ def fit_language_model(docs: DataFrame, *, text_col: str = "text", lang_col: str
     """Count the scripts and n-grams of all rows that have a language. Only the totals are collected.
 
     Without such rows the model knows only ``und``. More than ``MAX_LANGUAGES`` languages are refused.
+    Repeated rows count each time, null texts add nothing, and other columns are ignored.
     """
     labelled = docs.select(F.col(quoted(lang_col)).cast("string").alias("lang"), F.col(quoted(text_col)).alias("text"))
     labelled = labelled.where("lang IS NOT NULL")

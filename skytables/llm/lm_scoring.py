@@ -31,7 +31,8 @@ def language_model_scores(
     for comparison ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` of a word unigram model.
 
     A null or empty text is just the end token. Every row counts and is scored, also if its id is null or
-    repeated.
+    repeated. Other columns are ignored, and an empty table gives no rows. A text is encoded whole, so a task
+    needs some tens of times its longest one in memory.
     """
     rows = key_documents(docs, id_col, text_col).rows
     texts, training = spread_texts(rows.selectExpr("key AS id", "id AS own_id", "text")), is_training(F.col("own_id"))

@@ -92,7 +92,8 @@ def plan_mix(
     No target exceeds ``max_copies`` times its source; the excess is shared among the others. Each source
     ends within half a document of its target. A null source is a source of its own, and a document whose
     size is null or 0 gets no copy. Rounding draws by id and ``seed``, so reruns agree, and rows that are
-    equal in id, source and size get the same number of copies.
+    equal in id, source and size get the same number of copies: for the rounding they are one large document.
+    Other columns are ignored, and an empty table gives an empty mix.
     """
     if total_share < 0 or max_copies < 1:
         raise ValueError(f"need total_share >= 0 and max_copies >= 1, got {total_share} and {max_copies}")

@@ -112,6 +112,8 @@ def plan_cascade(
     """Run every rule on the documents of ``sample_size`` ids, on the executors, and order the rules by it.
 
     Rules that reject nothing more come last, cheapest first. With no documents, the given order stays.
+    Repeated rows are sampled together, rows without an id not at all, and other columns are ignored. The order
+    never changes which texts are kept.
     """
     texts = id_and_text(docs, id_col, text_col)
     sample = texts.join(F.broadcast(draw_ids(texts.select("id"), sample_size)), "id", "left_semi")

@@ -1,6 +1,7 @@
 """Splitting Arrow batches of text into words without making a Python object per word.
 
-Separators are ASCII, so the split works on UTF-8 bytes. A null text has no words.
+Separators are ASCII, so the split works on UTF-8 bytes. A null text has no words. A text is never cut, so a
+task needs some tens of times its longest one in memory.
 """
 
 from __future__ import annotations
@@ -96,10 +97,12 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice
     return slices_within(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[[Column | str], Column]:
     """Turn a function from a chunk of texts to one value per text into a function of a Spark column."""
 
     def compute_in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in text_chunks(texts)] or [compute(texts)])
+        return pa.concat_arrays([compute(texts[chunk]) for chunk in text_chunks(texts, chunk_bytes)] or [compute(texts)])
 
     return F.arrow_udf(compute_in_chunks, result_type)

@@ -92,6 +92,31 @@ def test_training_learns_from_context_whatever_the_partitioning(spark):
     assert sum(map(probability, range(model.end_id + 1))) == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_equal_attention_computed_token_by_token(spark):
+    texts = [prose(np.random.default_rng(n_words), n_words) for n_words in range(12)]
+    encoded = id_and_text(documents(spark, texts), "doc_id", "text")
+    encoded = materialize(encoded.select("id", encode_subwords("text", BYTES).alias("subwords")))
+    model = fit_attention_model(encoded, BYTES, TINY)
+    parts = TINY.unpack(model.weights.astype(float))
+
+    def log_probability(context, token):
+        seen = parts["embeddings"][model.embedding_of[context]]
+        attention = np.exp(seen @ (seen[-1] @ parts["query"]) / TINY.width + parts["distance_bias"][0, : len(seen)][::-1])
+        hidden = np.tanh(seen[-1] @ parts["own"] + attention / attention.sum() @ seen @ parts["attended"])
+        logits = hidden @ parts["output"] + parts["class_bias"][0]
+        in_class = model.log_slot_share[model.embedding_of[context[-1]], model.slot_of[token]] + model.log_share[token]
+        return logits[model.class_of[token]] - np.logaddexp.reduce(logits) + in_class
+
+    def plain_score(text):
+        ids = [model.end_id, *"".join(f" {word}" for word in words_of(text)).encode(), model.end_id]
+        # Windows of 6 overlap by 1, so they start 5 apart, and each but the first skips its first token.
+        contexts = (ids[max(place - 1, 0) // 5 * 5 : place + 1] for place in range(len(ids) - 1))
+        return sum(map(log_probability, contexts, ids[1:])) / math.log(10)
+
+    found = dict(rows_of(encoded.select("id", model.score(encoded.subwords))))
+    assert found == pytest.approx(dict(enumerate(map(plain_score, texts))), rel=1e-5)
+
+
 @pytest.mark.parametrize(
     ("settings", "n_passes"), [({}, 1), ({"tokens_per_shard": 10}, 1), ({"tokens_per_shard": 10, "n_passes": 3}, 3)]
 )
