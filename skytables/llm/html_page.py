@@ -22,7 +22,7 @@ _PAGE_FRAME = frozenset("html head body".split())
 
 # Elements, ARIA roles and words in class names or ids that mark something other than an article.
 _FURNITURE_TAGS = frozenset(
-    "nav aside footer form menu dialog button select label svg canvas object video audio template".split()
+    "nav aside footer menu dialog button select label svg canvas object video audio template".split()
 )
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search menu dialog alert alertdialog".split())
 _FURNITURE_WORDS = frozenset(
@@ -32,6 +32,13 @@ _FURNITURE_WORDS = frozenset(
     comments replies disqus""".split()
 )
 
+# Words that only say where or in what shape something is, as in "comment-list" and "top-banner".
+_LAYOUT_WORDS = frozenset(
+    """site page main primary secondary top bottom left right inner outer inline mobile area section block box bar
+    panel container wrap wrapper slot unit list item items thread body text link links button buttons icons post
+    posts articles reader user""".split()
+)
+
 # Classes such as "has-sidebar" and "tag-social" describe the content; they do not name the element.
 _DESCRIPTIVE_CLASSES = ("has-", "no-", "with-", "tag-", "category-")
 
@@ -54,6 +61,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class Sign:
+    """How strongly markup says that an element is furniture, such as a menu, an advert or a comment.
+
+    A ``HINT`` is one such word among others in a class or id, as in "social-history". A ``NAME`` is a whole class or
+    id that says nothing else, or a form. Other tags, roles and being hidden make it ``CERTAIN``.
+    """
+
+    NONE, HINT, NAME, CERTAIN = range(4)
+
+
 @dataclass
 class Element:
     """A block element. ``name`` is its first class or its id, without a serial number."""
@@ -61,7 +78,7 @@ class Element:
     tag: str
     parent: int
     name: str = ""
-    is_furniture: bool = False
+    sign: int = Sign.NONE
     is_article: bool = False
 
 
@@ -106,7 +123,7 @@ class _PageBuilder:
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._in_code = False
         self._muting_tag, self._muting_depth, self._muted_in = "", 0, 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -124,7 +141,10 @@ class _PageBuilder:
             self._muting_depth += tag == self._muting_tag
         elif tag not in _VOID and tag not in _PAGE_FRAME:
             self._in_link |= tag == "a" and "href" in attributes.lower()
-            if not attributes.endswith("/") and _describe(tag, attributes, self._current).is_furniture:
+            self._in_code |= tag == "code"
+            # In program code, classes name the kinds of tokens, such as comments.
+            least_sign = Sign.CERTAIN if self._in_code or self._n_open["pre"] else Sign.NAME
+            if not attributes.endswith("/") and _describe(tag, attributes, self._current).sign >= least_sign:
                 self._muting_tag, self._muting_depth, self._muted_in = tag, 1, self._current
 
     def close(self, tag: str) -> None:
@@ -135,6 +155,7 @@ class _PageBuilder:
                     pass
         else:
             self._in_link &= tag != "a"
+            self._in_code &= tag != "code"
             self._muting_depth -= self._muting_depth > 0 and tag == self._muting_tag
 
     def add_text(self, text: str) -> None:
@@ -158,22 +179,22 @@ class _PageBuilder:
 
 
 def _describe(tag: str, attribute_text: str, parent: int) -> Element:
-    element = Element(tag, parent, "", tag in _FURNITURE_TAGS, tag in ("article", "main"))
+    sign = Sign.CERTAIN if tag in _FURNITURE_TAGS else Sign.NAME if tag == "form" else Sign.NONE
+    element = Element(tag, parent, "", sign, tag in ("article", "main"))
     if attribute_text:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
         names = f"{attributes.get('class', '')} {attributes.get('id', '') * (tag not in HEADINGS)}".split()
         role = attributes.get("role", "")
         element.is_article |= role in ("main", "article") or attributes.get("itemprop") == "articleBody"
-        element.is_furniture |= (
-            role in _FURNITURE_ROLES
-            or "hidden" in attributes
-            or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-            or any(map(_names_furniture, names))
-        )
+        if role in _FURNITURE_ROLES or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+            sign = Sign.CERTAIN
+        element.sign = max([sign, *map(_sign_of_name, names)])
         element.name = _SERIAL_NUMBER.sub("", names[0]) if names else ""
     return element
 
 
-def _names_furniture(name: str) -> bool:
-    words = map(str.lower, _NAME_WORD.findall(name))
-    return not name.startswith(_DESCRIPTIVE_CLASSES) and not _FURNITURE_WORDS.isdisjoint(words)
+def _sign_of_name(name: str) -> int:
+    words = set(map(str.lower, _NAME_WORD.findall(name)))
+    if name.startswith(_DESCRIPTIVE_CLASSES) or _FURNITURE_WORDS.isdisjoint(words):
+        return Sign.NONE
+    return Sign.HINT if words - _FURNITURE_WORDS - _LAYOUT_WORDS else Sign.NAME

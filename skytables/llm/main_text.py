@@ -1,7 +1,8 @@
 """Pruning one page down to its article, given which of its elements its site finds unimportant.
 
 Entropy across a site exposes whatever its pages repeat. It cannot expose adverts and reader comments,
-which differ on every page, nor anything on a site of one page. Those are recognised by their markup.
+which differ on every page, nor anything on a site of one page. Those are recognised by their markup, but
+a word in a class name counts only where the page's structure agrees with it.
 """
 
 from __future__ import annotations
@@ -9,104 +10,158 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import dropwhile
 
-from skytables.llm.html_page import PARAGRAPHS, PROSE, Block, Page
+from skytables.llm.html_page import HEADINGS, PARAGRAPHS, PROSE, Block, Page, Sign
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A container with more of its text in links than this is a menu.
+# A container with more of its text in links than this is a menu. Where its name hints at that, less will do.
 _MAX_LINK_SHARE = 0.7
+_MAX_HINTED_LINK_SHARE = 0.4
 
-# An unmarked article begins with the element that holds all paragraphs and this share of the text.
-_PARAGRAPHS_SHARE = 0.5
+# A form with more of the text than this wraps the page, whatever lies outside it.
+_MIN_PAGE_FORM_SHARE = 0.9
+
+_RUNNING_TEXT = PROSE - HEADINGS
 
 
 def main_text(page: Page, unimportant: Sequence[bool]) -> str:
-    """The article's blocks, one per line. If pruning by importance would leave nothing, markup alone decides."""
+    """The article's blocks, one per line."""
+    return "\n".join(block.text for block in article_blocks(page, unimportant))
+
+
+def article_blocks(page: Page, unimportant: Sequence[bool]) -> list[Block]:
+    """The blocks that remain. If pruning by importance would leave only headings or nothing, markup alone decides."""
     furniture = _furniture(page)
-    blocks = _article(page, furniture, unimportant) or _article(page, furniture, [False] * len(page.elements))
-    return "\n".join(block.text for block in blocks)
+    blocks = _article(page, furniture, unimportant)
+    if all(page.elements[block.element].tag in HEADINGS for block in blocks):
+        return _article(page, furniture, [False] * len(page.elements))
+    return blocks
 
 
 def _article(page: Page, furniture: list[bool], unimportant: Sequence[bool]) -> list[Block]:
-    elements = page.elements
-    marks = ((number, 1) for number, element in enumerate(elements) if element.is_article and not furniture[number])
-    holds_mark = _subtree_sums(page, marks)
+    is_mark = [element.is_article and not cut for element, cut in zip(page.elements, furniture)]
+    in_mark, holds_mark = with_descendants(page, is_mark), _subtree_sums(page, enumerate(is_mark))
     boilerplate = [low and not held for low, held in zip(unimportant, holds_mark)]
-    in_mark = _with_descendants(page, [element.is_article for element in elements])
+    if any(boilerplate):
+        boilerplate = _sparing_the_story(page, boilerplate, _outside(page, furniture), in_mark)
     blocks = _outside(page, _pruned(page, furniture, boilerplate, in_mark))
-    marked_root = _marked_root(page, blocks)
-    root = marked_root or _prose_root(page, blocks)
-    in_root = _with_descendants(page, [number == root for number in range(len(elements))])
+    if marked := [block for block in blocks if in_mark[block.element]]:
+        return marked
+
+    root = _prose_root(page, blocks)
+    in_root = with_descendants(page, [number == root for number in range(len(page.elements))])
     kept = _outside(page, _pruned(page, furniture, boilerplate, in_root if root else _in_article_parts(page, blocks)))
-    if marked_root:
-        return [block for block in kept if in_root[block.element]]
     # Nothing shows where an unmarked article ends, so all that follows its start stays unless it is pruned.
     return list(dropwhile(lambda block: not in_root[block.element], kept))
 
 
+def _sparing_the_story(page: Page, boilerplate: list[bool], blocks: list[Block], in_mark: list[bool]) -> list[bool]:
+    """A branch with most of the article is no boilerplate, even if the site has published that story twice."""
+    marked = [block for block in blocks if in_mark[block.element]]
+    story = marked or [block for block in blocks if page.elements[block.element].tag in PARAGRAPHS]
+    total = sum(len(block.text) for block in marked or blocks)
+    spared = with_descendants(page, [low and 2 * held > total for low, held in zip(boilerplate, _chars(page, story))])
+    return [low and not is_spared for low, is_spared in zip(boilerplate, spared)]
+
+
 def _pruned(page: Page, furniture: list[bool], boilerplate: list[bool], in_article: list[bool]) -> list[bool]:
     """Plain prose inside an article stays even if the site repeats it, as it may a standard heading."""
     cut = [
         marked or (repeated and not (inside and element.tag in PROSE and not element.name))
         for element, marked, repeated, inside in zip(page.elements, furniture, boilerplate, in_article)
     ]
-    return _with_descendants(page, cut)
+    return with_descendants(page, cut)
 
 
 def _furniture(page: Page) -> list[bool]:
-    """The elements that markup or links show to be no part of the article."""
-    elements = page.elements
-    chars = _subtree_sums(page, ((block.element, len(block.text)) for block in page.blocks))
-    links = _subtree_sums(page, ((block.element, block.link_chars) for block in page.blocks))
-    titles = _subtree_sums(page, ((number, element.tag in ("h1", "main")) for number, element in enumerate(elements)))
-    in_article = _with_descendants(page, [element.is_article for element in elements])
+    """The elements that markup or links show to be no part of the article, from the surest signs to the weakest."""
+    cut = _certain_furniture(page)
+    for sign, confirm in ((Sign.NAME, _named_furniture), (Sign.HINT, _hinted_furniture)):
+        suspects = [number for number, element in enumerate(page.elements) if element.sign == sign and not cut[number]]
+        if suspects:
+            for number in confirm(page, suspects, _outside(page, cut)):
+                cut[number] = True
+            cut = with_descendants(page, cut)
+    return cut
+
+
+def _certain_furniture(page: Page) -> list[bool]:
+    elements, chars, links = page.elements, _chars(page, page.blocks), _link_chars(page, page.blocks)
+    titles, in_article = _titles(page), with_descendants(page, [element.is_article for element in elements])
     marked = [False]
     for number, element in enumerate(elements[1:], 1):
         is_site_header = "header" in (element.tag, element.name.removeprefix("site-")) and not in_article[number]
         is_prose = element.tag in PARAGRAPHS or (in_article[number] and element.tag in PROSE and not element.name)
         is_menu = not is_prose and not titles[number] and links[number] > _MAX_LINK_SHARE * chars[number]
-        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        wraps_page = titles[number] and 2 * (chars[number] - links[number]) > chars[0] - links[0]
-        marked.append(is_site_header or is_menu or (element.is_furniture and not wraps_page))
-    return _with_descendants(page, marked)
-
-
-def _marked_root(page: Page, blocks: list[Block]) -> int:
-    """The innermost marked article with most of the marked text, or 0 if no text is marked."""
-    elements = page.elements
-    chars = _subtree_sums(page, ((block.element, len(block.text)) for block in blocks))
-    marks = [number for number, element in enumerate(elements) if element.is_article and chars[number]]
-    if not marks:
-        return 0
-    largest = max(marks, key=chars.__getitem__)
-    inside = _with_descendants(page, [number == largest for number in range(len(elements))])
-    root = max(number for number in marks if inside[number] and 2 * chars[number] > chars[largest])
-    title_is_above = any(elements[block.element].tag == "h1" and largest < block.element < root for block in blocks)
-    return largest if title_is_above else root
+        marked.append(is_site_header or is_menu or element.sign == Sign.CERTAIN)
+    return with_descendants(page, marked)
+
+
+def _named_furniture(page: Page, suspects: list[int], blocks: list[Block]) -> list[int]:
+    """A name is believed unless its element wraps the page, as some sites' forms do.
+
+    A wrapper has most of the text, and leaves the rest of the page without the makings of an article.
+    """
+    chars, titles, running = _chars(page, blocks), _titles(page), _chars(page, blocks, _RUNNING_TEXT)
+
+    def wraps_page(number: int) -> bool:
+        is_whole_form = page.elements[number].tag == "form" and chars[number] > _MIN_PAGE_FORM_SHARE * chars[0]
+        holds_article = titles[number] or (not titles[0] and running[number] == running[0])
+        return is_whole_form or (holds_article and 2 * chars[number] > chars[0])
+
+    return [number for number in suspects if not wraps_page(number)]
+
+
+def _hinted_furniture(page: Page, suspects: list[int], blocks: list[Block]) -> list[int]:
+    """A hint is believed of an element that is full of links, or that lies beside the article and is no part of it."""
+    elements, chars, links = page.elements, _chars(page, blocks), _link_chars(page, blocks)
+    is_mark = [element.is_article and held > 0 for element, held in zip(elements, chars)]
+    is_story = [marked and element.tag != "main" for element, marked in zip(elements, is_mark)]
+    if any(is_mark):
+        inside, holds_mark = with_descendants(page, is_story if any(is_story) else is_mark), enumerate(is_mark)
+        belongs = [within or held > 0 for within, held in zip(inside, _subtree_sums(page, holds_mark))]
+    else:
+        headings, running = _chars(page, blocks, HEADINGS), _chars(page, blocks, _RUNNING_TEXT)
+        is_part = [2 * held > chars[0] or min(both) > 0 for held, *both in zip(chars, headings, running)]
+        is_doubtful = [element.sign == Sign.HINT and not part for element, part in zip(elements, is_part)]
+        doubtful = with_descendants(page, is_doubtful)
+        root = _prose_root(page, [block for block in blocks if not doubtful[block.element]])
+        inside = with_descendants(page, [number == root != 0 for number in range(len(elements))])
+        belongs = [within or part for within, part in zip(inside, is_part)]
+    is_linked = [linked > _MAX_HINTED_LINK_SHARE * held and 2 * held < chars[0] for linked, held in zip(links, chars)]
+    return [number for number in suspects if is_linked[number] or not belongs[number]]
 
 
 def _prose_root(page: Page, blocks: list[Block]) -> int:
     """The innermost container of all prose, headlines included, and of most of the text."""
-    chars = _subtree_sums(page, ((block.element, len(block.text)) for block in blocks))
-    prose = _prose_counts(page, blocks)
+    chars, prose = _chars(page, blocks), _chars(page, blocks, PROSE)
     around_prose = (
         number
         for number, element in enumerate(page.elements)
-        if element.tag not in PROSE and prose[number] == prose[0] > 0 and chars[number] > _PARAGRAPHS_SHARE * chars[0]
+        if element.tag not in PROSE and prose[number] == prose[0] > 0 and 2 * chars[number] > chars[0]
     )
     return max(around_prose, default=0)
 
 
 def _in_article_parts(page: Page, blocks: list[Block]) -> list[bool]:
-    """Where only the body holds the whole article, its parts are the containers with a mark or with prose."""
-    counted = zip(page.elements[1:], _prose_counts(page, blocks)[1:])
-    parts = [element.is_article or (count > 0 and element.tag not in PROSE) for element, count in counted]
-    return _with_descendants(page, [False, *parts])
+    """Where only the body holds the whole article, its parts are the containers with prose."""
+    counted = zip(page.elements[1:], _chars(page, blocks, PROSE)[1:])
+    return with_descendants(page, [False, *(prose > 0 and element.tag not in PROSE for element, prose in counted)])
+
+
+def _chars(page: Page, blocks: list[Block], tags: frozenset[str] | None = None) -> list[int]:
+    """How much of the text of some blocks each element holds; with ``tags``, only of the blocks directly in such."""
+    chosen = blocks if tags is None else (block for block in blocks if page.elements[block.element].tag in tags)
+    return _subtree_sums(page, ((block.element, len(block.text)) for block in chosen))
+
+
+def _link_chars(page: Page, blocks: list[Block]) -> list[int]:
+    return _subtree_sums(page, ((block.element, block.link_chars) for block in blocks))
 
 
-def _prose_counts(page: Page, blocks: list[Block]) -> list[int]:
-    return _subtree_sums(page, ((block.element, page.elements[block.element].tag in PROSE) for block in blocks))
+def _titles(page: Page) -> list[int]:
+    return _subtree_sums(page, enumerate(element.tag in ("h1", "main") for element in page.elements))
 
 
 def _subtree_sums(page: Page, amounts: Iterable[tuple[int, int]]) -> list[int]:
@@ -118,7 +173,8 @@ def _subtree_sums(page: Page, amounts: Iterable[tuple[int, int]]) -> list[int]:
     return sums
 
 
-def _with_descendants(page: Page, chosen: Sequence[bool]) -> list[bool]:
+def with_descendants(page: Page, chosen: Sequence[bool]) -> list[bool]:
+    """For each element, whether it or one of its ancestors is chosen."""
     covered = list(chosen)
     for number, element in enumerate(page.elements[1:], 1):
         covered[number] = covered[number] or covered[element.parent]

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytables.llm.arrays import bounds_of, find, slices_within, to_lists
-from skytables.llm.html_page import PARAGRAPHS, Page, parse_page
+from skytables.llm.html_page import HEADINGS, PARAGRAPHS, PROSE, Page, parse_page
 from skytables.llm.inputs import spread_texts
-from skytables.llm.main_text import main_text
+from skytables.llm.main_text import article_blocks, main_text, with_descendants
 from skytables.llm.words import as_bytes, text_function
 from skytables.plans.scratch import materialize
 from skytables.plans.sizing import broadcast_limit_bytes
@@ -35,8 +35,13 @@ ship_with_tasks(__name__)
 # How much of its children's importance a node with a single style inherits.
 ATTENUATION = 0.9
 
+# Outside articles and prose, a text on this many pages counts as fully repeated however large its site is.
+# That exposes notices and slogans that take turns.
+_PAGES_OF_A_NOTICE = 8
+_ALL_PAGES = 2**62
+
 _ABOVE_ROOT = 0
-_OBSERVED = ("node", "parent", "depth", "value", "chars")
+_OBSERVED = ("node", "parent", "depth", "value", "chars", "enough")
 _PAGE_TYPE = f"struct<article long, observed array<struct<{', '.join(f'{name} long' for name in _OBSERVED)}>>>"
 _RATED_SCHEMA = "host string, node long, parent long, depth long, chars long, weighted double, importance double"
 
@@ -46,8 +51,9 @@ def build_style_trees(
 ) -> DataFrame:
     """A stored table with a row per ``host`` and ``node``, and the ``importance`` of its branch, from 0 to 1.
 
-    All pages with a host count, and those with the same article count once. Every node that is on two or
-    more pages is rated. ``nodes_per_group`` bounds the memory of a task and does not change the ratings.
+    All pages with a host count, and those with the same article count once, whatever its headings. Every node
+    that is on two or more pages is rated. ``nodes_per_group`` bounds the memory of a task and does not change
+    the ratings. An empty table gives no rows.
     """
     seen = (
         spread_texts(pages.select(_host(url_col), F.col(quoted(html_col)).alias("html")).where("host != ''"))
@@ -58,17 +64,18 @@ def build_style_trees(
     )
     # An observation without characters is a style, of which a node has one per page. The others are texts.
     place = ["host", "node", "parent", "depth"]
-    values = seen.groupBy(*place, "value").agg(*named(n="count(*)", chars="sum(chars)"))
+    values = seen.groupBy(*place, "value").agg(*named(n="count(*)", chars="sum(chars)", enough="max(enough)"))
     sums = named(
         n_pages="sum(if(chars = 0, n, 0))",
         n_styles="count_if(chars = 0)",
         style_logs="sum(if(chars = 0, n * ln(n), 0))",
-        text_logs="sum(chars * ln(n))",
+        text_logs="sum(chars * ln(least(n, enough)))",
+        enough="max(enough)",
         chars="sum(chars)",
     )
     entropies = named(
         presentation="1 - style_logs / n_pages / ln(n_pages)",
-        content="if(chars > 0, 1 - text_logs / chars / ln(n_pages), 0)",
+        content="if(chars > 0, 1 - text_logs / chars / ln(least(n_pages, enough)), 0)",
     )
     repeated = values.groupBy(*place).agg(*sums).where("n_pages > 1")
     nodes = materialize(repeated.select(*place, "n_pages", "n_styles", "chars", *entropies))
@@ -82,10 +89,11 @@ def extract_main_text(
 
     Branches that ``trees`` rate below ``min_importance`` go, as do those that markup shows to be menus,
     adverts, forms or comments. Null or empty HTML gives an empty text. A page without a tree, as with a
-    null URL, is pruned by its markup alone. Every row is kept, and a column named ``text`` is replaced.
+    null URL, is pruned by its markup alone. Every row is kept, and a column named ``text``, in any
+    letter case, is replaced. A page is parsed whole, so a task needs a few times its size in memory.
     """
     low = trees.where(F.col("importance") < min_importance).select("host", "node")
-    others = [F.col(quoted(name)) for name in pages.columns if name not in (html_col, "text")]
+    others = [F.col(quoted(name)) for name in pages.columns if name.lower() not in (html_col.lower(), "text")]
     rows = pages.select(F.struct(*others).alias("row"), _host(url_col), F.col(quoted(html_col)).alias("html"))
     extract = _extract_by_broadcast if 8 * low.count() <= broadcast_limit_bytes(low.sparkSession) else _extract_by_join
     return extract(spread_texts(rows), low)
@@ -117,7 +125,9 @@ def _parsed(sources: pa.Array) -> Iterator[Page]:
 def _observe_pages(sources: pa.Array) -> pa.Array:
     articles, rows, lengths = [], [], []
     for page in _parsed(sources):
-        articles.append(_hash(main_text(page, [False] * len(page.elements)).encode()))
+        blocks = article_blocks(page, [False] * len(page.elements))
+        story = [block for block in blocks if page.elements[block.element].tag not in HEADINGS] or blocks
+        articles.append(_hash("\n".join(block.text for block in story).encode()))
         rows += (observed := _observe(page))
         lengths.append(len(observed))
     columns = np.array(rows, np.int64).reshape(-1, len(_OBSERVED)).T
@@ -126,17 +136,22 @@ def _observe_pages(sources: pa.Array) -> pa.Array:
 
 
 def _observe(page: Page) -> list[tuple[int, ...]]:
-    """Each node's style on this page, and each of its distinct texts. Digits are ignored, as in dates."""
-    keys = node_keys(page)
+    """Each node's style on this page, and each of its distinct texts.
+
+    Outside articles and prose, digits are ignored, since there they are dates and counters.
+    """
+    keys, in_article = node_keys(page), with_descendants(page, [element.is_article for element in page.elements])
     places, children, texts = {keys[0]: (keys[0], _ABOVE_ROOT, 0)}, defaultdict(list), Counter()
     for key, element in zip(keys[1:], page.elements[1:]):
         parent = keys[element.parent]
         places[key] = (key, parent, places[parent][2] + 1)
         children[parent].append(f"{element.tag}.{element.name}")
     for block in page.blocks:
-        texts[keys[block.element], _hash(block.text.encode().translate(None, b"0123456789"))] += len(block.text)
-    styles = [(*place, ~_hash(" ".join(children[key]).encode()), 0) for key, place in places.items()]
-    return styles + [(*places[key], value, chars) for (key, value), chars in texts.items()]
+        is_content = in_article[block.element] or page.elements[block.element].tag in PROSE
+        ignored, enough = (b"", _ALL_PAGES) if is_content else (b"0123456789", _PAGES_OF_A_NOTICE)
+        texts[keys[block.element], _hash(block.text.encode().translate(None, ignored)), enough] += len(block.text)
+    styles = [(*place, ~_hash(" ".join(children[key]).encode()), 0, 1) for key, place in places.items()]
+    return styles + [(*places[key], value, chars, enough) for (key, value, enough), chars in texts.items()]
 
 
 def _rate_trees(nodes: DataFrame, nodes_per_group: int) -> DataFrame:

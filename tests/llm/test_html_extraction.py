@@ -1,15 +1,19 @@
-"""Main-text extraction. All pages are made up for the tests."""
+"""Main-text extraction. All pages but those of the sample corpus are made up for the tests."""
+
+import re
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skytables.llm import corpus
 from skytables.llm.html_page import parse_page
 from skytables.llm.main_text import main_text
 from skytables.llm.style_tree import build_style_trees, extract_main_text, node_keys
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
+from tests.conftest import sample_tables
 from tests.llm.samples import VERY_LONG_TEXT, prose, with_clashing_columns
 
 SCHEMA = "page_id long, url string, html string"
@@ -56,6 +60,15 @@ def unmarked_page(random, number):
         ("<article><ul><li>a<li>a</ul><table><tr><td>1<td>2<tr><td>3</table><p hidden>no</article>", "a\na\n1\n2\n3"),
         ("<div class='post has-sidebar'><p>kept<script>never closed", "kept"),
         ("<div>loose words</div><div><h2>Title</h2><p>The story itself.</div>", "Title\nThe story itself."),
+        ("<article class='post comments-open'><h2>T</h2><p>story</article><p>elsewhere", "T\nstory"),
+        ("<h1>T</h1><div class=content-sidebar-wrap><div><p>the story</div><div class=sidebar>x</div>", "T\nthe story"),
+        ("<div class=content-sidebar-wrap><article>story</article></div><p>a much longer slogan", "story"),
+        ("<form><h2>T</h2><p>the story<div class=comment-list><p>a much longer remark</div></form>", "T\nthe story"),
+        ("<article><section id=social-history>a</section><section id=related-work>b</section></article>", "a\nb"),
+        ("<div><h1>T</h1><p>the story<p class=social-history>more</div><div class=cookie-law>no", "T\nthe story\nmore"),
+        ("<article><span class=hljs-comment>a</span><pre><span class='token comment'>b</span></pre>", "a\nb"),
+        ("<article><h2>T</h2><p>lead<div itemprop=articleBody>a long body</div><p>end", "T\nlead\na long body\nend"),
+        ("<main><article>one</article><div class=promo-summer>buy</div><article>part two</main>", "one\npart two"),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
@@ -101,6 +114,30 @@ def test_a_site_reveals_boilerplate_that_markup_does_not(spark, either_plan):
     assert "Tell a friend" in by_markup(made[0][0])
 
 
+def test_the_tree_alone_removes_the_menus_adverts_and_footers_that_take_turns_on_a_sample_site(spark):
+    sample = corpus.load(spark, sample_tables("sf0.1"), "pages").selectExpr("*", "split(url, '/')[2] AS host")
+    rows = rows_of(sample.where(sample.host == sample.selectExpr("mode(host)").first()[0]).drop("host"))
+    neutral = [(*row[:2], re.sub(r"<(/?)(nav|ul|li|a|div|article|footer)\b[^>]*>", r"<\1div>", row[2])) for row in rows]
+    pages = brute.table(spark, SCHEMA, neutral)
+    found = dict(rows_of(extract_main_text(pages, build_style_trees(pages)), "page_id", "text"))
+    for (page_id, _, source), (_, _, plain) in zip(rows, neutral):
+        assert found[page_id] == by_markup(source) != by_markup(plain)
+
+
+def test_a_story_published_twice_and_changing_numbers_are_no_boilerplate(spark):
+    story, cases = prose(np.random.default_rng(5), 40), []
+    for tag in ("article", "div"):
+        for title in ("First", "Second"):
+            body = f"<div class=body><p>{story}</div>"
+            cases.append((f"//twice.{tag}", f"<{tag}><h1>{title}</h1>{body}", f"{title}\n{story}"))
+            cases.append((f"//leads.{tag}", f"<{tag}><p>{title} lead</p>{body}", f"{title} lead\n{story}"))
+        for n in range(10):
+            body = f"<p>{'abcdefghij'[n] * 50}<table><tr><td class=num>{n}1</table><p class=result>Final score 3-{n}"
+            cases.append((f"//scores.{tag}", f"<{tag}>{body}", f"{'abcdefghij'[n] * 50}\n{n}1\nFinal score 3-{n}"))
+    pages = brute.table(spark, "url string, html string, expected string", cases).selectExpr("*", "0 AS Text")
+    assert all(text == expected for _, expected, text in rows_of(extract_main_text(pages, build_style_trees(pages))))
+
+
 def test_importance_is_one_less_the_entropy_of_a_text_over_the_pages(spark):
     sources = [f"<div>fixed</div><div>{'ab'[n % 2]}</div><div>{'wxyz'[n]}</div>" for n in range(4)]
     trees = build_style_trees(brute.table(spark, SCHEMA, [(0, "http://example.org", source) for source in sources]))
