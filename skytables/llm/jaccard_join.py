@@ -108,7 +108,7 @@ class JaccardJoin:
             return _link_table(index.spanning_links(components) if spanning else index.all_links(), components)
 
         # Near copies compress so well that adaptive execution would merge these tasks, so their number is fixed.
-        by_cell = cells.repartition(shuffle_partitions(parts.sparkSession), "cell").groupBy("cell")
+        by_cell = cells.repartition(n_cells // 2, "cell").groupBy("cell")
         return by_cell.applyInArrow(join_cell, "a long, b long, jaccard double")
 
     def _named_by_smallest_id(self, labels: DataFrame) -> DataFrame:

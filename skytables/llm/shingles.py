@@ -13,7 +13,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skytables.llm.arrays import bounds_of, find, from_lists, owners_of, ranges, run_bounds, to_lists
@@ -103,12 +103,16 @@ def shared_shingles(texts: DataFrame, wanted: DataFrame, n_postings: int, width:
     def gather_sets(blocks: pa.Table, sizes: pa.Table) -> pa.Table:
         return _ordered_sets(*_unpack(blocks, "shingles", "frequencies"), sizes.sort_by("id"), threshold)
 
-    counted = texts.mapInArrow(by_shingle, _POSTINGS_SCHEMA).groupBy("bucket")
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        needs_more_tasks = n_buckets // 2 > shuffle_partitions(rows.sparkSession)
+        return (rows.repartition(n_buckets // 2, "bucket") if needs_more_tasks else rows).groupBy("bucket")
+
+    counted = by_bucket(texts.mapInArrow(by_shingle, _POSTINGS_SCHEMA))
     shared = counted.applyInArrow(count_bucket, f"{_POSTINGS_SCHEMA}, frequencies array<long>")
     bucket_of = F.arrow_udf(lambda ids: pa.array(_document_bucket(ids.to_numpy(), n_buckets)), "long")
-    homes = wanted.select(bucket_of("id").alias("bucket"), "id", "size").groupBy("bucket")
+    homes = by_bucket(wanted.select(bucket_of("id").alias("bucket"), "id", "size"))
     schema = "id long, size long, shingles array<long>, centrality double"
-    return shared.groupBy("bucket").cogroup(homes).applyInArrow(gather_sets, schema)
+    return by_bucket(shared).cogroup(homes).applyInArrow(gather_sets, schema)
 
 
 def _hot_shingles(texts: DataFrame, width: int, min_postings: float) -> _HotShingles:
