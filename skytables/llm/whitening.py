@@ -66,7 +66,7 @@ class Whitening:
         For whole numbers it is exact, and null if it does not fit a long.
         """
         n = F.lit(self.n_vectors).cast("long")
-        gaps = F.zip_with(vector, F.lit(self.sums), lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+        gaps = F.zip_with(vector, F.lit(self.sums), lambda own, total: F.try_subtract(F.try_multiply(n, own), total))
         zero = F.lit(0).cast("long" if self.sums.dtype.kind == "i" else "double")
         return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
 
@@ -99,8 +99,8 @@ def fit_whitening(
     if not n_vectors:
         return model
 
-    blocks = materialize(vectors.mapInArrow(partial(_centred_blocks, model=model), "block binary"))
     n_tasks = min(_MAX_TASKS, 1 + n_vectors * length // _MIN_ENTRIES_PER_TASK)
+    blocks = materialize(vectors.coalesce(n_tasks).mapInArrow(partial(_centred_blocks, model=model), "block binary"))
     summed = partial(_sum_over_blocks, blocks.coalesce(n_tasks), length)
 
     def products(weights: np.ndarray) -> tuple[np.ndarray, float]:
@@ -110,7 +110,8 @@ def fit_whitening(
     (squared_norm,) = summed(lambda block: np.square(block).sum())
     values, components = leading_singular_vectors(products, length, squared_norm, n_components, seed)
     signs = np.sign(components[np.arange(len(values)), np.abs(components).argmax(axis=1)])
-    model = Whitening(n_vectors, model.sums, components * signs[:, None], values**2 / n_vectors, squared_norm / n_vectors)
+    variances, total_variance = values**2 / n_vectors, squared_norm / n_vectors
+    model = replace(model, components=components * signs[:, None], variances=variances, total_variance=total_variance)
     covariance = summed(lambda block: (scaled := model.scaled(block)).T @ scaled) / n_vectors
     return replace(model, identity_error=float(np.abs(covariance - np.eye(len(values)).ravel()).max(initial=0)))
 
