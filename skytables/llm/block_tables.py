@@ -39,7 +39,7 @@ class BlockTables:
     radius: int
 
     def near(self, queries: DataFrame, id_col: str = "doc_id", fingerprint_col: str = "fingerprint") -> DataFrame:
-        """``query_id``, ``representative`` and ``distance`` of every stored fingerprint within the radius of a query."""
+        """``query_id``, ``representative`` and ``distance`` of each stored fingerprint within a query's radius."""
         asked = _entries(_id_and_fingerprint(queries, id_col, fingerprint_col), self.masks)
         return self._once_each(materialize(asked)).toDF("query_id", "representative", "distance")
 

@@ -86,9 +86,11 @@ def _search_in_place(index: DataFrame, blocks: DataFrame, window: int, slop: int
 def _search_in_bundles(index: DataFrame, blocks: DataFrame, n_bundles: int, window: int, slop: int) -> DataFrame:
     """Give each bundle of blocks and each share of the segments a task in which they meet."""
     n_shares = max(index.sparkSession.sparkContext.defaultParallelism, estimated_bytes(index) // _INDEX_BYTES_PER_TASK)
-    segments = add_columns(index, share=f"pmod(xxhash64(ids), {n_shares})", bundle=f"explode(sequence(0, {n_bundles - 1}))")
-    blocks = add_columns(blocks, share=f"explode(sequence(0, {n_shares - 1}))", bundle=f"pmod(xxhash64(item_ids, word_ids), {n_bundles})")
-    both = add_columns(segments.unionByName(blocks, allowMissingColumns=True), task=f"int(share * {n_bundles} + bundle)")
+    every_share, every_bundle = (f"explode(sequence(0, {n - 1}))" for n in (n_shares, n_bundles))
+    segments = add_columns(index, share=f"pmod(xxhash64(ids), {n_shares})", bundle=every_bundle)
+    blocks = add_columns(blocks, share=every_share, bundle=f"pmod(xxhash64(item_ids, word_ids), {n_bundles})")
+    both = segments.unionByName(blocks, allowMissingColumns=True)
+    both = add_columns(both, task=f"int(share * {n_bundles} + bundle)")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)

@@ -17,7 +17,7 @@ from skytables.plans.scratch import materialize
 def fingerprint_documents(
     docs: DataFrame, *, bits: int = 128, radius: int = 7, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Each document's id, ``fingerprint`` and ``group_id``, the smallest id reached by steps of ``radius`` bits or less.
+    """Each document's id, ``fingerprint`` and ``group_id``, the smallest id that steps within ``radius`` bits reach.
 
     Every row is answered, also with a null or repeated id. Texts without words, null ones included, have equal
     fingerprints and so form one group. Other columns are ignored, and an empty table gives no rows.

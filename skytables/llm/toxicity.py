@@ -111,7 +111,7 @@ def fit_toxicity(
         return ToxicityModel([], np.zeros(0))
 
     count_cues = text_function(lambda chunk: _count_cues(chunk, cues), "struct<cues array<int>, values array<float>>")
-    found = examples.union(unlabelled).select("label", F.xxhash64("text").alias("key"), count_cues("text").alias("found"))
+    found = examples.union(unlabelled).withColumns({"key": F.xxhash64("text"), "found": count_cues("text")})
     distinct = found.dropDuplicates(["label", "key"]).select("label", "key", "found.*")
     features, n_counts = materialize_with_total(distinct, "sum(if(label = 0, size(cues) + 1, 0))")
     return ToxicityModel(cues, _mean_of_shards(features, 1 + n_counts // counts_per_shard, prior, len(cues)))

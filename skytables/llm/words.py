@@ -103,6 +103,7 @@ def text_function(
     """Turn a function from a chunk of texts to one value per text into a function of a Spark column."""
 
     def compute_in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in text_chunks(texts, chunk_bytes)] or [compute(texts)])
+        results = [compute(texts[chunk]) for chunk in text_chunks(texts, chunk_bytes)]
+        return pa.concat_arrays(results or [compute(texts)])
 
     return F.arrow_udf(compute_in_chunks, result_type)

@@ -9,7 +9,7 @@ from tests.llm.samples import ODD_TEXTS
 
 @pytest.fixture(scope="session")
 def corpus_dir(data_dir, tmp_path_factory):
-    """The smallest sample corpus, with odd documents that lack a source and a language, some also an id of their own."""
+    """The smallest sample corpus, with odd documents that lack a source and a language, some also their own id."""
     folder = tmp_path_factory.mktemp("corpus")
     odd = [(-1 - number, text) for number, text in enumerate(ODD_TEXTS[:-1])]
     odd += [odd[3], (-4, "the same line again"), (None, "one"), (None, "same line"), (None, None)]

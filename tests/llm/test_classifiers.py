@@ -126,7 +126,7 @@ def test_examples_are_bounded_and_do_not_depend_on_partitioning(spark):
 
 
 def test_an_oversized_text_costs_no_other_example_its_place(spark):
-    texts = spark.range(60).selectExpr("id", "lpad(string(id), CASE id % 6 WHEN 0 THEN 990 WHEN 1 THEN 5000 ELSE 9 END, 'x')")
+    texts = spark.range(60).selectExpr("id", "lpad(string(id), array(990, 5000, 9, 9, 9, 9)[int(id % 6)], 'x')")
     drawn = draw_examples(texts.toDF("id", "text"), texts.selectExpr("id", "1 AS label"), 100, 1000)
     assert [len(text) for _, text in rows_of(drawn)] == [9] * 40
 

@@ -56,8 +56,10 @@ def test_search_equals_brute_force(spark, window, slop, block_bytes):
     assert 0 < sum(n_hit for _, _, n_hit, _ in expected) < 0.9 * sum(n_words for _, n_words, _, _ in expected)
 
 
-@pytest.mark.parametrize(("broadcast_limit", "bundle_bytes", "n_bundles"), [("1m", 9000, 1), ("99", 9000, 1), ("1m", 300, 3)])
-def test_a_segment_is_opened_once_for_all_blocks_of_a_bundle(spark, setting, monkeypatch, broadcast_limit, bundle_bytes, n_bundles):
+@pytest.mark.parametrize(
+    ("broadcast_limit", "bundle_bytes", "n_bundles"), [("1m", 9000, 1), ("99", 9000, 1), ("1m", 300, 3)]
+)
+def test_a_segment_is_opened_once_per_bundle(spark, setting, monkeypatch, broadcast_limit, bundle_bytes, n_bundles):
     setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     segment, n_opened = decontamination.Segment, spark.sparkContext.accumulator(0)
     monkeypatch.setattr(decontamination, "Segment", lambda row: n_opened.add(1) or segment(row))

@@ -35,7 +35,7 @@ def splitmix(state):
 def plain_simhash(text, n_lanes=2, width=2):
     words = words_of(text)
     counts = Counter(term_hash(words[at : at + width], width) for at in range(len(words)))
-    weights = {term: count.bit_length() + (place == 0) / 2 for place, (term, count) in enumerate(sorted(counts.items()))}
+    weights = {term: counts[term].bit_length() + (place == 0) / 2 for place, term in enumerate(sorted(counts))}
     digits = ""
     for lane in range(1, n_lanes + 1):
         signs = [(splitmix((term + lane * GOLDEN) % 2**64), weight) for term, weight in weights.items()]
@@ -76,7 +76,8 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
 @pytest.mark.parametrize(("n_bits", "radius", "rows_per_bucket"), [(64, 3, 16), (128, 7, 16), (64, 2, 0), (64, 0, 16)])
 def test_tables_find_every_fingerprint_within_the_radius_once(spark, monkeypatch, n_bits, radius, rows_per_bucket):
     monkeypatch.setattr(block_tables, "_ROWS_PER_BUCKET", rows_per_bucket)
-    bits = clustered_bits(np.random.default_rng(3), n_bits, [150, 20, *[3] * 30, *[1] * 40], (radius + 1) / n_bits / 1.5)
+    sizes = [150, 20, *[3] * 30, *[1] * 40]
+    bits = clustered_bits(np.random.default_rng(3), n_bits, sizes, (radius + 1) / n_bits / 1.5)
     distances = (bits[:, None] != bits).sum(axis=2)
     is_first = distances.argmin(axis=1) == np.arange(len(bits))
     near = [(a, b, distances[a, b]) for a, b in brute.pairs_where((distances <= radius) & is_first)]

@@ -101,7 +101,8 @@ def test_scores_equal_attention_computed_token_by_token(spark):
 
     def log_probability(context, token):
         seen = parts["embeddings"][model.embedding_of[context]]
-        attention = np.exp(seen @ (seen[-1] @ parts["query"]) / TINY.width + parts["distance_bias"][0, : len(seen)][::-1])
+        biases = parts["distance_bias"][0, : len(seen)][::-1]
+        attention = np.exp(seen @ (seen[-1] @ parts["query"]) / TINY.width + biases)
         hidden = np.tanh(seen[-1] @ parts["own"] + attention / attention.sum() @ seen @ parts["attended"])
         logits = hidden @ parts["output"] + parts["class_bias"][0]
         in_class = model.log_slot_share[model.embedding_of[context[-1]], model.slot_of[token]] + model.log_share[token]

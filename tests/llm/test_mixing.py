@@ -26,6 +26,14 @@ def by_source(copied):
     return {source: np.array(rows).T for source, rows in grouped.items()}
 
 
+def bisected_rates(sizes, target, max_copies=3):
+    low, high = -0.1, 0.1
+    for _ in range(80):
+        rates = np.minimum(np.exp((low + high) / 2 * sizes), max_copies)
+        low, high = ((low + high) / 2, high) if sizes @ rates < target else (low, (low + high) / 2)
+    return rates
+
+
 def test_targets_stop_at_the_cap_and_the_excess_is_shared_again(spark):
     rows = [(0, "Z", 10), (1, "a", 100), (2, "é", 290), (3, None, 200)]
     docs = brute.table(spark, "doc_id long, source string, n long", rows)
@@ -46,6 +54,7 @@ def test_rates_are_tilted_to_the_targets_and_copies_follow_them(spark, either_pl
         assert (np.floor(rates) <= copies).all() and (copies <= np.ceil(rates)).all() and rates.max() <= 3
         assert copies.mean() == pytest.approx(rates.mean(), abs=0.06)
     for source in ("down", "up"):
+        assert sources[source][1] == pytest.approx(bisected_rates(sources[source][0], sources[source][3][0]), rel=0.02)
         sizes, rates = sources[source][:2, sources[source][1] < 3]
         assert np.ptp(np.log(rates) / sizes) < 1e-12
     assert set(sources["full"][2]) == {3} and set(sources["unlisted"][2]) == {0}

@@ -25,6 +25,22 @@ def plain_statistics(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plainly_kept(text):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = plain_statistics(text)
+    words = words_of(text)
+    return n_words >= 20 and not (
+        n_repeat_words / n_words > 0.3
+        or n_symbols / n_words > 0.2
+        or not 2 <= word_chars / n_words <= 15
+        or 2 * n_dup_lines > sum(bool(words_of(line)) for line in text.split("\n"))
+        or len(re.findall("[\x00-\x08\ufffd]", text)) / n_words > 0.1
+        or "lorem ipsum" in text.lower()
+        or sum(any(map(str.isalpha, word)) for word in words) / n_words < 0.7
+        or len(re.findall(r"[A-Z]{2}\S*", text)) / n_words > 0.5
+        or sum(word == following for word, following in zip(words, words[1:])) / n_words > 0.3
+    )
+
+
 def verdicts(docs, steps):
     return [verdict for _, verdict in sorted(rows_of(docs.select("doc_id", apply_cascade("text", steps))))]
 
@@ -60,6 +76,17 @@ def test_each_rule_rejects_its_kind_of_text_in_any_order(spark):
         assert [(one["rejected_by"], one["kept"]) for one in found] == [(name, name is None) for name in cases]
 
 
+def test_the_cascade_keeps_what_passes_every_rule(spark):
+    # Deliberately spoiled for the test, each text in one way and to a random degree.
+    spoilers = ["{0}#", "{0}{0}{0}{0}{0}{0}{0}", "\nagain\nagain\n", "\ufffd{0}", "7{1}", "AB{0}", "{0} {0}"]
+    random, texts = np.random.default_rng(2), []
+    for spoiler in spoilers * 30:
+        share, words = random.random(), prose(random, random.integers(15, 90)).split()
+        texts.append(" ".join(spoiler.format(w, n) if random.random() < share else w for n, w in enumerate(words)))
+    docs = documents(spark, texts)
+    assert [one["kept"] for one in verdicts(docs, plan_cascade(docs))] == list(map(plainly_kept, texts))
+
+
 def test_blank_lines_do_not_hide_repeated_lines(spark):
     clean, gaps = prose(np.random.default_rng(1), 80), ["\n", "\n\n", "\r\n \t\r\n"]
     # Deliberately spoiled for the test: repeats are half of the lines, and then more than half.

@@ -15,7 +15,8 @@ from tests.llm.samples import sql_table, with_clashing_columns
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(brute.table(spark, "vec_id long, embedding array<long>, kind int", rows)).repartition(3)
+    table = brute.table(spark, "vec_id long, embedding array<long>, kind int", rows)
+    return with_clashing_columns(table).repartition(3)
 
 
 def plain_codebook(parts, n_entries, n_rounds):

@@ -48,7 +48,8 @@ def test_bidiagonalisation_finds_the_leading_singular_vectors(name, seed):
     values, vectors, n_passes = decomposed(matrix, 8)
     assert values == pytest.approx(spectrum[spectrum > 0][:8], rel=1e-8)
     assert np.allclose(vectors @ vectors.T, np.eye(len(values)), atol=1e-13, rtol=0)
-    assert np.allclose(vectors @ matrix.T @ matrix, values[:, None] ** 2 * vectors, atol=1e-12 * spectrum[0] ** 2, rtol=0)
+    residuals = vectors @ matrix.T @ matrix - values[:, None] ** 2 * vectors
+    assert np.abs(residuals).max(initial=0) <= 1e-12 * spectrum[0] ** 2
     assert n_passes <= (20 if name in ("steep", "low rank") else 40)
 
 
