@@ -105,7 +105,8 @@ def publish_object_catalog(
         lambda: set_unusable_aside(sources, output, "sources"),
         lambda: set_unusable_aside(detections, output, "detections"),
     )
-    members = write_table(groups.toDF("detection_id", "object_id", "n_detections"), files.join(output, "members"), REPLACE)
+    members = groups.toDF("detection_id", "object_id", "n_detections")
+    members = write_table(members, files.join(output, "members"), REPLACE)
     entries = objects.with_counterparts(objects.combine_detections(detections, members), sources, radius_deg)
     placed = with_pixel(entries, folder_order, "cell")
     saved = write_folders(placed, files.join(output, "objects"), ["cell"], ["object_id"], REPLACE)

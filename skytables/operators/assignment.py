@@ -125,7 +125,8 @@ def _offers(pairs: DataFrame, side: str, bidder: str, lot: str) -> DataFrame:
     """The pairs as one side's offers. A bidder's ``place`` counts the offers before its own along the sky's curve."""
     offers = pairs.select(*named(bidder=bidder, lot=lot, gain="gain", ra_deg=f"{side}_ra", dec_deg=f"{side}_dec"))
     on_curve = materialize(with_pixel(offers, MAX_ORDER).drop("ra_deg", "dec_deg"))
-    places = with_row_number(on_curve, ["pix", "bidder", "lot"], "place").groupBy("bidder").agg(*named(place="min(place)"))
+    numbered = with_row_number(on_curve, ["pix", "bidder", "lot"], "place")
+    places = numbered.groupBy("bidder").agg(*named(place="min(place)"))
     return materialize(lookup_join(on_curve.drop("pix"), materialize(places), ["bidder"]))
 
 

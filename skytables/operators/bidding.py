@@ -35,7 +35,7 @@ def bid(offers: pa.Table, step: float) -> pa.Table:
 
 
 class _Block:
-    """Bidders and lots by local numbers. ``_held`` is each bidder's accepted offer, and ``_holder`` each lot's bidder."""
+    """Bidders and lots by local numbers. ``_held`` is a bidder's accepted offer, and ``_holder`` a lot's bidder."""
 
     def __init__(self, offers: pa.Table, step: float) -> None:
         self._bidder_ids, starts, self._bidder = np.unique(offers["bidder"], return_index=True, return_inverse=True)

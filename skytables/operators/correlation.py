@@ -108,7 +108,8 @@ def _random_starts(sky: DataFrame, areas: np.ndarray, seed: int) -> DataFrame:
     cells = add_columns(spread(sky), origin=f"int({ancestor('cell', 'cell_order', 0)})")
     mean = f"array({', '.join(map(sphere.double, densities))})[origin] * pi() / 3D / pow(4D, cell_order)"
     counted = add_columns(cells, n=f"floor({mean} + {hashed_fraction('cell_order', 'cell', seed)})").where("n > 0")
-    drawn = add_columns(add_columns(counted, no="explode(sequence(1, n))"), draw=f"xxhash64(cell_order, cell, no, {seed})")
+    numbered = add_columns(counted, start_no="explode(sequence(1, n))")
+    drawn = add_columns(numbered, draw=f"xxhash64(cell_order, cell, start_no, {seed})")
     first, size = (healpix.first_descendant(cell, "cell_order", INDEX_ORDER) for cell in ("cell", "1"))
     return place_in_pixel(drawn.selectExpr("origin", "draw", f"{first} + pmod(draw, {size}) AS pix"), "draw")
 

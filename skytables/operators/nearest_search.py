@@ -36,7 +36,9 @@ _CORNERS = [(bound, axis) for bound in ("min", "max") for axis in "xyz"]
 _VISITS_SCHEMA = "a_ra double, a_dec double, reach double, page long, b_ra double, b_dec double"
 
 
-def search_positions(seekers: DataFrame, partners: DataFrame, radius_deg: float, nearest_only: bool = True) -> DataFrame:
+def search_positions(
+    seekers: DataFrame, partners: DataFrame, radius_deg: float, nearest_only: bool = True
+) -> DataFrame:
     """Each seeker (side a) with its nearest partners strictly within the radius, or all of them, and their ``sep_deg``.
 
     Both tables are stored and have one row per usable position. All nearest partners that tie come back, and

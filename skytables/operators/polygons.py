@@ -25,7 +25,8 @@ from skytables.plans.stages import derive, quoted
 def valid_polygons(polygons: DataFrame) -> DataFrame:
     """The polygons that have a ring, and three or more usable vertices in each of their rings."""
     is_usable = sphere.usable("vertex.ra_deg", "vertex.dec_deg")
-    return polygons.where(f"size(rings) > 0 AND forall(rings, ring -> size(ring) > 2 AND forall(ring, vertex -> {is_usable}))")
+    is_ring = f"size(ring) > 2 AND forall(ring, vertex -> {is_usable})"
+    return polygons.where(f"size(rings) > 0 AND forall(rings, ring -> {is_ring})")
 
 
 def polygon_cells(polygons: DataFrame, finest_order: int = 12) -> DataFrame:
@@ -34,7 +35,8 @@ def polygon_cells(polygons: DataFrame, finest_order: int = 12) -> DataFrame:
     Only cells on a rim are refined, until they are small against the polygon's width or reach ``finest_order``.
     So the work follows the perimeter and not the area, and a long stripe gets a narrow cover.
     """
-    return _cover(polygons, finest_order).selectExpr("polygon_id", "cell_order", "cell", "size(shadows) = 0 AS is_interior")
+    cover = _cover(polygons, finest_order)
+    return cover.selectExpr("polygon_id", "cell_order", "cell", "size(shadows) = 0 AS is_interior")
 
 
 def polygon_search(polygons: DataFrame, catalog: DataFrame, finest_order: int = 12) -> DataFrame:
@@ -45,7 +47,7 @@ def polygon_search(polygons: DataFrame, catalog: DataFrame, finest_order: int =
     """
     rows = catalog.selectExpr("ra_deg", "dec_deg", f"struct({', '.join(map(quoted, catalog.columns))}) AS row")
     rows = derive(with_pixel(rows, MAX_ORDER), [], **sphere.unit_vector()).drop("ra_deg", "dec_deg")
-    first, last, edge = (" + ".join(f"s.{plane}_{axis} * {axis}" for axis in "xyz") for plane in ("first", "last", "edge"))
+    first, last, edge = (f"s.{plane}_x * x + s.{plane}_y * y + s.{plane}_z * z" for plane in ("first", "last", "edge"))
     n_crossed = f"size(filter(shadows, s -> {edge} < 0D AND {first} >= 0D AND {last} < 0D))"
     candidates = join_cells(rows, materialize(_cover(polygons, finest_order)), MAX_ORDER)
     return candidates.where(f"anchor_inside = ({n_crossed} % 2 = 0)").select("polygon_id", "row.*")

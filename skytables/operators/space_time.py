@@ -66,7 +66,8 @@ def rows_in_ranges(
     rows = add_columns(with_pixel(catalog, order, "_visited"), _day=dates.utc_date(quoted(time_col)))
     runs = materialize(_by_cell(ranges, order).toDF("_visited", "_first_day", "_last_day"))
     how = "left_semi" if keep else "left_anti"
-    return balanced_join(rows, runs, ["_visited"], how, "_day BETWEEN _first_day AND _last_day").drop("_visited", "_day")
+    chosen = balanced_join(rows, runs, ["_visited"], how, "_day BETWEEN _first_day AND _last_day")
+    return chosen.drop("_visited", "_day")
 
 
 def _by_cell(ranges: DataFrame, order: int) -> DataFrame:

@@ -233,7 +233,8 @@ def _visits_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _VISITS_SQL = f"""(
-    SELECT DISTINCT lower(trim(band, ' ')) AS band, pix >> 10 AS cell, make_timestamp(epoch_us(observed_at))::DATE AS day
+    SELECT DISTINCT lower(trim(band, ' ')) AS band, pix >> 10 AS cell,
+        make_timestamp(epoch_us(observed_at))::DATE AS day
     FROM {sql.DETECTION_ROWS} WHERE trim(band, ' ') <> '' AND observed_at IS NOT NULL)"""
 
 
@@ -242,7 +243,8 @@ def _ranges_sql(visits: str, layers: str) -> str:
 SELECT {layers}, first_day, last_day, 1024 * min(cell) AS first_pix, 1024 * max(cell) + 1023 AS last_pix
 FROM (SELECT *, cell - row_number() OVER (PARTITION BY {layers}, first_day, last_day ORDER BY cell) AS stretch
       FROM (SELECT {layers}, cell, min(day) AS first_day, max(day) AS last_day
-            FROM (SELECT *, day - row_number() OVER (PARTITION BY {layers}, cell ORDER BY day)::INT AS run FROM {visits})
+            FROM (SELECT *, day - row_number() OVER (PARTITION BY {layers}, cell ORDER BY day)::INT AS run
+                  FROM {visits})
             GROUP BY {layers}, cell, run))
 GROUP BY {layers}, first_day, last_day, stretch"""
 

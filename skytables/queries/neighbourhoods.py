@@ -62,9 +62,10 @@ GROUP BY 1, 2"""
 
 
 def angular_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the sources in unmasked sky cluster from 1 to 256 arcseconds, with errors from leaving out base cells."""
+    """How much the sources in unmasked sky cluster from 1 to 256 arcseconds, with jackknife errors."""
     sources = inputs.sources(spark, data_dir)
-    clean = coverage.difference(occupied_cells(with_pixel(sources), 10), inputs.regions(spark, data_dir).where("is_mask"))
+    masks = inputs.regions(spark, data_dir).where("is_mask")
+    clean = coverage.difference(occupied_cells(with_pixel(sources), 10), masks)
     return correlation.angular_correlation(sources, clean, [2**power for power in range(9)])
 
 
@@ -102,7 +103,8 @@ SELECT id AS detection_id, label AS group_id, count(*) OVER (PARTITION BY label)
 def object_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish those objects with their mean position, median magnitudes and nearest source, and read them back."""
     saved = matching.publish_object_catalog(*inputs.both_catalogs(spark, data_dir), new_folder(spark, "objects")).rows
-    return saved.select("object_id", "n_detections", "ra_deg", "dec_deg", "source_id", *(f"mag_{band}" for band in BANDS))
+    magnitudes = (f"mag_{band}" for band in BANDS)
+    return saved.select("object_id", "n_detections", "ra_deg", "dec_deg", "source_id", *magnitudes)
 
 
 _MEDIANS_SQL = ", ".join(

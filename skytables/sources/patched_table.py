@@ -97,7 +97,8 @@ class PatchedTable:
 
     def is_due(self) -> bool:
         """Whether the patches have grown enough to pay for a compaction."""
-        return self._note().n_rows > _MAX_PATCHED_SHARE * (files.read_json(self.base.spark, self._path("size.json")) or 0)
+        n_stored = files.read_json(self.base.spark, self._path("size.json")) or 0
+        return self._note().n_rows > _MAX_PATCHED_SHARE * n_stored
 
     def compact(self) -> int:
         """Rewrite the patched folders, after which the plain rows are current. Returns the number of folders."""

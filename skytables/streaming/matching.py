@@ -63,14 +63,17 @@ class RepeatPairFinder(DetectionStreamJob):
         )
         reach = [f"timestamp_micros(unix_micros(observed_at) {sign} {self._gap_micros})" for sign in "-+"]
         in_reach = arrived.selectExpr(f"explode(array({', '.join(map(month_of, reach))})) AS month")
-        months, _ = side_by_side(
+        months, (earliest, latest), _ = side_by_side(
             self.spark,
             lambda: self.history.folders_of(in_reach),
+            lambda: arrived.selectExpr(*(f"nvl(unix_micros({end}(observed_at)), 0)" for end in ("min", "max"))).first(),
             lambda: self.history.append_new(add_columns(arrived, batch_id=f"{batch_id}L"), ["id"]),
         )
 
+        first, last = earliest - self._gap_micros, latest + self._gap_micros
+        in_span = f"observed_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         # With slots twice as long as the gap, the times within reach of a detection fall into two of them.
-        history, slot_micros = self.history.read(months), 2 * self._gap_micros
+        history, slot_micros = self.history.read(months).where(in_span), 2 * self._gap_micros
         slots = ", ".join(dates.period_number(end, slot_micros) for end in reach)
         new = materialize_if_large(history.where(f"batch_id = {batch_id}"))
         new = add_columns(new, slot=f"explode(array({slots}))")

@@ -13,7 +13,8 @@ from skytables.queries import sky_matches
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
-CANDIDATES_SCHEMA = "source_id long, detection_id long, gain double, a_ra double, a_dec double, b_ra double, b_dec double"
+CANDIDATES_SCHEMA = """source_id long, detection_id long, gain double,
+                       a_ra double, a_dec double, b_ra double, b_dec double"""
 
 
 def greatest_gain(gains):
@@ -86,4 +87,4 @@ def test_the_query_has_the_least_cost_in_every_tangle(spark, data_dir):
     found = rows_of(sky_matches.min_cost_assignment(spark, data_dir))
     total = total_of([row[:2] for row in found if row[1] is not None], gains)
     assert total == pytest.approx(sum(map(greatest_gain, tangles.values())), abs=1e-6)
-    assert all(cost == pytest.approx(9 - gains.get((source, detection), 0), abs=1e-7) for source, detection, cost in found)
+    assert all(row[2] == pytest.approx(9 - gains.get(row[:2], 0), abs=1e-7) for row in found)

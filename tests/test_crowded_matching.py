@@ -40,7 +40,9 @@ def searched(seekers, partners):
     return found, tree.n_visits
 
 
-@pytest.mark.parametrize("match", [same_cell.candidate_pairs, same_cell.match_catalogs, counterparts.match_across_cells])
+@pytest.mark.parametrize(
+    "match", [same_cell.candidate_pairs, same_cell.match_catalogs, counterparts.match_across_cells]
+)
 def test_a_hot_key_is_shared_between_tasks_although_one_side_is_broadcast(spark, match):
     a, b = crowds(4000, 0)
     sides = (brute.catalog(spark, id_col, points[:4000]) for id_col, points in (("source_id", a), ("detection_id", b)))
@@ -74,13 +76,14 @@ def test_only_the_nearest_pairs_of_two_crowds_are_listed(spark, apart_deg):
 
 def test_crowds_that_lie_apart_equal_brute_force_through_several_tiers(spark, monkeypatch):
     monkeypatch.setattr(nearest_search, "ENTRIES_PER_PAGE", 24)
-    a, b = (np.vstack(sides) for sides in zip(crowds(400, APART_DEG, "disc"), crowds(300, 2 * APART_DEG, centre=(0, 75))))
+    a, b = map(np.vstack, zip(crowds(400, APART_DEG, "disc"), crowds(300, 2 * APART_DEG, centre=(0, 75))))
     a, b = np.vstack([a, a[::3]]), np.vstack([b, b[::3]])
     distances = brute.separations(a, b)
     best, best_source, near = distances.argmin(axis=1), distances.argmin(axis=0), distances < MATCH_RADIUS_DEG
-    nearest = rows_of(counterparts.nearest_counterpart(*catalogs(spark, a, b)), "source_id", "detection_id", "n_matches")
+    both = catalogs(spark, a, b)
+    nearest = rows_of(counterparts.nearest_counterpart(*both), "source_id", "detection_id", "n_matches")
     assert sorted(nearest) == [(i, j if near[i, j] else None, near[i].sum()) for i, j in enumerate(best)]
-    labelled = rows_of(counterparts.label_detections(*catalogs(spark, a, b), MATCH_RADIUS_DEG), "detection_id", "source_id")
+    labelled = rows_of(counterparts.label_detections(*both, MATCH_RADIUS_DEG), "detection_id", "source_id")
     assert sorted(labelled) == [(j, i if near[i, j] else None) for j, i in enumerate(best_source)]
 
 

@@ -18,7 +18,7 @@ DETECTIONS_SCHEMA = "detection_id long, ra_deg double, dec_deg double, err_deg d
 @pytest.mark.parametrize("max_rows_per_median", [2, 100])
 def test_a_chain_across_ra_0_becomes_one_object(spark, tmp_path, monkeypatch, max_rows_per_median):
     monkeypatch.setattr(objects, "MAX_ROWS_PER_MEDIAN", max_rows_per_median)
-    chain = [(5, 359.99997, 0.0, 2e-5, " G", 10.0), (3, 360.0, 0.0, 2e-5, "g", 13.0), (4, 3e-5, 0.0, 1e-5, "g", math.nan)]
+    chain = [(5, 359.99997, 0, 2e-5, " G", 10), (3, 360, 0, 2e-5, "g", 13), (4, 3e-5, 0, 1e-5, "g", math.nan)]
     faint = [(number, 0.0, 0.0, 1e9, "r", mag) for number, mag in ((6, 1.0), (7, 2.0), (8, 9.0))]
     rows = [*chain, chain[0], *faint, (1, 50.0, 5.0, None, None, 7.0), (2, None, 0.0, 1.0, "g", 1.0)]
     sources = brute.catalog(spark, "source_id", np.array([[359.99999, 0.0], [3e-5, 0.0], [3e-5, 0.0]]))
@@ -61,5 +61,6 @@ def test_the_correlation_equals_one_from_all_pairs_of_a_fine_grid(spark):
 
 
 def test_an_empty_sky_has_every_bin_and_no_correlation(spark):
-    catalog, sky = brute.catalog(spark, "source_id", np.ones((3, 2))), brute.table(spark, "cell_order int, cell long", [])
+    catalog = brute.catalog(spark, "source_id", np.ones((3, 2)))
+    sky = brute.table(spark, "cell_order int, cell long", [])
     assert rows_of(angular_correlation(catalog, sky, [1, 2, 4])) == [(1, 2, 0, 0, None, None), (2, 4, 0, 0, None, None)]

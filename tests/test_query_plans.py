@@ -69,11 +69,12 @@ def test_reading_a_cell_of_a_tree_skips_other_leaves(spark, data_dir, tmp_path,
 
 def test_bucketed_catalogs_match_without_a_shuffle(spark, data_dir, tmp_path, plan_of, setting):
     plain = [with_pixel(catalog) for catalog in inputs.both_catalogs(spark, data_dir)]
-    paths, columns = [str(tmp_path / name) for name in inputs.SURVEYS], "pix long, ra_deg double, dec_deg double, cell long"
+    paths = [str(tmp_path / name) for name in inputs.SURVEYS]
+    layout = "pix long, ra_deg double, dec_deg double, cell long", "pix", 4
     for rows, path in zip(plain, paths):
         write_buckets(degrade_catalog(rows, 0), path, "pix", 4)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    with opened_buckets(spark, paths[0], columns, "pix", 4) as a, opened_buckets(spark, paths[1], columns, "pix", 4) as b:
+    with opened_buckets(spark, paths[0], *layout) as a, opened_buckets(spark, paths[1], *layout) as b:
         matches = match_catalogs(a, b)
         assert "Exchange" not in plan_of(matches)
         assert matches.count() == match_catalogs(*plain).count() > 0

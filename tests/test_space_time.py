@@ -76,6 +76,7 @@ def test_set_algebra_on_overlapping_ranges(spark, combine, plainly):
 def test_rows_are_kept_or_dropped_by_their_place_and_day(spark):
     observed, covered = random_visits(4), random_visits(5)
     rows, ranges = observations(spark, {"g": observed}), brute.table(spark, RANGES_SCHEMA, normal_form(covered))
-    assert sorted(rows_of(space_time.rows_in_ranges(rows, ranges, ORDER), "cell", "day")) == sorted([*observed & covered] * 2)
+    inside = space_time.rows_in_ranges(rows, ranges, ORDER)
+    assert sorted(rows_of(inside, "cell", "day")) == sorted([*observed & covered] * 2)
     outside = space_time.rows_in_ranges(rows, ranges, ORDER, keep=False)
     assert set(rows_of(outside, "cell", "day")) == observed - covered | {(0, None)}

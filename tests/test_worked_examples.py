@@ -7,6 +7,8 @@ import pytest
 from skytables.functions.sphere import ARCSEC
 from skytables.operators import cells, counterparts, diagnostics, layout, measurements, pyramid
 from skytables.operators.one_to_one import one_to_one_matches
+from skytables.queries import cell_matches, indexing
+from skytables.sources.tables import SCHEMAS
 from skytables.streaming.known_sources import KnownSources
 from skytables.streaming.matching import DetectionLabeller, RepeatPairFinder
 from skytables.streaming.monitoring import DailyCellCounter, FootprintTracker, NewSourceAlerter
@@ -123,3 +125,25 @@ def test_two_batches_with_the_plan_for_large_data(spark, as_if_large, tmp_path,
     for batch_id, rows in enumerate((first, second)):
         job.process(detections(spark, rows).drop("band", "mag"), batch_id)
     assert_same_rows(rows_of(job.result(), *columns), expected)
+
+
+def test_lines_are_repeats_only_if_cell_and_both_angles_are_equal_as_numbers(spark, tmp_path):
+    lines = ["(7,1.5,0.25)", "(+7,(15e-1, .250))\r", "(8,1.5,0.25)", "(7,1.5,0.5)", "(7,0.25,1.5)", "(7,1.5)"]
+    rows = brute.table(spark, SCHEMAS["optical_indexed"], [(n, f"file{n % 2}", line) for n, line in enumerate(lines)])
+    rows.write.parquet(f"{tmp_path}/optical_indexed.parquet")
+    found = rows_of(indexing.distinct_sources(spark, str(tmp_path)))
+    assert sorted(found) == [(7, 0.25, 1.5), (7, 1.5, 0.25), (7, 1.5, 0.5), (8, 1.5, 0.25)]
+
+
+def test_sorted_pairs_come_back_in_sky_order(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Places in the base cells 0, 4 and 8.
+    north, middle, south = (40.0, 50.0), (1.0, 2.0), (40.0, -50.0)
+    tables = {
+        "infrared_sources": [(1, *south), (4, *north), (3, *middle), (2, *north)],
+        "optical_detections": [(6, 0, *south), (9, 0, *north), (7, 0, *middle), (8, 0, *north)],
+    }
+    for name, rows in tables.items():
+        brute.table(spark, SCHEMAS[name], rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = [(row.row_no, *row[2:]) for row in cell_matches.sort_by_pixel(spark, str(tmp_path)).collect()]
+    assert found == [(1, 2, 8), (2, 2, 9), (3, 4, 8), (4, 4, 9), (5, 3, 7), (6, 1, 6)]
