@@ -82,7 +82,8 @@ def _count_pairs(rows: DataFrame, edges_deg: list[float]) -> tuple[np.ndarray, n
     """The rows per base cell, and the pairs per two base cells and bin."""
     order = crowds.cell_order_for(edges_deg[-1])
     sites = materialize(with_pixel(rows.groupBy("ra_deg", "dec_deg").agg(*named(copies="count(*)")), order, "cell"))
-    bundles = crowds.pair_bundles(sites, edges_deg).where("bin > 0").selectExpr("* EXCEPT (bin)", "bin - 1 AS bin")
+    bundles = crowds.pair_bundles(sites, edges_deg, "a_cell", "b_cell")
+    bundles = bundles.where("bin > 0").selectExpr("* EXCEPT (bin)", "bin - 1 AS bin")
     ends = (ancestor(cell, order, 0) for cell in ("a_cell", "b_cell"))
     n_pairs = _by_ends_and_bin(bundles, *ends, "n_pairs", len(edges_deg) - 1)
     return _by_base_cell(sites, ancestor("cell", order, 0), "copies"), n_pairs

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytables.functions import healpix, sphere
 from skytables.functions.healpix import MAX_ORDER, ancestor
 from skytables.operators.index import with_pixel
-from skytables.operators.proximity import as_sides, pairs_within
+from skytables.operators.proximity import as_sides, boxed_sides, join_boxes, pairs_within
 from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
 from skytables.plans.sizing import fits_broadcast, spread, task_count
 from skytables.plans.skew import lookup_join
@@ -73,14 +73,14 @@ def bounded_nodes(crowd: DataFrame, order: int, *keys: str) -> DataFrame:
     return vectors.groupBy(*keys, "node").agg(*summary).selectExpr("* EXCEPT (point)", "point.*")
 
 
-def pair_bundles(sites: DataFrame, edges_deg: Sequence[float]) -> DataFrame:
-    """Rows of two cells, a ``bin`` and ``n_pairs`` that account once for each pair closer than the last edge.
+def pair_bundles(sites: DataFrame, edges_deg: Sequence[float], *columns: str) -> DataFrame:
+    """Rows of ``bin`` and ``n_pairs`` that account once for each pair closer than the last of the edges.
 
     ``sites`` has one row per position, with ``cell`` and ``copies``. A pair's bin is the number of edges
-    that its separation reaches.
+    that its separation reaches. ``columns`` may ask for its ``a_cell`` and ``b_cell`` too.
     """
     bundles = _Census(sites, edges_deg, links_only=False).bundles()
-    return bundles.selectExpr("a_cell", "b_cell", "int(bin) AS bin", "n_pairs")
+    return bundles.selectExpr(*columns, "int(bin) AS bin", "n_pairs")
 
 
 def cell_links(points: DataFrame, reach_deg: float) -> DataFrame:
@@ -111,7 +111,8 @@ class _Census:
 
     def _listed(self, uncrowded: DataFrame) -> DataFrame:
         points, wanted = spread(uncrowded), "a_cell < b_cell" if self._links_only else _one_way("cell")
-        return self._bundled(pairs_within(points, points, self._reach_deg).where(wanted))
+        pairs = join_boxes(*boxed_sides(points, points, self._reach_deg), self._reach_deg, uncrowded=True)
+        return self._bundled(pairs.where(wanted))
 
     def _with_fringe(self, crowded: DataFrame, uncrowded: DataFrame) -> DataFrame:
         """The different points of the crowded cells and, marked as not ``crowded``, all others within their reach."""

@@ -36,7 +36,7 @@ def nearest_pairs(
     if seeker not in SEEKERS:
         raise ValueError(f"seeker must be one of {SEEKERS}, got {seeker!r}")
     sparse, crowd = _set_crowds_aside(source_sites, detections, radius_deg)
-    listed = join_boxes(*sparse, radius_deg, keep_unmatched_b=keep_unmatched)
+    listed = join_boxes(*sparse, radius_deg, keep_unmatched_b=keep_unmatched, uncrowded=True)
     if crowd is None:
         return listed
 
@@ -58,7 +58,7 @@ def counted_nearest_pairs(source_sites: DataFrame, detections: DataFrame, radius
     In a crowd, a row has either a pair or a count, and nulls for the other.
     """
     sparse, crowd = _set_crowds_aside(source_sites, detections, radius_deg)
-    listed = add_columns(join_boxes(*sparse, radius_deg, distinct_b=True), n_matches="1L")
+    listed = add_columns(join_boxes(*sparse, radius_deg, distinct_b=True, uncrowded=True), n_matches="1L")
     if crowd is None:
         return listed
     return _stacked(listed, _search(*crowd, "detection_id", radius_deg), partial_counts(*crowd, radius_deg))
@@ -70,7 +70,7 @@ def pruned_pairs(sources: DataFrame, detections: DataFrame, radius_deg: float) -
     In crowds the work follows those pairs. That pays where few of the pairs that share a box are close enough.
     """
     sparse, crowd = _set_crowds_aside(sources, detections, radius_deg)
-    listed = join_boxes(*sparse, radius_deg, distinct_b=True)
+    listed = join_boxes(*sparse, radius_deg, distinct_b=True, uncrowded=True)
     if crowd is None:
         return listed
     pairs = search_positions(*map(_different_positions, crowd), radius_deg, nearest_only=False)

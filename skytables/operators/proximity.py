@@ -11,7 +11,7 @@ also have the ``box`` of their b row. Grouping by it and by all of b's columns n
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,14 +127,15 @@ def join_boxes(
     same: Sequence[str] = (),
     distinct_b: bool = False,
     keep_unmatched_b: bool = False,
+    uncrowded: bool = False,
 ) -> DataFrame:
-    """The second half of :func:`pairs_within`, on rows from :func:`boxed_sides`."""
-    radius, keys = sphere.double(radius_deg), ["box", *same]
+    """The second half of :func:`pairs_within`, on rows from :func:`boxed_sides`, which may be known ``uncrowded``."""
+    radius = sphere.double(radius_deg)
+    join = partial(balanced_join, b, a, ["box", *same], distinct_left=distinct_b, uncrowded=uncrowded)
     if not keep_unmatched_b:
-        return _closer_than(balanced_join(b, a, keys, distinct_left=distinct_b), radius)
+        return _closer_than(join(), radius)
     is_match = f"{_in_bounding_box(radius)} AND {sphere.great_circle()} < {radius}"
-    pairs = balanced_join(b, a, keys, "left", is_match, distinct_left=distinct_b)
-    return pairs.selectExpr("* EXCEPT (_half_width)", f"{sphere.great_circle()} AS sep_deg")
+    return join("left", is_match).selectExpr("* EXCEPT (_half_width)", f"{sphere.great_circle()} AS sep_deg")
 
 
 def margin_copies(catalog: DataFrame, margin_deg: float) -> DataFrame:

@@ -44,6 +44,7 @@ def balanced_join(
     how: str = "inner",
     condition: str | None = None,
     distinct_left: bool = False,
+    uncrowded: bool = False,
 ) -> DataFrame:
     """Join on ``keys`` and an optional further ``condition``, spreading hot keys over many tasks.
 
@@ -54,18 +55,23 @@ def balanced_join(
 
     Sampling reads a side once more, so a side that is costly to compute should be materialized first.
     ``distinct_left`` drops copies among the left rows, within the join's own shuffle if no key is hot.
+    A caller that has already set crowds aside says ``uncrowded``, which spares a broadcast join its sample.
     The result has each key column once.
     """
     _check_type(how)
     keys, is_inner = list(keys), how == "inner"
+
+    def streamed(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows if uncrowded else dealt_by_cost(rows, table, keys)
+
     if is_inner and fits_broadcast(left) and estimated_bytes(left) < estimated_bytes(right):
         table = left.distinct() if distinct_left else left
-        return _join(F.broadcast(table), dealt_by_cost(right, left, keys), keys, how, condition)
+        return _join(F.broadcast(table), streamed(right, left), keys, how, condition)
     if fits_broadcast(right):
         if distinct_left:
             is_thinned = is_inner and not fits_broadcast(left)
             left = (left.join(right.select(*keys), keys, "left_semi") if is_thinned else left).distinct()
-        return _join(dealt_by_cost(left, right, keys), F.broadcast(right), keys, how, condition)
+        return _join(streamed(left, right), F.broadcast(right), keys, how, condition)
     if fits_broadcast(left):
         # Spark cannot broadcast the side that an outer join keeps, and would shuffle all of the other.
         right = right.join(left.select(*keys), keys, "left_semi")

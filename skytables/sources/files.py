@@ -38,6 +38,12 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time, on file systems that allow it."""
     file_system, location = locate(spark, path)

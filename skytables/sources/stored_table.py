@@ -26,6 +26,8 @@ Folder = tuple[int, ...]
 # A folder is worth compacting if its files are smaller than this on average.
 SMALL_FILE_BYTES = 16 * 1024**2
 
+_FOLDERS_PER_PATTERN = 200
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -55,8 +57,8 @@ class StoredTable:
 
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """All rows, or those of some folders, in which case no other folder is even listed."""
-        wanted = [self.rows_path] if folders is None else [self._folder_path(folder) for folder in folders]
-        present = [path for path in wanted if files.exists(self.spark, path)]
+        wanted = [self.rows_path] if folders is None else self._patterns(folders)
+        present = [pattern for pattern in wanted if files.matches_any(self.spark, pattern)]
         if not present:
             return no_rows(self.spark, self.schema)
         return read_folders(self.spark, present, self.schema, basePath=self.rows_path)
@@ -154,7 +156,16 @@ class StoredTable:
         return folder_writer(rows, self.folder_columns, self.sort_by)
 
     def _folder_path(self, folder: Folder) -> str:
-        return files.join(self.rows_path, *(f"{name}={int(value)}" for name, value in zip(self.folder_columns, folder)))
+        return f"{self.rows_path}/{self._folder_name(folder)}"
+
+    def _folder_name(self, folder: Folder) -> str:
+        return "/".join(f"{name}={int(value)}" for name, value in zip(self.folder_columns, folder))
+
+    def _patterns(self, folders: Sequence[Folder]) -> list[str]:
+        """Glob patterns that each name many folders, so that the JVM is not asked about them one by one."""
+        names = [self._folder_name(folder) for folder in folders]
+        runs = (names[first : first + _FOLDERS_PER_PATTERN] for first in range(0, len(names), _FOLDERS_PER_PATTERN))
+        return [f"{self.rows_path}/{{{','.join(run)}}}" for run in runs]
 
     def _change_path(self, name: str) -> str:
         return files.join(self.path, "changes", name)
