@@ -94,6 +94,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each of about ``max_bytes`` at most."""
+    # Workers live on from stage to stage, and Arrow's pool would keep what earlier batches have freed.
+    pa.default_memory_pool().release_unused()
     return slices_within(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
 
 
