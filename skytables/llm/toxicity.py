@@ -226,8 +226,12 @@ def _minimise_risk(features: pa.Table, prior: float, n_cues: int) -> np.ndarray:
     rows, is_confirmed = owners_of(bounds), features["label"].to_numpy() == 1
     ridge = _RIDGE / is_confirmed.sum()
     weights, velocity = np.zeros(n_cues), np.zeros(n_cues)
+    # The steps share one buffer, and take needs native indexes and no range check to fill it without a copy.
+    columns, terms = columns.astype(np.intp), np.empty(len(columns))
     for _ in range(_STEPS):
-        _, slopes = non_negative_risk(row_sums(weights[columns] * values, bounds) - 1, is_confirmed, prior)
-        velocity = 0.9 * velocity + np.bincount(columns, slopes[rows] * values, n_cues) / prior + ridge * weights
+        np.multiply(weights.take(columns, out=terms, mode="clip"), values, out=terms)
+        _, slopes = non_negative_risk(row_sums(terms, bounds) - 1, is_confirmed, prior)
+        np.multiply(slopes.take(rows, out=terms, mode="clip"), values, out=terms)
+        velocity = 0.9 * velocity + np.bincount(columns, terms, n_cues) / prior + ridge * weights
         weights = np.maximum(weights - _STEP_SIZE * velocity, 0)
     return weights
