@@ -85,6 +85,8 @@ def _descend(visits: DataFrame, tier: DataFrame, nearest_only: bool) -> DataFram
 
 def _search_page(rows: pa.RecordBatch, nearest_only: bool) -> Iterator[pa.RecordBatch]:
     visits, entries = rows.filter(rows["child"].is_null()), rows.filter(rows["child"].is_valid())
+    if not entries.num_rows:
+        return
     a_ra, a_dec, reach = (np.array(visits[name]) for name in ("a_ra", "a_dec", "reach"))
     child, b_ra, b_dec = (np.array(entries[name]) for name in ("child", "ra_deg", "dec_deg"))
     corners = np.column_stack([entries[f"{bound}_{axis}"] for bound, axis in _CORNERS])

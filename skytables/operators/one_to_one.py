@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.operators.counterparts import detection_pairs, mutually_closest
 from skytables.operators.crowds import crowd_size, crowded_keys
 from skytables.operators.nearest import pruned_pairs
+from skytables.operators.piles import POSITION, contending_pairs, find_piles, queued
 from skytables.operators.proximity import boxed_sides, join_boxes, join_to_sites, places, sites
 from skytables.plans.components import connected_components, with_component
 from skytables.plans.numbering import with_place_in_group
@@ -36,7 +37,6 @@ _SMALLEST_RADIUS_DEG = 180 / 2**zones.MAX_LEVEL
 _PAIRS_PER_CROWD_ROW = 16
 _SAMPLED_PAIRS_PER_STEP = 400
 
-_POSITION = ["ra_deg", "dec_deg"]
 _TURN = ["sep_deg", "source_id", "detection_id"]
 
 
@@ -47,16 +47,18 @@ def one_to_one_matches(
 
     Since closer pairs come first, the rows that they use need not be paired any further. So piles of more
     than ``pile_size`` sources on one position are settled directly, and crowds at a small radius first.
-    Two crowds that lie apart are used up from their facing sides, in steps of a bounded number of pairs.
+    Two crowds that lie apart are used up from their facing sides, in steps of a bounded number of pairs,
+    and two such piles turn by turn.
     """
     sources, detections = (
         places(rows, id_col).withColumnRenamed("id", id_col)
         for rows, id_col in ((sources, "source_id"), (detections, "detection_id"))
     )
-    piles, n_piles = materialize_with_total(sources.groupBy(*_POSITION).count().where(f"count > {pile_size}"))
+    piles, n_piles = materialize_with_total(find_piles(sources, pile_size).drop("size"))
+    list_pairs = partial(contending_pairs, pile_size=pile_size) if n_piles else pruned_pairs
     accepted = []
     if n_piles:
-        paired_off, sources = _settle_piles(piles.drop("count"), sources, detections, radius_deg)
+        paired_off, sources = _settle_piles(piles, sources, detections, radius_deg)
         accepted.append(paired_off)
     for radius in _growing_radii(sources, radius_deg):
         reached = 0.0
@@ -65,7 +67,7 @@ def one_to_one_matches(
                 sources = materialize(_unused(sources, latest, "source_id"))
                 detections = materialize(_unused(detections, latest, "detection_id"))
             reached = _affordable_radius(sources, detections, radius)
-            accepted.append(resolve_matches(pruned_pairs(sources, detections, reached)))
+            accepted.append(resolve_matches(list_pairs(sources, detections, reached)))
     return reduce(DataFrame.unionByName, accepted)
 
 
@@ -99,16 +101,11 @@ def _settle_piles(
 
     A pile can win no more detections than it has in reach, and its smallest ids win them.
     """
-
-    def queued(rows: DataFrame, id_col: str) -> DataFrame:
-        piled = lookup_join(rows, piles, _POSITION, "left_semi").distinct()
-        return materialize(with_place_in_group(piled, _POSITION, [id_col], "turn"))
-
-    queue = queued(sources, "source_id")
-    paired_off = queue.join(queued(detections, "detection_id"), [*_POSITION, "turn"])
+    queue = queued(sources, piles, "source_id")
+    paired_off = queue.join(queued(detections, piles, "detection_id"), [*POSITION, "turn"])
     in_reach = detection_pairs(piles, detections, radius_deg).groupBy("a_ra", "a_dec").agg(*named(n_near="count(*)"))
     hopeful = join_to_sites(queue, materialize(in_reach)).where("turn < n_near").select(*sources.columns)
-    contenders = lookup_join(sources, piles, _POSITION, "left_anti").unionByName(hopeful)
+    contenders = lookup_join(sources, piles, POSITION, "left_anti").unionByName(hopeful)
     return materialize(paired_off.selectExpr("source_id", "detection_id", "0D AS sep_deg")), materialize(contenders)
 
 

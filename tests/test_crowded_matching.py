@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytables.functions.sphere import ARCSEC, MATCH_RADIUS_DEG, chord
-from skytables.operators import box_tree, counterparts, nearest_search, one_to_one, same_cell
+from skytables.operators import box_tree, counterparts, nearest_search, one_to_one, piles, same_cell
 from skytables.operators.box_tree import BoxTree
 from skytables.operators.crowds import CHORD_SLACK
 from skytables.operators.index import with_pixel
@@ -87,6 +87,11 @@ def test_crowds_that_lie_apart_equal_brute_force_through_several_tiers(spark, mo
     assert sorted(labelled) == [(j, i if near[i, j] else None) for j, i in enumerate(best_source)]
 
 
+def test_a_crowd_without_any_detection_near_it_stays_unmatched(spark):
+    both = catalogs(spark, *crowds(1000, apart_deg=5))
+    assert rows_of(counterparts.nearest_counterpart(*both), "detection_id", "n_matches") == [(None, 0)] * 1000
+
+
 def test_crowds_that_lie_apart_are_matched_one_to_one_from_their_facing_sides(spark, monkeypatch):
     pair, listed = one_to_one.pruned_pairs, []
     monkeypatch.setattr(one_to_one, "pruned_pairs", lambda *sides: listed.append(pair(*sides)) or listed[-1])
@@ -95,3 +100,30 @@ def test_crowds_that_lie_apart_are_matched_one_to_one_from_their_facing_sides(sp
     expected = greedy(rows_of(counterparts.match_across_cells(*both)))
     assert_same_rows(rows_of(one_to_one.one_to_one_matches(*both)), expected)
     assert sum(pairs.count() for pairs in listed) < 400 * 800 / 2
+
+
+def test_piles_that_lie_apart_give_one_pair_per_match(spark, monkeypatch):
+    resolve, listed = one_to_one.resolve_matches, []
+    monkeypatch.setattr(one_to_one, "resolve_matches", lambda pairs: listed.append(pairs) or resolve(pairs))
+    a = np.repeat([(10.0, 0.0)], 5000, axis=0)
+    b = np.repeat([(10.0, APART_DEG), (10.0, -1.5 * APART_DEG)], [2000, 4000], axis=0)
+    found = rows_of(one_to_one.one_to_one_matches(*catalogs(spark, a, b)), "source_id", "detection_id")
+    assert sorted(found) == [(turn, turn) for turn in range(5000)]
+    assert sum(pairs.count() for pairs in listed) == 5000
+
+
+def test_no_winning_pair_is_left_out_among_chained_tied_and_loose_rows(spark, monkeypatch):
+    monkeypatch.setattr(piles, "_PAIRS_PER_BLOCK", 7)
+    # Steps of a power of two across the equator make distances tie exactly.
+    spots = np.array([(ra, step * 2.0**-17) for ra in range(1, 80) for step in (-4, -2, -1, 0, 1, 3, 4)])
+    random = np.random.default_rng(3)
+    a, b = (
+        random.permutation(np.repeat(spots, random.choice([0, 0, 0, 0, 1, 2, 5, 9, 20], len(spots)), axis=0))
+        for _ in "ab"
+    )
+    sources, detections = catalogs(spark, a, b)
+    every_pair = rows_of(counterparts.match_across_cells(sources, detections))
+    narrow = sources.select("source_id", *piles.POSITION), detections.select("detection_id", *piles.POSITION)
+    contenders = rows_of(piles.contending_pairs(*narrow, MATCH_RADIUS_DEG, pile_size=3))
+    assert len(set(contenders)) == len(contenders) and set(contenders) < set(every_pair)
+    assert greedy(contenders) == greedy(every_pair)
