@@ -1,8 +1,11 @@
-"""A small causal self-attention network in NumPy, which predicts the class of the next token.
+"""A small causal self-attention network in NumPy, which predicts the next token.
 
 Each position attends to itself and the earlier positions of its window, with a learned bias per
 distance. A hidden layer combines its own embedding with what it attended to. All windows of a batch go
 through the same few matrix products.
+
+The output has two levels (Goodman, "Classes for fast maximum entropy training", 2001), and the hidden state
+predicts both: first a class, and then one of the *slots* of that class.
 """
 
 from __future__ import annotations
@@ -12,23 +15,26 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from skytables.llm.arrays import bounds_of, owners_of
+from skytables.llm.class_softmax import ClassSoftmax, exponentiate
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Exponents are clipped to this, which is cheaper than subtracting each row's maximum.
-_MAX_EXPONENT = 25.0
-
 
 @dataclass(frozen=True)
 class Network:
-    """The sizes of a network. Its weights are one flat vector, so that they are easy to average."""
+    """The sizes of a network. Its weights are one flat vector, so that they are easy to average.
+
+    ``class_sizes`` has the number of slots in each class. Fitting a model sets it from the corpus.
+    """
 
     n_embeddings: int = 1024
     width: int = 8
     hidden: int = 16
-    n_classes: int = 32
+    n_classes: int = 16
     window: int = 16
+    class_sizes: tuple[int, ...] = ()
 
     def unpack(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Views of the flat vector by name."""
@@ -38,37 +44,44 @@ class Network:
             start += views[name].size
         return views
 
-    def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights that ignore the context at first and predict ``class_shares``."""
+    def initial_weights(self, slot_shares: np.ndarray, seed: int) -> np.ndarray:
+        """Random weights that ignore the context at first and predict ``slot_shares``."""
         weights = np.zeros(sum(rows * columns for rows, columns in self._shapes().values()), np.float32)
         parts, random = self.unpack(weights), np.random.default_rng(seed)
         for name, scale in (("embeddings", 0.3), ("query", 0.05), ("own", 0.25), ("attended", 0.25)):
             parts[name][:] = random.normal(0, scale, parts[name].shape)
+        classes = owners_of(bounds_of(self.class_sizes))
+        class_shares = np.bincount(classes, slot_shares)
         parts["class_bias"][:] = np.log(class_shares)
+        parts["slots"][:, -1] = np.log(slot_shares / class_shares[classes])
         return weights
 
-    def log_probabilities(self, weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural log of the probability of ``classes[w, t]`` after ``inputs[w, :t + 1]``."""
-        state = self._forward(self.unpack(weights), inputs)
-        chosen = state["odds"][np.arange(classes.size), classes.ravel()]
-        return np.log(chosen / state["total_odds"]).reshape(classes.shape)
+    def log_probabilities(self, weights: np.ndarray, inputs: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The natural log of the probability of ``slots[w, t]`` after ``inputs[w, :t + 1]``."""
+        parts = self.unpack(weights)
+        state = self._forward(parts, inputs)
+        classes, in_class = self._second_level(parts, state["hidden"], slots.ravel())
+        chosen = state["odds"][np.arange(classes.size), classes]
+        return (np.log(chosen / state["total_odds"]) + np.log(in_class.probabilities())).reshape(slots.shape)
 
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    def gradient(self, weights: np.ndarray, inputs: np.ndarray, slots: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability over the ``counted`` positions."""
         gradient = np.zeros_like(weights)
         parts, slopes = self.unpack(weights), self.unpack(gradient)
         state = self._forward(parts, inputs)
         embedded, attention, hidden = state["embedded"], state["attention"], state["hidden"]
         own, attended = embedded.reshape(-1, self.width), state["attended"]
+        classes, in_class = self._second_level(parts, hidden, slots.ravel())
         share = (counted.ravel() / counted.sum()).astype(weights.dtype)
         ones = np.ones(classes.size, weights.dtype)
 
         d_logits = state["odds"]
         d_logits *= (share / state["total_odds"])[:, None]
-        d_logits[np.arange(classes.size), classes.ravel()] -= share
+        d_logits[np.arange(classes.size), classes] -= share
         slopes["output"][:], slopes["class_bias"][:] = hidden.T @ d_logits, ones @ d_logits
 
         d_hidden = d_logits @ parts["output"].T
+        d_hidden += in_class.back_propagate(share, slopes["slots"])
         d_hidden *= 1 - hidden * hidden
         slopes["own"][:], slopes["attended"][:] = own.T @ d_hidden, attended.T @ d_hidden
 
@@ -111,17 +124,26 @@ class Network:
             "attended": (self.width, self.hidden),
             "output": (self.hidden, self.n_classes),
             "class_bias": (1, self.n_classes),
+            "slots": (sum(self.class_sizes), self.hidden + 1),
         }
 
     def _distances(self) -> np.ndarray:
         return np.subtract.outer(np.arange(self.window), np.arange(self.window))
 
+    def _second_level(
+        self, parts: dict[str, np.ndarray], hidden: np.ndarray, slots: np.ndarray
+    ) -> tuple[np.ndarray, ClassSoftmax]:
+        """The class of each slot, and its chance within that class."""
+        class_bounds = bounds_of(self.class_sizes)
+        classes = owners_of(class_bounds)[slots]
+        return classes, ClassSoftmax(parts["slots"], class_bounds, hidden, classes, slots)
+
     def _forward(self, parts: dict[str, np.ndarray], inputs: np.ndarray) -> dict[str, np.ndarray]:
         embedded = parts["embeddings"].take(inputs, axis=0)
         keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
         queries = (parts["embeddings"] @ (parts["query"] / self.width)).take(inputs, axis=0)
         distances = self._distances()
-        attention = _exponentiate(queries @ keys)
+        attention = exponentiate(queries @ keys)
         attention *= np.exp(parts["distance_bias"][0])[distances] * (distances >= 0)
         attention *= 1 / _totals(attention).reshape(*inputs.shape, 1)
         attended = (attention @ embedded).reshape(-1, self.width)
@@ -131,7 +153,7 @@ class Network:
         np.tanh(hidden, out=hidden)
         logits = hidden @ parts["output"]
         logits += parts["class_bias"]
-        odds = _exponentiate(logits)
+        odds = exponentiate(logits)
         return {
             "embedded": embedded,
             "keys": keys,
@@ -144,12 +166,6 @@ class Network:
         }
 
 
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    if max(values.max(), -values.min()) > _MAX_EXPONENT:
-        values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values)
-    return np.exp(values, out=values)
-
-
 def _totals(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis. For short rows a matrix product is several times faster than ``sum``."""
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)

@@ -1,15 +1,14 @@
 """Training a causal self-attention language model on a whole corpus, and scoring texts with it.
 
-The output layer has two levels (Goodman, "Classes for fast maximum entropy training", 2001). The network
-predicts the next subword's frequency class from its context. The subword's share of that class, after the
-one before it, is counted over all training texts. The network is trained by local SGD: shards of bounded
-size start from the same weights, and Spark averages what they learned. It sees every training token.
+The network predicts the next subword's frequency class and then the subword within it, both from its context.
+It is trained by local SGD: shards of bounded size start from the same weights, and Spark averages what they
+learned. It sees every training token.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,41 +25,34 @@ from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A batch has at most this many tokens, and fewer where a shard would otherwise make too few steps.
+# A training batch has at most this many tokens, and fewer where a shard would otherwise make too few steps.
 _TOKENS_PER_BATCH = 4096
 _MIN_STEPS_PER_SHARD = 300
+_SCORED_PER_BATCH = 8192
 
 _UNSEEN_COUNT = 0.01
 
-# After a given subword, a class's overall shares count as this many observations, and get this much more
-# from each count, which keeps a pair that was seen once from being learned by heart.
-_PRIOR_OBSERVATIONS = 4.0
-_DISCOUNT = 0.75
-
 # Updates are summed as whole multiples of this, so that the order of the sum cannot change a model.
 _UPDATE_UNIT = 2.0**-40
 
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """A network and its weights, with each subword's embedding, class and *slot*.
+    """A network and its weights, with each subword's *slot*, which names it as an input and as an output.
 
-    A frequent subword is a slot of its own, and the rare ones of a class share one. ``log_share`` is a
-    subword's share of its slot, and ``log_slot_share[embedding, slot]`` that slot's share of its class.
+    A frequent subword has a slot of its own, and rare ones share theirs. ``log_share`` is a subword's share of
+    its slot, which is the only part of a score that does not depend on the context.
     """
 
     network: Network
     weights: np.ndarray
-    embedding_of: np.ndarray
-    class_of: np.ndarray
     slot_of: np.ndarray
     log_share: np.ndarray
-    log_slot_share: np.ndarray
 
     @property
     def end_id(self) -> int:
         """The token that ends every text, and is the only context of a text's first token."""
-        return len(self.class_of) - 1
+        return len(self.slot_of) - 1
 
     def score(self, subwords: Column) -> Column:
         """The log10 probability of a whole text, given as :func:`encode_subwords` returns it."""
@@ -68,28 +60,24 @@ class AttentionModel:
 
     def token_log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of every token. Windows overlap by a quarter, which is context only."""
-        result = self.log_share[ids] + self.log_slot_share.take(self.transitions(ids))
+        result = self.log_share[ids]
         window = self.network.window
         windows = context_windows(bounds, window, overlap=window // 4)
-        for places, scored in _batches(windows, window, _TOKENS_PER_BATCH):
-            of_class = self.network.log_probabilities(self.weights, *self._inputs_and_classes(ids, places))
-            result[places[scored]] += of_class[scored]
+        for places, scored in _batches(windows, window, _SCORED_PER_BATCH):
+            of_slot = self.network.log_probabilities(self.weights, *self._inputs_and_slots(ids, places))
+            result[places[scored]] += of_slot[scored]
         return result
 
-    def transitions(self, ids: np.ndarray) -> np.ndarray:
-        """Where each token, after the one before it, is in the flattened ``log_slot_share``."""
-        return (self.embedding_of * self.log_slot_share.shape[1])[np.roll(ids, 1)] + self.slot_of[ids]
-
     def trained_weights(self, ids: np.ndarray, bounds: np.ndarray, step_size: float, seed: int) -> np.ndarray:
         """The weights after one pass over all windows of these texts, in random order."""
         windows = np.random.default_rng(seed).permutation(context_windows(bounds, self.network.window, overlap=0))
         batches = _batches(windows, self.network.window, min(_TOKENS_PER_BATCH, len(ids) // _MIN_STEPS_PER_SHARD))
-        steps = ((*self._inputs_and_classes(ids, places), scored) for places, scored in batches)
+        steps = ((*self._inputs_and_slots(ids, places), scored) for places, scored in batches)
         return self.network.train(self.weights, steps, step_size)
 
-    def _inputs_and_classes(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _inputs_and_slots(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # The token before a text is the end of another; for the first text, index -1 finds the last end.
-        return self.embedding_of[ids[places - 1]], self.class_of[ids[places]]
+        return self.slot_of[ids[places - 1]], self.slot_of[ids[places]]
 
     def _score(self, packed: pa.Array) -> pa.Array:
         ids, bounds = unpack_ids(packed, self.end_id)
@@ -130,11 +118,10 @@ def fit_attention_model(
     if not 1 <= n_passes <= n_merges:
         raise ValueError(f"n_passes must be between 1 and n_merges, got {n_passes}")
     texts = encoded.select(F.xxhash64("id", F.lit(seed)).alias("key"), "subwords.packed")
-    counts = _count(texts, len(vocabulary), lambda ids: ids, size=len(vocabulary) + 1)
+    counts = _count_subwords(texts, len(vocabulary))
     model, n_tokens = _untrained_model(counts, network, seed), int(counts.sum())
     if not n_tokens:
         return model
-    model = _with_counted_shares(model, _count(texts, model.end_id, model.transitions, model.log_slot_share.size))
     n_shards = max(1, n_tokens * n_passes // n_merges // tokens_per_shard)
     for number in range(n_merges):
         taken = texts.where(F.pmod(F.pmod("key", n_merges) - number, n_merges) < n_passes)
@@ -168,54 +155,45 @@ def _batches(windows: np.ndarray, window: int, n_tokens: int) -> Iterator[tuple[
         yield np.minimum(places, stops - 1), (places >= scored_from) & (places < stops)
 
 
-def _count(texts: DataFrame, end_id: int, event_of: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """How often each of ``size`` events occurs among all tokens."""
+def _count_subwords(texts: DataFrame, end_id: int) -> np.ndarray:
+    """How often each id occurs among all tokens."""
+    size = end_id + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for chunk in text_chunks(batch["packed"]):
-                counts += np.bincount(event_of(unpack_ids(batch["packed"][chunk], end_id)[0]), minlength=size)
+                counts += np.bincount(unpack_ids(batch["packed"][chunk], end_id)[0], minlength=size)
         yield as_entries(counts)
 
     return sum_entries(texts.select("packed").mapInArrow(count, ENTRIES_SCHEMA), size)
 
 
 def _untrained_model(counts: np.ndarray, network: Network, seed: int) -> AttentionModel:
-    """Cut the subwords, most frequent first, into classes of about equal mass. Rare ones share embeddings."""
+    """Give the most frequent subwords a slot each, and deal the others to the last eighth of the slots."""
     shares = (counts + _UNSEEN_COUNT) / (counts + _UNSEEN_COUNT).sum()
-    by_rank = np.argsort(-counts, kind="stable")
-    rank, mass_before = np.argsort(by_rank), np.append(0, np.cumsum(shares[by_rank]))
-    starts = [0]
-    for classes_left in range(network.n_classes, 1, -1):
-        goal = mass_before[starts[-1]] + (1 - mass_before[starts[-1]]) / classes_left
-        starts.append(max(starts[-1] + 1, int(np.searchsorted(mass_before, goal)) - 1))
-    class_of = np.searchsorted(starts, rank, "right") - 1
-    class_shares = np.bincount(class_of, shares)
+    rank = np.argsort(np.argsort(-counts, kind="stable"))
     n_shared = max(1, network.n_embeddings // 8)
     n_own = network.n_embeddings - n_shared
-    embedding_of = np.where(rank < n_own, rank, n_own + rank % n_shared)
-    _, slot_of = np.unique(np.where(rank < n_own, rank, n_own + class_of), return_inverse=True)
-    slot_shares, of_class = np.bincount(slot_of, shares), np.bincount(slot_of, shares / class_shares[class_of])
-    return AttentionModel(
-        network,
-        network.initial_weights(class_shares, seed),
-        embedding_of,
-        class_of,
-        slot_of,
-        log_share=np.log(shares / slot_shares[slot_of]),
-        log_slot_share=np.tile(np.log(of_class).astype(np.float32), (network.n_embeddings, 1)),
-    )
-
-
-def _with_counted_shares(model: AttentionModel, n_transitions: np.ndarray) -> AttentionModel:
-    in_class = np.zeros((model.log_slot_share.shape[1], model.network.n_classes))
-    in_class[model.slot_of, model.class_of] = 1
-    counts = n_transitions.reshape(model.log_slot_share.shape)
-    discounts = np.minimum(counts, _DISCOUNT)
-    prior = (_PRIOR_OBSERVATIONS + discounts @ in_class @ in_class.T) * np.exp(model.log_slot_share)
-    smoothed = counts - discounts + prior
-    return replace(model, log_slot_share=np.log(smoothed / (smoothed @ in_class @ in_class.T)).astype(np.float32))
+    slot_of = np.where(rank < n_own, rank, n_own + (rank - n_own) % n_shared)
+    slot_shares = np.bincount(slot_of, shares)
+    network = replace(network, class_sizes=_class_sizes(slot_shares, network.n_classes))
+    weights = network.initial_weights(slot_shares, seed)
+    return AttentionModel(network, weights, slot_of, np.log(shares / slot_shares[slot_of]))
+
+
+def _class_sizes(slot_shares: np.ndarray, n_classes: int) -> tuple[int, ...]:
+    """Cut the slots into classes with equal sums of root shares, which makes the second level cheapest.
+
+    See Zweig and Makarychev, "Speed regularization and optimality in word classing", 2013.
+    """
+    if n_classes > len(slot_shares):
+        raise ValueError(f"{len(slot_shares)} slots cannot fill {n_classes} classes")
+    before, starts = np.append(0, np.cumsum(np.sqrt(slot_shares))), [0]
+    for classes_left in range(n_classes, 1, -1):
+        goal = before[starts[-1]] + (before[-1] - before[starts[-1]]) / classes_left
+        starts.append(min(max(starts[-1] + 1, np.abs(before - goal).argmin()), len(before) - classes_left))
+    return tuple(np.diff([*starts, len(slot_shares)]).tolist())
 
 
 def _mean_update(shards: DataFrame, model: AttentionModel, step_size: float, seed: int, n_tokens: int) -> np.ndarray:

@@ -18,14 +18,14 @@ from skytables.plans.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_of
 
-TINY = Network(n_embeddings=9, width=3, hidden=4, n_classes=5, window=6)
+TINY = Network(n_embeddings=9, width=3, hidden=4, n_classes=5, window=6, class_sizes=(1, 3, 1, 2, 5))
 BYTES = [bytes([code]) for code in range(256)]
 
 
 def tiny_case():
     random = np.random.default_rng(1)
-    weights = random.normal(0, 0.7, len(TINY.initial_weights(np.ones(5), 0)))
-    return weights, random.integers(9, size=(3, 6)), random.integers(5, size=(3, 6))
+    weights = random.normal(0, 0.7, len(TINY.initial_weights(np.ones(12), 0)))
+    return weights, random.integers(9, size=(3, 6)), random.integers(12, size=(3, 6))
 
 
 def unigram_scores(training, texts):
@@ -38,24 +38,38 @@ def unigram_scores(training, texts):
 
 
 def test_the_gradient_equals_finite_differences():
-    weights, inputs, classes = tiny_case()
+    weights, inputs, slots = tiny_case()
     counted = np.arange(18).reshape(3, 6) % 5 > 0
 
     def loss(changed):
-        return -TINY.log_probabilities(changed, inputs, classes)[counted].mean()
+        return -TINY.log_probabilities(changed, inputs, slots)[counted].mean()
 
     numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    assert TINY.gradient(weights, inputs, classes, counted) == pytest.approx(numeric, abs=1e-7)
+    assert TINY.gradient(weights, inputs, slots, counted) == pytest.approx(numeric, abs=1e-7)
 
 
 def test_attention_sees_earlier_tokens_of_its_own_window_only():
-    weights, inputs, classes = tiny_case()
+    weights, inputs, slots = tiny_case()
     altered = inputs.copy()
     altered[1, 3] = (altered[1, 3] + 1) % 9
-    changed = TINY.log_probabilities(weights, inputs, classes) != TINY.log_probabilities(weights, altered, classes)
+    changed = TINY.log_probabilities(weights, inputs, slots) != TINY.log_probabilities(weights, altered, slots)
     assert np.argwhere(changed).tolist() == [[1, 3], [1, 4], [1, 5]]
 
 
+def test_earlier_tokens_change_the_odds_between_classes_and_within_them():
+    weights, inputs, _ = tiny_case()
+    altered = inputs.copy()
+    altered[0, 3] = (altered[0, 3] + 1) % 9
+    before, after = (
+        np.exp([TINY.log_probabilities(weights, context, np.full((3, 6), slot))[0, 5] for slot in range(12)])
+        for context in (inputs, altered)
+    )
+    assert before.sum() == pytest.approx(1) and after.sum() == pytest.approx(1)
+    # Slots 0 and 4 are classes of their own, and slots 1 and 2 share one.
+    for one, other in ((0, 4), (1, 2)):
+        assert before[one] / before[other] != pytest.approx(after[one] / after[other])
+
+
 @pytest.mark.parametrize("overlap", [0, 4])
 def test_windows_score_each_token_once_and_stay_in_their_text(overlap):
     bounds = bounds_of(np.arange(1, 60))
@@ -97,16 +111,18 @@ def test_scores_equal_attention_computed_token_by_token(spark):
     encoded = id_and_text(documents(spark, texts), "doc_id", "text")
     encoded = materialize(encoded.select("id", encode_subwords("text", BYTES).alias("subwords")))
     model = fit_attention_model(encoded, BYTES, TINY)
-    parts = TINY.unpack(model.weights.astype(float))
+    parts = model.network.unpack(model.weights.astype(float))
+    class_of = np.repeat(np.arange(TINY.n_classes), model.network.class_sizes)
 
     def log_probability(context, token):
-        seen = parts["embeddings"][model.embedding_of[context]]
+        seen = parts["embeddings"][model.slot_of[context]]
         biases = parts["distance_bias"][0, : len(seen)][::-1]
         attention = np.exp(seen @ (seen[-1] @ parts["query"]) / TINY.width + biases)
         hidden = np.tanh(seen[-1] @ parts["own"] + attention / attention.sum() @ seen @ parts["attended"])
         logits = hidden @ parts["output"] + parts["class_bias"][0]
-        in_class = model.log_slot_share[model.embedding_of[context[-1]], model.slot_of[token]] + model.log_share[token]
-        return logits[model.class_of[token]] - np.logaddexp.reduce(logits) + in_class
+        slot, slot_logits = model.slot_of[token], parts["slots"] @ np.append(hidden, 1)
+        in_class = slot_logits[slot] - np.logaddexp.reduce(slot_logits[class_of == class_of[slot]])
+        return logits[class_of[slot]] - np.logaddexp.reduce(logits) + in_class + model.log_share[token]
 
     def plain_score(text):
         ids = [model.end_id, *"".join(f" {word}" for word in words_of(text)).encode(), model.end_id]
