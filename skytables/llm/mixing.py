@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytables.llm.words import WORD_PATTERN
-from skytables.plans.numbering import with_row_number
+from skytables.plans.numbering import with_place_in_group, with_row_number
 from skytables.plans.scratch import materialize, materialize_with_total
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, named, quoted
@@ -29,6 +29,9 @@ _MAX_NEWTON_STEPS = 60
 
 _ADDED_COLUMNS = ("size", "source_size", "target", "rate", "copies")
 
+# Rows that are equal in these are *twins*, which only a null or repeated id makes likely.
+_LIKENESS = ["key", "size", "draw"]
+
 # Adds a ``weight`` to a table with one row per ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -40,12 +43,13 @@ class MixPlan:
     sources: DataFrame
     max_copies: int
     inputs: list[Column]
+    twins: DataFrame | None
 
     def with_copies(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``size``, ``source_size``, ``target``, ``rate`` and ``copies`` on the planned documents."""
         kept = [F.col(quoted(name)) for name in docs.columns if name.lower() not in _ADDED_COLUMNS]
-        rows = lookup_join(docs.select(F.struct(*kept).alias("row"), *self.inputs), self.sources, ["key"])
-        rated = _with_priority(rows, self.max_copies)
+        rows = _with_own_draws(docs.select(F.struct(*kept).alias("row"), *self.inputs), self.twins)
+        rated = _with_priority(lookup_join(rows, self.sources, ["key"]), self.max_copies)
         copied = add_columns(rated, copies="int(floor(rate)) + int(priority < cutoff)")
         return copied.select("row.*", *_ADDED_COLUMNS)
 
@@ -91,21 +95,40 @@ def plan_mix(
 
     No target exceeds ``max_copies`` times its source; the excess is shared among the others. Each source
     ends within half a document of its target. A null source is a source of its own, and a document whose
-    size is null or 0 gets no copy. Rounding draws by id and ``seed``, so reruns agree, and rows that are
-    equal in id, source and size get the same number of copies: for the rounding they are one large document.
+    size is null or 0 gets no copy. Rounding draws by id and ``seed``, so reruns agree. Rows with a null or
+    repeated id are documents like any other, and each gets a draw of its own.
     Other columns are ignored, and an empty table gives an empty mix.
     """
     if total_share < 0 or max_copies < 1:
         raise ValueError(f"need total_share >= 0 and max_copies >= 1, got {total_share} and {max_copies}")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.col(quoted(id_col)), F.lit(seed)), 12) + 0.5) / 2**52
+    draw = _uniform(F.col(quoted(id_col)), F.lit(seed))
     inputs = [_source_key(source_col), F.greatest(size.cast("long"), F.lit(0)).alias("size"), draw.alias("draw")]
     rows = materialize(docs.select(*inputs))
+    twins, n_twins = materialize_with_total(rows.groupBy(*_LIKENESS).count().where("count > 1").drop("count"))
+    if n_twins:
+        rows = materialize(_with_own_draws(rows, twins))
     histogram = materialize(rows.groupBy("key", "size").agg(*named(n_docs="count(*)")))
     totals = named(source_size="sum(size * n_docs)", source_docs="sum(n_docs)")
     sources = add_columns(histogram.groupBy("key").agg(*totals), source="if(key = '1', NULL, substr(key, 2))")
     weighed = weigh(materialize(sources)).select("key", "source_size", "source_docs", "weight")
     tilted = _solve_tilts(histogram, _with_targets(materialize(weighed), total_share, max_copies), max_copies)
-    return MixPlan(materialize(_with_cutoffs(rows, tilted, max_copies)), max_copies, inputs)
+    planned = materialize(_with_cutoffs(rows, tilted, max_copies))
+    return MixPlan(planned, max_copies, inputs, twins if n_twins else None)
+
+
+def _uniform(*values: Column) -> Column:
+    """A number strictly between 0 and 1 that depends only on ``values``."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2**52
+
+
+def _with_own_draws(rows: DataFrame, twins: DataFrame | None) -> DataFrame:
+    """Number each group of ``twins`` by content, and let them draw again by number. No other row is sorted."""
+    if twins is None:
+        return rows
+    alike = add_columns(lookup_join(rows, twins, _LIKENESS, "left_semi"), content="xxhash64(string(struct(*)))")
+    numbered = with_place_in_group(alike, _LIKENESS, ["content"], "twin_no")
+    redrawn = numbered.withColumn("draw", _uniform(F.col("draw"), F.col("twin_no"))).drop("content", "twin_no")
+    return lookup_join(rows, twins, _LIKENESS, "left_anti").unionByName(redrawn)
 
 
 def _source_key(source_col: str) -> Column:

@@ -78,3 +78,15 @@ def test_odd_rows(spark, texts):
     found = rows_of(copied, "text", "size", "copies", "key", "row")
     assert len(found) == len(rows)
     assert all(row[1:] == (len(words_of(row[0])), 2 * bool(words_of(row[0])), "extra", "extra") for row in found)
+
+
+def test_rows_with_a_null_or_repeated_id_are_rounded_one_by_one(spark):
+    rows = [(None, "nameless", 10, number) for number in range(1000)] + [(7, "repeated", 10, 0)] * 1000
+    docs = brute.table(spark, "doc_id long, source string, n long, content long", rows)
+    plan = plan_mix(docs, F.col("n"), cycling_weights([1]), total_share=1.5)
+    first, second = (
+        sorted(rows_of(plan.with_copies(part), "source", "content", "copies")) for part in (docs, docs.repartition(5))
+    )
+    assert first == second and len(first) == 2000
+    for name in ("nameless", "repeated"):
+        assert sum(10 * copies for source, _, copies in first if source == name) == 15_000
