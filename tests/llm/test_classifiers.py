@@ -183,3 +183,16 @@ def test_quality_equals_compressing_each_text_and_ignores_held_out_labels(spark,
         return sigmoid(np.mean(features, axis=0) / (len(text) + 64) @ model.slopes + model.intercept)
 
     assert found[0] == found[1] == pytest.approx([plain_score(text.encode()) for text in texts])
+
+
+def test_toxicity_ignores_held_out_labels(spark, tmp_path):
+    texts, toxic = insulting_texts(np.random.default_rng(7), 200)
+    held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(200)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = []
+    for marks in (toxic, toxic ^ held_out):
+        labels = brute.table(spark, "doc_id long, toxic int", list(enumerate(marks.astype(int).tolist())))
+        labels.write.parquet(f"{tmp_path}/labels.parquet", "overwrite")
+        found.append(corpus.toxicity_model(spark, str(tmp_path)))
+    assert found[0].weights.any()
+    assert found[0].cues == found[1].cues and np.array_equal(found[0].weights, found[1].weights)

@@ -1,10 +1,14 @@
 """Language spans, on languages that are made up for the tests."""
 
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from skytables.llm.arrays import bounds_of
 from skytables.llm.language_id import fit_language_model
+from skytables.llm.queries import document_languages
 from skytables.llm.viterbi import best_spans
 from tests import brute_force as brute
 from tests.compare import rows_of
@@ -78,3 +82,34 @@ def test_odd_texts(spark, model):
 def test_a_model_without_examples_determines_nothing(spark):
     untrained = fit_language_model(brute.table(spark, "text string, lang string", []))
     assert [found["lang"] for found in identified(spark, untrained, ["words", None])] == ["und", "und"]
+
+
+def test_languages_and_scores_equal_plain_counts_of_ngrams(spark):
+    training = {"north": "sten stol ten lot sol", "south": "kona kan sona nok tan"}
+    texts = ["sten", "kan", "tol", "sok", "ton ton", "lan", "s", "o"]
+
+    def ngrams(text):
+        marked = [(f"#{word}####", len(word) + 1) for word in text.split()]
+        return [word[at : at + order] for word, n in marked for at in range(n) for order in (1, 3, 5)]
+
+    def plain_verdict(text):
+        shares = np.array([[seen[ngram] / seen.total() for ngram in ngrams(text)] for seen in counts])
+        evidence = np.log(0.95 * shares + 0.05 * shares.mean(axis=0) + 1e-12).sum(axis=1) / 3
+        certainty = np.exp(evidence.max() - np.logaddexp.reduce(evidence))
+        return list(training)[evidence.argmax()], pytest.approx(certainty, abs=0.005)
+
+    counts = [Counter(ngrams(text)) for text in training.values()]
+    fitted = fit_language_model(brute.table(spark, "lang string, text string", list(training.items())))
+    verdicts = [(found["lang"], found["score"]) for found in identified(spark, fitted, texts)]
+    assert verdicts == list(map(plain_verdict, texts))
+
+
+def test_held_out_languages_change_no_prediction(spark, tmp_path):
+    random, langs, found = np.random.default_rng(4), list(LETTERS) * 8, []
+    texts = [prose(random, 30, LETTERS[lang]) for lang in langs]
+    held_out = [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in range(len(texts))]
+    for marks in (langs, np.where(held_out, "west", langs).tolist()):
+        docs = brute.table(spark, "doc_id long, text string, lang string", list(zip(range(len(texts)), texts, marks)))
+        docs.write.parquet(f"{tmp_path}/documents.parquet", "overwrite")
+        found.append(sorted(rows_of(document_languages(spark, str(tmp_path)), "doc_id", "lang_pred", "score")))
+    assert any(held_out) and found[0] == found[1]
