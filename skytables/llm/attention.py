@@ -53,39 +53,40 @@ class Network:
         classes = owners_of(bounds_of(self.class_sizes))
         class_shares = np.bincount(classes, slot_shares)
         parts["class_bias"][:] = np.log(class_shares)
-        parts["slots"][:, -1] = np.log(slot_shares / class_shares[classes])
+        parts["slot_bias"][:] = np.log(slot_shares / class_shares[classes])
         return weights
 
-    def log_probabilities(self, weights: np.ndarray, inputs: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The natural log of the probability of ``slots[w, t]`` after ``inputs[w, :t + 1]``."""
-        parts = self.unpack(weights)
-        state = self._forward(parts, inputs)
-        classes, in_class = self._second_level(parts, state["hidden"], slots.ravel())
-        chosen = state["odds"][np.arange(classes.size), classes]
-        return (np.log(chosen / state["total_odds"]) + np.log(in_class.probabilities())).reshape(slots.shape)
+    def log_probabilities(
+        self, weights: np.ndarray, inputs: np.ndarray, slots: np.ndarray, counted: np.ndarray | bool = True
+    ) -> np.ndarray:
+        """The natural log of the probability of ``slots[w, t]`` after ``inputs[w, :t + 1]``; 0 if not ``counted``."""
+        parts, result = self.unpack(weights), np.zeros(slots.size, weights.dtype)
+        rows = self._rows_by_class(slots, counted)
+        attended = self._attend(parts, inputs)["attended"].take(rows, axis=0)
+        _, of_class, in_class = self._predict(parts, inputs.take(rows), attended, slots.take(rows))
+        result[rows] = of_class.log_probabilities() + in_class.log_probabilities()
+        return result.reshape(slots.shape)
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, slots: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability over the ``counted`` positions."""
         gradient = np.zeros_like(weights)
         parts, slopes = self.unpack(weights), self.unpack(gradient)
-        state = self._forward(parts, inputs)
-        embedded, attention, hidden = state["embedded"], state["attention"], state["hidden"]
-        own, attended = embedded.reshape(-1, self.width), state["attended"]
-        classes, in_class = self._second_level(parts, hidden, slots.ravel())
-        share = (counted.ravel() / counted.sum()).astype(weights.dtype)
-        ones = np.ones(classes.size, weights.dtype)
-
-        d_logits = state["odds"]
-        d_logits *= (share / state["total_odds"])[:, None]
-        d_logits[np.arange(classes.size), classes] -= share
-        slopes["output"][:], slopes["class_bias"][:] = hidden.T @ d_logits, ones @ d_logits
-
-        d_hidden = d_logits @ parts["output"].T
-        d_hidden += in_class.back_propagate(share, slopes["slots"])
-        d_hidden *= 1 - hidden * hidden
-        slopes["own"][:], slopes["attended"][:] = own.T @ d_hidden, attended.T @ d_hidden
-
-        d_attended = d_hidden @ parts["attended"].T
+        state, rows = self._attend(parts, inputs), self._rows_by_class(slots, counted)
+        embedded, attention, attended = state["embedded"], state["attention"], state["attended"]
+        own, attended_rows = embedded.reshape(-1, self.width), attended.take(rows, axis=0)
+        hidden, of_class, in_class = self._predict(parts, inputs.take(rows), attended_rows, slots.take(rows))
+
+        d_rows = of_class.back_propagate(1 / len(rows), slopes["output"], slopes["class_bias"])
+        d_rows += in_class.back_propagate(1 / len(rows), slopes["slot_output"], slopes["slot_bias"])
+        d_rows *= 1 - hidden * hidden
+        slopes["own"][:], slopes["attended"][:] = own.take(rows, axis=0).T @ d_rows, attended_rows.T @ d_rows
+
+        row_of = np.zeros(slots.size, np.intp)
+        row_of[rows] = np.arange(len(rows))
+        d_hidden = d_rows.take(row_of, axis=0)
+        d_hidden[~counted.ravel()] = 0
+        d_attended = d_hidden @ np.ascontiguousarray(parts["attended"].T)
+        d_attended *= state["scale"]
         expected = _totals(d_attended * attended).reshape(*inputs.shape, 1)
         d_attended = d_attended.reshape(embedded.shape)
         d_scores = d_attended @ state["keys"]
@@ -97,7 +98,9 @@ class Network:
         slopes["query"][:] = own.T @ d_queries / self.width
         d_embedded = attention.swapaxes(1, 2) @ d_attended
         d_embedded += d_scores.swapaxes(1, 2) @ state["queries"]
-        d_own = d_embedded.reshape(own.shape) + d_hidden @ parts["own"].T + d_queries @ (parts["query"].T / self.width)
+        d_own = d_embedded.reshape(own.shape)
+        d_own += d_hidden @ np.ascontiguousarray(parts["own"].T)
+        d_own += d_queries @ np.ascontiguousarray(parts["query"].T / self.width)
         entries = np.arange(slopes["embeddings"].size).reshape(-1, self.width)
         sums = np.bincount(entries.take(inputs, axis=0).ravel(), d_own.ravel(), entries.size)
         slopes["embeddings"][:] = sums.reshape(entries.shape)
@@ -124,47 +127,54 @@ class Network:
             "attended": (self.width, self.hidden),
             "output": (self.hidden, self.n_classes),
             "class_bias": (1, self.n_classes),
-            "slots": (sum(self.class_sizes), self.hidden + 1),
+            "slot_output": (self.hidden, sum(self.class_sizes)),
+            "slot_bias": (1, sum(self.class_sizes)),
         }
 
     def _distances(self) -> np.ndarray:
         return np.subtract.outer(np.arange(self.window), np.arange(self.window))
 
-    def _second_level(
-        self, parts: dict[str, np.ndarray], hidden: np.ndarray, slots: np.ndarray
-    ) -> tuple[np.ndarray, ClassSoftmax]:
-        """The class of each slot, and its chance within that class."""
-        class_bounds = bounds_of(self.class_sizes)
-        classes = owners_of(class_bounds)[slots]
-        return classes, ClassSoftmax(parts["slots"], class_bounds, hidden, classes, slots)
+    def _rows_by_class(self, slots: np.ndarray, counted: np.ndarray | bool) -> np.ndarray:
+        """The flat positions that need an output, sorted by the class of their slot."""
+        rows = np.flatnonzero(np.broadcast_to(counted, slots.shape))
+        class_of = owners_of(bounds_of(self.class_sizes)).astype(np.min_scalar_type(self.n_classes))
+        return rows[np.argsort(class_of[slots.take(rows)], kind="stable")]
 
-    def _forward(self, parts: dict[str, np.ndarray], inputs: np.ndarray) -> dict[str, np.ndarray]:
+    def _attend(self, parts: dict[str, np.ndarray], inputs: np.ndarray) -> dict[str, np.ndarray]:
+        """What each position has ``attended`` to. Its ``attention`` sums to 1 once multiplied by its ``scale``."""
         embedded = parts["embeddings"].take(inputs, axis=0)
         keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
         queries = (parts["embeddings"] @ (parts["query"] / self.width)).take(inputs, axis=0)
         distances = self._distances()
         attention = exponentiate(queries @ keys)
         attention *= np.exp(parts["distance_bias"][0])[distances] * (distances >= 0)
-        attention *= 1 / _totals(attention).reshape(*inputs.shape, 1)
+        scale = 1 / _totals(attention)[:, None]
         attended = (attention @ embedded).reshape(-1, self.width)
-
-        hidden = (parts["embeddings"] @ parts["own"]).take(inputs.ravel(), axis=0)
-        hidden += attended @ parts["attended"]
-        np.tanh(hidden, out=hidden)
-        logits = hidden @ parts["output"]
-        logits += parts["class_bias"]
-        odds = exponentiate(logits)
+        attended *= scale
         return {
             "embedded": embedded,
             "keys": keys,
             "queries": queries,
             "attention": attention,
+            "scale": scale,
             "attended": attended,
-            "hidden": hidden,
-            "odds": odds,
-            "total_odds": _totals(odds),
         }
 
+    def _predict(
+        self, parts: dict[str, np.ndarray], inputs: np.ndarray, attended: np.ndarray, slots: np.ndarray
+    ) -> tuple[np.ndarray, ClassSoftmax, ClassSoftmax]:
+        """The hidden states of rows that are sorted by class, and both levels of their output."""
+        hidden = (parts["embeddings"] @ parts["own"]).take(inputs, axis=0)
+        hidden += attended @ parts["attended"]
+        np.tanh(hidden, out=hidden)
+        class_bounds, all_classes = bounds_of(self.class_sizes), np.array([0, self.n_classes])
+        classes = owners_of(class_bounds)[slots]
+        return (
+            hidden,
+            ClassSoftmax(parts["output"], parts["class_bias"], all_classes, hidden, np.zeros_like(classes), classes),
+            ClassSoftmax(parts["slot_output"], parts["slot_bias"], class_bounds, hidden, classes, slots),
+        )
+
 
 def _totals(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis. For short rows a matrix product is several times faster than ``sum``."""

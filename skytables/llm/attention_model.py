@@ -60,11 +60,10 @@ class AttentionModel:
 
     def token_log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of every token. Windows overlap by a quarter, which is context only."""
-        result = self.log_share[ids]
-        window = self.network.window
+        result, slots, window = self.log_share.take(ids), self.slot_of.take(ids), self.network.window
         windows = context_windows(bounds, window, overlap=window // 4)
         for places, scored in _batches(windows, window, _SCORED_PER_BATCH):
-            of_slot = self.network.log_probabilities(self.weights, *self._inputs_and_slots(ids, places))
+            of_slot = self.network.log_probabilities(self.weights, *_inputs_and_targets(slots, places), scored)
             result[places[scored]] += of_slot[scored]
         return result
 
@@ -72,13 +71,10 @@ class AttentionModel:
         """The weights after one pass over all windows of these texts, in random order."""
         windows = np.random.default_rng(seed).permutation(context_windows(bounds, self.network.window, overlap=0))
         batches = _batches(windows, self.network.window, min(_TOKENS_PER_BATCH, len(ids) // _MIN_STEPS_PER_SHARD))
-        steps = ((*self._inputs_and_slots(ids, places), scored) for places, scored in batches)
+        slots = self.slot_of.take(ids)
+        steps = ((*_inputs_and_targets(slots, places), scored) for places, scored in batches)
         return self.network.train(self.weights, steps, step_size)
 
-    def _inputs_and_slots(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # The token before a text is the end of another; for the first text, index -1 finds the last end.
-        return self.slot_of[ids[places - 1]], self.slot_of[ids[places]]
-
     def _score(self, packed: pa.Array) -> pa.Array:
         ids, bounds = unpack_ids(packed, self.end_id)
         return pa.array(row_sums(self.token_log_probabilities(ids, bounds), bounds) / math.log(10))
@@ -155,6 +151,11 @@ def _batches(windows: np.ndarray, window: int, n_tokens: int) -> Iterator[tuple[
         yield np.minimum(places, stops - 1), (places >= scored_from) & (places < stops)
 
 
+def _inputs_and_targets(slots: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # The token before a text is the end of another; for the first text, index -1 finds the last end.
+    return slots.take(places - 1).astype(np.intp), slots.take(places).astype(np.intp)
+
+
 def _count_subwords(texts: DataFrame, end_id: int) -> np.ndarray:
     """How often each id occurs among all tokens."""
     size = end_id + 1
@@ -176,6 +177,7 @@ def _untrained_model(counts: np.ndarray, network: Network, seed: int) -> Attenti
     n_shared = max(1, network.n_embeddings // 8)
     n_own = network.n_embeddings - n_shared
     slot_of = np.where(rank < n_own, rank, n_own + (rank - n_own) % n_shared)
+    slot_of = slot_of.astype(np.min_scalar_type(network.n_embeddings))
     slot_shares = np.bincount(slot_of, shares)
     network = replace(network, class_sizes=_class_sizes(slot_shares, network.n_classes))
     weights = network.initial_weights(slot_shares, seed)

@@ -28,56 +28,56 @@ def exponentiate(values: np.ndarray) -> np.ndarray:
 class ClassSoftmax:
     """The chance of each row's slot within its class, given the row's ``hidden`` state.
 
-    Class ``c`` owns the slots from ``class_bounds[c]`` up to the next bound. ``weights`` has a row per slot,
-    whose last entry is a bias.
+    Class ``c`` owns the slots from ``class_bounds[c]`` up to the next bound, and ``classes`` is sorted. ``weights``
+    has a column per slot. The ``bias`` enters the sums as a factor, which saves a pass over the odds.
     """
 
     def __init__(
-        self, weights: np.ndarray, class_bounds: np.ndarray, hidden: np.ndarray, classes: np.ndarray, slots: np.ndarray
+        self,
+        weights: np.ndarray,
+        bias: np.ndarray,
+        class_bounds: np.ndarray,
+        hidden: np.ndarray,
+        classes: np.ndarray,
+        slots: np.ndarray,
     ) -> None:
-        self._weights = weights
-        self._order = np.argsort(classes.astype(np.min_scalar_type(len(class_bounds))), kind="stable")
-        self._places = np.empty_like(self._order)
-        self._places[self._order] = np.arange(len(classes))
-        self._inputs = np.ones((len(hidden), weights.shape[1]), weights.dtype)
-        self._inputs[:, :-1] = hidden.take(self._order, axis=0)
-
-        classes, sizes = classes[self._order], np.diff(class_bounds)
-        row_bounds, odds_bounds = bounds_of(np.bincount(classes, minlength=len(sizes))), bounds_of(sizes[classes])
-        self._chosen = odds_bounds[:-1] + slots[self._order] - class_bounds[classes]
-        self._odds, self._totals = np.zeros(odds_bounds[-1], weights.dtype), np.ones(len(classes), weights.dtype)
-        # A class of one slot leaves no choice: its odds and its total stay at 1.
+        self._weights, self._factors, self._hidden = weights, np.exp(bias.ravel()), hidden
+        row_bounds = np.searchsorted(classes, np.arange(len(class_bounds)))
+        odds_bounds = bounds_of(np.diff(class_bounds)[classes])
+        self._chosen, self._chosen_factors = odds_bounds[:-1] + slots - class_bounds[classes], self._factors[slots]
+        self._odds, self._totals = np.empty(odds_bounds[-1], weights.dtype), np.empty(len(slots), weights.dtype)
         self._blocks = [
-            (rows, own, self._odds[flat].reshape(rows.stop - rows.start, -1))
+            (rows, own, self._odds[flat].reshape(-1, own.stop - own.start))
             for rows, own, flat in zip(*map(_slices, (row_bounds, class_bounds, odds_bounds[row_bounds])))
-            if rows.stop > rows.start and own.stop > own.start + 1
+            if rows.stop > rows.start
         ]
         for rows, own, odds in self._blocks:
-            np.dot(self._inputs[rows], np.ascontiguousarray(weights[own].T), out=odds)
+            np.dot(hidden[rows], np.ascontiguousarray(weights[:, own]), out=odds)
         exponentiate(self._odds)
-        ones = np.ones(sizes.max(), weights.dtype)
-        for rows, _, odds in self._blocks:
-            np.dot(odds, ones[: odds.shape[1]], out=self._totals[rows])
+        for rows, own, odds in self._blocks:
+            np.dot(odds, self._factors[own], out=self._totals[rows])
 
-    def probabilities(self) -> np.ndarray:
-        """One probability for each row, in the order given."""
-        return (self._odds[self._chosen] / self._totals)[self._places]
+    def log_probabilities(self) -> np.ndarray:
+        """One natural logarithm for each row."""
+        return np.log(self._odds[self._chosen] * self._chosen_factors / self._totals)
 
-    def back_propagate(self, share: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-        """Differentiate the negative log probabilities, each weighted by its ``share``. This uses up the odds.
+    def back_propagate(self, share: float, d_weights: np.ndarray, d_bias: np.ndarray) -> np.ndarray:
+        """Differentiate ``share`` times the sum of the negative log probabilities. This uses up the odds.
 
-        Fills ``slopes``, which is zero and shaped like the weights, and returns the slopes of the hidden states.
+        Fills ``d_weights`` and ``d_bias``, which are zero, and returns the slopes of the hidden states.
         """
-        self._odds[self._chosen] -= self._totals
-        scale = (share[self._order] / self._totals)[:, None]
-        self._inputs *= scale
-        unbiased = np.ascontiguousarray(self._weights[:, :-1])
-        d_hidden = np.zeros((len(share), unbiased.shape[1]), unbiased.dtype)
+        self._odds[self._chosen] -= self._totals / self._chosen_factors
+        scale = share / self._totals
+        spread = np.repeat(scale, self._hidden.shape[1]).reshape(self._hidden.shape)
+        scaled, weighted = self._hidden * spread, np.ascontiguousarray((self._weights * self._factors).T)
+        d_hidden = np.empty_like(scaled)
         for rows, own, errors in self._blocks:
-            np.dot(errors.T, self._inputs[rows], out=slopes[own])
-            np.dot(errors, unbiased[own], out=d_hidden[rows])
-        d_hidden *= scale
-        return d_hidden.take(self._places, axis=0)
+            d_weights[:, own], d_bias[0, own] = np.dot(scaled[rows].T, errors), np.dot(scale[rows], errors)
+            np.dot(errors, weighted[own], out=d_hidden[rows])
+        d_weights *= self._factors
+        d_bias *= self._factors
+        d_hidden *= spread
+        return d_hidden
 
 
 def _slices(bounds: np.ndarray) -> list[slice]:

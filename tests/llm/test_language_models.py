@@ -120,7 +120,7 @@ def test_scores_equal_attention_computed_token_by_token(spark):
         attention = np.exp(seen @ (seen[-1] @ parts["query"]) / TINY.width + biases)
         hidden = np.tanh(seen[-1] @ parts["own"] + attention / attention.sum() @ seen @ parts["attended"])
         logits = hidden @ parts["output"] + parts["class_bias"][0]
-        slot, slot_logits = model.slot_of[token], parts["slots"] @ np.append(hidden, 1)
+        slot, slot_logits = model.slot_of[token], hidden @ parts["slot_output"] + parts["slot_bias"][0]
         in_class = slot_logits[slot] - np.logaddexp.reduce(slot_logits[class_of == class_of[slot]])
         return logits[class_of[slot]] - np.logaddexp.reduce(logits) + in_class + model.log_share[token]
 
