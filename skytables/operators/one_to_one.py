@@ -14,7 +14,7 @@ from skytables.functions.sphere import MATCH_RADIUS_DEG
 from skytables.operators.counterparts import detection_pairs, mutually_closest
 from skytables.operators.crowds import crowd_size, crowded_keys
 from skytables.operators.nearest import pruned_pairs
-from skytables.operators.piles import POSITION, contending_pairs, find_piles, queued
+from skytables.operators.piles import POSITION, contending_pairs, find_piles, piles_as_single_rows, queued
 from skytables.operators.proximity import boxed_sides, join_boxes, join_to_sites, places, sites
 from skytables.plans.components import connected_components, with_component
 from skytables.plans.numbering import with_place_in_group
@@ -47,26 +47,30 @@ def one_to_one_matches(
 
     Since closer pairs come first, the rows that they use need not be paired any further. So piles of more
     than ``pile_size`` sources on one position are settled directly, and crowds at a small radius first.
-    Two crowds that lie apart are used up from their facing sides, in steps of a bounded number of pairs,
-    and two such piles turn by turn.
+    Two crowds that lie apart are used up from their facing sides, in steps of a bounded number of pairs.
+    A pile of either catalog takes the rows of another pile, or of a crowd, turn by turn.
     """
     sources, detections = (
         places(rows, id_col).withColumnRenamed("id", id_col)
         for rows, id_col in ((sources, "source_id"), (detections, "detection_id"))
     )
     piles, n_piles = materialize_with_total(find_piles(sources, pile_size).drop("size"))
-    list_pairs = partial(contending_pairs, pile_size=pile_size) if n_piles else pruned_pairs
     accepted = []
     if n_piles:
         paired_off, sources = _settle_piles(piles, sources, detections, radius_deg)
         accepted.append(paired_off)
-    for radius in _growing_radii(sources, radius_deg):
+    radii = _growing_radii(sources, radius_deg)
+    # A pile of detections has few pairs per row unless sources crowd, so only then is the larger catalog searched.
+    has_piles = n_piles > 0 or (len(radii) > 1 and not find_piles(detections, pile_size).isEmpty())
+    list_pairs = partial(contending_pairs, pile_size=pile_size) if has_piles else pruned_pairs
+    for radius in radii:
         reached = 0.0
         while reached < radius:
             for latest in accepted[-1:]:
                 sources = materialize(_unused(sources, latest, "source_id"))
                 detections = materialize(_unused(detections, latest, "detection_id"))
-            reached = _affordable_radius(sources, detections, radius)
+            paired = (_piles_counted_once(rows, pile_size) if has_piles else rows for rows in (sources, detections))
+            reached = _affordable_radius(*paired, radius)
             accepted.append(resolve_matches(list_pairs(sources, detections, reached)))
     return reduce(DataFrame.unionByName, accepted)
 
@@ -94,6 +98,10 @@ def _unused(rows: DataFrame, accepted: DataFrame, id_col: str) -> DataFrame:
     return lookup_join(rows, accepted.select(id_col), [id_col], "left_anti")
 
 
+def _piles_counted_once(rows: DataFrame, pile_size: int) -> DataFrame:
+    return piles_as_single_rows(rows, materialize(find_piles(rows, pile_size))).select(*POSITION)
+
+
 def _settle_piles(
     piles: DataFrame, sources: DataFrame, detections: DataFrame, radius_deg: float
 ) -> tuple[DataFrame, DataFrame]:

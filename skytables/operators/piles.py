@@ -3,23 +3,28 @@
 The rows of such a *pile* tie on every distance, so they are used up in the order of their ids. Two piles that
 face each other therefore pair off turn by turn, each from wherever its closer partners have left it. Bounds on
 those two starting points leave a narrow band of turns, and no pair outside it can be accepted.
+
+In the same way a pile takes *loose* rows, which lie on no pile, in the order of their distance and id. A loose
+row's rank in that order is its turn, but for those before it that a rival of the pile wins.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from skytables.operators.nearest import pruned_pairs
-from skytables.operators.proximity import pairs_within
 from skytables.plans.numbering import with_place_in_group
 from skytables.plans.scratch import materialize, materialize_with_total
 from skytables.plans.sizing import task_count
-from skytables.plans.skew import lookup_join
+from skytables.plans.skew import balanced_join, lookup_join
 from skytables.plans.stages import add_columns, named
 
 POSITION = ["ra_deg", "dec_deg"]
 
 _MATCH = ["source_id", "detection_id", "sep_deg"]
+_IDS = {"a": "source_id", "b": "detection_id"}
 _PAIRS_PER_BLOCK = 100_000
 
 # Each pass settles a further link of a chain of piles. The bounds hold after any number of passes.
@@ -40,32 +45,70 @@ def queued(rows: DataFrame, piles: DataFrame, id_col: str) -> DataFrame:
 def contending_pairs(sources: DataFrame, detections: DataFrame, radius_deg: float, pile_size: int) -> DataFrame:
     """``source_id``, ``detection_id`` and ``sep_deg`` of pairs within the radius, among them all that can win.
 
-    Two piles give one pair per row, and one more for each loose row within reach of either. Only piles at
-    exactly the same distance from a third, whose turns interleave by id, may still be paired in full.
+    Two piles give one pair per row, and one more for each loose row within reach of either. A pile and loose rows
+    give one pair per loose row, and one more for each row that competes for either. So a pile may still be paired
+    in full where it shares a crowd with many other rows, or lies at exactly the same distance from two piles.
     """
-    piles = (materialize(find_piles(rows.distinct(), pile_size)) for rows in (sources, detections))
-    facing, n_facing = materialize_with_total(pairs_within(*piles, radius_deg))
-    if not n_facing:
+    sides = {"a": sources.distinct(), "b": detections.distinct()}
+    units, queues = {}, {}
+    for side, rows in sides.items():
+        piles, n_piles = materialize_with_total(find_piles(rows, pile_size))
+        units[side] = piles_as_single_rows(rows, piles)
+        if n_piles:
+            queues[side] = queued(rows, piles, _IDS[side])
+    if not queues:
         return pruned_pairs(sources, detections, radius_deg).select(*_MATCH)
 
-    source_queue, loose_sources = _set_piles_aside(sources, facing, "a", "source_id")
-    detection_queue, loose_detections = _set_piles_aside(detections, facing, "b", "detection_id")
-    of_piled = materialize(pruned_pairs(source_queue.drop("turn"), loose_detections, radius_deg))
-    of_loose = materialize(pruned_pairs(loose_sources, detections, radius_deg))
-    facing = _with_loose_partners(facing, of_piled, "a", "detection_id")
-    facing = _with_loose_partners(facing, of_loose, "b", "source_id")
+    links = materialize(pruned_pairs(materialize(units["a"]), materialize(units["b"]), radius_deg).drop("box"))
+    found = [links.where("NOT a_piled AND NOT b_piled")]
+    kinds = set(map(tuple, links.select("a_piled", "b_piled").distinct().collect()))
+    if (True, False) in kinds:
+        found.append(_with_row_in_turn(_fan(links, "a", "b"), queues["a"], "a"))
+    if (False, True) in kinds:
+        found.append(_with_row_in_turn(_fan(links, "b", "a"), queues["b"], "b"))
+    if (True, True) in kinds:
+        facing = links.where("a_piled AND b_piled").drop(*_IDS.values())
+        facing = _with_loose_partners(_with_loose_partners(facing, links, "a", _IDS["b"]), links, "b", _IDS["a"])
+        band = _with_row_in_turn(_band(_with_bounds(facing)), queues["a"], "a")
+        found.append(_with_row_in_turn(band, queues["b"], "b"))
+    return reduce(DataFrame.union, (pairs.select(*_MATCH) for pairs in found))
+
+
+def piles_as_single_rows(rows: DataFrame, piles: DataFrame) -> DataFrame:
+    """The loose rows, of ``size`` 1, and for each pile one row that is ``piled`` and has no id."""
+    loose = add_columns(lookup_join(rows, piles, POSITION, "left_anti"), size="1L", piled="false")
+    return loose.unionByName(add_columns(piles, piled="true"), allowMissingColumns=True)
+
 
-    band = _band(_with_bounds(facing))
-    for side, queue in (("a", source_queue), ("b", detection_queue)):
-        names = {"ra_deg": f"{side}_ra", "dec_deg": f"{side}_dec", "turn": f"{side}_turn"}
-        band = band.join(queue.withColumnsRenamed(names), list(names.values()))
-    return band.select(*_MATCH).union(of_piled.select(*_MATCH)).union(of_loose.select(*_MATCH))
+def _with_row_in_turn(pairs: DataFrame, queue: DataFrame, side: str) -> DataFrame:
+    names = {"ra_deg": f"{side}_ra", "dec_deg": f"{side}_dec", "turn": f"{side}_turn"}
+    return lookup_join(pairs, queue.withColumnsRenamed(names), list(names.values()))
 
 
-def _set_piles_aside(rows: DataFrame, facing: DataFrame, side: str, id_col: str) -> tuple[DataFrame, DataFrame]:
-    """The queues of one side's piles that face another, and all its other rows."""
-    piles = materialize(facing.select(*named(ra_deg=f"{side}_ra", dec_deg=f"{side}_dec")).distinct())
-    return queued(rows, piles, id_col), materialize(lookup_join(rows, piles, POSITION, "left_anti"))
+def _fan(links: DataFrame, side: str, other: str) -> DataFrame:
+    """The links from the piles of one side to loose rows, once for each turn in which the pile may take that row.
+
+    The turn falls short of the row's rank by at most the pile's ``rivals``, the other rows that reach any of its
+    loose partners. It exceeds the rank only beyond the nearest facing pile, by at most the rows of all such piles.
+    """
+    pile, own_id, partner_id = [f"{side}_ra", f"{side}_dec"], _IDS[side], _IDS[other]
+    spokes = links.where(f"{side}_piled AND NOT {other}_piled").select(*pile, f"{side}_size", partner_id, "sep_deg")
+    rival = f"struct({side}_ra AS ra, {side}_dec AS dec, {own_id} AS id, {side}_size AS size)"
+    suitors = links.where(f"NOT {other}_piled").select(partner_id, *named(rival=rival))
+    contests = balanced_join(spokes.select(*pile, partner_id), suitors, [partner_id]).drop(partner_id).distinct()
+    is_itself = f"rival.ra = {side}_ra AND rival.dec = {side}_dec"
+    rivals = contests.groupBy(*pile).agg(*named(rivals=f"sum(if({is_itself}, 0, rival.size))"))
+    facing = links.where("a_piled AND b_piled").groupBy(*pile)
+    facing = facing.agg(*named(faced_rows=f"sum({other}_size)", faced_from="min(sep_deg)"))
+
+    ranked = with_place_in_group(spokes, pile, ["sep_deg", partner_id], "rank")
+    bounded = add_columns(
+        lookup_join(ranked, materialize(rivals.join(facing, pile, "left")), pile),
+        low="greatest(rank - rivals, 0)",
+        high=f"least(rank + if(sep_deg >= faced_from, faced_rows, 0), {side}_size - 1)",
+    )
+    placed = _repeated(materialize(bounded.where("low <= high")), "high - low + 1")
+    return add_columns(placed, **{f"{side}_turn": "low + place"})
 
 
 def _with_loose_partners(facing: DataFrame, pairs: DataFrame, side: str, partner_id: str) -> DataFrame:
@@ -98,14 +141,18 @@ def _with_bounds(facing: DataFrame) -> DataFrame:
 
 
 def _band(bounded: DataFrame) -> DataFrame:
-    """Each ``a_turn`` and ``b_turn`` that the bounds allow. The band of two huge piles is shared between tasks."""
+    """Each ``a_turn`` and ``b_turn`` that the bounds allow."""
     sized = add_columns(
         bounded,
         height="least(a_size, a_high + most) - a_low",
         width="least(b_size - b_low, a_high - a_low + b_high - b_low + 1)",
     )
-    blocks = add_columns(sized, start=f"explode(sequence(0L, height * width - 1, {_PAIRS_PER_BLOCK}L))")
-    places = f"explode(sequence(start, least(start + {_PAIRS_PER_BLOCK}, height * width) - 1))"
-    placed = add_columns(blocks.repartition(task_count(bounded)), place=places)
-    turns = add_columns(placed, a_turn="a_low + place DIV width")
+    turns = add_columns(_repeated(sized, "height * width"), a_turn="a_low + place DIV width")
     return add_columns(turns, b_turn="b_low + greatest(a_turn - a_high, 0) + place % width")
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row so many times, numbered by ``place``. The copies of one row are shared between tasks."""
+    blocks = add_columns(rows, start=f"explode(sequence(0L, {times} - 1, {_PAIRS_PER_BLOCK}L))")
+    places = f"explode(sequence(start, least(start + {_PAIRS_PER_BLOCK}, {times}) - 1))"
+    return add_columns(blocks.repartition(task_count(rows)), place=places)

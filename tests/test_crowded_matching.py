@@ -112,6 +112,19 @@ def test_piles_that_lie_apart_give_one_pair_per_match(spark, monkeypatch):
     assert sum(pairs.count() for pairs in listed) == 5000
 
 
+@pytest.mark.parametrize(("piled", "n_rivals"), [("sources", 0), ("detections", 2)])
+def test_a_pile_takes_a_crowd_turn_by_turn(spark, monkeypatch, piled, n_rivals):
+    resolve, listed = one_to_one.resolve_matches, []
+    monkeypatch.setattr(one_to_one, "resolve_matches", lambda pairs: listed.append(pairs) or resolve(pairs))
+    near, crowd = crowds(300, APART_DEG)
+    pile = np.random.default_rng(4).permutation(np.vstack([near[:n_rivals], np.repeat(near[-1:], 500, axis=0)]))
+    a, b = (pile, crowd) if piled == "sources" else (crowd, pile)
+    both = catalogs(spark, a, b)
+    expected = greedy(rows_of(counterparts.match_across_cells(*both)))
+    assert_same_rows(rows_of(one_to_one.one_to_one_matches(*both)), expected)
+    assert sum(pairs.count() for pairs in listed) <= 500 + n_rivals * (500 + len(crowd))
+
+
 def test_no_winning_pair_is_left_out_among_chained_tied_and_loose_rows(spark, monkeypatch):
     monkeypatch.setattr(piles, "_PAIRS_PER_BLOCK", 7)
     # Steps of a power of two across the equator make distances tie exactly.
