@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from skytables.llm.vector_sums import ENTRIES_SCHEMA, as_entries, sum_entries
-from skytables.llm.vectors import as_matrix, as_vectors, usable_vectors
+from skytables.llm.vectors import as_matrix, as_vectors, for_usable, usable_vectors, with_nulls
 from skytables.plans.scratch import materialize
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import quoted
@@ -52,23 +53,31 @@ class Codebooks:
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
     def encode(self, vector: Column | str) -> Column:
-        """A struct of a usable vector's ``code``, a byte per part, and ``error``, its squared distance from that."""
+        """A struct of a vector's ``code``, a byte per part, and ``error``, its squared distance from that.
 
-        def encode(vectors: pa.Array) -> pa.Array:
-            indexes, errors = self.assign(self.parts_of(vectors))
+        It is null for a vector that is null, has another length or has a null entry.
+        """
+
+        def encode_matrix(matrix: np.ndarray) -> pa.Array:
+            indexes, errors = self.assign(_cut(matrix, len(self.entries))) if len(matrix) else (matrix, [])
             codes = pa.array(map(bytes, indexes.astype(np.uint8)), pa.binary())
-            return pa.StructArray.from_arrays([codes, pa.array(errors)], ["code", "error"])
+            return pa.StructArray.from_arrays([codes, pa.array(errors, pa.int64())], ["code", "error"])
+
+        def encode(vectors: pa.Array) -> pa.Array:
+            return for_usable(encode_matrix, vectors, self.length)
 
         return F.arrow_udf(encode, "struct<code binary, error long>")(vector)
 
     def decode(self, code: Column | str) -> Column:
-        """The vector that a code stands for."""
-        n_parts, _, width = self.entries.shape
+        """The vector that a code stands for; null for a null code and for one that these codebooks cannot give."""
+        n_parts, n_entries, width = self.entries.shape
 
         def decode(codes: pa.Array) -> pa.Array:
-            indexes = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), n_parts)
-            filled = self.entries[np.arange(n_parts), indexes].reshape(len(codes), n_parts * width)
-            return as_vectors(filled[:, : self.length])
+            known = pc.binary_length(codes).fill_null(0).to_numpy() == n_parts
+            indexes = np.frombuffer(b"".join(codes.filter(known).to_pylist()), np.uint8).reshape(-1, n_parts)
+            known[known] = in_range = (indexes < n_entries).all(axis=1)
+            filled = self.entries[np.arange(n_parts), indexes[in_range]].reshape(known.sum(), n_parts * width)
+            return with_nulls(as_vectors(filled[:, : self.length]), known)
 
         return F.arrow_udf(decode, "array<long>")(code)
 

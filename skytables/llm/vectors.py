@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,19 @@ def as_matrix(vectors: pa.Array, length: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), length)
 
 
+def for_usable(compute: Callable[[np.ndarray], pa.Array], vectors: pa.Array, length: int) -> pa.Array:
+    """Apply a function of a matrix to the vectors that have ``length`` finite entries. The others get null."""
+    usable = pc.list_value_length(vectors).fill_null(0).to_numpy() == (length or -1)
+    matrix = vectors.filter(usable).flatten().to_numpy(zero_copy_only=False).reshape(usable.sum(), length)
+    usable[usable] = np.isfinite(matrix).all(axis=1)
+    return with_nulls(compute(as_matrix(vectors.filter(usable), length)), usable)
+
+
+def with_nulls(values: pa.Array, present: np.ndarray) -> pa.Array:
+    """The values in the places where ``present`` is true, and null elsewhere."""
+    return values.take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     """The inverse of :func:`as_matrix`."""
     return to_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytables.llm.lanczos import leading_singular_vectors
-from skytables.llm.vectors import as_matrix, as_vectors, usable_vectors
+from skytables.llm.vectors import as_matrix, as_vectors, for_usable, usable_vectors
 from skytables.plans.scratch import materialize, materialize_with_total
 from skytables.plans.stages import quoted
 from skytables.plans.tasks import ship_with_tasks
@@ -53,10 +53,13 @@ class Whitening:
         return self.variances / self.total_variance
 
     def whiten(self, vector: Column | str) -> Column:
-        """A usable vector's coordinates along the components, in standard deviations from the mean."""
+        """A vector's coordinates along the components, in standard deviations from the mean.
+
+        It is null for a vector that is null, has another length, or has an entry that is null or not finite.
+        """
 
         def whiten(vectors: pa.Array) -> pa.Array:
-            return as_vectors(self.scaled(self.centred(as_matrix(vectors, len(self.sums)))))
+            return for_usable(lambda matrix: as_vectors(self.scaled(self.centred(matrix))), vectors, len(self.sums))
 
         return F.arrow_udf(whiten, "array<double>")(vector)
 
