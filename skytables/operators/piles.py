@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from skytables.operators.nearest import pruned_pairs
+from skytables.operators.proximity import pairs_within
 from skytables.plans.numbering import with_place_in_group
 from skytables.plans.scratch import materialize, materialize_with_total
 from skytables.plans.sizing import task_count
@@ -47,12 +48,14 @@ def contending_pairs(sources: DataFrame, detections: DataFrame, radius_deg: floa
 
     Two piles give one pair per row, and one more for each loose row within reach of either. A pile and loose rows
     give one pair per loose row, and one more for each row that competes for either. So a pile may still be paired
-    in full where it shares a crowd with many other rows, or lies at exactly the same distance from two piles.
+    in full where many other rows are closer to the crowd that it faces.
     """
     sides = {"a": sources.distinct(), "b": detections.distinct()}
-    units, queues = {}, {}
-    for side, rows in sides.items():
-        piles, n_piles = materialize_with_total(find_piles(rows, pile_size))
+    all_piles = {side: materialize(find_piles(rows, pile_size)) for side, rows in sides.items()}
+    pile_pairs, units, queues = materialize(pairs_within(*all_piles.values(), radius_deg)), {}, {}
+    for (side, rows), other in zip(sides.items(), "ba"):
+        untied = all_piles[side].join(_tied_piles(pile_pairs, side, other), POSITION, "left_anti")
+        piles, n_piles = materialize_with_total(untied)
         units[side] = piles_as_single_rows(rows, piles)
         if n_piles:
             queues[side] = queued(rows, piles, _IDS[side])
@@ -80,6 +83,12 @@ def piles_as_single_rows(rows: DataFrame, piles: DataFrame) -> DataFrame:
     return loose.unionByName(add_columns(piles, piled="true"), allowMissingColumns=True)
 
 
+def _tied_piles(pile_pairs: DataFrame, side: str, other: str) -> DataFrame:
+    """The piles at exactly the same distance from a third. It takes their rows mixed by id, as if they were loose."""
+    counted = add_columns(pile_pairs, n_tied=f"count(*) OVER (PARTITION BY {other}_ra, {other}_dec, sep_deg)")
+    return counted.where("n_tied > 1").select(*named(ra_deg=f"{side}_ra", dec_deg=f"{side}_dec"))
+
+
 def _with_row_in_turn(pairs: DataFrame, queue: DataFrame, side: str) -> DataFrame:
     names = {"ra_deg": f"{side}_ra", "dec_deg": f"{side}_dec", "turn": f"{side}_turn"}
     return lookup_join(pairs, queue.withColumnsRenamed(names), list(names.values()))
@@ -88,16 +97,17 @@ def _with_row_in_turn(pairs: DataFrame, queue: DataFrame, side: str) -> DataFram
 def _fan(links: DataFrame, side: str, other: str) -> DataFrame:
     """The links from the piles of one side to loose rows, once for each turn in which the pile may take that row.
 
-    The turn falls short of the row's rank by at most the pile's ``rivals``, the other rows that reach any of its
-    loose partners. It exceeds the rank only beyond the nearest facing pile, by at most the rows of all such piles.
+    The turn falls short of the row's rank by at most the pile's ``rivals``, the other rows that are at least as
+    close to any of its loose partners. It exceeds the rank only from the nearest facing pile on, by at most the
+    rows of all such piles.
     """
     pile, own_id, partner_id = [f"{side}_ra", f"{side}_dec"], _IDS[side], _IDS[other]
     spokes = links.where(f"{side}_piled AND NOT {other}_piled").select(*pile, f"{side}_size", partner_id, "sep_deg")
     rival = f"struct({side}_ra AS ra, {side}_dec AS dec, {own_id} AS id, {side}_size AS size)"
-    suitors = links.where(f"NOT {other}_piled").select(partner_id, *named(rival=rival))
-    contests = balanced_join(spokes.select(*pile, partner_id), suitors, [partner_id]).drop(partner_id).distinct()
-    is_itself = f"rival.ra = {side}_ra AND rival.dec = {side}_dec"
-    rivals = contests.groupBy(*pile).agg(*named(rivals=f"sum(if({is_itself}, 0, rival.size))"))
+    suitors = links.where(f"NOT {other}_piled").select(partner_id, *named(rival=rival, rival_sep_deg="sep_deg"))
+    contests = balanced_join(spokes, suitors, [partner_id], condition="rival_sep_deg <= sep_deg")
+    others = named(rivals=f"sum(if(rival.ra = {side}_ra AND rival.dec = {side}_dec, 0, rival.size))")
+    rivals = contests.select(*pile, "rival").distinct().groupBy(*pile).agg(*others)
     facing = links.where("a_piled AND b_piled").groupBy(*pile)
     facing = facing.agg(*named(faced_rows=f"sum({other}_size)", faced_from="min(sep_deg)"))
 

@@ -125,6 +125,13 @@ def test_a_pile_takes_a_crowd_turn_by_turn(spark, monkeypatch, piled, n_rivals):
     assert sum(pairs.count() for pairs in listed) <= 500 + n_rivals * (500 + len(crowd))
 
 
+def test_a_pile_midway_between_two_others_takes_their_rows_by_id(spark):
+    a = np.repeat([(10.0, 0.0)], 500, axis=0)
+    b = np.random.default_rng(5).permutation(np.repeat([(10.0, 2.0**-16), (10.0, -(2.0**-16))], 400, axis=0))
+    contenders = piles.contending_pairs(*catalogs(spark, a, b), MATCH_RADIUS_DEG, pile_size=100)
+    assert sorted(rows_of(contenders, "source_id", "detection_id")) == [(turn, turn) for turn in range(500)]
+
+
 def test_no_winning_pair_is_left_out_among_chained_tied_and_loose_rows(spark, monkeypatch):
     monkeypatch.setattr(piles, "_PAIRS_PER_BLOCK", 7)
     # Steps of a power of two across the equator make distances tie exactly.
