@@ -20,11 +20,13 @@ from skytables.llm.arrays import ranges, row_sums
 from skytables.llm.attention import Network
 from skytables.llm.subwords import SubwordEncoder, pack_ids, unpack_ids
 from skytables.llm.vector_sums import ENTRIES_SCHEMA, as_entries, sum_entries
-from skytables.llm.words import CHUNK_BYTES, text_chunks, text_function
+from skytables.llm.words import CHUNK_BYTES, Words, split_words, text_chunks, text_function
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+SUBWORDS_TYPE = "struct<packed binary, count long>"
+
 # A training batch has at most this many tokens, and fewer where a shard would otherwise make too few steps.
 _TOKENS_PER_BATCH = 4096
 _MIN_STEPS_PER_SHARD = 300
@@ -87,11 +89,16 @@ def encode_subwords(text: Column | str, vocabulary: list[bytes]) -> Column:
         encoder = SubwordEncoder(vocabulary)
         for texts in batches:
             for chunk in text_chunks(texts, 2 * CHUNK_BYTES):
-                ids, bounds = encoder.encode(texts[chunk])
-                fields = [pack_ids(ids, bounds, encoder.end_id), pa.array(np.diff(bounds))]
-                yield pa.StructArray.from_arrays(fields, ["packed", "count"])
+                yield packed_subwords(split_words(texts[chunk]), encoder)
+
+    return F.arrow_udf(encode, SUBWORDS_TYPE)(text)
+
 
-    return F.arrow_udf(encode, "struct<packed binary, count long>")(text)
+def packed_subwords(words: Words, encoder: SubwordEncoder) -> pa.Array:
+    """The values of :func:`encode_subwords`, for a task that has other uses for the words too."""
+    ids, bounds = encoder.encode_words(words)
+    fields = [pack_ids(ids, bounds, encoder.end_id), pa.array(np.diff(bounds))]
+    return pa.StructArray.from_arrays(fields, ["packed", "count"])
 
 
 def fit_attention_model(

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytables.llm.attention import Network
-from skytables.llm.attention_model import encode_subwords, fit_attention_model
+from skytables.llm.attention_model import SUBWORDS_TYPE, fit_attention_model, packed_subwords
 from skytables.llm.inputs import spread_texts
 from skytables.llm.keys import key_documents
-from skytables.llm.subwords import read_vocabulary
-from skytables.llm.unigram import fit_unigram
+from skytables.llm.subwords import SubwordEncoder, read_vocabulary
+from skytables.llm.unigram import PARTS_SCHEMA, UnigramModel, fit_unigram
+from skytables.llm.words import CHUNK_BYTES, split_words, text_chunks
 from skytables.plans.scratch import materialize
 
 
@@ -36,12 +38,12 @@ def language_model_scores(
     """
     rows = key_documents(docs, id_col, text_col).rows
     texts, training = spread_texts(rows.selectExpr("key AS id", "id AS own_id", "text")), is_training(F.col("own_id"))
-    vocabulary = read_vocabulary(vocabulary_path)
-    encoded = materialize(texts.select("id", "own_id", encode_subwords("text", vocabulary).alias("subwords")))
-    model = fit_attention_model(encoded.where(training).drop("own_id"), vocabulary, network)
+    vocabulary, unigram = read_vocabulary(vocabulary_path), fit_unigram(texts.where(training))
+    encoded = materialize(_encoded_for_both(texts, vocabulary, unigram))
+    model = fit_attention_model(encoded.where(training).select("id", "subwords"), vocabulary, network)
     scores = encoded.withColumns({"n_subwords": encoded.subwords["count"], "score": model.score(encoded.subwords)})
-    unigram = fit_unigram(texts.where(training).drop("own_id"))
-    return scores.join(unigram.score(texts.drop("own_id")), "id").select(
+    both = scores.select("id", "own_id", "score", "n_subwords").join(unigram.score_parts(encoded), "id")
+    return both.select(
         F.col("own_id").alias(id_col),
         "n_tokens",
         "n_known",
@@ -50,3 +52,17 @@ def language_model_scores(
         "score",
         "n_subwords",
     )
+
+
+def _encoded_for_both(texts: DataFrame, vocabulary: list[bytes], unigram: UnigramModel) -> DataFrame:
+    """Replace each text by its ``subwords`` and its unigram sums, reading and splitting it once for the two."""
+    look_up = unigram.word_lookup()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = SubwordEncoder(vocabulary)
+        for batch in batches:
+            for chunk in text_chunks(batch["text"], 2 * CHUNK_BYTES):
+                words, ids = split_words(batch["text"][chunk]), {name: batch[name][chunk] for name in ("id", "own_id")}
+                yield pa.record_batch({**ids, "subwords": packed_subwords(words, encoder), **look_up(words)})
+
+    return texts.mapInArrow(encode, f"{texts.drop('text').schema.toDDL()}, subwords {SUBWORDS_TYPE}, {PARTS_SCHEMA}")

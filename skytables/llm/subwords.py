@@ -12,7 +12,7 @@ import tiktoken
 import zstandard
 
 from skytables.llm.arrays import bounds_of, ranges
-from skytables.llm.words import split_words
+from skytables.llm.words import Words, split_words
 from skytables.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -47,7 +47,10 @@ class SubwordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds. A word is merged once however often it occurs."""
-        words = split_words(texts)
+        return self.encode_words(split_words(texts))
+
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode` for texts that are split already."""
         spelled = b" ".join([b"", *words.vocabulary.to_numpy(zero_copy_only=False)]).decode(errors="replace")
         spellings = self._encoding.encode_to_numpy(spelled, disallowed_special=())
         starts = np.flatnonzero(self._starts_word[spellings])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytables.llm.arrays import bounds_of, row_sums, to_lists
-from skytables.llm.words import CHUNK_BYTES, split_words, text_chunks
+from skytables.llm.words import CHUNK_BYTES, Words, split_words, text_chunks
 from skytables.plans.scratch import materialize
 from skytables.plans.tasks import ship_with_tasks
 
@@ -21,10 +22,12 @@ ship_with_tasks(__name__)
 
 SMOOTHING = 0.5
 
+MAX_SENT_WORDS = 250_000
+
 # Only words up to this length are sent to the tasks, which bounds that table in bytes as well as rows.
 _MAX_SENT_WORD_BYTES = 32
 
-_PARTS_SCHEMA = "n_tokens long, n_known long, log_counts double, rare array<binary>"
+PARTS_SCHEMA = "n_tokens long, n_known long, log_counts double, rare array<binary>"
 
 
 @dataclass(frozen=True)
@@ -41,24 +44,32 @@ class UnigramModel:
         """The number of training tokens."""
         return self.n_words + self.n_texts
 
-    def score(self, texts: DataFrame, max_sent_words: int = 250_000) -> DataFrame:
+    def score(self, texts: DataFrame, max_sent_words: int = MAX_SENT_WORDS) -> DataFrame:
         """``n_tokens``, ``n_known`` and ``log10_probability`` for each unique ``id`` with its ``text``.
 
         Tasks look up the most frequent words in a table of at most ``max_sent_words``. All other words are
         joined with the full counts, so the result is exact and no frequent word is a join key.
         """
-        words, counts = self._frequent_words(max_sent_words)
+        look_up = self.word_lookup(max_sent_words)
 
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for chunk in text_chunks(batch["text"], 2 * CHUNK_BYTES):
-                    yield pa.record_batch({"id": batch["id"][chunk], **_look_up(batch["text"][chunk], words, counts)})
+                    yield pa.record_batch({"id": batch["id"][chunk], **look_up(split_words(batch["text"][chunk]))})
+
+        return self.score_parts(materialize(texts.mapInArrow(read, f"id {dict(texts.dtypes)['id']}, {PARTS_SCHEMA}")))
+
+    def word_lookup(self, max_sent_words: int = MAX_SENT_WORDS) -> Callable[[Words], dict[str, np.ndarray | pa.Array]]:
+        """The first half of :meth:`score`: a function for tasks, from words to the columns of ``PARTS_SCHEMA``."""
+        words, counts = self._frequent_words(max_sent_words)
+        return partial(_look_up, sent_words=words, sent_counts=counts)
 
-        parts = materialize(texts.mapInArrow(look_up, f"id {dict(texts.dtypes)['id']}, {_PARTS_SCHEMA}"))
+    def score_parts(self, parts: DataFrame) -> DataFrame:
+        """The second half of :meth:`score`, on a stored table that has ``id`` and those columns."""
         rare = parts.select("id", F.explode("rare").alias("word")).join(self.counts, "word")
         gain = F.log10(F.col("count") / SMOOTHING + 1)
         totals = (
-            parts.drop("rare")
+            parts.select("id", "n_tokens", "n_known", "log_counts")
             .union(rare.select("id", F.lit(0), F.lit(1), gain))
             .groupBy("id")
             .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts")))
@@ -97,9 +108,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids)})
 
 
-def _look_up(texts: pa.Array, sent_words: pa.Array, sent_counts: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+def _look_up(words: Words, sent_words: pa.Array, sent_counts: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
     """Each text's sums as if only the sent words were known, and the list of its other words."""
-    words = split_words(texts)
     counts = pa.array(sent_counts).take(pc.index_in(words.vocabulary, sent_words)).fill_null(0).to_numpy()
     is_rare = (counts == 0)[words.ids]
     n_rare = row_sums(is_rare, words.bounds)
