@@ -65,6 +65,15 @@ def test_rows_that_are_dealt_out_for_a_broadcast_join_give_the_same_result(spark
     assert_same_rows(rows_of(balanced_join(left, right, ["key"], how, "x < y")), rows_of(expected))
 
 
+@pytest.mark.parametrize("key", ["_key", "_KEY_HASH", "_n_partners"])
+def test_dealing_rows_out_keeps_their_columns_whatever_they_are_called(spark, setting, key):
+    setting(skew.ROWS_PER_PART_SETTING, "100")
+    rows, table = brute.table(spark, f"{key} long, x long", LEFT), brute.table(spark, f"{key} long", [(1,)] * 300)
+    dealt = skew.dealt_by_cost(rows, table, [key])
+    assert dealt is not rows and dealt.columns == rows.columns
+    assert_same_rows(rows_of(dealt), LEFT)
+
+
 def test_hot_keys_too_many_to_broadcast_are_split_all_the_same(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_HOT_KEYS", 3)
     left, right = spark.range(2000).selectExpr("id % 10 AS key", "id AS x"), spark.range(10).toDF("key")
