@@ -9,31 +9,53 @@ neighbouring groups while that makes the whole grouping more probable, and then
 choose its most probable object. How far a group looks follows from its own error and possible motion,
 and how readily a new object is assumed follows from the crowding around it. Like any such search it
 finds a local optimum.
+
+Groups look only arcseconds far, so the measurements are shuffled once, into *patches* of sky, and each
+patch is searched in the task that holds it. That search also reports the circles in which it looked, and
+chains of overlapping circles are *islands*. An island that overlaps no other has the result that a search of
+the whole sky would give it. Those that do overlap, across the edge of a patch, are searched again together.
+Whatever is too large or too dense for one task is the *crowd*, on which the same search runs as joins.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytables.functions import dates, healpix, sphere
+from skytables.functions import dates, healpix, sphere, zones
 from skytables.functions.sphere import ARCSEC, ARCSEC_PER_DEG, double
+from skytables.models.patch_search import (
+    ARCSEC_PER_RADIAN,
+    HOPELESS_GAIN,
+    MARGIN,
+    REACH_IN_SIGMAS,
+    RESULT_TYPES,
+    search_patches,
+)
+from skytables.operators.crowds import crowded_keys
 from skytables.operators.index import usable_rows, with_pixel
 from skytables.operators.proximity import pairs_in_circles, pairs_in_reach
+from skytables.plans.components import connected_components
 from skytables.plans.scratch import materialize, materialize_if_large, materialize_with_total
 from skytables.plans.skew import lookup_join
 from skytables.plans.stages import add_columns, derive, named
 
-_ARCSEC_PER_RADIAN = math.degrees(ARCSEC_PER_DEG)
 _AXES = "xyz"
 
-# A measurement is never given to an object more than this many standard errors away.
-_REACH_IN_SIGMAS = 6
-_HOPELESS_GAIN = -(_REACH_IN_SIGMAS**2) / 2
+# The first patches are cells of this order, 7 arcminutes wide. One with more rows belongs to the crowd.
+_PATCH_ORDER = 9
+MAX_ROWS_PER_PATCH = 100_000
+
+# So many rows are grouped and sorted in memory.
+_ROWS_PER_TASK = 250_000
+
+# Degrees of reach per arcsecond. The quadrature sum of two reaches is at least the sum of what they are made from.
+_REACH_DEG = math.sqrt(2) * ARCSEC
 
 # Crowding is the number of occupied cells of this order, which are about as wide as one object's measurements.
 _OBJECT_ORDER = 17
@@ -49,6 +71,20 @@ _SUMS = {
     **{f"wt{axis}": f"weight * t * {axis}" for axis in _AXES},
 }
 
+# Rows that are equal in all of this count ``copies`` times while groups merge, and once as members.
+_MEASUREMENT = ["source_id", "detection_id", "ra_deg", "dec_deg", "seed", "weight", "t", "crowding", "copies"]
+_CIRCLE = ["ra_deg", "dec_deg", "radius_deg"]
+_MEMBERSHIP = [
+    "object_id",
+    "probability",
+    "is_spurious",
+    "n_members",
+    "object_ra",
+    "object_dec",
+    "east_per_year",
+    "north_per_year",
+]
+
 
 @dataclass(frozen=True)
 class AssociationPrior:
@@ -77,57 +113,146 @@ def joint_association(
     a new one. ``is_spurious`` marks a detection that nothing else confirms. The object has ``n_members``, a
     position at the mean time of all detections, and a motion in arcseconds per year.
     """
-    measurements, max_years = materialize_with_total(_measurements(sources, detections, prior), "max(abs(t))")
-    seeds = materialize(_summed(_with_vector(measurements).withColumnRenamed("seed", "object_id"), _SUMS))
-    tracks = materialize(_with_track(_merged(seeds, prior), prior))
-    members = _with_vector(materialize(_memberships(measurements, tracks, max_years, prior)))
-    objects = materialize(_with_sky_motion(_with_track(_summed(members, _SUMS), prior)))
-    placed = lookup_join(members.drop("ra_deg", "dec_deg"), objects, ["object_id"], "left")
-    return _with_probability(placed, prior).selectExpr(
-        "source_id",
-        "detection_id",
-        "object_id",
-        "probability",
-        "total_n = 1 AND source_id IS NULL AS is_spurious",
-        "total_n AS n_members",
-        "object_ra",
-        "object_dec",
-        "east_per_year",
-        "north_per_year",
-    )
-
-
-def _measurements(sources: DataFrame, detections: DataFrame, prior: AssociationPrior) -> DataFrame:
-    """Both catalogs as weighted points in space and time. Rows without a time are put at the mean time."""
     detections = usable_rows(detections).selectExpr(
         "detection_id", "ra_deg", "dec_deg", "err_deg", f"{dates.julian_years('observed_at')} AS years"
     )
-    mean_years = detections.selectExpr("double(avg(cast(years AS decimal(12, 3))))").first()[0] or 0.0
-    sources = usable_rows(sources).select("source_id", "ra_deg", "dec_deg", "err_deg")
-    rows = sources.unionByName(detections.distinct(), allowMissingColumns=True)
-    stated = f"if(err_deg > 0D AND err_deg < 180D, err_deg * {ARCSEC_PER_DEG}D, {double(prior.error_if_missing)})"
-    weighted = add_columns(
-        with_pixel(rows, healpix.order_narrower_than(prior.resolution * ARCSEC), "seed"),
-        weight=f"1D / (pow({stated}, 2D) + {double(prior.error_floor**2)})",
-        t=f"coalesce(years - {double(mean_years)}, 0D)",
-    )
-    return _with_crowding(materialize(weighted.drop("err_deg", "years")), prior)
-
-
-def _with_crowding(measurements: DataFrame, prior: AssociationPrior) -> DataFrame:
-    """Add ``crowding``, an estimate of the objects per square arcsecond around each measurement."""
-    seed_order, area_order = (healpix.order_narrower_than(w * ARCSEC) for w in (prior.resolution, prior.crowding_scale))
-    placed = add_columns(measurements, area=healpix.ancestor("seed", seed_order, area_order))
-    n_objects = f"count(DISTINCT {healpix.ancestor('seed', seed_order, min(seed_order, _OBJECT_ORDER))})"
-    crowding = f"{n_objects} / {healpix.cell_area_deg2(area_order)} / {ARCSEC_PER_DEG**2}D"
-    areas = materialize_if_large(placed.groupBy("area").agg(*named(crowding=crowding)))
-    companions = f"{double(prior.companions_per_arcsec2)} * exp(-1D / weight / {double(prior.companion_scale**2)})"
-    crowded = lookup_join(placed, areas, ["area"])
-    return crowded.selectExpr("* EXCEPT (area, crowding)", f"crowding + {companions} AS crowding")
+    sources = usable_rows(sources).selectExpr("source_id", "ra_deg", "dec_deg", "err_deg", "true AS is_source")
+    rows = sources.unionByName(detections, allowMissingColumns=True)
+    return _Search(rows, prior).members().select("source_id", "detection_id", *_MEMBERSHIP)
+
+
+class _Search:
+    """The search over the usable rows of both catalogs, divided into patches and a crowd."""
+
+    def __init__(self, rows: DataFrame, prior: AssociationPrior) -> None:
+        summary = rows.selectExpr("count(*)", "double(avg(cast(years AS decimal(12, 3))))", "min(years)", "max(years)")
+        n_rows, self._mean_years, *ends = (value or 0 for value in summary.first())
+        self._max_years = max(abs(end - self._mean_years) for end in ends)
+        self._n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+        self._seed_order = healpix.order_narrower_than(prior.resolution * ARCSEC)
+        self._area_order = healpix.order_narrower_than(prior.crowding_scale * ARCSEC)
+        self._patch_order = min(_PATCH_ORDER, self._area_order)
+        self._rows, self._prior = with_pixel(rows, self._seed_order, "seed"), prior
+
+    def members(self) -> DataFrame:
+        """Each measurement with its object."""
+        rows, oversized = _set_oversized_aside(add_columns(self._rows, patch=self._cell(self._patch_order)))
+        crowd = [self._with_crowding(materialize(self._measurements(part))) for part in oversized]
+        patches = self._with_crowding_in_place(self._measurements(rows.repartition(self._n_tasks, "patch")))
+        solved, too_dense = self._in_patches(patches, bond="seed")
+        crowd += too_dense
+        clearance = healpix.clearance_deg("seed", self._seed_order, self._patch_order)
+        unchecked = materialize(solved.where(f"{zones.padded('radius_deg')} >= {clearance}").select("island", *_CIRCLE))
+        while True:
+            contacts = self._overlaps(unchecked, solved).where("a_island != b_island")
+            contacts, n_contacts = materialize_with_total(contacts.selectExpr("a_island AS a", "b_island AS b"))
+            if n_contacts == 0:
+                return self._with_crowd(solved, crowd) if crowd else solved
+            joined = materialize(connected_components(contacts).selectExpr("node AS island", "component AS patch"))
+            rows = materialize(lookup_join(solved, joined, ["island"]).select(*_MEASUREMENT, "patch"))
+            rows, oversized = _set_oversized_aside(rows)
+            # A joined patch stays one island, so every pass leaves fewer islands.
+            again, too_dense = self._in_patches(rows.repartition("patch"), bond="patch")
+            crowd += [*oversized, *too_dense]
+            solved = lookup_join(solved, joined, ["island"], "left_anti").unionByName(again)
+            unchecked = again.select("island", *_CIRCLE).dropna()
+
+    def _cell(self, order: int) -> str:
+        return healpix.ancestor("seed", self._seed_order, order)
+
+    def _measurements(self, rows: DataFrame) -> DataFrame:
+        """The rows as weighted points in space and time. Rows without a time are put at the mean time."""
+        prior = self._prior
+        stated = f"if(err_deg > 0D AND err_deg < 180D, err_deg * {ARCSEC_PER_DEG}D, {double(prior.error_if_missing)})"
+        point = named(
+            weight=f"1D / (pow({stated}, 2D) + {double(prior.error_floor**2)})",
+            t=f"coalesce(years - {double(self._mean_years)}, 0D)",
+        )
+        different = rows.groupBy(*rows.columns).agg(*named(copies="if(is_source, count(*), 1L)"))
+        alike = different.groupBy("patch", "seed", "source_id", "detection_id", "ra_deg", "dec_deg", *point)
+        return alike.agg(*named(copies="sum(copies)"))
+
+    def _with_crowding(self, measurements: DataFrame) -> DataFrame:
+        """Add ``crowding``, an estimate of the objects per square arcsecond around each measurement."""
+        placed = add_columns(measurements, area=self._cell(self._area_order))
+        n_objects = f"count(DISTINCT {self._cell(min(self._seed_order, _OBJECT_ORDER))})"
+        areas = materialize_if_large(placed.groupBy("area").agg(*named(n_objects=n_objects)))
+        return add_columns(lookup_join(placed, areas, ["area"]), crowding=self._crowding("n_objects"))
+
+    def _with_crowding_in_place(self, patches: DataFrame) -> DataFrame:
+        """Like :meth:`_with_crowding`, without a shuffle, for bounded patches that each lie in one partition."""
+        area, cell = "PARTITION BY patch, area", self._cell(min(self._seed_order, _OBJECT_ORDER))
+        placed = add_columns(patches, area=self._cell(self._area_order))
+        ranked = add_columns(placed, rank=f"dense_rank() OVER ({area} ORDER BY {cell})")
+        return add_columns(ranked, crowding=self._crowding(f"max(rank) OVER ({area})"))
+
+    def _crowding(self, n_objects: str) -> str:
+        prior = self._prior
+        companions = f"{double(prior.companions_per_arcsec2)} * exp(-1D / weight / {double(prior.companion_scale**2)})"
+        return f"{n_objects} / {healpix.cell_area_deg2(self._area_order)} / {ARCSEC_PER_DEG**2}D + {companions}"
+
+    def _in_patches(self, patches: DataFrame, bond: str) -> tuple[DataFrame, list[DataFrame]]:
+        """Search patches that each lie in one partition. Returns the solved rows, and any that were too dense."""
+        rows = _with_vector(patches.select(*_MEASUREMENT, "patch").sortWithinPartitions("patch"))
+        search = partial(search_patches, prior=SimpleNamespace(**asdict(self._prior)), max_years=self._max_years)
+        schema = ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes, *RESULT_TYPES.items()])
+        searched = add_columns(rows, bond=bond, **_SUMS).mapInArrow(search, schema)
+        members = _described(searched, self._prior, "island", "radius_deg")
+        members, n_unsolved = materialize_with_total(members, "count_if(island IS NULL)")
+        return members.where("island IS NOT NULL"), [members.where("island IS NULL")] if n_unsolved else []
+
+    def _overlaps(self, circles: DataFrame, solved: DataFrame) -> DataFrame:
+        """Each of some circles (side a) with the circles of solved islands that it overlaps."""
+        prior, reach = self._prior, zones.padded("1.5D * radius_deg")
+        usual_spread = math.hypot(2 * prior.error_if_missing, prior.motion_per_year * min(self._max_years, 10))
+        islands = solved.select("island", *_CIRCLE).dropna()
+        sides = (add_columns(side, reach_deg=reach).drop("radius_deg") for side in (circles, islands))
+        pairs = pairs_in_reach(*sides, usual_reach_deg=3 * REACH_IN_SIGMAS * usual_spread * ARCSEC)
+        return pairs.where("1.5D * sep_deg < a_reach_deg + b_reach_deg")
+
+    def _with_crowd(self, solved: DataFrame, crowd: list[DataFrame]) -> DataFrame:
+        """Search the crowd by joins, together with every island that it turns out to reach."""
+        rows = reduce(DataFrame.unionByName, (part.select(*_MEASUREMENT) for part in crowd))
+        # Taking in the islands near its measurements first spares most crowds a second search.
+        spread = f"sqrt(1D / weight + pow({double(self._prior.motion_per_year)} * t, 2D))"
+        circles = add_columns(rows, radius_deg=f"{double(MARGIN)} * {_search_radius(spread)}").select(*_CIRCLE)
+        members = None
+        while True:
+            reached, n_reached = materialize_with_total(self._overlaps(circles, solved).select("island").distinct())
+            if n_reached == 0 and members is not None:
+                return solved.drop("island", "radius_deg").unionByName(members)
+            taken, solved = (lookup_join(solved, reached, ["island"], how) for how in ("left_semi", "left_anti"))
+            rows = materialize(rows.unionByName(taken.select(*_MEASUREMENT)))
+            members, circles = _search_by_joins(rows, self._max_years, self._prior)
+
+
+def _set_oversized_aside(rows: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows whose ``patch`` fits a task, and the others if there are any."""
+    oversized, n_oversized = materialize_with_total(crowded_keys(rows, "patch", MAX_ROWS_PER_PATCH))
+    if n_oversized == 0:
+        return rows, []
+    fitting, others = (lookup_join(rows, oversized, ["patch"], how) for how in ("left_anti", "left_semi"))
+    return fitting, [others]
+
+
+def _search_by_joins(measurements: DataFrame, max_years: float, prior: AssociationPrior) -> tuple[DataFrame, DataFrame]:
+    """Each of any number of stored measurements with its object, and all circles in which the search looked."""
+    seeded = _with_vector(measurements).withColumnRenamed("seed", "object_id")
+    seeds = materialize(_summed(seeded, {name: f"{term} * copies" for name, term in _SUMS.items()}))
+    groups, circles = _merged(seeds, prior)
+    tracks = materialize(_with_track(groups, prior).drop(*_SUMS.keys() - {"n", "w"}))
+    travel = f"sqrt({' + '.join(f'pow(v_{axis}, 2D)' for axis in _AXES)}) * {double(max_years)}"
+    tracks = add_columns(tracks, reach_deg=f"({REACH_IN_SIGMAS} / sqrt(w) + {travel}) * {double(_REACH_DEG)}")
+    points = add_columns(measurements, reach_deg=f"{REACH_IN_SIGMAS} / sqrt(weight) * {double(_REACH_DEG)}")
+    circles += [side.withColumnRenamed("reach_deg", "radius_deg") for side in (tracks, points)]
+    members = _with_vector(materialize(_memberships(points, tracks, prior)))
+    objects = materialize(_summed(members, {f"total_{name}": term for name, term in _SUMS.items()}))
+    members = _described(lookup_join(members, objects, ["object_id"], "left"), prior)
+    return members, reduce(DataFrame.unionByName, (part.select(*_CIRCLE) for part in circles))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    scale = double(_ARCSEC_PER_RADIAN)
+    scale = double(ARCSEC_PER_RADIAN)
     return add_columns(rows, **{axis: f"{component} * {scale}" for axis, component in sphere.unit_vector().items()})
 
 
@@ -159,13 +284,19 @@ def _log_evidence(group: str, prior: AssociationPrior) -> str:
     return f"(ln({constant} / {group}w) + {group}log_crowding / {size} + {log_gamma_of_size} + {still_or_moving})"
 
 
-def _merged(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
-    """Merge until no merge gains. A group that is in no plausible merge is set aside, so later passes are small."""
-    settled = []
+def _merged(groups: DataFrame, prior: AssociationPrior) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge until no merge gains. Returns the groups, and the circles that each pass searched.
+
+    A group that is in no plausible merge is set aside, so later passes are small.
+    """
+    settled, circles = [], []
     while True:
-        merges, n_gainful = materialize_with_total(_plausible_merges(groups, prior), "count_if(gain > 0D)")
+        located = derive(groups, [], **sphere.direction("wx", "wy", "wz"))
+        located = add_columns(located, spread=f"sqrt(1D / w + pow({double(prior.motion_per_year)} * wt / w, 2D))")
+        circles.append(add_columns(located, radius_deg=_search_radius("spread")))
+        merges, n_gainful = materialize_with_total(_plausible_merges(circles[-1], prior), "count_if(gain > 0D)")
         if n_gainful == 0:
-            return reduce(DataFrame.unionByName, settled, groups)
+            return reduce(DataFrame.unionByName, settled, groups), circles
         involved = merges.selectExpr("explode(array(object_id, target_id)) AS object_id")
         settled.append(groups.join(involved, "object_id", "left_anti"))
         moved = groups.join(involved, "object_id", "left_semi").join(
@@ -175,20 +306,21 @@ def _merged(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
         groups = materialize(_summed(moved, {name: name for name in _SUMS}))
 
 
-def _plausible_merges(groups: DataFrame, prior: AssociationPrior) -> DataFrame:
+def _search_radius(spread: str) -> str:
+    return f"{REACH_IN_SIGMAS} * sqrt(2D) * {spread} / {ARCSEC_PER_DEG}D"
+
+
+def _plausible_merges(circles: DataFrame, prior: AssociationPrior) -> DataFrame:
     """The merges of a group into a heavier neighbour that are not hopeless, with their ``gain`` in log posterior."""
-    located = derive(groups, [], **sphere.direction("wx", "wy", "wz"))
-    located = add_columns(located, spread=f"sqrt(1D / w + pow({double(prior.motion_per_year)} * wt / w, 2D))")
     # Each pair is found by the group whose position at time 0 is the less certain.
-    circles = add_columns(located, radius_deg=f"{_REACH_IN_SIGMAS} * sqrt(2D) * spread / {ARCSEC_PER_DEG}D")
-    pairs = pairs_in_circles(circles, located).where(_is_less("spread", "b", "a"))
+    pairs = pairs_in_circles(circles, circles.drop("radius_deg")).where(_is_less("spread", "b", "a"))
     by_step = zip(*(_motion_stages(group, prior) for group in ("a_", "b_", "both_")))
     stages = [{f"both_{name}": f"a_{name} + b_{name}" for name in _SUMS}, *(a | b | both for a, b, both in by_step)]
     added_scatter = f"a_w * b_w / both_w * pow(sep_deg * {ARCSEC_PER_DEG}D, 2D) / 2D"
     gain = " - ".join([*(_log_evidence(group, prior) for group in ("both_", "a_", "b_")), added_scatter])
     rated = derive(pairs, stages, gain=gain)
     a_is_lighter = _is_less("w", "a", "b")
-    return rated.where(f"gain > {double(_HOPELESS_GAIN)}").selectExpr(
+    return rated.where(f"gain > {double(HOPELESS_GAIN)}").selectExpr(
         f"if({a_is_lighter}, a_object_id, b_object_id) AS object_id",
         f"if({a_is_lighter}, b_object_id, a_object_id) AS target_id",
         "gain",
@@ -222,43 +354,42 @@ def _density() -> str:
     return f"n * exp(-({miss}) / (2D * {variance})) / (2D * pi() * {variance})"
 
 
-def _memberships(measurements: DataFrame, tracks: DataFrame, max_years: float, prior: AssociationPrior) -> DataFrame:
+def _memberships(points: DataFrame, tracks: DataFrame, prior: AssociationPrior) -> DataFrame:
     """Each measurement with its most probable ``object_id``, and the density of that object's ``rivals``.
 
     A measurement that no track comes near founds an object with the others of its tiny cell.
     """
-    travel = f"sqrt({' + '.join(f'pow(v_{axis}, 2D)' for axis in _AXES)}) * {double(max_years)}"
-    # The quadrature sum of two reaches is at least the sum of what they are made from.
-    in_degrees = math.sqrt(2) * ARCSEC
-    tracks = tracks.drop(*_SUMS.keys() - {"n", "w"})
-    options = pairs_in_reach(
-        add_columns(tracks, reach_deg=f"({_REACH_IN_SIGMAS} / sqrt(w) + {travel}) * {double(in_degrees)}"),
-        add_columns(measurements, reach_deg=f"{_REACH_IN_SIGMAS} / sqrt(weight) * {double(in_degrees)}"),
-        usual_reach_deg=_REACH_IN_SIGMAS * 2 * prior.error_if_missing * in_degrees,
-    )
+    options = pairs_in_reach(tracks, points, usual_reach_deg=REACH_IN_SIGMAS * 2 * prior.error_if_missing * _REACH_DEG)
     options = _with_vector(options.withColumnsRenamed({"b_ra": "ra_deg", "b_dec": "dec_deg"}))
-    rated = options.select(*measurements.columns, "object_id", *named(density=_density()))
+    rated = options.select(*_MEASUREMENT, "object_id", *named(density=_density()))
     choice = named(
-        object_id=f"if(max(density) > weight * exp({double(_HOPELESS_GAIN)}), max_by(object_id, density), -1 - seed)",
-        rivals="coalesce(sum(density) - max(density), 0D)",
+        object_id=f"if(max(density) > weight * exp({double(HOPELESS_GAIN)}), max_by(object_id, density), -1 - seed)",
+        rivals="coalesce(copies * sum(density) - max(density), 0D)",
     )
-    return rated.unionByName(measurements, allowMissingColumns=True).groupBy(*measurements.columns).agg(*choice)
-
-
-def _with_probability(members: DataFrame, prior: AssociationPrior) -> DataFrame:
-    """Score each member against the track of its fellows. For a lone one, it is the chance of being alone."""
-    fellows = {name: f"if(total_n > 1 AND total_w > weight, total_{name} - {own}, NULL)" for name, own in _SUMS.items()}
-    scored = add_columns(_with_track(derive(members, [], **fellows), prior), own=f"coalesce({_density()}, 0D)")
-    return add_columns(scored, probability="if(total_n > 1, own, crowding) / (own + crowding + rivals)")
+    return rated.unionByName(points, allowMissingColumns=True).groupBy(*_MEASUREMENT).agg(*choice)
 
 
-def _with_sky_motion(tracks: DataFrame) -> DataFrame:
+def _described(members: DataFrame, prior: AssociationPrior, *columns: str) -> DataFrame:
+    """Turn the ``rivals`` of members and the ``total_*`` sums of their objects into what is reported about them."""
+    kept = [*_MEASUREMENT, "object_id", *columns]
+    packed = add_columns(members, kept=f"struct({', '.join(kept)})").drop("ra_deg", "dec_deg")
+    scored = _with_probability(packed, prior)
+    objects = scored.select("kept", "probability", *named(**{name: f"total_{name}" for name in _SUMS}))
     ra, dec = "radians(ra_deg)", "radians(dec_deg)"
-    return tracks.selectExpr(
-        "object_id",
-        *(f"{name} AS total_{name}" for name in _SUMS),
+    return _with_track(objects, prior).selectExpr(
+        "kept.*",
+        "probability",
+        "n = 1 AND kept.source_id IS NULL AS is_spurious",
+        "bigint(n) AS n_members",
         "ra_deg AS object_ra",
         "dec_deg AS object_dec",
         f"v_y * cos({ra}) - v_x * sin({ra}) AS east_per_year",
         f"v_z * cos({dec}) - (v_x * cos({ra}) + v_y * sin({ra})) * sin({dec}) AS north_per_year",
     )
+
+
+def _with_probability(members: DataFrame, prior: AssociationPrior) -> DataFrame:
+    """Score each member against the track of its fellows. For a lone one, it is the chance of being alone."""
+    fellows = {name: f"if(total_n > 1 AND total_w > weight, total_{name} - {own}, NULL)" for name, own in _SUMS.items()}
+    scored = add_columns(_with_track(derive(members, [], **fellows), prior), own=f"coalesce({_density()}, 0D)")
+    return add_columns(scored, probability="if(total_n > 1, own, crowding) / (own + crowding + rivals)")

@@ -26,6 +26,9 @@ ship_with_tasks(__name__)
 
 EDGES_PER_CHUNK = 2_000_000
 
+# A chunk is worked through in slices of this many edges, so only its nodes need arrays of their full length.
+_EDGES_PER_SLICE = 2**17
+
 # The first pass keeps together the edges of nodes that differ only in this many low bits.
 _BLOCK_BITS = 16
 
@@ -54,6 +57,18 @@ def with_component(df: DataFrame, node: str, components: DataFrame) -> DataFrame
     return labelled.selectExpr("* EXCEPT (_component)", f"coalesce(_component, {node}) AS component")
 
 
+def smallest_linked(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to ``parent``, which has each node's smallest linked node, and return it. The input is overwritten."""
+    left, right = parent[left], parent[right]
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[left] != parent[right]
+        left, right = parent[left[apart]], parent[right[apart]]
+    return parent
+
+
 def _contract(edges: DataFrame, edges_per_chunk: int, seed: int) -> tuple[DataFrame, int]:
     """Each node's roots, at most one per chunk, and the number of links left between roots."""
     solve = partial(_solve_chunks, edges_per_chunk=edges_per_chunk, seed=seed)
@@ -75,7 +90,7 @@ def _follow(passes: list[DataFrame]) -> DataFrame:
 
 def _solve_chunks(batches: Iterator[pa.RecordBatch], edges_per_chunk: int, seed: int) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, edges_per_chunk):
-        nodes, roots = _roots(chunk["a"].to_numpy(), chunk["b"].to_numpy(), seed)
+        nodes, roots = _roots(chunk, seed)
         yield pa.record_batch({"node": nodes, "root": roots})
 
 
@@ -91,22 +106,34 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _roots(a: np.ndarray, b: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _roots(edges: pa.Table, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of one chunk and, for each, the connected node with the smallest hash."""
-    ends = np.concatenate([a, b])
-    _, first_seen, ranks = np.unique(_scrambled(ends, seed), return_index=True, return_inverse=True)
-    nodes = ends[first_seen]
-    left, right = ranks[: len(a)], ranks[len(a) :]
-    parent = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
+    slices = [edges.slice(start, _EDGES_PER_SLICE) for start in range(0, edges.num_rows, _EDGES_PER_SLICE)]
+    nodes = _different([_different([part[end].to_numpy() for end in "ab"]) for part in slices])
+    by_hash = np.argsort(_scrambled(nodes, seed))
+    parent = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
+    ranks = np.empty_like(parent)
+    ranks[by_hash] = parent
+    for part in slices:
+        parent = smallest_linked(parent, *(ranks[_places(part[end].to_numpy(), nodes)] for end in "ab"))
+    nodes = nodes[by_hash]
     return nodes, nodes[parent]
 
 
+def _different(arrays: list[np.ndarray]) -> np.ndarray:
+    """Each value once, ascending. Unlike ``np.unique``, this needs only one copy of them."""
+    values = np.concatenate(arrays)
+    values.sort()
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
+def _places(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    # Searching in order stays within the processor's cache.
+    order, places = np.argsort(values), np.empty(len(values), np.intp)
+    places[order] = np.searchsorted(ascending, values[order])
+    return places
+
+
 def _scrambled(values: np.ndarray, seed: int) -> np.ndarray:
     """A seeded one-to-one hash of 64-bit numbers: odd multipliers and shifts, none of which loses a bit."""
     mixed = values.astype(np.uint64)

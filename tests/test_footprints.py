@@ -125,6 +125,12 @@ def test_masks_of_every_order(spark, either_plan):
     assert sorted(rows_of(kept)) == sorted(expected)
 
 
+def test_hundreds_of_fine_masks_in_one_small_cell(spark, either_plan):
+    masks = brute.table(spark, CELL_SET, [(15, cell) for cell in range(0, 1024, 2)])
+    kept = regions.outside_masks(brute.table(spark, "pix long", zip([*range(1030)] * 2)), masks)
+    assert_same_rows(rows_of(kept), [(pix,) for pix in range(1030) if pix % 2 or pix >= 1024] * 2)
+
+
 def test_footprint_minus_masks_query(spark, data_dir):
     masks = set(sql_rows(data_dir, f"SELECT cell_order, cell FROM {sql.REGIONS} WHERE is_mask"))
     covered = sql_rows(data_dir, f"SELECT DISTINCT 10, pix >> 10 FROM {sql.DETECTION_ROWS}")

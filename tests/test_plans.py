@@ -1,14 +1,16 @@
 """Salted joins, global numbering, connected components and scratch space."""
 
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skytables.plans import scratch, skew
+from skytables.plans import components, scratch, skew
 from skytables.plans.components import connected_components
 from skytables.plans.numbering import with_row_number
 from skytables.plans.sizing import broadcast_limit_bytes
@@ -104,6 +106,22 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark, edges_per_chunk
     assert len({component for _, component in found}) == len(set(expected.values()))
 
 
+def test_a_full_chunk_of_edges_is_solved_in_less_memory_than_it_takes_itself():
+    # Chains of seven nodes, whose edges each come four times, far apart.
+    starts = np.tile(np.flatnonzero(np.arange(583_331) % 7 < 6), 4)
+    edges = pa.table({"a": starts, "b": starts + 1})
+    tracemalloc.start()
+    try:
+        [solved] = components._solve_chunks(iter(edges.to_batches(10_000)), components.EDGES_PER_CHUNK, seed=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    nodes, roots = solved["node"].to_numpy(), solved["root"].to_numpy()
+    assert np.array_equal(np.sort(nodes), np.arange(583_331))
+    assert np.array_equal(nodes // 7, roots // 7) and len(set(roots)) == len(nodes) // 7
+    assert peak < edges.nbytes
+
+
 def test_components_of_no_edges(spark):
     assert connected_components(brute.table(spark, "a long, b long", [])).count() == 0
 
