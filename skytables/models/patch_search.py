@@ -33,6 +33,10 @@ MARGIN = 1.25
 MAX_PAIRS = 2_000_000
 _ROWS_AT_ONCE = 2**15
 
+# A unit vector that is askew to the equator and the meridians, along which surveys line their rows up.
+_SWEEP_AXIS = np.array([2, 3, 6]) / 7
+_MAX_MEAN_STRIP = 256
+
 SUM_NAMES = ("n", "log_crowding", "w", "wt", "wtt", "wx", "wy", "wz", "wtx", "wty", "wtz")
 _N, _LOG_CROWDING, _W, _WT, _WTT, _WX, _WTX = *range(5), slice(5, 8), slice(8, 11)
 
@@ -187,7 +191,7 @@ def _pairs_in_circles(centres: np.ndarray, radii: np.ndarray, points: np.ndarray
     """The numbers of each circle and of each point strictly inside it, as two rows."""
     chords = 2 * np.sin(np.minimum(radii / ARCSEC_PER_RADIAN, math.pi) / 2)
     found, n_pairs = [], 0
-    for a, b in BoxTree(points, points, points).contenders(centres, chords, CHORD_SLACK, nearest_only=False):
+    for a, b in _within_chords(centres, chords, points):
         n_pairs += len(a)
         if n_pairs > MAX_PAIRS:
             raise _TooManyPairs
@@ -195,6 +199,26 @@ def _pairs_in_circles(centres: np.ndarray, radii: np.ndarray, points: np.ndarray
     return np.hstack(found)
 
 
+def _within_chords(centres: np.ndarray, chords: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of circles and the points in them: from strips across one axis if those hold few, else from a tree."""
+    along, middle = ((vectors * _SWEEP_AXIS).sum(axis=1) for vectors in (points, centres))
+    order, reach = np.argsort(along), chords + CHORD_SLACK
+    first, end = (np.searchsorted(along[order], middle + side * reach) for side in (-1, 1))
+    counts = end - first
+    if counts.sum() > _MAX_MEAN_STRIP * (len(centres) + len(points)):
+        yield from BoxTree(points, points, points).contenders(centres, chords, CHORD_SLACK, nearest_only=False)
+        return
+    batch_starts = np.flatnonzero(np.diff(np.cumsum(counts) // _ROWS_AT_ONCE)) + 1
+    for circles in np.split(np.arange(len(centres)), batch_starts):
+        sizes = counts[circles]
+        a = np.repeat(circles, sizes)
+        b = order[np.arange(len(a)) + np.repeat(end[circles] - np.cumsum(sizes), sizes)]
+        for own, other in zip(centres.T, points.T):
+            near = np.abs(own[a] - other[b]) <= reach[a]
+            a, b = a[near], b[near]
+        yield a, b
+
+
 def _pairs_in_reach(a_circles: _Circles, b_circles: _Circles) -> np.ndarray:
     """The pairs that are closer than the quadrature sum of their radii. The wider circle finds the other."""
     (_, a_places, a_reach), (_, b_places, b_reach) = a_circles, b_circles

@@ -78,6 +78,17 @@ def test_association_stores_each_measurement_about_once(spark, monkeypatch, tmp_
     assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 120 * 20_000
 
 
+@pytest.mark.parametrize("max_mean_strip", [0, 10_000], ids=["by_tree", "by_strips"])
+def test_circles_of_any_size_find_exactly_their_points(monkeypatch, max_mean_strip):
+    monkeypatch.setattr(patch_search, "_MAX_MEAN_STRIP", max_mean_strip)
+    random = np.random.default_rng(3)
+    clusters = np.repeat(np.vstack([np.eye(3), -np.eye(3)]), 100, axis=0) + random.normal(0, 1e-5, (600, 3))
+    points, radii = patch_search._unit(clusters), 10 ** random.uniform(-2, 6, 600)
+    separations = np.array([patch_search._separation(centre, points) for centre in points])
+    found = patch_search._pairs_in_circles(points, radii, points)
+    assert sorted(found.T.tolist()) == np.argwhere(separations < radii[:, None]).tolist()
+
+
 def test_association_of_no_rows(spark):
     empty = (brute.table(spark, schema, []) for schema in (SOURCES, DETECTIONS))
     assert association.joint_association(*empty).collect() == []
