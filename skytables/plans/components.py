@@ -109,7 +109,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 def _roots(edges: pa.Table, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of one chunk and, for each, the connected node with the smallest hash."""
     slices = [edges.slice(start, _EDGES_PER_SLICE) for start in range(0, edges.num_rows, _EDGES_PER_SLICE)]
-    nodes = _different([_different([part[end].to_numpy() for end in "ab"]) for part in slices])
+    nodes = np.empty(0, np.int64)
+    for part in slices:
+        nodes = _different([nodes, *(part[end].to_numpy() for end in "ab")])
     by_hash = np.argsort(_scrambled(nodes, seed))
     parent = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
     ranks = np.empty_like(parent)
